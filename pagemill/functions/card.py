@@ -142,32 +142,32 @@ def table_html(table: ChildTable) -> Column:
     return markup.first_inner("card_html", markup.both(markup.tag("table"), classes))
 
 
-@cache
 def table_rows(table: ChildTable) -> Column:
     """A child table's rows, each a map from header to cell text; empty without the table."""
-    return rows_by_header(table_html(table))
+    return read_rows(table_html(table))
 
 
-@cache
 def all_table_rows() -> Column:
     """`table_rows` of every child table, in the order of `CHILD_TABLES`, as one expression."""
-    return F.transform(F.array(*map(table_html, CHILD_TABLES)), rows_by_header)
+    grids = (html_tables.read_table(table_html(table)) for table in CHILD_TABLES)
+    return F.transform(F.array(*grids), by_header)
 
 
-def rows_by_header(html: Column | str) -> Column:
-    """A table's rows as maps from header to cell text; of a repeated header the leftmost counts."""
+def read_rows(html: Column | str) -> Column:
+    """The rows in a table's inner HTML, each a map from header to cell text."""
+    return let(html_tables.read_table(html), by_header)
 
-    def as_maps(table: Column) -> Column:
-        header = or_empty(table["header"])
-        names = F.array_except(header, F.array(F.lit(""), F.lit(None)))
 
-        def as_map(row: Column) -> Column:
-            def under(name: Column) -> Column:
-                position = F.array_position(header, name).cast("int")
-                return empty_to_null(F.try_element_at(row, position))
+def by_header(grid: Column) -> Column:
+    """A grid's rows as maps from header to cell text; of a repeated header the leftmost counts."""
+    header = or_empty(grid["header"])
+    names = F.array_distinct(F.array_remove(header, ""))
 
-            return F.map_from_arrays(names, F.transform(names, under))
+    def as_map(row: Column) -> Column:
+        def under(name: Column) -> Column:
+            position = F.array_position(header, name).cast("int")
+            return empty_to_null(F.try_element_at(row, position))
 
-        return F.transform(or_empty(table["rows"]), as_map)
+        return F.map_from_arrays(names, F.transform(names, under))
 
-    return let(html_tables.read_table(html), as_maps)
+    return F.transform(or_empty(grid["rows"]), as_map)

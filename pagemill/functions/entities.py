@@ -1,21 +1,46 @@
 """Decoding of HTML character entities with built-in Spark functions."""
 
-import json
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions.binding import let
-from pagemill.functions.text import all_matches
-
-# Spark searches a map from its start, so the long-established names come first.
-_NAMES = sorted(html5, key=lambda name: name2codepoint.get(name.rstrip(";"), 0x110000))
-_NAMED = json.dumps({f"&{name}": html5[name] for name in _NAMES}, ensure_ascii=False)
+# Every named entity and its value as one NUL-separated text, which a plan carries far more cheaply
+# than a map of two thousand entries. It is searched from the end, so the common names come last.
+_BY_USE = sorted(html5, key=lambda name: -name2codepoint.get(name.rstrip(";"), 0x110000))
+_NAMED = "".join(f"\0&{name}\0{html5[name]}" for name in _BY_USE)
 _SEMICOLON_OPTIONAL = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
 
 # Browsers read the numbers 128-159 as Windows-1252 bytes, not as control characters.
-_WINDOWS_1252 = {chr(n): bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
+_NO_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+
+
+def _constant(text: str) -> str:
+    """Any text in SQL, whatever the session's rules for quoting."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+_NUMBER = """
+    try_cast(coalesce(
+        conv(regexp_extract(piece, '[xX]0*([0-9A-Fa-f]{1,6});?$', 1), 16, 10), btrim(piece, '&#;')
+    ) AS INT)
+"""
+_CHARACTER = f"""
+    CASE WHEN number BETWEEN 128 AND 159 THEN substr({_constant(_WINDOWS_1252)}, number - 127, 1)
+         WHEN number BETWEEN 1 AND {0xD7FF} OR number BETWEEN {0xE000} AND {0x10FFFF}
+              THEN decode(unhex(lpad(hex(number), 8, '0')), 'UTF-32')
+         ELSE {_constant(_NO_CHARACTER)}
+    END
+"""
+# The table starts with a NUL, so an unknown name gives the empty text.
+_LOOKUP = f"substring_index(substring_index({_constant(_NAMED)}, piece || chr(0), -1), chr(0), 1)"
+_DECODED_PIECE = f"""
+    CASE WHEN piece NOT LIKE '&%' OR piece = '&' THEN piece
+         WHEN piece LIKE '&#%' THEN transform(array({_NUMBER}), number -> {_CHARACTER})[0]
+         ELSE transform(array({_LOOKUP}), found -> IF(found = '', piece, found))[0]
+    END
+"""
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:
@@ -25,28 +50,8 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     follows, which keeps addresses such as `?a=1&reg=2` whole.
     """
     ending = "(?![=A-Za-z0-9])" if in_attribute else ""
-    entity = rf"&(?:#[0-9]+;?|#[xX]\p{{XDigit}}+;?|\p{{Alnum}}+;|(?:{_SEMICOLON_OPTIONAL}){ending})"
-    return F.array_join(F.transform(all_matches(text, f"[^&]+|{entity}|&"), _decode_piece), "")
-
-
-def _decode_piece(piece: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), piece)
-    return (
-        F.when(~piece.startswith("&"), piece)
-        .when(piece.startswith("&#"), let(_code_point(piece), _character))
-        .otherwise(F.coalesce(named, piece))
-    )
-
-
-def _code_point(entity: Column) -> Column:
-    """The number in a numeric entity; null when it is too large to be a character."""
-    hexadecimal = F.conv(F.regexp_extract(entity, r"[xX]0*(\p{XDigit}{1,6});?$", 1), 16, 10)
-    return F.coalesce(hexadecimal, F.btrim(entity, F.lit("&#;"))).try_cast("int")
-
-
-def _character(code: Column) -> Column:
-    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    utf32 = F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0"))
-    return F.translate(
-        F.decode(utf32, "UTF-32"), "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values())
-    )
+    entity = f"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]+;|(?:{_SEMICOLON_OPTIONAL}){ending})"
+    pieces = f"regexp_extract_all(encoded, '[^&]+|{entity}|&', 0)"
+    decoded = f"array_join(transform({pieces}, piece -> {_DECODED_PIECE}), '')"
+    decode = F.expr(f"encoded -> IF(contains(encoded, '&'), {decoded}, encoded)")
+    return F.get(F.call_function("transform", F.array(text), decode), 0)

@@ -2,123 +2,103 @@
 
 Omitted end tags are implied, captions are not rows, a nested table is just text of its cell, and a
 spanning cell fills every position that it covers.
+
+This is the one step of the extraction that runs in Python: placing cells takes state from row to
+row, which array expressions do several times more slowly. Spark finds the table first, so only the
+table's own HTML crosses over, in Arrow batches.
 """
 
+import re
+import sys
+from html import unescape
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions import markup
-from pagemill.functions.binding import let
-from pagemill.functions.markup import TAG_REST, TOKEN, tag, up_to
-from pagemill.functions.text import all_matches, delete_breaks, first_match, or_empty, strip
+from pagemill.functions.text import WHITE_SPACE
+
+# The helpers travel with the query, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The largest spans that the HTML standard allows.
 _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
 
-_SECTION = "/?" + tag("thead|tbody|tfoot|caption|colgroup")
-_TABLE = rf"{tag('table')}{TAG_REST}{markup.balanced('table')}(?:<[^>]*>)?"
-_TABLE_OR_TOKEN = f"(?>{_TABLE}|{TOKEN})"
-_ROW_CONTENT = up_to(f"/?{tag('tr')}|{_SECTION}", _TABLE_OR_TOKEN)
-_CELL_CONTENT = up_to("/?" + tag("t[dh]"), _TABLE_OR_TOKEN)
-
-# A row's match includes whatever stands between it and the row above.
-_ROW = rf"(?s)\G{up_to(tag('t[rdh]'))}<{TAG_REST}{_ROW_CONTENT}"
-_CELL = rf"(?s)\G{up_to(tag('t[dh]'))}(<{TAG_REST}{_CELL_CONTENT})"
-_OPENS_SECTION = rf"(?s)\A{up_to(tag('t[rdh]') + '|' + _SECTION)}<{_SECTION}"
-
-
-def outer_tables(html: Column | str) -> Column:
-    """The markup of every table that is not inside another table, in document order."""
-    return all_matches(html, rf"(?s)\G{up_to(tag('table'))}(<{_TABLE})", 1)
-
-
-def count_rows(table_html: Column | str) -> Column:
-    """The number of rows below the header, without reading their texts."""
-    return let(
-        all_matches(table_html, _ROW),
-        lambda rows: F.array_size(rows) - _header_rows(_cells(F.get(rows, 0))),
-    )
-
-
-def read_header(table_html: Column | str) -> Column:
-    """The texts of the header's cells; null for a table without a header."""
-    return let(
-        _cells(F.regexp_extract(table_html, _ROW, 0)),
-        lambda cells: F.when(_header_rows(cells) == 1, F.transform(cells, _cell_text)),
-    )
+_SECTIONS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
+_TAG = re.compile(
+    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>",
+    re.DOTALL,
+)
+_SPAN = re.compile(r"""(?<![\w-])(colspan|rowspan)\s*=\s*["']?\s*\+?0*([0-9]{1,9})""")
+_BLANKS = re.compile(f"[{WHITE_SPACE}]+")
+_TEXTS = pa.list_(pa.string())
+_TABLE = pa.struct({"header": _TEXTS, "rows": pa.list_(_TEXTS)})
 
 
 def read_table(table_html: Column | str) -> Column:
-    """The inner HTML of a table as `struct<header, rows>`; both are null for a null table.
+    """The inner HTML of a table as `struct<header, rows>`; null for a null table.
 
     The header and each row list the text at each position: `''` for an empty cell and null where
     no cell covers the position. The header is null unless the first row has only `th` cells.
     """
-
-    def with_texts(grid: Column) -> Column:
-        texts = F.transform(grid, lambda row: F.transform(row, _cell_text))
-        return F.struct(texts.alias("texts"), _header_rows(F.get(grid, 0)).alias("skip"))
-
-    def split_header(table: Column) -> Column:
-        texts, skip = table["texts"], table["skip"]
-        rows = F.slice(texts, skip + 1, F.size(texts))
-        return F.struct(F.get(texts, skip - 1).alias("header"), rows.alias("rows"))
-
-    return let(all_matches(table_html, _ROW), _lay_out, with_texts, split_header)
-
-
-def _cells(row: Column) -> Column:
-    return all_matches(row, _CELL, 1)
-
-
-def _cell_text(cell: Column) -> Column:
-    return strip(F.regexp_replace(delete_breaks(markup.text_of(cell)), r"(?U)\s+", " "))
-
-
-def _header_rows(first_row: Column) -> Column:
-    """1 if these cells make a header, else 0."""
-    only_th = F.array_min(F.transform(first_row, lambda cell: cell.rlike(r"\A<(?i:th)")))
-    return F.when(only_th, 1).otherwise(0)
-
-
-def _lay_out(rows: Column) -> Column:
-    """The markup of the cell at each position. Only spanning cells call for placing one by one."""
-
-    def add_row(grid: Column, row: Column) -> Column:
-        above = or_empty(F.when(~row.rlike(_OPENS_SECTION), F.try_element_at(grid, F.lit(-1))))
-        line = F.aggregate(F.transform(_cells(row), _slot), F.transform(above, _reach_down), _place)
-        return F.concat(grid, F.array(line))
-
-    no_rows = F.array().cast("array<array<struct<cell:string,width:int,height:int>>>")
-    placed = F.transform(F.aggregate(rows, no_rows, add_row), lambda line: line["cell"])
-    has_spans = F.exists(rows, lambda row: row.rlike(r"(?i)span\s*="))
-    return F.when(has_spans, placed).otherwise(F.transform(rows, _cells))
-
-
-def _slot(cell: Column) -> Column:
-    def span(name: str) -> Column:
-        stated = first_match(markup.raw_attribute(cell, name), r"\A\s*\+?0*([0-9]{1,9})", 1)
-        return F.coalesce(stated.cast("int"), F.lit(1))
-
-    width = F.least(F.greatest(span("colspan"), F.lit(1)), F.lit(_MAX_COLSPAN))
-    # A rowspan of zero reaches to the end of the section.
-    height = F.least(F.nullifzero(span("rowspan")), F.lit(_MAX_ROWSPAN))
-    return F.struct(cell.alias("cell"), width.alias("width"), height.alias("height"))
-
-
-def _reach_down(slot: Column) -> Column:
-    """What a position passes on to the row below it."""
-    height = slot["height"]
-    return F.when(height > 1, slot.withField("height", height - 1))
-
-
-def _place(line: Column, slot: Column) -> Column:
-    """The row with a cell put at its first free position."""
-    free = F.array_position(F.array_append(F.transform(line, F.isnull), True), True).cast("int")
-    width = slot["width"]
-    return F.concat(
-        F.slice(line, 1, free - 1),
-        F.array_repeat(slot, width),
-        F.slice(line, free + width, F.size(line)),
-    )
+    schema = "struct<header:array<string>,rows:array<array<string>>>"
+    return F.arrow_udf(_read_tables, schema)(table_html)
+
+
+def _read_tables(tables: pa.Array) -> pa.Array:
+    distinct = tables.dictionary_encode()
+    return pa.array(map(_read, distinct.dictionary.to_pylist()), _TABLE).take(distinct.indices)
+
+
+def _read(html: str) -> dict:
+    sections = _cut(html)
+    grid = [line for rows in sections for line in _lay_out(rows)]
+    first_row = next((rows[0] for rows in sections if rows), [])
+    if first_row and all(name == "th" for name, _, _ in first_row):
+        return {"header": grid[0], "rows": grid[1:]}
+    return {"header": None, "rows": grid}
+
+
+def _cut(html: str) -> list:
+    """Sections of rows of cells; a cell is its tag name, its attributes and its pieces of text."""
+    sections, row, pieces, depth = [[]], None, None, 0
+    parts = _TAG.split(html)
+    for is_end, name, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4], parts[4::4]):
+        name = name and name.lower()
+        if name == "table":
+            depth += -1 if is_end else 1
+        elif depth == 0 and name in ("td", "th"):
+            pieces = None if is_end else []
+            if not is_end:
+                if row is None:
+                    sections[-1].append(row := [])
+                row.append((name, attributes, pieces))
+        elif depth == 0 and (name == "tr" or name in _SECTIONS):
+            row = pieces = None
+            if name != "tr":
+                sections.append([])
+            elif not is_end:
+                sections[-1].append(row := [])
+        if text and pieces is not None:
+            pieces.append(unescape(text))
+    return sections
+
+
+def _lay_out(rows: list) -> list:
+    lines = [{} for _ in rows]
+    for number, cells in enumerate(rows):
+        column = 0
+        for _, attributes, pieces in cells:
+            while column in lines[number]:
+                column += 1
+            spans = dict(_SPAN.findall(attributes.lower())) if attributes else {}
+            width = min(int(spans.get("colspan", 1)) or 1, _MAX_COLSPAN)
+            # A rowspan of zero reaches to the end of the section.
+            height = min(int(spans.get("rowspan", 1)) or _MAX_ROWSPAN, _MAX_ROWSPAN)
+            text = _BLANKS.sub(" ", "".join(pieces).replace("\n", "").replace("\t", "")).strip(" ")
+            for line in lines[number : number + height]:
+                line.update(dict.fromkeys(range(column, column + width), text))
+    return [[line.get(column) for column in range(max(line, default=-1) + 1)] for line in lines]

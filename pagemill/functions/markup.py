@@ -116,6 +116,11 @@ def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
     return all_matches(html, rf"(?s)\G{up_to(selector)}{_START_TAG}{content}", _CONTENT_GROUP)
 
 
+def outermost(html: Column | str, selector: str) -> Column:
+    """Each selected element that lies in no other, from its start tag to the end of its content."""
+    return all_matches(html, rf"(?s)\G{up_to(selector)}({_START_TAG}{_CONTENT})", 1)
+
+
 def first_start_tag(html: Column | str, selector: str) -> Column:
     """The start tag of the first selected element; null without one."""
     return first_match(html, rf"(?s)\A{up_to(selector)}(<{TAG_REST})", 1)

@@ -34,12 +34,13 @@ def pack_files(files: DataFrame, results_dir: str) -> AppendTable:
     return archives
 
 
-def add_to_archives(pages: DataFrame, archives: AppendTable) -> DataFrame:
+def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     """Add a record file for each bill of the empty search that the archives lack.
 
     New members go into new parts of their year's folder; no existing part is rewritten. Returns,
     per year, the members before, added and after, and whether the year was `touched`.
     """
+    archives = yearly_archives(pages.sparkSession, f"{results_dir}/archives")
     before = archives.read()
     cards = first_cards(keyed_cards(empty_searches(pages))).withColumn("file_name", file_name_of_key())
     records = unsearched_records(archives.lacking(cards.where(F.isnotnull(key_year()))))
@@ -77,5 +78,6 @@ def yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the files that are named by a key, then add the full harvest; the counts per year."""
     files = name_files(read_table(spark, data_dir, "record_files")).where(F.isnotnull(key_year()))
-    archives = pack_files(files, scratch_folder(spark, "archive-update"))
-    return add_to_archives(read_pages(spark, data_dir), archives)
+    results_dir = scratch_folder(spark, "archive-update")
+    pack_files(files, results_dir)
+    return add_to_archives(read_pages(spark, data_dir), results_dir)

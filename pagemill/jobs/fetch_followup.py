@@ -26,6 +26,11 @@ from pagemill.workspace import materialize, scratch_folder
 _PAGES_PER_BLOCK = 10_000
 
 
+def log_failures(pages: DataFrame, results_dir: str) -> None:
+    """Replace each run's log with the pages that came back as server errors, retried or not."""
+    write_failure_log(classify(pages).where(is_in(FAILED)), results_dir, per_run=True)
+
+
 def plan_refetch(
     params: DataFrame,
     runs: DataFrame,
@@ -64,7 +69,7 @@ def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's failure log; per search, its failed pages and lines as read back."""
     results_dir = scratch_folder(spark, "failure-log")
     pages = read_table(spark, data_dir, "result_pages")
-    write_failure_log(classify(pages).where(is_in(FAILED)), results_dir, per_run=True)
+    log_failures(pages, results_dir)
     entries = F.sort_array(F.collect_list(F.struct("page_no", "log_line"))).alias("entries")
     logged = read_failure_log(spark, results_dir).groupBy(SEARCH).agg(entries)
     searches = strip_keyword(pages).select(SEARCH).distinct()

@@ -6,7 +6,6 @@ Both forms leave three things in the results folder: `export`, `failure_log` and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.card import CHILD_TABLES
 from pagemill.functions.text import is_blank
 from pagemill.operators.cards import CARD_ORDER, sift_pages
 from pagemill.operators.fetches import SEARCH, strip_keyword
@@ -68,8 +67,8 @@ def harvest_keywords_into_store(
     )
     parsed = fresh.select("expediente", F.lit("parsed").alias("source"))
     sources = found.bills.select("expediente").join(parsed, "expediente", "left").fillna("stored")
-    children = (store.read(table.stored_as) for table in CHILD_TABLES)
-    return export_table(stored_sheet_rows(store.read("bills"), children, of=sources), results_dir)
+    rows = stored_sheet_rows(store.read("bills"), store.read_children(), of=sources)
+    return export_table(rows, results_dir)
 
 
 def keyword_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

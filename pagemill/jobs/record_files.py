@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pagemill.functions.binding import once
 from pagemill.functions.keys import key_year
 from pagemill.functions.text import MISSING_TEXT
+from pagemill.operators.records import summarise_records
 from pagemill.operators.reshape import gather_cells, records_from_cells
-from pagemill.sinks.append_table import AppendTable
+from pagemill.sinks.append_table import AppendTable, record_store
 from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet
 from pagemill.sources.record_files import check_files, document_cells, newest_files
@@ -81,6 +82,13 @@ def record_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_fill(export_documents(files, scratch_folder(spark, "record-export")))
 
 
+def record_files_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the record files into a new record store; a summary of each document as read back."""
+    store = record_store(spark, scratch_folder(spark, "record-adoption"))
+    adopt_files(read_record_files(spark, data_dir), store)
+    return summarise_records(store.read())
+
+
 def _sort_out(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse every body once: each key's newest sound file, and the files that cannot be used."""
     unusable = F.isnotnull("problem")

@@ -36,7 +36,8 @@ def store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored bill as a document; the documents as read back."""
     bills, children = read_table(spark, data_dir, "bills"), read_child_tables(spark, data_dir)
     documents = write_documents(bills, children, scratch_folder(spark, "store-documents")).read()
-    return documents.select("expediente", "anio", *documents.drop("expediente", "anio", "stored_at"))
+    own = ["expediente", "anio", "tipo", "titulo", "link_url", "sumario", "meta", "keywords"]
+    return documents.select(*own, *(table.column for table in CHILD_TABLES))
 
 
 def store_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
     step = F.struct("expediente", "camara", "movimiento", "fecha").alias("step")
     stored = store.read(STEPS.stored_as)
     unknown = materialize(
-        explode_child_rows(tables, STEPS, card.rows_by_header("table_html"), "card")
+        explode_child_rows(tables, STEPS, card.read_rows("table_html"), "card")
         .groupBy(step)
         .agg(F.min(F.struct("card.*", "ord", "resultado")).alias("first"))
         .join(stored.select(step), "step", "left_anti")

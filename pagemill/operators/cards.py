@@ -10,6 +10,7 @@ from pagemill.functions import card, page
 from pagemill.functions.binding import once
 from pagemill.operators.fetches import FETCH_ORDER, PAGE, classify, is_in
 from pagemill.operators.ranking import first_per, last_per
+from pagemill.sources.tables import use_all_cores
 from pagemill.workspace import materialize
 
 CARD = ["fetch_id", "card_pos"]
@@ -84,7 +85,7 @@ def sift_pages(pages: DataFrame) -> Findings:
     found = materialize(tagged.drop("unkeyed", "n_cards"))
     others = found.where(F.isnull("expediente"))
     return Findings(
-        bills=found.where(F.isnotnull("expediente")),
+        bills=use_all_cores(found.where(F.isnotnull("expediente")), "expediente"),
         keyless=others.where(F.isnotnull("card_html")).select(*CARD, *PAGE, "card_html"),
         failed=others.where(F.isnull("card_html")).select(*PAGE, *FETCH_ORDER),
     )

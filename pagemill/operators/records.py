@@ -28,6 +28,23 @@ def parse_records(cards: DataFrame) -> DataFrame:
     return with_tables.withColumns(fields).drop("card_html", "_tables")
 
 
+def summarise_records(records: DataFrame) -> DataFrame:
+    """Each record's single values, with the number of its labels and child rows."""
+    return records.select(
+        "expediente",
+        "anio",
+        "keywords",
+        "tipo",
+        "titulo",
+        "link",
+        "sumario",
+        F.size("meta").alias("n_labels"),
+        F.size("firmantes").alias("n_signers"),
+        F.size("giros").alias("n_referrals"),
+        F.size("tramites").alias("n_steps"),
+    )
+
+
 def as_bills(records: DataFrame) -> DataFrame:
     """Records as rows of the `bills` table, stored as of the time their card was fetched."""
     return records.select(

@@ -33,10 +33,10 @@ def cosigners(signers: DataFrame, min_shared: int) -> DataFrame:
 
 
 def main_blocs(signers: DataFrame) -> DataFrame:
-    """The `bloque` under which each signer signed the most bills; the smallest on a tie."""
-    rows = signers.select("firmante", "bloque", "expediente").dropna().distinct()
-    counts = rows.groupBy("firmante", "bloque").count()
-    return first_per(counts, ["firmante"], [F.desc("count"), "bloque"]).drop("count")
+    """Every signer with the `bloque` of most of their bills; null if they never name one."""
+    rows = signers.select("firmante", "bloque", "expediente").dropna(subset="firmante").distinct()
+    order = [F.isnull("bloque"), F.desc("count"), "bloque"]
+    return first_per(rows.groupBy("firmante", "bloque").count(), ["firmante"], order).drop("count")
 
 
 def approved_bills(steps: DataFrame) -> DataFrame:

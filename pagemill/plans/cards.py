@@ -97,15 +97,15 @@ def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's current signers, from the latest card on which no toggle hid them."""
     latest = latest_cards(_shown_tables(read_pages(spark, data_dir), SIGNERS))
-    return explode_child_rows(latest, SIGNERS, card.rows_by_header("table_html"), "fetch_id")
+    return explode_child_rows(latest, SIGNERS, card.read_rows("table_html"), "fetch_id")
 
 
 def card_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's fullest procedure history: the longest step table seen, the latest on a tie."""
     tables = _shown_tables(read_pages(spark, data_dir), STEPS)
-    sized = tables.withColumn("n_rows", html_tables.count_rows("table_html"))
-    fullest = last_per(sized, ["expediente"], ["n_rows", *CARD_ORDER])
-    steps = explode_child_rows(fullest, STEPS, card.rows_by_header("table_html"), "fetch_id")
+    grids = tables.withColumn("grid", html_tables.read_table("table_html"))
+    fullest = last_per(grids, ["expediente"], [F.size("grid.rows"), *CARD_ORDER])
+    steps = explode_child_rows(fullest, STEPS, card.by_header(F.col("grid")), "fetch_id")
     return steps.select(
         "expediente",
         "ord",
@@ -140,9 +140,8 @@ def card_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table on each bill's first card as cells with their headers, irregular ones too."""
     cards = first_cards(keyed_cards(read_pages(spark, data_dir)))
-    tables = cards.select(
-        "expediente", F.posexplode(html_tables.outer_tables("card_html")).alias("table_no", "html")
-    )
+    outer_tables = markup.outermost("card_html", markup.tag("table"))
+    tables = cards.select("expediente", F.posexplode(outer_tables).alias("table_no", "html"))
     grid = html_tables.read_table(markup.first_inner("html", markup.tag("table")))
     grids = tables.select(
         "expediente",

@@ -27,6 +27,30 @@ def sheet_form_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.select("sheet_id", "param", "row_no", "kind", "form_text", known)
 
 
+def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search forms that a fetcher has to submit for each logged run, one per keyword.
+
+    `form` lists the filled fields other than the keywords, by name, with the text to type. A run
+    without keywords submits one form, for the empty search.
+    """
+    params, runs = read_tables(spark, data_dir, "search_params", "harvest_runs")
+    is_keywords = F.col("param") == sheets.KEYWORDS
+    entry = F.when(~is_keywords, F.struct("param", "form_text"))
+    forms = (
+        sheets.filled_values(params.where(F.col("param").isin(*sheets.FORM_FIELDS)))
+        .groupBy("sheet_id")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("form"),
+            F.max(F.when(is_keywords, F.col("form_text"))).alias("cell"),
+        )
+    )
+    keyword = F.posexplode_outer(sheets.split_keywords("cell")).alias("seq", "keyword")
+    requests = runs.join(forms, "sheet_id", "left").select(
+        "run_id", keyword, or_empty("form").alias("form")
+    )
+    return requests.fillna({"seq": 0, "keyword": ""})
+
+
 def bill_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bills that match each sheet, with the sheet's keywords found in their title.
 

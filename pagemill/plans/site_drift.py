@@ -76,9 +76,9 @@ def _fields() -> Column:
     def of_kind(kind: Column, names: Column) -> Column:
         return F.transform(names, lambda name: F.struct(kind, name).cast(_FIELD))
 
-    def headers(title: Column, html: Column) -> Column:
-        return of_kind(title, F.array_remove(or_empty(html_tables.read_header(html)), ""))
+    def headers(title: Column, grid: Column) -> Column:
+        return of_kind(title, F.array_remove(or_empty(grid["header"]), ""))
 
-    titles = F.lit([table.title for table in CHILD_TABLES])
-    tables = F.zip_with(titles, F.array(*map(card.table_html, CHILD_TABLES)), headers)
+    grids = (html_tables.read_table(card.table_html(table)) for table in CHILD_TABLES)
+    tables = F.zip_with(F.lit([table.title for table in CHILD_TABLES]), F.array(*grids), headers)
     return F.array_union(of_kind(F.lit("label"), card.label_spans()["etiqueta"]), F.flatten(tables))

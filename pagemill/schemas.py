@@ -30,6 +30,8 @@ TABLES = {
     """,
 }
 
+STORED_CHILDREN = ("bill_signers", "bill_referrals", "bill_steps")
+
 # What identifies a result page.
 PAGE_KEY = "run_id bigint, keyword string, page_no int"
 

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagemill.schemas import TABLES
-from pagemill.sources.tables import no_rows, read_table
-from pagemill.workspace import create_marker, exists, list_names, run_together, scratch_folder
+from pagemill.schemas import STORED_CHILDREN, TABLES
+from pagemill.sources.tables import read_optional_table, read_table
+from pagemill.workspace import create_marker, list_names, run_together, scratch_folder
 
 _VERSION = re.compile(r"v[0-9]{8}")
 _COMMITTED = "_COMMITTED"
@@ -39,9 +39,11 @@ class BillStore:
             folder = f"{self.path}/{version}"
             if {_COMMITTED, f"{name}.parquet"} <= set(list_names(self.spark, folder)):
                 return read_table(self.spark, folder, name)
-        if exists(self.spark, f"{self.seed_dir}/{name}.parquet"):
-            return read_table(self.spark, self.seed_dir, name)
-        return no_rows(self.spark, TABLES[name])
+        return read_optional_table(self.spark, self.seed_dir, name)
+
+    def read_children(self) -> list[DataFrame]:
+        """The signers, referrals and steps."""
+        return [self.read(name) for name in STORED_CHILDREN]
 
     def commit(self, tables: dict[str, DataFrame]) -> None:
         """Replace the named tables, all or none."""

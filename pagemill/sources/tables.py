@@ -6,7 +6,8 @@ A data folder holds `<table>.parquet`, a file or a folder, for the tables in `sc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.schemas import TABLES
+from pagemill.schemas import STORED_CHILDREN, TABLES
+from pagemill.workspace import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, or no rows if the folder does not have it."""
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return no_rows(spark, TABLES[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -21,7 +29,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_child_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored signers, referrals and steps."""
-    return read_tables(spark, data_dir, "bill_signers", "bill_referrals", "bill_steps")
+    return read_tables(spark, data_dir, *STORED_CHILDREN)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
