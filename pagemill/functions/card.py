@@ -61,14 +61,13 @@ _SUMMARY_ID = r"sumario[\p{L}\p{N}_]"
 @cache
 def metadata_spans() -> Column:
     """The inner HTML of each span in the metadata block; null without the block."""
-    metadata = markup.first_inner("card_html", markup.has_class(_METADATA_CLASS))
-    return markup.all_inner(metadata, markup.tag("span"))
+    return markup.all_inner(_metadata(), markup.tag("span"))
 
 
 @cache
 def key_text() -> Column:
     """The stripped text of the second metadata span, where the key belongs."""
-    return strip(markup.text_of(F.get(metadata_spans(), 1)))
+    return strip(markup.text_of(markup.first_inner(_metadata(), markup.tag("span"), skip=1)))
 
 
 @cache
@@ -171,3 +170,7 @@ def by_header(grid: Column) -> Column:
         return F.map_from_arrays(names, F.transform(names, under))
 
     return F.transform(or_empty(grid["rows"]), as_map)
+
+
+def _metadata() -> Column:
+    return markup.first_inner("card_html", markup.has_class(_METADATA_CLASS))

@@ -13,13 +13,6 @@ _SEMICOLON_OPTIONAL = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=le
 
 # Browsers read the numbers 128-159 as Windows-1252 bytes, not as control characters.
 _WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
-_NO_CHARACTER = "\N{REPLACEMENT CHARACTER}"
-
-
-def _constant(text: str) -> str:
-    """Any text in SQL, whatever the session's rules for quoting."""
-    return f"string(X'{text.encode().hex()}')"
-
 
 _NUMBER = """
     try_cast(coalesce(
@@ -27,14 +20,14 @@ _NUMBER = """
     ) AS INT)
 """
 _CHARACTER = f"""
-    CASE WHEN number BETWEEN 128 AND 159 THEN substr({_constant(_WINDOWS_1252)}, number - 127, 1)
+    CASE WHEN number BETWEEN 128 AND 159 THEN substr('{_WINDOWS_1252}', number - 127, 1)
          WHEN number BETWEEN 1 AND {0xD7FF} OR number BETWEEN {0xE000} AND {0x10FFFF}
               THEN decode(unhex(lpad(hex(number), 8, '0')), 'UTF-32')
-         ELSE {_constant(_NO_CHARACTER)}
+         ELSE '\N{REPLACEMENT CHARACTER}'
     END
 """
 # The table starts with a NUL, so an unknown name gives the empty text.
-_LOOKUP = f"substring_index(substring_index({_constant(_NAMED)}, piece || chr(0), -1), chr(0), 1)"
+_LOOKUP = "substring_index(substring_index(named, piece || chr(0), -1), chr(0), 1)"
 _DECODED_PIECE = f"""
     CASE WHEN piece NOT LIKE '&%' OR piece = '&' THEN piece
          WHEN piece LIKE '&#%' THEN transform(array({_NUMBER}), number -> {_CHARACTER})[0]
@@ -53,5 +46,5 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     entity = f"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]+;|(?:{_SEMICOLON_OPTIONAL}){ending})"
     pieces = f"regexp_extract_all(encoded, '[^&]+|{entity}|&', 0)"
     decoded = f"array_join(transform({pieces}, piece -> {_DECODED_PIECE}), '')"
-    decode = F.expr(f"encoded -> IF(contains(encoded, '&'), {decoded}, encoded)")
-    return F.get(F.call_function("transform", F.array(text), decode), 0)
+    decode = F.expr(f"(encoded, named) -> IF(contains(encoded, '&'), {decoded}, encoded)")
+    return F.get(F.call_function("zip_with", F.array(text), F.array(F.lit(_NAMED)), decode), 0)

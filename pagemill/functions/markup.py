@@ -9,6 +9,7 @@ A *selector* is a pattern that matches a start tag just after its `<`.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,9 +102,11 @@ _NODE = rf"(?>{_TEXT}|<(?:{_COMMENT})|{_START_TAG}{_CONTENT}(?:</{tag(_OWN_NAME)
 _END_TAGS = r"(?:</[^>]*>)*+"
 
 
-def first_inner(html: Column | str, selector: str) -> Column:
-    """The inner HTML of the first selected element, exactly as written; null without one."""
-    return first_match(html, rf"(?s)\A{up_to(selector)}{_START_TAG}{_CONTENT}", _CONTENT_GROUP)
+def first_inner(html: Column | str, selector: str, skip: int = 0) -> Column:
+    """The inner HTML, as written, of the first selected element after `skip` others; else null."""
+    found = up_to(selector)
+    pattern = rf"(?s)\A{f'{found}<{TAG_REST}' * skip}{found}{_START_TAG}{_CONTENT}"
+    return first_match(html, pattern, _CONTENT_GROUP)
 
 
 def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
@@ -131,11 +134,17 @@ def child_nodes(html: Column | str) -> Column:
     return all_matches(html, rf"(?s)\G{_END_TAGS}({_NODE})", 1)
 
 
-def children_inner(fragments: Column, selector: str) -> Column:
-    """The inner HTML of the selected top-level elements of each fragment, as one list."""
-    nodes = F.flatten(F.transform(fragments, child_nodes))
-    selected = F.filter(nodes, lambda node: node.rlike(rf"\A<{selector}"))
-    return F.transform(selected, lambda node: first_inner(node, selector))
+def descend(fragments: Column, names: Sequence[str]) -> Column:
+    """The inner HTML of the elements reached from the fragments by a path of child tag names."""
+    element = rf"(?s)\G{up_to('[A-Za-z]')}({_START_TAG}{_CONTENT})"
+
+    def step(parents: Column, name: Column) -> Column:
+        children = F.flatten(F.transform(parents, lambda html: all_matches(html, element, 1)))
+        named = F.filter(children, lambda child: F.regexp_like(child, name))
+        return F.transform(named, lambda child: F.regexp_replace(child, rf"\A<{TAG_REST}", ""))
+
+    path = F.lit([rf"\A<{tag(name)}" for name in names])
+    return F.aggregate(path, fragments, step)
 
 
 def raw_attribute(element: Column | str, name: str) -> Column:

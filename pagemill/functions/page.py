@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import markup
 from pagemill.functions.binding import let
-from pagemill.functions.text import first_match, parse_integer, strip
+from pagemill.functions.text import first_match, is_blank, parse_integer, strip
 
 GOOD, FAILED, BROKEN = "good", "failed", "broken"
 
@@ -28,11 +28,11 @@ _PAGE_PARAMETER = "pagina"
 @cache
 def state() -> Column:
     """`failed` under the server's error banner, `broken` if missing or cut off, else `good`."""
-    return (
-        F.when(_may_show_banner() & (_banner() == _ERROR_BANNER), FAILED)
-        .when(strip("html").endswith("</html>"), GOOD)
-        .otherwise(BROKEN)
-    )
+    # Searching back from the end is cheaper than stripping the whole page.
+    tail = F.substring_index("html", "</html>", -1)
+    is_whole = (F.octet_length(tail) < F.octet_length("html")) & is_blank(tail)
+    shows_banner = _may_show_banner() & (_banner() == _ERROR_BANNER)
+    return F.when(shows_banner, FAILED).when(is_whole, GOOD).otherwise(BROKEN)
 
 
 @cache
@@ -68,10 +68,8 @@ def page_of_url(url: Column) -> Column:
 
 def _banner() -> Column:
     """The stripped text of the first heading two divs below the content element."""
-    fragments = markup.all_inner("html", markup.id_is(_CONTENT_ID))
-    for name in ("div", "div", "h4"):
-        fragments = markup.children_inner(fragments, markup.tag(name))
-    return strip(markup.text_of(F.get(fragments, 0)))
+    content = markup.all_inner("html", markup.id_is(_CONTENT_ID), nested=False)
+    return strip(markup.text_of(F.get(markup.descend(content, ("div", "div", "h4")), 0)))
 
 
 def _may_show_banner() -> Column:
@@ -80,4 +78,5 @@ def _may_show_banner() -> Column:
     It holds if some heading's text starts with the banner's first letter or with an entity.
     """
     padding = rf"(?:(?U:\s)|</(?!{markup.tag('h4')})[^>]*>|<(?!/){markup.TOKEN})*+"
-    return F.col("html").rlike(rf"(?s)<[hH]4{markup.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]")
+    heading = f"[hH]4{markup.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]"
+    return F.col("html").rlike(rf"(?s)\A{markup.up_to(heading, token='')}<")

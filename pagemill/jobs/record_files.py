@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.binding import once
 from pagemill.functions.keys import key_year
 from pagemill.functions.text import MISSING_TEXT
 from pagemill.operators.records import summarise_records
-from pagemill.operators.reshape import gather_cells, records_from_cells
+from pagemill.operators.reshape import gather_cells, records_from_cells, union_all
 from pagemill.sinks.append_table import AppendTable, record_store
 from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet
-from pagemill.sources.record_files import check_files, document_cells, newest_files
+from pagemill.sources.record_files import (
+    check_files,
+    column_names,
+    filled_cells,
+    newest_files,
+    row_ords,
+)
 from pagemill.sources.tables import read_record_files
 from pagemill.workspace import materialize, run_together, scratch_folder
 
@@ -21,9 +26,9 @@ def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
 
     The text `None` counts as unfilled. Stray and unreadable files go to the rejects with a reason.
     """
-    documents, unusable = _sort_out(files)
-    cells = documents.select(
-        "expediente", F.inline(_filled_cells()), "file_path", key_year().alias("anio")
+    documents, unusable = _sort_out(files, cells=_stated_cells())
+    cells = documents.withColumn("anio", key_year()).select(
+        "expediente", F.inline("cells"), "file_path", "anio"
     )
     table, _ = run_together(
         files.sparkSession,
@@ -35,11 +40,16 @@ def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
 
 def export_documents(files: DataFrame, results_dir: str) -> Sheet:
     """Unite each key's newest readable file in one sheet with the columns of all of them."""
-    documents, unusable = _sort_out(files)
-    rows = gather_cells(documents.select("expediente", F.inline(document_cells("document"))))
+    document = F.col("document")
+    documents, unusable = _sort_out(
+        files, cells=filled_cells(document), ords=row_ords(document), names=column_names(document)
+    )
+    cells = documents.select("expediente", F.inline("cells"))
+    all_rows = documents.select("expediente", F.explode("ords").alias("ord"))
+    rows = gather_cells(union_all([cells, all_rows]))
     sheet, _ = run_together(
         files.sparkSession,
-        lambda: export_sheet(materialize(rows), results_dir),
+        lambda: export_sheet(rows, results_dir, names=documents.select(F.explode("names"))),
         lambda: write_rejects(unusable, results_dir),
     )
     return sheet
@@ -64,10 +74,9 @@ def adopt_files(files: DataFrame, store: AppendTable) -> None:
     A key whose files are all unreadable gets a document with nothing but the key. Adopted
     documents have no `fetch_id`.
     """
-    named = check_files(files).dropna(subset="expediente")
-    best = newest_files(named.drop("body"), "expediente", preferring=F.isnull("problem"))
-    cells = store.lacking(best).select("expediente", once(_filled_cells()).alias("cells"))
-    store.write(records_from_cells(cells))
+    named = check_files(files).dropna(subset="expediente").withColumn("cells", _stated_cells())
+    best = newest_files(named, "expediente", preferring=F.isnull("problem"))
+    store.write(records_from_cells(store.lacking(best)))
 
 
 def record_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +98,16 @@ def record_files_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_records(store.read())
 
 
-def _sort_out(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse every body once: each key's newest sound file, and the files that cannot be used."""
+def _sort_out(files: DataFrame, **contents: Column) -> tuple[DataFrame, DataFrame]:
+    """Parse every body once: the `contents` of each key's newest sound file, and the other files."""
     unusable = F.isnotnull("problem")
-    checked = check_files(files).withColumns(
-        {"body": F.when(unusable, F.col("body")), "apart": F.when(unusable, F.col("file_path"))}
-    )
+    # Each unusable file is a group of its own, so that the same pass keeps them all.
+    apart = {"body": F.when(unusable, F.col("body")), "apart": F.when(unusable, F.col("file_path"))}
+    checked = check_files(files).withColumns(contents | apart).drop("document")
     kept = materialize(newest_files(checked, "expediente", "apart"))
     rejects = kept.where(unusable).select("file_path", "modified_at", "problem", "body")
     return kept.where(~unusable), rejects
 
 
-def _filled_cells() -> Column:
-    return F.filter(document_cells("document"), lambda item: item["cell"] != MISSING_TEXT)
+def _stated_cells() -> Column:
+    return F.filter(filled_cells(F.col("document")), lambda item: item["cell"] != MISSING_TEXT)

@@ -14,6 +14,7 @@ from pagemill.functions.labels import label, label_entry, stored_keywords
 from pagemill.functions.text import clean_items, or_empty, strip_to_null
 from pagemill.operators.cards import CARD_ORDER, keyed_cards, latest_cards, tag_cards
 from pagemill.operators.fetches import keyword_searches
+from pagemill.operators.joins import lookup
 from pagemill.operators.merges import add_keywords, insert_records, parse_unknown, unseen_keywords
 from pagemill.operators.records import explode_child_rows
 from pagemill.operators.sequences import SlicedOrder, time_slot
@@ -126,20 +127,20 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
         explode_child_rows(tables, STEPS, card.read_rows("table_html"), "card")
         .groupBy(step)
         .agg(F.min(F.struct("card.*", "ord", "resultado")).alias("first"))
-        .join(stored.select(step), "step", "left_anti")
+        .join(stored.select(step).distinct(), "step", "left_anti")
         .select("step.*", "first.*")
     )
     sightings = SlicedOrder(["expediente"], [*CARD_ORDER, "ord"], time_slot("fetched_at", 3600))
     ends = stored.groupBy("expediente").agg(F.max("ord").alias("last_ord"))
     appended = (
         sightings.position(unknown, "position")
-        .join(ends, "expediente", "left")
+        .transform(lookup, ends, "expediente", how="left")
         .withColumn("ord", (F.coalesce("last_ord", F.lit(-1)) + F.col("position")).cast("int"))
     )
     store.commit({STEPS.stored_as: stored.distinct().unionByName(appended.select(stored.columns))})
 
     is_new = F.coalesce(F.col("ord") > F.col("last_ord"), F.lit(True))
-    merged = store.read(STEPS.stored_as).join(ends, "expediente", "left")
+    merged = lookup(store.read(STEPS.stored_as), ends, "expediente", how="left")
     return merged.select(*stored.columns, is_new.alias("is_new"))
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import both_directions
+from pagemill.operators.joins import lookup
 from pagemill.operators.signatures import cosigners, main_blocs
 from pagemill.sources.tables import read_table
-from pagemill.workspace import measure
+from pagemill.workspace import materialize, measure
 
 
 def find_communities(
@@ -18,11 +19,11 @@ def find_communities(
     neighbouring community that raises modularity most, until a pass gains less than `min_gain`. In
     each pass a quarter of the nodes stay put, so that neighbours do not swap places for ever.
     """
-    around = both_directions(edges.select("src", "dst", "weight"))
+    around = both_directions(materialize(edges.select("src", "dst", "weight")))
     strengths = around.groupBy("src").agg(F.sum("weight").alias("strength"))
     # A link of no weight to itself lets a node weigh staying where it is.
     loops = strengths.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
-    links, summed = measure(around.union(loops).join(strengths, "src"), weight=F.sum("weight"))
+    links, summed = measure(lookup(around.union(loops), strengths, "src"), weight=F.sum("weight"))
     total = summed["weight"] or 1
     members = links.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("node"), F.col("src").alias("community"), "strength"
@@ -48,7 +49,7 @@ def _move(links: DataFrame, members: DataFrame, total: float, salt: int) -> Data
         links.join(members.select(F.col("node").alias("dst"), "community"), "dst")
         .groupBy(F.col("src").alias("node"), "strength", "community")
         .agg(F.sum("weight").alias("ties"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
-        .join(volumes, "community")
+        .transform(lookup, volumes, "community")
     )
     strength, is_own = F.col("strength"), F.col("is_own")
     fit = F.col("ties") - strength * (F.col("volume") / total)
@@ -87,7 +88,7 @@ def signer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.max(declared) / F.sum("count")).alias("bloc_share"),
         )
     )
-    return members.join(caucuses, "caucus").select(
+    return lookup(members, caucuses, "caucus").select(
         "firmante",
         "community",
         "community_size",

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.operators.joins import lookup
 from pagemill.operators.signatures import main_blocs, signatures
 from pagemill.sources.tables import read_table
 from pagemill.workspace import materialize
@@ -23,20 +24,20 @@ _SHRINKAGE = 5
 def place_signers(signed: DataFrame, n_steps: int = 8) -> DataFrame:
     """The `x` and `y` of each `firmante` who shares an `expediente` with somebody."""
     shared = signed.groupBy("expediente").count().where(F.col("count") > 1)
-    links = materialize(signed.join(shared, "expediente").select("expediente", "firmante"))
+    links = materialize(lookup(signed, shared, "expediente").select("expediente", "firmante"))
     starts = (
         (F.xxhash64("firmante", F.lit(name)) / 2.0**63).alias(name) for name in _DIRECTIONS
     )
     positions = _average(links, links.select("expediente", *starts))
     for step in range(2, n_steps + 1):
-        positions = _average(links, links.join(positions, "firmante"))
+        positions = _average(links, lookup(links, positions, "firmante"))
         if step % 4 == 0 or step == n_steps:
             positions = materialize(positions)
 
     # The directions that keep most of their spread from signers to bills are the strongest. The
     # first of them is the one in which everybody agrees.
     among_signers = _moments(positions)
-    among_bills = _moments(_means(links.join(positions, "firmante"), "expediente", 0))
+    among_bills = _moments(_means(lookup(links, positions, "firmante"), "expediente", 0))
     _, x, y = _strongest(among_signers, among_bills, 3)
     return positions.select("firmante", _along(x).alias("x"), _along(y).alias("y"))
 
@@ -61,7 +62,7 @@ def signer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _average(links: DataFrame, placed_signatures: DataFrame) -> DataFrame:
     bills = _means(placed_signatures, "expediente", 0).drop("weight")
-    return _means(links.join(bills, "expediente"), "firmante", _SHRINKAGE)
+    return _means(lookup(links, bills, "expediente"), "firmante", _SHRINKAGE)
 
 
 def _means(rows: DataFrame, key: str, shrinkage: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.binding import once
 from pagemill.functions.text import words
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.signatures import lead_entries
 from pagemill.sources.tables import read_bill_texts, read_table
@@ -54,5 +55,5 @@ def title_topics(spark: SparkSession, data_dir: str, n_topics: int = 40) -> Data
     """Each titled bill's topic and its describing words, beside the lead committee to compare."""
     titles = assign_topics(read_bill_texts(spark, data_dir), n_topics)
     leads = lead_entries(read_table(spark, data_dir, "bill_referrals"), "comision")
-    described = titles.join(describe_topics(titles), "topic").join(leads, "expediente", "left")
+    described = lookup(titles, describe_topics(titles), "topic").join(leads, "expediente", "left")
     return described.select("expediente", "topic", "topic_words", "comision")

@@ -14,6 +14,7 @@ from pagemill.functions.binding import once
 from pagemill.functions.keys import key_year
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import or_empty, words
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.signatures import lead_entries
 from pagemill.sources.tables import read_bill_texts, read_table
@@ -51,7 +52,7 @@ class WordVotes:
         votes = (
             together.count()
             .join(uses.groupBy("word").agg(F.count("*").alias("n_uses")), "word")
-            .join(priors, "label")
+            .transform(lookup, priors, "label")
             .where((share >= _MIN_SHARE) & (share > _MIN_LIFT * prior))
             .select("word", "label", F.log((1 - prior) / (1 - share)).alias("vote"))
         )
@@ -78,7 +79,7 @@ class WordVotes:
             cast.union(unopposed)
             .groupBy("expediente", "label")
             .agg(F.sum("vote").alias("votes"))
-            .join(self.priors, "label")
+            .transform(lookup, self.priors, "label")
             .withColumn("evidence", F.round(evidence, 9))
         )
         best = top_per(scored, ["expediente"], [F.desc("evidence"), "label"], n)

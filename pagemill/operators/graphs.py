@@ -1,24 +1,26 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Each runs until its result is exact or within a proven error, never for a fixed number of passes.
-Every pass is materialized, which keeps plans short and lets the job survive lost executors. A
-node's neighbours are only ever aggregated, never collected, so a hub is no burden on one task.
+Progress is materialized as it goes, which keeps plans short and lets the job survive lost executors.
+A node's neighbours are only ever aggregated, never collected, so a hub is no burden on one task.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagemill.operators.joins import lookup
 from pagemill.workspace import materialize, measure
 
+# How many cheap passes run as one plan between two materializations.
+_PASSES_PER_PLAN = 4
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge `src`-`dst` once in each direction, with its other columns."""
-    forward = F.struct("src", "dst")
-    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.select(F.inline(F.array(forward, backward)), *others)
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,38 +30,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash. The graph shrinks by a constant factor in each pass, so even a
     chain takes a logarithmic number of passes.
     """
-    remaining, left = measure(_simple(edges), edges=F.count("*"))
-    components = None
+    remaining, components = materialize(_simple(edges)), None
     for salt in count():
-        around = both_directions(remaining)
-        least = F.least(*(F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("node")) for end in ("src", "dst")))
-        merges = around.groupBy("src").agg(F.min(least)["node"]).toDF("node", "component")
-        components = merges if components is None else _follow(components, merges)
+        least = F.min(F.least(_by_hash("src", salt), _by_hash("dst", salt)))["node"]
+        merges = materialize(both_directions(remaining).groupBy("src").agg(least.alias("merged")))
+        components = _follow(components, merges)
         contracted = (
             remaining.join(merges.toDF("src", "new_src"), "src")
             .join(merges.toDF("dst", "new_dst"), "dst")
-            .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+            .selectExpr("new_src AS src", "new_dst AS dst")
         )
-        if left["edges"]:
-            remaining, left = measure(_simple(contracted), edges=F.count("*"))
+        remaining, left = measure(_simple(contracted), edges=F.count("*"))
         if not left["edges"]:
             return materialize(components)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-
-
-def _follow(components: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = components.join(merges.toDF("component", "merged"), "component", "left")
-    return moved.select("node", F.coalesce("merged", "component").alias("component"))
-
-
 def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component` to rows of nodes; a node on no edge is a component of its own."""
-    components = connected_components(edges).withColumnRenamed("node", node)
-    labelled = nodes.join(components, node, "left")
+    labelled = nodes.join(connected_components(edges).toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
@@ -70,25 +58,23 @@ def find_roots(parents: DataFrame) -> DataFrame:
     unfinished chain has an end, a pass finishes at least one, so a pass that finishes none proves
     that only loops are left.
     """
-    has_parent = parents.select(F.col("node").alias("root"), F.lit(False).alias("ended"))
-    start = parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
-    n_open = F.count_if(~F.col("ended"))
-    chains, now = measure(start.join(has_parent, "root", "left").fillna({"ended": True}), open=n_open)
+    n_open = F.count_if("goes_on")
+    first_links = parents.selectExpr("node", "parent AS root", "1L AS depth").join(
+        parents.selectExpr("node AS root", "true AS goes_on"), "root", "left"
+    )
+    chains, now = measure(first_links.fillna(False), open=n_open)
     before = None
     while now["open"] and now != before:
-        ahead = chains.select(F.col("node").alias("root"), F.struct("root", "depth", "ended").alias("ahead"))
+        ahead = chains.selectExpr("node AS root", "struct(root, depth, goes_on) AS ahead")
         advanced = (
-            chains.where(~F.col("ended"))
+            chains.where("goes_on")
             .join(ahead, "root")
-            .select("node", "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), "ahead.ended")
+            .selectExpr("node", "ahead.root", "depth + ahead.depth AS depth", "ahead.goes_on")
         )
         before = now
-        chains, now = measure(chains.where("ended").unionByName(advanced), open=n_open)
-    ended = F.col("ended")
-    return chains.select(
-        "node",
-        F.when(ended, F.col("root")).alias("root"),
-        F.when(ended, F.col("depth")).cast("int").alias("depth"),
+        chains, now = measure(chains.where("NOT goes_on").unionByName(advanced), open=n_open)
+    return chains.selectExpr(
+        "node", "IF(goes_on, NULL, root) AS root", "int(IF(goes_on, NULL, depth)) AS depth"
     )
 
 
@@ -100,15 +86,20 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     around = materialize(both_directions(edges.select("src", "dst")))
     degrees = around.groupBy("src").count().toDF("node", "degree")
-    cores, now = measure(degrees.toDF("node", "core"), total=F.sum("core"))
-    before = None
+    # The window sees one row per distinct estimate among a node's neighbours, not one per neighbour.
+    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
+    supported = F.least("core", at_least).alias("core")
+
+    def lower(cores: DataFrame) -> DataFrame:
+        votes = lookup(around, cores.toDF("dst", "core"), "dst").groupBy("src", "core").count()
+        return votes.select("src", supported).groupBy("src").max("core").toDF("node", "core")
+
+    cores, now, before = degrees, {}, None
     while now != before:
-        votes = around.join(cores.toDF("dst", "core"), "dst").groupBy("src", "core").count()
-        at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
-        supported = votes.select("src", F.least("core", at_least).alias("core"))
-        lowered = supported.groupBy("src").agg(F.max("core")).toDF("node", "core")
+        for _ in range(_PASSES_PER_PLAN):
+            cores = lower(cores)
         before = now
-        cores, now = measure(lowered, total=F.sum("core"))
+        cores, now = measure(cores, total=F.sum("core"))
     return degrees.join(cores, "node")
 
 
@@ -117,34 +108,51 @@ def page_rank(
 ) -> DataFrame:
     """Each `node`'s weighted PageRank as `rank`, over edges `src`, `dst` and `weight`.
 
-    The ranks are proportional to the solution of `score = 1 + damping * inflow(score)`; in that form
-    nodes without outgoing edges need no special handling. Once a step changes no score by more than
-    `tolerance`, every score is within that fraction of its limit, and every rank within twice that.
+    The ranks are proportional to the solution of `score = 1 + damping * inflow(score)`; in that
+    form, nodes without outgoing edges need no special handling. Once a pass changes no score by
+    more than `tolerance`, every score is within that fraction of its limit, and every rank within
+    about twice that.
     """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = edges.join(totals, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # A link of no weight from every node to itself keeps unsupported nodes in each step.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    links = materialize(shares.unionByName(loops))
-
-    def step(scores: DataFrame) -> DataFrame:
-        flows = links.join(scores.select(F.col("node").alias("src"), "score"), "src")
-        return flows.groupBy(F.col("dst").alias("node")).agg(
-            (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous"),
-        )
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = lookup(edges, totals, "src").select("src", "dst", share)
+    # A link of no weight from every node to itself keeps unsupported nodes in each pass.
+    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+
+    score = F.col("score")
+    new_score = (1 + F.sum(F.col("share") * score)).alias("score")
+    old_score = F.max(F.when(F.col("src") == F.col("dst"), score)).alias("previous")
+
+    def spread(scores: DataFrame) -> DataFrame:
+        flows = lookup(links, scores.selectExpr("dst AS src", "score"), "src")
+        return flows.groupBy("dst").agg(new_score, old_score)
 
-    scores = links.where(F.col("share") == 0).select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
-    change = F.col("score") - F.col("previous")
+    change = score - F.col("previous")
+    scores = links.where("share = 0").selectExpr("dst", "1D AS score")
     while True:
-        for _ in range(4):
-            scores = step(scores)
+        for _ in range(_PASSES_PER_PLAN):
+            scores = spread(scores)
         scores, seen = measure(
-            scores, n=F.count("*"), total=F.sum("score"), growth=F.sum(change), worst=F.max(F.abs(change))
+            scores, total=F.sum(score), growth=F.avg(change), worst=F.max(F.abs(change))
         )
-        if not seen["n"] or seen["worst"] <= tolerance:
-            return scores.select("node", (F.col("score") / F.lit(seen["total"])).alias("rank"))
+        if seen["worst"] is None or seen["worst"] <= tolerance:
+            return scores.select("dst", score / F.lit(seen["total"])).toDF("node", "rank")
         # Scaling so that the total no longer grows removes the slowest part of the error.
-        scores = scores.withColumn("score", F.col("score") * seen["n"] / (seen["n"] - seen["growth"]))
+        scores = scores.withColumn("score", score / (1 - seen["growth"]))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    ends = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+    return ends.toDF("src", "dst").distinct()
+
+
+def _by_hash(end: str, salt: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("node"))
+
+
+def _follow(components: DataFrame | None, merges: DataFrame) -> DataFrame:
+    """Where each node is after one more contraction."""
+    if components is None:
+        return merges.toDF("node", "component")
+    moved = components.join(merges.toDF("component", "merged"), "component", "left")
+    return moved.selectExpr("node", "coalesce(merged, component) AS component")

@@ -11,6 +11,7 @@ no more than its rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.workspace import materialize
 
@@ -34,7 +35,7 @@ def shared_groups(
     """
     distinct = memberships.select(group, member).dropna().distinct()
     groups = distinct.groupBy(group).agg(F.count("*"), F.lit(value))
-    rows = materialize(distinct.join(groups, group).toDF("group", "member", "size", "value"))
+    rows = materialize(lookup(distinct, groups, group).toDF("group", "member", "size", "value"))
     shareable = rows.where(F.col("size") > 1)
     if min_shared == 1:
         pairs = _count_meetings(shareable, tile_members)
@@ -44,8 +45,8 @@ def shared_groups(
     shared = F.col("n_shared")
     return (
         pairs.where(shared >= min_shared)
-        .join(degrees.toDF("member_a", "n_a"), "member_a")
-        .join(degrees.toDF("member_b", "n_b"), "member_b")
+        .transform(lookup, degrees.toDF("member_a", "n_a"), "member_a")
+        .transform(lookup, degrees.toDF("member_b", "n_b"), "member_b")
         .withColumn("jaccard", shared / (F.col("n_a") + F.col("n_b") - shared))
     )
 
@@ -54,15 +55,15 @@ def _count_with_largest_aside(rows: DataFrame, n_aside: int, tile_members: int)
     place = F.struct("size", "group", "value")
     largest = top_per(rows, ["member"], [place.desc()], n_aside)
     aside = largest.groupBy("member").agg(F.sort_array(F.collect_list(place)).alias("aside"))
-    prefixes = rows.join(aside, "member").where(place < F.col("aside")[0])
+    prefixes = lookup(rows, aside, "member").where(place < F.col("aside")[0])
 
     # Below the earlier of the two members' cuts every shared group has been counted. From there on,
     # that member has only the groups set aside, so these are all that is left to look up.
     a_cut_first = F.col("aside_a")[0] <= F.col("aside_b")[0]
     pairs = (
         _count_meetings(prefixes, tile_members)
-        .join(aside.toDF("member_a", "aside_a"), "member_a")
-        .join(aside.toDF("member_b", "aside_b"), "member_b")
+        .transform(lookup, aside.toDF("member_a", "aside_a"), "member_a")
+        .transform(lookup, aside.toDF("member_b", "aside_b"), "member_b")
         .withColumn("member", F.when(a_cut_first, F.col("member_b")).otherwise(F.col("member_a")))
         .withColumn("open", F.when(a_cut_first, F.col("aside_a")).otherwise(F.col("aside_b")))
     )

@@ -16,6 +16,7 @@ from pagemill.functions.card import CHILD_TABLES, ChildTable
 from pagemill.functions.keys import key_year
 from pagemill.functions.labels import CHAMBER, LAW, STATE, label, label_entry, stored_keywords
 from pagemill.functions.text import or_empty
+from pagemill.operators.joins import lookup
 
 # The names of a record's fixed cells.
 KEYWORD_CELL = "Palabra Clave"
@@ -46,8 +47,8 @@ def long_cells(rows: DataFrame) -> DataFrame:
 
 
 def gather_cells(cells: DataFrame) -> DataFrame:
-    """The inverse of `long_cells`."""
-    entries = F.collect_list(F.struct("column_name", "cell"))
+    """The inverse of `long_cells`. A cell without a name only makes sure that its row exists."""
+    entries = F.collect_list(F.when(F.isnotnull("column_name"), F.struct("column_name", "cell")))
     return cells.groupBy("expediente", "ord").agg(F.map_from_entries(entries).alias("cells"))
 
 
@@ -75,17 +76,20 @@ def stored_sheet_rows(bills: DataFrame, children: Iterable[DataFrame], of: DataF
         "link_url",
         "sumario",
     )
-    stacked = union_all([keywords, single_values, *children]).join(of, "expediente")
+    stacked = lookup(union_all([keywords, single_values, *children]), of, "expediente")
     values = stacked.drop("expediente", "ord").columns
-    return stacked.groupBy("expediente", "ord").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in values)
+    # Ranges serve the aggregation as well as hashes do, and spare the export a shuffle to sort.
+    return (
+        stacked.repartitionByRange("expediente", "ord")
+        .groupBy("expediente", "ord")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in values))
     )
 
 
 def records_from_cells(bills: DataFrame) -> DataFrame:
     """Records in the shape of `schemas.RECORD`, from each bill's list of filled `cells`.
 
-    The list holds `struct<ord, column_name, cell>`, sorted by `ord` and name, one item per cell.
+    The list holds `struct<ord, column_name, cell>`, one item per cell.
     """
 
     def named(pattern: str) -> Column:
@@ -99,13 +103,13 @@ def records_from_cells(bills: DataFrame) -> DataFrame:
             items = F.filter(cells, lambda item: item["ord"] == position)
             return F.map_from_entries(F.transform(items, _header_and_cell))
 
-        return F.transform(F.array_distinct(cells["ord"]), row)
+        return F.transform(F.sort_array(F.array_distinct(cells["ord"])), row)
 
     tables = F.transform(F.array(*(named(rf"\A{t.title}\.") for t in CHILD_TABLES)), as_rows)
     labels = single(rf"\A(?!{_NOT_A_LABEL})")
     return bills.withColumn("tables", once(tables)).select(
         "expediente",
-        named(rf"\A{KEYWORD_CELL}\z")["cell"].alias("keywords"),
+        F.sort_array(named(rf"\A{KEYWORD_CELL}\z"))["cell"].alias("keywords"),
         *(F.get(single(rf"\A{cell}\z"), 0)["cell"].alias(to) for cell, to in FIXED_CELLS.items()),
         F.transform(labels, lambda x: label_entry(x["column_name"], x["cell"])).alias("meta"),
         *(F.get("tables", number).alias(t.column) for number, t in enumerate(CHILD_TABLES)),

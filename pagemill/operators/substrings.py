@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.binding import let
 from pagemill.functions.text import or_empty
+from pagemill.operators.joins import lookup
 
 MAX_INLINE_PHRASES = 1000
 _PREFIX_LENGTH = 4
@@ -33,7 +34,7 @@ class PhraseFinder:
         if self._inline is not None:
             return rows.withColumn(name, let(self._fold(text), self._scan))
         found = self._join(rows.select(text).distinct(), text, name)
-        return rows.join(found, text, "left").withColumn(name, or_empty(name))
+        return lookup(rows, found, text, how="left").withColumn(name, or_empty(name))
 
     def _scan(self, text: Column) -> Column:
         schema = "array<struct<phrase:string,needle:string>>"

@@ -19,6 +19,7 @@ from pagemill.operators.fetches import (
     state_counts,
     strip_keyword,
 )
+from pagemill.operators.joins import lookup
 from pagemill.operators.sequences import SlicedOrder, seconds_between, time_slot
 from pagemill.sources.sheets import keyword_cells
 from pagemill.sources.tables import read_pages, read_tables
@@ -72,7 +73,7 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = one_per_fetch.groupBy(PAGE).agg(first_read(), *state_counts())
     counts = ["n_good", "n_failed", "n_broken"]
     progress = (
-        pages.join(search_totals(pages), SEARCH)
+        lookup(pages, search_totals(pages), *SEARCH)
         .groupBy(*SEARCH, "total")
         .agg(
             *(F.sum(name).alias(name) for name in counts),

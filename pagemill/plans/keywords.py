@@ -1,6 +1,7 @@
 """The keywords and title wording of the stored bills, as guides for the next harvest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.binding import let, once
@@ -9,6 +10,16 @@ from pagemill.functions.text import delete_breaks, escape_pattern, null_as_text,
 from pagemill.sources.tables import read_bill_texts, read_table
 from pagemill.workspace import materialize
 
+_PICK = pa.schema(
+    {
+        "pick_no": pa.int32(),
+        "keyword": pa.string(),
+        "n_bills": pa.int64(),
+        "n_added": pa.int64(),
+        "n_covered": pa.int64(),
+    }
+)
+
 
 def escaped_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title on one line, and again with its pattern characters escaped."""
@@ -66,9 +77,8 @@ def keyword_cover(spark: SparkSession, data_dir: str, n_picks: int = 15) -> Data
             break
         n_covered += best.n_added
         picked.append(best.keyword)
-        picks.append((len(picked), *best, n_covered))
-    schema = "pick_no int, keyword string, n_bills bigint, n_added bigint, n_covered bigint"
-    return spark.createDataFrame(picks, schema)
+        picks.append(best.asDict() | {"pick_no": len(picked), "n_covered": n_covered})
+    return spark.createDataFrame(pa.Table.from_pylist(picks, _PICK))
 
 
 def approx_frequent_title_phrases(
@@ -76,8 +86,9 @@ def approx_frequent_title_phrases(
 ) -> DataFrame:
     """The two-word phrases common in titles, as candidates for new search keywords."""
 
-    def neighbours(title):
-        pairs = F.zip_with(title, F.slice(title, 2, F.size(title)), lambda a, b: F.concat(a, F.lit(" "), b))
+    def neighbours(title: Column) -> Column:
+        following = F.slice(title, 2, F.size(title))
+        pairs = F.zip_with(title, following, lambda a, b: F.concat(a, F.lit(" "), b))
         return F.array_distinct(F.array_compact(pairs))
 
     titles = read_bill_texts(spark, data_dir).dropna(subset="titulo")

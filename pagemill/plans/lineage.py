@@ -8,6 +8,7 @@ from pagemill.functions.keys import key_year
 from pagemill.functions.labels import filing_date, label
 from pagemill.functions.text import all_matches
 from pagemill.operators.graphs import find_roots, label_components
+from pagemill.operators.joins import lookup
 from pagemill.sources.tables import read_table
 from pagemill.workspace import materialize
 
@@ -49,7 +50,7 @@ def bill_families(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("family_size"),
         F.bool_or("is_law").alias("has_law"),
     )
-    return members.join(families, "component").drop("component", "is_law")
+    return lookup(members, families, "component").drop("component", "is_law")
 
 
 def refiling_chains(spark: SparkSession, data_dir: str) -> DataFrame:

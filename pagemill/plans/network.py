@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import both_directions, core_numbers, label_components, page_rank
+from pagemill.operators.joins import lookup
 from pagemill.operators.signatures import cosigners, endorsements, signatures
 from pagemill.sources.tables import read_table
 from pagemill.workspace import materialize
@@ -34,7 +35,7 @@ def cosigner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("firmante").alias("group_name"), F.count("*").alias("group_size")
     )
     n_ties = both_directions(ties).groupBy("src").count().toDF("firmante", "n_ties")
-    grouped = members.join(groups, "component").drop("component")
+    grouped = lookup(members, groups, "component").drop("component")
     return grouped.join(n_ties, "firmante", "left").fillna(0, "n_ties")
 
 
@@ -74,7 +75,7 @@ def approx_signer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = signed.groupBy("expediente").agg(F.hll_sketch_agg("firmante", 13).alias("sketch"))
     others = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
     return (
-        signed.join(sketches, "expediente")
+        lookup(signed, sketches, "expediente")
         .groupBy("firmante")
         .agg(F.count("*").alias("n_bills"), F.greatest(others, F.lit(0)).alias("approx_partners"))
     )

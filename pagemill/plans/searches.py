@@ -7,6 +7,7 @@ from pagemill.functions.binding import once
 from pagemill.functions.card import REFERRALS, SIGNERS, STEPS
 from pagemill.functions.keys import key_year
 from pagemill.functions.text import or_empty, words
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.records import nest_child_rows
 from pagemill.operators.reshape import union_all
@@ -137,7 +138,7 @@ def ranked_title_search(spark: SparkSession, data_dir: str, n_best: int = 20) ->
     weights = terms.join(postings.groupBy("term").agg(rarity.alias("idf")), "term")
     damping = _K1 * (1 - _B + _B * F.col("length") / F.lit(mean_length))
     scores = (
-        postings.join(weights, "term")
+        lookup(postings, weights, "term")
         .groupBy("sheet_id", "expediente")
         .agg(F.sum(F.col("idf") * (_K1 + 1) * tf / (tf + damping)).alias("score"))
     )

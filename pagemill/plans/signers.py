@@ -8,6 +8,7 @@ from pagemill.functions.keys import key_year
 from pagemill.functions.labels import filing_date, stored_keywords
 from pagemill.functions.names import edit_patterns, fold_name
 from pagemill.operators.graphs import label_components
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.sequences import SlicedOrder
 from pagemill.operators.signatures import approved_bills, signatures
@@ -26,7 +27,7 @@ def signer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("anio", key_year())
     )
     return (
-        signed.join(bills, "expediente")
+        lookup(signed, bills, "expediente")
         .groupBy("firmante", "anio")
         .agg(
             F.count("*").alias("n_bills"),
@@ -62,7 +63,7 @@ def bloc_cooperation(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(F.col("ord") == 0)
         .select("expediente", F.col("bloque").alias("lead_bloc"))
         .distinct()
-        .withColumn("led", F.struct(key_year().alias("anio"), "lead_bloc"))
+        .withColumn("anio", key_year())
     )
     support = (
         rows.where(F.col("ord") > 0)
@@ -71,14 +72,11 @@ def bloc_cooperation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = (
         support.join(leads, "expediente")
-        .groupBy("led", "supporting_bloc")
+        .groupBy("anio", "lead_bloc", "supporting_bloc")
         .agg(F.count("*").alias("n_bills"), F.sum("n_rows").alias("n_signatures"))
     )
-    share = F.col("n_bills") / F.col("count")
-    # Joining on the struct keeps the bills without a year, whose null would match nothing.
-    return pairs.join(leads.groupBy("led").count(), "led").select(
-        "led.*", "supporting_bloc", "n_bills", "n_signatures", share.alias("share")
-    )
+    with_totals = lookup(pairs, leads.groupBy("anio", "lead_bloc").count(), "anio", "lead_bloc")
+    return with_totals.withColumn("share", F.col("n_bills") / F.col("count")).drop("count")
 
 
 def signer_bloc_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +112,10 @@ def signer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("firmante").alias("src"), F.explode(edit_patterns("folded")).alias("pattern")
     )
     shared = patterns.groupBy("pattern").agg(F.min("src").alias("dst"), F.count("*").alias("n"))
-    links = patterns.join(shared.where(F.col("n") > 1), "pattern")
+    links = lookup(patterns, shared.where(F.col("n") > 1), "pattern")
     members = label_components(names, "firmante", links)
     clusters = members.groupBy("component").agg(
         F.min_by("firmante", F.struct(-F.col("n_bills"), "firmante")).alias("main_name"),
         F.count("*").alias("n_spellings"),
     )
-    return members.join(clusters, "component").drop("component", "folded")
+    return lookup(members, clusters, "component").drop("component", "folded")

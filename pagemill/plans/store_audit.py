@@ -9,9 +9,10 @@ from pagemill.functions.card import CHILD_TABLES, STEPS
 from pagemill.functions.keys import key_origin, key_year
 from pagemill.functions.labels import filing_date, label
 from pagemill.functions.text import is_blank, parse_date, strip_to_null, text_as_null
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.reshape import TITLE_CELL, TYPE_CELL, union_all
-from pagemill.sources.record_files import check_files, document_cells, newest_first
+from pagemill.sources.record_files import check_files, filled_cells, newest_first
 from pagemill.sources.tables import read_record_files, read_table
 
 
@@ -53,8 +54,7 @@ def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         "before_filing": F.count_if(day < F.col("filed_on")),
     }
     return (
-        distinct.withColumn("day", parse_date("fecha"))
-        .join(filings, "expediente", "left")
+        lookup(distinct.withColumn("day", parse_date("fecha")), filings, "expediente", how="left")
         .groupBy("table_name", "expediente")
         .agg(*(value.alias(name) for name, value in problems.items()))
         .unpivot(["table_name", "expediente"], list(problems), "problem", "n")
@@ -72,13 +72,15 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = F.filter("cells", lambda cell: (cell["column_name"] == name) & (cell["ord"] == 0))
         return comparable(F.get(cells, 0)["cell"])
 
-    compared = F.filter("document", lambda column: column["key"].isin(TYPE_CELL, TITLE_CELL))
+    compared = F.transform_values(
+        "document", lambda name, rows: F.when(name.isin(TYPE_CELL, TITLE_CELL), rows).otherwise(F.create_map())
+    )
     readable = F.isnull("problem")
     values = F.array(single_value(TYPE_CELL), single_value(TITLE_CELL))
     files = (
         check_files(read_record_files(spark, data_dir))
         .where(F.isnotnull("expediente"))
-        .withColumn("cells", once(document_cells(compared)))
+        .withColumn("cells", once(filled_cells(compared)))
         .withColumn("in_file", values)
         .groupBy("expediente")
         .agg(
@@ -107,13 +109,14 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int =
     Bills are drawn in the order of a hash of their key, so the row order plays no part. `weight`
     is the number of bills that a drawn one stands for.
     """
-    # As a struct, a stratum with a null year or origin still joins to itself.
-    stratum = F.struct(key_year().alias("anio"), key_origin().alias("exp_origin"))
-    bills = read_table(spark, data_dir, "bills").select("expediente", stratum.alias("stratum"))
+    stratum = ["anio", "exp_origin"]
+    bills = read_table(spark, data_dir, "bills").select(
+        "expediente", key_year().alias("anio"), key_origin().alias("exp_origin")
+    )
     lottery = [F.xxhash64("expediente", F.lit(seed)), "expediente"]
-    drawn = top_per(bills, ["stratum"], lottery, size, "draw_no")
-    sizes = bills.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
+    drawn = top_per(bills, stratum, lottery, size, "draw_no")
+    sizes = bills.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, "stratum").select(
-        "stratum.*", "draw_no", "expediente", "stratum_size", weight.alias("weight")
+    return lookup(drawn, sizes, *stratum).select(
+        *stratum, "draw_no", "expediente", "stratum_size", weight.alias("weight")
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import last_per
 from pagemill.sinks.reports import write_report
 from pagemill.sources.tables import no_rows
@@ -39,5 +40,5 @@ class ChangeLog:
         """Each key's latest row among `entries`; if given, only of the groups listed in `of`."""
         rows = self.entries(before)
         if of is not None:
-            rows = rows.join(of, of.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, of.distinct(), *of.columns, how="left_semi")
         return last_per(rows, self.keys, ["batch"]).drop("batch")

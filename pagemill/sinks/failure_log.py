@@ -36,8 +36,11 @@ def read_failure_log(spark: SparkSession, results_dir: str) -> DataFrame:
 
 def _write_lines(failed: DataFrame, path: str, folders: list[str]) -> None:
     pages = failed.select("run_id", "keyword", "page_no").distinct()
-    balanced = pages.hint("rebalance", *folders) if folders else pages
-    lines = balanced.sortWithinPartitions(pages.columns).select(
+    if folders:
+        # Opening files is the work here, so tasks are not merged by size; a huge run is split.
+        tasks = pages.sparkSession.sparkContext.defaultParallelism
+        pages = pages.repartition(tasks, *folders, F.floor(F.col("page_no") / 100_000))
+    lines = pages.sortWithinPartitions(pages.columns).select(
         *folders, F.translate(log_line(), _BREAKS, _PICTURES)
     )
     lines.write.mode("overwrite").partitionBy(folders).text(path)

@@ -63,13 +63,19 @@ def export_table(rows: DataFrame, results_dir: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def export_sheet(rows: DataFrame, results_dir: str, bill_order: Sequence[str] = ()) -> Sheet:
-    """Write rows of `expediente`, `ord` and `cells` with one column per cell name that occurs.
-
-    The keyword column comes first. Bills follow `bill_order`, then their key, across the files.
+def export_sheet(
+    rows: DataFrame,
+    results_dir: str,
+    bill_order: Sequence[str] = (),
+    names: DataFrame | None = None,
+) -> Sheet:
+    """Export rows of `expediente`, `ord` and `cells` with one column per cell name.
+
+    The names are those in the rows, or those in the only column of `names`. The keyword column
+    comes first. Across the files, bills follow `bill_order` and then their key.
     """
     path = f"{results_dir}/export"
-    columns = _find_columns(rows)
+    columns = _find_columns(rows.select(F.explode(F.map_keys("cells"))) if names is None else names)
     cells = F.col("cells")
     ordered = rows.orderBy(*bill_order, "expediente", "ord")
     wide = ordered.select("expediente", "ord", *(cells[name] for name in columns))
@@ -77,9 +83,9 @@ def export_sheet(rows: DataFrame, results_dir: str, bill_order: Sequence[str] =
     return Sheet(rows.sparkSession, path, columns)
 
 
-def _find_columns(rows: DataFrame) -> tuple[str, ...]:
+def _find_columns(names: DataFrame) -> tuple[str, ...]:
     room = MAX_COLUMNS - len(_KEY_HEADERS)
-    found = rows.select(F.explode(F.map_keys("cells"))).distinct().take(room + 1)
+    found = names.distinct().take(room + 1)
     if len(found) > room:
         raise ValueError(f"the records have more than {room} cell names; export them as long cells")
     return tuple(sorted((name for (name,) in found), key=lambda name: (name != KEYWORD_CELL, name)))

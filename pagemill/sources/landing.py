@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import first_match, strip
+from pagemill.sources.tables import read_whole_files
 
 _DIGITS_PER_FOLDER = 200
 _IDENTITY = (
@@ -25,16 +26,15 @@ def landing_path() -> Column:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per HTML file. The identity columns are null if its path does not carry them."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.html")
+    files = read_whole_files(spark, folder, "*.html")
     keyword, run_id, page_no, fetch_id = (first_match("path", _IDENTITY, n) for n in (1, 2, 3, 4))
     return files.select(
         fetch_id.try_cast("bigint").alias("fetch_id"),
         run_id.try_cast("bigint").alias("run_id"),
         F.unhex(F.translate(keyword, "/k", "")).cast("string").alias("keyword"),
         page_no.try_cast("int").alias("page_no"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("html"),
-        F.col("length").alias("n_bytes"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("content").alias("html"),
+        "n_bytes",
         "path",
     )

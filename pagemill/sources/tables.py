@@ -47,6 +47,20 @@ def read_bill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "bills"), "expediente")
 
 
+def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The non-empty UTF-8 files below a folder: `path`, `modified_at`, `n_bytes` and `content`."""
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+        "path",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "length AS n_bytes",
+        "string(content) AS content",
+    )
+    # Spark gives a task at most 32 files, which for files of a few KB is nearly all overhead.
+    cores = spark.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, files.rdd.getNumPartitions() // 64))
+
+
 def stream_pages(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The result pages in the Parquet files that appear under a folder or pattern."""
     reader = spark.readStream.schema(TABLES["result_pages"])

@@ -10,6 +10,7 @@ from pagemill.functions.text import or_empty
 from pagemill.jobs.full_harvest import store_unseen
 from pagemill.operators.cards import CARD, keyed_cards, sift_pages
 from pagemill.operators.fetches import PAGE, empty_searches, keyword_searches
+from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
 from pagemill.sinks.append_table import record_store
 from pagemill.sinks.failure_log import extend_failure_log
@@ -120,7 +121,7 @@ class StateAlerts(PageStreamJob):
         deviations = (
             cards.select("expediente", "fetched_at", shown)
             .dropna()
-            .join(self.stored, "expediente")
+            .transform(lookup, self.stored, "expediente")
             .where(F.col("fetched_at") > F.col("stored_at"))
             .where(~F.equal_null("estado", "stored_estado"))
             .groupBy(*self._KEY, "stored_estado")

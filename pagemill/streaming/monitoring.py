@@ -20,6 +20,7 @@ from pagemill.operators.fetches import (
     landed_outcomes,
     search_totals,
 )
+from pagemill.operators.joins import lookup
 from pagemill.operators.sequences import seconds_between, time_slot
 from pagemill.schemas import PAGE_KEY
 from pagemill.sinks.failure_log import extend_failure_log, log_line
@@ -234,7 +235,7 @@ def _progress(pages: DataFrame) -> DataFrame:
     next_page = F.min(F.when(unread, page_no)).cast("int")
     last_read = F.max(F.when(is_read_page(), F.col("first_read.fetched_at")))
     return (
-        listed.join(search_totals(listed), SEARCH)
+        lookup(listed, search_totals(listed), *SEARCH)
         .groupBy(*SEARCH, "total")
         .agg(
             F.count_if(is_read_page()).alias("pages_read"),

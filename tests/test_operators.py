@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import connected_components, core_numbers, find_roots
+from pagemill.operators.joins import lookup
 from pagemill.operators.overlap import shared_groups
 from pagemill.operators.sequences import SlicedOrder
 from pagemill.operators.substrings import PhraseFinder
@@ -17,6 +18,18 @@ from tests.support.model import group
 from tests.support.rows import assert_same_rows
 
 
+def test_lookup_splits_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = session.range(50_000).selectExpr("IF(id % 10 = 0, id, -1) AS key", "id")
+    largest = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").max("id", "count")
+    assert (-1, 49_999, 45_000) in largest.collect()
+    assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sliced_order_equals_a_plain_window(spark):
     rng = random.Random(3)
     values = [(rng.choice("aaabc"), at, rng.choice([1, 1, 1, 2])) for at in rng.sample(range(900), 300)]
