@@ -1,5 +1,7 @@
 """How many different bills each keyword finds, from summaries that later harvests can extend."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def write_summaries(pages: DataFrame, summaries_dir: str, harvest: str) -> None:
     summaries = cards.groupBy("keyword", "month").agg(
         F.count("*").alias("n_cards"), F.hll_sketch_agg("expediente", _SKETCH_BITS).alias("sketch")
     )
-    write_report(summaries, summaries_dir, f"harvest={harvest}")
+    write_report(summaries, summaries_dir, f"harvest={quote(harvest, safe='')}")
 
 
 def read_reach(spark: SparkSession, summaries_dir: str) -> DataFrame:

@@ -5,3 +5,4 @@ SELECT (3 - grouping(anio) - grouping(origin) - grouping(tipo))::INTEGER AS leve
     count(ley) AS n_laws
 FROM bill_facts
 GROUP BY ROLLUP (anio, origin, tipo)
+HAVING count(*) > 0

@@ -24,10 +24,11 @@ def extend_failure_log(failed: DataFrame, results_dir: str, batch_id: int) -> No
 
 def read_failure_log(spark: SparkSession, results_dir: str) -> DataFrame:
     """A log written per run, as `run_id`, `keyword`, `page_no` and `log_line`."""
-    lines = spark.read.schema("value string, run_id bigint").text(f"{results_dir}/failure_log")
+    lines = spark.read.text(f"{results_dir}/failure_log", recursiveFileLookup=True)
+    run_id = F.regexp_extract("_metadata.file_path", r"/run_id=(-?[0-9]+)/[^/]*\z", 1)
     line = F.translate("value", _PICTURES, _BREAKS)
     return lines.select(
-        "run_id",
+        run_id.cast("bigint").alias("run_id"),
         F.regexp_replace(line, r": -?[0-9]+\z", "").alias("keyword"),
         F.substring_index(line, ": ", -1).cast("int").alias("page_no"),
         line.alias("log_line"),

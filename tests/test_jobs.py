@@ -19,6 +19,7 @@ from pagemill.jobs.record_files import import_cells
 from pagemill.schemas import STORED_CHILDREN
 from pagemill.sinks.append_table import yearly_archives
 from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.failure_log import read_failure_log
 from pagemill.sources.landing import landing_path
 from tests.support.markup import ERROR_PAGE, START, card, fetch, page, span, table
 from tests.support.rows import assert_same_rows
@@ -169,6 +170,11 @@ def test_the_failure_log_is_replaced(make_table, pages, tmp_path):
     assert lines(tmp_path, ".txt") == lines(tmp_path / "failure_log/run_id=7", ".txt") == ["agua: 1\n"]
 
 
+def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
+    log_failures(make_table("result_pages", [fetch(1, CARDS)]), str(tmp_path))
+    assert read_failure_log(spark, str(tmp_path)).collect() == []
+
+
 def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path):
     keywords = ["", "a b/%2F*", "Agua", "agua", "ñ" * 50, "x" * 333]
     fetches = [fetch(n, CARDS + "\r\n", keyword, page_no=n + 1) for n, keyword in enumerate(keywords)]
