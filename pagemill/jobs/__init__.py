@@ -1,5 +1,5 @@
 """Batch jobs that write stores, archives, logs and exports.
 
-Each job is a function of its input DataFrames and its output folders. Beside it stands a function of
-a session and a data folder that runs the job into scratch space and returns what it wrote.
+Each job is a function of its input DataFrames and its output folders. Beside it stands a function
+of a session and a data folder that runs the job into scratch space and returns what it wrote.
 """

@@ -42,8 +42,9 @@ def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     """
     archives = yearly_archives(pages.sparkSession, f"{results_dir}/archives")
     before = archives.read()
-    cards = first_cards(keyed_cards(empty_searches(pages))).withColumn("file_name", file_name_of_key())
-    records = unsearched_records(archives.lacking(cards.where(F.isnotnull(key_year()))))
+    cards = first_cards(keyed_cards(empty_searches(pages))).where(F.isnotnull(key_year()))
+    named = cards.withColumn("file_name", file_name_of_key())
+    records = unsearched_records(archives.lacking(named))
     year = year_of_file_name("file_name").alias("anio")
     added = materialize(records.select("file_name", record_file_body().alias("body"), year))
     archives.write(added)

@@ -87,7 +87,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_pages(searches: DataFrame) -> DataFrame:
-    """Pages 1 to `total` of each search, made block by block so that many tasks share a long one."""
+    """Pages 1 to `total` of each search, made in blocks so that tasks share a long one."""
     starts = F.sequence(F.lit(1), "total", F.lit(_PAGES_PER_BLOCK))
     blocks = searches.where(F.col("total") > 0).withColumn("start", F.explode(starts))
     end = F.least(F.col("start") + (_PAGES_PER_BLOCK - 1), "total")

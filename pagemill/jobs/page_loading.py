@@ -17,9 +17,9 @@ from pagemill.operators.fetches import (
     strip_keyword,
 )
 from pagemill.operators.ranking import last_per
+from pagemill.schemas import TABLES
 from pagemill.sinks.append_table import AppendTable
 from pagemill.sinks.reports import write_rejects, write_report
-from pagemill.schemas import TABLES
 from pagemill.sources.landing import read_landing_folder
 from pagemill.sources.tables import read_pages, read_table
 from pagemill.workspace import materialize, run_together, scratch_folder
@@ -65,14 +65,13 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, table_dir: str) -> DataFrame
         lambda: load(loaded, current),
         lambda: load(set_aside, fetches.where(~is_in(GOOD)).select("fetch_id", "state")),
     )
+    findings = ["n_copies", "state", "stated_total", "url_page", "known_run", "is_current"]
     return (
         fetches.withColumn("url_page", page.page_of_url(F.col("url")))
         .join(runs.select("run_id", F.lit(True).alias("known_run")), "run_id", "left")
         .join(current, "fetch_id", "left")
         .fillna(False)
-        .select(
-            "fetch_id", *PAGE, "n_copies", "state", "stated_total", "url_page", "known_run", "is_current"
-        )
+        .select("fetch_id", *PAGE, *findings)
     )
 
 

@@ -99,7 +99,7 @@ def record_files_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sort_out(files: DataFrame, **contents: Column) -> tuple[DataFrame, DataFrame]:
-    """Parse every body once: the `contents` of each key's newest sound file, and the other files."""
+    """Parse every body once: the `contents` of each key's newest sound file, and the rejects."""
     unusable = F.isnotnull("problem")
     # Each unusable file is a group of its own, so that the same pass keeps them all.
     apart = {"body": F.when(unusable, F.col("body")), "apart": F.when(unusable, F.col("file_path"))}

@@ -1,7 +1,5 @@
 """The bill store in other shapes: self-contained documents, one wide sheet, and long cells."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.functions.card import CHILD_TABLES
@@ -16,7 +14,7 @@ from pagemill.sources.tables import read_child_tables, read_table
 from pagemill.workspace import scratch_folder
 
 
-def write_documents(bills: DataFrame, children: Iterable[DataFrame], results_dir: str) -> AppendTable:
+def write_documents(bills: DataFrame, children: list[DataFrame], results_dir: str) -> AppendTable:
     """Write each bill with its signers, referrals and steps as one JSON document, by year."""
     nested = bills.withColumn("anio", key_year())
     for table, rows in zip(CHILD_TABLES, children, strict=True):
@@ -27,7 +25,7 @@ def write_documents(bills: DataFrame, children: Iterable[DataFrame], results_dir
     return documents
 
 
-def export_store(bills: DataFrame, children: Iterable[DataFrame], results_dir: str) -> DataFrame:
+def export_store(bills: DataFrame, children: list[DataFrame], results_dir: str) -> DataFrame:
     """Write the whole store as one CSV sheet, and return it as read back."""
     return export_table(stored_sheet_rows(bills, children, bills.select("expediente")), results_dir)
 

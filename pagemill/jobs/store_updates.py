@@ -81,7 +81,9 @@ def refresh_bills(pages: DataFrame, store: BillStore) -> DataFrame:
     record. Returns every bill's four fields, its `action` and the names of the fields `changed`.
     """
     shown = F.struct(
-        card.bill_type().alias("tipo"), card.title().alias("titulo"), card.label_spans().alias("meta")
+        card.bill_type().alias("tipo"),
+        card.title().alias("titulo"),
+        card.label_spans().alias("meta"),
     )
     cards = (
         latest_cards(keyed_cards(pages))
@@ -178,13 +180,14 @@ def _fields() -> Column:
 
 
 def _take_over(bills: DataFrame, cards: DataFrame) -> DataFrame:
-    """The bills with the differing fields of their newer cards. A new label entry outranks the old."""
+    """The bills with the differing fields of their newer cards."""
     is_newer = F.col("fetched_at") > F.col("stored_at")
 
     def differs(name: str) -> Column:
         shown = F.col(f"on_card.{name}")
         return is_newer & F.isnotnull(shown) & ~F.equal_null(shown, f"in_store.{name}")
 
+    # The last entry of a label counts, so a new value is appended and the old one stays on record.
     entries = [
         F.when(differs(name), label_entry(F.lit(text), F.col(f"on_card.{name}")))
         for name, text in _REFRESHED_LABELS.items()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.keys import key_origin, key_year
 from pagemill.operators.signatures import approved_bills, lead_entries
-from pagemill.sources.tables import read_child_tables, read_table
+from pagemill.sources.tables import read_tables
 from pagemill.workspace import measure
 
 _EVIDENCE = ["origin", "tipo", "comision", "lead_bloc", "log_signers", "log_blocs"]
@@ -30,14 +30,19 @@ def filing_evidence(bills: DataFrame, signers: DataFrame, referrals: DataFrame)
     )
 
 
-def approval_prediction(spark: SparkSession, data_dir: str, from_year: int = 2019) -> DataFrame:
+def predict_approval(
+    bills: DataFrame,
+    signers: DataFrame,
+    referrals: DataFrame,
+    steps: DataFrame,
+    from_year: int = 2019,
+) -> DataFrame:
     """The probability of approval for each bill from `from_year` on, beside its outcome so far.
 
     A ridge logistic regression is trained on the earlier bills.
     """
-    signers, referrals, steps = read_child_tables(spark, data_dir)
     labelled = (
-        filing_evidence(read_table(spark, data_dir, "bills"), signers, referrals)
+        filing_evidence(bills, signers, referrals)
         .join(approved_bills(steps), "expediente", "left")
         .fillna(False)
         .withColumn("is_earlier", key_year() < from_year)
@@ -55,6 +60,14 @@ def approval_prediction(spark: SparkSession, data_dir: str, from_year: int = 201
     return later.select("expediente", "approved", _probability(model).alias("probability"))
 
 
+def approval_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`predict_approval` on a data folder's bills, signers, referrals and steps."""
+    bills, signers, referrals, steps = read_tables(
+        spark, data_dir, "bills", "bill_signers", "bill_referrals", "bill_steps"
+    )
+    return predict_approval(bills, signers, referrals, steps)
+
+
 def _probability(model: LogisticRegressionModel) -> Column:
     """The model as an expression over sparse `features`.
 
@@ -63,6 +76,6 @@ def _probability(model: LogisticRegressionModel) -> Column:
     """
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
     features = F.unwrap_udt("features")
-    terms = F.zip_with(features["indices"], features["values"], lambda at, x: F.get(weights, at) * x)
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weights[at] * x)
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-margin))

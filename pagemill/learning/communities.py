@@ -62,14 +62,13 @@ def _move(links: DataFrame, members: DataFrame, total: float, salt: int) -> Data
     )
 
 
-def signer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_caucuses(signers: DataFrame) -> DataFrame:
     """Each signer's caucus, named after its smallest member, and how it lines up with the blocs.
 
     Ties are weighted by shared bills and need at least two; a signer without a tie stands alone.
     `bloque` is the signer's own main bloc, `community_bloc` the commonest in the caucus, and
     `bloc_share` the share of the caucus that belongs to it.
     """
-    signers = read_table(spark, data_dir, "bill_signers")
     ties = cosigners(signers, min_shared=2).select("member_a", "member_b", "n_shared")
     found, modularity = find_communities(ties.toDF("src", "dst", "weight"))
     members = main_blocs(signers).join(found.toDF("firmante", "caucus"), "firmante", "left")
@@ -97,3 +96,8 @@ def signer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         "bloc_share",
         F.lit(modularity).alias("modularity"),
     )
+
+
+def signer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_caucuses` on a data folder's signers."""
+    return find_caucuses(read_table(spark, data_dir, "bill_signers"))

@@ -42,13 +42,12 @@ def place_signers(signed: DataFrame, n_steps: int = 8) -> DataFrame:
     return positions.select("firmante", _along(x).alias("x"), _along(y).alias("y"))
 
 
-def signer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_signers(signers: DataFrame) -> DataFrame:
     """Each signer's place on the map, with their number of bills and main bloc to read it by.
 
     Signers who sign the same bills lie close together; blocs play no part in the placing. The axes
     have unit spread, and a signer who never shared a bill stays at the centre.
     """
-    signers = read_table(spark, data_dir, "bill_signers")
     signed = signatures(signers)
     return (
         signed.groupBy("firmante")
@@ -60,6 +59,11 @@ def signer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`map_signers` on a data folder's signers."""
+    return map_signers(read_table(spark, data_dir, "bill_signers"))
+
+
 def _average(links: DataFrame, placed_signatures: DataFrame) -> DataFrame:
     bills = _means(placed_signatures, "expediente", 0).drop("weight")
     return _means(lookup(links, bills, "expediente"), "firmante", _SHRINKAGE)

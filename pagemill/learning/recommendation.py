@@ -16,16 +16,14 @@ _YEARLY_DECAY = 0.9
 _POPULARITY_WEIGHT = 10
 
 
-def cosigner_recommendation(
-    spark: SparkSession, data_dir: str, before_year: int = 2023, n_best: int = 10
-) -> DataFrame:
+def recommend_cosigners(signers: DataFrame, before_year: int = 2023, n_best: int = 10) -> DataFrame:
     """Each signer's likeliest co-signers, learned from the bills before `before_year`.
 
     A candidate scores for every bill on which one of the two backed the other's lead, recent ones
     more, and a little for signing much in general. So a signer without a history is offered the
     most active signers.
     """
-    past = read_table(spark, data_dir, "bill_signers").where(key_year() < before_year)
+    past = signers.where(key_year() < before_year)
     activity, counted = measure(signatures(past).groupBy("firmante").count(), all=F.sum("count"))
     busiest = activity.orderBy(F.desc("count"), "firmante").take(n_best + 1)
 
@@ -43,3 +41,8 @@ def cosigner_recommendation(
     )
     best = top_per(scored, ["firmante"], [F.desc("score"), "candidate"], n_best)
     return best.select("firmante", "rank", "candidate", "score")
+
+
+def cosigner_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`recommend_cosigners` on a data folder's signers."""
+    return recommend_cosigners(read_table(spark, data_dir, "bill_signers"))

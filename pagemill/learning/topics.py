@@ -51,9 +51,15 @@ def describe_topics(titles: DataFrame, n_words: int = 10) -> DataFrame:
     return best.groupBy("topic").agg(ranked["word"].alias("topic_words"))
 
 
-def title_topics(spark: SparkSession, data_dir: str, n_topics: int = 40) -> DataFrame:
+def find_topics(bills: DataFrame, referrals: DataFrame, n_topics: int = 40) -> DataFrame:
     """Each titled bill's topic and its describing words, beside the lead committee to compare."""
-    titles = assign_topics(read_bill_texts(spark, data_dir), n_topics)
-    leads = lead_entries(read_table(spark, data_dir, "bill_referrals"), "comision")
+    titles = assign_topics(bills, n_topics)
+    leads = lead_entries(referrals, "comision")
     described = lookup(titles, describe_topics(titles), "topic").join(leads, "expediente", "left")
     return described.select("expediente", "topic", "topic_words", "comision")
+
+
+def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_topics` on a data folder's bills and referrals."""
+    referrals = read_table(spark, data_dir, "bill_referrals")
+    return find_topics(read_bill_texts(spark, data_dir), referrals)

@@ -87,10 +87,10 @@ class WordVotes:
         return best.select("expediente", "rank", "label", confidence.alias("confidence"))
 
 
-def committee_prediction(spark: SparkSession, data_dir: str, from_year: int = 2021) -> DataFrame:
+def predict_committees(bills: DataFrame, referrals: DataFrame, from_year: int = 2021) -> DataFrame:
     """The lead committee predicted for each bill from `from_year` on, learned from earlier ones."""
-    earlier, later = _split(read_bill_texts(spark, data_dir), from_year)
-    leads = lead_entries(read_table(spark, data_dir, "bill_referrals"), "comision")
+    earlier, later = _split(bills, from_year)
+    leads = lead_entries(referrals, "comision")
     training = earlier.join(leads, "expediente").withColumn("labels", F.array("comision"))
     predictions = WordVotes.train(training).suggest(later, 1)
     return (
@@ -101,9 +101,9 @@ def committee_prediction(spark: SparkSession, data_dir: str, from_year: int = 20
     )
 
 
-def keyword_suggestion(spark: SparkSession, data_dir: str, from_year: int = 2021) -> DataFrame:
+def suggest_keywords(bills: DataFrame, from_year: int = 2021) -> DataFrame:
     """Three keywords, best first, for each bill from `from_year` on, learned from earlier tags."""
-    earlier, later = _split(read_bill_texts(spark, data_dir), from_year)
+    earlier, later = _split(bills, from_year)
     suggestions = (
         WordVotes.train(earlier.withColumn("labels", stored_keywords()))
         .suggest(later, 3)
@@ -117,5 +117,16 @@ def keyword_suggestion(spark: SparkSession, data_dir: str, from_year: int = 2021
     )
 
 
+def committee_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`predict_committees` on a data folder's bills and referrals."""
+    referrals = read_table(spark, data_dir, "bill_referrals")
+    return predict_committees(read_bill_texts(spark, data_dir), referrals)
+
+
+def keyword_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`suggest_keywords` on a data folder's bills."""
+    return suggest_keywords(read_bill_texts(spark, data_dir))
+
+
 def _split(bills: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
     return bills.where(key_year() < from_year), bills.where(key_year() >= from_year)

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Each runs until its result is exact or within a proven error, never for a fixed number of passes.
-Progress is materialized as it goes, which keeps plans short and lets the job survive lost executors.
+Progress is materialized on the way, which keeps plans short and survives the loss of executors.
 A node's neighbours are only ever aggregated, never collected, so a hub is no burden on one task.
 """
 
@@ -86,7 +86,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     around = materialize(both_directions(edges.select("src", "dst")))
     degrees = around.groupBy("src").count().toDF("node", "degree")
-    # The window sees one row per distinct estimate among a node's neighbours, not one per neighbour.
+    # The window sees one row per distinct estimate among a node's neighbours, not per neighbour.
     at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
     supported = F.least("core", at_least).alias("core")
 

@@ -1,11 +1,11 @@
 """Exact overlaps between sets, such as the bills that two signers share.
 
 Pairing everybody in a group with everybody else is quadratic in the largest group. This is a
-prefix-filtered set-similarity join instead (Chaudhuri, Ganti and Kaushik, 2006). With groups ordered
-by size, two members who share `t` groups must share one that is not among the `t - 1` largest of
-either. Those largest groups are therefore set aside: they produce no pairs, and are only looked up
-for the pairs found elsewhere. A giant group is among the largest of all its members, so it costs
-no more than its rows.
+prefix-filtered set-similarity join instead (Chaudhuri, Ganti and Kaushik, 2006). With groups
+ordered by size, two members who share `t` groups must share one that is not among the `t - 1`
+largest of either. Those largest groups are therefore set aside: they produce no pairs, and are only
+looked up for the pairs found elsewhere. A giant group is among the largest of all its members, so
+it costs no more than its rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -14,7 +14,7 @@ def top_per(
 ) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies the limit before the shuffle for `n` up to its window group limit, 1,000 by default.
+    Spark applies the limit before the shuffle for `n` up to 1,000, its window group limit.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)

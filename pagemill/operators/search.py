@@ -78,7 +78,11 @@ def compile_sheets(params: DataFrame) -> DataFrame:
 def search_bills(
     params: DataFrame, bills: DataFrame, signers: DataFrame, referrals: DataFrame, steps: DataFrame
 ) -> DataFrame:
-    """One row per sheet and matching bill, with the `keywords` found, `toggles` and `tipo`."""
+    """One row per sheet and matching bill, with the `keywords` found, `toggles` and `tipo`.
+
+    All filled predicates must hold, and the title must contain one of the keywords if there are
+    any. A sheet with nothing filled matches every bill; one with an unreadable value matches none.
+    """
     searches = compile_sheets(params)
     described = _describe(bills, searches).join(
         _child_terms(searches, signers, referrals, steps), "expediente", "left"
@@ -90,12 +94,13 @@ def search_bills(
         .withColumn("keywords", F.array_intersect("wanted", "in_title"))
     )
     filed = F.col("filed_on")
+    # A title with several of the sheet's keywords is joined once for each; the first counts.
+    on_first_keyword = F.col("anchor") == _term(sheets.KEYWORDS, F.get("keywords", 0))
     matches = candidates.where(
         F.forall("required", lambda term: F.array_contains("terms", term))
         & (F.isnull("filed_from") | (filed >= F.col("filed_from")))
         & (F.isnull("filed_to") | (filed <= F.col("filed_to")))
-        # A title with several of the sheet's keywords is joined once for each; the first counts.
-        & ((F.size("wanted") == 0) | (F.col("anchor") == _term(sheets.KEYWORDS, F.get("keywords", 0))))
+        & ((F.size("wanted") == 0) | on_first_keyword)
     )
     return matches.select("sheet_id", "expediente", "keywords", "toggles", "tipo")
 

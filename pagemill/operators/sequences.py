@@ -67,7 +67,7 @@ class SlicedOrder:
         sliced = rows.withColumn("_slice", self.slice)
         edge = outermost(value, F.struct(*self.order)).alias("_edge")
         edges = sliced.groupBy(self._slice_keys).agg(edge)
-        carried = edges.select(*self._slice_keys, shift("_edge").over(self._across).alias("_carried"))
+        carried = edges.withColumn("_carried", shift("_edge").over(self._across)).drop("_edge")
         neighbour = F.coalesce(shift(value).over(self._within), "_carried")
         return self._finish(sliced, carried, name, neighbour)
 

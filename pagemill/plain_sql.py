@@ -1,8 +1,8 @@
 """Plain DuckDB SQL for the queries whose result SQL can state.
 
 The statements say what a query returns with no thought for scale, and the tests hold the Spark jobs
-to them. Each lies in the `sql` folder beside its query. `sql/shared` holds the views that several of
-them use.
+to them. Each lies in the `sql` folder beside its query. `sql/shared` holds the views that several
+of them use.
 """
 
 import re

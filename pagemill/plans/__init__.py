@@ -1 +1,5 @@
-"""Reports: functions of a session and a data folder that change nothing."""
+"""Reports, which change nothing.
+
+Each is a function of its input DataFrames. Beside it stands a function of a session and a data
+folder that reads those inputs.
+"""

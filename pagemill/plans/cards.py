@@ -26,18 +26,18 @@ from pagemill.sources.tables import read_pages
 from pagemill.workspace import materialize
 
 
-def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_cards(pages: DataFrame) -> DataFrame:
     """Every card of every good fetch, with its key and its inner HTML exactly as landed."""
-    cards = cut_cards(read_pages(spark, data_dir))
+    cards = cut_cards(pages)
     return distinct_cards(cards, *PAGE, "expediente", "card_html")
 
 
-def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_by_run(pages: DataFrame) -> DataFrame:
     """Per run, the bills that its keyword searches found, in order of discovery.
 
     Each bill comes with the keywords that hit it, its number of cards and its first card.
     """
-    cards = keyed_cards(keyword_searches(read_pages(spark, data_dir)))
+    cards = keyed_cards(keyword_searches(pages))
     sightings = distinct_cards(cards, "run_id", "keyword", "fetched_at", "expediente")
     tagged = materialize(tag_cards(sightings, ["run_id", "expediente"]))
     discovery = SlicedOrder(["run_id"], CARD_ORDER, time_slot("fetched_at", 60))
@@ -51,13 +51,13 @@ def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_first_cards(pages: DataFrame) -> DataFrame:
     """One typed, nested record per bill, read from the first card that showed it."""
 
     def typed(table: ChildTable) -> Column:
         return F.transform(table.column, lambda row: F.struct(*table.pick_fields(row)))
 
-    records = parse_records(first_cards(keyed_cards(read_pages(spark, data_dir))))
+    records = parse_records(first_cards(keyed_cards(pages)))
     return records.select(
         "expediente",
         key_number().alias("exp_num"),
@@ -75,12 +75,12 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_labels(pages: DataFrame) -> DataFrame:
     """The labels and values on each bill's latest card, whatever labels the site uses.
 
     Where a card repeats a label, the last value counts and `n_spans` tells how often it stood.
     """
-    cards = keyed_cards(read_pages(spark, data_dir))
+    cards = keyed_cards(pages)
     latest = latest_cards(cards).select("expediente", once(card.label_spans()).alias("spans"))
     named = latest.withColumn("etiqueta", F.explode(F.array_distinct("spans.etiqueta")))
     repeats = F.filter("spans", lambda span: span["etiqueta"] == F.col("etiqueta"))
@@ -94,15 +94,15 @@ def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_signers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_signers(pages: DataFrame) -> DataFrame:
     """Each bill's current signers, from the latest card on which no toggle hid them."""
-    latest = latest_cards(_shown_tables(read_pages(spark, data_dir), SIGNERS))
+    latest = latest_cards(_shown_tables(pages, SIGNERS))
     return explode_child_rows(latest, SIGNERS, card.read_rows("table_html"), "fetch_id")
 
 
-def card_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fullest_steps(pages: DataFrame) -> DataFrame:
     """Each bill's fullest procedure history: the longest step table seen, the latest on a tie."""
-    tables = _shown_tables(read_pages(spark, data_dir), STEPS)
+    tables = _shown_tables(pages, STEPS)
     grids = tables.withColumn("grid", html_tables.read_table("table_html"))
     fullest = last_per(grids, ["expediente"], [F.size("grid.rows"), *CARD_ORDER])
     steps = explode_child_rows(fullest, STEPS, card.by_header(F.col("grid")), "fetch_id")
@@ -118,10 +118,10 @@ def card_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_referrals(pages: DataFrame) -> DataFrame:
     """Every lower-chamber committee that a bill was seen referred to, and when that showed."""
     committees = F.transform(card.table_rows(REFERRALS), lambda row: REFERRALS.pick_fields(row)[0])
-    cards = keyed_cards(read_pages(spark, data_dir))
+    cards = keyed_cards(pages)
     listings = distinct_cards(cards, "expediente", "fetched_at", committees.alias("listed"))
     referrals = listings.withColumn("comision", F.explode(F.array_distinct("listed")))
     position = (F.array_position("listed", F.col("comision")) - 1).cast("int")
@@ -137,9 +137,9 @@ def card_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_all_tables(pages: DataFrame) -> DataFrame:
     """Every table on each bill's first card as cells with their headers, irregular ones too."""
-    cards = first_cards(keyed_cards(read_pages(spark, data_dir)))
+    cards = first_cards(keyed_cards(pages))
     outer_tables = markup.outermost("card_html", markup.tag("table"))
     tables = cards.select("expediente", F.posexplode(outer_tables).alias("table_no", "html"))
     grid = html_tables.read_table(markup.first_inner("html", markup.tag("table")))
@@ -163,12 +163,12 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bill_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_states(pages: DataFrame) -> DataFrame:
     """Each bill's successive states with their periods of validity, from repeated sightings.
 
     A state that returns makes a new version; the last version of a bill has no `valid_to`.
     """
-    cards = keyed_cards(read_pages(spark, data_dir))
+    cards = keyed_cards(pages)
     stated = cards.withColumn("estado", once(card.label(labels.STATE))).dropna(subset="estado")
     sightings = materialize(distinct_cards(stated, "expediente", "fetched_at", "estado"))
     timeline = SlicedOrder(["expediente"], CARD_ORDER, time_slot("fetched_at", 3600))
@@ -193,6 +193,51 @@ def bill_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`list_cards` on a data folder's pages."""
+    return list_cards(read_pages(spark, data_dir))
+
+
+def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`tag_by_run` on a data folder's pages."""
+    return tag_by_run(read_pages(spark, data_dir))
+
+
+def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`parse_first_cards` on a data folder's pages."""
+    return parse_first_cards(read_pages(spark, data_dir))
+
+
+def card_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`latest_labels` on a data folder's pages."""
+    return latest_labels(read_pages(spark, data_dir))
+
+
+def card_signers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`latest_signers` on a data folder's pages."""
+    return latest_signers(read_pages(spark, data_dir))
+
+
+def card_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`fullest_steps` on a data folder's pages."""
+    return fullest_steps(read_pages(spark, data_dir))
+
+
+def card_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_referrals` on a data folder's pages."""
+    return track_referrals(read_pages(spark, data_dir))
+
+
+def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_all_tables` on a data folder's pages."""
+    return read_all_tables(read_pages(spark, data_dir))
+
+
+def bill_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_states` on a data folder's pages."""
+    return track_states(read_pages(spark, data_dir))
+
+
 def _shown_tables(pages: DataFrame, table: ChildTable) -> DataFrame:
     """The sightings that show a child table, with only that table's HTML left to shuffle."""
     html = once(card.table_html(table)).alias("table_html")

@@ -15,9 +15,9 @@ from pagemill.sources.tables import read_pages, read_tables
 from pagemill.workspace import materialize
 
 
-def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_keywords(pages: DataFrame) -> DataFrame:
     """How far the results of two keywords overlap, to spot searches that add nothing."""
-    cards = keyed_cards(keyword_searches(read_pages(spark, data_dir)))
+    cards = keyed_cards(keyword_searches(pages))
     pairs = shared_groups(cards, member="keyword", group="expediente")
     return pairs.select(
         F.col("member_a").alias("keyword_a"),
@@ -29,11 +29,10 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per logged run: its fetches, its bills, those it was first to bring in, and the total known."""
-    runs, bills, pages = read_tables(spark, data_dir, "harvest_runs", "bills", "result_pages")
+def credit_runs(runs: DataFrame, pages: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per logged run: its fetches, its bills, those it brought in first, and the total known."""
     found = materialize(
-        keyed_cards(read_pages(spark, data_dir))
+        keyed_cards(pages)
         .groupBy("run_id", "expediente")
         .agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
         .join(runs, "run_id", "left_semi")
@@ -60,10 +59,9 @@ def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.select("run_id", *counted, (F.col("n_found") + bills.count()).alias("n_known"))
 
 
-def key_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_number_gaps(pages: DataFrame, files: DataFrame, bills: DataFrame) -> DataFrame:
     """The stretches of bill numbers, per origin and year, that no store, file or card has."""
-    bills, files = read_tables(spark, data_dir, "bills", "record_files")
-    sources = [bills, filed_keys(files), keyed_cards(read_pages(spark, data_dir))]
+    sources = [bills, filed_keys(files), keyed_cards(pages)]
     keys = union_all(source.select("expediente") for source in sources)
     # No origin is empty, so the empty text can stand for the null origin while rows are joined.
     numbers = keys.select(
@@ -85,3 +83,20 @@ def key_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("number") - first_missing).alias("n_missing"),
         )
     )
+
+
+def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`compare_keywords` on a data folder's pages."""
+    return compare_keywords(read_pages(spark, data_dir))
+
+
+def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`credit_runs` on a data folder's runs, pages and bills."""
+    runs, bills = read_tables(spark, data_dir, "harvest_runs", "bills")
+    return credit_runs(runs, read_pages(spark, data_dir), bills)
+
+
+def key_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_number_gaps` on a data folder's pages, record files and bills."""
+    files, bills = read_tables(spark, data_dir, "record_files", "bills")
+    return find_number_gaps(read_pages(spark, data_dir), files, bills)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions import card, page
+from pagemill.functions.binding import once
 from pagemill.functions.page import FAILED, GOOD
 from pagemill.functions.text import strip
 from pagemill.operators.fetches import (
@@ -29,15 +30,12 @@ from pagemill.workspace import materialize
 PAUSE_CLASSES = (0, 1, 2, 5, 10, 60)
 
 
-def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_searches(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Each run's keyword cell as its ordered searches, with the number of pages each fetched.
 
     Empty and repeated items stay, to show what the sheet really asks for. A run without keywords
     makes the empty search.
     """
-    params, runs, pages = read_tables(
-        spark, data_dir, "search_params", "harvest_runs", "result_pages"
-    )
     items = F.transform(F.split(F.coalesce("form_text", F.lit("")), ","), strip)
     planned = (
         runs.join(keyword_cells(params), "sheet_id", "left")
@@ -54,12 +52,11 @@ def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_searches(pages: DataFrame) -> DataFrame:
     """Per search: its number of pages, how many were read or failed, and its cards and bills."""
     good = is_in(GOOD)
-    fetches = classify(read_pages(spark, data_dir)).select(
-        *PAGE, *FETCH_ORDER, "state", F.when(good, page.stated_total()).alias("stated_total"), "html"
-    )
+    total = once(F.when(good, page.stated_total())).alias("stated_total")
+    fetches = classify(pages).select(*PAGE, *FETCH_ORDER, "state", total, "html")
     cards = fetches.select(
         "*", F.posexplode_outer(F.when(good, page.cards())).alias("card_pos", "card_html")
     )
@@ -70,10 +67,10 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("card_pos").alias("n_cards"), F.count_distinct("expediente").alias("n_keys")
     )
     one_per_fetch = rows.where(F.zeroifnull("card_pos") == 0)
-    pages = one_per_fetch.groupBy(PAGE).agg(first_read(), *state_counts())
+    per_page = one_per_fetch.groupBy(PAGE).agg(first_read(), *state_counts())
     counts = ["n_good", "n_failed", "n_broken"]
     progress = (
-        lookup(pages, search_totals(pages), *SEARCH)
+        lookup(per_page, search_totals(per_page), *SEARCH)
         .groupBy(*SEARCH, "total")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
@@ -84,10 +81,10 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.join(yields, SEARCH).withColumn("is_complete", complete)
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_failure_streaks(pages: DataFrame) -> DataFrame:
     """The runs of consecutive pages whose first fetch failed, and how many retries recovered."""
-    pages = (
-        fetch_states(read_pages(spark, data_dir))
+    per_page = (
+        fetch_states(pages)
         .groupBy(PAGE)
         .agg(
             F.min_by(is_in(FAILED), F.struct(*FETCH_ORDER)).alias("is_down"),
@@ -95,7 +92,7 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(is_in(GOOD)).alias("recovered"),
         )
     )
-    down = materialize(pages.where("is_down"))
+    down = materialize(per_page.where("is_down"))
     by_page = SlicedOrder(SEARCH, ["page_no"], F.floor(F.col("page_no") / 10_000))
     # Along consecutive pages, the page number and the position among down pages rise together.
     streak = F.col("page_no") - F.col("position")
@@ -114,9 +111,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failure_by_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def relate_failures_to_pace(pages: DataFrame) -> DataFrame:
     """The failure rate by the pause before a request, and by whether the one before it failed."""
-    fetches = fetch_states(read_pages(spark, data_dir))
+    fetches = fetch_states(pages)
     outcomes = materialize(fetches.select("run_id", *FETCH_ORDER, is_in(FAILED).alias("failed")))
     timeline = SlicedOrder(["run_id"], FETCH_ORDER, time_slot("fetched_at", 600))
     paced = timeline.previous(outcomes, F.struct("fetched_at", "failed"), "before")
@@ -128,3 +125,26 @@ def failure_by_pace(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_failed"))
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_fetches"))
     )
+
+
+def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`plan_searches` on a data folder's sheets, runs and pages."""
+    params, runs, pages = read_tables(
+        spark, data_dir, "search_params", "harvest_runs", "result_pages"
+    )
+    return plan_searches(params, runs, pages)
+
+
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`report_searches` on a data folder's pages."""
+    return report_searches(read_pages(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_failure_streaks` on a data folder's pages."""
+    return find_failure_streaks(read_pages(spark, data_dir))
+
+
+def failure_by_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`relate_failures_to_pace` on a data folder's pages."""
+    return relate_failures_to_pace(read_pages(spark, data_dir))

@@ -21,20 +21,20 @@ _PICK = pa.schema(
 )
 
 
-def escaped_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def escape_titles(bills: DataFrame) -> DataFrame:
     """Each title on one line, and again with its pattern characters escaped."""
     clean = null_as_text(strip(delete_breaks("titulo")))
-    titles = read_table(spark, data_dir, "bills").select("expediente", clean.alias("clean_title"))
+    titles = bills.select("expediente", clean.alias("clean_title"))
     return titles.withColumn("escaped_title", escape_pattern("clean_title"))
 
 
-def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_keywords(bills: DataFrame) -> DataFrame:
     """Each keyword's bills by month of filing: a count, a share and a twelve-month total."""
     month = once(F.trunc(filing_date(), "month")).alias("month")
-    bills = read_table(spark, data_dir, "bills").select("keywords", month).dropna(subset="month")
+    dated = bills.select("keywords", month).dropna(subset="month")
     # A null keyword is added to every bill, so that the same aggregation counts all bills.
     keyword = F.explode(F.array_append(stored_keywords(), F.lit(None).cast("string")))
-    counts = bills.select(keyword.alias("keyword"), "month").groupBy("keyword", "month").count()
+    counts = dated.select(keyword.alias("keyword"), "month").groupBy("keyword", "month").count()
     month_no = F.year("month") * 12 + F.month("month")
     last_twelve = Window.partitionBy("keyword").orderBy(month_no).rangeBetween(-11, 0)
     totals = counts.groupBy("month").agg(F.max("count").alias("n_filed"))
@@ -51,13 +51,12 @@ def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keyword_cover(spark: SparkSession, data_dir: str, n_picks: int = 15) -> DataFrame:
+def choose_cover(bills: DataFrame, n_picks: int = 15) -> DataFrame:
     """The few keywords that together find the most stored bills, chosen greedily.
 
     Bills with the same keywords are merged first. Each pick is then one aggregation over the sets
     that are still uncovered, of which only the winning row is collected.
     """
-    bills = read_table(spark, data_dir, "bills")
     sets = materialize(bills.groupBy(F.sort_array(stored_keywords()).alias("keywords")).count())
     picks, picked, n_covered = [], [], 0
     while len(picks) < n_picks:
@@ -78,24 +77,45 @@ def keyword_cover(spark: SparkSession, data_dir: str, n_picks: int = 15) -> Data
         n_covered += best.n_added
         picked.append(best.keyword)
         picks.append(best.asDict() | {"pick_no": len(picked), "n_covered": n_covered})
-    return spark.createDataFrame(pa.Table.from_pylist(picks, _PICK))
+    return bills.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICK))
 
 
-def approx_frequent_title_phrases(
-    spark: SparkSession, data_dir: str, min_share: float = 0.0015
-) -> DataFrame:
-    """The two-word phrases common in titles, as candidates for new search keywords."""
+def count_title_phrases(bills: DataFrame, min_share: float = 0.0015) -> DataFrame:
+    """The two-word phrases in at least `min_share` of the titles, as candidates for keywords.
+
+    Phrases are counted within each task before the shuffle, so the counts come out exact.
+    """
 
     def neighbours(title: Column) -> Column:
         following = F.slice(title, 2, F.size(title))
         pairs = F.zip_with(title, following, lambda a, b: F.concat(a, F.lit(" "), b))
         return F.array_distinct(F.array_compact(pairs))
 
-    titles = read_bill_texts(spark, data_dir).dropna(subset="titulo")
-    n_titles = read_table(spark, data_dir, "bills").where(F.isnotnull("titulo")).count()
+    titles = bills.dropna(subset="titulo")
+    n_titles = titles.count()
     return (
         titles.select(F.explode(let(words("titulo"), neighbours)).alias("phrase"))
         .groupBy("phrase")
         .agg(F.count("*").alias("approx_bills"))
         .where(F.col("approx_bills") >= min_share * n_titles)
     )
+
+
+def escaped_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`escape_titles` on a data folder's bills."""
+    return escape_titles(read_table(spark, data_dir, "bills"))
+
+
+def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_keywords` on a data folder's bills."""
+    return track_keywords(read_table(spark, data_dir, "bills"))
+
+
+def keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`choose_cover` on a data folder's bills."""
+    return choose_cover(read_table(spark, data_dir, "bills"))
+
+
+def approx_frequent_title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_title_phrases` on a data folder's bills."""
+    return count_title_phrases(read_bill_texts(spark, data_dir))

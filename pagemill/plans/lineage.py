@@ -16,9 +16,8 @@ from pagemill.workspace import materialize
 _CITATION = r"(?<!\p{L})[Ll][Ee][Yy] ([0-9]++(?:\.[0-9]{3})*+)"
 
 
-def law_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_citations(bills: DataFrame) -> DataFrame:
     """Each law cited in a title: by how many bills, in which years, and which bill became it."""
-    bills = read_table(spark, data_dir, "bills")
     numbers = F.transform(all_matches("titulo", _CITATION, 1), lambda n: F.translate(n, ".", ""))
     cited = (
         bills.select("expediente", F.explode(F.array_distinct(numbers)).alias("ley"))
@@ -35,12 +34,11 @@ def law_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cited.join(enacted, "ley", "left")
 
 
-def bill_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_families(bills: DataFrame) -> DataFrame:
     """Each bill's family: the stored bills connected to it by refiling or joint treatment.
 
     A key that is not stored still connects the bills that name it, but is no member.
     """
-    bills = read_table(spark, data_dir, "bills")
     named = F.explode(F.array(label(labels.REFILES), label(labels.TREATED_WITH)))
     links = bills.select(F.col("expediente").alias("src"), named.alias("dst"))
     laws = bills.select("expediente", F.isnotnull(label(labels.LAW)).alias("is_law"))
@@ -53,19 +51,17 @@ def bill_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, families, "component").drop("component", "is_law")
 
 
-def refiling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_refilings(bills: DataFrame) -> DataFrame:
     """Every refiled bill traced back to its first filing; `in_loop` if the trail never ends."""
-    bills = materialize(
-        read_table(spark, data_dir, "bills").select(
+    filings = materialize(
+        bills.select(
             F.col("expediente").alias("node"),
             label(labels.REFILES).alias("parent"),
             filing_date().alias("filed_on"),
         )
     )
-    refiled = bills.dropna(subset="parent")
-    first_filings = bills.select(
-        F.col("node").alias("root"), F.lit(True).alias("stored"), F.col("filed_on").alias("first_on")
-    )
+    refiled = filings.dropna(subset="parent")
+    first_filings = filings.selectExpr("node AS root", "true AS stored", "filed_on AS first_on")
     chains = find_roots(refiled).join(refiled, "node").join(first_filings, "root", "left")
     return chains.select(
         F.col("node").alias("expediente"),
@@ -75,3 +71,18 @@ def refiling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.datediff("filed_on", "first_on").alias("days_since_root"),
         F.isnull("root").alias("in_loop"),
     )
+
+
+def law_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_citations` on a data folder's bills."""
+    return find_citations(read_table(spark, data_dir, "bills"))
+
+
+def bill_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`group_families` on a data folder's bills."""
+    return group_families(read_table(spark, data_dir, "bills"))
+
+
+def refiling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`trace_refilings` on a data folder's bills."""
+    return trace_refilings(read_table(spark, data_dir, "bills"))

@@ -10,9 +10,9 @@ from pagemill.sources.tables import read_table
 from pagemill.workspace import materialize
 
 
-def cosigner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_cosigners(signers: DataFrame) -> DataFrame:
     """The pairs of signers who share at least two bills, with how close they are and since when."""
-    return cosigners(read_table(spark, data_dir, "bill_signers"), min_shared=2).select(
+    return cosigners(signers, min_shared=2).select(
         F.col("member_a").alias("signer_a"),
         F.col("member_b").alias("signer_b"),
         F.col("n_shared").alias("n_bills"),
@@ -22,12 +22,11 @@ def cosigner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cosigner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_cosigners(signers: DataFrame) -> DataFrame:
     """The groups of signers held together by close ties.
 
     A tie is close if the two share at least three bills and a fifth of the bills of each.
     """
-    signers = read_table(spark, data_dir, "bill_signers")
     pairs = cosigners(signers, min_shared=3)
     ties = materialize(_edges(pairs.where(5 * F.col("n_shared") >= F.greatest("n_a", "n_b"))))
     members = label_components(_names(signers), "firmante", ties)
@@ -39,12 +38,11 @@ def cosigner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.join(n_ties, "firmante", "left").fillna(0, "n_ties")
 
 
-def cosigner_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_cores(signers: DataFrame) -> DataFrame:
     """How deep each signer sits in the network of partners, who share at least two bills.
 
-    `core` is the greatest k such that the signer is in a set whose members all have k partners in it.
+    `core` is the greatest k such that the signer is in a set where everybody has k partners.
     """
-    signers = read_table(spark, data_dir, "bill_signers")
     cores = core_numbers(_edges(cosigners(signers, min_shared=2))).select(
         F.col("node").alias("firmante"),
         F.col("degree").alias("n_partners"),
@@ -53,9 +51,8 @@ def cosigner_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _names(signers).join(cores, "firmante", "left").fillna(0)
 
 
-def signer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_influence(signers: DataFrame) -> DataFrame:
     """The support that each signer's bills draw, and their PageRank in the network of support."""
-    signers = read_table(spark, data_dir, "bill_signers")
     edges = materialize(
         endorsements(signers).groupBy("src", "dst").agg(F.count("*").alias("weight"))
     )
@@ -65,13 +62,13 @@ def signer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("firmante", "support", "influence")
 
 
-def approx_signer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_signer_reach(signers: DataFrame) -> DataFrame:
     """With how many different people each signer has signed, to within about one percent.
 
     Each bill's signers are summarised in a HyperLogLog sketch of bounded size and a signer's
     sketches are united, so no pair of signers is ever formed.
     """
-    signed = signatures(read_table(spark, data_dir, "bill_signers"))
+    signed = signatures(signers)
     sketches = signed.groupBy("expediente").agg(F.hll_sketch_agg("firmante", 13).alias("sketch"))
     others = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
     return (
@@ -81,6 +78,31 @@ def approx_signer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cosigner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`pair_cosigners` on a data folder's signers."""
+    return pair_cosigners(read_table(spark, data_dir, "bill_signers"))
+
+
+def cosigner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`group_cosigners` on a data folder's signers."""
+    return group_cosigners(read_table(spark, data_dir, "bill_signers"))
+
+
+def cosigner_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_cores` on a data folder's signers."""
+    return find_cores(read_table(spark, data_dir, "bill_signers"))
+
+
+def signer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`rank_influence` on a data folder's signers."""
+    return rank_influence(read_table(spark, data_dir, "bill_signers"))
+
+
+def approx_signer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`estimate_signer_reach` on a data folder's signers."""
+    return estimate_signer_reach(read_table(spark, data_dir, "bill_signers"))
+
+
 def _names(signers: DataFrame) -> DataFrame:
     return signers.select("firmante").dropna().distinct()
 

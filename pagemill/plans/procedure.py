@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions import labels
@@ -17,12 +17,11 @@ from pagemill.vocabulary import APPROVAL, CLOSING_STEPS, LOWER_CHAMBER, REPORT,
 from pagemill.workspace import materialize, measure
 
 
-def committee_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_backlog(bills: DataFrame, referrals: DataFrame, steps: DataFrame) -> DataFrame:
     """Each committee's monthly inflow, outflow and stock of pending bills.
 
     A bill opens when it is filed and closes when it is first reported, archived or withdrawn.
     """
-    bills, referrals, steps = read_tables(spark, data_dir, "bills", "bill_referrals", "bill_steps")
     spans = _with_first_step(_filed(bills), steps, *CLOSING_STEPS).dropna(subset="filed_on")
     events = (
         spans.join(_committees(referrals), "expediente")
@@ -34,12 +33,12 @@ def committee_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(opens).alias("n_opened"), F.count_if(~opens).alias("n_closed")
     )
     so_far = Window.partitionBy("comision").orderBy("month")
-    return monthly.withColumn("n_pending", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))
+    pending = F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far)
+    return monthly.withColumn("n_pending", pending)
 
 
-def passage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and type: the bills filed, reported, approved and enacted, and the days to approval."""
-    bills, steps = read_tables(spark, data_dir, "bills", "bill_steps")
+def count_passage(bills: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per year and type: bills filed, reported, approved and enacted, and the days to approval."""
     approval = F.col("movimiento") == APPROVAL
     milestones = (
         steps.where(F.col("movimiento").isin(REPORT, APPROVAL))
@@ -68,9 +67,8 @@ def passage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_transitions(steps: DataFrame) -> DataFrame:
     """Which step follows which, how often and after how many days; a bill's last leads to null."""
-    steps = read_table(spark, data_dir, "bill_steps")
     dated = steps.select("expediente", "ord", "movimiento", once(parse_date("fecha")).alias("day"))
     history = SlicedOrder(["expediente"], ["day", "ord"], F.trunc("day", "month"))
     moves = history.following(dated.dropna().distinct(), F.struct("movimiento", "day"), "next")
@@ -81,12 +79,11 @@ def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("from_step", "to_step", "n", share.alias("share"), "mean_days")
 
 
-def time_to_report_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_survival(bills: DataFrame, steps: DataFrame) -> DataFrame:
     """Per type, the Kaplan-Meier share of bills still awaiting a report after each number of days.
 
     A bill that was stored while still waiting is at risk up to that day and no longer.
     """
-    bills, steps = read_tables(spark, data_dir, "bills", "bill_steps")
     observed = _filed(bills.dropna(subset="tipo"), "tipo", F.to_date("stored_at").alias("seen_on"))
     days = F.datediff(F.coalesce("reached_on", "seen_on"), "filed_on")
     per_day = (
@@ -104,9 +101,8 @@ def time_to_report_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_report_delays(bills: DataFrame, referrals: DataFrame, steps: DataFrame) -> DataFrame:
     """Each committee's median and tail days from filing to report, to within 0.1% of rank."""
-    bills, referrals, steps = read_tables(spark, data_dir, "bills", "bill_referrals", "bill_steps")
     reported = _with_first_step(_filed(bills), steps, REPORT).dropna(subset="reached_on")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     delay = F.datediff("reached_on", "filed_on")
@@ -122,13 +118,13 @@ def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return summary.select("comision", "n_bills", *named)
 
 
-def frequent_committee_sets(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def mine_committee_sets(referrals: DataFrame, one_in: int = 1000) -> DataFrame:
     """The sets of committees that share at least two bills and at least one bill in `one_in`.
 
     `lift` compares a set's share of the bills with what independent referrals would give.
     """
-    referrals = read_table(spark, data_dir, "bill_referrals").dropna(subset="comision")
-    per_bill = referrals.groupBy("expediente").agg(F.collect_set("comision").alias("items"))
+    named = referrals.dropna(subset="comision")
+    per_bill = named.groupBy("expediente").agg(F.collect_set("comision").alias("items"))
     baskets, counted = measure(per_bill.select("items"), bills=F.count("*"))
     n_bills = max(counted["bills"], 1)
     least = max(2, math.ceil(n_bills / one_in))
@@ -145,10 +141,45 @@ def frequent_committee_sets(spark: SparkSession, data_dir: str, one_in: int = 10
         F.explode("items").alias("comision"),
     )
     lift = F.col("n_bills") / n_bills / F.product("share")
-    return members.join(singles, "comision").groupBy("committees", "n_bills").agg(lift.alias("lift"))
+    with_shares = members.join(singles, "comision")
+    return with_shares.groupBy("committees", "n_bills").agg(lift.alias("lift"))
+
+
+def committee_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_backlog` on a data folder's bills, referrals and steps."""
+    bills, referrals, steps = read_tables(spark, data_dir, "bills", "bill_referrals", "bill_steps")
+    return track_backlog(bills, referrals, steps)
+
+
+def passage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_passage` on a data folder's bills and steps."""
+    bills, steps = read_tables(spark, data_dir, "bills", "bill_steps")
+    return count_passage(bills, steps)
+
+
+def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_transitions` on a data folder's steps."""
+    return count_transitions(read_table(spark, data_dir, "bill_steps"))
+
+
+def time_to_report_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`estimate_survival` on a data folder's bills and steps."""
+    bills, steps = read_tables(spark, data_dir, "bills", "bill_steps")
+    return estimate_survival(bills, steps)
+
+
+def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`estimate_report_delays` on a data folder's bills, referrals and steps."""
+    bills, referrals, steps = read_tables(spark, data_dir, "bills", "bill_referrals", "bill_steps")
+    return estimate_report_delays(bills, referrals, steps)
+
+
+def frequent_committee_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`mine_committee_sets` on a data folder's referrals."""
+    return mine_committee_sets(read_table(spark, data_dir, "bill_referrals"))
 
 
-def _filed(bills: DataFrame, *columns) -> DataFrame:
+def _filed(bills: DataFrame, *columns: Column | str) -> DataFrame:
     return bills.select("expediente", *columns, once(filing_date()).alias("filed_on"))
 
 

@@ -13,7 +13,7 @@ from pagemill.operators.records import nest_child_rows
 from pagemill.operators.reshape import union_all
 from pagemill.operators.search import search_bills
 from pagemill.sources import sheets
-from pagemill.sources.tables import read_bill_texts, read_table, read_tables
+from pagemill.sources.tables import read_bill_texts, read_child_tables, read_table, read_tables
 from pagemill.vocabulary import REPORT
 from pagemill.workspace import materialize
 
@@ -21,20 +21,19 @@ from pagemill.workspace import materialize
 _K1, _B = 1.2, 0.75
 
 
-def sheet_form_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_form_values(params: DataFrame) -> DataFrame:
     """Every filled field of every sheet, as the text that goes into the site's search form."""
-    values = sheets.filled_values(read_table(spark, data_dir, "search_params"))
+    values = sheets.filled_values(params)
     known = F.col("param").isin(*sheets.FORM_FIELDS).alias("is_known")
     return values.select("sheet_id", "param", "row_no", "kind", "form_text", known)
 
 
-def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_requests(params: DataFrame, runs: DataFrame) -> DataFrame:
     """The search forms that a fetcher has to submit for each logged run, one per keyword.
 
     `form` lists the filled fields other than the keywords, by name, with the text to type. A run
     without keywords submits one form, for the empty search.
     """
-    params, runs = read_tables(spark, data_dir, "search_params", "harvest_runs")
     is_keywords = F.col("param") == sheets.KEYWORDS
     entry = F.when(~is_keywords, F.struct("param", "form_text"))
     forms = (
@@ -52,27 +51,18 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.fillna({"seq": 0, "keyword": ""})
 
 
-def bill_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bills that match each sheet, with the sheet's keywords found in their title.
-
-    All filled predicates must hold, and the title must contain one of the keywords if there are
-    any. A sheet with nothing filled matches every bill; one with an unreadable value matches none.
-    """
-    return _hits(spark, data_dir).select("sheet_id", "expediente", "keywords")
-
-
-def bill_search_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet's hits with the lists that its display toggles ask for; the others are null."""
-    hits = materialize(_hits(spark, data_dir).select("sheet_id", "expediente", "toggles"))
+def add_display_lists(hits: DataFrame, children: list[DataFrame]) -> DataFrame:
+    """Search hits with the lists that their sheet's toggles ask for; the other lists are null."""
+    hits = materialize(hits.select("sheet_id", "expediente", "toggles"))
     needs = {
         SIGNERS: ([sheets.SHOW_SIGNERS], ["firmante"]),
         REFERRALS: ([sheets.SHOW_COMMITTEES], ["comision"]),
         STEPS: ([sheets.SHOW_STEPS, sheets.SHOW_REPORTS], ["movimiento", "fecha"]),
     }
     shown = hits
-    for table, (toggles, fields) in needs.items():
+    for (table, (toggles, fields)), stored in zip(needs.items(), children, strict=True):
         asking = hits.where(F.arrays_overlap("toggles", F.lit(toggles)))
-        rows = read_table(spark, data_dir, table.stored_as).select("expediente", "ord", *fields)
+        rows = stored.select("expediente", "ord", *fields)
         lists = nest_child_rows(rows.join(asking, "expediente", "left_semi"), table)
         shown = shown.join(lists, "expediente", "left")
 
@@ -90,15 +80,14 @@ def bill_search_display(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_facets(hits: DataFrame, signers: DataFrame, referrals: DataFrame) -> DataFrame:
     """Each sheet's hits counted by type, year, committee and bloc, to help narrow the search."""
 
     def facet(rows: DataFrame, name: str, value: Column, *keep: str) -> DataFrame:
         named = rows.select(*keep, F.lit(name).alias("facet"), value.alias("facet_value"))
         return named.dropna(subset="facet_value")
 
-    signers, referrals = read_tables(spark, data_dir, "bill_signers", "bill_referrals")
-    hits = materialize(_hits(spark, data_dir).select("sheet_id", "expediente", "tipo"))
+    hits = materialize(hits.select("sheet_id", "expediente", "tipo"))
     of_children = union_all(
         [
             facet(referrals, "comision", F.col("comision"), "expediente"),
@@ -116,13 +105,12 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(hits.groupBy("sheet_id").agg(F.count("*").alias("n_hits")), "sheet_id")
 
 
-def ranked_title_search(spark: SparkSession, data_dir: str, n_best: int = 20) -> DataFrame:
+def rank_titles(params: DataFrame, bills: DataFrame, n_best: int = 20) -> DataFrame:
     """The stored bills whose titles best fit the words of each sheet's keywords, by BM25."""
-    keywords = sheets.sheet_keywords(read_table(spark, data_dir, "search_params"))
+    keywords = sheets.sheet_keywords(params)
     terms = keywords.select("sheet_id", F.explode(words("keyword")).alias("term")).distinct()
     titles = (
-        read_bill_texts(spark, data_dir)
-        .select("expediente", once(words("titulo")).alias("words"))
+        bills.select("expediente", once(words("titulo")).alias("words"))
         .withColumn("length", F.size("words"))
         .where(F.col("length") > 0)
     )
@@ -146,8 +134,39 @@ def ranked_title_search(spark: SparkSession, data_dir: str, n_best: int = 20) ->
     return best.select("sheet_id", "rank", "expediente", "score")
 
 
+def sheet_form_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`list_form_values` on a data folder's sheets."""
+    return list_form_values(read_table(spark, data_dir, "search_params"))
+
+
+def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`build_requests` on a data folder's sheets and runs."""
+    params, runs = read_tables(spark, data_dir, "search_params", "harvest_runs")
+    return build_requests(params, runs)
+
+
+def ranked_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`rank_titles` on a data folder's sheets and bills."""
+    params = read_table(spark, data_dir, "search_params")
+    return rank_titles(params, read_bill_texts(spark, data_dir))
+
+
+def bill_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bills that match each sheet, with the sheet's keywords found in their title."""
+    return _hits(spark, data_dir).select("sheet_id", "expediente", "keywords")
+
+
+def bill_search_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`add_display_lists` on the hits of a data folder's sheets."""
+    return add_display_lists(_hits(spark, data_dir), read_child_tables(spark, data_dir))
+
+
+def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_facets` on the hits of a data folder's sheets."""
+    signers, referrals = read_tables(spark, data_dir, "bill_signers", "bill_referrals")
+    return count_facets(_hits(spark, data_dir), signers, referrals)
+
+
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    params, *children = read_tables(
-        spark, data_dir, "search_params", "bill_signers", "bill_referrals", "bill_steps"
-    )
-    return search_bills(params, read_bill_texts(spark, data_dir), *children)
+    params, bills = read_table(spark, data_dir, "search_params"), read_bill_texts(spark, data_dir)
+    return search_bills(params, bills, *read_child_tables(spark, data_dir))

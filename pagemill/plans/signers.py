@@ -16,9 +16,8 @@ from pagemill.sources.tables import read_table, read_tables
 from pagemill.workspace import materialize
 
 
-def signer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_activity(signers: DataFrame, steps: DataFrame) -> DataFrame:
     """Per signer and year: the bills signed, led, signed alone and approved."""
-    signers, steps = read_tables(spark, data_dir, "bill_signers", "bill_steps")
     signed = signatures(signers)
     bills = (
         signed.groupBy("expediente")
@@ -38,9 +37,8 @@ def signer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_signers_by_keyword(spark: SparkSession, data_dir: str, n_best: int = 10) -> DataFrame:
+def rank_keyword_signers(bills: DataFrame, signers: DataFrame, n_best: int = 10) -> DataFrame:
     """The signers with the most bills on each keyword; `focus` is that share of all their bills."""
-    bills, signers = read_tables(spark, data_dir, "bills", "bill_signers")
     signed = signatures(signers)
     tags = bills.select("expediente", F.explode(stored_keywords()).alias("keyword"))
     counts = (
@@ -56,9 +54,9 @@ def top_signers_by_keyword(spark: SparkSession, data_dir: str, n_best: int = 10)
     )
 
 
-def bloc_cooperation(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_cooperation(signers: DataFrame) -> DataFrame:
     """Year by year, how often members of one bloc sign the bills that another bloc leads."""
-    rows = read_table(spark, data_dir, "bill_signers").where(F.isnotnull("bloque"))
+    rows = signers.where(F.isnotnull("bloque"))
     leads = (
         rows.where(F.col("ord") == 0)
         .select("expediente", F.col("bloque").alias("lead_bloc"))
@@ -79,9 +77,8 @@ def bloc_cooperation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals.withColumn("share", F.col("n_bills") / F.col("count")).drop("count")
 
 
-def signer_bloc_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_blocs(bills: DataFrame, signers: DataFrame) -> DataFrame:
     """When each signer belonged to which bloc, as far as their dated signatures tell."""
-    bills, signers = read_tables(spark, data_dir, "bills", "bill_signers")
     filings = bills.select("expediente", once(filing_date()).alias("day")).dropna()
     # Copies are harmless: they stand side by side and bills are counted distinctly.
     rows = signers.select("expediente", "ord", "firmante", "bloque").dropna()
@@ -98,14 +95,14 @@ def signer_bloc_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def signer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_names(signers: DataFrame) -> DataFrame:
     """The spellings of each signer's name, gathered under the one with the most bills.
 
     Spellings belong together if their letters, without accents and case, differ by at most one
     edit, or if a chain of such spellings connects them. No two names are ever compared: all names
     that share an edit pattern are linked to the smallest of them.
     """
-    signed = signatures(read_table(spark, data_dir, "bill_signers"))
+    signed = signatures(signers)
     counted = signed.groupBy("firmante").agg(F.count("*").alias("n_bills"))
     names = materialize(counted.withColumn("folded", fold_name("firmante")))
     patterns = names.where(F.col("folded") != "").select(
@@ -119,3 +116,31 @@ def signer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_spellings"),
     )
     return lookup(members, clusters, "component").drop("component", "folded")
+
+
+def signer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_activity` on a data folder's signers and steps."""
+    signers, steps = read_tables(spark, data_dir, "bill_signers", "bill_steps")
+    return count_activity(signers, steps)
+
+
+def top_signers_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`rank_keyword_signers` on a data folder's bills and signers."""
+    bills, signers = read_tables(spark, data_dir, "bills", "bill_signers")
+    return rank_keyword_signers(bills, signers)
+
+
+def bloc_cooperation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`count_cooperation` on a data folder's signers."""
+    return count_cooperation(read_table(spark, data_dir, "bill_signers"))
+
+
+def signer_bloc_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_blocs` on a data folder's bills and signers."""
+    bills, signers = read_tables(spark, data_dir, "bills", "bill_signers")
+    return track_blocs(bills, signers)
+
+
+def signer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`cluster_names` on a data folder's signers."""
+    return cluster_names(read_table(spark, data_dir, "bill_signers"))

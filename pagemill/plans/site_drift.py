@@ -12,15 +12,17 @@ from pagemill.operators.fetches import SEARCH
 from pagemill.sources.tables import read_pages
 from pagemill.workspace import materialize
 
+_FIELD = "struct<kind:string,field_name:string>"
 
-def pagination_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def find_moved_listings(pages: DataFrame) -> DataFrame:
     """The bills listed on several pages of one search, which means the listing moved meanwhile.
 
     The least and greatest stated total show whether the listing also grew or shrank.
     """
-    pages = read_pages(spark, data_dir).withColumn("stated_total", once(page.stated_total()))
+    with_totals = pages.withColumn("stated_total", once(page.stated_total()))
     return (
-        keyed_cards(pages)
+        keyed_cards(with_totals)
         .groupBy(*SEARCH, "expediente")
         .agg(
             F.sort_array(F.collect_set("page_no")).alias("pages"),
@@ -31,13 +33,13 @@ def pagination_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_layout(pages: DataFrame) -> DataFrame:
     """Month by month, the share of cards that carry each label and each child table header.
 
     `change` marks the months in which a field appeared or vanished.
     """
     month = F.trunc(F.to_date("fetched_at"), "month").alias("month")
-    cards = distinct_cards(cut_cards(read_pages(spark, data_dir)), month, _fields().alias("fields"))
+    cards = distinct_cards(cut_cards(pages), month, _fields().alias("fields"))
     # One null field is added to every card, so that the same aggregation counts all cards.
     fields = cards.select("month", F.inline(F.array_append("fields", F.lit(None).cast(_FIELD))))
     counts = materialize(fields.groupBy("month", "kind", "field_name").count())
@@ -56,7 +58,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     now = F.zeroifnull(seen[F.col("all.month")])
     earlier = F.get("months", F.col("position") - 1)["month"]
     before = F.when(F.isnotnull(earlier), F.zeroifnull(seen[earlier]))
-    change = F.when((now > 0) & (before == 0), "appeared").when((now == 0) & (before > 0), "vanished")
+    change = F.when((now > 0) != (before > 0), F.when(now > 0, "appeared").otherwise("vanished"))
     return grid.select(
         "all.month",
         "kind",
@@ -67,7 +69,14 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_FIELD = "struct<kind:string,field_name:string>"
+def pagination_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`find_moved_listings` on a data folder's pages."""
+    return find_moved_listings(read_pages(spark, data_dir))
+
+
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_layout` on a data folder's pages."""
+    return track_layout(read_pages(spark, data_dir))
 
 
 def _fields() -> Column:

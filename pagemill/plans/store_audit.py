@@ -13,15 +13,13 @@ from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.reshape import TITLE_CELL, TYPE_CELL, union_all
 from pagemill.sources.record_files import check_files, filled_cells, newest_first
-from pagemill.sources.tables import read_record_files, read_table
+from pagemill.sources.tables import read_child_tables, read_record_files, read_table
 
 
-def bill_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_up_bills(bills: DataFrame) -> DataFrame:
     """The bills by year, origin and type with subtotals; `level` counts the columns grouped by."""
     groups = ["anio", "exp_origin", "tipo"]
-    bills = read_table(spark, data_dir, "bills").withColumns(
-        {"anio": key_year(), "exp_origin": key_origin()}
-    )
+    keyed = bills.withColumns({"anio": key_year(), "exp_origin": key_origin()})
     counts = {
         "n_bills": F.count("*"),
         "n_with_link": F.count_if(~is_blank("link_url")),
@@ -29,20 +27,20 @@ def bill_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_laws": F.count(label(labels.LAW)),
     }
     # Rolling up the finest counts, not the bills, spares copying every bill once per level.
-    finest = bills.groupBy(groups).agg(*(value.alias(name) for name, value in counts.items()))
+    finest = keyed.groupBy(groups).agg(*(value.alias(name) for name, value in counts.items()))
     level = len(groups) - F.bit_count(F.grouping_id())
     totals = finest.rollup(groups).agg(level.alias("level"), *(F.sum(n).alias(n) for n in counts))
     return totals.select("level", *groups, *counts)
 
 
-def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_children(bills: DataFrame, children: list[DataFrame]) -> DataFrame:
     """Per child table and bill: copied rows, orphans, gaps in `ord` and impossible step dates."""
-    filings = read_table(spark, data_dir, "bills").select(
+    filings = bills.select(
         "expediente", F.lit(True).alias("is_stored"), filing_date().alias("filed_on")
     )
     rows = union_all(
-        read_table(spark, data_dir, table.stored_as).withColumn("table_name", F.lit(table.stored_as))
-        for table in CHILD_TABLES
+        stored.withColumn("table_name", F.lit(table.stored_as))
+        for table, stored in zip(CHILD_TABLES, children, strict=True)
     )
     distinct = rows.groupBy("table_name", "expediente", "ord", "fecha").count()
     ord_, day = F.col("ord").cast("bigint"), F.col("day")
@@ -62,7 +60,7 @@ def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_files(files: DataFrame, bills: DataFrame) -> DataFrame:
     """For every key in the store or the record files: is it missing, damaged or different there?"""
 
     def comparable(text: Column | str) -> Column:
@@ -72,13 +70,14 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = F.filter("cells", lambda cell: (cell["column_name"] == name) & (cell["ord"] == 0))
         return comparable(F.get(cells, 0)["cell"])
 
-    compared = F.transform_values(
-        "document", lambda name, rows: F.when(name.isin(TYPE_CELL, TITLE_CELL), rows).otherwise(F.create_map())
-    )
+    def if_compared(name: Column, rows: Column) -> Column:
+        return F.when(name.isin(TYPE_CELL, TITLE_CELL), rows).otherwise(F.create_map())
+
+    compared = F.transform_values("document", if_compared)
     readable = F.isnull("problem")
     values = F.array(single_value(TYPE_CELL), single_value(TITLE_CELL))
-    files = (
-        check_files(read_record_files(spark, data_dir))
+    filed = (
+        check_files(files)
         .where(F.isnotnull("expediente"))
         .withColumn("cells", once(filled_cells(compared)))
         .withColumn("in_file", values)
@@ -89,7 +88,7 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("in_file", F.when(readable, newest_first())).alias("in_file"),
         )
     )
-    bills = read_table(spark, data_dir, "bills").select(
+    stored = bills.select(
         "expediente", F.array(comparable("tipo"), comparable("titulo")).alias("in_table")
     )
     status = (
@@ -99,24 +98,44 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("in_file") != F.col("in_table"), "differs")
         .otherwise("same")
     )
-    joined = files.join(bills, "expediente", "full").fillna(0, ["n_files", "n_readable"])
+    joined = filed.join(stored, "expediente", "full").fillna(0, ["n_files", "n_readable"])
     return joined.select("expediente", "n_files", "n_readable", status.alias("status"))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
+def draw_sample(bills: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of bills from every year and origin, to check by hand.
 
     Bills are drawn in the order of a hash of their key, so the row order plays no part. `weight`
     is the number of bills that a drawn one stands for.
     """
     stratum = ["anio", "exp_origin"]
-    bills = read_table(spark, data_dir, "bills").select(
-        "expediente", key_year().alias("anio"), key_origin().alias("exp_origin")
-    )
+    keys = bills.select("expediente", key_year().alias("anio"), key_origin().alias("exp_origin"))
     lottery = [F.xxhash64("expediente", F.lit(seed)), "expediente"]
-    drawn = top_per(bills, stratum, lottery, size, "draw_no")
-    sizes = bills.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
+    drawn = top_per(keys, stratum, lottery, size, "draw_no")
+    sizes = keys.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return lookup(drawn, sizes, *stratum).select(
         *stratum, "draw_no", "expediente", "stratum_size", weight.alias("weight")
     )
+
+
+def bill_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`roll_up_bills` on a data folder's bills."""
+    return roll_up_bills(read_table(spark, data_dir, "bills"))
+
+
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`audit_children` on a data folder's bills and child tables."""
+    bills = read_table(spark, data_dir, "bills")
+    return audit_children(bills, read_child_tables(spark, data_dir))
+
+
+def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`reconcile_files` on a data folder's record files and bills."""
+    bills = read_table(spark, data_dir, "bills")
+    return reconcile_files(read_record_files(spark, data_dir), bills)
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`draw_sample` on a data folder's bills."""
+    return draw_sample(read_table(spark, data_dir, "bills"))

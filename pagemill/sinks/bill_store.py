@@ -20,7 +20,8 @@ class BillStore:
     An update writes the tables it changes to the next numbered folder under `path` and then marks
     that folder committed. Readers see a version only once it is marked, so an update that stops
     midway leaves the earlier store intact. Until its first update a table is read from the data
-    folder `seed_dir`, which is never written to. Old versions are kept; one job at a time may write.
+    folder `seed_dir`, which is never written to. Old versions are kept. One job at a time may
+    write.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None):

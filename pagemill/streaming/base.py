@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.sinks.change_log import ChangeLog
+from pagemill.workspace import scratch_scope
 
 
 class PageStreamJob(ABC):
@@ -41,7 +42,7 @@ class PageStreamJob(ABC):
             self.transform(pages)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -51,5 +52,9 @@ class PageStreamJob(ABC):
         self.start(pages).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", schema, tuple(keys))

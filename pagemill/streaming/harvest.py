@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.functions import card, labels
 from pagemill.functions.binding import once
 from pagemill.functions.labels import label, stored_keywords
 from pagemill.functions.text import or_empty
-from pagemill.jobs.full_harvest import store_unseen
+from pagemill.jobs.full_harvest import harvested_keys, store_unseen
 from pagemill.operators.cards import CARD, keyed_cards, sift_pages
 from pagemill.operators.fetches import PAGE, empty_searches, keyword_searches
 from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
-from pagemill.sinks.append_table import record_store
+from pagemill.sinks.append_table import AppendTable, record_store
 from pagemill.sinks.failure_log import extend_failure_log
 from pagemill.sources.tables import read_table, stream_landed_pages, use_all_cores
 from pagemill.streaming.base import PageStreamJob
@@ -22,8 +23,9 @@ from pagemill.workspace import materialize, run_together, scratch_folder
 class FullHarvest(PageStreamJob):
     """Stores each unseen bill of the empty search when its first card arrives, and only then.
 
-    The store itself says which keys are done, so the stream holds no state, and pages that are
-    delivered again store nothing twice. Keys with a record file among `files` are skipped.
+    Keys with a record file among `files` are skipped. Each start reads which keys are done from the
+    store itself, so neither a stop nor pages delivered again can store a bill twice. From then on
+    batches consult a narrow scratch table of keys instead of the documents.
     """
 
     def __init__(
@@ -32,11 +34,18 @@ class FullHarvest(PageStreamJob):
         super().__init__(spark, folder)
         self.store = record_store(spark, store_dir)
         self.files = files
+        self._keys: AppendTable | None = None
         self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE)
         self.rejects = self._table(
             "rejects", f"fetch_id bigint, card_pos int, {PAGE_KEY}, card_html string", CARD
         )
 
+    def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+        folder = scratch_folder(self.spark, "harvested-keys")
+        self._keys = AppendTable(self.spark, folder, "expediente string", "expediente")
+        self._keys.write(harvested_keys(self.store, self.files))
+        return super().start(pages, every)
+
     def transform(self, pages: DataFrame) -> DataFrame:
         return empty_searches(pages)
 
@@ -44,9 +53,11 @@ class FullHarvest(PageStreamJob):
         found = sift_pages(use_all_cores(batch, "fetch_id"))
         failed = found.failed.select(PAGE).distinct()
         unlogged = failed.join(self.failed_pages.entries(before=batch_id), PAGE, "left_anti")
+        harvested = self._keys.read()
         run_together(
             self.spark,
-            lambda: store_unseen(found.bills, self.store, self.files),
+            lambda: store_unseen(found.bills, self.store, harvested),
+            lambda: self._keys.add(found.bills.select("expediente")),
             lambda: self.rejects.write(found.keyless, batch_id),
             lambda: self.failed_pages.write(failed, batch_id),
             lambda: extend_failure_log(unlogged, self.folder, batch_id),

@@ -171,23 +171,32 @@ class FetchSessions(PageStreamJob):
 class RetryMatch(PageStreamJob):
     """Matches each failed fetch with the first good fetch of its page within `within_seconds`.
 
-    Either may land first, so each batch matches anew the pages that it touches.
+    Either may land first. The state holds a page's fetches per time slot of that length, and a good
+    fetch also joins the slot before its own. So each slot can be matched alone, and a batch redoes
+    only the slots that it touches.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
-        schema = f"{PAGE_KEY}, fetched_at timestamp_ntz, fetch_id bigint, state string"
-        self.fetches = self._table("fetches", schema, ["fetch_id"])
         schema = f"fetch_id bigint, {PAGE_KEY}, retry_fetch_id bigint, wait_seconds double"
         self.matches = self._table("matches", schema, ["fetch_id"])
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        return classify(pages).where(~is_in(BROKEN)).select(*PAGE, *FETCH_ORDER, "state")
+        slot = time_slot("fetched_at", self.within_seconds)
+        slots = F.when(is_in(GOOD), F.array(slot, slot - 1)).when(is_in(FAILED), F.array(slot))
+        return (
+            classify(pages)
+            .withColumn("slot", F.explode(slots))
+            .groupBy(*PAGE, "slot")
+            .agg(F.collect_set(F.struct(*FETCH_ORDER, "state")).alias("fetches"))
+            .where(F.array_contains("fetches.state", FAILED))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.fetches.write(batch, batch_id)
-        fetches = self.fetches.current(of=arrived.select(PAGE))
+        fetches = batch.select(*PAGE, "slot", F.inline("fetches"))
         self.matches.write(_match_retries(fetches, self.within_seconds), batch_id)
 
     def result(self) -> DataFrame:
@@ -220,7 +229,8 @@ def stream_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up(job: type[PageStreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream")).catch_up(stream_landed_pages(spark, data_dir))
+    pages = stream_landed_pages(spark, data_dir)
+    return job(spark, scratch_folder(spark, "stream")).catch_up(pages)
 
 
 def _progress(pages: DataFrame) -> DataFrame:
@@ -246,12 +256,7 @@ def _progress(pages: DataFrame) -> DataFrame:
 
 
 def _match_retries(fetches: DataFrame, within_seconds: int) -> DataFrame:
-    """An as-of join by one sort per page and time slot, without pairing failures and retries.
-
-    A good fetch can repair a failure of its own slot or of the one before, so it is put in both.
-    """
-    slot = time_slot("fetched_at", within_seconds)
-    slots = F.when(is_in(GOOD), F.array(slot, slot - 1)).otherwise(F.array(slot))
+    """An as-of join by one sort per page and slot, without pairing failures and retries."""
     # Going back in time, with a failure ahead of a good fetch of the same instant.
     backwards = (
         Window.partitionBy(*PAGE, "slot")
@@ -262,8 +267,7 @@ def _match_retries(fetches: DataFrame, within_seconds: int) -> DataFrame:
     wait = seconds_between(F.col("fetched_at"), F.col("retry.fetched_at"))
     in_time = wait <= within_seconds
     return (
-        fetches.withColumn("slot", F.explode(slots))
-        .withColumn("retry", retry)
+        fetches.withColumn("retry", retry)
         .where(is_in(FAILED))
         .select(
             "fetch_id",

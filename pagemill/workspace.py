@@ -5,13 +5,17 @@ Intermediate results are written below `spark.checkpoint.dir`, so they outlive a
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -34,6 +38,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the tables materialized inside the block last only until its end."""
+    folder = scratch_folder(spark, "steps")
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and continue from that table.
 
@@ -41,7 +59,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     the optimizer the true size of the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    scope = _SCOPE.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

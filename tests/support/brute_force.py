@@ -173,7 +173,8 @@ def record_files_adoption(data):
 @expected
 def page_cards(data):
     for card in data.cards:
-        yield card.fetch.fetch_id, card.position, *card.fetch.page, card.key, card.element.inner_html
+        fetch = card.fetch
+        yield fetch.fetch_id, card.position, *fetch.page, card.key, card.element.inner_html
 
 
 @expected
@@ -203,7 +204,8 @@ def tagged_records(data):
 def parsed_records(data):
     for key, (c, *_) in data.sightings().items():
         single = c.tipo, c.titulo, to_date(c.labels.get("Fecha")), c.link, c.sumario
-        yield key, *key_parts(key), *single, sorted(c.labels.items()), c.signers, c.committees, c.steps
+        lists = sorted(c.labels.items()), c.signers, c.committees, c.steps
+        yield key, *key_parts(key), *single, *lists
 
 
 @expected
@@ -262,7 +264,9 @@ def search_plan(data):
 
 @expected
 def refetch_plan(data):
-    planned = {(run, k) for run, items in data.keyword_items.items() for k in clean_list(items) or [""]}
+    planned = {
+        (run, k) for run, items in data.keyword_items.items() for k in clean_list(items) or [""]
+    }
     for search in planned | data.searches.keys():
         total = total_of(data.searches.get(search, []))
         for page in range(1, total + 1):
@@ -345,7 +349,8 @@ def store_reconcile(data):
             status = "table_only" if not files else "file_only" if not bill else "unreadable"
         else:
             in_file = (readable[0].get((0, name)) for name in ("Tipo de Proyecto", "Título"))
-            status = "same" if comparable(*in_file) == comparable(bill.tipo, bill.titulo) else "differs"
+            agree = comparable(*in_file) == comparable(bill.tipo, bill.titulo)
+            status = "same" if agree else "differs"
         yield key, len(files), len(readable), status
 
 
@@ -497,7 +502,9 @@ def stream_state_alerts(data):
 
 @expected
 def bill_families(data):
-    named = ((k, b.labels.get(n)) for k, b in data.bills.items() for n in ("Reproduce", "Tratado con"))
+    named = (
+        (k, b.labels.get(n)) for k, b in data.bills.items() for n in ("Reproduce", "Tratado con")
+    )
     found = components(data.bills, (link for link in named if link[1]))
     for key in data.bills:
         members = [member for member in found[key] if member in data.bills]

@@ -1,4 +1,4 @@
-"""A small document tree on the standard library's HTML parser, to check the Spark expressions by."""
+"""A document tree on the standard library's HTML parser, to check the Spark expressions by."""
 
 import re
 from dataclasses import dataclass, field
@@ -94,7 +94,9 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_starttag(self, tag, attrs):
-        closed = [depth for depth in self.in_scope() if self.open[depth].tag in CLOSED_BY.get(tag, ())]
+        closed = [
+            depth for depth in self.in_scope() if self.open[depth].tag in CLOSED_BY.get(tag, ())
+        ]
         if closed:
             self.close_from(closed[0], self.position())
         if tag in ("td", "th") and self.open[-1].tag != "tr":

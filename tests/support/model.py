@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 
 from tests.support import dom
 
-CHILD_CLASSES = {"Firmantes": "dp-firmantes", "Giros": "dp-giros-diputados", "Tramites": "dp-tramites"}
+CHILD_CLASSES = {
+    "Firmantes": "dp-firmantes", "Giros": "dp-giros-diputados", "Tramites": "dp-tramites"
+}
 
 
 def group(items, key):
@@ -102,7 +104,7 @@ class Card:
         attributes = button.attributes if button else []
         self.link = next((value or "" for name, value in attributes if "href" in name), None)
         block = element.first(lambda e: re.match(r"sumario\w+", e.get("id") or ""))
-        self.sumario = filled(dom.sole_text(block.children[0])) if block and block.children else None
+        self.sumario = block and filled(dom.sole_text(next(iter(block.children), None)))
         self.headers, self.tables = {}, {}
         for name, css_class in CHILD_CLASSES.items():
             self._read_table(name, f"{css_class} table table-condensed table-striped")
@@ -113,7 +115,9 @@ class Card:
             header, rows = table_grid(table)
             columns = {text: at for at, text in sorted(header.items(), reverse=True) if text}
             self.headers[name] = set(columns)
-            self.tables[name] = [{text: row.get(at) for text, at in columns.items()} for row in rows]
+            self.tables[name] = [
+                {text: row.get(at) for text, at in columns.items()} for row in rows
+            ]
 
     def rows(self, table, *headers):
         return [tuple(row.get(name) for name in headers) for row in self.tables.get(table, [])]
@@ -188,9 +192,10 @@ class RecordFile(SimpleNamespace):
         cells = {}
         for column, rows in columns:
             child = re.fullmatch(r"\('(.*)', '(.*)'\)", column)
+            name = ".".join(child.groups()) if child else column
             for label, value in rows:
                 numbered = re.fullmatch(r"\('.*', (\d+)\)", label)
-                place = int(numbered[1]) if numbered else 0, ".".join(child.groups()) if child else column
+                place = int(numbered[1]) if numbered else 0, name
                 cells[place] = cells.get(place) if value is None else str(value)
         return cells
 

@@ -40,10 +40,18 @@ _LABELS = (
 )
 _CARDS = [
     card("9001-D-2024", _AWKWARD_TEXT, _LABELS, _SIGNERS + _REFERRALS + _STEPS + _ANNEXES),
-    card("(antes 1-D-2000) 9002-&Eacute;_1-2024&nbsp;", "a < b", body=table("dp-firmantes", "<td>X")),
+    card(
+        "(antes 1-D-2000) 9002-&Eacute;_1-2024&nbsp;", "a < b", body=table("dp-firmantes", "<td>X")
+    ),
     card("90/2024", "<p><b>envuelto</b></p>", body="<div id='sumario_1'><p> uno <p>dos</div>"),
-    card("9003-D-2024", "", body='<input data-HREF=/a?b=1&reg=2&amp;c class="btn btn-info" href="#">'),
-    card("9004-D-2024", heading="<H4 title='</h4>'>LEY<!-- x --></H4>", body="<a class='btn btn-info'>"),
+    card(
+        "9003-D-2024", "", body='<input data-HREF=/a?b=1&reg=2&amp;c class="btn btn-info" href="#">'
+    ),
+    card(
+        "9004-D-2024",
+        heading="<H4 title='</h4>'>LEY<!-- x --></H4>",
+        body="<a class='btn btn-info'>",
+    ),
     card("9005-D-2024", body="<div>" * 20 + "<script>'</div>'</script>" + "</div>" * 20),
     card("9006-D-2024", body=card("9007-D-2024")),
     card("sin número"),
@@ -97,7 +105,8 @@ def _files():
     unreadable = ['{"a":{"b":1}} x', '{"a":{}}}', '[{"a":{"b":1}}]', "{'a':{'b':1}}", '{"a":null}']
     unreadable += ['{"a":{"b":1},"c":""}', '{"a":{"b":1},"c":[]}', '{"a":{"b":1},"c":3}', " ", None]
     repeats = (
-        '{"Título":{"x":"antes","(\'8001-D-2020\', 0)":" BASE ","y":null},"título":{"0":"\\r\\n\\""},'
+        '{"Título":{"x":"antes","(\'8001-D-2020\', 0)":" BASE ","y":null},'
+        '"título":{"0":"\\r\\n\\""},'
         "\"('Giros', 'Comision')\":{\"('k', 7)\":12,\"('k', 2)\":\"\"},\"Exp\":{\"0\":\"None\"},"
         '"Solo nulos":{"0":null},"Tipo de Proyecto":{"0":" None"}}\n'
     )
@@ -125,7 +134,9 @@ def _bills():
     return [
         _bill("8001-D-2020", "BASE", labels, [" agua", None, "", "agua", "x"], _AWKWARD_TEXT),
         _bill("8100-D-2020", _AWKWARD_TEXT, None, [], "EL AGUA"),
-        _bill("sin clave", "LEY 007.1234, ley 20.345ley 9 ÁLEY 3 ley  4", [("Fecha", "01/01/1899")]),
+        _bill(
+            "sin clave", "LEY 007.1234, ley 20.345ley 9 ÁLEY 3 ley  4", [("Fecha", "01/01/1899")]
+        ),
         _bill("0-D-2020", " \n", [("Reproduce", "0-D-2020"), ("Tratado con", "ajena")]),
         _bill("8002-D-2020", "AGUAS Línea\nRota", [("Tratado con", " ajena")]),
         *(_bill(a, labels=[("Reproduce", b)]) for a, b in [*pairwise(chain), *pairwise(loop)]),
@@ -142,8 +153,14 @@ def _signers():
 def _sheets():
     lines = {
         9001: [("strPalabras", ",".join(["agua", "", " agua", *_AWKWARD_KEYWORDS]), None, None)],
-        9002: [("strOrdenDelDiaNro", " 7", float("nan"), None), ("strOrdenDelDiaNro", "\xa0", None, None)],
-        9003: [("strFechaInicio", "x", 1.0, date(2020, 2, 29)), ("strFechaFin", "29/02/2020", None, None)],
+        9002: [
+            ("strOrdenDelDiaNro", " 7", float("nan"), None),
+            ("strOrdenDelDiaNro", "\xa0", None, None),
+        ],
+        9003: [
+            ("strFechaInicio", "x", 1.0, date(2020, 2, 29)),
+            ("strFechaFin", "29/02/2020", None, None),
+        ],
         9004: [("strPalabras", None, 1e15, None), ("Notas", None, 0.00001, None)],
         9005: [("strFirmante", "...", None, None), ("strMostrarDictamenes", None, 0.0, None)],
         9006: [("strFechaFin", None, None, date(1800, 1, 1))],

@@ -23,9 +23,11 @@ def _close(a, b):
 
 
 def assert_same_rows(actual, expected):
-    """The same rows the same number of times, in any order; floats may differ in the last digits."""
+    """The same rows the same number of times, in any order; floats may differ by a hair."""
     actual, expected = (
-        sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_exact_part)
+        sorted(
+            map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_exact_part
+        )
         for rows in (actual, expected)
     )
     got, wanted = ({_exact_part(row) for row in rows} for rows in (actual, expected))

@@ -1,4 +1,4 @@
-"""Queries without one exact result: estimates against true values, models against held-out bills."""
+"""Estimates against the true values, and models against held-out bills."""
 
 import re
 from collections import Counter, defaultdict
@@ -96,7 +96,9 @@ def test_signer_influence(run, model):
             weights[names.index(name), names.index(lead)] += 1
     walk = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     walk = walk / walk.sum(axis=1, keepdims=True)
-    limit = np.linalg.solve(np.eye(len(names)) - 0.85 * walk.T, np.full(len(names), 0.15 / len(names)))
+    limit = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * walk.T, np.full(len(names), 0.15 / len(names))
+    )
     rows = sorted(run("signer_influence", model))
     assert [row[:2] for row in rows] == list(zip(names, weights.sum(axis=0), strict=True))
     assert [row.influence for row in rows] == pytest.approx(limit, rel=0.01)
@@ -141,7 +143,9 @@ def test_approval_prediction(run, large):
     approved = {s.expediente for s in large.rows("bill_steps") if s.movimiento == "Aprobado"}
     assert sorted(row[:2] for row in rows) == [(k, k in approved) for k in keys_from(large, 2019)]
     mature = [row for row in rows if year_of(row.expediente) <= 2021]
-    outcomes, scores = np.array([r.approved for r in mature]), np.array([r.probability for r in mature])
+    outcomes, scores = np.array([r.approved for r in mature]), np.array(
+        [r.probability for r in mature]
+    )
     area = np.mean(np.sign(np.subtract.outer(scores[outcomes], scores[~outcomes])) + 1) / 2
     assert area >= 0.65
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.05)
@@ -149,7 +153,9 @@ def test_approval_prediction(run, large):
 
 def test_title_topics(run, large):
     rows = run("title_topics", large)
-    assert sorted(r.expediente for r in rows) == sorted(k for k, b in large.bills.items() if words(b.titulo))
+    assert sorted(r.expediente for r in rows) == sorted(
+        k for k, b in large.bills.items() if words(b.titulo)
+    )
 
     def commonest_committee(own):
         return max(Counter(row.comision for row in own if row.comision).values(), default=0)

@@ -1,4 +1,4 @@
-"""What the batch jobs leave on disk, and that running them again does no harm."""
+"""What the batch jobs leave on disk, and that a rerun does no harm. All bills are made up."""
 
 import csv
 import json
@@ -35,7 +35,8 @@ CARDS = page(
 
 
 def lines(folder, suffix):
-    return [line for path in sorted(folder.rglob(f"part*{suffix}")) for line in path.open(encoding="utf-8")]
+    parts = sorted(folder.rglob(f"part*{suffix}"))
+    return "".join(path.read_text(encoding="utf-8") for path in parts).splitlines(keepends=True)
 
 
 def snapshot(folder):
@@ -60,7 +61,9 @@ def plan(make_table):
 @pytest.fixture
 def store(spark, make_table, tmp_path):
     bills = BillStore(spark, str(tmp_path / "store"))
-    bill = ("1-D-2020", EARLIER, "MENSAJE", "LUZ", [("Estado", "abierto")], None, None, [" x", None])
+    bill = (
+        "1-D-2020", EARLIER, "MENSAJE", "LUZ", [("Estado", "abierto")], None, None, [" x", None]
+    )
     bills.commit(
         {
             "bills": make_table("bills", [bill]),
@@ -114,7 +117,9 @@ def test_harvest_into_a_store_only_adds(plan, pages, store, tmp_path):
     assert contents(store) == first
 
 
-@pytest.mark.parametrize("job", ["upsert_keywords", "refresh_bills", "merge_new_steps", "retag_bills"])
+@pytest.mark.parametrize(
+    "job", ["upsert_keywords", "refresh_bills", "merge_new_steps", "retag_bills"]
+)
 def test_a_repeated_update_leaves_the_same_store(plan, pages, store, job):
     source = plan[0] if job == "retag_bills" else pages()
     before = contents(store)
@@ -135,7 +140,9 @@ def test_a_failed_update_leaves_the_earlier_store(store):
 
 
 def test_archive_update_touches_only_years_that_gain(spark, make_table, pages, tmp_path):
-    files = make_table("record_files", [("/a/1-D-2020.json", EARLIER, "{"), ("/a/x.txt", EARLIER, "")])
+    files = make_table(
+        "record_files", [("/a/1-D-2020.json", EARLIER, "{"), ("/a/x.txt", EARLIER, "")]
+    )
     for _ in range(2):
         pack_files(files, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "rejects")).first().file_path == "/a/x.txt"
@@ -167,7 +174,8 @@ def test_page_loads_add_only_what_is_new(spark, make_table, plan, pages, tmp_pat
 def test_the_failure_log_is_replaced(make_table, pages, tmp_path):
     log_failures(pages(), str(tmp_path))
     log_failures(make_table("result_pages", [fetch(9, ERROR_PAGE, run_id=7)]), str(tmp_path))
-    assert lines(tmp_path, ".txt") == lines(tmp_path / "failure_log/run_id=7", ".txt") == ["agua: 1\n"]
+    assert lines(tmp_path / "failure_log/run_id=7", ".txt") == ["agua: 1\n"]
+    assert lines(tmp_path, ".txt") == ["agua: 1\n"]
 
 
 def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
@@ -177,7 +185,9 @@ def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
 
 def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path):
     keywords = ["", "a b/%2F*", "Agua", "agua", "ñ" * 50, "x" * 333]
-    fetches = [fetch(n, CARDS + "\r\n", keyword, page_no=n + 1) for n, keyword in enumerate(keywords)]
+    fetches = [
+        fetch(n, CARDS + "\r\n", keyword, page_no=n + 1) for n, keyword in enumerate(keywords)
+    ]
     saved = make_table("result_pages", fetches).select(landing_path(), "html").collect()
     for path, html in [*saved, ("stray.html", "x")]:
         (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)

@@ -14,7 +14,9 @@ from tests.support.model import table_grid
 
 TEXTS = ["a", " b\n", "&amp;lt;", "&nbsp;ñ", "1 < 2", "x > y", "'", '"']
 LEAVES = ["<br>", "<!-- <div class=x> -->", "<img alt='<span>' class=x>", *TEXTS]
-ATTRIBUTES = ["", "", ' class="x"', " class='y x'", " CLASS=x", ' class="xx"', ' title="a>b" class = "x z"']
+ATTRIBUTES = [
+    "", "", ' class="x"', " class='y x'", " CLASS=x", ' class="xx"', ' title="a>b" class = "x z"'
+]
 ATTRIBUTES += [" data-class='x'", " class=y class=x", """ title='class="x"'"""]
 
 
@@ -39,13 +41,17 @@ def random_table(rng):
         cells = "".join(cell() for _ in range(rng.randrange(4)))
         return rng.choice(["", "", "<tbody>"]) + f"<tr>{cells}" + rng.choice(["", "</tr>\n"])
 
-    return rng.choice(["", "<caption>c</caption>"]) + "".join(row() for _ in range(rng.randrange(5)))
+    return rng.choice(["", "<caption>c</caption>"]) + "".join(
+        row() for _ in range(rng.randrange(5))
+    )
 
 
 @pytest.fixture(scope="module")
 def selections(spark):
     rng = random.Random(1)
-    fragments = spark.createDataFrame([(random_markup(rng, 5),) for _ in range(2000)], "html string")
+    fragments = spark.createDataFrame(
+        [(random_markup(rng, 5),) for _ in range(2000)], "html string"
+    )
     rows = fragments.select(
         "html",
         markup.all_inner("html", markup.has_class("x")).alias("of_class"),

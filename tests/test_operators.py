@@ -32,7 +32,9 @@ def test_lookup_splits_a_hot_key(spark):
 
 def test_sliced_order_equals_a_plain_window(spark):
     rng = random.Random(3)
-    values = [(rng.choice("aaabc"), at, rng.choice([1, 1, 1, 2])) for at in rng.sample(range(900), 300)]
+    values = [
+        (rng.choice("aaabc"), at, rng.choice([1, 1, 1, 2])) for at in rng.sample(range(900), 300)
+    ]
     rows = spark.createDataFrame(values, "key string, at int, value int")
     sliced = SlicedOrder(["key"], ["at"], F.floor(F.col("at") / 20))
     whole, value = Window.partitionBy("key").orderBy("at"), F.col("value")
@@ -51,7 +53,9 @@ def test_shared_groups_equals_comparing_all_pairs(spark, min_shared):
     rng = random.Random(4)
     rows = [(rng.randrange(40), rng.choice([0, 1, rng.randrange(60)])) for _ in range(700)]
     memberships = spark.createDataFrame([*rows, (None, 1)], "who int, what int")
-    actual = shared_groups(memberships, "who", "what", min_shared, F.col("what") % 7, tile_members=8)
+    actual = shared_groups(
+        memberships, "who", "what", min_shared, F.col("what") % 7, tile_members=8
+    )
 
     groups = {who: {what for _, what in own} for who, own in group(rows, lambda r: r[0]).items()}
     expected = [
@@ -86,7 +90,9 @@ def test_roots_of_a_long_chain_and_of_loops(spark):
 
 def test_core_numbers_equal_peeling(spark):
     rng = random.Random(5)
-    edges = [pair for pair in combinations(range(40), 2) if pair[0] == 0 or rng.random() < 3 / pair[1]]
+    edges = [
+        pair for pair in combinations(range(40), 2) if pair[0] == 0 or rng.random() < 3 / pair[1]
+    ]
     neighbours = defaultdict(set)
     for a, b in edges:
         neighbours[a].add(b)
@@ -101,8 +107,9 @@ def test_phrases_are_found_either_way(spark, max_inline):
     texts = ["AGUAS 100%", "a_b*", "Ñ\nU😀X", "ab", "", None]
     table = spark.createDataFrame([(phrase,) for phrase in phrases], "phrase string")
     rows = spark.createDataFrame([(text,) for text in texts * 2], "text string")
-    found = PhraseFinder(table, ignore_case=True, max_inline=max_inline).add_found(rows, "text", "x")
+    finder = PhraseFinder(table, ignore_case=True, max_inline=max_inline)
     expected = [
-        (text, sorted(p for p in phrases if p and p.lower() in (text or "").lower())) for text in texts
+        (text, sorted(p for p in phrases if p and p.lower() in (text or "").lower()))
+        for text in texts
     ]
-    assert_same_rows(found, expected * 2)
+    assert_same_rows(finder.add_found(rows, "text", "found"), expected * 2)

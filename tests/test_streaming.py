@@ -76,9 +76,13 @@ def test_the_full_harvest_stores_each_bill_once(spark, data_dir, feed, model, tm
     records, sightings = job.result().collect(), brute_force.unfiled_sightings(model)
     assert sorted(record.expediente for record in records) == sorted(sightings)
     for record in records:
-        cards = {(card.fetch.fetch_id, card.position): card for card in sightings[record.expediente]}
+        cards = {
+            (card.fetch.fetch_id, card.position): card for card in sightings[record.expediente]
+        }
         source = cards[record.fetch_id, record.card_pos]
-        assert (record.titulo, record.tramites) == (source.titulo, source.tables.get("Tramites", []))
+        assert (record.titulo, record.tramites) == (
+            source.titulo, source.tables.get("Tramites", [])
+        )
 
     failed = {fetch.page for fetch in model.fetches if fetch.failed and not fetch.keyword}
     assert logged_lines(spark, job) == sorted(f": {page_no}" for _, _, page_no in failed)
