@@ -41,6 +41,7 @@ _ALL = (
     record_files.record_files_import,
     record_files.record_files_export,
     record_files.record_files_adoption,
+    record_files.record_files_from_cards,
     store_exports.store_documents,
     store_exports.store_wide_export,
     store_exports.child_cells_long,

@@ -192,6 +192,13 @@ def adopt_files(spark: SparkSession, data: str, records: str) -> None:
     record_files.adopt_files(read_record_files(spark, data), record_store(spark, records))
 
 
+@command
+def file_new_bills(spark: SparkSession, data: str, results: str) -> None:
+    """Write column-major record files for the bills that lack one."""
+    files = read_optional_table(spark, data, "record_files")
+    record_files.file_new_bills(read_pages(spark, data), files, results)
+
+
 @command
 def pack_files(spark: SparkSession, data: str, results: str) -> None:
     """Pack the record files into one compressed archive per year."""

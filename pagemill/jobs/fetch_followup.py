@@ -17,7 +17,7 @@ from pagemill.operators.fetches import (
     strip_keyword,
 )
 from pagemill.operators.reshape import union_all
-from pagemill.sinks.failure_log import read_failure_log, write_failure_log
+from pagemill.sinks.failure_log import read_log_by_run, write_log_by_run
 from pagemill.sinks.reports import write_report
 from pagemill.sources.sheets import sheet_keywords
 from pagemill.sources.tables import read_pages, read_table, read_tables
@@ -28,7 +28,7 @@ _PAGES_PER_BLOCK = 10_000
 
 def log_failures(pages: DataFrame, results_dir: str) -> None:
     """Replace each run's log with the pages that came back as server errors, retried or not."""
-    write_failure_log(classify(pages).where(is_in(FAILED)), results_dir, per_run=True)
+    write_log_by_run(classify(pages).where(is_in(FAILED)), results_dir)
 
 
 def plan_refetch(
@@ -71,7 +71,7 @@ def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "result_pages")
     log_failures(pages, results_dir)
     entries = F.sort_array(F.collect_list(F.struct("page_no", "log_line"))).alias("entries")
-    logged = read_failure_log(spark, results_dir).groupBy(SEARCH).agg(entries)
+    logged = read_log_by_run(spark, results_dir).groupBy(SEARCH).agg(entries)
     searches = strip_keyword(pages).select(SEARCH).distinct()
     return searches.join(logged, SEARCH, "left").select(
         *SEARCH,

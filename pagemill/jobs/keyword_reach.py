@@ -5,6 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions.times import month_of
 from pagemill.operators.cards import distinct_cards, keyed_cards
 from pagemill.sinks.reports import write_report
 from pagemill.sources.tables import read_pages
@@ -17,7 +18,7 @@ _SUMMARY = "keyword string, month date, n_cards bigint, sketch binary, harvest s
 
 def write_summaries(pages: DataFrame, summaries_dir: str, harvest: str) -> None:
     """Summarise a harvest's cards per keyword and month; the same name replaces its summaries."""
-    month = F.trunc(F.to_date("fetched_at"), "month").alias("month")
+    month = month_of("fetched_at").alias("month")
     cards = distinct_cards(keyed_cards(pages), "keyword", month, "expediente")
     summaries = cards.groupBy("keyword", "month").agg(
         F.count("*").alias("n_cards"), F.hll_sketch_agg("expediente", _SKETCH_BITS).alias("sketch")

@@ -1,23 +1,25 @@
-"""Reading the folders of column-major JSON records back: as cells, as a sheet, or as documents."""
+"""Column-major JSON record files: read back as cells, a sheet or documents, and written anew."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.keys import key_year
+from pagemill.functions.keys import file_name_of_key, key_year
 from pagemill.functions.text import MISSING_TEXT
-from pagemill.operators.records import summarise_records
-from pagemill.operators.reshape import gather_cells, records_from_cells, union_all
+from pagemill.operators.cards import keyed_cards, tag_cards
+from pagemill.operators.records import parse_records, summarise_records
+from pagemill.operators.reshape import gather_cells, record_file_body, records_from_cells, union_all
 from pagemill.sinks.append_table import AppendTable, record_store
 from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet
 from pagemill.sources.record_files import (
     check_files,
     column_names,
+    filed_keys,
     filled_cells,
     newest_files,
     row_ords,
 )
-from pagemill.sources.tables import read_record_files
+from pagemill.sources.tables import read_pages, read_record_files, read_table
 from pagemill.workspace import materialize, run_together, scratch_folder
 
 
@@ -79,6 +81,23 @@ def adopt_files(files: DataFrame, store: AppendTable) -> None:
     store.write(records_from_cells(store.lacking(best)))
 
 
+def file_new_bills(pages: DataFrame, files: DataFrame, results_dir: str) -> DataFrame:
+    """Write a record file for each bill on the pages that has none, for tools that read this form.
+
+    A file holds the bill's first card and the keywords that found it. The files are written, and
+    returned, as rows of the `record_files` table.
+    """
+    found = tag_cards(keyed_cards(pages), ["expediente"], keep=["card_html"])
+    unfiled = found.join(filed_keys(files), "expediente", "left_anti")
+    records = parse_records(unfiled.withColumn("keywords", F.array_remove("keywords", "")))
+    new_files = records.select(
+        file_name_of_key().alias("file_path"),
+        F.col("fetched_at").alias("modified_at"),
+        record_file_body().alias("body"),
+    )
+    return write_report(new_files, results_dir, "record_files")
+
+
 def record_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the record files; one row per filled cell, as read back."""
     files = read_record_files(spark, data_dir)
@@ -98,6 +117,13 @@ def record_files_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_records(store.read())
 
 
+def record_files_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write record files for the bills that lack one; their filled cells, as read back."""
+    pages, files = read_pages(spark, data_dir), read_table(spark, data_dir, "record_files")
+    written = check_files(file_new_bills(pages, files, scratch_folder(spark, "record-filing")))
+    return written.select("expediente", F.inline(filled_cells(F.col("document"))))
+
+
 def _sort_out(files: DataFrame, **contents: Column) -> tuple[DataFrame, DataFrame]:
     """Parse every body once: the `contents` of each key's newest sound file, and the rejects."""
     unusable = F.isnotnull("problem")
@@ -110,4 +136,4 @@ def _sort_out(files: DataFrame, **contents: Column) -> tuple[DataFrame, DataFram
 
 
 def _stated_cells() -> Column:
-    return F.filter(filled_cells(F.col("document")), lambda item: item["cell"] != MISSING_TEXT)
+    return filled_cells(F.col("document"), lambda value: value != MISSING_TEXT)

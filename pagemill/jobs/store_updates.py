@@ -17,7 +17,7 @@ from pagemill.operators.fetches import keyword_searches
 from pagemill.operators.joins import lookup
 from pagemill.operators.merges import add_keywords, insert_records, parse_unknown, unseen_keywords
 from pagemill.operators.records import explode_child_rows
-from pagemill.operators.sequences import SlicedOrder, time_slot
+from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
 from pagemill.sinks.bill_store import BillStore
 from pagemill.sources.sheets import sheet_keywords
@@ -125,14 +125,14 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
     # In a struct, nulls are equal to each other.
     step = F.struct("expediente", "camara", "movimiento", "fecha").alias("step")
     stored = store.read(STEPS.stored_as)
-    unknown = materialize(
+    unknown = (
         explode_child_rows(tables, STEPS, card.read_rows("table_html"), "card")
         .groupBy(step)
         .agg(F.min(F.struct("card.*", "ord", "resultado")).alias("first"))
         .join(stored.select(step).distinct(), "step", "left_anti")
         .select("step.*", "first.*")
     )
-    sightings = SlicedOrder(["expediente"], [*CARD_ORDER, "ord"], time_slot("fetched_at", 3600))
+    sightings = GroupOrder(["expediente"], [*CARD_ORDER, "ord"])
     ends = stored.groupBy("expediente").agg(F.max("ord").alias("last_ord"))
     appended = (
         sightings.position(unknown, "position")

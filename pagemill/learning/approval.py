@@ -12,19 +12,19 @@ from pagemill.operators.signatures import approved_bills, lead_entries
 from pagemill.sources.tables import read_tables
 from pagemill.workspace import measure
 
-_EVIDENCE = ["origin", "tipo", "comision", "lead_bloc", "log_signers", "log_blocs"]
+_EVIDENCE = ["origin", "tipo", "comision", "bloque", "log_signers", "log_blocs"]
 
 
 def filing_evidence(bills: DataFrame, signers: DataFrame, referrals: DataFrame) -> DataFrame:
     """Per bill: its origin, type, lead committee and lead bloc, and the breadth of its support."""
     support = signers.groupBy("expediente").agg(
-        F.max(F.when(F.col("ord") == 0, F.col("bloque"))).alias("lead_bloc"),
         F.log1p(F.count_distinct("firmante")).alias("log_signers"),
         F.log1p(F.count_distinct("bloque")).alias("log_blocs"),
     )
     return (
         bills.select("expediente", "tipo", key_origin().alias("origin"))
         .join(support, "expediente", "left")
+        .join(lead_entries(signers, "bloque"), "expediente", "left")
         .join(lead_entries(referrals, "comision"), "expediente", "left")
         .fillna(0.0)
     )

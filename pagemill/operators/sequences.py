@@ -1,8 +1,8 @@
 """Order-dependent calculations over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here each group is cut into *slices*, such as its
-minutes or days. The window runs inside each slice, and only one summary row per slice goes through
-the window over the whole group. The rows are read twice, so costly ones should be materialized.
+A plain window sends a whole group to one task. Here the sorted rows are cut into *slices* of about
+equal size, wherever that falls, so a large group spans many of them. The window runs inside each
+slice. Then one summary row per slice and group says what the neighbouring slices contribute.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,26 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagemill.operators.joins import lookup
+from pagemill.workspace import materialize
 
-@dataclass(frozen=True)
-class SlicedOrder:
-    """Groups by the non-null `keys`, each sorted by `order`.
 
-    `slice` must be non-null and must never decrease along that order.
-    """
+@dataclass(frozen=True)
+class GroupOrder:
+    """Groups by `keys`, each sorted by `order`. Spark chooses `n_slices` unless it is given."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column
+    n_slices: int | None = None
 
     def running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the sum of `value` over the group's rows up to and including each row."""
-        sliced = rows.withColumn("_slice", self.slice)
-        totals = sliced.groupBy(self._slice_keys).agg(F.sum(value).alias("_total"))
-        before = F.sum("_total").over(_so_far(self._across)) - F.col("_total")
-        offsets = totals.select(*self._slice_keys, before.alias("_carried"))
-        total = F.col("_carried") + F.sum(value).over(_so_far(self._within))
-        return self._finish(sliced, offsets, name, total)
+        """Add the sum of the non-null `value` over the group up to and including each row."""
+        so_far = F.sum(value).over(_up_to_row(self._within))
+        local = materialize(self._slice(rows).withColumn(name, so_far))
+        totals = local.groupBy(self._parts).agg(F.sum(value).alias("_total"))
+        before = F.sum("_total").over(_up_to_row(self._across, -1))
+        return self._carry(local, totals, before, name, F.col(name) + F.zeroifnull("_carried"))
 
     def position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -46,58 +45,54 @@ class SlicedOrder:
 
     def spell_number(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Number the group's maximal runs of rows with an equal, non-null `value`, from 1."""
-        changes = F.col(value) != F.lag(value).over(self._within)
-        sliced = rows.withColumn("_slice", self.slice).withColumn(
-            "_changes", F.count_if(changes).over(_so_far(self._within))
-        )
-        summary = sliced.groupBy(self._slice_keys).agg(
-            F.min_by(value, "_changes").alias("_first"),
-            F.max_by(value, "_changes").alias("_last"),
-            F.max("_changes").alias("_inner"),
+        opens = ~F.equal_null(value, F.lag(value).over(self._within))
+        so_far = F.count_if(opens).over(_up_to_row(self._within))
+        local = materialize(self._slice(rows).withColumn(name, so_far))
+        summary = local.groupBy(self._parts).agg(
+            F.min_by(value, name).alias("_first"),
+            F.max_by(value, name).alias("_last"),
+            F.max(name).alias("_spells"),
         )
-        opens_spell = ~F.col("_first").eqNullSafe(F.lag("_last").over(self._across))
-        spells = F.sum(opens_spell.cast("int") + F.col("_inner")).over(_so_far(self._across))
-        offsets = summary.select(*self._slice_keys, (spells - F.col("_inner")).alias("_carried"))
-        number = (F.col("_carried") + F.col("_changes")).cast("int")
-        return self._finish(sliced, offsets, name, number).drop("_changes")
+        # A spell that runs across a cut has been counted on both sides of it.
+        runs_on = F.col("_first") == F.lag("_last").over(self._across)
+        counted = F.sum("_spells").over(_up_to_row(self._across, -1))
+        before = counted - F.count_if(runs_on).over(_up_to_row(self._across))
+        number = (F.col(name) + F.zeroifnull("_carried")).cast("int")
+        return self._carry(local, summary, before, name, number)
 
     def _neighbour(
         self, rows: DataFrame, value: Column, name: str, shift: Callable, outermost: Callable
     ) -> DataFrame:
-        sliced = rows.withColumn("_slice", self.slice)
+        local = materialize(self._slice(rows).withColumn(name, shift(value).over(self._within)))
         edge = outermost(value, F.struct(*self.order)).alias("_edge")
-        edges = sliced.groupBy(self._slice_keys).agg(edge)
-        carried = edges.withColumn("_carried", shift("_edge").over(self._across)).drop("_edge")
-        neighbour = F.coalesce(shift(value).over(self._within), "_carried")
-        return self._finish(sliced, carried, name, neighbour)
+        edges, beyond = local.groupBy(self._parts).agg(edge), shift("_edge").over(self._across)
+        return self._carry(local, edges, beyond, name, F.coalesce(name, "_carried"))
+
+    def _slice(self, rows: DataFrame) -> DataFrame:
+        count = [self.n_slices] if self.n_slices else []
+        ranges = rows.repartitionByRange(*count, *self.keys, *self.order)
+        return ranges.withColumn("_slice", F.spark_partition_id())
+
+    def _carry(
+        self, local: DataFrame, summary: DataFrame, carried: Column, name: str, whole: Column
+    ) -> DataFrame:
+        # Only the group that a cut runs through carries anything: one row per slice at most.
+        crossing = summary.select(*self._parts, carried.alias("_carried")).dropna(subset="_carried")
+        joined = lookup(local, crossing, *self._parts, how="left")
+        return joined.withColumn(name, whole).drop("_slice", "_carried")
 
     @property
-    def _slice_keys(self) -> list[str]:
+    def _parts(self) -> list[str]:
         return [*self.keys, "_slice"]
 
     @property
     def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+        return Window.partitionBy(*self._parts).orderBy(*self.order)
 
     @property
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
-    def _finish(self, sliced: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:
-        joined = sliced.join(carried, self._slice_keys)
-        return joined.withColumn(name, value).drop("_slice", "_carried")
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds between two zoneless timestamps, whatever the session's time zone."""
-    return (end - start).cast("decimal(20,6)")
-
-
-def time_slot(moment: str, seconds: int) -> Column:
-    """The number of the fixed-length stretch of time that a zoneless timestamp falls in."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.floor(seconds_between(epoch, F.col(moment)) / seconds).cast("bigint")
-
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _up_to_row(window: WindowSpec, offset: int = 0) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)

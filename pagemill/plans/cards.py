@@ -21,9 +21,8 @@ from pagemill.operators.cards import (
 from pagemill.operators.fetches import PAGE, keyword_searches
 from pagemill.operators.ranking import last_per
 from pagemill.operators.records import explode_child_rows, parse_records
-from pagemill.operators.sequences import SlicedOrder, time_slot
+from pagemill.operators.sequences import GroupOrder
 from pagemill.sources.tables import read_pages
-from pagemill.workspace import materialize
 
 
 def list_cards(pages: DataFrame) -> DataFrame:
@@ -39,8 +38,8 @@ def tag_by_run(pages: DataFrame) -> DataFrame:
     """
     cards = keyed_cards(keyword_searches(pages))
     sightings = distinct_cards(cards, "run_id", "keyword", "fetched_at", "expediente")
-    tagged = materialize(tag_cards(sightings, ["run_id", "expediente"]))
-    discovery = SlicedOrder(["run_id"], CARD_ORDER, time_slot("fetched_at", 60))
+    tagged = tag_cards(sightings, ["run_id", "expediente"])
+    discovery = GroupOrder(["run_id"], CARD_ORDER)
     return discovery.position(tagged, "position").select(
         "run_id",
         "expediente",
@@ -170,12 +169,12 @@ def track_states(pages: DataFrame) -> DataFrame:
     """
     cards = keyed_cards(pages)
     stated = cards.withColumn("estado", once(card.label(labels.STATE))).dropna(subset="estado")
-    sightings = materialize(distinct_cards(stated, "expediente", "fetched_at", "estado"))
-    timeline = SlicedOrder(["expediente"], CARD_ORDER, time_slot("fetched_at", 3600))
+    sightings = stated.select("expediente", F.struct(*CARD_ORDER).alias("card"), "estado")
+    timeline = GroupOrder(["expediente"], ["card"])
     versions = (
-        timeline.spell_number(sightings, "estado", "version")
+        timeline.spell_number(sightings.distinct(), "estado", "version")
         .groupBy("expediente", "version", "estado")
-        .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("n_cards"))
+        .agg(F.min("card.fetched_at").alias("valid_from"), F.count("*").alias("n_cards"))
     )
     # Each version also closes the one before it; aggregating pairs them without a window.
     own = F.col("target") == F.col("version")

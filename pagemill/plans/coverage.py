@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.keys import key_number, key_origin, key_year
-from pagemill.functions.text import empty_to_null
 from pagemill.operators.cards import keyed_cards
 from pagemill.operators.fetches import FETCH_ORDER, keyword_searches
 from pagemill.operators.overlap import shared_groups
 from pagemill.operators.reshape import union_all
-from pagemill.operators.sequences import SlicedOrder
+from pagemill.operators.sequences import GroupOrder
 from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_pages, read_tables
 from pagemill.workspace import materialize
@@ -48,13 +47,13 @@ def credit_runs(runs: DataFrame, pages: DataFrame, bills: DataFrame) -> DataFram
         "n_new": discoveries,
     }
     marks = [rows.select("run_id", F.lit(1).alias(name)) for name, rows in counted.items()]
-    per_run = materialize(
+    per_run = (
         union_all([runs, *marks])
         .groupBy("run_id")
         .agg(F.max("started_at").alias("started_at"), *(F.count(n).alias(n) for n in counted))
         .where(F.isnotnull("started_at"))
     )
-    history = SlicedOrder([], ["started_at", "run_id"], F.to_date("started_at"))
+    history = GroupOrder([], ["started_at", "run_id"])
     grown = history.running_total(per_run, F.col("n_new"), "n_found")
     return grown.select("run_id", *counted, (F.col("n_found") + bills.count()).alias("n_known"))
 
@@ -63,20 +62,19 @@ def find_number_gaps(pages: DataFrame, files: DataFrame, bills: DataFrame) -> Da
     """The stretches of bill numbers, per origin and year, that no store, file or card has."""
     sources = [bills, filed_keys(files), keyed_cards(pages)]
     keys = union_all(source.select("expediente") for source in sources)
-    # No origin is empty, so the empty text can stand for the null origin while rows are joined.
     numbers = keys.select(
-        F.coalesce(key_origin(), F.lit("")).alias("origin"),
+        key_origin().alias("exp_origin"),
         key_year().alias("exp_year"),
         key_number().alias("number"),
     )
-    known = materialize(numbers.distinct()).dropna()
-    series = SlicedOrder(["origin", "exp_year"], ["number"], F.shiftright("number", 16))
+    known = numbers.dropna(subset=["exp_year", "number"]).distinct()
+    series = GroupOrder(["exp_origin", "exp_year"], ["number"])
     first_missing = F.zeroifnull("below") + 1
     return (
         series.previous(known, F.col("number"), "below")
         .where(first_missing < F.col("number"))
         .select(
-            empty_to_null("origin").alias("exp_origin"),
+            "exp_origin",
             "exp_year",
             first_missing.alias("first_missing"),
             (F.col("number") - 1).alias("last_missing"),

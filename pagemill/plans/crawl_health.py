@@ -7,6 +7,7 @@ from pagemill.functions import card, page
 from pagemill.functions.binding import once
 from pagemill.functions.page import FAILED, GOOD
 from pagemill.functions.text import strip
+from pagemill.functions.times import seconds_between
 from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
@@ -21,7 +22,7 @@ from pagemill.operators.fetches import (
     strip_keyword,
 )
 from pagemill.operators.joins import lookup
-from pagemill.operators.sequences import SlicedOrder, seconds_between, time_slot
+from pagemill.operators.sequences import GroupOrder
 from pagemill.sources.sheets import keyword_cells
 from pagemill.sources.tables import read_pages, read_tables
 from pagemill.workspace import materialize
@@ -92,13 +93,11 @@ def find_failure_streaks(pages: DataFrame) -> DataFrame:
             F.bool_or(is_in(GOOD)).alias("recovered"),
         )
     )
-    down = materialize(per_page.where("is_down"))
-    by_page = SlicedOrder(SEARCH, ["page_no"], F.floor(F.col("page_no") / 10_000))
+    down = GroupOrder(SEARCH, ["page_no"]).position(per_page.where("is_down"), "position")
     # Along consecutive pages, the page number and the position among down pages rise together.
     streak = F.col("page_no") - F.col("position")
     return (
-        by_page.position(down, "position")
-        .groupBy(*SEARCH, streak.alias("streak"))
+        down.groupBy(*SEARCH, streak.alias("streak"))
         .agg(
             F.min("page_no").alias("first_page"),
             F.max("page_no").alias("last_page"),
@@ -114,8 +113,8 @@ def find_failure_streaks(pages: DataFrame) -> DataFrame:
 def relate_failures_to_pace(pages: DataFrame) -> DataFrame:
     """The failure rate by the pause before a request, and by whether the one before it failed."""
     fetches = fetch_states(pages)
-    outcomes = materialize(fetches.select("run_id", *FETCH_ORDER, is_in(FAILED).alias("failed")))
-    timeline = SlicedOrder(["run_id"], FETCH_ORDER, time_slot("fetched_at", 600))
+    outcomes = fetches.select("run_id", *FETCH_ORDER, is_in(FAILED).alias("failed"))
+    timeline = GroupOrder(["run_id"], FETCH_ORDER)
     paced = timeline.previous(outcomes, F.struct("fetched_at", "failed"), "before")
     pause = seconds_between(F.col("before.fetched_at"), F.col("fetched_at"))
     pause_from = F.greatest(*(F.when(pause >= start, start) for start in PAUSE_CLASSES))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.binding import let, once
 from pagemill.functions.labels import filing_date, stored_keywords
 from pagemill.functions.text import delete_breaks, escape_pattern, null_as_text, strip, words
+from pagemill.functions.times import month_of
 from pagemill.sources.tables import read_bill_texts, read_table
 from pagemill.workspace import materialize
 
@@ -30,7 +31,7 @@ def escape_titles(bills: DataFrame) -> DataFrame:
 
 def track_keywords(bills: DataFrame) -> DataFrame:
     """Each keyword's bills by month of filing: a count, a share and a twelve-month total."""
-    month = once(F.trunc(filing_date(), "month")).alias("month")
+    month = once(month_of(filing_date())).alias("month")
     dated = bills.select("keywords", month).dropna(subset="month")
     # A null keyword is added to every bill, so that the same aggregation counts all bills.
     keyword = F.explode(F.array_append(stored_keywords(), F.lit(None).cast("string")))

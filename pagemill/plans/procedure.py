@@ -11,7 +11,8 @@ from pagemill.functions.binding import once
 from pagemill.functions.keys import key_year
 from pagemill.functions.labels import filing_date, label
 from pagemill.functions.text import parse_date
-from pagemill.operators.sequences import SlicedOrder
+from pagemill.functions.times import month_of
+from pagemill.operators.sequences import GroupOrder
 from pagemill.sources.tables import read_table, read_tables
 from pagemill.vocabulary import APPROVAL, CLOSING_STEPS, LOWER_CHAMBER, REPORT, UPPER_CHAMBER
 from pagemill.workspace import materialize, measure
@@ -29,7 +30,7 @@ def track_backlog(bills: DataFrame, referrals: DataFrame, steps: DataFrame) -> D
         .dropna(subset="day")
     )
     opens = F.col("event") == "filed_on"
-    monthly = events.groupBy("comision", F.trunc("day", "month").alias("month")).agg(
+    monthly = events.groupBy("comision", month_of("day").alias("month")).agg(
         F.count_if(opens).alias("n_opened"), F.count_if(~opens).alias("n_closed")
     )
     so_far = Window.partitionBy("comision").orderBy("month")
@@ -70,7 +71,7 @@ def count_passage(bills: DataFrame, steps: DataFrame) -> DataFrame:
 def count_transitions(steps: DataFrame) -> DataFrame:
     """Which step follows which, how often and after how many days; a bill's last leads to null."""
     dated = steps.select("expediente", "ord", "movimiento", once(parse_date("fecha")).alias("day"))
-    history = SlicedOrder(["expediente"], ["day", "ord"], F.trunc("day", "month"))
+    history = GroupOrder(["expediente"], ["day", "ord"])
     moves = history.following(dated.dropna().distinct(), F.struct("movimiento", "day"), "next")
     counts = moves.groupBy(
         F.col("movimiento").alias("from_step"), F.col("next.movimiento").alias("to_step")

@@ -10,7 +10,7 @@ from pagemill.functions.names import edit_patterns, fold_name
 from pagemill.operators.graphs import label_components
 from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
-from pagemill.operators.sequences import SlicedOrder
+from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.signatures import approved_bills, signatures
 from pagemill.sources.tables import read_table, read_tables
 from pagemill.workspace import materialize
@@ -82,8 +82,8 @@ def track_blocs(bills: DataFrame, signers: DataFrame) -> DataFrame:
     filings = bills.select("expediente", once(filing_date()).alias("day")).dropna()
     # Copies are harmless: they stand side by side and bills are counted distinctly.
     rows = signers.select("expediente", "ord", "firmante", "bloque").dropna()
-    dated = materialize(rows.join(filings, "expediente"))
-    career = SlicedOrder(["firmante"], ["day", "expediente", "ord"], F.trunc("day", "week"))
+    dated = rows.join(filings, "expediente")
+    career = GroupOrder(["firmante"], ["day", "expediente", "ord"])
     return (
         career.spell_number(dated, "bloque", "spell_no")
         .groupBy("firmante", "spell_no", "bloque")

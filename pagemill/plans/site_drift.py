@@ -7,6 +7,7 @@ from pagemill.functions import card, html_tables, page
 from pagemill.functions.binding import once
 from pagemill.functions.card import CHILD_TABLES
 from pagemill.functions.text import or_empty
+from pagemill.functions.times import month_of
 from pagemill.operators.cards import cut_cards, distinct_cards, keyed_cards
 from pagemill.operators.fetches import SEARCH
 from pagemill.sources.tables import read_pages
@@ -38,7 +39,7 @@ def track_layout(pages: DataFrame) -> DataFrame:
 
     `change` marks the months in which a field appeared or vanished.
     """
-    month = F.trunc(F.to_date("fetched_at"), "month").alias("month")
+    month = month_of("fetched_at").alias("month")
     cards = distinct_cards(cut_cards(pages), month, _fields().alias("fields"))
     # One null field is added to every card, so that the same aggregation counts all cards.
     fields = cards.select("month", F.inline(F.array_append("fields", F.lit(None).cast(_FIELD))))

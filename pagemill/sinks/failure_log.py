@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.operators.fetches import PAGE, SEARCH
+
 # A line break inside a keyword is logged as its Unicode picture, to keep one line per page.
 _BREAKS, _PICTURES = "\n\r", "␊␍"
+_HEADING = "# run "
+_PARAGRAPH_END = "\n\n"
+_PAGES_PER_PARAGRAPH = 10_000
 
 
 def log_line() -> Column:
@@ -12,36 +17,49 @@ def log_line() -> Column:
     return F.concat("keyword", F.lit(": "), "page_no")
 
 
-def write_failure_log(failed: DataFrame, results_dir: str, per_run: bool = False) -> None:
-    """Replace the log with the pages of these failed fetches, in a folder per run if asked."""
-    _write_lines(failed, f"{results_dir}/failure_log", ["run_id"] if per_run else [])
+def write_failure_log(failed: DataFrame, results_dir: str) -> None:
+    """Replace the log with the pages of these failed fetches."""
+    _write_lines(failed, f"{results_dir}/failure_log")
 
 
 def extend_failure_log(failed: DataFrame, results_dir: str, batch_id: int) -> None:
     """Add a stream batch's newly failed pages; a repeated batch replaces its own lines."""
-    _write_lines(failed, f"{results_dir}/failure_log/batch={batch_id}", [])
+    _write_lines(failed, f"{results_dir}/failure_log/batch={batch_id}")
+
+
+def write_log_by_run(failed: DataFrame, results_dir: str) -> None:
+    """Replace the log with one that has each search's lines under a heading with their run.
+
+    Headings keep the lines traceable without a small file for every run.
+    """
+    lines = F.sort_array(F.collect_set(F.struct("page_no", _one_line().alias("line"))))["line"]
+    paragraphs = failed.groupBy(*SEARCH, F.floor(F.col("page_no") / _PAGES_PER_PARAGRAPH)).agg(
+        F.min("page_no").alias("page_no"),
+        F.concat_ws("\n", F.concat(F.lit(_HEADING), "run_id"), lines).alias("text"),
+    )
+    writer = paragraphs.sortWithinPartitions(PAGE).select("text").write.mode("overwrite")
+    writer.text(f"{results_dir}/failure_log", lineSep=_PARAGRAPH_END)
 
 
-def read_failure_log(spark: SparkSession, results_dir: str) -> DataFrame:
-    """A log written per run, as `run_id`, `keyword`, `page_no` and `log_line`."""
-    lines = spark.read.text(f"{results_dir}/failure_log", recursiveFileLookup=True)
-    run_id = F.regexp_extract("_metadata.file_path", r"/run_id=(-?[0-9]+)/[^/]*\z", 1)
-    line = F.translate("value", _PICTURES, _BREAKS)
-    return lines.select(
-        run_id.cast("bigint").alias("run_id"),
+def read_log_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
+    """What `write_log_by_run` wrote, as `run_id`, `keyword`, `page_no` and `log_line`."""
+    paragraphs = spark.read.text(f"{results_dir}/failure_log", lineSep=_PARAGRAPH_END)
+    run_id = F.regexp_extract("value", rf"\A{_HEADING}(.*)", 1).cast("bigint")
+    lines = F.slice(F.split("value", "\n"), 2, _PAGES_PER_PARAGRAPH)
+    entries = paragraphs.withColumn("run_id", run_id).withColumn("line", F.explode(lines))
+    line = F.translate("line", _PICTURES, _BREAKS)
+    return entries.select(
+        "run_id",
         F.regexp_replace(line, r": -?[0-9]+\z", "").alias("keyword"),
         F.substring_index(line, ": ", -1).cast("int").alias("page_no"),
         line.alias("log_line"),
     )
 
 
-def _write_lines(failed: DataFrame, path: str, folders: list[str]) -> None:
-    pages = failed.select("run_id", "keyword", "page_no").distinct()
-    if folders:
-        # Opening files is the work here, so tasks are not merged by size; a huge run is split.
-        tasks = pages.sparkSession.sparkContext.defaultParallelism
-        pages = pages.repartition(tasks, *folders, F.floor(F.col("page_no") / 100_000))
-    lines = pages.sortWithinPartitions(pages.columns).select(
-        *folders, F.translate(log_line(), _BREAKS, _PICTURES)
-    )
-    lines.write.mode("overwrite").partitionBy(folders).text(path)
+def _one_line() -> Column:
+    return F.translate(log_line(), _BREAKS, _PICTURES)
+
+
+def _write_lines(failed: DataFrame, path: str) -> None:
+    pages = failed.select(PAGE).distinct().sortWithinPartitions(PAGE)
+    pages.select(_one_line()).write.mode("overwrite").text(path)

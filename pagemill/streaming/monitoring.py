@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.page import BROKEN, FAILED, GOOD
+from pagemill.functions.times import seconds_between, time_slot
 from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
@@ -21,7 +22,6 @@ from pagemill.operators.fetches import (
     search_totals,
 )
 from pagemill.operators.joins import lookup
-from pagemill.operators.sequences import seconds_between, time_slot
 from pagemill.schemas import PAGE_KEY
 from pagemill.sinks.failure_log import extend_failure_log, log_line
 from pagemill.sources.tables import stream_landed_pages

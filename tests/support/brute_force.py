@@ -170,6 +170,14 @@ def record_files_adoption(data):
         yield key, year_of(key), keywords, *(cells.get((0, f)) for f in fixed), n_labels, *sizes
 
 
+@expected
+def record_files_from_cards(data):
+    for key, cards in data.sightings(lambda card: card.key not in data.files_by_key).items():
+        for place, value in cards[0].cells(clean_list(keywords_of(cards))).items():
+            if value is not None:
+                yield key, *place, value
+
+
 @expected
 def page_cards(data):
     for card in data.cards:

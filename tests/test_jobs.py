@@ -19,7 +19,7 @@ from pagemill.jobs.record_files import import_cells
 from pagemill.schemas import STORED_CHILDREN
 from pagemill.sinks.append_table import yearly_archives
 from pagemill.sinks.bill_store import BillStore
-from pagemill.sinks.failure_log import read_failure_log
+from pagemill.sinks.failure_log import read_log_by_run
 from pagemill.sources.landing import landing_path
 from tests.support.markup import ERROR_PAGE, START, card, fetch, page, span, table
 from tests.support.rows import assert_same_rows
@@ -174,13 +174,12 @@ def test_page_loads_add_only_what_is_new(spark, make_table, plan, pages, tmp_pat
 def test_the_failure_log_is_replaced(make_table, pages, tmp_path):
     log_failures(pages(), str(tmp_path))
     log_failures(make_table("result_pages", [fetch(9, ERROR_PAGE, run_id=7)]), str(tmp_path))
-    assert lines(tmp_path / "failure_log/run_id=7", ".txt") == ["agua: 1\n"]
-    assert lines(tmp_path, ".txt") == ["agua: 1\n"]
+    assert lines(tmp_path, ".txt") == ["# run 7\n", "agua: 1\n", "\n"]
 
 
 def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
     log_failures(make_table("result_pages", [fetch(1, CARDS)]), str(tmp_path))
-    assert read_failure_log(spark, str(tmp_path)).collect() == []
+    assert read_log_by_run(spark, str(tmp_path)).collect() == []
 
 
 def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path):

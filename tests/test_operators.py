@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagemill.operators.graphs import connected_components, core_numbers, find_roots
 from pagemill.operators.joins import lookup
 from pagemill.operators.overlap import shared_groups
-from pagemill.operators.sequences import SlicedOrder
+from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
 from tests.support.brute_force import components, peel_cores
 from tests.support.model import group
@@ -30,13 +30,14 @@ def test_lookup_splits_a_hot_key(spark):
     assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
 
 
-def test_sliced_order_equals_a_plain_window(spark):
+def test_group_order_equals_a_plain_window(spark):
     rng = random.Random(3)
     values = [
-        (rng.choice("aaabc"), at, rng.choice([1, 1, 1, 2])) for at in rng.sample(range(900), 300)
+        (rng.choice(["a", "a", "a", "b", None]), at, rng.choice([1, 1, 1, 2]))
+        for at in rng.sample(range(900), 300)
     ]
     rows = spark.createDataFrame(values, "key string, at int, value int")
-    sliced = SlicedOrder(["key"], ["at"], F.floor(F.col("at") / 20))
+    sliced = GroupOrder(["key"], ["at"], n_slices=40)
     whole, value = Window.partitionBy("key").orderBy("at"), F.col("value")
     opens = ~value.eqNullSafe(F.lag(value).over(whole))
     for actual, expected in [
