@@ -44,8 +44,7 @@ def current_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_pages(pages: DataFrame, runs: DataFrame, table_dir: str) -> DataFrame:
     """Load the page table and the quarantine; returns one row of findings per fetch.
 
-    Every decision is taken on narrow rows, and only what is new is written, so loading the same
-    pages again changes nothing.
+    Only what is new is written, so loading the same pages again changes nothing.
     """
     spark = pages.sparkSession
     loaded, set_aside = page_table(spark, table_dir), quarantine(spark, table_dir)
@@ -56,14 +55,13 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, table_dir: str) -> DataFrame
     good = fetches.where(is_in(GOOD)).select(identity).unionByName(loaded.read().select(identity))
     current = last_per(good, PAGE, FETCH_ORDER).select("fetch_id", F.lit(True).alias("is_current"))
 
-    def load(table: AppendTable, chosen: DataFrame) -> None:
-        rows = strip_keyword(pages).join(table.lacking(chosen), "fetch_id")
-        table.write(rows.dropDuplicates(["fetch_id"]))
-
+    # Copies go first, within each task, so that a much-copied fetch is shuffled only once per task.
+    distinct = strip_keyword(pages).dropDuplicates(["fetch_id"])
+    bad = classify(pages).where(~is_in(GOOD)).dropDuplicates(["fetch_id"])
     run_together(
         spark,
-        lambda: load(loaded, current),
-        lambda: load(set_aside, fetches.where(~is_in(GOOD)).select("fetch_id", "state")),
+        lambda: loaded.write(distinct.join(loaded.lacking(current), "fetch_id")),
+        lambda: set_aside.add(bad),
     )
     findings = ["n_copies", "state", "stated_total", "url_page", "known_run", "is_current"]
     return (

@@ -57,7 +57,7 @@ def retag_bills(params: DataFrame, store: BillStore) -> DataFrame:
     """
     bills = store.read("bills")
     finder = PhraseFinder(sheet_keywords(params).select("keyword"), ignore_case=True)
-    searched = finder.add_found(use_all_cores(bills, "expediente"), "titulo", "in_title")
+    searched = finder.add_found(use_all_cores(bills), "titulo", "in_title")
     searched = finder.add_found(searched, "sumario", "in_summary")
     found = materialize(searched.select("expediente", "keywords", "in_title", "in_summary"))
     either = F.array_union("in_title", "in_summary")

@@ -85,7 +85,7 @@ def sift_pages(pages: DataFrame) -> Findings:
     found = materialize(tagged.drop("unkeyed", "n_cards"))
     others = found.where(F.isnull("expediente"))
     return Findings(
-        bills=use_all_cores(found.where(F.isnotnull("expediente")), "expediente"),
+        bills=use_all_cores(found.where(F.isnotnull("expediente"))),
         keyless=others.where(F.isnotnull("card_html")).select(*CARD, *PAGE, "card_html"),
         failed=others.where(F.isnull("card_html")).select(*PAGE, *FETCH_ORDER),
     )

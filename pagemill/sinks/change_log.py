@@ -9,7 +9,7 @@ from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import last_per
 from pagemill.sinks.reports import write_report
 from pagemill.sources.tables import no_rows
-from pagemill.workspace import exists
+from pagemill.workspace import exists, list_names
 
 
 @dataclass(frozen=True)
@@ -17,28 +17,41 @@ class ChangeLog:
     """One Parquet folder per batch; a key's row in the latest batch is its current one.
 
     A batch that Spark repeats after a restart replaces its own folder, so nothing counts twice.
+    Batches are grouped in *spans*, each of which opens with a copy of the whole table. Readers need
+    only the last span however long the stream has run, and earlier spans may be removed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
+    batches_per_span: int = 100
 
     def write(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Record the rows that a batch changed, and return them as written."""
-        return write_report(changed, self.path, f"batch={batch_id}")
-
-    def entries(self, before: int | None = None) -> DataFrame:
-        """Every row ever written, or written `before` a batch, with its `batch`."""
-        schema = f"{self.schema}, batch bigint"
-        if before == 0 or not exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        span, position = divmod(batch_id, self.batches_per_span)
+        if span and not position:
+            write_report(self.current(before=batch_id), self._folder(span), f"batch={batch_id - 1}")
+        return write_report(changed, self._folder(span), f"batch={batch_id}")
 
     def current(self, of: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """Each key's latest row among `entries`; if given, only of the groups listed in `of`."""
-        rows = self.entries(before)
+        """Each key's latest row; if given, as of `before` a batch and only of the groups `of`."""
+        span = self._last_span() if before is None else (before - 1) // self.batches_per_span
+        if not exists(self.spark, self._folder(span)):
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self._folder(span))
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
         if of is not None:
             rows = lookup(rows, of.distinct(), *of.columns, how="left_semi")
         return last_per(rows, self.keys, ["batch"]).drop("batch")
+
+    def _folder(self, span: int) -> str:
+        return f"{self.path}/span={span}"
+
+    def _last_span(self) -> int:
+        """The last span whose opening copy is complete."""
+        names = (name for name in list_names(self.spark, self.path) if name.startswith("span="))
+        span = max((int(name.removeprefix("span=")) for name in names), default=0)
+        opening = f"{self._folder(span)}/batch={span * self.batches_per_span - 1}/_SUCCESS"
+        return span if span == 0 or exists(self.spark, opening) else span - 1

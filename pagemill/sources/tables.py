@@ -34,17 +34,17 @@ def read_child_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed result pages, ready for work on their HTML."""
-    return use_all_cores(read_table(spark, data_dir, "result_pages"), "fetch_id")
+    return use_all_cores(read_table(spark, data_dir, "result_pages"))
 
 
 def read_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record files, ready for work on their bodies."""
-    return use_all_cores(read_table(spark, data_dir, "record_files"), "file_path")
+    return use_all_cores(read_table(spark, data_dir, "record_files"))
 
 
 def read_bill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bills, ready for work on their titles and summaries."""
-    return use_all_cores(read_table(spark, data_dir, "bills"), "expediente")
+    return use_all_cores(read_table(spark, data_dir, "bills"))
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -74,10 +74,10 @@ def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_pages(spark, f"{data_dir}/{{result_pages.parquet}}")
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

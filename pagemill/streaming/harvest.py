@@ -36,9 +36,6 @@ class FullHarvest(PageStreamJob):
         self.files = files
         self._keys: AppendTable | None = None
         self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE)
-        self.rejects = self._table(
-            "rejects", f"fetch_id bigint, card_pos int, {PAGE_KEY}, card_html string", CARD
-        )
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         folder = scratch_folder(self.spark, "harvested-keys")
@@ -50,15 +47,15 @@ class FullHarvest(PageStreamJob):
         return empty_searches(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        found = sift_pages(use_all_cores(batch, "fetch_id"))
+        found = sift_pages(use_all_cores(batch))
         failed = found.failed.select(PAGE).distinct()
-        unlogged = failed.join(self.failed_pages.entries(before=batch_id), PAGE, "left_anti")
+        unlogged = failed.join(self.failed_pages.current(before=batch_id), PAGE, "left_anti")
         harvested = self._keys.read()
         run_together(
             self.spark,
             lambda: store_unseen(found.bills, self.store, harvested),
             lambda: self._keys.add(found.bills.select("expediente")),
-            lambda: self.rejects.write(found.keyless, batch_id),
+            lambda: self._publish("rejects", found.keyless, batch_id),
             lambda: self.failed_pages.write(failed, batch_id),
             lambda: extend_failure_log(unlogged, self.folder, batch_id),
         )
@@ -84,7 +81,7 @@ class KeywordUpsert(PageStreamJob):
         return keyword_searches(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cards = keyed_cards(use_all_cores(batch, "fetch_id"))
+        cards = keyed_cards(use_all_cores(batch))
         hits = materialize(cards.groupBy("expediente").agg(F.collect_set("keyword").alias("found")))
         earlier = self.changed.current(of=hits.select("expediente"), before=batch_id)
         known = or_empty(F.coalesce("keywords", "initial"))
@@ -109,8 +106,8 @@ class KeywordUpsert(PageStreamJob):
 class StateAlerts(PageStreamJob):
     """Raises one alert when a page newer than a stored bill shows that bill in another state.
 
-    If an earlier sighting lands late, the alert's time is put right by an entry that is marked
-    `is_correction`; `raised` leaves those out.
+    Each batch writes its new alerts under `alerts`. An earlier sighting that lands late raises
+    nothing, but puts the alert's time right in the result.
     """
 
     _KEY = ["expediente", "estado"]
@@ -121,13 +118,12 @@ class StateAlerts(PageStreamJob):
             "expediente", "stored_at", label(labels.STATE).alias("stored_estado")
         )
         schema = """
-            expediente string, estado string, stored_estado string, first_seen_at timestamp_ntz,
-            is_correction boolean
+            expediente string, estado string, stored_estado string, first_seen_at timestamp_ntz
         """
-        self.alerts = self._table("alerts", schema, self._KEY)
+        self.deviations = self._table("deviations", schema, self._KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cards = keyed_cards(use_all_cores(batch, "fetch_id"))
+        cards = keyed_cards(use_all_cores(batch))
         shown = once(card.label(labels.STATE)).alias("estado")
         deviations = (
             cards.select("expediente", "fetched_at", shown)
@@ -138,22 +134,17 @@ class StateAlerts(PageStreamJob):
             .groupBy(*self._KEY, "stored_estado")
             .agg(F.min("fetched_at").alias("first_seen_at"))
         )
-        earlier = self.alerts.current(before=batch_id).select(
+        earlier = self.deviations.current(before=batch_id).select(
             *self._KEY, F.col("first_seen_at").alias("known_since")
         )
-        news = (
-            deviations.join(earlier, self._KEY, "left")
-            .withColumn("is_correction", F.isnotnull("known_since"))
-            .where(~F.col("is_correction") | (F.col("first_seen_at") < F.col("known_since")))
-        )
-        self.alerts.write(news.drop("known_since"), batch_id)
-
-    def raised(self) -> DataFrame:
-        """Each alert as it was first raised, with its `batch`."""
-        return self.alerts.entries().where(~F.col("is_correction")).drop("is_correction")
+        is_new = F.isnull("known_since")
+        compared = deviations.join(earlier, self._KEY, "left")
+        changes = compared.where(is_new | (F.col("first_seen_at") < F.col("known_since")))
+        written = self.deviations.write(changes, batch_id)
+        self._publish("alerts", written.where(is_new).drop("known_since"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.current().drop("is_correction")
+        return self.deviations.current()
 
 
 def full_harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ class FailureLog(PageStreamJob):
         return per_page.where(F.col("n_failures") > 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logged = self.pages.entries(before=batch_id)
+        logged = self.pages.current(before=batch_id)
         changed = self.pages.write(batch, batch_id)
         extend_failure_log(changed.join(logged, PAGE, "left_anti"), self.folder, batch_id)
 

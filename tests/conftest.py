@@ -18,6 +18,8 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        # Any join without a condition fails.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone whose clocks change during the made-up fetches: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from pagemill.sinks.change_log import ChangeLog
 from pagemill.sources.tables import read_table, stream_pages
 from pagemill.streaming import harvest, monitoring
 from tests.support import brute_force
@@ -67,7 +68,8 @@ def test_no_alert_is_raised_twice(spark, data_dir, feed, model):
     job = feed(harvest.StateAlerts, read_table(spark, data_dir, "bills"))
     expected = list(brute_force.stream_state_alerts(model))
     assert_same_rows(job.result(), expected)
-    assert_same_rows(job.raised().select("expediente", "estado"), [row[:2] for row in expected])
+    raised = spark.read.parquet(f"{job.folder}/alerts")
+    assert_same_rows(raised.select("expediente", "estado"), [row[:2] for row in expected])
 
 
 def test_the_full_harvest_stores_each_bill_once(spark, data_dir, feed, model, tmp_path):
@@ -87,4 +89,17 @@ def test_the_full_harvest_stores_each_bill_once(spark, data_dir, feed, model, tm
     failed = {fetch.page for fetch in model.fetches if fetch.failed and not fetch.keyword}
     assert logged_lines(spark, job) == sorted(f": {page_no}" for _, _, page_no in failed)
     keyless = [(c.fetch.fetch_id, c.position) for c in model.cards if not (c.key or c.keyword)]
-    assert_same_rows(job.rejects.current().select("fetch_id", "card_pos"), keyless)
+    rejects = spark.read.parquet(f"{job.folder}/rejects")
+    assert_same_rows(rejects.select("fetch_id", "card_pos").distinct(), keyless)
+
+
+def test_a_change_log_needs_only_its_last_span(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key bigint, value int", ("key",), batches_per_span=2)
+    for batch_id in [0, 1, 2, 2, 3, 4]:
+        log.write(
+            spark.range(batch_id, 5).selectExpr("id AS key", f"{batch_id} AS value"), batch_id
+        )
+    (tmp_path / "span=3" / "batch=5").mkdir(parents=True)
+    assert_same_rows(log.current(), [(n, n) for n in range(5)])
+    assert all("span=2" in file for file in log.current().inputFiles())
+    assert_same_rows(log.current(before=2), [(n, min(n, 1)) for n in range(5)])
