@@ -1,12 +1,14 @@
 """One local session for all tests, and a data folder of sample tables with awkward rows added."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pagemill.catalog import QUERIES
 from pagemill.schemas import TABLES
 from pagemill.session import build_session
 from tests.support.model import Model
@@ -17,6 +19,8 @@ from tests.support.odd_rows import ODD_ROWS
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tests are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Any join without a condition fails.
         "spark.sql.crossJoin.enabled": "false",
@@ -51,6 +55,21 @@ def model(data_dir):
     return Model(data_dir)
 
 
+@pytest.fixture(scope="session")
+def result_of(request, spark, data_dir):
+    """A query's columns and rows. Small queries mostly wait, so the selected ones run together."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    asking = (item for item in request.session.items if "result_of" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in asking]
+        results = {name: pool.submit(run, name) for name in names}
+    return lambda name: results[name].result()
+
+
 @pytest.fixture
 def make_table(spark):
     """Builds one of the declared tables from rows."""

@@ -3,7 +3,6 @@
 import duckdb
 import pytest
 
-from pagemill.catalog import QUERIES
 from pagemill.plain_sql import plain_sql, stated_queries
 from pagemill.schemas import TABLES
 from tests.support.brute_force import EXPECTED
@@ -19,14 +18,14 @@ def database(data_dir):
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_agrees_with_plain_sql(spark, data_dir, database, name):
-    result, expected = QUERIES[name](spark, data_dir), database.sql(plain_sql(name))
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+def test_agrees_with_plain_sql(result_of, database, name):
+    (columns, rows), expected = result_of(name), database.sql(plain_sql(name))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_agrees_with_brute_force(spark, data_dir, model, name):
-    expected = list(EXPECTED[name](model))
+def test_agrees_with_brute_force(result_of, model, name):
+    (_, rows), expected = result_of(name), list(EXPECTED[name](model))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(rows, expected)
