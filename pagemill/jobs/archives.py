@@ -49,7 +49,7 @@ def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     added = materialize(records.select("file_name", record_file_body().alias("body"), year))
     archives.write(added)
 
-    part = F.col("_metadata.file_name").alias("part")
+    part = F.input_file_name().alias("part")
     stages = {
         "n_before": before.select("anio", part),
         "n_added": added.select("anio"),

@@ -1,7 +1,6 @@
 """One local session for all tests, and a data folder of sample tables with awkward rows added."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pagemill.schemas import TABLES
 from pagemill.session import build_session
 from tests.support.model import Model
 from tests.support.odd_rows import ODD_ROWS
+from tests.support.parallel import precomputed
 
 
 @pytest.fixture(scope="session")
@@ -57,17 +57,14 @@ def model(data_dir):
 
 @pytest.fixture(scope="session")
 def result_of(request, spark, data_dir):
-    """A query's columns and rows. Small queries mostly wait, so the selected ones run together."""
+    """The columns and rows of each query that a selected test names."""
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
         return result.columns, result.collect()
 
     asking = (item for item in request.session.items if "result_of" in item.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
-        names = [item.callspec.params["name"] for item in asking]
-        results = {name: pool.submit(run, name) for name in names}
-    return lambda name: results[name].result()
+    return precomputed(run, [item.callspec.params["name"] for item in asking])
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ import pytest
 
 from pagemill.catalog import QUERIES
 from tests.support.model import Model, group, key_parts, to_date, year_of
+from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
 
 
@@ -17,9 +18,24 @@ def large(samples):
     return Model(str(samples / "sf0.1"))
 
 
-@pytest.fixture
-def run(spark):
-    return lambda name, data: QUERIES[name](spark, data.data_dir).collect()
+@pytest.fixture(scope="module")
+def rows_of(spark, model, large):
+    inputs = {
+        "signer_influence": model,
+        "approval_prediction": large,
+        "title_topics": large,
+        "signer_communities": model,
+        "signer_positions": model,
+        "approx_keyword_reach": model,
+        "approx_signer_reach": model,
+        "approx_report_delay_quantiles": large,
+        "approx_frequent_title_phrases": large,
+        "audit_sample": large,
+        "committee_prediction": model,
+        "keyword_suggestion": model,
+        "cosigner_recommendation": model,
+    }
+    return precomputed(lambda name: QUERIES[name](spark, inputs[name].data_dir).collect(), inputs)
 
 
 def words(text):
@@ -43,27 +59,27 @@ def keys_from(data, year):
     return sorted(key for key in data.bills if (year_of(key) or 0) >= year)
 
 
-def test_keyword_reach(run, model):
+def test_keyword_reach(rows_of, model):
     seen = defaultdict(list)
     for card in (card for card in model.cards if card.key):
         seen[card.keyword, card.fetch.month].append(card.key)
         seen[card.keyword, None].append(card.key)
-    rows = run("approx_keyword_reach", model)
+    rows = rows_of("approx_keyword_reach")
     assert_same_rows([row[:3] for row in rows], [(*at, len(keys)) for at, keys in seen.items()])
     for row in rows:
         assert row.approx_bills == pytest.approx(len(set(seen[row[:2]])), rel=0.05, abs=2)
 
 
-def test_signer_reach(run, model):
+def test_signer_reach(rows_of, model):
     names = signers_by_bill(model)
-    rows = run("approx_signer_reach", model)
+    rows = rows_of("approx_signer_reach")
     assert_same_rows([row[:2] for row in rows], [(n, len(b)) for n, b in model.bills_of.items()])
     for row in rows:
         met = set().union(*(names[key] for key in model.bills_of[row.firmante]))
         assert row.approx_partners == pytest.approx(len(met) - 1, rel=0.05, abs=2)
 
 
-def test_report_delay_quantiles(run, large):
+def test_report_delay_quantiles(rows_of, large):
     delays, steps = defaultdict(list), large.child_rows("bill_steps")
     for key, referrals in large.child_rows("bill_referrals").items():
         filed = key in large.bills and large.bills[key].filed_on
@@ -71,7 +87,7 @@ def test_report_delay_quantiles(run, large):
         if waits := [(day - filed).days for day in days if filed and day and day >= filed]:
             for committee in {row.comision for row in referrals.values()} - {None}:
                 delays[committee].append(min(waits))
-    rows = run("approx_report_delay_quantiles", large)
+    rows = rows_of("approx_report_delay_quantiles")
     assert {row.comision: row.n_bills for row in rows} == {c: len(d) for c, d in delays.items()}
     for committee, n, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -79,16 +95,16 @@ def test_report_delay_quantiles(run, large):
             assert min(abs(at - share * n) for at in places) <= 0.01 * n + 1
 
 
-def test_frequent_title_phrases(run, large):
+def test_frequent_title_phrases(rows_of, large):
     titles = [bill.titulo for bill in large.bills.values() if bill.titulo is not None]
     counts = Counter(" ".join(pair) for title in titles for pair in set(pairwise(words(title))))
-    reported, unit = dict(run("approx_frequent_title_phrases", large)), 0.001 * len(titles)
+    reported, unit = dict(rows_of("approx_frequent_title_phrases")), 0.001 * len(titles)
     assert {phrase for phrase, n in counts.items() if n >= 2 * unit} <= reported.keys()
     for phrase, estimate in reported.items():
         assert counts[phrase] >= unit and abs(estimate - counts[phrase]) <= unit
 
 
-def test_signer_influence(run, model):
+def test_signer_influence(rows_of, model):
     names = sorted(model.bills_of)
     weights, signed = np.zeros((len(names), len(names))), signers_by_bill(model)
     for key, lead in leads(model, "bill_signers", "firmante").items():
@@ -99,13 +115,13 @@ def test_signer_influence(run, model):
     limit = np.linalg.solve(
         np.eye(len(names)) - 0.85 * walk.T, np.full(len(names), 0.15 / len(names))
     )
-    rows = sorted(run("signer_influence", model))
+    rows = sorted(rows_of("signer_influence"))
     assert [row[:2] for row in rows] == list(zip(names, weights.sum(axis=0), strict=True))
     assert [row.influence for row in rows] == pytest.approx(limit, rel=0.01)
 
 
-def test_audit_sample(run, large):
-    rows, strata = run("audit_sample", large), group(large.bills, lambda key: key_parts(key)[1:])
+def test_audit_sample(rows_of, large):
+    rows, strata = rows_of("audit_sample"), group(large.bills, lambda key: key_parts(key)[1:])
     drawn, places = group(rows, lambda row: (row.exp_origin, row.anio)), []
     assert drawn.keys() == strata.keys()
     for stratum, own in drawn.items():
@@ -117,8 +133,8 @@ def test_audit_sample(run, large):
     assert np.mean(places) == pytest.approx(0.5, abs=0.03)
 
 
-def test_committee_prediction(run, model):
-    rows, actual = run("committee_prediction", model), leads(model, "bill_referrals", "comision")
+def test_committee_prediction(rows_of, model):
+    rows, actual = rows_of("committee_prediction"), leads(model, "bill_referrals", "comision")
     training = Counter(c for key, c in actual.items() if key in model.bills and year_of(key) < 2021)
     assert sorted(row[:2] for row in rows) == [(k, actual.get(k)) for k in keys_from(model, 2021)]
     assert all(row.predicted in training and 0 <= row.confidence <= 1 for row in rows)
@@ -126,8 +142,8 @@ def test_committee_prediction(run, model):
     assert sum(row.actual == row.predicted for row in rows) >= 3 * by_default > 0
 
 
-def test_keyword_suggestion(run, model):
-    rows = run("keyword_suggestion", model)
+def test_keyword_suggestion(rows_of, model):
+    rows = rows_of("keyword_suggestion")
     earlier = (bill for key, bill in model.bills.items() if (year_of(key) or 9999) < 2021)
     training = Counter(keyword for bill in earlier for keyword in bill.tags)
     expected = [(key, sorted(model.bills[key].tags)) for key in keys_from(model, 2021)]
@@ -138,8 +154,8 @@ def test_keyword_suggestion(run, model):
     assert sum(bool(set(row.suggested) & set(row.actual)) for row in rows) >= 2 * by_default > 0
 
 
-def test_approval_prediction(run, large):
-    rows = run("approval_prediction", large)
+def test_approval_prediction(rows_of, large):
+    rows = rows_of("approval_prediction")
     approved = {s.expediente for s in large.rows("bill_steps") if s.movimiento == "Aprobado"}
     assert sorted(row[:2] for row in rows) == [(k, k in approved) for k in keys_from(large, 2019)]
     mature = [row for row in rows if year_of(row.expediente) <= 2021]
@@ -151,8 +167,8 @@ def test_approval_prediction(run, large):
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.05)
 
 
-def test_title_topics(run, large):
-    rows = run("title_topics", large)
+def test_title_topics(rows_of, large):
+    rows = rows_of("title_topics")
     assert sorted(r.expediente for r in rows) == sorted(
         k for k, b in large.bills.items() if words(b.titulo)
     )
@@ -170,10 +186,10 @@ def test_title_topics(run, large):
     assert sum(map(commonest_committee, topics.values())) >= 1.5 * commonest_committee(rows)
 
 
-def test_cosigner_recommendation(run, model):
+def test_cosigner_recommendation(rows_of, model):
     past = {n: sum((year_of(k) or 9999) < 2023 for k in own) for n, own in model.bills_of.items()}
     busiest = sorted(filter(past.get, past), key=past.get, reverse=True)
-    offered = group(sorted(run("cosigner_recommendation", model)), lambda row: row.firmante)
+    offered = group(sorted(rows_of("cosigner_recommendation")), lambda row: row.firmante)
     assert offered.keys() == set(busiest)
     for name, own in offered.items():
         assert [row.rank for row in own] == list(range(1, 11))
@@ -189,8 +205,8 @@ def test_cosigner_recommendation(run, model):
     assert hits >= 2 * by_default > 0
 
 
-def test_signer_communities_fit_the_network_better_than_blocs(run, model):
-    rows = run("signer_communities", model)
+def test_signer_communities_fit_the_network_better_than_blocs(rows_of, model):
+    rows = rows_of("signer_communities")
     shared = {(a, b): len(x & y) for (a, x), (b, y) in combinations(model.bills_of.items(), 2)}
     ties = {pair: n for pair, n in shared.items() if n >= 2}
 
@@ -208,8 +224,8 @@ def test_signer_communities_fit_the_network_better_than_blocs(run, model):
     assert found > 1.3 * modularity({row.firmante: row.bloque for row in rows})
 
 
-def test_signer_positions_put_blocs_together(run, model):
-    rows = run("signer_positions", model)
+def test_signer_positions_put_blocs_together(rows_of, model):
+    rows = rows_of("signer_positions")
     assert sorted(row.firmante for row in rows) == sorted(model.bills_of)
     distances = defaultdict(list)
     for a, b in combinations((row for row in rows if row.n_bills >= 10), 2):

@@ -160,6 +160,11 @@ def test_archive_update_touches_only_years_that_gain(spark, make_table, pages, t
     assert_same_rows(rejects, [("1-D-2020.json", "unreadable_body")])
 
 
+def test_archives_can_start_from_a_harvest(pages, tmp_path):
+    expected = [(year, 0, 1, 1, True) for year in (2020, 2024)]
+    assert_same_rows(add_to_archives(pages(" "), str(tmp_path)), expected)
+
+
 def test_page_loads_add_only_what_is_new(spark, make_table, plan, pages, tmp_path):
     ingest_pages(pages(), plan[1], str(tmp_path))
     retry = make_table("result_pages", [fetch(3, page(), seconds=5), fetch(4, page(), page_no=2)])

@@ -6,33 +6,46 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagemill.sinks.change_log import ChangeLog
-from pagemill.sources.tables import read_table, stream_pages
+from pagemill.sources.tables import read_tables, stream_pages
 from pagemill.streaming import harvest, monitoring
 from tests.support import brute_force
+from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
 
 
-@pytest.fixture
-def feed(spark, data_dir, tmp_path):
-    """Runs a job over two overlapping deliveries of the shuffled pages, anew for each."""
+@pytest.fixture(scope="module")
+def fed(spark, data_dir, tmp_path_factory):
+    """Each job after two overlapping deliveries of the shuffled pages, started anew for each."""
     pages = pq.read_table(f"{data_dir}/result_pages.parquet")
     order = random.Random(6).sample(range(len(pages)), len(pages))
-    inbox, folder = tmp_path / "inbox", tmp_path / "job"
-    inbox.mkdir()
-
-    def run(job, *inputs):
-        half = len(order) // 2
-        for number, rows in enumerate([order[:half], order[half - 40 :]]):
+    deliveries = [order[: len(order) // 2], order[len(order) // 2 - 40 :]]
+    bills, files = read_tables(spark, data_dir, "bills", "record_files")
+    root = tmp_path_factory.mktemp("streams")
+    inputs = {
+        harvest.FullHarvest: [str(root / "store"), files],
+        monitoring.SearchProgress: [],
+        harvest.KeywordUpsert: [bills],
+        harvest.StateAlerts: [bills],
+        monitoring.FailureLog: [],
+        monitoring.FailureWindows: [],
+        monitoring.FetchSessions: [],
+        monitoring.RetryMatch: [],
+    }
+
+    def feed(job):
+        inbox, folder = root / job.__name__ / "inbox", root / job.__name__ / "job"
+        inbox.mkdir(parents=True)
+        for number, rows in enumerate(deliveries):
             pq.write_table(pages.take(rows), inbox / f"{number}.parquet")
-            job(spark, str(folder), *inputs).catch_up(stream_pages(spark, str(inbox)))
+            job(spark, str(folder), *inputs[job]).catch_up(stream_pages(spark, str(inbox)))
         # Without its commit mark, the last batch looks interrupted and Spark runs it again.
         for mark in ("1", ".1.crc"):
             (folder / "checkpoint" / "commits" / mark).unlink()
-        restarted = job(spark, str(folder), *inputs)
+        restarted = job(spark, str(folder), *inputs[job])
         restarted.catch_up(stream_pages(spark, str(inbox)))
         return restarted
 
-    return run
+    return precomputed(feed, inputs)
 
 
 def logged_lines(spark, job):
@@ -49,32 +62,31 @@ def logged_lines(spark, job):
         (monitoring.RetryMatch, brute_force.stream_retry_match),
     ],
 )
-def test_monitors_do_not_depend_on_arrival(feed, model, job, expected):
-    assert_same_rows(feed(job).result(), expected(model))
+def test_monitors_do_not_depend_on_arrival(fed, model, job, expected):
+    assert_same_rows(fed(job).result(), expected(model))
 
 
-def test_the_failure_log_has_each_page_once(spark, feed, model):
-    job, expected = feed(monitoring.FailureLog), list(brute_force.stream_failure_log(model))
+def test_the_failure_log_has_each_page_once(spark, fed, model):
+    job, expected = fed(monitoring.FailureLog), list(brute_force.stream_failure_log(model))
     assert_same_rows(job.result(), expected)
     assert logged_lines(spark, job) == sorted(row[-1] for row in expected)
 
 
-def test_keyword_upsert_does_not_depend_on_arrival(spark, data_dir, feed, model):
-    job = feed(harvest.KeywordUpsert, read_table(spark, data_dir, "bills"))
+def test_keyword_upsert_does_not_depend_on_arrival(fed, model):
+    job = fed(harvest.KeywordUpsert)
     assert_same_rows(job.result(), brute_force.stream_keyword_upsert(model))
 
 
-def test_no_alert_is_raised_twice(spark, data_dir, feed, model):
-    job = feed(harvest.StateAlerts, read_table(spark, data_dir, "bills"))
+def test_no_alert_is_raised_twice(spark, fed, model):
+    job = fed(harvest.StateAlerts)
     expected = list(brute_force.stream_state_alerts(model))
     assert_same_rows(job.result(), expected)
     raised = spark.read.parquet(f"{job.folder}/alerts")
     assert_same_rows(raised.select("expediente", "estado"), [row[:2] for row in expected])
 
 
-def test_the_full_harvest_stores_each_bill_once(spark, data_dir, feed, model, tmp_path):
-    files = read_table(spark, data_dir, "record_files")
-    job = feed(harvest.FullHarvest, str(tmp_path / "store"), files)
+def test_the_full_harvest_stores_each_bill_once(spark, fed, model):
+    job = fed(harvest.FullHarvest)
     records, sightings = job.result().collect(), brute_force.unfiled_sightings(model)
     assert sorted(record.expediente for record in records) == sorted(sightings)
     for record in records:
