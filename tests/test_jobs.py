@@ -106,6 +106,15 @@ def test_full_harvest_never_touches_a_stored_record(make_table, pages, tmp_path)
     assert lines(tmp_path / "failure_log", ".txt") == [": 2\n"]
 
 
+def test_leftovers_of_a_killed_write_are_not_stored_twice(pages, tmp_path):
+    # What a write leaves when it is killed after a task has finished but before the job commits.
+    leftover = tmp_path / "store/_temporary/0/task_202401010000_0001_m_000000/anio=2024"
+    leftover.mkdir(parents=True)
+    (leftover / "part-00000.json").write_text('{"expediente": "2-D-2024"}\n')
+    store = harvest_all(pages(" "), str(tmp_path / "store"), str(tmp_path))
+    assert_same_rows(store.read().select("expediente"), [("1-D-2020",), ("2-D-2024",)])
+
+
 def test_harvest_into_a_store_only_adds(plan, pages, store, tmp_path):
     harvest_keywords_into_store(*plan, pages(), store, str(tmp_path))
     (old, new), signers, _, steps = first = contents(store)
