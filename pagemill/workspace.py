@@ -58,11 +58,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, lets each reader prune columns, and gives
     the optimizer the true size of the rows when it chooses how to join them.
     """
-    spark = rows.sparkSession
-    scope = _SCOPE.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_table(rows, _table_folder(rows.sparkSession))
+
+
+def distill(spark: SparkSession, calculate: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a calculation of many steps, and keep nothing else of it.
+
+    Each step's shuffle files go as soon as its table is written, and the tables go at the end.
+    """
+    folder = _table_folder(spark)
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scratch_scope(spark), settings_scope(spark, cleanup):
+        return _write_table(calculate(), folder)
+
+
+@contextmanager
+def settings_scope(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session has not chosen itself."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -99,6 +119,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _table_folder(spark: SparkSession) -> str:
+    scope = _SCOPE.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
