@@ -60,10 +60,16 @@ def map_texts(rows: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
     return rows.mapInArrow(run, fields)
 
 
-def _run_in_slices(
-    kernel: Kernel, columns: list[pa.Array], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def text_slices(columns: list[pa.Array]) -> Iterator[tuple[pa.Array, ...]]:
+    """Cut columns, the first of them texts, into runs of rows with about `SLICE_BYTES` of text."""
     _, offsets = flat_bytes(columns[0])
     for start, end in pairwise(run_offsets(offsets[:-1] // SLICE_BYTES)):
         texts, *others = (column[start:end] for column in columns)
-        yield pa.record_batch(list(kernel(texts.cast(pa.string()), *others)), schema=schema)
+        yield texts.cast(pa.string()), *others
+
+
+def _run_in_slices(
+    kernel: Kernel, columns: list[pa.Array], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for arrays in text_slices(columns):
+        yield pa.record_batch(list(kernel(*arrays)), schema=schema)

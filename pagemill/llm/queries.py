@@ -1,14 +1,20 @@
 """Each corpus operator applied to the whole of its table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import whole_text
+from pagemill.llm.jaccard import JaccardJoin
+from pagemill.llm.language_id import learn_languages
+from pagemill.llm.merge_dropout import PieceModel, encode
 from pagemill.llm.packing import cut_pieces, pack
+from pagemill.llm.quality import QualityRules, measure_texts
+from pagemill.llm.shingles import Similarity
 from pagemill.llm.substring_dedup import find_repeats, remove_repeats
 from pagemill.llm.token_counts import TokenCountCache
 from pagemill.llm.tokenizer import Tokenizer, tokenizer_path
 from pagemill.llm.top_k import TopKSearch, quantize
+from pagemill.llm.toxicity import learn_toxicity
 from pagemill.llm.words import SPACE
 from pagemill.sources.tables import use_all_cores
 from pagemill.workspace import scratch_folder
@@ -22,6 +28,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from, as is one without an id."""
+    return F.zeroifnull(F.crc32(F.col("doc_id").cast("string")) % 5) == 0
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, counted through a cache that starts empty."""
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
@@ -57,3 +68,41 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return TopKSearch(k=10).search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces under merge-dropout, and whether they decode to its text."""
+    model = PieceModel(tokenizer_path("piece_bpe_32k.model"))
+    encoded = encode(read_documents(spark, data_dir), model)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "lossless")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    documents = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    scored = learn_toxicity(documents, labels).score(documents)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "n_hits")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    join = JaccardJoin(Similarity(shingle_words=3, percent=90))
+    return join.groups(read_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that have not seen the held-out ones."""
+    documents = read_documents(spark, data_dir)
+    identified = learn_languages(documents.where(~held_out())).identify(documents)
+    return identified.select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether the rules of its language and source keep it."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")
+    judged = QualityRules().judge(measure_texts(documents).drop("text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
