@@ -96,7 +96,7 @@ class JaccardJoin:
 
         postings = self._postings(texts.dropna().select("text"), seen["n"] or 0)
         neighbours = materialize(_neighbourhoods(postings).join(firsts.drop("digest"), "set_key"))
-        needed = texts.join(neighbours, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        needed = _one_row_each(texts, neighbours)
         arrays = map_texts(
             needed.select("text", "doc_id"), self.similarity.arrays, "doc_id long, shingles binary"
         )
@@ -155,8 +155,13 @@ class JaccardJoin:
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of the first document of every group. Rows without a `doc_id` are in none, and go."""
-    firsts = join.groups(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _one_row_each(documents, join.groups(documents).where("doc_id = component_id"))
+
+
+def _one_row_each(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listed documents. With the ids in a hash table, the other texts are never sorted."""
+    ids = listed.select("doc_id").hint("shuffle_hash")
+    return documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:

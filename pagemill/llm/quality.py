@@ -117,8 +117,9 @@ class QualityRules:
         """The rows of the documents that are kept. Only narrow rows are stored on the way."""
         identity = F.struct(F.xxhash64("doc_id"), F.xxhash64("text", "lang", "source"))
         narrow = documents.select("text", "lang", "source", identity.alias("identity"))
-        rejected = self.judge(measure_texts(narrow).drop("text")).where("NOT kept").select("identity")
-        rejected = materialize(rejected)
+        judged = self.judge(measure_texts(narrow).drop("text"))
+        # With the narrow side in a hash table, the texts stream past it without being sorted.
+        rejected = judged.where("NOT kept").select("identity").distinct().hint("shuffle_hash")
         return documents.join(rejected, identity == rejected["identity"], "left_anti")
 
     def thresholds(self, measured: DataFrame) -> DataFrame:
