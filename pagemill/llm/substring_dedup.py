@@ -68,7 +68,9 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     cut = "_cut" + "_" * max(map(len, documents.columns))
     in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = repeats.groupBy("doc_id").agg(in_order).select(F.struct("*").alias(cut))
-    marked = documents.join(spans, F.col("doc_id") == F.col(f"{cut}.doc_id"), "left")
+    # With the narrow side in a hash table, the texts stream past it without being sorted.
+    is_own = F.col("doc_id") == F.col(f"{cut}.doc_id")
+    marked = documents.join(spans.hint("shuffle_hash"), is_own, "left")
     remove = text_function(_remove_spans, "text string, n_words long, n_removed long")
     return with_fields(marked, remove(whole_text(), f"{cut}.spans", F.isnull("text"))).drop(cut)
 
@@ -82,7 +84,7 @@ def _seeds(texts: DataFrame, matcher: "_Matcher") -> DataFrame:
     )
     wanted = lookup(anchors, shared, "anchor").groupBy("doc_id")
     wanted = materialize(wanted.agg(F.collect_set(F.struct("anchor", "first_id")).alias("shared")))
-    seeded = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    seeded = texts.join(wanted.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
     return map_texts(seeded.select("text", "doc_id", "shared"), matcher.seeds, _SEED)
 
 
