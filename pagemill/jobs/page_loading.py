@@ -15,14 +15,16 @@ from pagemill.operators.fetches import (
     is_in,
     landed_outcomes,
     strip_keyword,
+    without_copies,
 )
+from pagemill.operators.joins import broadcast_if_few
 from pagemill.operators.ranking import last_per
 from pagemill.schemas import TABLES
 from pagemill.sinks.append_table import AppendTable
 from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sources.landing import read_landing_folder
 from pagemill.sources.tables import read_pages, read_table
-from pagemill.workspace import materialize, run_together, scratch_folder
+from pagemill.workspace import materialize, measure, run_together, scratch_folder
 
 
 def page_table(spark: SparkSession, table_dir: str) -> AppendTable:
@@ -53,16 +55,16 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, table_dir: str) -> DataFrame
 
     identity = [*PAGE, *FETCH_ORDER]
     good = fetches.where(is_in(GOOD)).select(identity).unionByName(loaded.read().select(identity))
-    current = last_per(good, PAGE, FETCH_ORDER).select("fetch_id", F.lit(True).alias("is_current"))
+    latest = last_per(good, PAGE, FETCH_ORDER).select("fetch_id", F.lit(True).alias("is_current"))
+    current = materialize(latest)
 
-    # Copies go first, within each task, so that a much-copied fetch is shuffled only once per task.
-    distinct = strip_keyword(pages).dropDuplicates(["fetch_id"])
-    bad = classify(pages).where(~is_in(GOOD)).dropDuplicates(["fetch_id"])
-    run_together(
-        spark,
-        lambda: loaded.write(distinct.join(loaded.lacking(current), "fetch_id")),
-        lambda: set_aside.add(bad),
-    )
+    def load(table: AppendTable, chosen: DataFrame) -> None:
+        lacking, seen = measure(table.lacking(chosen), n=F.count("*"))
+        table.write(distinct.join(broadcast_if_few(lacking, seen["n"]), "fetch_id"))
+
+    distinct = strip_keyword(without_copies(pages))
+    bad = fetches.where(~is_in(GOOD)).select("fetch_id", "state")
+    run_together(spark, lambda: load(loaded, current), lambda: load(set_aside, bad))
     findings = ["n_copies", "state", "stated_total", "url_page", "known_run", "is_current"]
     return (
         fetches.withColumn("url_page", page.page_of_url(F.col("url")))

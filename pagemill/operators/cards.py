@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pagemill.functions import card, page
 from pagemill.functions.binding import once
 from pagemill.operators.fetches import FETCH_ORDER, PAGE, classify, is_in
+from pagemill.operators.joins import broadcast_if_few
 from pagemill.operators.ranking import first_per, last_per
 from pagemill.sources.tables import use_all_cores
-from pagemill.workspace import materialize
+from pagemill.workspace import materialize, measure
 
 CARD = ["fetch_id", "card_pos"]
 CARD_ORDER = [*FETCH_ORDER, "card_pos"]
@@ -63,6 +64,15 @@ def tag_cards(cards: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -
     return tagged.select(*keys, "keywords", "n_cards", "first.*")
 
 
+def add_card_html(cards: DataFrame, pages: DataFrame) -> DataFrame:
+    """Fetch the `card_html` of a few identified cards. Only their pages are cut again."""
+    wanted, seen = measure(cards, n=F.count("*"))
+    places = broadcast_if_few(wanted.select(CARD), seen["n"])
+    holding = pages.join(places, "fetch_id", "left_semi")
+    cut = holding.select("fetch_id", F.posexplode(page.cards()).alias("card_pos", "card_html"))
+    return cut.join(places, CARD, "left_semi").dropDuplicates(CARD).join(wanted, CARD)
+
+
 class Findings(NamedTuple):
     """What a set of pages holds."""
 

@@ -12,6 +12,8 @@ from pagemill.functions import page
 from pagemill.functions.binding import once
 from pagemill.functions.page import BROKEN, FAILED, GOOD
 from pagemill.functions.text import strip
+from pagemill.operators.joins import MAX_BROADCAST_ROWS
+from pagemill.workspace import measure
 
 SEARCH = ["run_id", "keyword"]
 PAGE = [*SEARCH, "page_no"]
@@ -38,6 +40,20 @@ def empty_searches(pages: DataFrame) -> DataFrame:
     return pages.where(strip("keyword") == "")
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """One landed row per fetch.
+
+    A scan of the ids finds the copied fetches, and only their HTML is shuffled. If they are too
+    many to tell every task about, all rows are.
+    """
+    ids = pages.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
+    copied, seen = measure(ids, n=F.count("*"))
+    if seen["n"] > MAX_BROADCAST_ROWS:
+        return pages.dropDuplicates(["fetch_id"])
+    repeated = pages.join(F.broadcast(copied), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return pages.join(F.broadcast(copied), "fetch_id", "left_anti").unionByName(repeated)
+
+
 def classify(pages: DataFrame) -> DataFrame:
     """Strip the keyword and add the fetch's `state`."""
     return strip_keyword(pages).withColumn("state", once(page.state()))
@@ -49,12 +65,17 @@ def landed_outcomes(pages: DataFrame) -> DataFrame:
     return classify(pages).select(*PAGE, *FETCH_ORDER, "url", "state", total.alias("stated_total"))
 
 
+def landed_states(pages: DataFrame) -> DataFrame:
+    """Each landed row's identity and `state`."""
+    return classify(pages).select(*PAGE, *FETCH_ORDER, "state")
+
+
 def fetch_states(pages: DataFrame) -> DataFrame:
-    """One narrow row per fetch, with its `state`. Works on a stream too.
+    """One narrow row per fetch, with its `state`.
 
     Copies are dropped after the HTML is read, so that the HTML is never shuffled.
     """
-    return classify(pages).select(*PAGE, *FETCH_ORDER, "state").dropDuplicates(["fetch_id"])
+    return landed_states(pages).distinct()
 
 
 def state_counts() -> list[Column]:

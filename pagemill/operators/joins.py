@@ -1,8 +1,11 @@
-"""Joining rows to per-key facts when one key may hold a large share of the rows."""
+"""Joining rows to per-key facts when the rows are wide, or one key holds a large share of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many rows of two or three numbers make a hash table of a few hundred MB.
+MAX_BROADCAST_ROWS = 5_000_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join `facts`, which has few rows per key, so that a hot key is split over many tasks.
@@ -15,3 +18,8 @@ def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") ->
     key = F.struct(*keys)
     keyed = facts.select(key.alias("_key"), *(name for name in facts.columns if name not in keys))
     return rows.join(keyed, key == F.col("_key"), how).drop("_key")
+
+
+def broadcast_if_few(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Have narrow rows sent to every task if they are few, so that the other side stays put."""
+    return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow

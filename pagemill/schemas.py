@@ -36,12 +36,13 @@ STORED_CHILDREN = ("bill_signers", "bill_referrals", "bill_steps")
 PAGE_KEY = "run_id bigint, keyword string, page_no int"
 
 # A bill as read from one card, with the sighting it came from. Child rows map header to cell, so
-# a column that the site adds is kept.
+# a column that the site adds is kept. `other_cells` keeps what a record file has beyond all that.
+OTHER_CELLS = "array<struct<ord:int,column_name:string,cell:string>>"
 RECORD = f"""
     expediente string, keywords array<string>, tipo string, titulo string, link string,
     sumario string, meta {_META},
     firmantes {_CHILD_ROWS}, giros {_CHILD_ROWS}, tramites {_CHILD_ROWS},
-    fetched_at timestamp_ntz, fetch_id bigint, card_pos int, anio int
+    other_cells {OTHER_CELLS}, fetched_at timestamp_ntz, fetch_id bigint, card_pos int, anio int
 """
 
 # A stored bill with all its child rows.

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,9 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _SCOPE.reset(outer)
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _free(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,15 +85,30 @@ def settings_scope(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 
 def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize` the rows, and take some aggregates over them in the same pass."""
-    observation = Observation()
-    named = (value.alias(name) for name, value in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return _write_measured(rows, _table_folder(rows.sparkSession), aggregates)
+
+
+class Relay:
+    """Materializes the successive states of a loop, and frees all but the last `keep` of them."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[str] = []
+
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """`measure` the next state, which may be computed from those that are still kept."""
+        self._folders.append(_table_folder(rows.sparkSession))
+        measured = _write_measured(rows, self._folders[-1], aggregates)
+        if len(self._folders) > self._keep:
+            _free(rows.sparkSession, self._folders.pop(0))
+        return measured
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in started]
 
 
@@ -113,6 +126,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_status(spark: SparkSession, address: str) -> tuple[str, int]:
+    """The path of the file at a URI, and the millisecond of its last change."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(address))
+    status = file_system.getFileStatus(location)
+    return status.getPath().toString(), status.getModificationTime()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
     file_system, location = _locate(spark, path)
@@ -129,6 +149,21 @@ def _write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _locate(spark: SparkSession, path: str):
+def _write_measured(rows: DataFrame, folder: str, aggregates: dict) -> tuple[DataFrame, dict]:
+    if not aggregates:
+        return _write_table(rows, folder), {}
+    observation = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return _write_table(rows.observe(observation, *named), folder), observation.get
+
+
+def _free(spark: SparkSession, scratch: str) -> None:
+    """Remove a folder that this module has made in this run."""
+    file_system, path = _locate(spark, scratch)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
+def _locate(spark: SparkSession, path):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
