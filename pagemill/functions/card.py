@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions import html_tables, markup
+from pagemill.functions import html_tables, markup, tags
 from pagemill.functions.binding import let
 from pagemill.functions.keys import find_key
 from pagemill.functions.labels import label as label_value
@@ -61,13 +61,13 @@ _SUMMARY_ID = r"sumario[\p{L}\p{N}_]"
 @cache
 def metadata_spans() -> Column:
     """The inner HTML of each span in the metadata block; null without the block."""
-    return markup.all_inner(_metadata(), markup.tag("span"))
+    return markup.all_inner(_metadata(), tags.tag("span"))
 
 
 @cache
 def key_text() -> Column:
     """The stripped text of the second metadata span, where the key belongs."""
-    return strip(markup.text_of(markup.first_inner(_metadata(), markup.tag("span"), skip=1)))
+    return strip(markup.text_of(markup.first_inner(_metadata(), tags.tag("span"), skip=1)))
 
 
 @cache
@@ -79,26 +79,26 @@ def key() -> Column:
 @cache
 def bill_type() -> Column:
     """The text of the card's heading; null if it mixes text and markup."""
-    return markup.sole_text(markup.first_inner("card_html", markup.tag("h4")))
+    return markup.sole_text(markup.first_inner("card_html", tags.tag("h4")))
 
 
 @cache
 def title() -> Column:
     """The bill's title; null if it mixes text and markup."""
-    return markup.sole_text(markup.first_inner("card_html", markup.has_class(_TITLE_CLASS)))
+    return markup.sole_text(markup.first_inner("card_html", tags.has_class(_TITLE_CLASS)))
 
 
 @cache
 def link() -> Column:
     """Where the card's first button leads."""
-    button = markup.first_start_tag("card_html", markup.class_is(_LINK_CLASSES))
+    button = markup.first_start_tag("card_html", tags.class_is(_LINK_CLASSES))
     return markup.attribute(button, _LINK_ATTRIBUTE)
 
 
 @cache
 def summary() -> Column:
     """The stripped first text of the summary block."""
-    block = markup.first_inner("card_html", markup.id_matches(_SUMMARY_ID))
+    block = markup.first_inner("card_html", tags.id_matches(_SUMMARY_ID))
     return strip_to_null(markup.sole_text(F.get(markup.child_nodes(block), 0)))
 
 
@@ -137,23 +137,22 @@ def label(name: str) -> Column:
 @cache
 def table_html(table: ChildTable) -> Column:
     """The inner HTML of a child table; null when the card does not show it."""
-    classes = markup.class_is(f"{table.css_class} {_TABLE_STYLE}")
-    return markup.first_inner("card_html", markup.both(markup.tag("table"), classes))
+    classes = tags.class_is(f"{table.css_class} {_TABLE_STYLE}")
+    return markup.first_inner("card_html", tags.both(tags.tag("table"), classes))
 
 
-def table_rows(table: ChildTable) -> Column:
-    """A child table's rows, each a map from header to cell text; empty without the table."""
-    return read_rows(table_html(table))
+def all_table_html() -> Column:
+    """`table_html` of every child table, in the order of `CHILD_TABLES`."""
+    return F.array(*map(table_html, CHILD_TABLES))
 
 
-def all_table_rows() -> Column:
-    """`table_rows` of every child table, in the order of `CHILD_TABLES`, as one expression."""
-    grids = (html_tables.read_table(table_html(table)) for table in CHILD_TABLES)
-    return F.transform(F.array(*grids), by_header)
+def read_grids(tables: str) -> Column:
+    """The grid of each table in a column that holds `all_table_html`."""
+    return F.array(*(html_tables.read_table(F.get(tables, at)) for at in range(len(CHILD_TABLES))))
 
 
-def read_rows(html: Column | str) -> Column:
-    """The rows in a table's inner HTML, each a map from header to cell text."""
+def read_rows(html: str) -> Column:
+    """The rows in a column of tables' inner HTML, each a map from header to cell text."""
     return let(html_tables.read_table(html), by_header)
 
 
@@ -173,4 +172,4 @@ def by_header(grid: Column) -> Column:
 
 
 def _metadata() -> Column:
-    return markup.first_inner("card_html", markup.has_class(_METADATA_CLASS))
+    return markup.first_inner("card_html", tags.has_class(_METADATA_CLASS))

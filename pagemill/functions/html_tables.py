@@ -1,7 +1,8 @@
 """HTML tables as grids of cell texts, laid out the way a browser does.
 
 Omitted end tags are implied, captions are not rows, a nested table is just text of its cell, and a
-spanning cell fills every position that it covers.
+spanning cell fills every position that it covers. The head comes first and the foot last, wherever
+they are written.
 
 This is the one step of the extraction that runs in Python: placing cells takes state from row to
 row, which array expressions do several times more slowly. Spark finds the table first, so only the
@@ -27,6 +28,7 @@ _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
 
 _SECTIONS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
+_PLACES = {"thead": -1, "tfoot": 1}
 _TAG = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>",
@@ -64,7 +66,7 @@ def _read(html: str) -> dict:
 
 def _cut(html: str) -> list:
     """Sections of rows of cells; a cell is its tag name, its attributes and its pieces of text."""
-    sections, row, pieces, depth = [[]], None, None, 0
+    sections, places, row, pieces, depth = [[]], [0], None, None, 0
     parts = _TAG.split(html)
     for is_end, name, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4], parts[4::4]):
         name = name and name.lower()
@@ -80,11 +82,12 @@ def _cut(html: str) -> list:
             row = pieces = None
             if name != "tr":
                 sections.append([])
+                places.append(0 if is_end else _PLACES.get(name, 0))
             elif not is_end:
                 sections[-1].append(row := [])
         if text and pieces is not None:
             pieces.append(unescape(text))
-    return sections
+    return [sections[number] for number in sorted(range(len(places)), key=places.__getitem__)]
 
 
 def _lay_out(rows: list) -> list:

@@ -1,112 +1,37 @@
-"""Selecting elements and text from HTML with Spark's regular-expression functions.
+"""Selecting elements and text from HTML, with the selectors of `tags`.
 
 Each field of a page is an ordinary column expression, so the HTML never leaves the JVM and a query
-pays only for the fields it selects. The patterns step over the markup tag by tag: what stands
-inside a comment, a script or a quoted attribute is never taken for a tag. Their loops are
-possessive, so matching neither backtracks nor overflows the stack on a long page.
-
-A *selector* is a pattern that matches a start tag just after its `<`.
+pays only for the fields it selects.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagemill.functions.binding import let
 from pagemill.functions.entities import decode_entities
+from pagemill.functions.nesting import PLAIN_CONTENT, START_TAG, START_TAG_GROUPS, locate
+from pagemill.functions.tags import COMMENT, TAG_REST, TEXT, VOID, tag, up_to, up_to_attribute
 from pagemill.functions.text import all_matches, first_match
 
-# How many levels deep an element may hold others of its own name, such as a div within divs.
-MAX_NESTING = 32
-
-# HTML elements that have no content and no end tag.
-_VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-# HTML elements whose start or end tag closes an open paragraph.
-_BLOCK = (
-    "address|article|aside|blockquote|div|dl|fieldset|footer|form|h[1-6]|header|hr|li|main|nav|"
-    "ol|p|pre|section|table|td|th|tr|ul"
-)
-
-_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
-_NAME = r"[A-Za-z][^\s/>]*+"
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*"
-_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))|[!?][^>]*>"
-_SCRIPT = r"(?i:s(?:cript[\s>].*?</script|tyle[\s>].*?</style))\s*>"
-_TEXT = r"(?:[^<]+|<(?![A-Za-z/!?]))++"
-
-# The remainder of a tag, through its closing `>`.
-TAG_REST = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>"
-# What follows a `<` and may hide further `<` that start no tag.
-TOKEN = rf"(?>/|{_SCRIPT}|[A-Za-z]{TAG_REST}|{_COMMENT}|)"
-
-
-def tag(names: str) -> str:
-    """Selector for the elements with one of the `|`-separated tag names, in any case."""
-    return rf"(?i:{names})(?=[\s/>])"
-
-
-def has_class(name: str) -> str:
-    """Selector for the elements that have `name` among their classes."""
-    word = re.escape(name)
-    among = "|".join(rf"{quote}(?:[^{quote}]*\s)??{word}[\s{quote}]" for quote in "\"'")
-    return rf"{_up_to_attribute('class')}\s*=\s*(?:{among}|{word}[\s>])"
-
-
-def class_is(classes: str) -> str:
-    """Selector for the elements whose class attribute is exactly the blank-separated `classes`."""
-    value = re.escape(classes)
-    return rf"""{_up_to_attribute("class")}\s*=\s*(?:"{value}"|'{value}')"""
-
-
-def id_matches(pattern: str) -> str:
-    """Selector for the elements whose id starts with a match of the pattern."""
-    return rf"""{_up_to_attribute("id")}\s*=\s*["']?(?:{pattern})"""
-
-
-def id_is(value: str) -> str:
-    """Selector for the element with this id."""
-    return id_matches(rf"""{re.escape(value)}["'\s>]""")
-
-
-def both(selector: str, other: str) -> str:
-    """Selector for the elements that two selectors agree on."""
-    return f"(?={selector}){other}"
-
-
-def up_to(stop: str, token: str = TOKEN) -> str:
-    """Pattern for everything before the first tag that `stop` matches after its `<`."""
-    return rf"(?>[^<]*)(?:<(?!{stop}){token}[^<]*)*+"
-
-
-def balanced(name: str) -> str:
-    """Pattern for the content of an element called `name`: everything before its own end tag."""
-    own = tag(name)
-    content = up_to(f"/{own}")
-    for _ in range(MAX_NESTING):
-        content = up_to(f"/{own}", token=rf"(?>(?!{own}){TOKEN}|{TAG_REST}{content}<?)")
-    return content
-
-
-def _up_to_attribute(name: str) -> str:
-    wanted = rf"(?i:{name})(?=[\s/>=])"
-    return rf"{_NAME}[\s/]++(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
-
-
-# The empty groups `void` and `p` note the kind of element; that decides where its content ends.
-_START_TAG = rf"<(?>(?={tag(_VOID)})(?<void>)|(?={tag('p')})(?<p>)|)(?<name>{_NAME}){TAG_REST}"
-_OWN_NAME = r"\k<name>"
-_CONTENT = rf"((?>\k<void>|\k<p>{up_to('/?' + tag(_BLOCK))}|{balanced(_OWN_NAME)}))"
-_CONTENT_GROUP = 4
-_NODE = rf"(?>{_TEXT}|<(?:{_COMMENT})|{_START_TAG}{_CONTENT}(?:</{tag(_OWN_NAME)}[^>]*>)?)"
+# Content that is not plain is matched to the end of the text, which no closed element reaches.
+_CONTENT = rf"({PLAIN_CONTENT}|.*)"
+_CONTENT_GROUP = START_TAG_GROUPS + 1
 _END_TAGS = r"(?:</[^>]*>)*+"
 
 
 def first_inner(html: Column | str, selector: str, skip: int = 0) -> Column:
     """The inner HTML, as written, of the first selected element after `skip` others; else null."""
     found = up_to(selector)
-    pattern = rf"(?s)\A{f'{found}<{TAG_REST}' * skip}{found}{_START_TAG}{_CONTENT}"
-    return first_match(html, pattern, _CONTENT_GROUP)
+    pattern = rf"(?s)\A{f'{found}<{TAG_REST}' * skip}{found}{START_TAG}{_CONTENT}"
+
+    def select(text: Column) -> Column:
+        walked = F.get(locate(text, selector, nested=True, with_start_tag=False), skip)
+        matched = first_match(text, pattern, _CONTENT_GROUP)
+        return let(matched, lambda inner: F.when(text.endswith(inner), walked).otherwise(inner))
+
+    return _bound(html, select)
 
 
 def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
@@ -116,12 +41,18 @@ def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
     work when the selected elements make up most of the text.
     """
     content = f"(?={_CONTENT})" if nested else _CONTENT
-    return all_matches(html, rf"(?s)\G{up_to(selector)}{_START_TAG}{content}", _CONTENT_GROUP)
+    return _select_all(html, selector, START_TAG + content, nested, with_start_tag=False)
 
 
 def outermost(html: Column | str, selector: str) -> Column:
     """Each selected element that lies in no other, from its start tag to the end of its content."""
-    return all_matches(html, rf"(?s)\G{up_to(selector)}({_START_TAG}{_CONTENT})", 1)
+    element = f"({START_TAG}{_CONTENT})"
+    return _select_all(html, selector, element, nested=False, with_start_tag=True)
+
+
+def without_start_tag(element: Column | str) -> Column:
+    """The inner HTML of an element as `outermost` gives it."""
+    return F.regexp_replace(element, rf"\A<{TAG_REST}", "")
 
 
 def first_start_tag(html: Column | str, selector: str) -> Column:
@@ -130,18 +61,24 @@ def first_start_tag(html: Column | str, selector: str) -> Column:
 
 
 def child_nodes(html: Column | str) -> Column:
-    """The top-level elements, texts and comments of a fragment, each with its own markup."""
-    return all_matches(html, rf"(?s)\G{_END_TAGS}({_NODE})", 1)
+    """The top-level elements, texts and comments of a fragment, each to the end of its content."""
+    node = rf"(?>{TEXT}|<(?:{COMMENT})|{START_TAG}{PLAIN_CONTENT})"
+
+    def select(text: Column) -> Column:
+        walked = locate(text, None, nested=False, with_start_tag=True)
+        matched = all_matches(text, rf"(?s)\G{_END_TAGS}(?:({node})|.+)", 1)
+        return let(matched, lambda own: F.when(F.array_contains(own, ""), walked).otherwise(own))
+
+    return _bound(html, select)
 
 
 def descend(fragments: Column, names: Sequence[str]) -> Column:
     """The inner HTML of the elements reached from the fragments by a path of child tag names."""
-    element = rf"(?s)\G{up_to('[A-Za-z]')}({_START_TAG}{_CONTENT})"
 
     def step(parents: Column, name: Column) -> Column:
-        children = F.flatten(F.transform(parents, lambda html: all_matches(html, element, 1)))
+        children = F.flatten(F.transform(parents, lambda html: outermost(html, "[A-Za-z]")))
         named = F.filter(children, lambda child: F.regexp_like(child, name))
-        return F.transform(named, lambda child: F.regexp_replace(child, rf"\A<{TAG_REST}", ""))
+        return F.transform(named, without_start_tag)
 
     path = F.lit([rf"\A<{tag(name)}" for name in names])
     return F.aggregate(path, fragments, step)
@@ -150,7 +87,7 @@ def descend(fragments: Column, names: Sequence[str]) -> Column:
 def raw_attribute(element: Column | str, name: str) -> Column:
     """The value, as written, of the element's first attribute whose name matches the pattern."""
     value = r"""((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return first_match(element, rf"""\A<{_up_to_attribute(name)}(?:\s*=\s*["']?{value})?""", 1)
+    return first_match(element, rf"""\A<{up_to_attribute(name)}(?:\s*=\s*["']?{value})?""", 1)
 
 
 def attribute(element: Column | str, name: str) -> Column:
@@ -160,10 +97,36 @@ def attribute(element: Column | str, name: str) -> Column:
 
 def text_of(html: Column | str) -> Column:
     """All character data of a fragment, decoded."""
-    return decode_entities(F.regexp_replace(html, rf"(?s)<(?:/?[A-Za-z]{TAG_REST}|{_COMMENT})", ""))
+    return decode_entities(F.regexp_replace(html, rf"(?s)<(?:/?[A-Za-z]{TAG_REST}|{COMMENT})", ""))
 
 
 def sole_text(html: Column | str) -> Column:
-    """The decoded text of a fragment that is one text, bare or wrapped in elements; else null."""
-    wrappers = rf"{_END_TAGS}(?:<(?!{tag(_VOID)})[A-Za-z]{TAG_REST})*+"
-    return decode_entities(first_match(html, rf"\A{wrappers}({_TEXT}){_END_TAGS}\z", 1))
+    """The decoded text of a fragment that is one text, bare or wrapped in elements; else null.
+
+    End tags within a bare text close nothing, and so do not divide it.
+    """
+    wrappers = rf"{_END_TAGS}(?:<(?!{tag(VOID)})[A-Za-z]{TAG_REST}(?<wrapped>))*+"
+    text = rf"{TEXT}(?:(?!\k<wrapped>){_END_TAGS}{TEXT})*+"
+    return text_of(first_match(html, rf"\A{wrappers}({text}){_END_TAGS}\z", 2))
+
+
+def _select_all(
+    html: Column | str, selector: str, element: str, nested: bool, with_start_tag: bool
+) -> Column:
+    pattern = rf"(?s)\G{up_to(selector)}{element}"
+
+    def select(text: Column) -> Column:
+        walked = locate(text, selector, nested, with_start_tag)
+
+        def if_plain(matched: Column) -> Column:
+            runs_on = F.exists(matched, lambda markup: text.endswith(markup))
+            return F.when(runs_on, walked).otherwise(matched)
+
+        return let(all_matches(text, pattern, 1 if with_start_tag else _CONTENT_GROUP), if_plain)
+
+    return _bound(html, select)
+
+
+def _bound(html: Column | str, select: Callable[[Column], Column]) -> Column:
+    """Apply a function that mentions its argument several times, computing that only once."""
+    return select(F.col(html)) if isinstance(html, str) else let(html, select)

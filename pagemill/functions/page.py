@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions import markup
+from pagemill.functions import markup, tags
 from pagemill.functions.binding import let
 from pagemill.functions.text import first_match, is_blank, parse_integer, strip
 
@@ -38,14 +38,14 @@ def state() -> Column:
 @cache
 def stated_total() -> Column:
     """The number of pages that the paginator announces; 1 without a readable one."""
-    paginator = markup.text_of(markup.first_inner("html", markup.has_class(_PAGINATOR_CLASS)))
+    paginator = markup.text_of(markup.first_inner("html", tags.has_class(_PAGINATOR_CLASS)))
     return F.coalesce(parse_integer(first_match(paginator, _PAGINATOR_TEXT, 1)), F.lit(1))
 
 
 @cache
 def cards() -> Column:
     """The inner HTML of every bill card on the page, in document order."""
-    card = markup.has_class(_CARD_CLASS)
+    card = tags.has_class(_CARD_CLASS)
 
     def with_nested(outermost: Column) -> Column:
         may_nest = F.exists(outermost, lambda html: html.contains(_CARD_CLASS))
@@ -68,7 +68,7 @@ def page_of_url(url: Column) -> Column:
 
 def _banner() -> Column:
     """The stripped text of the first heading two divs below the content element."""
-    content = markup.all_inner("html", markup.id_is(_CONTENT_ID), nested=False)
+    content = markup.all_inner("html", tags.id_is(_CONTENT_ID), nested=False)
     return strip(markup.text_of(F.get(markup.descend(content, ("div", "div", "h4")), 0)))
 
 
@@ -77,6 +77,6 @@ def _may_show_banner() -> Column:
 
     It holds if some heading's text starts with the banner's first letter or with an entity.
     """
-    padding = rf"(?:(?U:\s)|</(?!{markup.tag('h4')})[^>]*>|<(?!/){markup.TOKEN})*+"
-    heading = f"[hH]4{markup.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]"
-    return F.col("html").rlike(rf"(?s)\A{markup.up_to(heading, token='')}<")
+    padding = rf"(?:(?U:\s)|</(?!{tags.tag('h4')})[^>]*>|<(?!/){tags.TOKEN})*+"
+    heading = f"[hH]4{tags.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]"
+    return F.col("html").rlike(rf"(?s)\A{tags.up_to(heading, token='')}<")

@@ -7,6 +7,7 @@ from pagemill.functions import card
 from pagemill.functions.binding import once
 from pagemill.functions.card import CHILD_TABLES, ChildTable
 from pagemill.functions.keys import key_year
+from pagemill.schemas import OTHER_CELLS
 
 
 def parse_records(cards: DataFrame) -> DataFrame:
@@ -22,9 +23,12 @@ def parse_records(cards: DataFrame) -> DataFrame:
         "sumario": card.summary(),
         "meta": card.labels(),
         **{table.column: tables[number] for number, table in enumerate(CHILD_TABLES)},
+        "other_cells": F.array().cast(OTHER_CELLS),
         "anio": key_year(),
     }
-    with_tables = cards.withColumn("_tables", once(card.all_table_rows()))
+    rows = F.transform(card.read_grids("_tables"), card.by_header)
+    shown = cards.withColumn("_tables", once(card.all_table_html()))
+    with_tables = shown.withColumn("_tables", once(rows))
     return with_tables.withColumns(fields).drop("card_html", "_tables")
 
 
@@ -45,11 +49,11 @@ def summarise_records(records: DataFrame) -> DataFrame:
     )
 
 
-def as_bills(records: DataFrame) -> DataFrame:
-    """Records as rows of the `bills` table, stored as of the time their card was fetched."""
+def as_bills(records: DataFrame, as_of: str = "fetched_at") -> DataFrame:
+    """Records as rows of the `bills` table, by default stored as of the fetch of their card."""
     return records.select(
         "expediente",
-        F.col("fetched_at").alias("stored_at"),
+        F.col(as_of).alias("stored_at"),
         "tipo",
         "titulo",
         "meta",
@@ -59,6 +63,11 @@ def as_bills(records: DataFrame) -> DataFrame:
     )
 
 
+def as_child_tables(records: DataFrame) -> list[DataFrame]:
+    """The records' signers, referrals and steps as rows of the stored child tables."""
+    return [explode_child_rows(records, table, table.column) for table in CHILD_TABLES]
+
+
 def explode_child_rows(
     bills: DataFrame, table: ChildTable, rows: Column | str, *keep: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card, html_tables, labels, markup
+from pagemill.functions import card, html_tables, labels, markup, tags
 from pagemill.functions.binding import once
 from pagemill.functions.card import REFERRALS, SIGNERS, STEPS, ChildTable
 from pagemill.functions.keys import key_number, key_origin
@@ -18,7 +18,7 @@ from pagemill.operators.cards import (
     latest_cards,
     tag_cards,
 )
-from pagemill.operators.fetches import PAGE, keyword_searches
+from pagemill.operators.fetches import PAGE, keyword_searches, without_copies
 from pagemill.operators.ranking import last_per
 from pagemill.operators.records import explode_child_rows, parse_records
 from pagemill.operators.sequences import GroupOrder
@@ -27,8 +27,7 @@ from pagemill.sources.tables import read_pages
 
 def list_cards(pages: DataFrame) -> DataFrame:
     """Every card of every good fetch, with its key and its inner HTML exactly as landed."""
-    cards = cut_cards(pages)
-    return distinct_cards(cards, *PAGE, "expediente", "card_html")
+    return cut_cards(without_copies(pages)).select(*CARD, *PAGE, "expediente", "card_html")
 
 
 def tag_by_run(pages: DataFrame) -> DataFrame:
@@ -101,7 +100,8 @@ def latest_signers(pages: DataFrame) -> DataFrame:
 
 def fullest_steps(pages: DataFrame) -> DataFrame:
     """Each bill's fullest procedure history: the longest step table seen, the latest on a tie."""
-    tables = _shown_tables(pages, STEPS)
+    # A bill's step table rarely changes, so each distinct version of it is read only once.
+    tables = last_per(_shown_tables(pages, STEPS), ["expediente", "table_html"], CARD_ORDER)
     grids = tables.withColumn("grid", html_tables.read_table("table_html"))
     fullest = last_per(grids, ["expediente"], [F.size("grid.rows"), *CARD_ORDER])
     steps = explode_child_rows(fullest, STEPS, card.by_header(F.col("grid")), "fetch_id")
@@ -119,19 +119,29 @@ def fullest_steps(pages: DataFrame) -> DataFrame:
 
 def track_referrals(pages: DataFrame) -> DataFrame:
     """Every lower-chamber committee that a bill was seen referred to, and when that showed."""
-    committees = F.transform(card.table_rows(REFERRALS), lambda row: REFERRALS.pick_fields(row)[0])
-    cards = keyed_cards(pages)
-    listings = distinct_cards(cards, "expediente", "fetched_at", committees.alias("listed"))
+    versions = (
+        _shown_tables(pages, REFERRALS)
+        .distinct()
+        .groupBy("expediente", "table_html")
+        .agg(
+            F.min("fetched_at").alias("first"),
+            F.max(F.struct(*CARD_ORDER)).alias("last"),
+            F.count("*").alias("n"),
+        )
+    )
+    rows = card.read_rows("table_html")
+    committees = F.transform(rows, lambda row: REFERRALS.pick_fields(row)[0])
+    listings = versions.withColumn("listed", once(committees))
     referrals = listings.withColumn("comision", F.explode(F.array_distinct("listed")))
     position = (F.array_position("listed", F.col("comision")) - 1).cast("int")
     return (
         referrals.where(F.isnotnull("comision"))
         .groupBy("expediente", "comision")
         .agg(
-            F.max_by(position, F.struct(*CARD_ORDER)).alias("ord"),
-            F.min("fetched_at").alias("first_seen_at"),
-            F.max("fetched_at").alias("last_seen_at"),
-            F.count("*").alias("n_cards"),
+            F.max_by(position, "last").alias("ord"),
+            F.min("first").alias("first_seen_at"),
+            F.max("last.fetched_at").alias("last_seen_at"),
+            F.sum("n").alias("n_cards"),
         )
     )
 
@@ -139,9 +149,9 @@ def track_referrals(pages: DataFrame) -> DataFrame:
 def read_all_tables(pages: DataFrame) -> DataFrame:
     """Every table on each bill's first card as cells with their headers, irregular ones too."""
     cards = first_cards(keyed_cards(pages))
-    outer_tables = markup.outermost("card_html", markup.tag("table"))
+    outer_tables = markup.outermost("card_html", tags.tag("table"))
     tables = cards.select("expediente", F.posexplode(outer_tables).alias("table_no", "html"))
-    grid = html_tables.read_table(markup.first_inner("html", markup.tag("table")))
+    grid = html_tables.read_table(markup.without_start_tag("html"))
     grids = tables.select(
         "expediente",
         "table_no",

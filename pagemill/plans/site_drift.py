@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card, html_tables, page
+from pagemill.functions import card, page
 from pagemill.functions.binding import once
 from pagemill.functions.card import CHILD_TABLES
 from pagemill.functions.text import or_empty
@@ -40,7 +40,8 @@ def track_layout(pages: DataFrame) -> DataFrame:
     `change` marks the months in which a field appeared or vanished.
     """
     month = month_of("fetched_at").alias("month")
-    cards = distinct_cards(cut_cards(pages), month, _fields().alias("fields"))
+    shown = cut_cards(pages).withColumn("tables", once(card.all_table_html()))
+    cards = distinct_cards(shown, month, _fields().alias("fields"))
     # One null field is added to every card, so that the same aggregation counts all cards.
     fields = cards.select("month", F.inline(F.array_append("fields", F.lit(None).cast(_FIELD))))
     counts = materialize(fields.groupBy("month", "kind", "field_name").count())
@@ -89,6 +90,6 @@ def _fields() -> Column:
     def headers(title: Column, grid: Column) -> Column:
         return of_kind(title, F.array_remove(or_empty(grid["header"]), ""))
 
-    grids = (html_tables.read_table(card.table_html(table)) for table in CHILD_TABLES)
-    tables = F.zip_with(F.lit([table.title for table in CHILD_TABLES]), F.array(*grids), headers)
+    titles = F.lit([table.title for table in CHILD_TABLES])
+    tables = F.zip_with(titles, card.read_grids("tables"), headers)
     return F.array_union(of_kind(F.lit("label"), card.label_spans()["etiqueta"]), F.flatten(tables))

@@ -6,12 +6,13 @@ from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "input", "meta", "link", "col"}
 SECTIONS = {"thead", "tbody", "tfoot"}
-CLOSED_BY = {
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"tr", "caption"},
-    **{section: {"tr", "caption", *SECTIONS} for section in SECTIONS},
-    **{block: {"p"} for block in ("p", "div", "table", "h4")},
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+BLOCKS = {"div", "p", "ul", "li", "nav", "footer", "hr", "table", "td", "th", "tr", *HEADINGS}
+PARENTS = {
+    "td": {"tr", *SECTIONS, "table"},
+    "th": {"tr", *SECTIONS, "table"},
+    "tr": {*SECTIONS, "table"},
+    **{part: {"table"} for part in (*SECTIONS, "caption")},
 }
 
 
@@ -82,10 +83,18 @@ class TreeBuilder(HTMLParser):
             element.inner_html = self.html[element.start : end]
         del self.open[depth:]
 
-    def in_scope(self):
-        """The depths of the open elements, back to the innermost table."""
-        tables = [depth for depth, element in enumerate(self.open) if element.tag == "table"]
-        return range(max(tables, default=0), len(self.open))
+    def innermost(self, names, barriers=("table",)):
+        """The depth of the innermost open element of these names that no barrier hides, or 0."""
+        for depth in reversed(range(len(self.open))):
+            if self.open[depth].tag in names:
+                return depth
+            if self.open[depth].tag in barriers:
+                break
+        return 0
+
+    def close_innermost(self, names, barriers=("table",)):
+        if depth := self.innermost(names, barriers):
+            self.close_from(depth, self.position())
 
     def push(self, tag, attributes, start):
         element = Element(tag, attributes, self.open[-1], start=start)
@@ -94,11 +103,14 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_starttag(self, tag, attrs):
-        closed = [
-            depth for depth in self.in_scope() if self.open[depth].tag in CLOSED_BY.get(tag, ())
-        ]
-        if closed:
-            self.close_from(closed[0], self.position())
+        if parent := self.innermost(PARENTS.get(tag, ())):
+            self.close_from(parent + 1, self.position())
+        if tag == "li":
+            self.close_innermost({"li"}, barriers={"ul", "table"})
+        if tag in BLOCKS:
+            self.close_innermost({"p"})
+        if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+            self.close_innermost(HEADINGS)
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.push("tr", [], self.position())
         source = self.get_starttag_text()
@@ -111,9 +123,12 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        matching = [depth for depth in self.in_scope() if self.open[depth].tag == tag]
-        if matching:
-            self.close_from(matching[-1], self.position())
+        if tag in ("body", "html"):
+            self.close_from(1, self.position())
+        elif tag in BLOCKS or tag in PARENTS:
+            self.close_innermost(HEADINGS if tag in HEADINGS else {tag})
+        else:
+            self.close_innermost({tag}, barriers=BLOCKS)
 
     def handle_data(self, data):
         children = self.open[-1].children

@@ -67,6 +67,7 @@ def cell_text(cell):
 def table_grid(table):
     """The header and the other rows, each a dict from column number to cell text."""
     rows = [e for e in table.descendants() if e.tag == "tr" and e.enclosing("table") is table]
+    rows.sort(key=lambda row: (row.parent.tag == "tfoot") - (row.parent.tag == "thead"))
     cells = [[c for c in row.children if getattr(c, "tag", "") in ("td", "th")] for row in rows]
     grid = [{} for _ in rows]
     for number, row in enumerate(rows):

@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.functions import html_tables, markup
+from pagemill.functions import html_tables, markup, tags
 from pagemill.operators.cards import cut_cards
 from pagemill.operators.records import parse_records
 from tests.support import dom
 from tests.support.markup import card, fetch, page, table
 from tests.support.model import table_grid
+from tests.support.rows import assert_same_rows
 
 TEXTS = ["a", " b\n", "&amp;lt;", "&nbsp;ñ", "1 < 2", "x > y", "'", '"']
 LEAVES = ["<br>", "<!-- <div class=x> -->", "<img alt='<span>' class=x>", *TEXTS]
@@ -18,6 +19,8 @@ ATTRIBUTES = [
     "", "", ' class="x"', " class='y x'", " CLASS=x", ' class="xx"', ' title="a>b" class = "x z"'
 ]
 ATTRIBUTES += [" data-class='x'", " class=y class=x", """ title='class="x"'"""]
+SECTIONS = ["", "", "", "<tbody>", "<thead>", "<tfoot>"]
+FAULTY_NAMES = ["div", "div", "span", "p", "h3", "h4", "ul", "li"]
 
 
 def random_markup(rng, depth):
@@ -30,6 +33,22 @@ def random_markup(rng, depth):
     return "".join(node() for _ in range(rng.choice([0, 1, 1, 2, 3])))
 
 
+def faulty_markup(rng, depth):
+    """Markup in which end tags are now and then left out, stray or of another name."""
+
+    def node():
+        if depth == 0 or rng.random() < 0.35:
+            return rng.choice([*LEAVES, "<hr>", f"</{rng.choice(FAULTY_NAMES)}>"])
+        content = faulty_markup(rng, depth - 1)
+        if rng.random() < 0.15:
+            return f"<table{rng.choice(ATTRIBUTES)}><td>{content}<tr><td>{node()}</table>"
+        name = rng.choice(FAULTY_NAMES)
+        end = rng.choices([f"</{name}>", "", f"</{rng.choice(FAULTY_NAMES)}>"], [10, 1, 1])[0]
+        return f"<{name}{rng.choice(ATTRIBUTES)}>{content}{end}"
+
+    return "".join(node() for _ in range(rng.choice([0, 1, 1, 2, 3])))
+
+
 def random_table(rng):
     def cell():
         name = rng.choice(["td", "TD", "th"])
@@ -39,7 +58,7 @@ def random_table(rng):
 
     def row():
         cells = "".join(cell() for _ in range(rng.randrange(4)))
-        return rng.choice(["", "", "<tbody>"]) + f"<tr>{cells}" + rng.choice(["", "</tr>\n"])
+        return rng.choice(SECTIONS) + f"<tr>{cells}" + rng.choice(["", "</tr>\n"])
 
     return rng.choice(["", "<caption>c</caption>"]) + "".join(
         row() for _ in range(rng.randrange(5))
@@ -54,8 +73,8 @@ def selections(spark):
     )
     rows = fragments.select(
         "html",
-        markup.all_inner("html", markup.has_class("x")).alias("of_class"),
-        markup.first_inner("html", markup.tag("span")).alias("first_span"),
+        markup.all_inner("html", tags.has_class("x")).alias("of_class"),
+        markup.first_inner("html", tags.tag("span")).alias("first_span"),
         F.transform(markup.child_nodes("html"), markup.sole_text).alias("child_texts"),
         markup.sole_text("html").alias("sole_text"),
         markup.text_of("html").alias("text"),
@@ -81,6 +100,47 @@ def test_reads_texts(selections):
         assert row.child_texts == [dom.sole_text(child) for child in root.children]
 
 
+def test_elements_end_where_a_browser_ends_them(spark):
+    rng = random.Random(3)
+    fragments = [(faulty_markup(rng, rng.randint(2, 9)),) for _ in range(1500)]
+    selected = spark.createDataFrame(fragments, "html string").select(
+        "html",
+        markup.all_inner("html", tags.has_class("x")),
+        markup.first_inner("html", tags.tag("h4")),
+        markup.all_inner("html", tags.tag("div"), nested=False),
+    )
+    for html, of_class, heading, outer_divs in selected.collect():
+        elements = list(dom.parse(html).descendants())
+        assert of_class == [e.inner_html for e in elements if "x" in e.classes], html
+        assert heading == next((e.inner_html for e in elements if e.tag == "h4"), None), html
+        divs = (e for e in elements if e.tag == "div" and not e.enclosing("div"))
+        assert outer_divs == [e.inner_html for e in divs], html
+
+
+def test_a_deep_or_badly_closed_card_keeps_to_itself(make_table):
+    signers = "<tr><th>Firmante<tr><td>{}GIL<tr><td>LUNA"
+    sound = table("dp-firmantes", signers.format(""))
+    faults = [
+        {"heading": f"{'<div>' * 33}<h4>LEY</h4>{'</div>' * 33}", "body": sound},
+        {"heading": f"{'<div>' * 1000}<h4>LEY</h4>{'</div>' * 1000}", "body": sound},
+        {"heading": "<h4>LEY</h3>", "body": sound},
+        {"heading": "<h4>L</b>EY</h4>", "body": sound + "<span>"},
+        {"heading": "<h4>LEY</h4>", "body": table("dp-firmantes", signers.format("<div>"))},
+        {"heading": "<h4>LEY</h4>", "body": table("dp-firmantes", signers.format("</div>"))},
+    ]
+    following = card("2-D-2024", body='<a class="btn btn-info" href="next">ver</a>')
+    pages = [page(card("1-D-2024", **fault), following, total=7) for fault in faults]
+    cards = cut_cards(make_table("result_pages", [fetch(*item) for item in enumerate(pages)]))
+    assert_same_rows(
+        parse_records(cards).select("expediente", "tipo", "titulo", "link", "firmantes"),
+        len(faults)
+        * [
+            ("1-D-2024", "LEY", "TITULO", None, [("GIL",), ("LUNA",)]),
+            ("2-D-2024", "PROYECTO DE LEY", "TITULO", "next", []),
+        ],
+    )
+
+
 def test_lays_out_tables(spark):
     rng = random.Random(2)
     tables = spark.createDataFrame([(random_table(rng),) for _ in range(1500)], "html string")
