@@ -8,7 +8,10 @@ from pagemill.jobs import (
     keyword_reach,
     page_loading,
     record_files,
+    rerun_digest,
+    shared_harvest,
     store_exports,
+    store_mending,
     store_updates,
 )
 from pagemill.learning import approval, communities, positions, recommendation, topics, word_votes
@@ -35,6 +38,11 @@ _ALL = (
     full_harvest.full_harvest,
     keyword_harvest.keyword_harvest,
     keyword_harvest.keyword_harvest_with_store,
+    keyword_harvest.document_store_reharvest,
+    shared_harvest.shared_store_harvest,
+    rerun_digest.rerun_digest,
+    store_mending.store_consolidation,
+    store_mending.store_repair,
     keyword_reach.approx_keyword_reach,
     page_loading.page_ingest,
     page_loading.card_rejects,

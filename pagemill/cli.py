@@ -15,12 +15,16 @@ from pagemill.jobs import (
     keyword_reach,
     page_loading,
     record_files,
+    rerun_digest,
+    shared_harvest,
     store_exports,
+    store_mending,
     store_updates,
 )
 from pagemill.session import build_session
-from pagemill.sinks.append_table import record_store
 from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.document_table import record_store
+from pagemill.sinks.reports import write_report
 from pagemill.sources.record_files import scan_record_folder
 from pagemill.sources.sheets import read_sheets_csv
 from pagemill.sources.tables import (
@@ -38,7 +42,7 @@ _HELP = {
     "data": "data folder that holds <table>.parquet",
     "results": "folder for the job's exports, logs and rejects",
     "records": "folder of the JSON record store",
-    "store": "folder for new versions of the bill store, which starts as that of the data folder",
+    "store": "folder for the updates of the bill store, which starts as that of the data folder",
     "source": "file or folder to read",
     "name": "name of the query, stream or harvest",
     "every": "keep running and look for new pages at this interval, such as '1 minute'",
@@ -63,9 +67,11 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run one of the named queries; it changes nothing in the data folder."""
-    result = _choose(QUERIES, name)(spark, data)
+def query(
+    spark: SparkSession, name: str, data: str, store: str | None = None, output: str | None = None
+) -> None:
+    """Run one of the named queries; it changes nothing in the data folder or the store."""
+    result = _choose(QUERIES, name)(spark, _with_store(spark, data, store))
     if output:
         result.write.parquet(output)
     else:
@@ -135,6 +141,60 @@ def harvest_all(spark: SparkSession, data: str, records: str, results: str) -> N
     full_harvest.harvest_all(read_pages(spark, data), records, results, files)
 
 
+@command
+def harvest_all_into_store(spark: SparkSession, data: str, store: str, results: str) -> None:
+    """Insert every unknown bill of the empty search into the bill store."""
+    bills = BillStore(spark, store, data)
+    full_harvest.harvest_all_into_store(read_pages(spark, data), bills, results)
+
+
+@command
+def reharvest_documents(spark: SparkSession, data: str, records: str, results: str) -> None:
+    """Take the record files into the JSON record store, and harvest the keywords on top of them."""
+    files, documents = read_record_files(spark, data), record_store(spark, records)
+    keyword_harvest.reharvest_documents(*_harvest_inputs(spark, data), files, documents, results)
+
+
+@command
+def import_records(spark: SparkSession, records: str, data: str, store: str) -> None:
+    """Merge the JSON record store into the bill store."""
+    store_updates.import_records(record_store(spark, records).read(), BillStore(spark, store, data))
+
+
+@command
+def consolidate_files(spark: SparkSession, data: str, store: str, results: str) -> None:
+    """Merge the record files into the bill store."""
+    bills = BillStore(spark, store, data)
+    store_mending.consolidate_files(read_record_files(spark, data), bills, results)
+
+
+@command
+def repair_store(spark: SparkSession, data: str, store: str, results: str) -> None:
+    """Drop doubled child rows, set orphans aside, and restore lost rows from cards and files."""
+    pages, files = read_pages(spark, data), read_optional_table(spark, data, "record_files")
+    store_mending.repair_children(BillStore(spark, store, data), pages, files, results)
+
+
+@command
+def compact_store(spark: SparkSession, data: str, store: str) -> None:
+    """Write the bill store as one complete version, after which older ones may be removed."""
+    BillStore(spark, store, data).compact()
+
+
+@command
+def search(spark: SparkSession, data: str, store: str, results: str) -> None:
+    """Answer every saved sheet from the bill store."""
+    params, bills = read_table(spark, data, "search_params"), BillStore(spark, store, data)
+    write_report(shared_harvest.search_store(params, bills), results, "hits")
+
+
+@command
+def digest_reruns(spark: SparkSession, data: str, results: str) -> None:
+    """Report the bills that are new, gone or altered since each sheet last ran."""
+    runs = read_table(spark, data, "harvest_runs")
+    rerun_digest.digest_reruns(runs, read_pages(spark, data), results)
+
+
 @command
 def upsert_keywords(spark: SparkSession, data: str, store: str) -> None:
     """Add the keywords of search hits to the bill store, inserting unknown bills."""
@@ -228,15 +288,20 @@ def stream_harvest(
 
 
 @command
-def stream_keywords(spark: SparkSession, data: str, results: str, every: str | None = None) -> None:
-    """Add keywords to the stored bills as the pages of keyword searches arrive."""
-    _follow(harvest.KeywordUpsert(spark, results, read_table(spark, data, "bills")), data, every)
+def stream_keywords(
+    spark: SparkSession, data: str, store: str, results: str, every: str | None = None
+) -> None:
+    """Add keywords and unknown bills to the bill store as the pages of keyword searches arrive."""
+    _follow(harvest.StoreUpsert(spark, results, BillStore(spark, store, data)), data, every)
 
 
 @command
-def stream_alerts(spark: SparkSession, data: str, results: str, every: str | None = None) -> None:
+def stream_alerts(
+    spark: SparkSession, data: str, results: str, store: str | None = None, every: str | None = None
+) -> None:
     """Raise an alert when an arriving page shows a stored bill in another state."""
-    _follow(harvest.StateAlerts(spark, results, read_table(spark, data, "bills")), data, every)
+    bills = read_table(spark, _with_store(spark, data, store), "bills")
+    _follow(harvest.StateAlerts(spark, results, bills), data, every)
 
 
 @command
@@ -269,6 +334,10 @@ def _harvest_inputs(spark: SparkSession, data: str) -> list:
     return [*read_tables(spark, data, "search_params", "harvest_runs"), read_pages(spark, data)]
 
 
+def _with_store(spark: SparkSession, data: str, store: str | None) -> str:
+    return BillStore(spark, store, data).as_data_folder() if store else data
+
+
 def _follow(job: PageStreamJob, data: str, every: str | None) -> None:
     job.start(stream_landed_pages(job.spark, data), every).awaitTermination()
 

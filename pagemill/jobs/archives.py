@@ -8,14 +8,14 @@ from pagemill.jobs.full_harvest import unsearched_records
 from pagemill.operators.cards import first_cards, keyed_cards
 from pagemill.operators.fetches import empty_searches
 from pagemill.operators.reshape import record_file_body, union_all
-from pagemill.sinks.append_table import AppendTable, yearly_archives
+from pagemill.sinks.document_table import DocumentTable, yearly_archives
 from pagemill.sinks.reports import write_rejects
 from pagemill.sources.record_files import name_files, newest_files
 from pagemill.sources.tables import read_pages, read_table
 from pagemill.workspace import materialize, run_together, scratch_folder
 
 
-def pack_files(files: DataFrame, results_dir: str) -> AppendTable:
+def pack_files(files: DataFrame, results_dir: str) -> DocumentTable:
     """Replace the archives with these files, each under the year that ends its name.
 
     Of several files with one name the newest is packed. Bodies go in unchecked. Files whose name
@@ -41,7 +41,7 @@ def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     per year, the members before, added and after, and whether the year was `touched`.
     """
     archives = yearly_archives(pages.sparkSession, f"{results_dir}/archives")
-    before = archives.read()
+    before = archives.keys()
     cards = first_cards(keyed_cards(empty_searches(pages))).where(F.isnotnull(key_year()))
     named = cards.withColumn("file_name", file_name_of_key())
     records = unsearched_records(archives.lacking(named))
@@ -49,19 +49,13 @@ def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     added = materialize(records.select("file_name", record_file_body().alias("body"), year))
     archives.write(added)
 
-    part = F.input_file_name().alias("part")
-    stages = {
-        "n_before": before.select("anio", part),
-        "n_added": added.select("anio"),
-        "n_after": archives.read().select("anio", part),
-    }
-    per_part = (
-        union_all(rows.withColumn(name, F.lit(1)) for name, rows in stages.items())
-        .groupBy(F.col("anio").try_cast("int").alias("anio"), "part")
+    stages = {"n_before": before, "n_added": added, "n_after": archives.keys()}
+    return (
+        union_all(rows.select("anio", F.lit(1).alias(name)) for name, rows in stages.items())
+        .groupBy(F.col("anio").try_cast("int").alias("anio"))
         .agg(*(F.count(name).alias(name) for name in stages))
+        .withColumn("touched", F.col("n_after") != F.col("n_before"))
     )
-    touched = F.bool_or(F.col("n_before") != F.col("n_after")).alias("touched")
-    return per_part.groupBy("anio").agg(*(F.sum(name).alias(name) for name in stages), touched)
 
 
 def yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:

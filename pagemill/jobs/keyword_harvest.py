@@ -1,25 +1,39 @@
-"""The keyword harvest: from parameter sheets and landed pages to one sheet of all bills found.
+"""The keyword harvest: from parameter sheets and landed pages to stored and exported bills.
 
-Both forms leave three things in the results folder: `export`, `failure_log` and `rejects`.
+Every form leaves `failure_log` and `rejects` in the results folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import is_blank
 from pagemill.operators.cards import CARD_ORDER, sift_pages
 from pagemill.operators.fetches import SEARCH, strip_keyword
-from pagemill.operators.merges import add_keywords, insert_records, parse_unknown
-from pagemill.operators.records import parse_records
-from pagemill.operators.reshape import long_cells, sheet_rows, stored_sheet_rows
-from pagemill.sinks.append_table import record_store
+from pagemill.operators.merges import (
+    gain_keywords,
+    insert_records,
+    parse_unknown,
+    with_new_keywords,
+)
+from pagemill.operators.records import as_child_tables, parse_records
+from pagemill.operators.reshape import (
+    content_cells,
+    is_placeholder,
+    records_from_cells,
+    sheet_rows,
+    stored_sheet_rows,
+    union_all,
+)
 from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.document_table import RecordStore, in_years_of, record_store
 from pagemill.sinks.failure_log import write_failure_log
-from pagemill.sinks.reports import write_rejects
+from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet, export_table
+from pagemill.sources.record_files import filed_keys, filled_cells, sort_out_files
 from pagemill.sources.sheets import run_keywords
-from pagemill.sources.tables import read_pages, read_tables
-from pagemill.workspace import materialize, run_together, scratch_folder
+from pagemill.sources.tables import read_pages, read_record_files, read_tables
+from pagemill.workspace import exists, materialize, run_together, scratch_folder
 
 
 def planned_pages(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -33,7 +47,7 @@ def harvest_keywords(
     """Read every bill found from its first card, store it as JSON and export all as one sheet.
 
     The sheet has a column for every label and table header that any card shows, and lists the
-    bills in the order of their discovery. A document that is already in the store stays as it is.
+    bills in the order of their discovery. A document that is already stored only gains keywords.
     """
     spark = pages.sparkSession
     found = sift_pages(planned_pages(params, runs, pages))
@@ -41,34 +55,83 @@ def harvest_keywords(
     sheet, *_ = run_together(
         spark,
         lambda: export_sheet(sheet_rows(records, *CARD_ORDER), results_dir, CARD_ORDER),
-        lambda: record_store(spark, store_dir).add(records),
+        lambda: update_documents(records, record_store(spark, store_dir)),
         lambda: write_failure_log(found.failed, results_dir),
         lambda: write_rejects(found.keyless, results_dir),
     )
     return sheet
 
 
-def harvest_keywords_into_store(
+def update_documents(records: DataFrame, store: RecordStore) -> None:
+    """Store the records of unknown and damaged bills, and give the others their new keywords."""
+    if exists(store.spark, store.path):
+        of_these_years = store.read().where(in_years_of(records))
+        stored = materialize(of_these_years.join(records, "expediente", "left_semi"))
+        damaged = stored.where(is_placeholder()).select("expediente", "revision")
+        retagged = with_new_keywords(stored.where(~is_placeholder()), records)
+        store.revise(materialize(union_all([retagged, records.join(damaged, "expediente")])))
+    store.add(records)
+
+
+def reharvest_documents(
+    params: DataFrame,
+    runs: DataFrame,
+    pages: DataFrame,
+    files: DataFrame,
+    store: RecordStore,
+    results_dir: str,
+) -> None:
+    """Take each key's newest readable record file into the store, and harvest on top of that.
+
+    Stray and unreadable files are listed, with the reason, in `file_rejects`.
+    """
+    documents, unusable = sort_out_files(files, cells=filled_cells(F.col("document")))
+    store.write(materialize(records_from_cells(store.lacking(documents))))
+    found = sift_pages(planned_pages(params, runs, pages))
+    run_together(
+        store.spark,
+        lambda: update_documents(materialize(parse_records(found.bills)), store),
+        lambda: write_report(unusable, results_dir, "file_rejects"),
+        lambda: write_failure_log(found.failed, results_dir),
+        lambda: write_rejects(found.keyless, results_dir),
+    )
+
+
+def merge_planned_hits(
     params: DataFrame, runs: DataFrame, pages: DataFrame, store: BillStore, results_dir: str
-) -> DataFrame:
-    """Merge the bills found into a filled store, and export them; returns the export as read back.
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the bills found into the bill store; returns their keys, and the records inserted.
 
-    A stored bill only gains its new keywords, and its cards are never parsed. `source` tells
-    whether a bill was `stored` before or had to be `parsed`.
+    A stored bill only gains its new keywords, and its cards are never parsed.
     """
     found = sift_pages(planned_pages(params, runs, pages))
     bills = store.read("bills")
     fresh = parse_unknown(found.bills, bills)
     run_together(
         store.spark,
-        lambda: store.commit(insert_records(fresh, add_keywords(bills, found.bills), store.read)),
+        lambda: store.commit(gain_keywords(bills, found.bills), *insert_records(fresh, store)),
         lambda: write_failure_log(found.failed, results_dir),
         lambda: write_rejects(found.keyless, results_dir),
     )
+    return found.bills.select("expediente"), fresh
+
+
+def harvest_keywords_into_store(
+    params: DataFrame, runs: DataFrame, pages: DataFrame, store: BillStore, results_dir: str
+) -> DataFrame:
+    """`merge_planned_hits`, and export the bills found; returns the export as read back.
+
+    `source` tells whether a bill was `stored` before or was `parsed`. A parsed bill is exported
+    from its card alone, without any orphaned rows that the store had under its key.
+    """
+    keys, fresh = merge_planned_hits(params, runs, pages, store, results_dir)
     parsed = fresh.select("expediente", F.lit("parsed").alias("source"))
-    sources = found.bills.select("expediente").join(parsed, "expediente", "left").fillna("stored")
-    rows = stored_sheet_rows(store.read("bills"), store.read_children(), of=sources)
-    return export_table(rows, results_dir)
+    children = (
+        stored.join(parsed, "expediente", "left_anti").unionByName(own)
+        for stored, own in zip(store.read_children(), as_child_tables(fresh), strict=True)
+    )
+    sources = keys.join(parsed, "expediente", "left").fillna("stored")
+    return export_table(stored_sheet_rows(store.read("bills"), children, sources), results_dir)
 
 
 def keyword_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +140,7 @@ def keyword_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "keyword-harvest")
     pages = read_pages(spark, data_dir)
     sheet = harvest_keywords(params, runs, pages, f"{folder}/store", f"{folder}/results")
-    return long_cells(sheet.read()).where(~is_blank("cell"))
+    return sheet.read_cells().where(~is_blank("cell"))
 
 
 def keyword_harvest_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +151,26 @@ def keyword_harvest_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     export = harvest_keywords_into_store(params, runs, pages, store, results_dir)
     main = ["keyword", "source", "tipo", "titulo", "firmante", "comision", "movimiento"]
     return export.select("expediente", "ord", *main)
+
+
+def document_store_reharvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`reharvest_documents` into a new store; each document as read back, and what befell it."""
+    params, runs = read_tables(spark, data_dir, "search_params", "harvest_runs")
+    pages, files = read_pages(spark, data_dir), read_record_files(spark, data_dir)
+    folder = scratch_folder(spark, "reharvest")
+    store = record_store(spark, f"{folder}/store")
+    reharvest_documents(params, runs, pages, files, store, f"{folder}/results")
+    action = (
+        F.when(F.isnull("had_file"), "inserted")
+        .when(F.isnotnull("fetch_id"), "rebuilt")
+        .when(F.col("revision") > 0, "updated")
+        .otherwise("kept")
+    )
+    filed = filed_keys(files).select("expediente", F.lit(True).alias("had_file"))
+    return store.read().join(filed, "expediente", "left").select(
+        "expediente",
+        stored_keywords().alias("keywords"),
+        "titulo",
+        F.size(content_cells()).alias("n_cells"),
+        action.alias("action"),
+    )

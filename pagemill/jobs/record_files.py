@@ -1,14 +1,13 @@
 """Column-major JSON record files: read back as cells, a sheet or documents, and written anew."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.keys import file_name_of_key, key_year
-from pagemill.functions.text import MISSING_TEXT
 from pagemill.operators.cards import keyed_cards, tag_cards
 from pagemill.operators.records import parse_records, summarise_records
 from pagemill.operators.reshape import gather_cells, record_file_body, records_from_cells, union_all
-from pagemill.sinks.append_table import AppendTable, record_store
+from pagemill.sinks.document_table import RecordStore, record_store
 from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet
 from pagemill.sources.record_files import (
@@ -18,6 +17,8 @@ from pagemill.sources.record_files import (
     filled_cells,
     newest_files,
     row_ords,
+    sort_out_files,
+    stated_cells,
 )
 from pagemill.sources.tables import read_pages, read_record_files, read_table
 from pagemill.workspace import materialize, run_together, scratch_folder
@@ -28,7 +29,7 @@ def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
 
     The text `None` counts as unfilled. Stray and unreadable files go to the rejects with a reason.
     """
-    documents, unusable = _sort_out(files, cells=_stated_cells())
+    documents, unusable = sort_out_files(files, cells=stated_cells())
     cells = documents.withColumn("anio", key_year()).select(
         "expediente", F.inline("cells"), "file_path", "anio"
     )
@@ -43,7 +44,7 @@ def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
 def export_documents(files: DataFrame, results_dir: str) -> Sheet:
     """Unite each key's newest readable file in one sheet with the columns of all of them."""
     document = F.col("document")
-    documents, unusable = _sort_out(
+    documents, unusable = sort_out_files(
         files, cells=filled_cells(document), ords=row_ords(document), names=column_names(document)
     )
     cells = documents.select("expediente", F.inline("cells"))
@@ -59,26 +60,24 @@ def export_documents(files: DataFrame, results_dir: str) -> Sheet:
 
 def column_fill(sheet: Sheet) -> DataFrame:
     """How full each column of an exported sheet is, in bills and in rows."""
-    cells = sheet.read().select("expediente", F.explode("cells").alias("column_name", "cell"))
-    per_bill = cells.groupBy("column_name", "expediente").agg(
-        F.count("cell").alias("n_filled"), F.count_if(F.isnull("cell")).alias("n_null")
-    )
-    return per_bill.groupBy("column_name").agg(
-        F.count_if(F.col("n_filled") > 0).alias("n_records"),
-        F.sum("n_filled").alias("n_filled"),
-        F.sum("n_null").alias("n_null"),
+    cells = sheet.read_cells()
+    n_rows = cells.agg(F.count_distinct("expediente", "ord")).scalar()
+    per_bill = cells.groupBy("column_name", "expediente").agg(F.count("cell").alias("n_filled"))
+    columns = per_bill.dropna(subset="column_name").groupBy("column_name").agg(
+        F.count_if(F.col("n_filled") > 0).alias("n_records"), F.sum("n_filled").alias("n_filled")
     )
+    return columns.withColumn("n_null", n_rows - F.col("n_filled"))
 
 
-def adopt_files(files: DataFrame, store: AppendTable) -> None:
+def adopt_files(files: DataFrame, store: RecordStore) -> None:
     """Give the record store a document for every key with a record file that it lacks.
 
     A key whose files are all unreadable gets a document with nothing but the key. Adopted
     documents have no `fetch_id`.
     """
-    named = check_files(files).dropna(subset="expediente").withColumn("cells", _stated_cells())
+    named = check_files(files).dropna(subset="expediente").withColumn("cells", stated_cells())
     best = newest_files(named, "expediente", preferring=F.isnull("problem"))
-    store.write(records_from_cells(store.lacking(best)))
+    store.write(materialize(records_from_cells(store.lacking(best))))
 
 
 def file_new_bills(pages: DataFrame, files: DataFrame, results_dir: str) -> DataFrame:
@@ -122,18 +121,3 @@ def record_files_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, files = read_pages(spark, data_dir), read_table(spark, data_dir, "record_files")
     written = check_files(file_new_bills(pages, files, scratch_folder(spark, "record-filing")))
     return written.select("expediente", F.inline(filled_cells(F.col("document"))))
-
-
-def _sort_out(files: DataFrame, **contents: Column) -> tuple[DataFrame, DataFrame]:
-    """Parse every body once: the `contents` of each key's newest sound file, and the rejects."""
-    unusable = F.isnotnull("problem")
-    # Each unusable file is a group of its own, so that the same pass keeps them all.
-    apart = {"body": F.when(unusable, F.col("body")), "apart": F.when(unusable, F.col("file_path"))}
-    checked = check_files(files).withColumns(contents | apart).drop("document")
-    kept = materialize(newest_files(checked, "expediente", "apart"))
-    rejects = kept.where(unusable).select("file_path", "modified_at", "problem", "body")
-    return kept.where(~unusable), rejects
-
-
-def _stated_cells() -> Column:
-    return filled_cells(F.col("document"), lambda value: value != MISSING_TEXT)

@@ -1,6 +1,6 @@
 """Jobs that bring the bill store up to date.
 
-Each commits one new version of the store, so a stop leaves the earlier one readable, and each can
+Each commits its changed rows at once, so a stop leaves the earlier store readable, and each can
 be run again without changing the store any further.
 """
 
@@ -12,14 +12,15 @@ from pagemill.functions.binding import once
 from pagemill.functions.card import STEPS
 from pagemill.functions.labels import label, label_entry, stored_keywords
 from pagemill.functions.text import clean_items, or_empty, strip_to_null
-from pagemill.operators.cards import CARD_ORDER, keyed_cards, latest_cards, tag_cards
+from pagemill.operators.cards import CARD_ORDER, add_card_html, keyed_cards, latest_cards, tag_cards
 from pagemill.operators.fetches import keyword_searches
 from pagemill.operators.joins import lookup
-from pagemill.operators.merges import add_keywords, insert_records, parse_unknown, unseen_keywords
-from pagemill.operators.records import explode_child_rows
+from pagemill.operators.merges import gain_keywords, insert_records, parse_unknown, unseen_keywords
+from pagemill.operators.records import explode_child_rows, parse_records
+from pagemill.operators.reshape import is_placeholder
 from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
-from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.bill_store import INSERT, REPLACE, BillStore, Change
 from pagemill.sources.sheets import sheet_keywords
 from pagemill.sources.tables import read_pages, read_table, use_all_cores
 from pagemill.workspace import materialize
@@ -30,16 +31,21 @@ _REFRESHED_LABELS = {"estado": labels.STATE, "ley": labels.LAW}
 _REFRESHED = (*_REFRESHED_COLUMNS, *_REFRESHED_LABELS)
 
 
+def keyword_hits(pages: DataFrame) -> DataFrame:
+    """Each bill that keyword searches found, with its `keywords` and where its first card is."""
+    return tag_cards(keyed_cards(keyword_searches(pages)), ["expediente"])
+
+
 def upsert_keywords(pages: DataFrame, store: BillStore) -> DataFrame:
     """Add the keywords of search hits to their bills, inserting whole records for unknown keys.
 
     Returns every bill of the new store with its keywords and whether it was `inserted`, `updated`
     or `kept`.
     """
-    cards = keyed_cards(keyword_searches(pages))
-    hits = materialize(tag_cards(cards, ["expediente"], keep=["card_html"]))
-    bills = store.read("bills")
-    store.commit(insert_records(parse_unknown(hits, bills), add_keywords(bills, hits), store.read))
+    bills, hits = store.read("bills"), materialize(keyword_hits(pages))
+    unknown = add_card_html(hits.join(bills, "expediente", "left_anti"), keyword_searches(pages))
+    records = materialize(parse_records(unknown))
+    store.commit(gain_keywords(bills, hits), *insert_records(records, store))
 
     before = bills.select("expediente", F.size(stored_keywords()).alias("n_before"))
     after = store.read("bills").withColumn("keywords", stored_keywords())
@@ -50,6 +56,17 @@ def upsert_keywords(pages: DataFrame, store: BillStore) -> DataFrame:
     )
 
 
+def import_records(records: DataFrame, store: BillStore) -> None:
+    """Take in a record store's documents: unknown bills whole, and the keywords of the others."""
+    tagged = materialize(records.withColumn("keywords", stored_keywords()))
+    bills = store.read("bills")
+    # A document from a record file has no fetch time. Any card is then newer than it.
+    as_of = F.coalesce("fetched_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    unknown = tagged.where(~is_placeholder()).join(bills, "expediente", "left_anti")
+    inserts = insert_records(materialize(unknown.withColumn("fetched_at", as_of)), store)
+    store.commit(gain_keywords(bills, tagged), *inserts)
+
+
 def retag_bills(params: DataFrame, store: BillStore) -> DataFrame:
     """Tag every bill with the saved keywords that its title or summary contains, in any case.
 
@@ -62,7 +79,7 @@ def retag_bills(params: DataFrame, store: BillStore) -> DataFrame:
     found = materialize(searched.select("expediente", "keywords", "in_title", "in_summary"))
     either = F.array_union("in_title", "in_summary")
     tagged = found.where(F.size(either) > 0).withColumn("keywords", unseen_keywords(either))
-    store.commit({"bills": add_keywords(bills, tagged)})
+    store.commit(gain_keywords(bills, tagged))
 
     keyword = F.col("keyword")
     return tagged.withColumn("keyword", F.explode(either)).select(
@@ -93,7 +110,8 @@ def refresh_bills(pages: DataFrame, store: BillStore) -> DataFrame:
     latest = materialize(cards.withColumn("on_card", _fields()).drop("tipo", "titulo", "meta"))
     bills = store.read("bills")
     refreshed = _take_over(bills, latest.select("expediente", "fetched_at", "on_card"))
-    store.commit(insert_records(parse_unknown(latest, bills), refreshed, store.read))
+    inserts = insert_records(parse_unknown(latest, bills), store)
+    store.commit(Change("bills", REPLACE, refreshed), *inserts)
 
     before = bills.select("expediente", _fields().alias("old"))
     after = store.read("bills").select("expediente", _fields().alias("new"))
@@ -115,7 +133,7 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
     with `is_new` on the appended rows.
     """
     # A bill's step table rarely changes, so each distinct version of it is parsed only once.
-    tables = (
+    tables = materialize(
         keyed_cards(pages)
         .withColumn("table_html", once(card.table_html(STEPS)))
         .dropna(subset="table_html")
@@ -124,7 +142,8 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
     )
     # In a struct, nulls are equal to each other.
     step = F.struct("expediente", "camara", "movimiento", "fecha").alias("step")
-    stored = store.read(STEPS.stored_as)
+    shown = tables.select("expediente").distinct()
+    stored = lookup(store.read(STEPS.stored_as), shown, "expediente", how="left_semi")
     unknown = (
         explode_child_rows(tables, STEPS, card.read_rows("table_html"), "card")
         .groupBy(step)
@@ -134,16 +153,16 @@ def merge_new_steps(pages: DataFrame, store: BillStore) -> DataFrame:
     )
     sightings = GroupOrder(["expediente"], [*CARD_ORDER, "ord"])
     ends = stored.groupBy("expediente").agg(F.max("ord").alias("last_ord"))
-    appended = (
+    appended = materialize(
         sightings.position(unknown, "position")
         .transform(lookup, ends, "expediente", how="left")
         .withColumn("ord", (F.coalesce("last_ord", F.lit(-1)) + F.col("position")).cast("int"))
     )
-    store.commit({STEPS.stored_as: stored.distinct().unionByName(appended.select(stored.columns))})
+    store.commit(Change(STEPS.stored_as, INSERT, appended))
 
-    is_new = F.coalesce(F.col("ord") > F.col("last_ord"), F.lit(True))
-    merged = lookup(store.read(STEPS.stored_as), ends, "expediente", how="left")
-    return merged.select(*stored.columns, is_new.alias("is_new"))
+    marks = appended.select("expediente", "ord", F.lit(True).alias("is_new"))
+    merged = store.read(STEPS.stored_as).dropDuplicates(["expediente", "ord"])
+    return merged.join(marks, ["expediente", "ord"], "left").fillna(False)
 
 
 def keyword_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,12 +199,11 @@ def _fields() -> Column:
 
 
 def _take_over(bills: DataFrame, cards: DataFrame) -> DataFrame:
-    """The bills with the differing fields of their newer cards."""
-    is_newer = F.col("fetched_at") > F.col("stored_at")
+    """The bills that have a newer card, with its differing fields."""
 
     def differs(name: str) -> Column:
         shown = F.col(f"on_card.{name}")
-        return is_newer & F.isnotnull(shown) & ~F.equal_null(shown, f"in_store.{name}")
+        return F.isnotnull(shown) & ~F.equal_null(shown, f"in_store.{name}")
 
     # The last entry of a label counts, so a new value is appended and the old one stays on record.
     entries = [
@@ -198,6 +216,6 @@ def _take_over(bills: DataFrame, cards: DataFrame) -> DataFrame:
         for name in _REFRESHED_COLUMNS
     }
     updates["meta"] = F.when(F.isnotnull(F.coalesce(*entries)), relabelled).otherwise(F.col("meta"))
-    updates["stored_at"] = F.greatest("stored_at", "fetched_at")
-    joined = bills.withColumn("in_store", _fields()).join(cards, "expediente", "left")
-    return joined.withColumns(updates).select(bills.columns)
+    updates["stored_at"] = F.col("fetched_at")
+    outdated = bills.join(cards, "expediente").where(F.col("fetched_at") > F.col("stored_at"))
+    return outdated.withColumn("in_store", _fields()).withColumns(updates)

@@ -1,14 +1,13 @@
 """Merging what the pages show into the tables of the bill store."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.card import CHILD_TABLES
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import or_empty
-from pagemill.operators.records import as_bills, explode_child_rows, parse_records
+from pagemill.operators.records import as_bills, as_child_tables, parse_records
+from pagemill.schemas import STORED_CHILDREN
+from pagemill.sinks.bill_store import INSERT, REMOVE, REPLACE, BillStore, Change
 from pagemill.workspace import materialize
 
 
@@ -17,13 +16,17 @@ def unseen_keywords(found: Column | str) -> Column:
     return F.array_except(or_empty(found), stored_keywords())
 
 
-def add_keywords(bills: DataFrame, hits: DataFrame) -> DataFrame:
-    """Append to each bill the `keywords` of its hit that it lacks. Nothing stored is altered."""
+def with_new_keywords(stored: DataFrame, hits: DataFrame) -> DataFrame:
+    """The stored rows that lack some `keywords` of their hit, with those appended."""
     found = hits.select("expediente", F.col("keywords").alias("_found"))
     added = unseen_keywords("_found")
-    extended = F.when(F.size(added) > 0, F.concat(or_empty("keywords"), added))
-    merged = bills.join(found, "expediente", "left")
-    return merged.withColumn("keywords", F.coalesce(extended, "keywords")).drop("_found")
+    gaining = stored.join(found, "expediente").where(F.size(added) > 0)
+    return gaining.withColumn("keywords", F.concat(or_empty("keywords"), added)).drop("_found")
+
+
+def gain_keywords(bills: DataFrame, hits: DataFrame) -> Change:
+    """Give stored bills the `keywords` of their hits. Nothing stored is altered."""
+    return Change("bills", REPLACE, with_new_keywords(bills, hits))
 
 
 def parse_unknown(cards: DataFrame, bills: DataFrame) -> DataFrame:
@@ -31,15 +34,19 @@ def parse_unknown(cards: DataFrame, bills: DataFrame) -> DataFrame:
     return materialize(parse_records(cards.join(bills, "expediente", "left_anti")))
 
 
-def insert_records(
-    records: DataFrame, bills: DataFrame, read: Callable[[str], DataFrame]
-) -> dict[str, DataFrame]:
-    """The four store tables with new records inserted; `read` gives a stored child table.
+def insert_records(records: DataFrame, store: BillStore) -> list[Change]:
+    """Insert the records of unknown bills, whole."""
+    return insert_bills(as_bills(records), as_child_tables(records), store)
+
+
+def insert_bills(bills: DataFrame, children: list[DataFrame], store: BillStore) -> list[Change]:
+    """Insert unknown bills with their signers, referrals and steps.
 
-    Orphaned child rows under a new key give way to the record's own.
+    Orphaned child rows under a new key stay, but for those whose `ord` the bill needs for a row of
+    its own. These are set aside.
     """
-    tables = {"bills": bills.unionByName(as_bills(records))}
-    for table in CHILD_TABLES:
-        kept = read(table.stored_as).join(records, "expediente", "left_anti")
-        tables[table.stored_as] = kept.unionByName(explode_child_rows(records, table, table.column))
-    return tables
+    changes = [Change("bills", INSERT, bills)]
+    for name, rows in zip(STORED_CHILDREN, children, strict=True):
+        displaced = store.read(name).join(rows, ["expediente", "ord"], "left_semi")
+        changes += [Change(name, REMOVE, displaced), Change(name, INSERT, rows)]
+    return changes

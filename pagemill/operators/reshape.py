@@ -15,7 +15,7 @@ from pagemill.functions.binding import let, once
 from pagemill.functions.card import CHILD_TABLES, ChildTable
 from pagemill.functions.keys import key_year
 from pagemill.functions.labels import CHAMBER, LAW, STATE, label, label_entry, stored_keywords
-from pagemill.functions.text import or_empty
+from pagemill.functions.text import or_empty, strip_to_null
 from pagemill.operators.joins import lookup
 
 # The names of a record's fixed cells.
@@ -24,6 +24,7 @@ TYPE_CELL = "Tipo de Proyecto"
 TITLE_CELL = "Título"
 FIXED_CELLS = {TYPE_CELL: "tipo", TITLE_CELL: "titulo", "Link": "link", "Sumario": "sumario"}
 
+_CHILD_TITLE = f"({'|'.join(table.title for table in CHILD_TABLES)})"
 # Matches at the start of the name of every cell that does not come from a label.
 _NOT_A_LABEL = "|".join(
     [rf"{name}\z" for name in (KEYWORD_CELL, *FIXED_CELLS)]
@@ -86,10 +87,46 @@ def stored_sheet_rows(bills: DataFrame, children: Iterable[DataFrame], of: DataF
     )
 
 
-def records_from_cells(bills: DataFrame) -> DataFrame:
+def child_rows_from_cells(bills: DataFrame, table: ChildTable, *keep: str) -> DataFrame:
+    """A child table from each bill's list of filled `cells`: a row for every `ord` that has one."""
+    own = F.filter("cells", lambda item: item["column_name"].startswith(table.cell_name()))
+    listed = bills.select("expediente", *keep, once(own).alias("cells"))
+
+    def field(name: str) -> Column:
+        wanted = F.struct("ord", F.lit(table.cell_name(name.capitalize())))
+        found = F.filter("cells", lambda item: F.struct(item["ord"], item["column_name"]) == wanted)
+        return F.get(found, 0)["cell"].alias(name)
+
+    rows = listed.withColumn("ord", F.explode(F.array_distinct("cells.ord")))
+    return rows.select("expediente", "ord", *map(field, table.fields), *keep)
+
+
+def content_cells() -> Column:
+    """A record's stripped, non-blank cells but for keywords: `struct<ord, column_name, cell>`."""
+
+    def of_row(cells: Column, at: Column) -> Column:
+        return F.transform(F.map_entries(cells), lambda item: _cell(at, item["key"], item["value"]))
+
+    def stripped(item: Column) -> Column:
+        return _cell(item["ord"], item["column_name"], strip_to_null(item["cell"]))
+
+    def is_content(item: Column) -> Column:
+        return F.isnotnull(item["cell"]) & (item["column_name"] != KEYWORD_CELL)
+
+    cells = F.concat(F.flatten(F.transform(_aligned(), of_row)), or_empty("other_cells"))
+    return F.filter(F.transform(cells, stripped), is_content)
+
+
+def is_placeholder() -> Column:
+    """Whether a record only stands for a key whose record files were all damaged."""
+    return F.isnull("fetch_id") & F.isnull("other_cells") & (F.size("meta") == 0)
+
+
+def records_from_cells(bills: DataFrame, *keep: str) -> DataFrame:
     """Records in the shape of `schemas.RECORD`, from each bill's list of filled `cells`.
 
-    The list holds `struct<ord, column_name, cell>`, one item per cell.
+    The list holds `struct<ord, column_name, cell>`, one item per cell. A null list gives a
+    placeholder.
     """
 
     def named(pattern: str) -> Column:
@@ -107,12 +144,16 @@ def records_from_cells(bills: DataFrame) -> DataFrame:
 
     tables = F.transform(F.array(*(named(rf"\A{t.title}\.") for t in CHILD_TABLES)), as_rows)
     labels = single(rf"\A(?!{_NOT_A_LABEL})")
+    unlisted = named(rf"\A(?!{KEYWORD_CELL}\z|{_CHILD_TITLE}\.)")
+    others = F.filter(unlisted, lambda item: item["ord"] > 0)
     return bills.withColumn("tables", once(tables)).select(
         "expediente",
+        *keep,
         F.sort_array(named(rf"\A{KEYWORD_CELL}\z"))["cell"].alias("keywords"),
         *(F.get(single(rf"\A{cell}\z"), 0)["cell"].alias(to) for cell, to in FIXED_CELLS.items()),
         F.transform(labels, lambda x: label_entry(x["column_name"], x["cell"])).alias("meta"),
         *(F.get("tables", number).alias(t.column) for number, t in enumerate(CHILD_TABLES)),
+        F.when(F.isnotnull("cells"), others).alias("other_cells"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
         F.lit(None).cast("bigint").alias("fetch_id"),
         F.lit(None).cast("int").alias("card_pos"),
@@ -130,11 +171,21 @@ def record_file_body() -> Column:
         def column(name: Column) -> Column:
             return F.map_from_arrays(labels, F.transform(rows, lambda row: row[name]))
 
-        return F.map_from_arrays(names, F.transform(names, column))
+        return F.map_from_arrays(F.transform(names, _as_filed), F.transform(names, column))
 
     return F.to_json(let(_aligned(), by_column))
 
 
+def _as_filed(cell_name: Column) -> Column:
+    """Record files spell the cell `Firmantes.Bloque` as `('Firmantes', 'Bloque')`."""
+    return F.regexp_replace(cell_name, rf"(?s)\A{_CHILD_TITLE}\.(.*)", "('$1', '$2')")
+
+
+def _cell(position: Column, name: Column, value: Column) -> Column:
+    stripped = strip_to_null(value)
+    return F.struct(position.alias("ord"), name.alias("column_name"), stripped.alias("cell"))
+
+
 def _header_and_cell(item: Column) -> Column:
     return F.struct(F.regexp_replace(item["column_name"], r"\A[^.]*\.", ""), item["cell"])
 

@@ -33,22 +33,29 @@ class PhraseFinder:
         """Add the sorted list of the phrases in the column `text`; empty for a null text."""
         if self._inline is not None:
             return rows.withColumn(name, let(self._fold(text), self._scan))
-        found = self._join(rows.select(text).distinct(), text, name)
-        return lookup(rows, found, text, how="left").withColumn(name, or_empty(name))
+        digest = F.unhex(F.sha2(text, 256))
+        texts = rows.select(digest.alias("_digest"), self._fold(text).alias("_folded"))
+        keyed = rows.withColumn("_digest", digest)
+        offered = lookup(keyed, self._candidates(texts), "_digest", how="left")
+        found = let(self._fold(text), lambda folded: _contained(folded, or_empty("_candidates")))
+        return offered.withColumn(name, found).drop("_digest", "_candidates")
 
     def _scan(self, text: Column) -> Column:
         schema = "array<struct<phrase:string,needle:string>>"
-        phrases = F.from_json(F.lit(json.dumps(self._inline)), schema)
-        return F.filter(phrases, lambda item: F.contains(text, item["needle"]))["phrase"]
+        return _contained(text, F.from_json(F.lit(json.dumps(self._inline)), schema))
 
-    def _join(self, texts: DataFrame, text: str, name: str) -> DataFrame:
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        """Per text digest, the phrases whose first characters the text has. No text is copied."""
         pieces = [
             F.regexp_extract_all("_folded", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
             for length in range(1, _PREFIX_LENGTH + 1)
         ]
-        prefixes = texts.withColumn("_folded", self._fold(text)).withColumn(
-            "_prefix", F.explode(F.array_distinct(F.concat(*pieces)))
-        )
+        prefix = F.explode(F.array_distinct(F.concat(*pieces)))
+        prefixes = texts.select("_digest", prefix.alias("_prefix"))
         phrases = self._phrases.withColumn("_prefix", F.substring("needle", 1, _PREFIX_LENGTH))
-        hits = prefixes.join(phrases, "_prefix").where(F.contains("_folded", "needle"))
-        return hits.groupBy(text).agg(F.sort_array(F.collect_list("phrase")).alias(name))
+        listed = F.sort_array(F.collect_set(F.struct("phrase", "needle"))).alias("_candidates")
+        return prefixes.join(phrases, "_prefix").groupBy("_digest").agg(listed)
+
+
+def _contained(text: Column, phrases: Column) -> Column:
+    return F.filter(phrases, lambda item: F.contains(text, item["needle"]))["phrase"]

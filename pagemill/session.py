@@ -16,18 +16,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Streams remember every fetch, however late a copy lands, so their state belongs on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. `settings` win over the defaults; a cluster supplies the master."""
     builder = SparkSession.builder.appName("pagemill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_SETTINGS | _STATE_ON_DISK | (settings or {})).getOrCreate()
+    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()

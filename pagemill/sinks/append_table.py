@@ -1,4 +1,4 @@
-"""Insert-only tables: the JSON record store, the yearly archives and the page tables.
+"""Insert-only tables, such as the page tables and the tables of JSON documents.
 
 A row is written only if its key is not there yet. That makes every load repeatable: after a stop,
 a rerun adds what is missing and nothing else, and a stored row is never rewritten. One job at a
@@ -11,11 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagemill import schemas
 from pagemill.sources.tables import no_rows
 from pagemill.workspace import exists
 
-_JSON = {
+JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
@@ -41,9 +40,13 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).options(**self.options)
         return reader.load(self.path, self.file_format)
 
+    def keys(self) -> DataFrame:
+        """The stored keys."""
+        return self.read().select(self.key)
+
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        return rows.join(self.read().select(self.key), self.key, "left_anti")
+        return rows.join(self.keys(), self.key, "left_anti")
 
     def add(self, rows: DataFrame) -> None:
         """Append those of the rows, one per key, that the table lacks."""
@@ -56,16 +59,5 @@ class AppendTable:
         # Under an attempt number of its own, the commit cannot pick up the finished tasks that a
         # killed write left behind; their rows were not visible and are being written again.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
-        writer = balanced.write.options(**self.options, **attempt)
+        writer = balanced.write.options(**self.options, **attempt, partitionOverwriteMode="static")
         writer.save(self.path, self.file_format, mode, self.folders_by)
-
-
-def record_store(spark: SparkSession, path: str, schema: str = schemas.RECORD) -> AppendTable:
-    """One JSON document per bill, one document per line, in a folder per year."""
-    return AppendTable(spark, path, schema, "expediente", "json", "anio", _JSON)
-
-
-def yearly_archives(spark: SparkSession, path: str) -> AppendTable:
-    """File names with their bodies, as compressed JSON lines in a folder per year."""
-    options = _JSON | {"compression": "gzip"}
-    return AppendTable(spark, path, schemas.ARCHIVE_MEMBER, "file_name", "json", "anio", options)

@@ -1,33 +1,51 @@
-"""The bill store on plain Parquet, updated by writing a new version beside the old one."""
+"""The bill store on plain Parquet. An update writes only the rows that it changes."""
 
 import re
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.operators.reshape import union_all
 from pagemill.schemas import STORED_CHILDREN, TABLES
-from pagemill.sources.tables import read_optional_table, read_table
+from pagemill.sources.tables import DataFolder, no_rows, read_optional_table
 from pagemill.workspace import create_marker, list_names, run_together, scratch_folder
 
+INSERT, REPLACE, REMOVE = "insert", "replace", "remove"
+
+_KEYS = {"bills": ["expediente"]} | dict.fromkeys(STORED_CHILDREN, ["expediente", "ord"])
 _VERSION = re.compile(r"v[0-9]{8}")
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _COMPLETE = "_COMMITTED", "_COMPLETE"
+
+
+class Change(NamedTuple):
+    """Rows for one table: to `INSERT` under new keys, to `REPLACE` stored ones, or to `REMOVE`."""
+
+    table: str
+    action: str
+    rows: DataFrame
 
 
 class BillStore:
     """The tables `bills`, `bill_signers`, `bill_referrals` and `bill_steps`.
 
-    An update writes the tables it changes to the next numbered folder under `path` and then marks
-    that folder committed. Readers see a version only once it is marked, so an update that stops
-    midway leaves the earlier store intact. Until its first update a table is read from the data
-    folder `seed_dir`, which is never written to. Old versions are kept. One job at a time may
-    write.
+    The store starts as the tables of the data folder `seed_dir`, which is never written to. An
+    update writes its changes to the next numbered folder under `path` and then marks that folder.
+    Readers see only marked folders, so an update that stops midway leaves the earlier store intact.
+
+    After `max_updates` updates the store is compacted into a complete version. Readers need nothing
+    older than that, and older folders may then be removed. One job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, seed_dir: str | None = None, max_updates: int = 50
+    ):
         self.spark = spark
         self.path = path
         self.seed_dir = seed_dir or path
+        self.max_updates = max_updates
 
     @classmethod
     def trial_copy(cls, spark: SparkSession, data_dir: str) -> "BillStore":
@@ -36,27 +54,83 @@ class BillStore:
 
     def read(self, name: str) -> DataFrame:
         """A table as last committed; empty if neither a version nor the seed has it."""
-        for version in reversed(self._versions()):
-            folder = f"{self.path}/{version}"
-            if {_COMMITTED, f"{name}.parquet"} <= set(list_names(self.spark, folder)):
-                return read_table(self.spark, folder, name)
-        return read_optional_table(self.spark, self.seed_dir, name)
+        base, updates = self._current()
+        start = read_optional_table(self.spark, base, name).withColumn("_version", F.lit(0))
+        rows = union_all([start, *self._changed(updates, name, INSERT, REPLACE)])
+        if superseding := self._changed(updates, name, REPLACE, REMOVE):
+            key = F.struct(*_KEYS[name])
+            later = union_all(superseding).select(key, "_version").toDF("_key", "_since")
+            rows = rows.join(later, (key == F.col("_key")) & F.expr("_version < _since"), "anti")
+        return rows.drop("_version")
 
     def read_children(self) -> list[DataFrame]:
         """The signers, referrals and steps."""
         return [self.read(name) for name in STORED_CHILDREN]
 
-    def commit(self, tables: dict[str, DataFrame]) -> None:
-        """Replace the named tables, all or none."""
-        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}"
+    def set_aside(self, name: str) -> DataFrame:
+        """The rows that updates have removed from a table, as long as their folders are kept."""
+        updates = [number for number in self._numbers() if self._is_marked(number, _COMMITTED)]
+        removed = self._changed(updates, name, REMOVE)
+        return union_all([no_rows(self.spark, TABLES[name]), *removed]).drop("_version")
+
+    def as_data_folder(self) -> DataFolder:
+        """The seed's data folder with this store's tables, for any query to run on."""
+        return DataFolder(self.seed_dir, {name: self.read(name) for name in _KEYS})
+
+    def commit(self, *changes: Change) -> None:
+        """Apply the changes, all or none. A key may be removed and inserted in one update."""
+        number = self._next_number()
 
         def write(name: str) -> None:
             columns = StructType.fromDDL(TABLES[name]).names
-            tables[name].select(columns).write.parquet(f"{folder}/{name}.parquet")
+            own = (change for change in changes if change.table == name)
+            rows = union_all(c.rows.select(*columns, F.lit(c.action).alias("action")) for c in own)
+            rows.write.parquet(f"{self._folder(number)}/{name}", partitionBy="action")
+
+        run_together(self.spark, *(partial(write, name) for name in {c.table for c in changes}))
+        create_marker(self.spark, f"{self._folder(number)}/{_COMMITTED}")
+        if len(self._current()[1]) >= self.max_updates:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the tables as they stand as a complete version, which is itself a data folder."""
+        folder = self._folder(self._next_number())
+
+        def write(name: str) -> None:
+            self.read(name).write.parquet(f"{folder}/{name}.parquet")
+
+        run_together(self.spark, *(partial(write, name) for name in _KEYS))
+        create_marker(self.spark, f"{folder}/{_COMPLETE}")
+
+    def _current(self) -> tuple[str, list[int]]:
+        """The folder of the last complete tables, and the numbers of the updates since."""
+        updates = []
+        for number in reversed(self._numbers()):
+            if self._is_marked(number, _COMPLETE):
+                return self._folder(number), updates
+            if self._is_marked(number, _COMMITTED):
+                updates.append(number)
+        return self.seed_dir, updates
+
+    def _changed(self, updates: list[int], name: str, *actions: str) -> list[DataFrame]:
+        reader, parts = self.spark.read.schema(TABLES[name]), []
+        for number in updates:
+            folder = f"{self._folder(number)}/{name}"
+            for part in list_names(self.spark, folder):
+                if part.removeprefix("action=") in actions:
+                    rows = reader.parquet(f"{folder}/{part}")
+                    parts.append(rows.withColumn("_version", F.lit(number)))
+        return parts
+
+    def _is_marked(self, number: int, marker: str) -> bool:
+        return marker in list_names(self.spark, self._folder(number))
+
+    def _numbers(self) -> list[int]:
+        names = list_names(self.spark, self.path)
+        return [int(name[1:]) for name in names if _VERSION.fullmatch(name)]
 
-        run_together(self.spark, *(partial(write, name) for name in tables))
-        create_marker(self.spark, f"{folder}/{_COMMITTED}")
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
 
-    def _versions(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if _VERSION.fullmatch(name)]
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:08d}"

@@ -1,8 +1,9 @@
 """A keyed table that a stream keeps current by writing only the rows each batch changed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.joins import lookup
@@ -34,6 +35,15 @@ class ChangeLog:
             write_report(self.current(before=batch_id), self._folder(span), f"batch={batch_id - 1}")
         return write_report(changed, self._folder(span), f"batch={batch_id}")
 
+    def accumulate(
+        self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]
+    ) -> DataFrame:
+        """`write` each key's rows combined with its earlier row, by an aggregate per column."""
+        earlier = self.current(of=rows.select(*self.keys), before=batch_id)
+        aggregates = (function(name).alias(name) for name, function in combine.items())
+        together = earlier.unionByName(rows.select(earlier.columns))
+        return self.write(together.groupBy(*self.keys).agg(*aggregates), batch_id)
+
     def current(self, of: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Each key's latest row; if given, as of `before` a batch and only of the groups `of`."""
         span = self._last_span() if before is None else (before - 1) // self.batches_per_span

@@ -4,16 +4,17 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagemill.operators.reshape import KEYWORD_CELL
+from pagemill.operators.reshape import KEYWORD_CELL, long_cells, union_all
 
 # The width of a spreadsheet. It also bounds the list of column names, which has to be collected.
 MAX_COLUMNS = 16_384
 
 _KEY_HEADERS = ("Exp", "Ord")
+_LONG_CELLS = "expediente string, ord int, column_name string, cell string"
 _CSV = {
     "header": True,
     "escape": '"',
@@ -31,30 +32,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, taking the columns by position."""
-    # With a null marker that occurs nowhere, only an unquoted empty field reads as null.
-    reader = spark.read.schema(schema).options(**_CSV)
-    return reader.csv(path, multiLine=True, nullValue=uuid.uuid4().hex)
+    return _reader(spark).schema(schema).csv(path)
 
 
 @dataclass(frozen=True)
 class Sheet:
-    """An exported sheet: where it lies, and the cell names of its columns after key and ord."""
+    """An export, which is wide unless its records have more cell names than a spreadsheet holds."""
 
     spark: SparkSession
     path: str
-    columns: tuple[str, ...]
+    is_wide: bool = True
 
-    def read(self) -> DataFrame:
-        """The rows as `expediente`, `ord` and `cells`, a map with an entry for every column."""
-        fields = StructType()
-        for header in _headers(self.columns):
-            fields.add(header, "string")
-        values = [f"cell_{number}" for number in range(len(self.columns))]
-        rows = read_csv(self.spark, self.path, fields).toDF("expediente", "ord", *values)
-        cells = F.map_from_arrays(F.lit(list(self.columns)), F.array(*values))
-        return rows.select(
-            "expediente", F.col("ord").cast("int"), cells.cast("map<string,string>").alias("cells")
-        )
+    def read_cells(self) -> DataFrame:
+        """What the files hold, as `expediente`, `ord`, `column_name` and `cell`."""
+        if not self.is_wide:
+            return read_csv(self.spark, self.path, _LONG_CELLS)
+        names = _reader(self.spark).csv(self.path, header=False).first()[len(_KEY_HEADERS) :]
+        values = [f"cell_{number}" for number in range(len(names))]
+        schema = ", ".join(["expediente string", "ord int", *(f"{name} string" for name in values)])
+        cells = F.map_from_arrays(F.lit(list(names)), F.array(*values)).cast("map<string,string>")
+        return long_cells(read_csv(self.spark, self.path, schema).withColumn("cells", cells))
 
 
 def export_table(rows: DataFrame, results_dir: str) -> DataFrame:
@@ -74,31 +71,42 @@ def export_sheet(
 
     The names are those in the rows, or those in the only column of `names`. The keyword column
     comes first. Across the files, bills follow `bill_order` and then their key.
-    """
-    path = f"{results_dir}/export"
-    columns = _find_columns(rows.select(F.explode(F.map_keys("cells"))) if names is None else names)
-    cells = F.col("cells")
-    ordered = rows.orderBy(*bill_order, "expediente", "ord")
-    wide = ordered.select("expediente", "ord", *(cells[name] for name in columns))
-    write_csv(wide.toDF(*_headers(columns)), path)
-    return Sheet(rows.sparkSession, path, columns)
 
-
-def _find_columns(names: DataFrame) -> tuple[str, ...]:
+    If a spreadsheet cannot hold that many columns, the export has one line per cell instead. A row
+    without cells is then a line without a name, and each of `names` also has a line without a key.
+    """
+    spark, path = rows.sparkSession, f"{results_dir}/export"
     room = MAX_COLUMNS - len(_KEY_HEADERS)
-    found = names.distinct().take(room + 1)
+    named = rows.select(F.explode(F.map_keys("cells"))) if names is None else names
+    found = [name for (name,) in named.distinct().take(room + 1)]
+    ordered = rows.orderBy(*bill_order, "expediente", "ord")
     if len(found) > room:
-        raise ValueError(f"the records have more than {room} cell names; export them as long cells")
-    return tuple(sorted((name for (name,) in found), key=lambda name: (name != KEYWORD_CELL, name)))
-
-
-def _headers(columns: tuple[str, ...]) -> list[str]:
-    """The header row. Spark cannot write names that differ only in case, so these are numbered."""
-    headers: dict[str, str] = {}
-    for name in (*_KEY_HEADERS, *columns):
-        header, number = name, 1
-        while header.lower() in headers:
-            number += 1
-            header = f"{name} ({number})"
-        headers[header.lower()] = header
-    return list(headers.values())
+        cell = F.explode_outer("cells").alias("column_name", "cell")
+        cells = ordered.select("expediente", "ord", cell)
+        listed = [] if names is None else [names.distinct().toDF("column_name")]
+        write_csv(union_all([cells, *listed]), path)
+        return Sheet(spark, path, is_wide=False)
+    columns = sorted(found, key=lambda name: (name != KEYWORD_CELL, name))
+    wide = ordered.select("expediente", "ord", *(F.col("cells")[name] for name in columns))
+    _write_under_header(wide, [*_KEY_HEADERS, *columns], path)
+    return Sheet(spark, path)
+
+
+def _write_under_header(rows: DataFrame, header: list[str], path: str) -> None:
+    if len({name.lower() for name in header}) == len(header):
+        write_csv(rows.toDF(*header), path)
+        return
+    # Spark refuses names that differ only in case, so each file's first row is made the header.
+    names = [f"field_{number}" for number in range(len(header))]
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    marked = rows.toDF(*names).withColumn("opens_file", F.monotonically_increasing_id() == first_id)
+    line = F.struct(*(F.col(name).cast("string").alias(name) for name in names))
+    heading = F.struct(*(F.lit(text).alias(name) for text, name in zip(header, names, strict=True)))
+    lines = F.when(F.col("opens_file"), F.array(heading, line)).otherwise(F.array(line))
+    writer = marked.select(F.inline(lines)).write.options(**_CSV, maxRecordsPerFile=0)
+    writer.csv(path, mode="overwrite", header=False)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # With a null marker that occurs nowhere, only an unquoted empty field reads as null.
+    return spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)

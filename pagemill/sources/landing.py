@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import first_match, strip
-from pagemill.sources.tables import read_whole_files
+from pagemill.sources.whole_files import read_whole_files
 
 _DIGITS_PER_FOLDER = 200
 _IDENTITY = (

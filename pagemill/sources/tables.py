@@ -10,14 +10,25 @@ from pagemill.schemas import STORED_CHILDREN, TABLES
 from pagemill.workspace import exists
 
 
+class DataFolder(str):
+    """The path of a data folder, with `tables` that stand in for some of the folder's own."""
+
+    def __new__(cls, path: str, tables: dict[str, DataFrame]):
+        folder = super().__new__(cls, path)
+        folder.tables = tables
+        return folder
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
+    if _stands_in(data_dir, name):
+        return data_dir.tables[name]
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, or no rows if the folder does not have it."""
-    if exists(spark, f"{data_dir}/{name}.parquet"):
+    if _stands_in(data_dir, name) or exists(spark, f"{data_dir}/{name}.parquet"):
         return read_table(spark, data_dir, name)
     return no_rows(spark, TABLES[name])
 
@@ -47,20 +58,6 @@ def read_bill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "bills"))
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The non-empty UTF-8 files below a folder: `path`, `modified_at`, `n_bytes` and `content`."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
-        "path",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "length AS n_bytes",
-        "string(content) AS content",
-    )
-    # Spark gives a task at most 32 files, which for files of a few KB is nearly all overhead.
-    cores = spark.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // 64))
-
-
 def stream_pages(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The result pages in the Parquet files that appear under a folder or pattern."""
     reader = spark.readStream.schema(TABLES["result_pages"])
@@ -83,3 +80,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, in a form that lets the optimizer drop the joins against it."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def _stands_in(data_dir: str, name: str) -> bool:
+    return isinstance(data_dir, DataFolder) and name in data_dir.tables

@@ -15,11 +15,10 @@ class PageStreamJob(ABC):
     """A stream that keeps its progress and all its tables under one folder.
 
     A new instance on the same folder continues where the last one stopped. Pages land days late and
-    copies at any time, so no job sets a watermark: it would silently drop such rows.
+    copies at any time, so no job sets a watermark: it would silently drop such rows. State that
+    never expires does not belong in the executors, so all that a job remembers lies in its tables.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -41,8 +40,7 @@ class PageStreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(pages)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()

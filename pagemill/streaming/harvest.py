@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.functions import card, labels
 from pagemill.functions.binding import once
 from pagemill.functions.labels import label, stored_keywords
 from pagemill.functions.text import or_empty
-from pagemill.jobs.full_harvest import harvested_keys, store_unseen
+from pagemill.jobs.full_harvest import store_unseen
+from pagemill.jobs.store_updates import upsert_keywords
 from pagemill.operators.cards import CARD, keyed_cards, sift_pages
 from pagemill.operators.fetches import PAGE, empty_searches, keyword_searches
 from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
-from pagemill.sinks.append_table import AppendTable, record_store
+from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.document_table import record_store
 from pagemill.sinks.failure_log import extend_failure_log
+from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_table, stream_landed_pages, use_all_cores
 from pagemill.streaming.base import PageStreamJob
 from pagemill.workspace import materialize, run_together, scratch_folder
@@ -23,9 +25,8 @@ from pagemill.workspace import materialize, run_together, scratch_folder
 class FullHarvest(PageStreamJob):
     """Stores each unseen bill of the empty search when its first card arrives, and only then.
 
-    Keys with a record file among `files` are skipped. Each start reads which keys are done from the
-    store itself, so neither a stop nor pages delivered again can store a bill twice. From then on
-    batches consult a narrow scratch table of keys instead of the documents.
+    Keys with a record file among `files` are skipped. Each batch asks the store's own key index
+    which bills are done, so neither a stop nor pages delivered again can store one twice.
     """
 
     def __init__(
@@ -33,16 +34,10 @@ class FullHarvest(PageStreamJob):
     ):
         super().__init__(spark, folder)
         self.store = record_store(spark, store_dir)
-        self.files = files
-        self._keys: AppendTable | None = None
+        # In year order, so that a batch skips the row groups of other years.
+        self.filed = None if files is None else materialize(filed_keys(files).orderBy("anio"))
         self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE)
 
-    def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        folder = scratch_folder(self.spark, "harvested-keys")
-        self._keys = AppendTable(self.spark, folder, "expediente string", "expediente")
-        self._keys.write(harvested_keys(self.store, self.files))
-        return super().start(pages, every)
-
     def transform(self, pages: DataFrame) -> DataFrame:
         return empty_searches(pages)
 
@@ -50,11 +45,9 @@ class FullHarvest(PageStreamJob):
         found = sift_pages(use_all_cores(batch))
         failed = found.failed.select(PAGE).distinct()
         unlogged = failed.join(self.failed_pages.current(before=batch_id), PAGE, "left_anti")
-        harvested = self._keys.read()
         run_together(
             self.spark,
-            lambda: store_unseen(found.bills, self.store, harvested),
-            lambda: self._keys.add(found.bills.select("expediente")),
+            lambda: store_unseen(found.bills, self.store, self.filed),
             lambda: self._publish("rejects", found.keyless, batch_id),
             lambda: self.failed_pages.write(failed, batch_id),
             lambda: extend_failure_log(unlogged, self.folder, batch_id),
@@ -103,6 +96,20 @@ class KeywordUpsert(PageStreamJob):
         )
 
 
+class StoreUpsert(PageStreamJob):
+    """Commits each batch's hits to the bill store: new keywords, and unknown bills whole."""
+
+    def __init__(self, spark: SparkSession, folder: str, store: BillStore):
+        super().__init__(spark, folder)
+        self.store = store
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        upsert_keywords(use_all_cores(batch), self.store)
+
+    def result(self) -> DataFrame:
+        return self.store.read("bills")
+
+
 class StateAlerts(PageStreamJob):
     """Raises one alert when a page newer than a stored bill shows that bill in another state.
 

@@ -1,10 +1,12 @@
 """Streams that watch the fetching itself.
 
-The HTML is dropped before the first shuffle. What Spark keeps as state is one small row per fetch,
-to recognise copies, and one per group. No result depends on the order or batching of the pages.
+The HTML is dropped before the first shuffle, and a batch works only on the groups that it touches.
+No result depends on the order or batching of the pages.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.page import BROKEN, FAILED, GOOD
@@ -13,77 +15,82 @@ from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
     SEARCH,
-    classify,
-    fetch_states,
     first_read,
     is_in,
     is_read_page,
     landed_outcomes,
+    landed_states,
     search_totals,
 )
 from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
 from pagemill.sinks.failure_log import extend_failure_log, log_line
+from pagemill.sinks.fetch_ledger import FetchLedger
 from pagemill.sources.tables import stream_landed_pages
 from pagemill.streaming.base import PageStreamJob
-from pagemill.workspace import scratch_folder
-
+from pagemill.workspace import materialize, scratch_folder
 
-class FailureLog(PageStreamJob):
-    """Keeps the failure log current, and notes which failed pages also have a good fetch."""
 
-    output_mode = "update"
+class FetchMonitor(PageStreamJob):
+    """A job that sees each fetch once, whichever batches its copies land in."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{PAGE_KEY}, n_failures bigint, first_failed_at timestamp_ntz, recovered boolean"
-        self.pages = self._table("failed_pages", schema, PAGE)
+        self.ledger = FetchLedger(spark, f"{folder}/fetches")
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        per_page = (
-            fetch_states(pages)
-            .groupBy(PAGE)
-            .agg(
-                F.count_if(is_in(FAILED)).alias("n_failures"),
-                F.min(F.when(is_in(FAILED), F.col("fetched_at"))).alias("first_failed_at"),
-                F.bool_or(is_in(GOOD)).alias("recovered"),
-            )
-        )
-        return per_page.where(F.col("n_failures") > 0)
+        return landed_states(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logged = self.pages.current(before=batch_id)
-        changed = self.pages.write(batch, batch_id)
-        extend_failure_log(changed.join(logged, PAGE, "left_anti"), self.folder, batch_id)
+        self.take_in(self.ledger.enter(batch, batch_id), batch_id)
+
+    @abstractmethod
+    def take_in(self, fetches: DataFrame, batch_id: int) -> None:
+        """Bring the written tables up to date with the fetches that are new in this batch."""
+
+
+class FailureLog(FetchMonitor):
+    """Keeps the failure log current, and notes which failed pages also have a good fetch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{PAGE_KEY}, n_failures bigint, first_failed_at timestamp_ntz, recovered boolean"
+        self.pages = self._table("pages", schema, PAGE)
+
+    def take_in(self, fetches: DataFrame, batch_id: int) -> None:
+        outcomes = fetches.select(
+            *PAGE,
+            _one_if(FAILED).alias("n_failures"),
+            F.when(is_in(FAILED), F.col("fetched_at")).alias("first_failed_at"),
+            is_in(GOOD).alias("recovered"),
+        )
+        self.pages.accumulate(
+            outcomes, batch_id, n_failures=F.sum, first_failed_at=F.min, recovered=F.bool_or
+        )
+        failed = fetches.where(is_in(FAILED)).select(PAGE)
+        logged = self.pages.current(of=failed, before=batch_id).where("n_failures > 0")
+        extend_failure_log(failed.join(logged, PAGE, "left_anti"), self.folder, batch_id)
 
     def result(self) -> DataFrame:
-        return self.pages.current().withColumn("log_line", log_line())
+        return self.pages.current().where("n_failures > 0").withColumn("log_line", log_line())
 
 
-class FailureWindows(PageStreamJob):
+class FailureWindows(FetchMonitor):
     """The server's failure rate over each hour that starts at a full quarter of an hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, n_fetches bigint, n_failed bigint, n_broken bigint"
         self.windows = self._table("windows", schema, ["window_start"])
 
-    def transform(self, pages: DataFrame) -> DataFrame:
-        hour = F.window("fetched_at", "1 hour", "15 minutes")
-        return (
-            fetch_states(pages)
-            .groupBy(hour["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("n_fetches"),
-                F.count_if(is_in(FAILED)).alias("n_failed"),
-                F.count_if(is_in(BROKEN)).alias("n_broken"),
-            )
+    def take_in(self, fetches: DataFrame, batch_id: int) -> None:
+        counts = fetches.select(
+            F.window("fetched_at", "1 hour", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("n_fetches"),
+            _one_if(FAILED).alias("n_failed"),
+            _one_if(BROKEN).alias("n_broken"),
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.write(batch, batch_id)
+        self.windows.accumulate(counts, batch_id, n_fetches=F.sum, n_failed=F.sum, n_broken=F.sum)
 
     def result(self) -> DataFrame:
         rate = F.col("n_failed") / F.col("n_fetches")
@@ -93,8 +100,6 @@ class FailureWindows(PageStreamJob):
 class SearchProgress(PageStreamJob):
     """How far each search has come, where a restart would go on, and when it was complete."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         read = "first_read struct<fetched_at:timestamp_ntz,fetch_id:bigint,stated_total:int>"
@@ -106,10 +111,11 @@ class SearchProgress(PageStreamJob):
         self.searches = self._table("searches", schema, SEARCH)
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        return landed_outcomes(pages).groupBy(PAGE).agg(first_read())
+        return landed_outcomes(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.pages.write(batch, batch_id)
+        reads = materialize(batch.groupBy(PAGE).agg(first_read()))
+        changed = self.pages.accumulate(reads, batch_id, first_read=F.min)
         pages = self.pages.current(of=changed.select(SEARCH))
         self.searches.write(_progress(pages), batch_id)
 
@@ -117,7 +123,7 @@ class SearchProgress(PageStreamJob):
         return self.searches.current()
 
 
-class FetchSessions(PageStreamJob):
+class FetchSessions(FetchMonitor):
     """Each run's spells of activity; a pause of more than `gap_seconds` ends one.
 
     The stream counts fetches per slot of that length. No slot can hold such a pause, so sessions
@@ -125,8 +131,6 @@ class FetchSessions(PageStreamJob):
     sessions changes a single row.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 300):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
@@ -136,20 +140,18 @@ class FetchSessions(PageStreamJob):
         """
         self.slots = self._table("slots", schema, ["run_id", "slot"])
 
-    def transform(self, pages: DataFrame) -> DataFrame:
-        return (
-            fetch_states(pages)
-            .groupBy("run_id", time_slot("fetched_at", self.gap_seconds).alias("slot"))
-            .agg(
-                F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("n_fetches"),
-                F.count_if(is_in(FAILED)).alias("n_failed"),
-            )
+    def take_in(self, fetches: DataFrame, batch_id: int) -> None:
+        counts = fetches.select(
+            "run_id",
+            time_slot("fetched_at", self.gap_seconds).alias("slot"),
+            F.col("fetched_at").alias("first_at"),
+            F.col("fetched_at").alias("last_at"),
+            F.lit(1).alias("n_fetches"),
+            _one_if(FAILED).alias("n_failed"),
+        )
+        self.slots.accumulate(
+            counts, batch_id, first_at=F.min, last_at=F.max, n_fetches=F.sum, n_failed=F.sum
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         in_run = Window.partitionBy("run_id").orderBy("slot")
@@ -168,36 +170,28 @@ class FetchSessions(PageStreamJob):
         )
 
 
-class RetryMatch(PageStreamJob):
+class RetryMatch(FetchMonitor):
     """Matches each failed fetch with the first good fetch of its page within `within_seconds`.
 
-    Either may land first. The state holds a page's fetches per time slot of that length, and a good
+    Either may land first. A page's fetches are grouped by time slots of that length, and a good
     fetch also joins the slot before its own. So each slot can be matched alone, and a batch redoes
     only the slots that it touches.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
         schema = f"fetch_id bigint, {PAGE_KEY}, retry_fetch_id bigint, wait_seconds double"
         self.matches = self._table("matches", schema, ["fetch_id"])
 
-    def transform(self, pages: DataFrame) -> DataFrame:
-        slot = time_slot("fetched_at", self.within_seconds)
-        slots = F.when(is_in(GOOD), F.array(slot, slot - 1)).when(is_in(FAILED), F.array(slot))
-        return (
-            classify(pages)
-            .withColumn("slot", F.explode(slots))
-            .groupBy(*PAGE, "slot")
-            .agg(F.collect_set(F.struct(*FETCH_ORDER, "state")).alias("fetches"))
-            .where(F.array_contains("fetches.state", FAILED))
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fetches = batch.select(*PAGE, "slot", F.inline("fetches"))
-        self.matches.write(_match_retries(fetches, self.within_seconds), batch_id)
+    def take_in(self, fetches: DataFrame, batch_id: int) -> None:
+        own = time_slot("fetched_at", self.within_seconds)
+        slots = F.when(is_in(GOOD), F.array(own, own - 1)).when(is_in(FAILED), F.array(own))
+        touched = fetches.select(*PAGE, F.explode(slots).alias("slot")).distinct()
+        near = self.ledger.around(fetches, 2 * self.within_seconds)
+        slotted = near.withColumn("slot", F.explode(slots))
+        redone = lookup(slotted, touched, *touched.columns, how="left_semi")
+        self.matches.write(_match_retries(redone, self.within_seconds), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.current()
@@ -233,6 +227,10 @@ def _catch_up(job: type[PageStreamJob], spark: SparkSession, data_dir: str) -> D
     return job(spark, scratch_folder(spark, "stream")).catch_up(pages)
 
 
+def _one_if(state: str) -> Column:
+    return is_in(state).cast("bigint")
+
+
 def _progress(pages: DataFrame) -> DataFrame:
     # The first unread page is page 1 or follows a known page, so only those need to be listed.
     page_no = F.col("page_no").cast("bigint")

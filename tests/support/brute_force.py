@@ -22,6 +22,14 @@ from tests.support.model import (
 
 EXPECTED = {}
 
+KEYWORD = "Palabra Clave"
+HEADERS = {
+    "Firmantes": ("Firmante", "Distrito", "Bloque"),
+    "Giros": ("Comision",),
+    "Tramites": ("Camara", "Movimiento", "Fecha", "Resultado"),
+}
+STORED_AS = dict(zip(HEADERS, ("bill_signers", "bill_referrals", "bill_steps"), strict=True))
+
 
 def expected(function):
     EXPECTED[function.__name__] = function
@@ -333,6 +341,114 @@ def new_steps_merge(data):
                 yield key, n, *step, True
 
 
+def file_keywords(cells):
+    return clean_list(cells[place] for place in sorted(cells) if place[1] == KEYWORD)
+
+
+def file_rows(cells, title):
+    """A document's child rows by ord, each a tuple under the usual headers."""
+    ords = {n for n, name in cells if name.startswith(f"{title}.") and cells[n, name] is not None}
+    return {n: tuple(cells.get((n, f"{title}.{name}")) for name in HEADERS[title]) for n in ords}
+
+
+def stored_rows(data, title):
+    """A stored child table as `{expediente: {ord: fields}}`."""
+    rows = data.child_rows(STORED_AS[title]).items()
+    fields = {key: {n: tuple(vars(own[n]).values())[2:] for n in own} for key, own in rows}
+    return defaultdict(dict, fields)
+
+
+def content(cells):
+    return {at: filled(text) for at, text in cells.items() if filled(text) and at[1] != KEYWORD}
+
+
+@expected
+def document_store_reharvest(data):
+    hits = data.sightings(data.is_planned)
+    for key in data.documents.keys() | hits.keys():
+        found = keywords_of(hits.get(key, []))
+        cells = data.documents[key].cells if key in data.documents else hits[key][0].cells([])
+        keywords = unique(file_keywords(cells) + found)
+        if key in data.documents:
+            action = "kept" if keywords == file_keywords(cells) else "updated"
+        else:
+            action = "rebuilt" if key in data.files_by_key else "inserted"
+        yield key, keywords, cells.get((0, "Título")), len(content(cells)), action
+
+
+@expected
+def store_consolidation(data):
+    stored = {title: stored_rows(data, title) for title in HEADERS}
+    for key in data.bills.keys() | data.documents.keys():
+        stated = data.documents[key].cells if key in data.documents else {}
+        cells = {place: value for place, value in stated.items() if value != "None"}
+        if bill := data.bills.get(key):
+            single = bill.stored_at, bill.tipo, bill.titulo, bill.link_url, bill.sumario
+            head, tags = ("stored", *single, bill.filed_on), bill.tags
+        else:
+            names = "Tipo de Proyecto", "Título", "Link", "Sumario", "Fecha"
+            *single, filed = (cells.get((0, name)) for name in names)
+            head, tags = ("file", data.documents[key].modified_at, *single, to_date(filed)), []
+            for title, rows in stored.items():
+                rows[key] |= file_rows(cells, title)
+        lists = (
+            [fields[title == "Tramites"] for _, fields in sorted(rows[key].items())]
+            for title, rows in stored.items()
+        )
+        yield key, *head, unique(tags + file_keywords(cells)), *lists
+
+
+@expected
+def store_repair(data):
+    cards = data.sightings()
+    for title, table in STORED_AS.items():
+        nothing = (None,) * len(HEADERS[title])
+        for key, rows in stored_rows(data, title).items():
+            for n, fields in rows.items():
+                yield table, key, n, fields, "kept" if key in data.bills else "orphan"
+            latest_first = reversed(cards.get(key, []))
+            claims = [dict(enumerate(card.rows(title, *HEADERS[title]))) for card in latest_first]
+            claims += [file_rows(f.cells, title) for f in data.files_by_key.get(key, []) if f.cells]
+            witnesses = [w for w in claims if all(w.get(n, nothing) == rows[n] for n in rows)]
+            for gap in {n for w in witnesses for n in w if n < max(rows)} - rows.keys():
+                offers = [w[gap] for w in witnesses if w.get(gap, nothing) != nothing]
+                if offers and key in data.bills:
+                    yield table, key, gap, offers[0], "restored"
+
+
+@expected
+def rerun_digest(data):
+    records, whole = defaultdict(dict), {}
+    for card in (card for card in data.cards if card.key):
+        records[card.fetch.run_id].setdefault(card.key, content(card.cells([])))
+    for (run, _), fetches in data.searches.items():
+        read = {fetch.page_no for fetch in fetches if fetch.good}
+        whole[run] = whole.get(run, True) and all(n + 1 in read for n in range(total_of(fetches)))
+    for sheet, runs in group(data.runs, lambda run: run.sheet_id).items():
+        for previous, run in pairwise([None, *(run.run_id for run in runs)]):
+            before, now = records[previous], records[run]
+            for key in now.keys() - before.keys():
+                in_doubt = previous is not None and not whole.get(previous)
+                yield run, key, sheet, previous, "new", [], in_doubt
+            for key in before.keys() - now.keys():
+                yield run, key, sheet, previous, "gone", [], not whole.get(run)
+            for key in before.keys() & now.keys():
+                if names := {name for (_, name), _ in before[key].items() ^ now[key].items()}:
+                    yield run, key, sheet, previous, "altered", sorted(names), False
+
+
+def shared_store_bills(data):
+    """The bills after both harvests, without the sheets that they match."""
+    stored = {title: stored_rows(data, title) for title in HEADERS}
+    listed, hits = data.sightings(lambda card: not card.keyword), data.sightings(data.is_planned)
+    for key in data.bills.keys() | listed.keys() | hits.keys():
+        source = "stored" if key in data.bills else "full" if key in listed else "keyword"
+        record = data.bills.get(key) or (listed.get(key) or hits[key])[0]
+        tags, tables = (record.tags, {}) if source == "stored" else ([], record.tables)
+        sizes = (len({*stored[t][key], *range(len(tables.get(t, [])))}) for t in HEADERS)
+        yield key, source, record.titulo, unique(tags + keywords_of(hits.get(key, []))), *sizes
+
+
 @expected
 def bill_state_history(data):
     def state(card):

@@ -3,6 +3,7 @@
 import pytest
 
 from pagemill.cli import COMMANDS, build_parser, main
+from tests.support.markup import card, fetch, page
 from tests.support.rows import assert_same_rows
 
 
@@ -35,3 +36,22 @@ def test_a_record_folder_reaches_the_record_store(spark, tmp_path):
     main(["adopt-files", "--data", data, "--records", records])
     stored = spark.read.json(records).select("expediente", "sumario", "anio")
     assert_same_rows(stored, [("12/2019", "texto", 2019)])
+
+
+def test_harvested_and_streamed_bills_can_be_searched(spark, make_table, tmp_path):
+    # Two made-up bills: one from the empty search, one from a keyword search.
+    listed, found = page(card("1-D-2024", "AGUA")), page(card("2-D-2024", "AGUAS"))
+    landed = [fetch(1, listed, " "), fetch(2, found)]
+    sheets = [(7, 1, "strPalabras", "agua", None, None)]
+    for name, rows in (("result_pages", landed), ("search_params", sheets)):
+        make_table(name, rows).write.parquet(f"{tmp_path}/data/{name}.parquet")
+
+    def run(command, *folders):
+        main([*command.split(), *(f"--{name}={tmp_path / name}" for name in ("data", *folders))])
+
+    run("harvest-all", "records", "results")
+    run("import-records", "records", "store")
+    run("stream-keywords", "store", "results")
+    run("query --name bill_search", "store", "output")
+    hits = spark.read.parquet(str(tmp_path / "output")).select("sheet_id", "expediente")
+    assert_same_rows(hits, [(7, "1-D-2024"), (7, "2-D-2024")])

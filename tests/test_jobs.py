@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from pagemill.jobs.full_harvest import harvest_all
 from pagemill.jobs.keyword_harvest import harvest_keywords, harvest_keywords_into_store
 from pagemill.jobs.keyword_reach import read_reach, write_summaries
 from pagemill.jobs.page_loading import current_pages, ingest_pages, load_landing_folder, quarantine
-from pagemill.jobs.record_files import import_cells
+from pagemill.jobs.record_files import adopt_files, file_new_bills, import_cells
 from pagemill.schemas import STORED_CHILDREN
-from pagemill.sinks.append_table import yearly_archives
-from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.bill_store import INSERT, REMOVE, BillStore, Change
+from pagemill.sinks.document_table import record_store, yearly_archives
 from pagemill.sinks.failure_log import read_log_by_run
 from pagemill.sources.landing import landing_path
+from pagemill.sources.record_files import scan_record_folder
 from tests.support.markup import ERROR_PAGE, START, card, fetch, page, span, table
 from tests.support.rows import assert_same_rows
 
@@ -64,11 +66,10 @@ def store(spark, make_table, tmp_path):
     bill = (
         "1-D-2020", EARLIER, "MENSAJE", "LUZ", [("Estado", "abierto")], None, None, [" x", None]
     )
+    step = ("1-D-2020", 3, None, "Giro", None, None)
     bills.commit(
-        {
-            "bills": make_table("bills", [bill]),
-            "bill_steps": make_table("bill_steps", [("1-D-2020", 3, None, "Giro", None, None)]),
-        }
+        Change("bills", INSERT, make_table("bills", [bill])),
+        Change("bill_steps", INSERT, make_table("bill_steps", [step])),
     )
     return bills
 
@@ -142,12 +143,84 @@ def test_a_failed_update_leaves_the_earlier_store(store):
     before = contents(store)
     failing = store.read("bill_steps").withColumn("camara", F.raise_error("stop").cast("string"))
     with pytest.raises(PySparkException):
-        store.commit({"bills": store.read("bills").limit(0), "bill_steps": failing})
+        removal = Change("bills", REMOVE, store.read("bills"))
+        store.commit(removal, Change("bill_steps", INSERT, failing))
     assert contents(store) == before
-    store.commit({"bill_steps": store.read("bill_steps").limit(0)})
+    store.commit(Change("bill_steps", REMOVE, store.read("bill_steps")))
     assert contents(store) == [before[0], [], [], []]
 
 
+@pytest.mark.parametrize("job", ["upsert_keywords", "refresh_bills", "harvest"])
+def test_orphans_outlive_the_insertion_of_their_bill(make_table, plan, pages, store, tmp_path, job):
+    # The new bill's card shows two signers and hides its referrals.
+    clashing, beyond = (("2-D-2024", n, "VIEJO", None, None) for n in (1, 5))
+    hidden = ("2-D-2024", 0, "HACIENDA")
+    store.commit(
+        Change("bill_signers", INSERT, make_table("bill_signers", [clashing, beyond])),
+        Change("bill_referrals", INSERT, make_table("bill_referrals", [hidden])),
+    )
+    for _ in range(2):
+        if job == "harvest":
+            harvest_keywords_into_store(*plan, pages(), store, str(tmp_path))
+        else:
+            getattr(store_updates, job)(pages(), store)
+    assert_same_rows(store.read("bill_signers").select("firmante"), zip(["GIL", "LUNA", "VIEJO"]))
+    assert_same_rows(store.read("bill_referrals"), [hidden])
+    assert_same_rows(store.set_aside("bill_signers"), [clashing])
+
+
+def test_an_update_writes_only_its_own_rows(spark, make_table, data_dir, model, tmp_path):
+    store = BillStore(spark, str(tmp_path), data_dir, max_updates=2)
+    key = min(key for key in model.bills if key.endswith("-D-2020"))
+    for keyword in ("uno", "dos"):
+        hit = make_table("result_pages", [fetch(1, page(card(key)), keyword)])
+        store_updates.upsert_keywords(hit, store)
+    assert sum(pq.read_metadata(part).num_rows for part in snapshot(tmp_path / "v00000002")) == 1
+
+    compacted = store.read("bills")
+    assert all("v00000003" in file for file in compacted.inputFiles())
+    assert compacted.count() == len(model.bills)
+    assert compacted.where(F.col("expediente") == key).first().keywords[-2:] == ["uno", "dos"]
+
+
+def test_a_later_harvest_adds_keywords_and_rebuilds_damaged_documents(
+    spark, make_table, plan, pages, tmp_path
+):
+    store = record_store(spark, str(tmp_path / "store"))
+    adopt_files(make_table("record_files", [("1-D-2020.json", EARLIER, "{")]), store)
+    harvest_keywords(*plan, pages("agua"), store.path, str(tmp_path))
+    # Without its last note the store looks as if that write had been killed, and must recover.
+    max((tmp_path / "store/_index/writes").glob("*.done")).unlink()
+    for part in snapshot(tmp_path / "store/_index"):
+        part.unlink()
+    for _ in range(2):
+        harvest_keywords(*plan, pages("luz"), store.path, str(tmp_path))
+    assert_same_rows(
+        store.read().select("expediente", "titulo", "keywords", "revision"),
+        [("1-D-2020", "CAMBIADO", ["agua", "luz"], 2), ("2-D-2024", "NUEVO", ["agua", "luz"], 1)],
+    )
+
+
+def test_an_empty_record_file_counts_as_filed(spark, pages, tmp_path):
+    folder = tmp_path / "old files"
+    folder.mkdir()
+    (folder / "1-D-2020.json").touch()
+    (folder / "9-D-2020.json").write_text("{}")
+    files = scan_record_folder(spark, str(folder))
+    stored = harvest_all(pages(" "), str(tmp_path / "store"), str(tmp_path), files).read()
+    assert_same_rows(stored.select("expediente"), [("2-D-2024",)])
+    packed = pack_files(files, str(tmp_path)).read().select("file_name", "body")
+    assert_same_rows(packed, [("1-D-2020.json", ""), ("9-D-2020.json", "{}")])
+
+
+def test_record_files_name_child_columns_by_pairs(make_table, pages, tmp_path):
+    written = file_new_bills(pages(), make_table("record_files", []), str(tmp_path))
+    document = json.loads(written.where("file_path = '2-D-2024.json'").first().body)
+    roles = {"('2-D-2024', 0)": "autor", "('2-D-2024', 1)": None}
+    assert document["('Firmantes', 'Cargo')"] == roles
+    assert "Título" in document and not any("." in name for name in document)
+
+
 def test_archive_update_touches_only_years_that_gain(spark, make_table, pages, tmp_path):
     files = make_table(
         "record_files", [("/a/1-D-2020.json", EARLIER, "{"), ("/a/x.txt", EARLIER, "")]

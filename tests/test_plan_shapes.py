@@ -5,10 +5,14 @@ import re
 import pytest
 
 from pagemill.catalog import QUERIES
+from pagemill.jobs.full_harvest import harvest_all, unseen_cards
+from pagemill.jobs.store_updates import keyword_hits
 from pagemill.operators.cards import first_cards, keyed_cards
 from pagemill.operators.fetches import fetch_states, keyword_searches
+from pagemill.plans.cards import list_cards
 from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_table
+from tests.support.markup import card, fetch, page
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +59,26 @@ def test_a_bills_cards_are_narrowed_before_the_shuffle(pages):
     assert names[names.index("Exchange") + 1] == "WindowGroupLimit"
 
 
+def test_only_copied_fetches_are_shuffled_to_list_cards(pages):
+    names = operators(list_cards(pages))
+    assert names.count("Exchange") == 1 and "BroadcastHashJoin" in names[names.index("Exchange") :]
+
+
+def test_keywords_are_gathered_without_html(pages):
+    above_the_extraction = plan_text(keyword_hits(pages)).partition("Generate")[0]
+    assert "Exchange" in above_the_extraction and "html" not in above_the_extraction
+
+
+def test_skipping_stored_keys_reads_no_document(spark, make_table, tmp_path):
+    landed = make_table("result_pages", [fetch(1, page(card("1/2020"), card("1/2024")), " ")])
+    store = harvest_all(landed, str(tmp_path / "store"), str(tmp_path))
+    cards = spark.createDataFrame([("1/2024",), ("2/2024",)], "expediente string")
+    unseen = unseen_cards(cards, store, filed=None)
+    assert "json" not in plan_text(unseen).lower()
+    assert re.search(r"PartitionFilters: \[[^]]*2024", plan_text(unseen))
+    assert unseen.collect() == [("2/2024",)]
+
+
 def test_unneeded_bodies_are_not_read(spark, data_dir):
     assert re.fullmatch(
         r"file_path#\d+", columns_read(filed_keys(read_table(spark, data_dir, "record_files")))

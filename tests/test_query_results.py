@@ -3,9 +3,14 @@
 import duckdb
 import pytest
 
+from pagemill.catalog import QUERIES
+from pagemill.jobs.shared_harvest import harvest_and_search
+from pagemill.operators.substrings import MAX_INLINE_PHRASES
 from pagemill.plain_sql import plain_sql, stated_queries
-from pagemill.schemas import TABLES
-from tests.support.brute_force import EXPECTED
+from pagemill.schemas import STORED_CHILDREN, TABLES
+from pagemill.sinks.bill_store import BillStore
+from pagemill.sources.tables import DataFolder, read_table, read_tables
+from tests.support.brute_force import EXPECTED, shared_store_bills
 from tests.support.rows import assert_same_rows
 
 
@@ -29,3 +34,29 @@ def test_agrees_with_brute_force(result_of, model, name):
     (_, rows), expected = result_of(name), list(EXPECTED[name](model))
     assert expected
     assert_same_rows(rows, expected)
+
+
+def test_both_harvests_share_one_searchable_store(spark, data_dir, model, database, tmp_path):
+    inputs = read_tables(spark, data_dir, "search_params", "harvest_runs", "result_pages")
+    store = BillStore(spark, str(tmp_path / "store"), data_dir)
+    rows = harvest_and_search(*inputs, store, str(tmp_path)).collect()
+    assert_same_rows([row[:-1] for row in rows], shared_store_bills(model))
+
+    harvested = database.cursor()
+    for name in ("bills", *STORED_CHILDREN):
+        harvested.register(name, store.read(name).toArrow())
+    hits = harvested.sql(plain_sql("bill_search")).select("sheet_id", "expediente").fetchall()
+    assert_same_rows([(sheet, row.expediente) for row in rows for sheet in row.sheets], hits)
+
+
+def test_a_search_with_too_many_keywords_to_inline(spark, data_dir, model, database, make_table):
+    words = sorted({word for bill in model.bills.values() for word in (bill.titulo or "").split()})
+    keywords = ",".join(words[: 2 * MAX_INLINE_PHRASES])
+    sheet = make_table("search_params", [(-1, 1, "strPalabras", keywords, None, None)])
+    params = read_table(spark, data_dir, "search_params").union(sheet)
+    assert len(set(keywords.split(","))) > MAX_INLINE_PHRASES
+
+    extended = database.cursor()
+    extended.register("search_params", params.toArrow())
+    found = QUERIES["bill_search"](spark, DataFolder(data_dir, {"search_params": params}))
+    assert_same_rows(found, extended.sql(plain_sql("bill_search")).fetchall())

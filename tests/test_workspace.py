@@ -8,7 +8,8 @@ from urllib.parse import urlsplit
 import pytest
 
 from pagemill.sinks import sheet_export
-from pagemill.workspace import materialize, scratch_scope, shared_folder
+from pagemill.workspace import Relay, distill, materialize, scratch_scope, shared_folder
+from tests.support.rows import assert_same_rows
 
 
 def local_files(rows):
@@ -35,6 +36,21 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_and_a_calculation_keep_only_their_results(spark):
+    relay, steps = Relay(), []
+
+    def calculate():
+        first, _ = relay.measure(spark.range(3))
+        steps.extend(local_files(first))
+        second, _ = relay.measure(first)
+        assert not any(file.exists() for file in steps)
+        steps.extend(local_files(second))
+        return second
+
+    assert distill(spark, calculate).count() == 3
+    assert not any(file.exists() for file in steps)
+
+
 def test_a_sheet_reads_back_without_loss(spark, tmp_path):
     rng = random.Random(7)
 
@@ -45,13 +61,27 @@ def test_a_sheet_reads_back_without_loss(spark, tmp_path):
     names = {text() for _ in range(12)} | {"exp", "Ord", "a", "A", "a (2)"}
     rows = [(f"#{n}", n, {name: rng.choice([None, text()]) for name in names}) for n in range(200)]
     table = spark.createDataFrame(rows, "expediente string, ord int, cells map<string,string>")
-    read_back = sheet_export.export_sheet(table, str(tmp_path)).read().collect()
-    assert sorted(map(tuple, read_back)) == sorted(rows)
+    cells = [(key, n, *cell) for key, n, own in rows for cell in own.items()]
+    assert_same_rows(sheet_export.export_sheet(table, str(tmp_path)).read_cells(), cells)
+
+
+def test_every_file_of_a_sheet_has_the_true_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(40).selectExpr(
+        "string(id) AS expediente", "0 AS ord", "map('ESTADO', 'a', 'Estado', 'b') AS cells"
+    )
+    sheet_export.export_sheet(rows, str(tmp_path))
+    files = [part.read_text().splitlines() for part in tmp_path.glob("export/part*")]
+    assert len(files) > 1 and sum(len(lines) - 1 for lines in files) == 40
+    assert {lines[0] for lines in files} == {"Exp,Ord,ESTADO,Estado"}
 
 
-def test_a_sheet_refuses_too_many_columns(spark, tmp_path):
+def test_too_many_columns_are_exported_as_long_cells(spark, tmp_path):
     rows = spark.range(sheet_export.MAX_COLUMNS).selectExpr(
         "'1/2020' AS expediente", "id AS ord", "map(string(id), 'x') AS cells"
     )
-    with pytest.raises(ValueError, match="cell names"):
-        sheet_export.export_sheet(rows, str(tmp_path))
+    sheet = sheet_export.export_sheet(rows, str(tmp_path))
+    expected = [("1/2020", n, str(n), "x") for n in range(sheet_export.MAX_COLUMNS)]
+    assert not sheet.is_wide
+    assert_same_rows(sheet.read_cells(), expected)
