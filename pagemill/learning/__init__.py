@@ -1 +1,4 @@
 """Models learned from the stored bills."""
+
+# As Spark ML's `maxIter`, this leaves it to the tolerance alone when a fit ends.
+UNTIL_CONVERGED = 2**31 - 1

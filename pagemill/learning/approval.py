@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.keys import key_origin, key_year
+from pagemill.learning import UNTIL_CONVERGED
 from pagemill.operators.signatures import approved_bills, lead_entries
 from pagemill.sources.tables import read_tables
 from pagemill.workspace import measure
@@ -36,10 +37,11 @@ def predict_approval(
     referrals: DataFrame,
     steps: DataFrame,
     from_year: int = 2019,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """The probability of approval for each bill from `from_year` on, beside its outcome so far.
 
-    A ridge logistic regression is trained on the earlier bills.
+    A ridge logistic regression is trained on the earlier bills until it is within `tolerance`.
     """
     labelled = (
         filing_evidence(bills, signers, referrals)
@@ -55,7 +57,9 @@ def predict_approval(
         constant = F.lit(0.5 if seen["rate"] is None else seen["rate"])
         return later.select("expediente", "approved", constant.alias("probability"))
 
-    learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=0.002, standardization=False, maxIter=UNTIL_CONVERGED, tol=tolerance
+    )
     model = learner.fit(earlier.withColumn("label", outcome))
     return later.select("expediente", "approved", _probability(model).alias("probability"))
 

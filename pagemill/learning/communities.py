@@ -1,5 +1,8 @@
 """Informal caucuses in the co-signing network, set beside the declared blocs."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,58 +10,77 @@ from pagemill.operators.graphs import both_directions
 from pagemill.operators.joins import lookup
 from pagemill.operators.signatures import cosigners, main_blocs
 from pagemill.sources.tables import read_table
-from pagemill.workspace import materialize, measure
+from pagemill.workspace import distill, materialize, measure
 
 
-def find_communities(
-    edges: DataFrame, min_gain: float = 0.005, max_passes: int = 20
-) -> tuple[DataFrame, float]:
+def find_communities(edges: DataFrame, tolerance: float = 0.002) -> tuple[DataFrame, float]:
     """Each `node`'s `community` in a graph of `src`, `dst` and `weight`, and their modularity.
 
-    This is the local-moving phase of the Louvain method (Blondel et al., 2008): nodes join the
-    neighbouring community that raises modularity most, until a pass gains less than `min_gain`. In
-    each pass a quarter of the nodes stay put, so that neighbours do not swap places for ever.
+    This is the Louvain method (Blondel et al., 2008). Nodes join the neighbouring community that
+    raises modularity most, until all such moves together would gain less than `tolerance`. Then the
+    communities become the nodes, and so on until that gains less than `tolerance` too.
+    """
+    links = both_directions(materialize(edges.select("src", "dst", "weight")))
+    members, modularity = _settle(links, tolerance)
+    merges = members
+    while True:
+        for end in ("src", "dst"):
+            links = lookup(links, merges.toDF(end, "merged"), end).drop(end)
+            links = links.withColumnRenamed("merged", end)
+        links = materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        merges, reached = _settle(links, tolerance)
+        if reached - modularity < tolerance:
+            return members, modularity
+        moved = lookup(members, merges.toDF("community", "merged"), "community")
+        members, modularity = moved.selectExpr("node", "merged AS community"), reached
+
+
+def _settle(around: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The local-moving phase.
+
+    Neighbours that move at the same time can undo each other's gain. So only a share of the nodes
+    may move in a pass, and a pass that lowers the modularity is taken again with half that share.
     """
-    around = both_directions(materialize(edges.select("src", "dst", "weight")))
     strengths = around.groupBy("src").agg(F.sum("weight").alias("strength"))
     # A link of no weight to itself lets a node weigh staying where it is.
     loops = strengths.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
     links, summed = measure(lookup(around.union(loops), strengths, "src"), weight=F.sum("weight"))
     total = summed["weight"] or 1
-    members = links.where(F.col("src") == F.col("dst")).select(
-        F.col("src").alias("node"), F.col("src").alias("community"), "strength"
-    )
+    members = strengths.selectExpr("src AS node", "src AS community", "strength")
+    sums = {name: F.zeroifnull(F.sum(name)) / total for name in ("fit", "gain")}
+
+    best, modularity, share = None, -math.inf, 0.75
+    for salt in count():
+        weighed, seen = measure(_weigh_moves(links, members, total), **sums)
+        if seen["fit"] < modularity - 1e-12:
+            share /= 2
+        else:
+            best, modularity = weighed, seen["fit"]
+            if seen["gain"] < tolerance:
+                return best.select("node", "community"), modularity
+        may_move = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(2**32)) < share * 2**32
+        chosen = F.when(may_move, F.col("preferred")).otherwise(F.col("community"))
+        members = best.select("node", chosen.alias("community"), "strength")
+
 
-    best, best_modularity = members, float("-inf")
-    for number in range(max_passes):
-        moved, seen = measure(_move(links, members, total, number), fit=F.sum("fit"))
-        modularity = (seen["fit"] or 0) / total
-        gain = modularity - best_modularity
-        if gain > 0:
-            best, best_modularity = members, modularity
-        if gain < min_gain:
-            break
-        members = moved
-    return best.select("node", "community"), best_modularity
-
-
-def _move(links: DataFrame, members: DataFrame, total: float, salt: int) -> DataFrame:
-    """Each node's next community, and as `fit` its part in the modularity before the move."""
+def _weigh_moves(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Each node's part in the modularity (`fit`), `preferred` community, and `gain` by moving."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+    loop = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("loop")
     options = (
         links.join(members.select(F.col("node").alias("dst"), "community"), "dst")
         .groupBy(F.col("src").alias("node"), "strength", "community")
-        .agg(F.sum("weight").alias("ties"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
+        .agg(F.sum("weight").alias("ties"), loop)
         .transform(lookup, volumes, "community")
     )
-    strength, is_own = F.col("strength"), F.col("is_own")
+    strength, is_own = F.col("strength"), F.isnotnull("loop")
     fit = F.col("ties") - strength * (F.col("volume") / total)
-    gain = fit + F.when(is_own, strength * (strength / total)).otherwise(0)
-    may_move = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(4)) > 0
-    preference = F.when(is_own | may_move, F.struct(gain, is_own, "community"))
+    appeal = fit + F.zeroifnull(strength * (strength / total) - F.col("loop"))
     return options.groupBy("node", "strength").agg(
-        F.max_by("community", preference).alias("community"),
+        F.max(F.when(is_own, F.col("community"))).alias("community"),
+        F.max_by("community", F.struct(appeal, is_own, "community")).alias("preferred"),
         F.sum(F.when(is_own, fit)).alias("fit"),
+        (2 * (F.max(appeal) - F.sum(F.when(is_own, appeal)))).alias("gain"),
     )
 
 
@@ -100,4 +122,4 @@ def find_caucuses(signers: DataFrame) -> DataFrame:
 
 def signer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """`find_caucuses` on a data folder's signers."""
-    return find_caucuses(read_table(spark, data_dir, "bill_signers"))
+    return distill(spark, lambda: find_caucuses(read_table(spark, data_dir, "bill_signers")))

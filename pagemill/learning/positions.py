@@ -12,34 +12,40 @@ from pyspark.sql import functions as F
 from pagemill.operators.joins import lookup
 from pagemill.operators.signatures import main_blocs, signatures
 from pagemill.sources.tables import read_table
-from pagemill.workspace import materialize
+from pagemill.workspace import Relay, materialize
 
 # Following more directions than the map needs makes the two strongest come out in few steps.
 _DIRECTIONS = [f"direction_{number}" for number in range(16)]
 # Imaginary bills at the centre, given to every signer. Without them, a handful of people who only
 # ever signed with each other would claim a whole axis.
 _SHRINKAGE = 5
+_STEPS_PER_PLAN = 3
 
 
-def place_signers(signed: DataFrame, n_steps: int = 8) -> DataFrame:
-    """The `x` and `y` of each `firmante` who shares an `expediente` with somebody."""
+def place_signers(signed: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The `x` and `y` of each `firmante` who shares an `expediente` with somebody.
+
+    The steps end when a few more change the strength of neither axis by the fraction `tolerance`.
+    """
     shared = signed.groupBy("expediente").count().where(F.col("count") > 1)
     links = materialize(lookup(signed, shared, "expediente").select("expediente", "firmante"))
     starts = (
         (F.xxhash64("firmante", F.lit(name)) / 2.0**63).alias(name) for name in _DIRECTIONS
     )
     positions = _average(links, links.select("expediente", *starts))
-    for step in range(2, n_steps + 1):
-        positions = _average(links, lookup(links, positions, "firmante"))
-        if step % 4 == 0 or step == n_steps:
-            positions = materialize(positions)
-
-    # The directions that keep most of their spread from signers to bills are the strongest. The
-    # first of them is the one in which everybody agrees.
-    among_signers = _moments(positions)
-    among_bills = _moments(_means(lookup(links, positions, "firmante"), "expediente", 0))
-    _, x, y = _strongest(among_signers, among_bills, 3)
-    return positions.select("firmante", _along(x).alias("x"), _along(y).alias("y"))
+    relay, before = Relay(), np.inf
+    while True:
+        for _ in range(_STEPS_PER_PLAN):
+            positions = _average(links, lookup(links, positions, "firmante"))
+        positions, _ = relay.measure(positions)
+        # The directions that keep most of their spread from signers to bills are the strongest.
+        # The first of them is the one in which everybody agrees.
+        bills = _means(lookup(links, positions, "firmante"), "expediente", 0)
+        strengths, axes = _strongest_first(_moments(positions), _moments(bills))
+        positions = positions.select("firmante", *map(_along, axes, _DIRECTIONS))
+        if np.allclose(before, strengths[1:3], rtol=tolerance):
+            return positions.select("firmante", *_DIRECTIONS[1:3]).toDF("firmante", "x", "y")
+        before = strengths[1:3]
 
 
 def map_signers(signers: DataFrame) -> DataFrame:
@@ -85,15 +91,18 @@ def _moments(points: DataFrame) -> np.ndarray:
     return matrix
 
 
-def _strongest(before: np.ndarray, after: np.ndarray, n: int) -> np.ndarray:
-    """The `n` leading generalised eigenvectors; zeros where the data span fewer directions."""
+def _strongest_first(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The generalised eigenvalues and eigenvectors; zeros where the data span fewer directions."""
     spreads, axes = np.linalg.eigh(before)
     spanned = spreads > 1e-10 * spreads[-1]
     whitening = axes[:, spanned] / np.sqrt(spreads[spanned])
-    leading = (whitening @ np.linalg.eigh(whitening.T @ after @ whitening)[1]).T[::-1][:n]
+    strengths, rotation = np.linalg.eigh(whitening.T @ after @ whitening)
+    leading = (whitening @ rotation).T[::-1]
     oriented = leading * np.sign(leading.sum(axis=1, keepdims=True))
-    return np.pad(oriented, [(0, n - len(oriented)), (0, 0)])
+    missing = (0, len(before) - len(strengths))
+    return np.pad(strengths[::-1], missing), np.pad(oriented, [missing, (0, 0)])
 
 
-def _along(axis: np.ndarray) -> Column:
-    return sum(F.col(name) * float(part) for name, part in zip(_DIRECTIONS, axis, strict=True))
+def _along(axis: np.ndarray, name: str) -> Column:
+    terms = (f"{part}D * {direction}" for direction, part in zip(_DIRECTIONS, axis, strict=True))
+    return F.expr(" + ".join(terms)).alias(name)

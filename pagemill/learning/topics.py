@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.binding import once
 from pagemill.functions.text import words
+from pagemill.learning import UNTIL_CONVERGED
 from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import top_per
 from pagemill.operators.signatures import lead_entries
@@ -17,8 +18,13 @@ from pagemill.workspace import materialize, measure
 _DIMENSIONS = 2**14
 
 
-def assign_topics(bills: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
-    """The `words` and `topic` of each bill whose title has a word: k-means on TF-IDF by cosine."""
+def assign_topics(
+    bills: DataFrame, n_topics: int, seed: int = 0, tolerance: float = 1e-3
+) -> DataFrame:
+    """The `words` and `topic` of each bill whose title has a word: k-means on TF-IDF by cosine.
+
+    The clustering ends when no centre moves by more than `tolerance`.
+    """
     worded = bills.select("expediente", once(words("titulo")).alias("words"))
     titles, counted = measure(worded.where(F.size("words") > 0), titles=F.count("*"))
     if not counted["titles"]:
@@ -33,7 +39,8 @@ def assign_topics(bills: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
         k=n_topics,
         distanceMeasure="cosine",
         initMode="random",
-        maxIter=12,
+        maxIter=UNTIL_CONVERGED,
+        tol=tolerance,
         seed=seed,
         predictionCol="topic",
     )

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.operators.joins import lookup
-from pagemill.workspace import materialize, measure
+from pagemill.operators.joins import broadcast_if_few, lookup
+from pagemill.workspace import Relay, materialize
 
 # How many cheap passes run as one plan between two materializations.
 _PASSES_PER_PLAN = 4
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash. The graph shrinks by a constant factor in each pass, so even a
     chain takes a logarithmic number of passes.
     """
-    remaining, components = materialize(_simple(edges)), None
+    relay, components = Relay(), None
+    remaining, _ = relay.measure(_simple(edges))
     for salt in count():
         least = F.min(F.least(_by_hash("src", salt), _by_hash("dst", salt)))["node"]
         merges = materialize(both_directions(remaining).groupBy("src").agg(least.alias("merged")))
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merges.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
         )
-        remaining, left = measure(_simple(contracted), edges=F.count("*"))
+        remaining, left = relay.measure(_simple(contracted), edges=F.count("*"))
         if not left["edges"]:
             return materialize(components)
 
@@ -62,7 +63,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
     first_links = parents.selectExpr("node", "parent AS root", "1L AS depth").join(
         parents.selectExpr("node AS root", "true AS goes_on"), "root", "left"
     )
-    chains, now = measure(first_links.fillna(False), open=n_open)
+    relay = Relay()
+    chains, now = relay.measure(first_links.fillna(False), open=n_open)
     before = None
     while now["open"] and now != before:
         ahead = chains.selectExpr("node AS root", "struct(root, depth, goes_on) AS ahead")
@@ -72,7 +74,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             .selectExpr("node", "ahead.root", "depth + ahead.depth AS depth", "ahead.goes_on")
         )
         before = now
-        chains, now = measure(chains.where("NOT goes_on").unionByName(advanced), open=n_open)
+        chains, now = relay.measure(chains.where("NOT goes_on").unionByName(advanced), open=n_open)
     return chains.selectExpr(
         "node", "IF(goes_on, NULL, root) AS root", "int(IF(goes_on, NULL, depth)) AS depth"
     )
@@ -82,25 +84,30 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Each `node`'s `degree` and `core` in a simple graph whose edges are each listed once.
 
     A node's estimate starts at its degree and falls to the h-index of its neighbours' estimates
-    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013).
+    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). A pass shuffles only the
+    edges of the nodes beside those whose estimate has just fallen.
     """
     around = materialize(both_directions(edges.select("src", "dst")))
-    degrees = around.groupBy("src").count().toDF("node", "degree")
     # The window sees one row per distinct estimate among a node's neighbours, not per neighbour.
     at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
-    supported = F.least("core", at_least).alias("core")
-
-    def lower(cores: DataFrame) -> DataFrame:
-        votes = lookup(around, cores.toDF("dst", "core"), "dst").groupBy("src", "core").count()
-        return votes.select("src", supported).groupBy("src").max("core").toDF("node", "core")
-
-    cores, now, before = degrees, {}, None
-    while now != before:
-        for _ in range(_PASSES_PER_PLAN):
-            cores = lower(cores)
-        before = now
-        cores, now = measure(cores, total=F.sum("core"))
-    return degrees.join(cores, "node")
+    supported = F.least("core", at_least).alias("supported")
+    cores = around.groupBy("src").count().selectExpr(
+        "src AS node", "count AS degree", "count AS core", "true AS fell"
+    )
+    relay = Relay()
+    while True:
+        cores, fallen = relay.measure(cores, edges=F.sum(F.when(F.col("fell"), F.col("degree"))))
+        if not fallen["edges"]:
+            return cores.drop("fell")
+        changed = broadcast_if_few(cores.where("fell").selectExpr("node AS dst"), fallen["edges"])
+        beside = around.join(changed, "dst").select("src").distinct()
+        own_edges = around.join(broadcast_if_few(beside, fallen["edges"]), "src")
+        votes = lookup(own_edges, cores.selectExpr("node AS dst", "core"), "dst")
+        counted = votes.groupBy("src", "core").count().select("src", supported)
+        lowered = counted.groupBy("src").max("supported").toDF("node", "supported")
+        cores = cores.join(lowered, "node", "left").selectExpr(
+            "node", "degree", "least(core, supported) AS core", "supported < core AS fell"
+        )
 
 
 def page_rank(
@@ -129,10 +136,11 @@ def page_rank(
 
     change = score - F.col("previous")
     scores = links.where("share = 0").selectExpr("dst", "1D AS score")
+    relay = Relay()
     while True:
         for _ in range(_PASSES_PER_PLAN):
             scores = spread(scores)
-        scores, seen = measure(
+        scores, seen = relay.measure(
             scores, total=F.sum(score), growth=F.avg(change), worst=F.max(F.abs(change))
         )
         if seen["worst"] is None or seen["worst"] <= tolerance:

@@ -1,5 +1,6 @@
 """Estimates against the true values, and models against held-out bills."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -8,6 +9,8 @@ import numpy as np
 import pytest
 
 from pagemill.catalog import QUERIES
+from pagemill.learning.communities import find_communities
+from pagemill.learning.positions import place_signers
 from tests.support.model import Model, group, key_parts, to_date, year_of
 from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
@@ -231,3 +234,27 @@ def test_signer_positions_put_blocs_together(rows_of, model):
     for a, b in combinations((row for row in rows if row.n_bills >= 10), 2):
         distances[a.bloque == b.bloque].append(np.hypot(a.x - b.x, a.y - b.y))
     assert np.mean(distances[True]) < 0.75 * np.mean(distances[False])
+
+
+def test_planted_blocs_lie_apart_on_the_map(spark):
+    rng = random.Random(1)
+    rows = {
+        (str(bill), f"{bill % 3 if rng.random() < 0.9 else rng.randrange(3)}-{rng.randrange(30)}")
+        for bill in range(900)
+        for _ in range(4)
+    }
+    signed = spark.createDataFrame(sorted(rows), ["expediente", "firmante"])
+    placed = place_signers(signed).collect()
+    distances = defaultdict(list)
+    for a, b in combinations(placed, 2):
+        distances[a.firmante[0] == b.firmante[0]].append(np.hypot(a.x - b.x, a.y - b.y))
+    assert max(distances[True]) < min(distances[False])
+
+
+def test_close_couples_are_merged_into_their_planted_communities(spark):
+    # No single node gains by leaving its partner, so only the merging of couples finds the groups.
+    pairs = [(a, b) for a, b in combinations(range(32), 2) if a // 4 == b // 4]
+    edges = [(a, b, 8 if a // 2 == b // 2 else 2) for a, b in pairs]
+    found, modularity = find_communities(spark.createDataFrame(edges, ["src", "dst", "weight"]))
+    assert len({(row.node // 4, row.community) for row in found.collect()}) == 8
+    assert modularity == pytest.approx(7 / 8)
