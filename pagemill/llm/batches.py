@@ -41,9 +41,14 @@ def text_function(kernel: Kernel, fields: str) -> Callable[..., Column]:
     return lambda *columns: function(F.struct(*columns))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a temporary column, longer than any that the rows have."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the struct's fields as columns, in place of any that have the same names."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = unused_name(rows)
     held = rows.withColumn(holder, struct)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

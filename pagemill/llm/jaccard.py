@@ -78,7 +78,8 @@ class JaccardJoin:
         links = stars.union(self._compare(materialize(loose), led, arrays, spanning=True))
         components = connected_components(links)
         least = components.groupBy("component").agg(F.min("node").alias("least_id"))
-        labels = lookup(components, least, "component").withColumnRenamed("node", "representative_id")
+        represented = components.withColumnRenamed("node", "representative_id")
+        labels = lookup(represented, least, "component")
         return lookup(members, labels, "representative_id", how="left").selectExpr(
             "doc_id", "n_shingles", "coalesce(least_id, representative_id) AS component_id"
         )
@@ -87,20 +88,14 @@ class JaccardJoin:
         """Each document's representative, each leader's neighbours, and the neighbours' sets."""
         texts = documents.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
         fields = "doc_id long, n_shingles long, digest binary, set_key long"
-        sets, seen = measure(map_texts(texts, self.similarity.describe, fields), n=F.sum("n_shingles"))
-        takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-        firsts = sets.where(takes_part).groupBy("digest", "set_key", "n_shingles")
-        firsts = materialize(firsts.agg(F.min("doc_id").alias("doc_id")))
-        members = lookup(sets, firsts.selectExpr("digest", "doc_id AS first_id"), "digest", how="left")
-        representative = F.when(takes_part, F.col("first_id")).otherwise(F.col("doc_id"))
-
-        postings = self._postings(texts.dropna().select("text"), seen["n"] or 0)
-        neighbours = materialize(_neighbourhoods(postings).join(firsts.drop("digest"), "set_key"))
-        needed = _one_row_each(texts, neighbours)
-        arrays = map_texts(
-            needed.select("text", "doc_id"), self.similarity.arrays, "doc_id long, shingles binary"
-        )
-        return members.withColumn("representative_id", representative), neighbours, materialize(arrays)
+        described = map_texts(texts, self.similarity.describe, fields)
+        sets, seen = measure(described, n_shingles=F.zeroifnull(F.sum("n_shingles")))
+        members, firsts = _represent(sets)
+        postings = self._postings(texts.dropna().select("text"), seen["n_shingles"])
+        neighbours = materialize(_neighbourhoods(postings).join(firsts, "set_key"))
+        needed = _one_row_each(texts, neighbours).select(texts.columns)
+        arrays = map_texts(needed, self.similarity.arrays, "doc_id long, shingles binary")
+        return members, neighbours, materialize(arrays)
 
     def _postings(self, texts: DataFrame, n_shingles: int) -> DataFrame:
         """Most tokens belong to one set only; they are weeded out before they ever become rows."""
@@ -119,7 +114,8 @@ class JaccardJoin:
 
         def compare_tile(tile: pa.Table) -> pa.Table:
             src, dst = np.array(list(similarity.links(tile, spanning)), np.int64).reshape(-1, 2).T
-            return pa.table({"leader": pa.repeat(tile["leader"][0], len(src)), "src": src, "dst": dst})
+            leader = pa.repeat(tile["leader"][0], len(src))
+            return pa.table({"leader": leader, "src": src, "dst": dst})
 
         tiles = lookup(self._tiles(probes, targets), arrays, "doc_id")
         by_tile = tiles.groupBy("leader", "band", "row", "column")
@@ -127,11 +123,12 @@ class JaccardJoin:
 
     def _tiles(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Lay a grid over each neighbourhood and size band: probes by row, targets by column."""
-        size, share, is_probe = F.col("n_shingles"), self.similarity.percent / 100, F.col("is_probe")
+        size, is_probe = F.col("n_shingles"), F.col("is_probe")
+        share = self.similarity.percent / 100
         reach = F.sequence(_band(F.floor(size * share)), _band(F.ceil(size / share)))
-        banded = probes.withColumns({"is_probe": F.lit(True), "band": F.explode(reach)}).unionByName(
-            targets.withColumns({"is_probe": F.lit(False), "band": _band(size)})
-        )
+        probing = probes.withColumns({"is_probe": F.lit(True), "band": F.explode(reach)})
+        probed = targets.withColumns({"is_probe": F.lit(False), "band": _band(size)})
+        banded = probing.unionByName(probed)
 
         def n_blocks(side: Column) -> Column:
             return F.ceil(F.sum(F.when(side, size + _SET_WEIGHT)) / self.tile_shingles)
@@ -164,6 +161,16 @@ def _one_row_each(documents: DataFrame, listed: DataFrame) -> DataFrame:
     return documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def _represent(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document with its `representative_id`, and the first document of each distinct set."""
+    takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+    equal_sets = sets.where(takes_part).groupBy("digest", "set_key", "n_shingles")
+    firsts = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")))
+    members = lookup(sets, firsts.selectExpr("digest", "doc_id AS first_id"), "digest", how="left")
+    representative = F.when(takes_part, F.col("first_id")).otherwise(F.col("doc_id"))
+    return members.withColumn("representative_id", representative), firsts.drop("digest")
+
+
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
     """The distinct pairs of a `leader` and a `set_key`, which may be the leader's own."""
     counted = lookup(postings, postings.groupBy("token").count(), "token")
@@ -175,10 +182,9 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     token = F.explode(F.slice("rarest_first", F.lit(1), n_kept))
     kept = materialize(by_set.select("set_key", n_kept.alias("n_kept"), token.alias("token")))
     # The set that has the least to itself is the likeliest to be similar to all the others.
-    leaders = kept.groupBy("token").agg(
-        F.max(F.struct("n_kept", "set_key"))["set_key"].alias("leader"), F.count("*").alias("n_sets")
-    )
-    return lookup(kept, leaders.where("n_sets > 1"), "token").select("leader", "set_key").distinct()
+    leader = F.max(F.struct("n_kept", "set_key"))["set_key"].alias("leader")
+    leaders = kept.groupBy("token").agg(leader, F.count("*").alias("n_sets")).where("n_sets > 1")
+    return lookup(kept, leaders, "token").select("leader", "set_key").distinct()
 
 
 def _band(size: Column) -> Column:

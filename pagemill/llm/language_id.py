@@ -43,10 +43,10 @@ class LanguageIdentifier:
     def identify(self, documents: DataFrame, min_fit: float = 0.01) -> DataFrame:
         """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, from `text` alone.
 
-        A text's *fit* is its best language's curve at its cross-entropy; below `min_fit` the text is
-        rejected. The score is the fit times that language's share of the likelihood. Ties go to the
-        first language by name. A text without a letter is `und`, scores 0 and is rejected. If no
-        language was learned, all other texts are `und` as well, but are not rejected.
+        A text's *fit* is its best language's curve at its cross-entropy; below `min_fit` the text
+        is rejected. The score is the fit times that language's share of the likelihood. Ties go to
+        the first language by name. A text without a letter is `und`, scores 0 and is rejected. If
+        no language was learned, all other texts are `und` as well, but are not rejected.
         """
 
         def predict(texts: pa.Array) -> tuple:
@@ -97,11 +97,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         for arrays in text_slices(batch.columns):
-            groups = pa.table(arrays, batch.column_names).group_by(["lang", "calibrates"], False)
-            for lang, calibrates, texts in zip(*groups.aggregate([("text", "list")]), strict=True):
-                grams, n = np.unique(text_grams(texts.values)[0].view(np.int64), return_counts=True)
-                langs, n_outside = pa.repeat(lang, len(n)), 0 * n if calibrates.as_py() else n
-                pending.append(pa.table({"lang": langs, "gram": grams, "n": n, "n_outside": n_outside}))
+            pending += _count_slice(pa.table(arrays, batch.column_names))
             if sum(map(len, pending)) > _PENDING_COUNTS:
                 yield from add_up(pending)
                 pending = []
@@ -109,6 +105,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from add_up(pending)
 
 
+def _count_slice(labelled: pa.Table) -> Iterator[pa.Table]:
+    groups = labelled.group_by(["lang", "calibrates"], use_threads=False)
+    for lang, calibrates, texts in zip(*groups.aggregate([("text", "list")]), strict=True):
+        grams, n = np.unique(text_grams(texts.values)[0].view(np.int64), return_counts=True)
+        langs, n_outside = pa.repeat(lang, len(n)), 0 * n if calibrates.as_py() else n
+        yield pa.table({"lang": langs, "gram": grams, "n": n, "n_outside": n_outside})
+
+
 def _most_common(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's most common grams, chosen from a histogram so that no language is sorted."""
     share = max_grams // max(1, counts.select("lang").distinct().count())
@@ -116,8 +120,9 @@ def _most_common(counts: DataFrame, max_grams: int) -> DataFrame:
     rank = F.floor(16 * F.log2("n")) * 256 + F.pmod(F.hash("gram"), F.lit(256))
     ranked = counts.withColumn("rank", rank)
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("rank")))
-    fitting = ranked.groupBy("lang", "rank").count().withColumn("so_far", so_far)
-    cutoffs = fitting.where(F.col("so_far") <= share).groupBy("lang").agg(F.min("rank").alias("least"))
+    histogram = ranked.groupBy("lang", "rank").count().withColumn("so_far", so_far)
+    fitting = histogram.where(F.col("so_far") <= share)
+    cutoffs = fitting.groupBy("lang").agg(F.min("rank").alias("least"))
     return lookup(ranked, cutoffs, "lang").where("rank >= least").select(counts.columns)
 
 
@@ -131,7 +136,7 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
 
 
 def _entropy_histogram(labelled: DataFrame, models: dict[str, CharacterModel]) -> pa.Table:
-    """The `count` of texts for each `model`, whether it is their `own`, and cross-entropy in `bits`."""
+    """The `count` of texts by `model`, whether it is their `own`, and cross-entropy in `bits`."""
 
     def score(texts: pa.Array) -> tuple:
         entropies, _ = cross_entropies(texts, list(models.values()))
@@ -147,7 +152,7 @@ def _entropy_histogram(labelled: DataFrame, models: dict[str, CharacterModel]) -
 
 
 def _calibrate(histogram: pa.Table, model: CharacterModel) -> tuple[float, float]:
-    """The curve for equal odds of both classes. Without evidence, it crosses 1/2 at blind guessing."""
+    """The curve for equal odds of both classes. With no evidence, blind guessing gives 1/2."""
     own, bits, count = (histogram[name].to_numpy() for name in ("own", "bits", "count"))
     class_size = np.where(own, count[own].sum(), count[~own].sum())
     blind = np.log2(model.n_symbols)

@@ -1,7 +1,7 @@
 """Finding a lexicon's terms in words, misspelled or not.
 
 Each word has a bit-parallel Levenshtein automaton (Wu and Manber, 1992). The automata of many words
-walk down the lexicon's trie together, and each leaves a branch as soon as no term in it is in reach.
+walk down the lexicon's trie together, and each leaves a branch once no term in it is within reach.
 """
 
 import string
@@ -49,7 +49,8 @@ class Lexicon:
         self._letter = np.array([0, *(ord(prefix[-1]) for prefix in prefixes[1:])], np.uint32)
         self._is_stem = np.zeros(len(prefixes), bool)
         # The edits that the term at a node allows, and the most that any term from there on does.
-        self._edits_here, self._edits_below = np.full(len(prefixes), -1), np.zeros(len(prefixes), int)
+        self._edits_here = np.full(len(prefixes), -1)
+        self._edits_below = np.zeros(len(prefixes), int)
         for term, spelling in zip(self.terms, spellings, strict=True):
             path = [node_of[spelling[:end]] for end in range(len(spelling) + 1)]
             if term != spelling:
@@ -60,7 +61,7 @@ class Lexicon:
                 self._edits_below[path] = np.maximum(self._edits_below[path], edits)
 
     def distances(self, words: pa.Array) -> np.ndarray:
-        """Each word's edit distance to the nearest term in reach with its first letter, or NO_MATCH."""
+        """Each word's least edit distance to a term in reach with its first letter, or NO_MATCH."""
         # Letters beyond the automaton's width only make a word longer than any term can reach.
         lengths = np.minimum(pc.utf8_length(words).to_numpy(), _STATE_BITS - 1).astype(np.uint32)
         letters = words.to_numpy(zero_copy_only=False).astype(f"<U{_STATE_BITS}")

@@ -21,7 +21,8 @@ def fit_logistic(
 
     def loss(at: np.ndarray) -> float:
         log_odds = design @ at
-        return weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + sum((at - prior) ** 2) / 2
+        misfit = weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
+        return misfit + np.sum((at - prior) ** 2) / 2
 
     fitted = np.array(prior, float)
     while True:

@@ -146,7 +146,7 @@ class PieceModel:
         return symbols[:-1]
 
     def _merge_side_by_side(self, runs: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
-        """`_merge_one` for each column. Every pass takes one candidate off every column's agenda."""
+        """`_merge_one` for each column. A pass takes one candidate off every column's agenda."""
         n_runs, keys = runs.shape[1], keys.ravel()
         symbols = np.append(runs, np.full(n_runs, self._unknown))
         places = np.arange(len(symbols))
@@ -198,7 +198,7 @@ class PieceModel:
 
     @cached_property
     def _merge_table(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-        """Pairs with their pieces and agenda priorities; a last entry answers for all other pairs."""
+        """Pairs with their pieces and agenda priorities; a last entry answers for any other."""
         pieces = np.array(list(self._merges.values()))
         priorities = np.append(self._ranks[pieces] << _POSITION_BITS, _NO_CANDIDATE)
         return pd.Index(list(self._merges)), np.append(pieces, self._unknown), priorities

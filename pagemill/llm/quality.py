@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.binding import let
-from pagemill.llm.batches import whole_text
+from pagemill.llm.batches import unused_name, whole_text
 from pagemill.llm.quantile_sketch import merge, quantiles, sketch
 from pagemill.llm.words import WORD
 from pagemill.operators.joins import lookup
@@ -77,11 +77,10 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     counts = F.inline(F.array(let(whole_text(), split, count)))
-    replaced = documents.select(counts).columns
-    others = (documents[at] for at, name in enumerate(documents.columns) if name.lower() not in replaced)
+    others = documents.drop(*documents.select(counts).columns)
     n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
-    return documents.select(*others, counts).withColumn("base_failed", failed)
+    return others.select("*", counts).withColumn("base_failed", failed)
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,8 @@ class QualityRules:
 
     The spread is measured on the harmless side of the median, so that junk does not widen its own
     fence. A text shorter than its group's median has noisier ratios and gets more room. A group of
-    under `min_group` documents goes by its language, and such a language by the whole corpus. A null
-    language or source is a value like any other.
+    under `min_group` documents goes by its language, and such a language by the whole corpus. A
+    null language or source is a value like any other.
     """
 
     signals: tuple[Signal, ...] = SIGNALS
@@ -99,14 +98,14 @@ class QualityRules:
     min_group: int = 30
 
     def judge(self, measured: DataFrame) -> DataFrame:
-        """Add `failed_rules`, the signals out of range, and `kept` to the rows of `measure_texts`."""
+        """Add `failed_rules`, the signals out of range, and `kept` to rows of `measure_texts`."""
         stored = materialize(measured)
-        # A name that no column of the documents has.
-        fences = "_fences" + "_" * max(map(len, stored.columns))
+        fences = unused_name(stored)
         thresholds = materialize(self.thresholds(stored)).withColumnRenamed("fences", fences)
         failed = F.array_compact(F.array(*map(partial(self._breach, F.col(fences)), self.signals)))
         return (
-            lookup(stored.select(F.struct("*").alias("row"), "lang", "source"), thresholds, "lang", "source")
+            stored.select(F.struct("*").alias("row"), "lang", "source")
+            .transform(lookup, thresholds, "lang", "source")
             .select("row.*", fences)
             .withColumn("failed_rules", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
@@ -124,10 +123,9 @@ class QualityRules:
 
     def thresholds(self, measured: DataFrame) -> DataFrame:
         """For each `lang` and `source`, `fences`: a map from each signal to its quartiles there."""
-        values = {signal.name: signal.value for signal in self.signals}
-        values["n_words"] = F.col("n_words").cast("double")
+        values = [signal.value.alias(signal.name) for signal in self.signals]
         observed = measured.where("NOT base_failed").unpivot(
-            ["lang", "source"], [value.alias(name) for name, value in values.items()], "signal", "value"
+            ["lang", "source"], [*values, "n_words"], "signal", "value"
         )
         sketches = materialize(sketch(observed, ["lang", "source", "signal"], "value"))
 
@@ -167,12 +165,13 @@ def _n_repeat_words(words: Column) -> Column:
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(in_order, at - 1)["words"], F.get(in_order, at + 1)["words"])
+            return entry["words"].isin(*(F.get(in_order, at + side)["words"] for side in (-1, 1)))
 
         return F.sort_array(F.filter(in_order, has_twin)["start"])
 
     def n_covered(found: Column) -> Column:
-        gains = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW)))
+        width = F.lit(REPEAT_WINDOW)
+        gains = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), width))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def spelled(start: Column) -> Column:

@@ -21,7 +21,8 @@ _LEAST_VALUE = 1e-6
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `keys`, `bucket` and count `n` of the non-null values."""
     bucket = F.when(F.col(value) >= _LEAST_VALUE, F.ceil(F.log(value) / math.log(_GROWTH)))
-    return rows.dropna(subset=value).groupBy(*keys, bucket.alias("bucket")).agg(F.count("*").alias("n"))
+    buckets = rows.dropna(subset=value).groupBy(*keys, bucket.alias("bucket"))
+    return buckets.agg(F.count("*").alias("n"))
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,5 +35,9 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **fractions: float) -> D
     group = Window.partitionBy(*keys)
     reached = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
     value = F.zeroifnull(F.pow(_GROWTH, "bucket") * (1 - RELATIVE_ERROR))
-    wanted = (F.min(F.when(F.col("reached") >= q, value)).alias(name) for name, q in fractions.items())
-    return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)
+    wanted = (
+        F.min(F.when(F.col("reached") >= fraction, value)).alias(name)
+        for name, fraction in fractions.items()
+    )
+    cumulative = sketches.withColumn("reached", reached)
+    return cumulative.groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)

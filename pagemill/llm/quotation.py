@@ -26,7 +26,7 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b")
 _PASSAGE_END = re.compile(r"(?<=[.!?])\s|\n[ \t]*\n")
 # A passage that is found with its context weighs this much more than one found alone.
 _CONTEXT_WEIGHT = 2
-_PARSED = "text string, says array<long>, quotes array<struct<hash: long, level: int, weight: long>>"
+_PARSED = "text string, says array<long>, quotes array<struct<hash:long,level:int,weight:long>>"
 
 
 def link_quotations(messages: DataFrame, min_percent: int = 50) -> DataFrame:
@@ -47,7 +47,8 @@ def link_quotations(messages: DataFrame, min_percent: int = 50) -> DataFrame:
     parse = text_function(_parse, _PARSED)
 
     def arrange() -> DataFrame:
-        parsed = materialize(with_fields(distinct.select("message_id", "content.*"), parse(whole_text())))
+        rows = distinct.select("message_id", "content.*")
+        parsed = materialize(with_fields(rows, parse(whole_text())))
         parents = materialize(_find_parents(parsed, min_percent))
         roots = find_roots(parents.selectExpr("message_id AS node", "parent_id AS parent"))
         placed = (
@@ -74,7 +75,7 @@ def chat_turn(role: str = "role", text: str = "text") -> Column:
 
 
 def split_levels(text: str) -> dict[int, str]:
-    """What a message says at each level, without quote marks and the lines that introduce quotes."""
+    """What a message says at each level, without quote marks and lines that introduce quotes."""
     levels, level_below = defaultdict(list), 0
     for line in reversed(text.replace("\r\n", "\n").split("\n")):
         marks = _QUOTE_MARKS.match(line)[0]

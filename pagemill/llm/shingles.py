@@ -65,11 +65,7 @@ class Similarity:
         return doc_ids, [shingles.tobytes() for shingles in self.sets(texts)]
 
     def parcels(self, texts: pa.Array, n_buckets: int) -> tuple:
-        """The texts' postings, packed into one parcel for each bucket of tokens.
-
-        A token that several of these sets have is known to be shared. Its home bucket gets one of
-        its postings, and all of them go to a bucket chosen by the slice, which spreads hot tokens.
-        """
+        """The texts' postings, packed into one parcel for each bucket of tokens."""
         distinct = {_key_of(shingles): shingles for shingles in self.sets(texts) if len(shingles)}
         lists = [(key, *found) for key, own in distinct.items() for found in self._tokens(own)]
         if not lists:
@@ -77,12 +73,10 @@ class Similarity:
         keys, tokens, n_spare = zip(*lists, strict=True)
         owner = np.repeat(np.arange(len(lists)), list(map(len, tokens)))
         tokens = np.concatenate(tokens).view(np.int64)
-        by_token = np.argsort(tokens)
-        runs = run_offsets(tokens[by_token])
-        firsts, repeated = by_token[runs[:-1]], by_token[np.repeat(np.diff(runs) > 1, np.diff(runs))]
-        buckets = (np.concatenate([tokens[firsts], tokens[repeated] ^ keys[0]]) >> 8) % n_buckets
-        by_bucket = np.argsort(buckets * len(lists) + owner[np.concatenate([firsts, repeated])])
-        sent, buckets = np.concatenate([firsts, repeated])[by_bucket], buckets[by_bucket]
+        sent, buckets = _route(tokens, n_buckets, salt=keys[0])
+        # Within a parcel a set's postings stand together, which makes it compress well.
+        in_order = np.argsort(buckets * len(lists) + owner[sent])
+        sent, buckets = sent[in_order], buckets[in_order]
         columns = [tokens[sent], np.take(keys, owner[sent]), np.take(n_spare, owner[sent])]
         offsets = run_offsets(buckets)
         return buckets[offsets[:-1]], cut_bytes(np.rec.fromarrays(columns, _POSTING), offsets)
@@ -150,6 +144,20 @@ def shared_postings(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({name: shared[name].copy() for name in _POSTING.names})
 
 
+def _route(tokens: np.ndarray, n_buckets: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which postings to send, and to which buckets.
+
+    A token's home bucket gets one of its postings. A token that has several here is known to be
+    shared, so all of them can go to a bucket that the salt chooses, which spreads hot tokens.
+    """
+    by_token = np.argsort(tokens)
+    runs = run_offsets(tokens[by_token])
+    firsts = by_token[runs[:-1]]
+    repeated = by_token[np.repeat(np.diff(runs) > 1, np.diff(runs))]
+    addresses = np.concatenate([tokens[firsts], tokens[repeated] ^ salt])
+    return np.concatenate([firsts, repeated]), (addresses >> 8) % n_buckets
+
+
 def _key_of(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles) - 2**63
 

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import list_array, run_offsets, slide, spread
-from pagemill.llm.batches import map_texts, text_function, whole_text, with_fields
+from pagemill.llm.batches import map_texts, text_function, unused_name, whole_text, with_fields
 from pagemill.llm.words import Words
 from pagemill.operators.joins import lookup
 from pagemill.workspace import distill, materialize
 
-# `lead` counts the context's words before the anchor; `starts` says where in its document it stands.
+# `lead` counts the context's words before the anchor; `starts` lists its places in the document.
 _SEED = "context string, lead int, anchor long, doc_id long, starts array<int>, is_first boolean"
 # `begin`, `end` and `offset` count words from the start of the context.
 _EXTENDED = (
@@ -61,11 +61,10 @@ def find_repeats(documents: DataFrame, min_words: int = 50, seed_words: int = 12
 def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """Cut the spans out of `text`, and add `n_words` (before the cut) and `n_removed`.
 
-    Every row stays, even if no word of it does. The rest of a text keeps its white space, and a null
-    text stays null.
+    Every row stays, even if no word of it does. The rest of a text keeps its white space, and a
+    null text stays null.
     """
-    # A name that no column of the documents has.
-    cut = "_cut" + "_" * max(map(len, documents.columns))
+    cut = unused_name(documents)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = repeats.groupBy("doc_id").agg(in_order).select(F.struct("*").alias(cut))
     # With the narrow side in a hash table, the texts stream past it without being sorted.
@@ -203,9 +202,9 @@ class _Matcher:
         windows = words.offsets[text] + start
         chosen = (slide(ranked, self._centre, np.minimum)[windows] & 0xFFFFFFFF).view(np.int64)
         runs = run_offsets(chosen)
-        first, last, at = runs[:-1], runs[1:] - 1, chosen[runs[:-1]]
-        anchors = seeds[at].view(np.int64)
-        return _Occurrences(text[first], anchors, at, windows[first], windows[last] + self.min_words)
+        first, last = runs[:-1], runs[1:] - 1
+        at, end = chosen[first], windows[last] + self.min_words
+        return _Occurrences(text[first], seeds[at].view(np.int64), at, windows[first], end)
 
 
 def _remove_spans(texts: pa.Array, spans: pa.Array, was_null: pa.Array) -> tuple:

@@ -32,7 +32,7 @@ class TokenCountCache:
     def count(self, documents: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, and `n_bytes` and `n_tokens` of the normalised text.
 
-        Contents that the cache lacks are encoded, once each, and appended to it before this returns.
+        Contents that the cache lacks are encoded, once each, and appended before this returns.
         Null and empty texts have no tokens. A null or repeated `doc_id` is passed through.
         """
         content = self.normalize(whole_text()) if self.normalize else whole_text()

@@ -129,7 +129,7 @@ class Tokenizer:
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, between an ASCII letter and a space or stop, and before a blank + letter."""
+    """Cut between texts, after an ASCII letter at a space or stop, and before blank + letter."""
     lowered = data | 0x20
     letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
@@ -148,7 +148,7 @@ def _is_among(step: dict, patterns: tuple[dict, ...]) -> bool:
 
 
 def _stays_whole(added_token: dict) -> bool:
-    """Whether the token is matched by its own bytes alone, and no cut falls inside or just after."""
+    """Whether the token is matched by its own bytes alone, and no cut falls in or after it."""
     if any(added_token[option] for option in ("single_word", "lstrip", "rstrip", "normalized")):
         return False
     return len(_chunk_offsets(*flat_bytes(pa.array([added_token["content"] + "a"])))) == 2

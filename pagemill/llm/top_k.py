@@ -24,14 +24,14 @@ _TOP_LIST = "query_id long, shard int, hits array<struct<loss: long, vec_id: lon
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
-    """`floor(scale * x)` of each component; null if the vector or a component is null or not finite."""
+    """`floor(scale * x)` of each component; null if any is null or not finite."""
     unusable = F.exists(vector, lambda x: x.isNull() | ~(F.abs(x) < math.inf))
     return F.when(~unusable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
 class TopKSearch:
-    """Finds each query's `k` best candidates. A block or shard has about `tile_values` components."""
+    """Finds each query's `k` best candidates. A block or shard has about `tile_values` numbers."""
 
     k: int = 10
     tile_values: int = 1 << 19

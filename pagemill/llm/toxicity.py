@@ -100,8 +100,8 @@ def learn_toxicity(
     """Learn from the documents whose `doc_id` has a non-null `toxic` in `labels`.
 
     At most `max_examples` labels are used, chosen by a hash of the id. Copies of a text count once,
-    as toxic if any is. The lexicon is `known_terms` and at most `max_terms` learned words and stems,
-    and ten times as many harmless words are kept. Without examples the weights keep their priors.
+    as toxic if any is. The lexicon is `known_terms` and at most `max_terms` learned words and
+    stems; ten times as many harmless words may be kept. With no examples the weights are the prior.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -110,7 +110,8 @@ def learn_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with scratch_scope(documents.sparkSession):
         examples, seen = measure(distinct, rate=F.avg(F.col("toxic").cast("int")))

@@ -5,7 +5,7 @@ from tests.llm.texts import DOCUMENTS
 
 @pytest.fixture(scope="session")
 def make_documents(spark):
-    """Builds a documents table from rows of an id, a text and, if given, a language and a source."""
+    """Builds a documents table from rows of an id, a text and optionally language and source."""
 
     def complete(doc_id, text, lang="aa", source="web"):
         return doc_id, text, lang, source, None if text is None else len(text)

@@ -50,7 +50,7 @@ def test_no_link_is_lost(make_documents, rows, width, percent):
     assert_same_rows(links, similar_pairs({i: own for own, i in first.items()}, percent))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(Similarity(3, 90), tile_shingles=2000)])
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(Similarity(3, 90), 2000)])
 def test_groups_are_the_components_of_all_links(make_documents, rows, join):
     sets = {doc_id: shingle_set(text, join.similarity.shingle_words) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}

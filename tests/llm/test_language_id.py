@@ -21,7 +21,8 @@ def gram(text):
 @pytest.fixture(scope="module")
 def labelled(make_documents):
     rows = [(n, prose(n, 60, lang), lang) for n in range(60) for lang in SYLLABLES]
-    return make_documents([*rows, *rows[:5], (1, "unlabelled", None), (2, None, "dd"), (3, "1", "dd")])
+    unusable = [(1, "unlabelled", None), (2, None, "dd"), (3, "1", "dd")]
+    return make_documents(rows + rows[:5] + unusable)
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +50,11 @@ def test_a_text_scores_the_same_beside_any_other():
 
 def test_unseen_texts_get_their_language(make_documents, identifier):
     sizes = [3, 10, 100, 30_000]
-    rows = [(None, prose(900 + n, n, lang).upper(), "xx", lang) for n in sizes for lang in SYLLABLES]
+    rows = [(None, prose(99 + n, n, lang).upper(), "", lang) for n in sizes for lang in SYLLABLES]
     found = identifier.identify(make_documents(rows).withColumn("score", F.lit("x"))).collect()
     assert identifier.languages == sorted(SYLLABLES) and len(found) == len(rows)
-    assert all(row.lang_pred == row.source and row.score > 0.5 and not row.rejected for row in found)
+    for row in found:
+        assert row.lang_pred == row.source and row.score > 0.5 and not row.rejected
 
 
 def test_other_texts_are_rejected(make_documents, identifier):

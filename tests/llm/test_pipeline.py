@@ -37,7 +37,8 @@ CLASHING = ["row", "score", "kept", "rejected", "n_words", "n_removed", "compone
 
 @pytest.fixture(scope="module")
 def documents(make_documents):
-    return materialize(make_documents(CLEAN + PLANTED).withColumns(dict.fromkeys(CLASHING, F.lit("x"))))
+    extra = dict.fromkeys(CLASHING, F.lit("x"))
+    return materialize(make_documents(CLEAN + PLANTED).withColumns(extra))
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def output_of(spark, documents):
     """Each stage's rows when it is given all the documents, and when it is given none."""
 
     def apply(name):
-        return [dict(STAGES)[name](spark, docs, "").collect() for docs in (documents, documents.limit(0))]
+        stage = dict(STAGES)[name]
+        return [stage(spark, docs, "").collect() for docs in (documents, documents.limit(0))]
 
     return precomputed(apply, dict(STAGES))
 

@@ -36,7 +36,8 @@ def starred(text):
 def test_counts_follow_their_definitions(make_documents):
     rng = random.Random(1)
     parts = ["a ", "a ", "b ", "\n", "\r\n", "#\U0001f600 "]
-    texts = [*AWKWARD, prose(1, 30_000) * 2, *("".join(rng.choices(parts, k=n)) for n in range(150))]
+    jumbles = ("".join(rng.choices(parts, k=n)) for n in range(150))
+    texts = [*AWKWARD, prose(1, 30_000) * 2, *jumbles]
     measured = measure_texts(make_documents(enumerate(texts)).withColumn("N_Words", F.lit("x")))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     expected = [(n, *counts_of(text or "")) for n, text in enumerate(texts)]
@@ -46,7 +47,8 @@ def test_counts_follow_their_definitions(make_documents):
 def test_merged_sketches_are_right_to_their_error(spark):
     rng = random.Random(2)
     values = sorted([0.0] * 100 + [rng.lognormvariate(0, 3) for _ in range(900)])
-    rows = spark.createDataFrame([("all", rng.randrange(7), x) for x in [*values, None]], ["k", "part", "x"])
+    dealt = [("all", rng.randrange(7), x) for x in [*values, None]]
+    rows = spark.createDataFrame(dealt, ["k", "part", "x"])
     merged = merge(sketch(rows, ["k", "part"], "x"), ["k"])
     fractions = {"low": 0.05, "median": 0.5, "high": 0.99}
     (found,) = quantiles(merged, ["k"], **fractions).collect()

@@ -50,4 +50,5 @@ def test_only_finite_vectors_are_quantized(spark):
 
 def test_an_empty_side_gives_no_matches(spark):
     some, none = (spark.createDataFrame(rows, VECTORS) for rows in ([(1, [1])], []))
-    assert TopKSearch().search(some, none).collect() == TopKSearch().search(none, some).collect() == []
+    for queries, candidates in ((some, none), (none, some)):
+        assert TopKSearch().search(queries, candidates).collect() == []
