@@ -29,19 +29,20 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document in each group of near duplicates. Rows without an id go."""
+    """Keep one row of the first document in each group of near duplicates. Rows with no id go."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop the documents that lose every word."""
+    """Cut out passages that an earlier document has, and drop documents that lose every word."""
     # The text would otherwise be shuffled twice, once beside its row and once inside it.
     textless = F.col("row").withField("text", F.lit(""))
     rows = _beside_row(docs, "doc_id", "text").withColumn("row", textless)
     cut = remove_repeats(rows, find_repeats(docs))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(updated.alias("row")).select("row.*")
+    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    return kept.select(updated.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns, and the whole `row` where the columns that an operator adds cannot hit it."""
+    """The named columns, and the whole `row`, safe from the columns that an operator adds."""
     return docs.select(*names, F.struct("*").alias("row"))
