@@ -85,8 +85,7 @@ def split_levels(text: str) -> dict[int, str]:
             if level != level_below and said.strip() and levels[level][-1:] != [""]:
                 levels[level].append("")
             levels[level].append(said)
-        if said.strip():
-            level_below = level
+        level_below = level if said.strip() else max(level, level_below)
     return {level: "\n".join(reversed(lines)).strip() for level, lines in levels.items()}
 
 

@@ -19,6 +19,7 @@ def quoted(text):
 def test_levels_of_an_interleaved_reply():
     text = "On Monday, Bo wrote:\r\n> Ann wrote:\n> > Lunch?\n>Yes.\nGood.\n> At one?\nI wrote:\nno"
     assert split_levels(text) == {0: "Good.\n\nI wrote:\nno", 1: "Yes.\n\n At one?", 2: "Lunch?"}
+    assert split_levels("Hello.\n\nAnn wrote:\n>") == {0: "Hello.", 1: ""}
 
 
 def test_random_reply_trees_are_rebuilt(spark):
