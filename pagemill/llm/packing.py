@@ -2,8 +2,8 @@
 
     sequences = build_sequences(pack(cut_pieces(documents, tokenizer, end_id=2)), pad_id=0)
 
-A document is cut only where it is longer than a sequence. The pieces are dealt into shards of
-bounded size, and each shard is split into near-equal windows (Karmarkar and Karp, 1982).
+The documents' pieces are dealt into shards of bounded size, and each shard is split into near-equal
+windows (Karmarkar and Karp, 1982).
 """
 
 import heapq
@@ -24,10 +24,18 @@ CAPACITY = 4096
 
 
 def cut_pieces(
-    documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAPACITY
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_filler: int = 127,
 ) -> DataFrame:
     """Each document's ids and `end_id`, cut into pieces of at most `capacity` ids.
 
+    Differencing levels windows only as finely as its smallest pieces allow. So a document of over a
+    quarter of the capacity also gives up to `max_filler` of its last ids as a piece of their own.
+    With 0, documents that fit stay whole, at the price of about five times the padding.
+
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and `ids`, as little-endian 32-bit
     integers. A null or empty text is one piece of `end_id` alone. Every row gives its own pieces,
     also if its `doc_id` is null or repeated.
@@ -36,10 +44,13 @@ def cut_pieces(
     def cut(texts: pa.Array, doc_ids: pa.Array) -> tuple:
         ids, offsets = tokenizer.encode(texts)
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        doc, number = spread(-(-totals // capacity))
-        starts = number * capacity
-        lengths = np.minimum(totals[doc] - starts, capacity)
-        return doc_ids.take(doc), starts, lengths, totals[doc], cut_bytes(ids, offsets_of(lengths))
+        bounds = offsets_of(totals)
+        long, number = spread(totals // capacity)
+        filler_starts = (bounds[1:] - totals % capacity % (max_filler + 1))[totals > capacity // 4]
+        edges = np.union1d(bounds, np.append(bounds[long] + (number + 1) * capacity, filler_starts))
+        doc = np.searchsorted(bounds, edges[:-1], side="right") - 1
+        starts = edges[:-1] - bounds[doc]
+        return doc_ids.take(doc), starts, np.diff(edges), totals[doc], cut_bytes(ids, edges)
 
     fields = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_texts(documents.select(whole_text(), F.col("doc_id").cast("long")), cut, fields)

@@ -18,7 +18,7 @@ MEASURED = {
     queries.document_languages: ("avg((lang_pred = lang)::INT) FILTER (held_out)", 0.99),
     queries.quality_verdicts: ("avg((kept = quality)::INT) FILTER (n_words >= 10)", 0.98),
     queries.token_counts: ("min((n_bytes = strlen(text) AND over_limit = (n_tokens > 1024)))", 1),
-    queries.packed_pieces: ("sum(length) / 4096 / count(DISTINCT sequence_id)", 0.98),
+    queries.packed_pieces: ("sum(length) / 4096 / count(DISTINCT sequence_id)", 0.99),
     queries.dropout_pieces: ("min(lossless)", 1),
 }
 
