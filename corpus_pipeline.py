@@ -4,6 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pagemill.llm.language_id import learn_languages
 from pagemill.llm.quality import QualityRules
 from pagemill.llm.queries import packing_layout, read_documents
 from pagemill.llm.substring_dedup import find_repeats, remove_repeats
+from pagemill.session import build_session
 from pagemill.workspace import distill
 
 
@@ -67,6 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="data folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns, and the whole `row`, safe from the columns that an operator adds."""
     return docs.select(*names, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
