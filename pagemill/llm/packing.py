@@ -60,13 +60,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 2000)
     """Give each piece a `sequence_id` and its `offset` there, gapless from 0.
 
     Only `doc_id`, `start` and `length` decide, so the layout does not depend on how the input is
-    partitioned. Sequence ids are unique but need not be consecutive. A task holds one shard of
-    about `shard_pieces` pieces at a time; larger shards leave less padding.
+    partitioned, unless thousands of pieces share an id. Sequence ids are unique but need not be
+    consecutive. A task holds one shard of about `shard_pieces` pieces at a time.
     """
-    # Pieces without an id would all fall into one shard.
-    document = F.coalesce("doc_id", F.monotonically_increasing_id())
-    unplaced = {"sequence_id": F.xxhash64(document, "start"), "offset": F.lit(0).cast("long")}
-    stored, seen = measure(pieces.withColumns(unplaced), n=F.count("*"), longest=F.max("length"))
+    stored, seen = measure(pieces, n=F.count("*"), longest=F.max("length"))
     if (seen["longest"] or 0) > capacity:
         raise ValueError(f"a piece of {seen['longest']} ids does not fit into {capacity}")
     n_shards = max(1, math.ceil(seen["n"] / shard_pieces))
@@ -82,8 +79,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 2000)
             shard = shard.set_column(shard.schema.get_field_index(name), name, [values])
         return shard
 
+    shard_no = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards))
+    if not stored.groupBy(shard_no).count().where(F.col("count") > 4 * shard_pieces).isEmpty():
+        # A much-repeated or null id would crowd one shard, so the stored rows go by position.
+        shard_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_shards))
     # A shard is known by the id of its first sequence.
-    sharded = stored.withColumn("sequence_id", F.pmod("sequence_id", F.lit(n_shards)))
+    sharded = stored.withColumns({"sequence_id": shard_no, "offset": F.lit(0).cast("long")})
     return sharded.groupBy("sequence_id").applyInArrow(place, sharded.schema)
 
 
