@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pagemill.llm.jaccard import JaccardJoin
 from pagemill.llm.shingles import Similarity
 from tests.llm.texts import AWKWARD, edited, made_up_words, prose, words_of
+from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
 
+PAIRING = [JaccardJoin(Similarity(*setting), tile_shingles=3000) for setting in [(5, 80), (1, 50)]]
+GROUPING = [JaccardJoin(), JaccardJoin(Similarity(3, 90), tile_shingles=2000)]
+
 
 def shingle_set(text, width):
     words = [word.encode().lower() for word in words_of(text)]
@@ -41,26 +45,38 @@ def rows():
     return list(zip(rng.sample(range(-100, 900), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 50)])
-def test_no_link_is_lost(make_documents, rows, width, percent):
-    sets = {doc_id: shingle_set(text, width) for doc_id, text in rows}
+@pytest.fixture(scope="module")
+def outcome(make_documents, rows):
+    """The pairs or groups that each join finds; the latter also get repeated and nameless rows."""
+
+    def run(join):
+        if join in PAIRING:
+            return [part.collect() for part in join.pairs(make_documents(rows))]
+        documents = make_documents([*rows, *rows[20:30], (None, "one")])
+        return join.groups(documents.withColumn("n_shingles", F.lit("x"))).collect()
+
+    return precomputed(run, PAIRING + GROUPING)
+
+
+@pytest.mark.parametrize("join", PAIRING)
+def test_no_link_is_lost(outcome, rows, join):
+    sets = {doc_id: shingle_set(text, join.similarity.shingle_words) for doc_id, text in rows}
     first = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
-    members, links = JaccardJoin(Similarity(width, percent), 3000).pairs(make_documents(rows))
+    members, links = outcome(join)
     assert_same_rows(members, [(i, len(own), first.get(own, i)) for i, own in sets.items()])
-    assert_same_rows(links, similar_pairs({i: own for own, i in first.items()}, percent))
+    distinct = {doc_id: own for own, doc_id in first.items()}
+    assert_same_rows(links, similar_pairs(distinct, join.similarity.percent))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(Similarity(3, 90), 2000)])
-def test_groups_are_the_components_of_all_links(make_documents, rows, join):
+@pytest.mark.parametrize("join", GROUPING)
+def test_groups_are_the_components_of_all_links(outcome, rows, join):
     sets = {doc_id: shingle_set(text, join.similarity.shingle_words) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}
     for pair in similar_pairs(sets, join.similarity.percent):
         low, high = sorted(least[doc_id] for doc_id in pair)
         least = {doc_id: low if own == high else own for doc_id, own in least.items()}
-    given = rows + rows[20:30]
-    documents = make_documents([*given, (None, "one")]).withColumn("n_shingles", F.lit("x"))
-    expected = [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id, _ in given]
-    assert_same_rows(join.groups(documents), [*expected, (None, 1, None)])
+    expected = [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id, _ in rows + rows[20:30]]
+    assert_same_rows(outcome(join), [*expected, (None, 1, None)])
 
 
 def test_the_threshold_itself_links(make_documents):

@@ -82,7 +82,7 @@ def test_only_seed_and_document_decide_the_segmentation(make_documents, model):
 def test_ids_that_spell_nothing(spark, model, library):
     lists = [None, [], [1, None, -5, 10**6, *library.encode("ok"), 2], [library["<0xFF>"]]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "piece_ids array<int>").coalesce(1)
-    assert [row.text for row in decode(rows, model).collect()] == [None, "", "ok", "�"]
+    assert [row.text for row in decode(rows, model).collect()] == [None, "", "ok", "\ufffd"]
 
 
 def test_an_empty_table_stays_empty(make_documents, model):

@@ -49,5 +49,5 @@ def test_covers_every_document_and_reaches_its_figure(table_of, database, query)
     database.register("result", table_of(query))
     joined = "result JOIN documents USING (doc_id) LEFT JOIN labels USING (doc_id)"
     measured = database.sql(f"SELECT {figure}, count(DISTINCT doc_id) FROM {joined}")
-    reached, n_documents = measured.fetchone()
-    assert reached >= least and n_documents == len(database.table("documents"))
+    ((reached, n_documents),) = measured.fetchall()
+    assert reached >= least and n_documents == len(database.table("documents").fetchall())

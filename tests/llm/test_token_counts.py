@@ -3,25 +3,17 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagemill.llm.token_counts import TokenCountCache
 from pagemill.llm.tokenizer import Tokenizer, tokenizer_path
+from tests.llm.libraries import library_encoder
 from tests.llm.texts import AWKWARD, prose
 from tests.support.rows import assert_same_rows
 
-FRAGMENTS = [*"asZ1'.,!<|é́Σ \n\t\x00\x1c  文", "  ", "ll", "re", "<|endoftext|>"]
-
-
-def library_encoder(name):
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode
-    library = tokenizers.Tokenizer.from_file(tokenizer_path(name))
-    return lambda text: library.encode(text, add_special_tokens=False).ids
+FRAGMENTS = [*"asZ1'.,!<|é\u0301Σ \n\t\x00\x1c\xa0\u2028文", "  ", "ll", "re", "<|endoftext|>"]
 
 
 def cache_in(folder, name="byte_bpe_50k.json", **options):

@@ -19,7 +19,7 @@ AWKWARD = [
     "one",
     "Two Words",
     "it's  <|endoftext|>x <|startoftext|> <s> </s> we'LL\n\n\nDON'T ,x 12345!",
-    "no break   line\x85end \x1c\x00 é İ ΟΔΟΣ ß 文字 \U0001f600 ▁ ",
+    "no\xa0break \u2028 line\x85end \x1c\x00 e\u0301 İ ΟΔΟΣ ß 文字 \U0001f600 ▁ ",
     "x" * 5000,
     "loop " * 300,
     "tick tock tack " * 100,
