@@ -58,7 +58,8 @@ def test_unseen_texts_get_their_language(make_documents, identifier):
 
 
 def test_other_texts_are_rejected(make_documents, identifier):
-    letterless, foreign = [*AWKWARD[:3], "12 + 34 \u0301"], ["xqj wvp jjxf qpd", "Γειά σου κόσμε", "𐌰𐌱"]
+    letterless = [*AWKWARD[:3], "12 + 34 \u0301"]
+    foreign = ["xqj wvp jjxf qpd", "Γειά σου κόσμε", "𐌰𐌱"]
     found = identifier.identify(make_documents(enumerate(letterless + foreign))).collect()
     assert all(row.rejected and 0 <= row.score < 0.01 for row in found)
     assert all((row.lang_pred == "und") == (row.text in letterless) for row in found)
