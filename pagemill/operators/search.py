@@ -14,7 +14,7 @@ from pagemill.functions.keys import key_number, key_origin, key_year
 from pagemill.functions.labels import filing_date, label
 from pagemill.functions.text import or_empty, parse_date, parse_integer, strip
 from pagemill.operators.reshape import union_all
-from pagemill.operators.substrings import PhraseFinder
+from pagemill.operators.substrings import MAX_INLINE_PHRASES, PhraseFinder
 from pagemill.sources import sheets
 from pagemill.workspace import materialize
 
@@ -87,10 +87,11 @@ def search_bills(
     described = _describe(bills, searches).join(
         _child_terms(searches, signers, referrals, steps), "expediente", "left"
     )
+    anchored = searches.withColumn("anchor", F.explode(_anchors()))
     candidates = (
         described.withColumn("terms", F.concat("own_terms", or_empty("child_terms")))
-        .withColumn("anchor", F.explode_outer("terms"))
-        .join(searches.withColumn("anchor", F.explode(_anchors())), "anchor")
+        .withColumn("anchor", F.explode_outer(_anchoring_terms(anchored)))
+        .join(anchored, "anchor")
         .withColumn("keywords", F.array_intersect("wanted", "in_title"))
     )
     filed = F.col("filed_on")
@@ -126,6 +127,14 @@ def _anchors() -> Column:
     )
 
 
+def _anchoring_terms(anchored: DataFrame) -> Column:
+    """The bill's terms that are worth joining on: if the anchors are few, only those."""
+    anchors = anchored.select("anchor").distinct().take(MAX_INLINE_PHRASES + 1)
+    if len(anchors) > MAX_INLINE_PHRASES:
+        return F.col("terms")
+    return F.filter("terms", lambda term: term.isin([anchor for (anchor,) in anchors]))
+
+
 def _describe(bills: DataFrame, searches: DataFrame) -> DataFrame:
     """Each bill with the saved keywords in its title and the terms of its own columns."""
     finder = PhraseFinder(searches.select(F.explode("wanted")), ignore_case=True)
