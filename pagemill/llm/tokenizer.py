@@ -3,15 +3,16 @@
 import hashlib
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from importlib.metadata import version
-from itertools import chain
+from itertools import batched, chain, starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -19,8 +20,9 @@ from pagemill.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
 
-# A task remembers the ids of this many chunks, each of at most this many bytes.
-_REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 500_000, 48
+# A task remembers the ids of the first chunks that it meets, up to this size of chunks.
+_REMEMBERED_BYTES = 12 << 20
+_TEXTS_PER_CALL = 256
 
 # Steps of a tokenizer file that never look across the cuts of `_chunk_offsets`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,7 +53,9 @@ class Tokenizer:
 
     library: str
     content: bytes = field(repr=False)
-    _known: dict[bytes, bytes] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self):
+        self._remembered = (pa.array([], pa.large_binary()),) * 2
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
@@ -74,35 +78,44 @@ class Tokenizer:
         data, text_offsets = flat_bytes(texts)
         chunk_offsets = _chunk_offsets(data, text_offsets)
         chunks = cut_bytes(data, chunk_offsets).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(encoded.take(chunks.indices))
+        ids, id_offsets = flat_bytes(self._encode_chunks(chunks.dictionary).take(chunks.indices))
         first_chunks = np.searchsorted(chunk_offsets, text_offsets)
         return ids.view(TOKEN_ID), id_offsets[first_chunks] // TOKEN_ID.itemsize
 
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        known = self._known
-        encoded = list(map(known.get, chunks))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        fresh = cut_bytes(*self._encode_whole([chunks[at].decode() for at in missing]))
-        for at, ids in zip(missing, fresh.to_numpy(zero_copy_only=False), strict=True):
-            encoded[at] = ids
-            if len(known) < _REMEMBERED_CHUNKS and len(chunks[at]) <= _REMEMBERED_BYTES:
-                known[chunks[at]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each distinct chunk, as bytes."""
+        known, ids = self._remembered
+        places = np.array(pc.index_in(chunks, known).fill_null(-1))
+        missing = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(chunks.take(missing), "^ [A-Za-z]"))
+        words, others = missing[is_word], missing[~is_word]
+        places[np.append(words, others)] = len(known) + np.arange(len(missing))
+        words, others = chunks.take(words), chunks.take(others)
+        encoded = [*map(self._encode_words, batched(_as_texts(words), _TEXTS_PER_CALL))]
+        encoded.append(self._encode_whole(_as_texts(others)))
+        known = pa.concat_arrays([known, words, others])
+        ids = pa.concat_arrays([ids, *starmap(cut_bytes, encoded)])
+        if known.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = known, ids
+        return ids.take(places)
+
+    def _encode_words(self, chunks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Chunks that start with a blank and a letter can share one text, at half the cost."""
+        encoding = self._loaded.encode("".join(chunks), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        offsets = np.searchsorted(token_starts, offsets_of(list(map(len, chunks))))
+        return np.array(encoding.ids, TOKEN_ID), offsets
+
+    def _encode_whole(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         rows = []
-        for start in range(0, len(texts), 256):
-            rows += self._library_encoder(texts[start : start + 256])
+        for group in map(list, batched(texts, _TEXTS_PER_CALL)):
+            if self.library == "sentencepiece":
+                rows += self._loaded.encode(group, num_threads=1)
+            else:
+                encodings = self._loaded.encode_batch_fast(group, add_special_tokens=False)
+                rows += [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(rows), TOKEN_ID), offsets_of(list(map(len, rows)))
 
-    @property
-    def _library_encoder(self) -> Callable[[list[str]], list[list[int]]]:
-        if self.library == "sentencepiece":
-            return lambda texts: self._loaded.encode(texts, num_threads=1)
-        encode = self._loaded.encode_batch_fast
-        return lambda texts: [row.ids for row in encode(texts, add_special_tokens=False)]
-
     @cached_property
     def _loaded(self):
         if self.library == "sentencepiece":
@@ -112,6 +125,8 @@ class Tokenizer:
         loaded = tokenizers.Tokenizer.from_buffer(self.content)
         loaded.no_truncation()
         loaded.no_padding()
+        # A post-processor could trim the offsets that `_encode_words` goes by.
+        loaded.post_processor = tokenizers.processors.Sequence([])
         return loaded
 
     @cached_property
@@ -139,6 +154,10 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _as_texts(chunks: pa.Array) -> list[str]:
+    return chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def _steps(step: dict | None, sequence_key: str) -> list[dict]:
     return step.get(sequence_key, [step]) if step else []
 
