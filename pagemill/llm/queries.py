@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole of its table in a data folder."""
+"""The corpus operators applied to the whole tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
