@@ -89,18 +89,17 @@ def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
 
 
 class Relay:
-    """Materializes the successive states of a loop, and frees all but the last `keep` of them."""
+    """Materializes the successive states of a loop, each in place of the one before."""
 
-    def __init__(self, keep: int = 1):
-        self._keep = keep
-        self._folders: list[str] = []
+    def __init__(self):
+        self._folder: str | None = None
 
     def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-        """`measure` the next state, which may be computed from those that are still kept."""
-        self._folders.append(_table_folder(rows.sparkSession))
-        measured = _write_measured(rows, self._folders[-1], aggregates)
-        if len(self._folders) > self._keep:
-            _free(rows.sparkSession, self._folders.pop(0))
+        """`measure` the next state, which may be computed from the last, and then free the last."""
+        last, self._folder = self._folder, _table_folder(rows.sparkSession)
+        measured = _write_measured(rows, self._folder, aggregates)
+        if last:
+            _free(rows.sparkSession, last)
         return measured
 
 
