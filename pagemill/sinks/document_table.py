@@ -79,7 +79,7 @@ class RecordStore(DocumentTable):
         revised = self._revision_index.read() if self._index_is_whole() else self._revised()
         latest = revised.groupBy(self.key).agg(F.max("revision").alias("latest"))
         documents = self._documents().join(latest, self.key, "left")
-        return documents.where("latest IS NULL OR revision = latest").drop("latest")
+        return documents.where("coalesce(revision = latest, true)").drop("latest")
 
     def write(self, rows: DataFrame, mode: str = "append") -> None:
         super().write(rows.withColumn("revision", F.lit(0)), mode)
