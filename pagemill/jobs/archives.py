@@ -12,20 +12,20 @@ from pagemill.sinks.document_table import DocumentTable, yearly_archives
 from pagemill.sinks.reports import write_rejects
 from pagemill.sources.record_files import name_files, newest_files
 from pagemill.sources.tables import read_pages, read_table
-from pagemill.workspace import materialize, run_together, scratch_folder
+from pagemill.workspace import materialize, own_folder, run_together, scratch_folder
 
 
 def pack_files(files: DataFrame, results_dir: str) -> DocumentTable:
-    """Replace the archives with these files, each under the year that ends its name.
+    """Start the archives with these files, each under the year that ends its name.
 
     Of several files with one name the newest is packed. Bodies go in unchecked. Files whose name
-    gives no year are listed as rejects.
+    gives no year are listed as rejects. It is an error if an earlier run left archives there.
     """
     spark = files.sparkSession
     named = name_files(files).withColumn("anio", year_of_file_name("file_name"))
     members = newest_files(named.dropna(subset="anio"), "file_name").fillna("", "body")
     yearless = named.where(F.isnull("anio")).select("file_path", "modified_at")
-    archives = yearly_archives(spark, f"{results_dir}/archives")
+    archives = yearly_archives(spark, own_folder(spark, f"{results_dir}/archives"))
     run_together(
         spark,
         lambda: archives.write(members, mode="overwrite"),

@@ -17,7 +17,7 @@ _SUMMARY = "keyword string, month date, n_cards bigint, sketch binary, harvest s
 
 
 def write_summaries(pages: DataFrame, summaries_dir: str, harvest: str) -> None:
-    """Summarise a harvest's cards per keyword and month; the same name replaces its summaries."""
+    """Summarise a harvest's cards per keyword and month, under a name that no earlier run used."""
     month = month_of("fetched_at").alias("month")
     cards = distinct_cards(keyed_cards(pages), "keyword", month, "expediente")
     summaries = cards.groupBy("keyword", "month").agg(

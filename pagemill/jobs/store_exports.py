@@ -11,7 +11,7 @@ from pagemill.schemas import BILL_DOCUMENT
 from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
 from pagemill.sinks.sheet_export import export_table
 from pagemill.sources.tables import read_child_tables, read_table
-from pagemill.workspace import scratch_folder
+from pagemill.workspace import own_folder, scratch_folder
 
 
 def write_documents(bills: DataFrame, children: list[DataFrame], results_dir: str) -> AppendTable:
@@ -20,7 +20,8 @@ def write_documents(bills: DataFrame, children: list[DataFrame], results_dir: st
     for table, rows in zip(CHILD_TABLES, children, strict=True):
         nested = nested.join(nest_child_rows(rows, table), "expediente", "left")
         nested = nested.withColumn(table.column, or_empty(table.column))
-    spark, path = bills.sparkSession, f"{results_dir}/documents"
+    spark = bills.sparkSession
+    path = own_folder(spark, f"{results_dir}/documents")
     documents = AppendTable(spark, path, BILL_DOCUMENT, "expediente", "json", "anio", JSON_OPTIONS)
     documents.write(nested, mode="overwrite")
     return documents

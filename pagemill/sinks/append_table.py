@@ -5,14 +5,13 @@ a rerun adds what is missing and nothing else, and a stored row is never rewritt
 time may write to a table.
 """
 
-import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagemill.sources.tables import no_rows
-from pagemill.workspace import exists
+from pagemill.workspace import appender, exists
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -56,8 +55,5 @@ class AppendTable:
         """Write rows unchecked. Rebalancing merges small folders' files and splits large ones."""
         rows = rows.select(StructType.fromDDL(self.schema).names)
         balanced = rows.hint("rebalance", self.folders_by) if self.folders_by else rows
-        # Under an attempt number of its own, the commit cannot pick up the finished tasks that a
-        # killed write left behind; their rows were not visible and are being written again.
-        attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
-        writer = balanced.write.options(**self.options, **attempt, partitionOverwriteMode="static")
+        writer = appender(balanced).options(**self.options, partitionOverwriteMode="static")
         writer.save(self.path, self.file_format, mode, self.folders_by)

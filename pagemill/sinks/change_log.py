@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import last_per
-from pagemill.sinks.reports import write_report
+from pagemill.sinks.reports import write_batch
 from pagemill.sources.tables import no_rows
 from pagemill.workspace import exists, list_names
 
@@ -17,7 +17,7 @@ from pagemill.workspace import exists, list_names
 class ChangeLog:
     """One Parquet folder per batch; a key's row in the latest batch is its current one.
 
-    A batch that Spark repeats after a restart replaces its own folder, so nothing counts twice.
+    A batch that Spark repeats after a restart completes its own folder, so nothing counts twice.
     Batches are grouped in *spans*, each of which opens with a copy of the whole table. Readers need
     only the last span however long the stream has run, and earlier spans may be removed.
     """
@@ -32,8 +32,8 @@ class ChangeLog:
         """Record the rows that a batch changed, and return them as written."""
         span, position = divmod(batch_id, self.batches_per_span)
         if span and not position:
-            write_report(self.current(before=batch_id), self._folder(span), f"batch={batch_id - 1}")
-        return write_report(changed, self._folder(span), f"batch={batch_id}")
+            write_batch(self.current(before=batch_id), self._folder(span), batch_id - 1)
+        return write_batch(changed, self._folder(span), batch_id)
 
     def accumulate(
         self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]

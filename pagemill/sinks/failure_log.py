@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.fetches import PAGE, SEARCH
+from pagemill.sinks.reports import write_batch
+from pagemill.workspace import own_folder
 
 # A line break inside a keyword is logged as its Unicode picture, to keep one line per page.
 _BREAKS, _PICTURES = "\n\r", "␊␍"
@@ -18,17 +20,17 @@ def log_line() -> Column:
 
 
 def write_failure_log(failed: DataFrame, results_dir: str) -> None:
-    """Replace the log with the pages of these failed fetches."""
-    _write_lines(failed, f"{results_dir}/failure_log")
+    """Write the log of the pages of these failed fetches."""
+    _write_log(_lines(failed), results_dir, "\n")
 
 
 def extend_failure_log(failed: DataFrame, results_dir: str, batch_id: int) -> None:
-    """Add a stream batch's newly failed pages; a repeated batch replaces its own lines."""
-    _write_lines(failed, f"{results_dir}/failure_log/batch={batch_id}")
+    """Add a stream batch's newly failed pages; a repeated batch adds no line twice."""
+    write_batch(_lines(failed), f"{results_dir}/failure_log", batch_id, "text")
 
 
 def write_log_by_run(failed: DataFrame, results_dir: str) -> None:
-    """Replace the log with one that has each search's lines under a heading with their run.
+    """Write a log that has each search's lines under a heading with their run.
 
     Headings keep the lines traceable without a small file for every run.
     """
@@ -37,8 +39,7 @@ def write_log_by_run(failed: DataFrame, results_dir: str) -> None:
         F.min("page_no").alias("page_no"),
         F.concat_ws("\n", F.concat(F.lit(_HEADING), "run_id"), lines).alias("text"),
     )
-    writer = paragraphs.sortWithinPartitions(PAGE).select("text").write.mode("overwrite")
-    writer.text(f"{results_dir}/failure_log", lineSep=_PARAGRAPH_END)
+    _write_log(paragraphs.sortWithinPartitions(PAGE).select("text"), results_dir, _PARAGRAPH_END)
 
 
 def read_log_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
@@ -60,6 +61,11 @@ def _one_line() -> Column:
     return F.translate(log_line(), _BREAKS, _PICTURES)
 
 
-def _write_lines(failed: DataFrame, path: str) -> None:
+def _lines(failed: DataFrame) -> DataFrame:
     pages = failed.select(PAGE).distinct().sortWithinPartitions(PAGE)
-    pages.select(_one_line()).write.mode("overwrite").text(path)
+    return pages.select(_one_line().alias("value"))
+
+
+def _write_log(texts: DataFrame, results_dir: str, separator: str) -> None:
+    path = own_folder(texts.sparkSession, f"{results_dir}/failure_log")
+    texts.write.mode("overwrite").text(path, lineSep=separator)

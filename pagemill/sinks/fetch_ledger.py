@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.times import epoch_seconds, time_slot
 from pagemill.schemas import PAGE_KEY
 from pagemill.sources.tables import no_rows
-from pagemill.workspace import list_names, materialize
+from pagemill.workspace import appender, list_names, materialize
 
 _DAY_SECONDS = 86_400
 _ENTRY = f"""
@@ -21,7 +21,7 @@ class FetchLedger:
     """One narrow row per fetch, in folders by the day of the fetch and the batch that brought it.
 
     Copies share their fetch time, so a batch reads only its own days, however long the stream has
-    run. A batch that Spark repeats after a restart replaces its own folders.
+    run. A batch that Spark repeats after a restart adds only what its folders still lack.
     """
 
     spark: SparkSession
@@ -30,11 +30,12 @@ class FetchLedger:
     def enter(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's fetches, and return those that no earlier batch brought, each once."""
         arrived = materialize(landed.distinct())
-        earlier = self.around(arrived).where(F.col("batch") < batch_id)
-        new = materialize(arrived.join(earlier, "fetch_id", "left_anti"))
+        entered, batch = self.around(arrived), F.col("batch")
+        new = materialize(arrived.join(entered.where(batch < batch_id), "fetch_id", "left_anti"))
+        lacking = new.join(entered.where(batch == batch_id), "fetch_id", "left_anti")
         folders = {"day": time_slot("fetched_at", _DAY_SECONDS), "batch": F.lit(batch_id)}
-        writer = new.withColumns(folders).hint("rebalance", "day").write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        by_day = lacking.withColumns(folders).hint("rebalance", "day")
+        appender(by_day).partitionBy(*folders).parquet(self.path)
         return new
 
     def around(self, fetches: DataFrame, seconds: int = 0) -> DataFrame:

@@ -1,13 +1,31 @@
-"""Tables in a job's results folder. Each run replaces those that the job writes."""
+"""Tables in a job's results folder.
 
-from pyspark.sql import DataFrame
+A job replaces only tables that the same application wrote. What an earlier run left is never
+removed: a batch job takes a new folder, and a stream adds to its own.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagemill.workspace import appender, create_marker, exists, list_names, own_folder
+
+_RUN_FOLDER = re.compile("run-([0-9]+)")
+
+
+def new_run_folder(spark: SparkSession, results_dir: str) -> str:
+    """Make the next of the folders `run-000001`, `run-000002` and so on."""
+    earlier = filter(None, map(_RUN_FOLDER.fullmatch, list_names(spark, results_dir)))
+    folder = f"{results_dir}/run-{max((int(run[1]) for run in earlier), default=0) + 1:06d}"
+    create_marker(spark, f"{folder}/_STARTED")
+    return folder
 
 
 def write_report(
     rows: DataFrame, results_dir: str, name: str, folders_by: str | None = None
 ) -> DataFrame:
     """Write the rows as the Parquet table `name`, and return that table."""
-    path = f"{results_dir}/{name}"
+    path = own_folder(rows.sparkSession, f"{results_dir}/{name}")
     balanced = rows.hint("rebalance", folders_by) if folders_by else rows
     balanced.write.parquet(path, mode="overwrite", partitionBy=folders_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -16,3 +34,18 @@ def write_report(
 def write_rejects(rows: DataFrame, results_dir: str) -> DataFrame:
     """Set aside the input that a job could not use, so that it can be looked at and repaired."""
     return write_report(rows, results_dir, "rejects")
+
+
+def write_batch(
+    rows: DataFrame, table_dir: str, batch_id: int, file_format: str = "parquet"
+) -> DataFrame:
+    """Write a stream batch's rows into a folder of their own, and return them as written.
+
+    A batch that Spark repeats after a restart adds only the rows that its folder still lacks.
+    """
+    spark, path = rows.sparkSession, f"{table_dir}/batch={batch_id}"
+    reader = spark.read.schema(rows.schema).format(file_format)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        lacking = rows.exceptAll(reader.load(path)) if exists(spark, path) else rows
+        appender(lacking).save(path, file_format)
+    return reader.load(path)

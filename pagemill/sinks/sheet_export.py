@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill.operators.reshape import KEYWORD_CELL, long_cells, union_all
+from pagemill.workspace import own_folder
 
 # The width of a spreadsheet. It also bounds the list of column names, which has to be collected.
 MAX_COLUMNS = 16_384
@@ -27,7 +28,7 @@ _CSV = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows with a header. Null is an empty field and the empty text a quoted one."""
-    rows.write.mode("overwrite").options(**_CSV).csv(path)
+    rows.write.mode("overwrite").options(**_CSV).csv(own_folder(rows.sparkSession, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -104,7 +105,7 @@ def _write_under_header(rows: DataFrame, header: list[str], path: str) -> None:
     heading = F.struct(*(F.lit(text).alias(name) for text, name in zip(header, names, strict=True)))
     lines = F.when(F.col("opens_file"), F.array(heading, line)).otherwise(F.array(line))
     writer = marked.select(F.inline(lines)).write.options(**_CSV, maxRecordsPerFile=0)
-    writer.csv(path, mode="overwrite", header=False)
+    writer.csv(own_folder(rows.sparkSession, path), mode="overwrite", header=False)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.sinks.change_log import ChangeLog
-from pagemill.sinks.reports import write_report
+from pagemill.sinks.reports import write_batch
 from pagemill.workspace import scratch_scope
 
 
@@ -56,7 +56,7 @@ class PageStreamJob(ABC):
             self.apply(batch, batch_id)
 
     def _publish(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        write_report(rows, f"{self.folder}/{name}", f"batch={batch_id}")
+        write_batch(rows, f"{self.folder}/{name}", batch_id)
 
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", schema, tuple(keys))
