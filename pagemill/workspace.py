@@ -152,6 +152,13 @@ def file_status(spark: SparkSession, address: str) -> tuple[str, int]:
     return status.getPath().toString(), status.getModificationTime()
 
 
+def disk_usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files and bytes lie at or below a path."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
     file_system, location = _locate(spark, path)
