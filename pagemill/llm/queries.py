@@ -16,16 +16,22 @@ from pagemill.llm.tokenizer import Tokenizer, tokenizer_path
 from pagemill.llm.top_k import TopKSearch, quantize
 from pagemill.llm.toxicity import learn_toxicity
 from pagemill.llm.words import SPACE
-from pagemill.sources.tables import use_all_cores
-from pagemill.workspace import scratch_folder
+from pagemill.workspace import disk_usage, scratch_folder
 
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 
+# By default Spark cuts a file into splits of at least this size.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, ready for work on its texts."""
-    return use_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """The whole corpus. A small one is spread over all cores; a large one is read where it lies."""
+    path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
+    documents = spark.read.parquet(path)
+    n_files, n_bytes = disk_usage(spark, path)
+    n_splits = n_files + n_bytes // _LEAST_SPLIT_BYTES
+    return documents.repartition(cores) if n_splits < cores else documents
 
 
 def held_out() -> Column:

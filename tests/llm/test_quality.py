@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.quality import QualityRules, measure_texts
 from pagemill.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
+from pagemill.llm.queries import read_documents
 from tests.llm.texts import AWKWARD, prose, words_of
 from tests.support.rows import assert_same_rows
 
@@ -80,3 +82,11 @@ def test_thresholds_follow_each_source(make_documents):
 
 def test_an_empty_table_stays_empty(make_documents):
     assert QualityRules().keep(make_documents([])).collect() == []
+
+
+def test_texts_are_read_and_measured_by_built_in_functions_alone(spark, samples, monkeypatch):
+    refused = property(lambda rows: pytest.fail("the RDD interface was used"))
+    monkeypatch.setattr(type(spark.range(0)), "rdd", refused)
+    measured = measure_texts(read_documents(spark, f"{samples}/sf0.001"))
+    plan = measured._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" in plan and not re.search("Python|Pandas|Arrow|RDD", plan)
