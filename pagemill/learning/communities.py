@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import both_directions
-from pagemill.operators.joins import lookup
+from pagemill.operators.joins import broadcast_if_small, lookup
 from pagemill.operators.signatures import cosigners, main_blocs
 from pagemill.sources.tables import read_table
 from pagemill.workspace import distill, materialize, measure
@@ -40,18 +40,26 @@ def _settle(around: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
 
     Neighbours that move at the same time can undo each other's gain. So only a share of the nodes
     may move in a pass, and a pass that lowers the modularity is taken again with half that share.
+    If all nodes' communities fit into a task they are sent to the edges, which then stay put.
     """
     strengths = around.groupBy("src").agg(F.sum("weight").alias("strength"))
     # A link of no weight to itself lets a node weigh staying where it is.
     loops = strengths.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
-    links, summed = measure(lookup(around.union(loops), strengths, "src"), weight=F.sum("weight"))
-    total = summed["weight"] or 1
+    links, graph = measure(
+        lookup(around.union(loops), strengths, "src"),
+        weight=F.sum("weight"),
+        loops=F.count_if(F.col("src") == F.col("dst")),
+        node_bytes=F.zeroifnull(F.max(F.octet_length(F.col("src").cast("string")))),
+    )
+    total = graph["weight"] or 1
     members = strengths.selectExpr("src AS node", "src AS community", "strength")
     sums = {name: F.zeroifnull(F.sum(name)) / total for name in ("fit", "gain")}
 
     best, modularity, share = None, -math.inf, 0.75
     for salt in count():
-        weighed, seen = measure(_weigh_moves(links, members, total), **sums)
+        ends = members.selectExpr("node AS dst", "community")
+        ties = links.join(broadcast_if_small(ends, graph["loops"], 2 * graph["node_bytes"]), "dst")
+        weighed, seen = measure(_weigh_moves(ties, members, total), **sums)
         if seen["fit"] < modularity - 1e-12:
             share /= 2
         else:
@@ -63,13 +71,12 @@ def _settle(around: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
         members = best.select("node", chosen.alias("community"), "strength")
 
 
-def _weigh_moves(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+def _weigh_moves(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Each node's part in the modularity (`fit`), `preferred` community, and `gain` by moving."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     loop = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("loop")
     options = (
-        links.join(members.select(F.col("node").alias("dst"), "community"), "dst")
-        .groupBy(F.col("src").alias("node"), "strength", "community")
+        ties.groupBy(F.col("src").alias("node"), "strength", "community")
         .agg(F.sum("weight").alias("ties"), loop)
         .transform(lookup, volumes, "community")
     )

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators.joins import lookup
+from pagemill.operators.joins import broadcast_if_small, lookup
 from pagemill.operators.signatures import main_blocs, signatures
 from pagemill.sources.tables import read_table
 from pagemill.workspace import Relay, materialize
@@ -26,21 +26,32 @@ def place_signers(signed: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The `x` and `y` of each `firmante` who shares an `expediente` with somebody.
 
     The steps end when a few more change the strength of neither axis by the fraction `tolerance`.
+    If all positions fit into a task they are sent to the signatures, which saves each step one of
+    its two shuffles of those.
     """
     shared = signed.groupBy("expediente").count().where(F.col("count") > 1)
     links = materialize(lookup(signed, shared, "expediente").select("expediente", "firmante"))
     starts = (
         (F.xxhash64("firmante", F.lit(name)) / 2.0**63).alias(name) for name in _DIRECTIONS
     )
-    positions = _average(links, links.select("expediente", *starts))
     relay, before = Relay(), np.inf
+    positions, seen = relay.measure(
+        _average(links, links.select("expediente", *starts)),
+        signers=F.count("*"),
+        name_bytes=F.zeroifnull(F.max(F.octet_length("firmante"))),
+    )
+
+    def place_signatures(current: DataFrame) -> DataFrame:
+        row_bytes = seen["name_bytes"] + 8 * len(current.columns)
+        return lookup(links, broadcast_if_small(current, seen["signers"], row_bytes), "firmante")
+
     while True:
         for _ in range(_STEPS_PER_PLAN):
-            positions = _average(links, lookup(links, positions, "firmante"))
+            positions = _average(links, place_signatures(positions))
         positions, _ = relay.measure(positions)
         # The directions that keep most of their spread from signers to bills are the strongest.
         # The first of them is the one in which everybody agrees.
-        bills = _means(lookup(links, positions, "firmante"), "expediente", 0)
+        bills = _means(place_signatures(positions), "expediente", 0)
         strengths, axes = _strongest_first(_moments(positions), _moments(bills))
         positions = positions.select("firmante", *map(_along, axes, _DIRECTIONS))
         if np.allclose(before, strengths[1:3], rtol=tolerance):

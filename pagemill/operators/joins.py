@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 # This many rows of two or three numbers make a hash table of a few hundred MB.
 MAX_BROADCAST_ROWS = 5_000_000
+# The same bound for rows of any width, and what a row takes in a hash table besides its values.
+MAX_BROADCAST_BYTES = 256 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -23,3 +26,9 @@ def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") ->
 def broadcast_if_few(narrow: DataFrame, n_rows: int) -> DataFrame:
     """Have narrow rows sent to every task if they are few, so that the other side stays put."""
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
+    """`broadcast_if_few` for wider rows, each with values of at most `row_bytes` in all."""
+    fits = n_rows * (row_bytes + _ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if fits else rows
