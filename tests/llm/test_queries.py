@@ -51,3 +51,12 @@ def test_covers_every_document_and_reaches_its_figure(table_of, database, query)
     measured = database.sql(f"SELECT {figure}, count(DISTINCT doc_id) FROM {joined}")
     ((reached, n_documents),) = measured.fetchall()
     assert reached >= least and n_documents == len(database.table("documents").fetchall())
+
+
+def test_the_corpus_may_lie_where_only_spark_can_read_it(spark, make_documents, tmp_path):
+    make_documents([(1, "one"), (2, None)]).write.parquet(f"{tmp_path}/real/documents.parquet")
+    (tmp_path / "linked").symlink_to(tmp_path / "real")
+    mount = "fs.viewfs.mounttable.corpus.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    documents = queries.read_documents(spark, "viewfs://corpus/data/linked")
+    assert_same_rows(documents.select("doc_id", "text"), [(1, "one"), (2, None)])
