@@ -79,3 +79,71 @@ SELECT doc_id, n_shingles, min(other_id) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY ALL
 """
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id,
+           coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+           len(units) AS n,
+           [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(units[1 : low], ''), '') AS prefix,
+           coalesce(array_to_string(units[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1 : n], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm'
+                ELSE 'psm'
+           END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                        ELSE whole
+              END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), frequencies AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM frequencies
+), weighed AS (
+    SELECT doc_id, term, tf,
+           count(*) OVER (PARTITION BY term) AS df,
+           floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS w,
+           50 + 50 * sum(tf) OVER (PARTITION BY doc_id) * n_documents // n_terms AS m
+    FROM frequencies, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN weighed USING (term)
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id,
+       score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""

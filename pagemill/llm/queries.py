@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import whole_text
+from pagemill.llm.fill_in_middle import FillInMiddle
 from pagemill.llm.jaccard import JaccardJoin
 from pagemill.llm.language_id import learn_languages
+from pagemill.llm.lexical_search import LexicalSearch
 from pagemill.llm.merge_dropout import PieceModel, encode
 from pagemill.llm.packing import cut_pieces, pack
 from pagemill.llm.quality import QualityRules, measure_texts
+from pagemill.llm.secret_scan import ACCESS, ASSIGN, CREDENTIAL, HEX, KINDS, SecretScan
 from pagemill.llm.shingles import Similarity
 from pagemill.llm.substring_dedup import find_repeats, remove_repeats
 from pagemill.llm.token_counts import TokenCountCache
@@ -112,3 +115,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = QualityRules().judge(measure_texts(documents).drop("text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the outcome and of its inverse."""
+    infilling = FillInMiddle()
+    return infilling.transform(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(), 256).alias("restored_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those by form."""
+    documents = read_documents(spark, data_dir)
+    kind = F.col("kind")
+    label = F.concat_ws(":", "kind", "start", "end").alias("label")
+    entry = F.struct("start", F.array_position(F.lit(list(KINDS)), kind).alias("order"), label)
+
+    def listed(condition: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(condition, entry)))["label"], ",")
+
+    ids = documents.select("doc_id")
+    spans = SecretScan().find(documents).unionByName(ids, allowMissingColumns=True)
+    return spans.groupBy("doc_id").agg(
+        *(F.count_if(kind == name).alias(f"n_{name}") for name in (ASSIGN, ACCESS, HEX)),
+        F.sha2(listed(kind != CREDENTIAL), 256).alias("base_sha256"),
+        listed(kind.isNotNull()).alias("spans"),
+        F.count_if(kind == CREDENTIAL).alias("n_credential"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that best match the terms of each benchmark item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return LexicalSearch(k=50).search(items, read_documents(spark, data_dir))

@@ -11,6 +11,8 @@ STATED = {
     queries.similar_documents: plain_sql.SIMILAR_DOCUMENTS,
     queries.substring_dedup: plain_sql.SUBSTRING_DEDUP,
     queries.nearest_vectors: plain_sql.NEAREST_VECTORS,
+    queries.infilling_examples: plain_sql.INFILLING_EXAMPLES,
+    queries.ranked_documents: plain_sql.RANKED_DOCUMENTS,
 }
 # A figure over each query's result beside the documents and their labels, and the least it may be.
 MEASURED = {
@@ -20,13 +22,14 @@ MEASURED = {
     queries.token_counts: ("min((n_bytes = strlen(text) AND over_limit = (n_tokens > 1024)))", 1),
     queries.packed_pieces: ("sum(length) / 4096 / count(DISTINCT sequence_id)", 0.99),
     queries.dropout_pieces: ("min(lossless)", 1),
+    queries.secret_spans: ("min((n_credential > 0) = contains(text, 'token = \"'))", 1),
 }
 
 
 @pytest.fixture(scope="module")
 def database(samples):
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "labels"):
+    for name in ("documents", "embeddings", "labels", "benchmark"):
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{samples}/sf0.01/{name}.parquet'")
     return connection
 
