@@ -23,3 +23,8 @@ def once(value: Column) -> Column:
     cannot do so with the output of a generator, so the value is wrapped in a one-row generator.
     """
     return F.explode(F.array(value))
+
+
+def all_once(**values: Column) -> Column:
+    """`once` for several values, each as a column of its name."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

@@ -1,4 +1,4 @@
-"""The fields of a bill card, as expressions over its `card_html` column.
+"""The fields of a bill card, as expressions over its column `MARKUP`.
 
 A missing field is null. The expressions are large and always the same, so each is built once per
 process.
@@ -17,6 +17,9 @@ from pagemill.functions.labels import label as label_value
 from pagemill.functions.labels import label_entry
 from pagemill.functions.text import empty_to_null, or_empty, strip, strip_to_null
 
+# The column with a card's inner HTML, which is plain or marked as `nesting` explains.
+MARKUP = "card_markup"
+
 
 @dataclass(frozen=True)
 class ChildTable:
@@ -59,15 +62,15 @@ _SUMMARY_ID = r"sumario[\p{L}\p{N}_]"
 
 
 @cache
-def metadata_spans() -> Column:
-    """The inner HTML of each span in the metadata block; null without the block."""
-    return markup.all_inner(_metadata(), tags.tag("span"))
+def metadata() -> Column:
+    """The inner HTML of the metadata block."""
+    return markup.first_inner(MARKUP, tags.has_class(_METADATA_CLASS))
 
 
 @cache
 def key_text() -> Column:
     """The stripped text of the second metadata span, where the key belongs."""
-    return strip(markup.text_of(markup.first_inner(_metadata(), tags.tag("span"), skip=1)))
+    return strip(markup.text_of(markup.first_inner(metadata(), tags.tag("span"), skip=1)))
 
 
 @cache
@@ -79,40 +82,35 @@ def key() -> Column:
 @cache
 def bill_type() -> Column:
     """The text of the card's heading; null if it mixes text and markup."""
-    return markup.sole_text(markup.first_inner("card_html", tags.tag("h4")))
+    return markup.sole_text(markup.first_inner(MARKUP, tags.tag("h4")))
 
 
 @cache
 def title() -> Column:
     """The bill's title; null if it mixes text and markup."""
-    return markup.sole_text(markup.first_inner("card_html", tags.has_class(_TITLE_CLASS)))
+    return markup.sole_text(markup.first_inner(MARKUP, tags.has_class(_TITLE_CLASS)))
 
 
 @cache
 def link() -> Column:
     """Where the card's first button leads."""
-    button = markup.first_start_tag("card_html", tags.class_is(_LINK_CLASSES))
+    button = markup.first_start_tag(MARKUP, tags.class_is(_LINK_CLASSES))
     return markup.attribute(button, _LINK_ATTRIBUTE)
 
 
 @cache
 def summary() -> Column:
     """The stripped first text of the summary block."""
-    block = markup.first_inner("card_html", tags.id_matches(_SUMMARY_ID))
+    block = markup.first_inner(MARKUP, tags.id_matches(_SUMMARY_ID))
     return strip_to_null(markup.sole_text(F.get(markup.child_nodes(block), 0)))
 
 
 @cache
 def label_spans() -> Column:
     """The label and value of each well-formed metadata span, in page order, repeats included."""
-
-    def entry(nodes: Column) -> Column:
-        texts = F.transform(F.slice(nodes, 1, 2), markup.sole_text)
-        return let(texts, lambda pair: label_entry(pair[0], pair[1]))
-
-    spans = F.transform(or_empty(metadata_spans()), markup.child_nodes)
-    labelled = F.filter(spans, lambda nodes: (F.size(nodes) > 1) & F.get(nodes, 0).startswith("<"))
-    return F.filter(F.transform(labelled, entry), lambda item: F.isnotnull(item["etiqueta"]))
+    pairs = or_empty(markup.labelled_values(metadata(), tags.tag("span")))
+    named = F.filter(pairs, lambda pair: F.isnotnull(pair[0]))
+    return F.transform(named, lambda pair: label_entry(pair[0], pair[1]))
 
 
 @cache
@@ -138,7 +136,7 @@ def label(name: str) -> Column:
 def table_html(table: ChildTable) -> Column:
     """The inner HTML of a child table; null when the card does not show it."""
     classes = tags.class_is(f"{table.css_class} {_TABLE_STYLE}")
-    return markup.first_inner("card_html", tags.both(tags.tag("table"), classes))
+    return markup.first_inner(MARKUP, tags.both(tags.tag("table"), classes))
 
 
 def all_table_html() -> Column:
@@ -169,7 +167,3 @@ def by_header(grid: Column) -> Column:
         return F.map_from_arrays(names, F.transform(names, under))
 
     return F.transform(or_empty(grid["rows"]), as_map)
-
-
-def _metadata() -> Column:
-    return markup.first_inner("card_html", tags.has_class(_METADATA_CLASS))

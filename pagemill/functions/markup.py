@@ -1,37 +1,59 @@
 """Selecting elements and text from HTML, with the selectors of `tags`.
 
-Each field of a page is an ordinary column expression, so the HTML never leaves the JVM and a query
-pays only for the fields it selects.
+Each field of a page is an ordinary column expression, so a query pays only for the fields it
+selects. The selected elements must be plain or marked, as `nesting` explains. Whether they were in
+some raw HTML is told by `unless_refused`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagemill.functions.binding import let
 from pagemill.functions.entities import decode_entities
-from pagemill.functions.nesting import PLAIN_CONTENT, START_TAG, START_TAG_GROUPS, locate
-from pagemill.functions.tags import COMMENT, TAG_REST, TEXT, VOID, tag, up_to, up_to_attribute
+from pagemill.functions.nesting import (
+    BRANCH_MARK,
+    CHAIN_MARK,
+    CONTENT,
+    EMPTY_PART,
+    END_MARK,
+    MARK_START,
+    PLAIN_CONTENT,
+    START_TAG,
+    START_TAG_GROUPS,
+    end_mark,
+    marked_content,
+)
+from pagemill.functions.tags import (
+    COMMENT,
+    RAW_ELEMENT,
+    RAW_TEXT,
+    TAG_REST,
+    TEXT,
+    VOID,
+    tag,
+    up_to,
+    up_to_attribute,
+)
 from pagemill.functions.text import all_matches, first_match
 
-# Content that is not plain is matched to the end of the text, which no closed element reaches.
-_CONTENT = rf"({PLAIN_CONTENT}|.*)"
+# Content that is refused is matched to the end of the text, which no closed element reaches.
+_CONTENT = rf"({CONTENT}|.*)"
+# The same, leaving the content to be searched again. Refused content ends the search.
+_CONTENT_AHEAD = rf"(?=({CONTENT}|.*(?<refused>)))(?:\k<refused>.*)?"
 _CONTENT_GROUP = START_TAG_GROUPS + 1
 _END_TAGS = r"(?:</[^>]*>)*+"
+# An end tag within a text has closed nothing, and so does not divide it.
+_MORE_TEXT = rf"(?:(?!{MARK_START})</[^>]*>)++{TEXT}"
+_TEXT_NODE = rf"{TEXT}(?:{_MORE_TEXT})*+"
 
 
 def first_inner(html: Column | str, selector: str, skip: int = 0) -> Column:
-    """The inner HTML, as written, of the first selected element after `skip` others; else null."""
+    """The inner HTML of the first selected element after `skip` others; null without one."""
     found = up_to(selector)
     pattern = rf"(?s)\A{f'{found}<{TAG_REST}' * skip}{found}{START_TAG}{_CONTENT}"
-
-    def select(text: Column) -> Column:
-        walked = F.get(locate(text, selector, nested=True, with_start_tag=False), skip)
-        matched = first_match(text, pattern, _CONTENT_GROUP)
-        return let(matched, lambda inner: F.when(text.endswith(inner), walked).otherwise(inner))
-
-    return _bound(html, select)
+    return first_match(html, pattern, _CONTENT_GROUP)
 
 
 def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
@@ -40,14 +62,23 @@ def all_inner(html: Column | str, selector: str, nested: bool = True) -> Column:
     Without `nested`, the content of a selected element is not searched again, which halves the
     work when the selected elements make up most of the text.
     """
-    content = f"(?={_CONTENT})" if nested else _CONTENT
-    return _select_all(html, selector, START_TAG + content, nested, with_start_tag=False)
+    content = _CONTENT_AHEAD if nested else _CONTENT
+    return all_matches(html, rf"(?s)\G{up_to(selector)}{START_TAG}{content}", _CONTENT_GROUP)
+
+
+def unless_refused(html: str, inner: Column) -> Column:
+    """A list of inner HTML as selected from raw `html`; null if an element was not plain."""
+
+    def if_plain(items: Column) -> Column:
+        runs_on = F.col(html).endswith(F.try_element_at(items, F.lit(-1)))
+        return F.when(runs_on, None).otherwise(items)
+
+    return let(inner, if_plain)
 
 
 def outermost(html: Column | str, selector: str) -> Column:
     """Each selected element that lies in no other, from its start tag to the end of its content."""
-    element = f"({START_TAG}{_CONTENT})"
-    return _select_all(html, selector, element, nested=False, with_start_tag=True)
+    return all_matches(html, rf"(?s)\G{up_to(selector)}({START_TAG}{_CONTENT})", 1)
 
 
 def without_start_tag(element: Column | str) -> Column:
@@ -62,14 +93,28 @@ def first_start_tag(html: Column | str, selector: str) -> Column:
 
 def child_nodes(html: Column | str) -> Column:
     """The top-level elements, texts and comments of a fragment, each to the end of its content."""
-    node = rf"(?>{TEXT}|<(?:{COMMENT})|{START_TAG}{PLAIN_CONTENT})"
+    node = rf"{_TEXT_NODE}|<(?:{COMMENT})|{START_TAG}{_CONTENT}"
+    return all_matches(html, rf"(?s)\G{_END_TAGS}({node})", 1)
+
+
+def labelled_values(html: Column | str, selector: str) -> Column:
+    """For each selected element that opens with an element and goes on: a label and a value.
+
+    They are the sole texts of its first two child nodes. No more of a marked element than those is
+    copied, so thousands of selected elements may lie inside each other.
+    """
+    element = rf"[A-Za-z]{TAG_REST}(?:{marked_content('child', CHAIN_MARK)})?+"
+    node = rf"(?>{_TEXT_NODE}|<(?>{COMMENT}|{RAW_ELEMENT}|{element}))"
+    between = rf"(?:(?!{end_mark('end')}|{MARK_START}{BRANCH_MARK})</[^>]*>)*+"
+    two_nodes = rf"{MARK_START}{BRANCH_MARK}(?<end>[0-9]++)>(?:{between}{node}){{2}}"
+    pattern = rf"(?s)\G{up_to(selector)}{START_TAG}(?=({two_nodes}|{PLAIN_CONTENT}|))"
 
-    def select(text: Column) -> Column:
-        walked = locate(text, None, nested=False, with_start_tag=True)
-        matched = all_matches(text, rf"(?s)\G{_END_TAGS}(?:({node})|.+)", 1)
-        return let(matched, lambda own: F.when(F.array_contains(own, ""), walked).otherwise(own))
+    def is_labelled(nodes: Column) -> Column:
+        return (F.size(nodes) > 1) & F.get(nodes, 0).rlike(r"\A<[A-Za-z]")
 
-    return _bound(html, select)
+    children = F.transform(all_matches(html, pattern, _CONTENT_GROUP), child_nodes)
+    labelled = F.filter(children, is_labelled)
+    return F.transform(labelled, lambda nodes: F.transform(F.slice(nodes, 1, 2), sole_text))
 
 
 def descend(fragments: Column, names: Sequence[str]) -> Column:
@@ -97,36 +142,14 @@ def attribute(element: Column | str, name: str) -> Column:
 
 def text_of(html: Column | str) -> Column:
     """All character data of a fragment, decoded."""
-    return decode_entities(F.regexp_replace(html, rf"(?s)<(?:/?[A-Za-z]{TAG_REST}|{COMMENT})", ""))
+    raw = rf"({tag(RAW_TEXT)}){TAG_REST}(.*?)(?=</{tag(r'\1')}|\z)"
+    pattern = rf"(?s)<(?:{raw}|/?[A-Za-z]{TAG_REST}|{COMMENT})"
+    return decode_entities(F.regexp_replace(html, pattern, "$2"))
 
 
 def sole_text(html: Column | str) -> Column:
-    """The decoded text of a fragment that is one text, bare or wrapped in elements; else null.
-
-    End tags within a bare text close nothing, and so do not divide it.
-    """
-    wrappers = rf"{_END_TAGS}(?:<(?!{tag(VOID)})[A-Za-z]{TAG_REST}(?<wrapped>))*+"
-    text = rf"{TEXT}(?:(?!\k<wrapped>){_END_TAGS}{TEXT})*+"
-    return text_of(first_match(html, rf"\A{wrappers}({text}){_END_TAGS}\z", 2))
-
-
-def _select_all(
-    html: Column | str, selector: str, element: str, nested: bool, with_start_tag: bool
-) -> Column:
-    pattern = rf"(?s)\G{up_to(selector)}{element}"
-
-    def select(text: Column) -> Column:
-        walked = locate(text, selector, nested, with_start_tag)
-
-        def if_plain(matched: Column) -> Column:
-            runs_on = F.exists(matched, lambda markup: text.endswith(markup))
-            return F.when(runs_on, walked).otherwise(matched)
-
-        return let(all_matches(text, pattern, 1 if with_start_tag else _CONTENT_GROUP), if_plain)
-
-    return _bound(html, select)
-
-
-def _bound(html: Column | str, select: Callable[[Column], Column]) -> Column:
-    """Apply a function that mentions its argument several times, computing that only once."""
-    return select(F.col(html)) if isinstance(html, str) else let(html, select)
+    """The decoded text of a fragment that is one text, bare or wrapped in elements; else null."""
+    opening = rf"(?>{MARK_START}[^{END_MARK}][0-9]++>|(?<plain>))"
+    strays = rf"(?:(?!\k<plain>|{MARK_START})</[^>]*>)*+"
+    wrappers = rf"{_END_TAGS}(?:<(?!{tag(VOID)}|{EMPTY_PART})[A-Za-z]{TAG_REST}{opening}{strays})*+"
+    return text_of(first_match(html, rf"\A{wrappers}((?:{TEXT}{strays})++){_END_TAGS}\z", 2))

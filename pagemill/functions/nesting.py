@@ -1,141 +1,97 @@
-"""Where an HTML element ends.
+"""Patterns for where an HTML element ends.
 
-`locate` decides this as a browser does, by walking the tags with a stack of open elements. It takes
-any depth, and omitted, stray and mismatched end tags. Nearly all elements are shallow and properly
-closed, however, and for those one pattern finds the same end far faster. That pattern never
-guesses: where it could be wrong, it fails.
-"""
+Nearly all elements are *plain*: shallow, with blocks only where blocks belong, and closed by their
+own end tags but for the rows and cells of tables. Whatever lies in a plain element is plain too.
+The pattern for these never guesses: where it could be wrong, it fails.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Any other HTML has to go through `tag_walk.mark_ends` first. That opens each element's content with
+a numbered *mark* and ends it with another of the same number. A mark is an end tag of a name that
+no page can use, so it closes nothing and is no part of any text.
+"""
 
-from pagemill.functions.tags import COMMENT, NAME, SCRIPT, TAG_REST, TEXT, TOKEN, VOID, tag, up_to
+from pagemill.functions.tags import (
+    COMMENT,
+    NAME,
+    RAW_ELEMENT,
+    RAW_TEXT,
+    TAG_REST,
+    VOID,
+    tag,
+    up_to,
+    up_to_attribute,
+)
 
 # Kinds of HTML elements, as far as they decide what a tag closes.
 _CONTAINER = (
     "address|article|aside|blockquote|center|details|div|dl|fieldset|figure|footer|form|header|"
     "main|nav|ol|pre|section|ul"
 )
-_HEADING = "h[1-6]"
-_ROW_GROUP = "thead|tbody|tfoot"
+HEADING = "h1|h2|h3|h4|h5|h6"
+ROW_GROUP = "thead|tbody|tfoot"
+_CELL = "td|th|caption"
+_TABLE_PART = f"{_CELL}|tr|{ROW_GROUP}|colgroup"
 # Parts of tables and lists, which the next such part closes.
-_PART = f"td|th|tr|{_ROW_GROUP}|caption|colgroup|li|dd|dt"
-_BLOCK = f"{_CONTAINER}|{_HEADING}|{_PART}|table|p|hr"
-
-
-def _plain_content(levels: int = 6) -> str:
-    """Nothing inside a table can close anything outside it, so there only the tables are paired."""
-    table = tag("table")
-    inner_table = rf"<{table}{TAG_REST}{up_to(f'/?{table}')}</{table}"
-    rows = up_to(f"/?{table}", rf"(?>{tag('t[dh]')}{TAG_REST}[^<]*+(?:{inner_table})?+|{TOKEN})")
-    leaf = rf"{SCRIPT}|{COMMENT}|{tag(VOID)}{TAG_REST}|(?![A-Za-z])"
-    whole = rf"{table}{TAG_REST}{rows}</{table}|{leaf}"
-    fits = rf"(?:\k<container>|(?!{tag(_BLOCK)}))"
-    two_headings = rf"{tag(_HEADING)}{TAG_REST}{up_to('/?' + tag(_HEADING))}<[hH]"
-    closes_nothing = rf"(?!{tag(f'{_PART}|table|body|html')}|{two_headings})"
-    content = up_to("/", rf"{fits}(?>{whole})")
-    for level in range(levels):
-        name, same = f"(?<level{level}>{NAME})", tag(rf"\k<level{level}>")
-        element = rf"{closes_nothing}{name}{TAG_REST}{content}</{same}"
-        content = up_to("/", rf"{fits}(?>{whole}|{element})")
-    return rf"(?>\k<void>|(?>\k<table>{rows}|{content})(?=</{tag(r'\k<name>')}))"
-
-
-# The empty groups note the kind of element for `PLAIN_CONTENT`.
-START_TAG = (
-    rf"<(?>(?={tag(_CONTAINER)})(?<container>)|(?={tag('table')})(?<table>)"
-    rf"|(?={tag(VOID)})(?<void>)|)(?<name>{NAME}){TAG_REST}"
+_PART = f"{_TABLE_PART}|li|dd|dt"
+BLOCK = f"{_CONTAINER}|{HEADING}|{_PART}|table|p|hr"
+# After its `<`: a part of a table that the next part closes before it has any content.
+EMPTY_PART = "|".join(
+    f"{tag(part)}{TAG_REST}<(?!{tag(inner)}){tag(_TABLE_PART)}"
+    for part, inner in ((_CELL, "table"), ("tr", "td|th"), (ROW_GROUP, "tr|td|th"))
 )
-START_TAG_GROUPS = 4
-# After `START_TAG`: the content, if it is shallow and every element in it has its own end tag.
-PLAIN_CONTENT = _plain_content()
-
-
-def _through(names: str, barriers: str) -> str:
-    return rf"(?:(?!(?:{names}|{barriers}) )\S+ )*+(?:{names}) "
-
-
-def _inside(names: str) -> str:
-    return rf"(?:(?!(?:{names}) )\S+ )*+(?=\S)"
 
-
-# The open elements are spelled innermost first, each name followed by a blank. The first rule that
-# names a tag gives a pattern for those that the tag closes.
-_PARAGRAPH = _through("p", "table")
-_CLOSING_RULES = {
-    "/body|/html": ".*",
-    "td|th": _inside(f"tr|{_ROW_GROUP}|table"),
-    "/?tr": _inside(f"{_ROW_GROUP}|table"),
-    f"{_ROW_GROUP}|caption|colgroup": _inside("table"),
-    f"/{_HEADING}": _through(_HEADING, "table"),
-    f"/(?:{_BLOCK})": _through(r"\k<name>", "table"),
-    r"/\S+": _through(r"\k<name>", _BLOCK),
-    "table": f"{_through('table', 'td|th|caption')}|{_PARAGRAPH}",
-    "li": f"{_through('li', 'ul|ol|table')}|{_PARAGRAPH}",
-    "dd|dt": f"{_through('dd|dt', 'dl|table')}|{_PARAGRAPH}",
-    _HEADING: f"(?:{_PARAGRAPH})?(?:{_HEADING} )?",
-    _BLOCK: _PARAGRAPH,
-    r"\S*": "",
-}
-# A text, comment or void element is open under this name until the next token.
-_LEAF = "#"
-_CLOSED = r"(?s)\A(?=/?(?<name>\S*))(?>{})".format(
-    "|".join(f"(?:{names}) (?:{_LEAF} )?+(?:{closed})?" for names, closed in _CLOSING_RULES.items())
+MARK_START = "</mark\0"
+# An element *branches* if it, or any element in it, has several child nodes. Else it is a *chain*.
+CHAIN_MARK, BRANCH_MARK, END_MARK = "c", "b", "e"
+MARK = f"{MARK_START}[^>]*>"
+
+
+def marked_content(group: str, kinds: str = CHAIN_MARK + BRANCH_MARK) -> str:
+    """Pattern for content that opens with a mark of these kinds, whose number goes into `group`."""
+    rest = rf"[^<]*+(?:(?!{end_mark(group)})<[^<]*+)*+"
+    return rf"{MARK_START}[{kinds}](?<{group}>[0-9]++)>{rest}"
+
+
+def end_mark(group: str) -> str:
+    """Pattern for the end mark with the number in `group`."""
+    return rf"{MARK_START}{END_MARK}\k<{group}>>"
+
+
+def _opening(level: int) -> str:
+    """A start tag after its `<`. Two groups stay empty only if it may hold parts, and blocks."""
+    takes_parts = rf"(?=(?<parts{level}>(?={tag('table')})|.))"
+    takes_blocks = rf"(?=(?<blocks{level}>(?={tag(f'table|{_CONTAINER}')})|.))"
+    return rf"{takes_parts}{takes_blocks}(?<name{level}>{NAME}){TAG_REST}"
+
+
+def _plain_content(level: int, deepest: int) -> str:
+    """What may follow the `_opening` of this level, up to its end tag."""
+    closing = "</" + tag(rf"\k<name{level}>")
+    # Between the cells of a table there may be nothing but its other parts.
+    outside_cells = rf"(?=[^<]*+(?:</?{tag(_TABLE_PART)}|{closing}))"
+    # A part that can be selected by its class or id must be a closed cell without blocks.
+    no_blocks = up_to(f"/?{tag(BLOCK)}")
+    text_cell = rf"(?<cell{level}>{tag('td|th')}){TAG_REST}{no_blocks}</{tag(rf'\k<cell{level}>')}"
+    part = (
+        rf"\k<parts{level}>(?<=<)(?>(?!{up_to_attribute('class|id')})|(?={text_cell}))"
+        rf"(?>{tag(_CELL)}{TAG_REST}|/?{tag(_TABLE_PART)}{TAG_REST}{outside_cells})"
+    )
+    fits = rf"(?!/)(?>\k<blocks{level}>(?<=<)|(?!{tag(BLOCK)}))"
+    child = rf"{RAW_ELEMENT}(?:</[^>]*>)?+|{COMMENT}|{tag(VOID)}{TAG_REST}|(?![A-Za-z])"
+    if level < deepest:
+        named_table = rf"(?={tag('table')}){up_to_attribute('id')}"
+        is_ordinary = rf"(?!{tag(f'{_PART}|body|html')}|{named_table})"
+        content = _plain_content(level + 1, deepest)
+        child += rf"|{is_ordinary}{_opening(level + 1)}{content}</{TAG_REST}"
+    # Only the empty group of a table can be repeated without moving on.
+    start = rf"(?>(?!\k<parts{level}>(?<=>))|{outside_cells})"
+    return rf"{start}[^<]*+(?:<(?>{part}|{fits}(?>{child}))[^<]*+)*+(?={closing})"
+
+
+START_TAG = rf"<(?>(?={tag(VOID)})(?<void>)|(?={tag(RAW_TEXT)})(?<raw>)|){_opening(0)}"
+START_TAG_GROUPS = 5
+# After `START_TAG`: the content of an element that has no marks, if it is plain.
+PLAIN_CONTENT = (
+    rf"(?>\k<void>|\k<raw>.*?(?=</{tag(r'\k<name0>')}|\z)|{_plain_content(0, deepest=6)})"
 )
-_TOKEN = rf"(?s){TEXT}|<(?>{SCRIPT}|/?[A-Za-z]{TAG_REST}|{COMMENT}|[^<]*)"
-
-_NAME = rf"lower(regexp_extract(text, r'\A<(/?{NAME})', 1))"
-_OPENS = rf"""
-    CASE WHEN {_NAME} RLIKE r'\A(?:{VOID}|script|style|)\z' THEN '{_LEAF}'
-         WHEN text NOT LIKE '</%' THEN {_NAME}
-    END
-"""
-_NODE = "start: int, content: int, is_outermost: boolean"
-_START = f"""
-    CAST(struct(0, array(), array()) AS struct<
-        reached: int,
-        open: array<struct<name: string, is_wanted: boolean, node: struct<{_NODE}>>>,
-        found: array<struct<node: struct<{_NODE}>, stop: int>>
-    >)
-"""
-_NAMES = "concat_ws(' ', token.name, walk.open.name, '')"
-_N_CLOSED = f"regexp_count(regexp_extract({_NAMES}, r'{_CLOSED}', 0), ' ') - 1"
-_STILL_OPEN = "slice(walk.open, n_closed + 1, size(walk.open))"
-_OPENED = f"""
-    struct(token.opens AS name, token.is_wanted AS is_wanted, struct(
-        walk.reached AS start,
-        walk.reached + length(token.text) AS content,
-        NOT array_contains({_STILL_OPEN}.is_wanted, true) AS is_outermost
-    ) AS node)
-"""
-_STEP = f"""
-    (walk, token) -> transform(array({_N_CLOSED}), n_closed -> struct(
-        walk.reached + length(token.text) AS reached,
-        concat(IF(token.opens IS NULL, array(), array({_OPENED})), {_STILL_OPEN}) AS open,
-        concat(walk.found, transform(
-            filter(slice(walk.open, 1, n_closed), closed -> closed.is_wanted),
-            closed -> struct(closed.node AS node, walk.reached AS stop)
-        )) AS found
-    ))[0]
-"""
-
-
-def locate(html: Column, selector: str | None, nested: bool, with_start_tag: bool) -> Column:
-    """The markup of the selected elements in document order, each to the end of its content.
-
-    Without a selector, texts and comments are selected too. Without `nested`, one that lies inside
-    another is left out.
-    """
-    wanted = _quoted(rf"(?s)\A<(?:{selector})" if selector else "")
-    fields = f"text AS text, {_NAME} AS name, {_OPENS} AS opens, text RLIKE {wanted} AS is_wanted"
-    texts = f"array_append(regexp_extract_all(html, {_quoted(_TOKEN)}, 0), '</html>')"
-    found = f"aggregate(transform({texts}, text -> struct({fields})), {_START}, {_STEP}).found"
-    chosen = found if nested else f"filter({found}, item -> item.node.is_outermost)"
-    begin = "item.node.start" if with_start_tag else "item.node.content"
-    cut = f"item -> substr(html, {begin} + 1, item.stop - {begin})"
-    walk = F.expr(f"html -> transform(sort_array({chosen}), {cut})")
-    return F.get(F.call_function("transform", F.array(html), walk), 0)
-
-
-def _quoted(pattern: str) -> str:
-    return "r'{}'".format(pattern.replace("'", r"\x27"))
+# After `START_TAG`: the content of an element that is marked or plain.
+CONTENT = rf"(?>(?!\k<void>){marked_content('end')}|{PLAIN_CONTENT})"

@@ -1,4 +1,4 @@
-"""What a result page says about itself, as expressions over its `html` column.
+"""What a result page says about itself, as expressions over a column with its HTML.
 
 The expressions are large and always the same, so each is built once per process.
 """
@@ -26,32 +26,55 @@ _PAGE_PARAMETER = "pagina"
 
 
 @cache
-def state() -> Column:
-    """`failed` under the server's error banner, `broken` if missing or cut off, else `good`."""
+def is_whole(html: str) -> Column:
+    """Whether the page is not cut off."""
     # Searching back from the end is cheaper than stripping the whole page.
-    tail = F.substring_index("html", "</html>", -1)
-    is_whole = (F.octet_length(tail) < F.octet_length("html")) & is_blank(tail)
-    shows_banner = _may_show_banner() & (_banner() == _ERROR_BANNER)
-    return F.when(shows_banner, FAILED).when(is_whole, GOOD).otherwise(BROKEN)
+    tail = F.substring_index(html, "</html>", -1)
+    return (F.octet_length(tail) < F.octet_length(html)) & is_blank(tail)
 
 
 @cache
-def stated_total() -> Column:
-    """The number of pages that the paginator announces; 1 without a readable one."""
-    paginator = markup.text_of(markup.first_inner("html", tags.has_class(_PAGINATOR_CLASS)))
-    return F.coalesce(parse_integer(first_match(paginator, _PAGINATOR_TEXT, 1)), F.lit(1))
+def may_show_banner(html: str) -> Column:
+    """A cheap test that spares nearly all good pages the walk to the server's error banner.
+
+    It holds if some heading's text starts with the banner's first letter or with an entity.
+    """
+    padding = rf"(?:(?U:\s)|</(?!{tags.tag('h4')})[^>]*>|<(?!/){tags.TOKEN})*+"
+    heading = f"[hH]4{tags.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]"
+    return F.col(html).rlike(rf"(?s)\A{tags.up_to(heading, token='')}<")
+
+
+@cache
+def shows_banner(marked: str) -> Column:
+    """Whether the first heading two divs below the content element is the error banner."""
+    content = markup.all_inner(marked, tags.id_is(_CONTENT_ID), nested=False)
+    heading = F.get(markup.descend(content, ("div", "div", "h4")), 0)
+    return strip(markup.text_of(heading)) == _ERROR_BANNER
+
+
+@cache
+def paginator(html: str) -> Column:
+    """A list of one item: the inner HTML of the first paginator, or null."""
+    return F.array(markup.first_inner(html, tags.has_class(_PAGINATOR_CLASS)))
 
 
 @cache
-def cards() -> Column:
+def stated_total(paginator: str) -> Column:
+    """The number of pages that the `paginator` announces; 1 without a readable one."""
+    number = first_match(markup.text_of(F.get(paginator, 0)), _PAGINATOR_TEXT, 1)
+    return F.coalesce(parse_integer(number), F.lit(1))
+
+
+@cache
+def cards(html: str) -> Column:
     """The inner HTML of every bill card on the page, in document order."""
     card = tags.has_class(_CARD_CLASS)
 
     def with_nested(outermost: Column) -> Column:
-        may_nest = F.exists(outermost, lambda html: html.contains(_CARD_CLASS))
-        return F.when(may_nest, markup.all_inner("html", card)).otherwise(outermost)
+        may_nest = F.exists(outermost, lambda inner: inner.contains(_CARD_CLASS))
+        return F.when(may_nest, markup.all_inner(html, card)).otherwise(outermost)
 
-    return let(markup.all_inner("html", card, nested=False), with_nested)
+    return let(markup.all_inner(html, card, nested=False), with_nested)
 
 
 def page_url(page_no: Column | str, base: str = RESULTS_URL) -> Column:
@@ -64,19 +87,3 @@ def page_of_url(url: Column) -> Column:
     parameter = rf"\A[^?#]*\?(?:[^#]*?&)??{_PAGE_PARAMETER}(?:=|(?![^&#]))([^&#]*)"
     unnumbered = F.when(~url.rlike(parameter), 1)
     return F.coalesce(unnumbered, parse_integer(F.try_url_decode(first_match(url, parameter, 1))))
-
-
-def _banner() -> Column:
-    """The stripped text of the first heading two divs below the content element."""
-    content = markup.all_inner("html", tags.id_is(_CONTENT_ID), nested=False)
-    return strip(markup.text_of(F.get(markup.descend(content, ("div", "div", "h4")), 0)))
-
-
-def _may_show_banner() -> Column:
-    """A cheap test that spares nearly all good pages the walk to the banner.
-
-    It holds if some heading's text starts with the banner's first letter or with an entity.
-    """
-    padding = rf"(?:(?U:\s)|</(?!{tags.tag('h4')})[^>]*>|<(?!/){tags.TOKEN})*+"
-    heading = f"[hH]4{tags.TAG_REST}{padding}[{_ERROR_BANNER[0]}&]"
-    return F.col("html").rlike(rf"(?s)\A{tags.up_to(heading, token='')}<")

@@ -11,19 +11,23 @@ import re
 
 # HTML elements that have no content and no end tag.
 VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+# HTML elements whose content is text, even where it looks like markup.
+RAW_TEXT = "script|style|textarea|title"
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*"
 
 NAME = r"[A-Za-z][^\s/>]*+"
 TEXT = r"(?:[^<]+|<(?![A-Za-z/!?]))++"
-# A comment, and a whole script or style sheet, after the `<`.
+# After the `<`: a comment, and an element of `RAW_TEXT` up to its end tag or the end of the text.
 COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))|[!?][^>]*>"
-SCRIPT = r"(?i:s(?:cript[\s>].*?</script|tyle[\s>].*?</style))\s*>"
+RAW_ELEMENT = "(?i:{})".format(
+    "|".join(rf"{name}[\s/>].*?(?=</{name}[\s/>]|\z)" for name in RAW_TEXT.split("|"))
+)
 # The remainder of a tag, through its closing `>`.
 TAG_REST = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>"
 # What follows a `<` and may hide further `<` that start no tag.
-TOKEN = rf"(?>/|{SCRIPT}|[A-Za-z]{TAG_REST}|{COMMENT}|)"
+TOKEN = rf"(?>/|{RAW_ELEMENT}|[A-Za-z]{TAG_REST}|{COMMENT}|)"
 
 
 def tag(names: str) -> str:

@@ -82,8 +82,9 @@ def load_landing_folder(spark: SparkSession, landing_dir: str, results_dir: str)
     """
     files = read_landing_folder(spark, landing_dir)
     identified = F.isnotnull("fetch_id") & F.isnotnull("run_id") & F.isnotnull("page_no")
-    n_cards = F.when(is_in(GOOD), F.size(page.cards())).otherwise(0)
-    pages = classify(files.where(identified)).withColumn("n_cards", n_cards)
+    n_cards = F.when(is_in(GOOD), F.size("cards")).otherwise(0)
+    fetches = classify(files.where(identified), cards=page.cards)
+    pages = fetches.withColumn("n_cards", n_cards).drop("cards")
     table, _ = run_together(
         spark,
         lambda: write_report(pages, results_dir, "pages"),
@@ -96,8 +97,8 @@ def quarantine_cards(pages: DataFrame, results_dir: str) -> DataFrame:
     """Set aside the cards that lack a key, type or title, with their `defects` and raw HTML."""
     key_defect = (
         F.when(F.isnotnull("expediente"), None)
-        .when(F.isnull(card.metadata_spans()), "no_metadata")
-        .when(F.size(card.metadata_spans()) < 2, "no_key_span")
+        .when(F.isnull(card.metadata()), "no_metadata")
+        .when(F.isnull(card.key_text()), "no_key_span")
         .otherwise("bad_key")
     )
     defects = F.array(

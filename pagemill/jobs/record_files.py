@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions import card
 from pagemill.functions.keys import file_name_of_key, key_year
 from pagemill.operators.cards import keyed_cards, tag_cards
 from pagemill.operators.records import parse_records, summarise_records
@@ -86,7 +87,7 @@ def file_new_bills(pages: DataFrame, files: DataFrame, results_dir: str) -> Data
     A file holds the bill's first card and the keywords that found it. The files are written, and
     returned, as rows of the `record_files` table.
     """
-    found = tag_cards(keyed_cards(pages), ["expediente"], keep=["card_html"])
+    found = tag_cards(keyed_cards(pages), ["expediente"], keep=[card.MARKUP])
     unfiled = found.join(filed_keys(files), "expediente", "left_anti")
     records = parse_records(unfiled.withColumn("keywords", F.array_remove("keywords", "")))
     new_files = records.select(

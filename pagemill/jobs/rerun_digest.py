@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions import card
 from pagemill.functions.text import or_empty
 from pagemill.operators.cards import CARD_ORDER, keyed_cards
 from pagemill.operators.fetches import (
@@ -34,7 +35,7 @@ def digest_reruns(runs: DataFrame, pages: DataFrame, results_dir: str) -> DataFr
     series = materialize(in_series.previous(runs, F.col("run_id"), "previous_run_id"))
     firsts = first_per(keyed_cards(pages), ["run_id", "expediente"], CARD_ORDER)
     version = F.unhex(F.sha2("card_html", 256)).alias("version")
-    cards = materialize(firsts.select("run_id", "expediente", version, "card_html"))
+    cards = materialize(firsts.select("run_id", "expediente", version, card.MARKUP))
 
     successors = series.selectExpr("previous_run_id AS run_id", "run_id AS next_run_id")
     now = cards.selectExpr("run_id", "expediente", "version AS now")

@@ -105,7 +105,7 @@ def refresh_bills(pages: DataFrame, store: BillStore) -> DataFrame:
     cards = (
         latest_cards(keyed_cards(pages))
         .withColumn("keywords", clean_items(F.array("keyword")))
-        .select("expediente", "keywords", *CARD_ORDER, "card_html", F.inline(F.array(shown)))
+        .select("expediente", "keywords", *CARD_ORDER, card.MARKUP, F.inline(F.array(shown)))
     )
     latest = materialize(cards.withColumn("on_card", _fields()).drop("tipo", "titulo", "meta"))
     bills = store.read("bills")

@@ -1,6 +1,6 @@
 """Cutting result pages into bill cards, and collapsing the many sightings of a bill into one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import card, page
 from pagemill.functions.binding import once
+from pagemill.functions.tag_walk import as_written
 from pagemill.operators.fetches import FETCH_ORDER, PAGE, classify, is_in
 from pagemill.operators.joins import broadcast_if_few
 from pagemill.operators.ranking import first_per, last_per
@@ -19,11 +20,19 @@ CARD_ORDER = [*FETCH_ORDER, "card_pos"]
 
 
 def cut_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of each good landed row: `card_pos`, `card_html` and `expediente`.
+    """One row per card of each good landed row, with `card_pos` and `expediente`.
 
-    Nothing is shuffled, so the cards of a copied fetch come twice; see `distinct_cards`.
+    `card_html` is the card's inner HTML as it landed, and `card.MARKUP` is what its fields are read
+    from. Nothing is shuffled, so the cards of a copied fetch come twice; see `distinct_cards`.
     """
-    return _cut(classify(pages).where(is_in(page.GOOD)), F.posexplode(page.cards()))
+    return _explode(classify(pages, cards=page.cards), F.posexplode).drop("state")
+
+
+def fetches_and_cards(pages: DataFrame) -> DataFrame:
+    """`cut_cards` with the `state` and `stated_total`. A fetch without cards has one row too."""
+    fetches = classify(pages, cards=page.cards, paginator=page.paginator)
+    total = F.when(is_in(page.GOOD), page.stated_total("paginator"))
+    return _explode(fetches.withColumn("stated_total", total).drop("paginator"), F.posexplode_outer)
 
 
 def keyed_cards(pages: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def add_card_html(cards: DataFrame, pages: DataFrame) -> DataFrame:
     wanted, seen = measure(cards, n=F.count("*"))
     places = broadcast_if_few(wanted.select(CARD), seen["n"])
     holding = pages.join(places, "fetch_id", "left_semi")
-    cut = holding.select("fetch_id", F.posexplode(page.cards()).alias("card_pos", "card_html"))
+    cut = cut_cards(holding).select(*CARD, card.MARKUP)
     return cut.join(places, CARD, "left_semi").dropDuplicates(CARD).join(wanted, CARD)
 
 
@@ -86,12 +95,11 @@ class Findings(NamedTuple):
 
 def sift_pages(pages: DataFrame) -> Findings:
     """Read the pages once and keep only what a harvest needs from them."""
-    fetches = classify(pages).where(~is_in(page.BROKEN))
     # A failed fetch travels as one card without HTML, so that it needs no scan of its own.
-    cards = F.when(is_in(page.GOOD), page.cards()).otherwise(F.array(F.lit(None)))
+    fetches = classify(pages, cards=page.cards).where(is_in(page.FAILED) | (F.size("cards") > 0))
     unkeyed = F.when(F.isnull("expediente"), F.struct(*CARD))
-    rows = _cut(fetches, F.posexplode(cards)).withColumn("unkeyed", unkeyed)
-    tagged = tag_cards(rows, ["expediente", "unkeyed"], keep=[*PAGE, "card_html"])
+    rows = _explode(fetches, F.posexplode_outer).withColumn("unkeyed", unkeyed)
+    tagged = tag_cards(rows, ["expediente", "unkeyed"], keep=[*PAGE, "card_html", card.MARKUP])
     found = materialize(tagged.drop("unkeyed", "n_cards"))
     others = found.where(F.isnull("expediente"))
     return Findings(
@@ -101,7 +109,7 @@ def sift_pages(pages: DataFrame) -> Findings:
     )
 
 
-def _cut(fetches: DataFrame, exploded: Column) -> DataFrame:
-    kept = [name for name in fetches.columns if name not in ("html", "state")]
-    cards = fetches.select(*kept, exploded.alias("card_pos", "card_html"))
-    return cards.withColumn("expediente", once(card.key()))
+def _explode(fetches: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
+    cards = fetches.select("*", explode("cards").alias("card_pos", card.MARKUP))
+    keyed = cards.drop("html", "cards").withColumn("expediente", once(card.key()))
+    return keyed.withColumn("card_html", as_written(card.MARKUP))

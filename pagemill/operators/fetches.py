@@ -5,12 +5,17 @@ keyword, where `''` is the empty search that lists every bill. A *page* is a sea
 number; it may have been fetched any number of times.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions import page
-from pagemill.functions.binding import once
+from pagemill.functions import markup, page
+from pagemill.functions.binding import all_once, once
 from pagemill.functions.page import BROKEN, FAILED, GOOD
+from pagemill.functions.tag_walk import mark_ends
 from pagemill.functions.text import strip
 from pagemill.operators.joins import MAX_BROADCAST_ROWS
 from pagemill.workspace import measure
@@ -54,15 +59,35 @@ def without_copies(pages: DataFrame) -> DataFrame:
     return pages.join(F.broadcast(copied), "fetch_id", "left_anti").unionByName(repeated)
 
 
-def classify(pages: DataFrame) -> DataFrame:
-    """Strip the keyword and add the fetch's `state`."""
-    return strip_keyword(pages).withColumn("state", once(page.state()))
+def classify(pages: DataFrame, **parts: Callable[[str], Column]) -> DataFrame:
+    """Strip the keyword, and add the fetch's `state` and the named parts of a good page.
+
+    A fetch is `failed` under the server's error banner, `broken` if its page is missing or cut off,
+    and else `good`. A part is a list of inner HTML, such as `page.cards`. Patterns cut it from the
+    page as it landed. Only a page that they refuse, or that may show the banner, goes to the walk.
+    """
+    plain = {name: markup.unless_refused("html", part("html")) for name, part in parts.items()}
+    is_refused = F.col("_is_whole") & reduce(or_, map(F.isnull, parts), F.lit(False))
+    doubtful = F.when(is_refused | page.may_show_banner("html"), F.col("html"))
+    state = F.when(page.shows_banner("_marked"), FAILED).when(F.col("_is_whole"), GOOD)
+    fetches = (
+        strip_keyword(pages)
+        .select("*", all_once(_is_whole=page.is_whole("html"), **plain))
+        .withColumn("_doubtful", once(doubtful))
+        .withColumn("_marked", mark_ends("_doubtful"))
+        .withColumn("state", once(state.otherwise(BROKEN)))
+    )
+    for name, part in parts.items():
+        either = F.when(is_in(GOOD), F.coalesce(name, part("_marked")))
+        fetches = fetches.withColumn(name, once(either))
+    return fetches.drop("_is_whole", "_doubtful", "_marked")
 
 
 def landed_outcomes(pages: DataFrame) -> DataFrame:
     """Each landed row without its HTML: identity, `state` and, if good, `stated_total`."""
-    total = F.when(is_in(GOOD), page.stated_total())
-    return classify(pages).select(*PAGE, *FETCH_ORDER, "url", "state", total.alias("stated_total"))
+    fetches = classify(pages, paginator=page.paginator)
+    total = F.when(is_in(GOOD), page.stated_total("paginator"))
+    return fetches.select(*PAGE, *FETCH_ORDER, "url", "state", total.alias("stated_total"))
 
 
 def landed_states(pages: DataFrame) -> DataFrame:

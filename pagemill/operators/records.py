@@ -11,7 +11,7 @@ from pagemill.schemas import OTHER_CELLS
 
 
 def parse_records(cards: DataFrame) -> DataFrame:
-    """Replace `card_html` by the fields of `schemas.RECORD`.
+    """Replace each card's HTML by the fields of `schemas.RECORD`.
 
     This is the costly step, so it belongs after the cards have been narrowed to one per new bill.
     """
@@ -29,7 +29,7 @@ def parse_records(cards: DataFrame) -> DataFrame:
     rows = F.transform(card.read_grids("_tables"), card.by_header)
     shown = cards.withColumn("_tables", once(card.all_table_html()))
     with_tables = shown.withColumn("_tables", once(rows))
-    return with_tables.withColumns(fields).drop("card_html", "_tables")
+    return with_tables.withColumns(fields).drop("card_html", card.MARKUP, "_tables")
 
 
 def summarise_records(records: DataFrame) -> DataFrame:

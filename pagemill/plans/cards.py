@@ -149,7 +149,7 @@ def track_referrals(pages: DataFrame) -> DataFrame:
 def read_all_tables(pages: DataFrame) -> DataFrame:
     """Every table on each bill's first card as cells with their headers, irregular ones too."""
     cards = first_cards(keyed_cards(pages))
-    outer_tables = markup.outermost("card_html", tags.tag("table"))
+    outer_tables = markup.outermost(card.MARKUP, tags.tag("table"))
     tables = cards.select("expediente", F.posexplode(outer_tables).alias("table_no", "html"))
     grid = html_tables.read_table(markup.without_start_tag("html"))
     grids = tables.select(

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card, page
-from pagemill.functions.binding import once
 from pagemill.functions.page import FAILED, GOOD
 from pagemill.functions.text import strip
 from pagemill.functions.times import seconds_between
+from pagemill.operators.cards import CARD_ORDER, fetches_and_cards
 from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
     SEARCH,
-    classify,
     fetch_states,
     first_read,
     is_in,
@@ -55,15 +53,8 @@ def plan_searches(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataF
 
 def report_searches(pages: DataFrame) -> DataFrame:
     """Per search: its number of pages, how many were read or failed, and its cards and bills."""
-    good = is_in(GOOD)
-    total = once(F.when(good, page.stated_total())).alias("stated_total")
-    fetches = classify(pages).select(*PAGE, *FETCH_ORDER, "state", total, "html")
-    cards = fetches.select(
-        "*", F.posexplode_outer(F.when(good, page.cards())).alias("card_pos", "card_html")
-    )
-    rows = materialize(
-        cards.withColumn("expediente", card.key()).drop("html", "card_html").distinct()
-    )
+    narrow = [*PAGE, *CARD_ORDER, "state", "stated_total", "expediente"]
+    rows = materialize(fetches_and_cards(pages).select(narrow).distinct())
     yields = rows.groupBy(SEARCH).agg(
         F.count("card_pos").alias("n_cards"), F.count_distinct("expediente").alias("n_keys")
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card, page
+from pagemill.functions import card
 from pagemill.functions.binding import once
 from pagemill.functions.card import CHILD_TABLES
 from pagemill.functions.text import or_empty
 from pagemill.functions.times import month_of
-from pagemill.operators.cards import cut_cards, distinct_cards, keyed_cards
+from pagemill.operators.cards import cut_cards, distinct_cards, fetches_and_cards
 from pagemill.operators.fetches import SEARCH
 from pagemill.sources.tables import read_pages
 from pagemill.workspace import materialize
@@ -21,9 +21,9 @@ def find_moved_listings(pages: DataFrame) -> DataFrame:
 
     The least and greatest stated total show whether the listing also grew or shrank.
     """
-    with_totals = pages.withColumn("stated_total", once(page.stated_total()))
     return (
-        keyed_cards(with_totals)
+        fetches_and_cards(pages)
+        .where(F.isnotnull("expediente"))
         .groupBy(*SEARCH, "expediente")
         .agg(
             F.sort_array(F.collect_set("page_no")).alias("pages"),

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be 100 KB, so the default of 4,096 rows makes needlessly large column batches.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # For the same reason: rows wait in memory while Python works on a batch of theirs.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     # Lists and sketches per group are small here; do not give up hashing after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Noting the Python call site of every column makes large expressions slow to build.

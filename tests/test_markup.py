@@ -1,11 +1,13 @@
 """The HTML expressions against a real document tree, on randomly made-up markup."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagemill.functions import html_tables, markup, tags
+from pagemill.functions.tag_walk import as_written, mark_ends
 from pagemill.operators.cards import cut_cards
 from pagemill.operators.records import parse_records
 from tests.support import dom
@@ -65,19 +67,27 @@ def random_table(rng):
     )
 
 
+def both_ways(fragments):
+    """Every fragment `ready` with marks, and as it is too if the pattern takes it for plain."""
+    boxed = fragments.withColumn("box", F.format_string("<section>%s</section>", "html"))
+    inner = markup.unless_refused("box", markup.all_inner("box", tags.tag("section")))
+    plain = boxed.where(F.isnotnull(inner)).select("html", F.col("html").alias("ready"))
+    return plain.union(fragments.select("html", mark_ends("html")))
+
+
 @pytest.fixture(scope="module")
 def selections(spark):
     rng = random.Random(1)
-    fragments = spark.createDataFrame(
-        [(random_markup(rng, 5),) for _ in range(2000)], "html string"
-    )
-    rows = fragments.select(
+    made = [(make(rng, 5),) for make in (random_markup, faulty_markup) for _ in range(2000)]
+    fragments = spark.createDataFrame(made, "html string")
+    rows = both_ways(fragments).select(
         "html",
-        markup.all_inner("html", tags.has_class("x")).alias("of_class"),
-        markup.first_inner("html", tags.tag("span")).alias("first_span"),
-        F.transform(markup.child_nodes("html"), markup.sole_text).alias("child_texts"),
-        markup.sole_text("html").alias("sole_text"),
-        markup.text_of("html").alias("text"),
+        F.transform(markup.all_inner("ready", tags.has_class("x")), as_written).alias("of_class"),
+        as_written(markup.first_inner("ready", tags.tag("span"))).alias("first_span"),
+        F.transform(markup.child_nodes("ready"), markup.sole_text).alias("child_texts"),
+        markup.sole_text("ready").alias("sole_text"),
+        markup.text_of("ready").alias("text"),
+        markup.labelled_values("ready", tags.tag("span")).alias("labelled"),
     )
     return [(row, dom.parse(row.html)) for row in rows.collect()]
 
@@ -100,14 +110,21 @@ def test_reads_texts(selections):
         assert row.child_texts == [dom.sole_text(child) for child in root.children]
 
 
+def test_reads_labelled_values(selections):
+    for row, root in selections:
+        spans = (e.children for e in root.descendants() if e.tag == "span" and len(e.children) > 1)
+        pairs = (list(map(dom.sole_text, s[:2])) for s in spans if not isinstance(s[0], str))
+        assert [pair for pair in row.labelled if pair[0]] == [pair for pair in pairs if pair[0]]
+
+
 def test_elements_end_where_a_browser_ends_them(spark):
     rng = random.Random(3)
     fragments = [(faulty_markup(rng, rng.randint(2, 9)),) for _ in range(1500)]
-    selected = spark.createDataFrame(fragments, "html string").select(
+    selected = both_ways(spark.createDataFrame(fragments, "html string")).select(
         "html",
-        markup.all_inner("html", tags.has_class("x")),
-        markup.first_inner("html", tags.tag("h4")),
-        markup.all_inner("html", tags.tag("div"), nested=False),
+        F.transform(markup.all_inner("ready", tags.has_class("x")), as_written),
+        as_written(markup.first_inner("ready", tags.tag("h4"))),
+        F.transform(markup.all_inner("ready", tags.tag("div"), nested=False), as_written),
     )
     for html, of_class, heading, outer_divs in selected.collect():
         elements = list(dom.parse(html).descendants())
@@ -124,6 +141,8 @@ def test_a_deep_or_badly_closed_card_keeps_to_itself(make_table):
         {"heading": f"{'<div>' * 33}<h4>LEY</h4>{'</div>' * 33}", "body": sound},
         {"heading": f"{'<div>' * 1000}<h4>LEY</h4>{'</div>' * 1000}", "body": sound},
         {"heading": "<h4>LEY</h3>", "body": sound},
+        {"heading": "<textarea></div></textarea><h4>LEY</h4>", "body": sound},
+        {"heading": "<textarea><h4></div></textarea><b><h4>LEY</h4>", "body": sound},
         {"heading": "<h4>L</b>EY</h4>", "body": sound + "<span>"},
         {"heading": "<h4>LEY</h4>", "body": table("dp-firmantes", signers.format("<div>"))},
         {"heading": "<h4>LEY</h4>", "body": table("dp-firmantes", signers.format("</div>"))},
@@ -141,6 +160,40 @@ def test_a_deep_or_badly_closed_card_keeps_to_itself(make_table):
     )
 
 
+@pytest.mark.parametrize(
+    "fault",
+    [
+        {"body": "<b>" * 33_000},
+        {"labels": "<b><i></u>" * 10_000},
+        {"labels": "<span>" * 16_000},
+        {"labels": "<span><b>Expediente</b>1-D-2024" * 3_000},
+        {"labels": "<span>" * 7_000 + "</span>x" * 7_000},
+        {"body": "".join(f"<t{number}>" for number in range(14_000))},
+        {"body": "<li><ul>" * 12_000},
+    ],
+)
+def test_a_page_full_of_unclosed_tags_takes_under_a_second(make_table, fault):
+    def read(html):
+        cards = cut_cards(make_table("result_pages", [fetch(1, html)]).coalesce(1))
+        fields = ["expediente", "tipo", "titulo", "meta"]
+        records = parse_records(cards.withColumn("raw", F.col("card_html"))).select("raw", *fields)
+        records.collect()
+        started = time.perf_counter()
+        return records.collect(), time.perf_counter() - started
+
+    faulty, following = card("1-D-2024", **fault), card("2-D-2024")
+    sound, usual_seconds = read(page(card("1-D-2024"), following))
+    records, seconds = read(page(faulty, following))
+    assert [record[1:] for record in records] == [record[1:] for record in sound]
+    assert f'<div class="detalle-proyecto">{records[0].raw}</div>' == faulty
+    assert seconds - usual_seconds < 1
+
+
+def test_a_text_area_is_text(spark):
+    fragments = spark.createDataFrame([("<textarea><b>&lt;</div></textarea>!",)], "html string")
+    assert_same_rows(both_ways(fragments).select(markup.text_of("ready")), [("<b><</div>!",)] * 2)
+
+
 def test_lays_out_tables(spark):
     rng = random.Random(2)
     tables = spark.createDataFrame([(random_table(rng),) for _ in range(1500)], "html string")

@@ -3,16 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagemill.catalog import QUERIES
+from pagemill.functions.page import cards as page_cards
 from pagemill.jobs.full_harvest import harvest_all, unseen_cards
 from pagemill.jobs.store_updates import keyword_hits
+from pagemill.operators import fetches
 from pagemill.operators.cards import first_cards, keyed_cards
 from pagemill.operators.fetches import fetch_states, keyword_searches
 from pagemill.plans.cards import list_cards
 from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_table
-from tests.support.markup import card, fetch, page
+from tests.support.markup import ERROR_PAGE, card, fetch, page
+from tests.support.rows import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +37,19 @@ def columns_read(rows):
     return ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan_text(rows)))
 
 
-def test_cutting_cards_needs_no_shuffle_and_no_python(pages):
-    row_by_row = {"FileScan", "ColumnarToRow", "Filter", "Generate", "Project"}
-    assert set(operators(keyed_cards(pages))) == row_by_row
+def test_cutting_cards_needs_no_shuffle_and_one_step_in_python(pages):
+    in_the_jvm = {"FileScan", "ColumnarToRow", "Filter", "Generate", "Project"}
+    assert [n for n in operators(keyed_cards(pages)) if n not in in_the_jvm] == ["ArrowEvalPython"]
+
+
+def test_only_error_pages_and_faulty_pages_reach_python(spark, samples, make_table, monkeypatch):
+    sample = read_table(spark, f"{samples}/sf0.01", "result_pages")
+    landed = sample.union(make_table("result_pages", [fetch(-1, page(card("1/2020", "<b>")))]))
+    failed = fetch_states(landed).where("state = 'failed'").select("fetch_id").collect()
+    # A stand-in for the walk makes an error page of whatever it is given.
+    monkeypatch.setattr(fetches, "mark_ends", lambda html: F.when(F.isnotnull(html), ERROR_PAGE))
+    walked = fetches.classify(landed, cards=page_cards).where("state = 'failed'")
+    assert_same_rows(walked.select("fetch_id").distinct(), [(-1,), *failed])
 
 
 def test_filters_do_not_repeat_the_extraction(pages):
