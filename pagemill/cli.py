@@ -3,7 +3,6 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +24,8 @@ from pagemill.jobs import (
 from pagemill.session import build_session
 from pagemill.sinks.bill_store import BillStore
 from pagemill.sinks.document_table import record_store
-from pagemill.sinks.reports import new_run_folder, write_report
+from pagemill.sinks.reports import publish_report
+from pagemill.sinks.results import current_tables
 from pagemill.sources.record_files import scan_record_folder
 from pagemill.sources.sheets import read_sheets_csv
 from pagemill.sources.tables import (
@@ -41,7 +41,7 @@ from pagemill.streaming.base import PageStreamJob
 
 _HELP = {
     "data": "data folder that holds <table>.parquet",
-    "results": "folder for the job's exports, logs and rejects",
+    "results": "folder for the job's exports, logs and rejects, which each run replaces",
     "records": "folder of the JSON record store",
     "store": "folder for the updates of the bill store, which starts as that of the data folder",
     "source": "file or folder to read",
@@ -67,18 +67,6 @@ def command(function: Callable) -> Callable:
     return function
 
 
-def numbered_runs(function: Callable) -> Callable:
-    """Give each run of a command a new folder below `results`, so that earlier results stay."""
-
-    @wraps(function)
-    def run(spark: SparkSession, results: str, **options: str | None) -> None:
-        folder = new_run_folder(spark, results)
-        function(spark, results=folder, **options)
-        print(f"The results are in {folder}")
-
-    return run
-
-
 @command
 def query(
     spark: SparkSession, name: str, data: str, store: str | None = None, output: str | None = None
@@ -91,6 +79,13 @@ def query(
         result.show(truncate=60)
 
 
+@command
+def show_results(spark: SparkSession, results: str) -> None:
+    """List the current tables of a results folder, each with its path."""
+    for name, path in sorted(current_tables(spark, results)):
+        print(name, path, sep="\t")
+
+
 @command
 def load_sheets(spark: SparkSession, source: str, data: str) -> None:
     """Create the table search_params from parameter sheets saved as CSV."""
@@ -104,7 +99,6 @@ def load_record_folder(spark: SparkSession, source: str, data: str) -> None:
 
 
 @command
-@numbered_runs
 def load_landing_folder(spark: SparkSession, source: str, results: str) -> None:
     """Load result pages that a fetcher saved as HTML files into a table."""
     page_loading.load_landing_folder(spark, source, results)
@@ -118,35 +112,30 @@ def ingest_pages(spark: SparkSession, data: str, results: str) -> None:
 
 
 @command
-@numbered_runs
 def quarantine_cards(spark: SparkSession, data: str, results: str) -> None:
     """Set aside the cards that lack a key, type or title."""
     page_loading.quarantine_cards(read_pages(spark, data), results)
 
 
 @command
-@numbered_runs
 def log_failures(spark: SparkSession, data: str, results: str) -> None:
     """Write each run's log of the pages that came back as server errors."""
     fetch_followup.log_failures(read_pages(spark, data), results)
 
 
 @command
-@numbered_runs
 def plan_refetch(spark: SparkSession, data: str, results: str) -> None:
     """List the pages that the harvests still lack."""
     fetch_followup.plan_refetch(*_harvest_inputs(spark, data), results)
 
 
 @command
-@numbered_runs
 def harvest_keywords(spark: SparkSession, data: str, records: str, results: str) -> None:
     """Store and export every bill that the sheets' keywords found."""
     keyword_harvest.harvest_keywords(*_harvest_inputs(spark, data), records, results)
 
 
 @command
-@numbered_runs
 def harvest_into_store(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Merge the bills that the sheets' keywords found into the bill store, and export them."""
     bills = BillStore(spark, store, data)
@@ -154,7 +143,6 @@ def harvest_into_store(spark: SparkSession, data: str, store: str, results: str)
 
 
 @command
-@numbered_runs
 def harvest_all(spark: SparkSession, data: str, records: str, results: str) -> None:
     """Store every bill of the empty search that has no document or record file yet."""
     files = read_optional_table(spark, data, "record_files")
@@ -162,7 +150,6 @@ def harvest_all(spark: SparkSession, data: str, records: str, results: str) -> N
 
 
 @command
-@numbered_runs
 def harvest_all_into_store(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Insert every unknown bill of the empty search into the bill store."""
     bills = BillStore(spark, store, data)
@@ -170,7 +157,6 @@ def harvest_all_into_store(spark: SparkSession, data: str, store: str, results:
 
 
 @command
-@numbered_runs
 def reharvest_documents(spark: SparkSession, data: str, records: str, results: str) -> None:
     """Take the record files into the JSON record store, and harvest the keywords on top of them."""
     files, documents = read_record_files(spark, data), record_store(spark, records)
@@ -184,7 +170,6 @@ def import_records(spark: SparkSession, records: str, data: str, store: str) ->
 
 
 @command
-@numbered_runs
 def consolidate_files(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Merge the record files into the bill store."""
     bills = BillStore(spark, store, data)
@@ -192,7 +177,6 @@ def consolidate_files(spark: SparkSession, data: str, store: str, results: str)
 
 
 @command
-@numbered_runs
 def repair_store(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Drop doubled child rows, set orphans aside, and restore lost rows from cards and files."""
     pages, files = read_pages(spark, data), read_optional_table(spark, data, "record_files")
@@ -206,15 +190,13 @@ def compact_store(spark: SparkSession, data: str, store: str) -> None:
 
 
 @command
-@numbered_runs
 def search(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Answer every saved sheet from the bill store."""
     params, bills = read_table(spark, data, "search_params"), BillStore(spark, store, data)
-    write_report(shared_harvest.search_store(params, bills), results, "hits")
+    publish_report(shared_harvest.search_store(params, bills), results, "hits")
 
 
 @command
-@numbered_runs
 def digest_reruns(spark: SparkSession, data: str, results: str) -> None:
     """Report the bills that are new, gone or altered since each sheet last ran."""
     runs = read_table(spark, data, "harvest_runs")
@@ -247,7 +229,6 @@ def merge_steps(spark: SparkSession, data: str, store: str) -> None:
 
 
 @command
-@numbered_runs
 def export_store(spark: SparkSession, data: str, results: str, store: str | None = None) -> None:
     """Export the bill store as one CSV sheet."""
     bills = BillStore(spark, store or data, data)
@@ -255,7 +236,6 @@ def export_store(spark: SparkSession, data: str, results: str, store: str | None
 
 
 @command
-@numbered_runs
 def export_bills(spark: SparkSession, data: str, results: str, store: str | None = None) -> None:
     """Export every stored bill as one JSON document."""
     bills = BillStore(spark, store or data, data)
@@ -263,14 +243,12 @@ def export_bills(spark: SparkSession, data: str, results: str, store: str | None
 
 
 @command
-@numbered_runs
 def import_files(spark: SparkSession, data: str, results: str) -> None:
     """Read the record files into a table of cells."""
     record_files.import_cells(read_record_files(spark, data), results)
 
 
 @command
-@numbered_runs
 def export_files(spark: SparkSession, data: str, results: str) -> None:
     """Unite the record files in one CSV sheet."""
     record_files.export_documents(read_record_files(spark, data), results)
@@ -283,7 +261,6 @@ def adopt_files(spark: SparkSession, data: str, records: str) -> None:
 
 
 @command
-@numbered_runs
 def file_new_bills(spark: SparkSession, data: str, results: str) -> None:
     """Write column-major record files for the bills that lack one."""
     files = read_optional_table(spark, data, "record_files")

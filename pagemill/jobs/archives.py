@@ -8,39 +8,51 @@ from pagemill.jobs.full_harvest import unsearched_records
 from pagemill.operators.cards import first_cards, keyed_cards
 from pagemill.operators.fetches import empty_searches
 from pagemill.operators.reshape import record_file_body, union_all
+from pagemill.schemas import TABLES
 from pagemill.sinks.document_table import DocumentTable, yearly_archives
 from pagemill.sinks.reports import write_rejects
+from pagemill.sinks.results import current, publishing
 from pagemill.sources.record_files import name_files, newest_files
-from pagemill.sources.tables import read_pages, read_table
-from pagemill.workspace import materialize, own_folder, run_together, scratch_folder
+from pagemill.sources.tables import no_rows, read_pages, read_table
+from pagemill.workspace import materialize, run_together, scratch_folder
+
+_ARCHIVES = "archives"
 
 
 def pack_files(files: DataFrame, results_dir: str) -> DocumentTable:
-    """Start the archives with these files, each under the year that ends its name.
+    """Replace the archives by ones of these files, each under the year that ends its name.
 
     Of several files with one name the newest is packed. Bodies go in unchecked. Files whose name
-    gives no year are listed as rejects. It is an error if an earlier run left archives there.
+    gives no year are listed as rejects. Readers keep the earlier archives until all are written.
     """
     spark = files.sparkSession
     named = name_files(files).withColumn("anio", year_of_file_name("file_name"))
     members = newest_files(named.dropna(subset="anio"), "file_name").fillna("", "body")
     yearless = named.where(F.isnull("anio")).select("file_path", "modified_at")
-    archives = yearly_archives(spark, own_folder(spark, f"{results_dir}/archives"))
-    run_together(
-        spark,
-        lambda: archives.write(members, mode="overwrite"),
-        lambda: write_rejects(yearless, results_dir),
-    )
+    with publishing(spark, results_dir) as run_dir:
+        archives = yearly_archives(spark, f"{run_dir}/{_ARCHIVES}")
+        run_together(
+            spark, lambda: archives.write(members), lambda: write_rejects(yearless, run_dir)
+        )
     return archives
 
 
+def current_archives(spark: SparkSession, results_dir: str) -> DocumentTable:
+    """The archives that were packed last, with all that has been added to them."""
+    return yearly_archives(spark, current(spark, results_dir, _ARCHIVES))
+
+
 def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     """Add a record file for each bill of the empty search that the archives lack.
 
     New members go into new parts of their year's folder; no existing part is rewritten. Returns,
     per year, the members before, added and after, and whether the year was `touched`.
     """
-    archives = yearly_archives(pages.sparkSession, f"{results_dir}/archives")
+    spark = pages.sparkSession
+    try:
+        archives = current_archives(spark, results_dir)
+    except FileNotFoundError:
+        archives = pack_files(no_rows(spark, TABLES["record_files"]), results_dir)
     before = archives.keys()
     cards = first_cards(keyed_cards(empty_searches(pages))).where(F.isnotnull(key_year()))
     named = cards.withColumn("file_name", file_name_of_key())

@@ -18,7 +18,8 @@ from pagemill.operators.fetches import (
 )
 from pagemill.operators.reshape import union_all
 from pagemill.sinks.failure_log import read_log_by_run, write_log_by_run
-from pagemill.sinks.reports import write_report
+from pagemill.sinks.reports import publish_report
+from pagemill.sinks.results import publishing
 from pagemill.sources.sheets import sheet_keywords
 from pagemill.sources.tables import read_pages, read_table, read_tables
 from pagemill.workspace import materialize, scratch_folder
@@ -28,7 +29,8 @@ _PAGES_PER_BLOCK = 10_000
 
 def log_failures(pages: DataFrame, results_dir: str) -> None:
     """Replace each run's log with the pages that came back as server errors, retried or not."""
-    write_log_by_run(classify(pages).where(is_in(FAILED)), results_dir)
+    with publishing(pages.sparkSession, results_dir) as run_dir:
+        write_log_by_run(classify(pages).where(is_in(FAILED)), run_dir)
 
 
 def plan_refetch(
@@ -62,7 +64,7 @@ def plan_refetch(
         .fillna({"n_attempts": 0, "reason": "missing"})
         .select(*PAGE, "total", "n_attempts", "reason", page_url("page_no", base_url).alias("url"))
     )
-    return write_report(lacking, results_dir, "refetch")
+    return publish_report(lacking, results_dir, "refetch")
 
 
 def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:

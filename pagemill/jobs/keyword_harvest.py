@@ -1,6 +1,6 @@
 """The keyword harvest: from parameter sheets and landed pages to stored and exported bills.
 
-Every form leaves `failure_log` and `rejects` in the results folder.
+Every form publishes `failure_log` and `rejects` in the results folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import is_blank
-from pagemill.operators.cards import CARD_ORDER, sift_pages
+from pagemill.operators.cards import CARD_ORDER, Findings, sift_pages
 from pagemill.operators.fetches import SEARCH, strip_keyword
 from pagemill.operators.merges import (
     gain_keywords,
@@ -27,8 +27,8 @@ from pagemill.operators.reshape import (
 )
 from pagemill.sinks.bill_store import BillStore
 from pagemill.sinks.document_table import RecordStore, in_years_of, record_store
-from pagemill.sinks.failure_log import write_failure_log
-from pagemill.sinks.reports import write_rejects, write_report
+from pagemill.sinks.harvest_results import publish_harvest
+from pagemill.sinks.reports import write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet, export_table
 from pagemill.sources.record_files import filed_keys, filled_cells, sort_out_files
 from pagemill.sources.sheets import run_keywords
@@ -52,14 +52,16 @@ def harvest_keywords(
     spark = pages.sparkSession
     found = sift_pages(planned_pages(params, runs, pages))
     records = materialize(parse_records(found.bills))
-    sheet, *_ = run_together(
-        spark,
-        lambda: export_sheet(sheet_rows(records, *CARD_ORDER), results_dir, CARD_ORDER),
-        lambda: update_documents(records, record_store(spark, store_dir)),
-        lambda: write_failure_log(found.failed, results_dir),
-        lambda: write_rejects(found.keyless, results_dir),
-    )
-    return sheet
+
+    def store_and_export(run_dir: str) -> Sheet:
+        sheet, _ = run_together(
+            spark,
+            lambda: export_sheet(sheet_rows(records, *CARD_ORDER), run_dir, CARD_ORDER),
+            lambda: update_documents(records, record_store(spark, store_dir)),
+        )
+        return sheet
+
+    return publish_harvest(found, results_dir, store_and_export)
 
 
 def update_documents(records: DataFrame, store: RecordStore) -> None:
@@ -88,50 +90,47 @@ def reharvest_documents(
     documents, unusable = sort_out_files(files, cells=filled_cells(F.col("document")))
     store.write(materialize(records_from_cells(store.lacking(documents))))
     found = sift_pages(planned_pages(params, runs, pages))
-    run_together(
-        store.spark,
-        lambda: update_documents(materialize(parse_records(found.bills)), store),
-        lambda: write_report(unusable, results_dir, "file_rejects"),
-        lambda: write_failure_log(found.failed, results_dir),
-        lambda: write_rejects(found.keyless, results_dir),
-    )
 
+    def update(run_dir: str) -> None:
+        write_report(unusable, run_dir, "file_rejects")
+        update_documents(materialize(parse_records(found.bills)), store)
+
+    publish_harvest(found, results_dir, update)
 
-def merge_planned_hits(
-    params: DataFrame, runs: DataFrame, pages: DataFrame, store: BillStore, results_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Merge the bills found into the bill store; returns their keys, and the records inserted.
+
+def merge_hits(found: Findings, store: BillStore) -> DataFrame:
+    """Merge the bills found into the bill store; returns the records inserted.
 
     A stored bill only gains its new keywords, and its cards are never parsed.
     """
-    found = sift_pages(planned_pages(params, runs, pages))
     bills = store.read("bills")
     fresh = parse_unknown(found.bills, bills)
-    run_together(
-        store.spark,
-        lambda: store.commit(gain_keywords(bills, found.bills), *insert_records(fresh, store)),
-        lambda: write_failure_log(found.failed, results_dir),
-        lambda: write_rejects(found.keyless, results_dir),
-    )
-    return found.bills.select("expediente"), fresh
+    store.commit(gain_keywords(bills, found.bills), *insert_records(fresh, store))
+    return fresh
 
 
 def harvest_keywords_into_store(
     params: DataFrame, runs: DataFrame, pages: DataFrame, store: BillStore, results_dir: str
 ) -> DataFrame:
-    """`merge_planned_hits`, and export the bills found; returns the export as read back.
+    """`merge_hits`, and export the bills found; returns the export as read back.
 
     `source` tells whether a bill was `stored` before or was `parsed`. A parsed bill is exported
     from its card alone, without any orphaned rows that the store had under its key.
     """
-    keys, fresh = merge_planned_hits(params, runs, pages, store, results_dir)
-    parsed = fresh.select("expediente", F.lit("parsed").alias("source"))
-    children = (
-        stored.join(parsed, "expediente", "left_anti").unionByName(own)
-        for stored, own in zip(store.read_children(), as_child_tables(fresh), strict=True)
-    )
-    sources = keys.join(parsed, "expediente", "left").fillna("stored")
-    return export_table(stored_sheet_rows(store.read("bills"), children, sources), results_dir)
+    found = sift_pages(planned_pages(params, runs, pages))
+
+    def merge_and_export(run_dir: str) -> DataFrame:
+        fresh = merge_hits(found, store)
+        parsed = fresh.select("expediente", F.lit("parsed").alias("source"))
+        children = (
+            stored.join(parsed, "expediente", "left_anti").unionByName(own)
+            for stored, own in zip(store.read_children(), as_child_tables(fresh), strict=True)
+        )
+        keys = found.bills.select("expediente")
+        sources = keys.join(parsed, "expediente", "left").fillna("stored")
+        return export_table(stored_sheet_rows(store.read("bills"), children, sources), run_dir)
+
+    return publish_harvest(found, results_dir, merge_and_export)
 
 
 def keyword_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

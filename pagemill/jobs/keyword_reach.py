@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.times import month_of
 from pagemill.operators.cards import distinct_cards, keyed_cards
-from pagemill.sinks.reports import write_report
+from pagemill.sinks.reports import publish_report
+from pagemill.sinks.results import current_tables
 from pagemill.sources.tables import read_pages
 from pagemill.workspace import scratch_folder
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 KB and errs by about 0.8%.
 _SKETCH_BITS = 14
-_SUMMARY = "keyword string, month date, n_cards bigint, sketch binary, harvest string"
+_HARVEST = "harvest-"
+_SUMMARY = "keyword string, month date, n_cards bigint, sketch binary"
 
 
 def write_summaries(pages: DataFrame, summaries_dir: str, harvest: str) -> None:
-    """Summarise a harvest's cards per keyword and month, under a name that no earlier run used."""
+    """Summarise a harvest's cards per keyword and month, in place of any of the same name."""
     month = month_of("fetched_at").alias("month")
     cards = distinct_cards(keyed_cards(pages), "keyword", month, "expediente")
     summaries = cards.groupBy("keyword", "month").agg(
         F.count("*").alias("n_cards"), F.hll_sketch_agg("expediente", _SKETCH_BITS).alias("sketch")
     )
-    write_report(summaries, summaries_dir, f"harvest={quote(harvest, safe='')}")
+    publish_report(summaries, summaries_dir, f"{_HARVEST}{quote(harvest, safe='')}")
 
 
 def read_reach(spark: SparkSession, summaries_dir: str) -> DataFrame:
     """Each keyword's cards and estimated bills per month, and for all time under a null month."""
-    summaries = spark.read.schema(_SUMMARY).parquet(summaries_dir)
+    tables = current_tables(spark, summaries_dir)
+    paths = [path for name, path in tables if name.startswith(_HARVEST)]
+    summaries = spark.read.schema(_SUMMARY).parquet(*paths)
     return summaries.groupingSets([["keyword", "month"], ["keyword"]], "keyword", "month").agg(
         F.sum("n_cards").alias("n_cards"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_bills"),

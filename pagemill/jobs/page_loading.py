@@ -21,7 +21,8 @@ from pagemill.operators.joins import broadcast_if_few
 from pagemill.operators.ranking import last_per
 from pagemill.schemas import TABLES
 from pagemill.sinks.append_table import AppendTable
-from pagemill.sinks.reports import write_rejects, write_report
+from pagemill.sinks.reports import REJECTS, publish_report, write_rejects, write_report
+from pagemill.sinks.results import publishing
 from pagemill.sources.landing import read_landing_folder
 from pagemill.sources.tables import read_pages, read_table
 from pagemill.workspace import materialize, measure, run_together, scratch_folder
@@ -85,11 +86,12 @@ def load_landing_folder(spark: SparkSession, landing_dir: str, results_dir: str)
     n_cards = F.when(is_in(GOOD), F.size("cards")).otherwise(0)
     fetches = classify(files.where(identified), cards=page.cards)
     pages = fetches.withColumn("n_cards", n_cards).drop("cards")
-    table, _ = run_together(
-        spark,
-        lambda: write_report(pages, results_dir, "pages"),
-        lambda: write_rejects(files.where(~identified).select("path", "n_bytes"), results_dir),
-    )
+    with publishing(spark, results_dir) as run_dir:
+        table, _ = run_together(
+            spark,
+            lambda: write_report(pages, run_dir, "pages"),
+            lambda: write_rejects(files.where(~identified).select("path", "n_bytes"), run_dir),
+        )
     return table
 
 
@@ -110,7 +112,7 @@ def quarantine_cards(pages: DataFrame, results_dir: str) -> DataFrame:
     defective = checked.where(F.size("defects") > 0).select(
         *CARD, *PAGE, "defects", card.key_text().alias("key_text"), "expediente", "card_html"
     )
-    return write_rejects(defective.distinct(), results_dir)
+    return publish_report(defective.distinct(), results_dir, REJECTS)
 
 
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

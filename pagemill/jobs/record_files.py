@@ -9,7 +9,8 @@ from pagemill.operators.cards import keyed_cards, tag_cards
 from pagemill.operators.records import parse_records, summarise_records
 from pagemill.operators.reshape import gather_cells, record_file_body, records_from_cells, union_all
 from pagemill.sinks.document_table import RecordStore, record_store
-from pagemill.sinks.reports import write_rejects, write_report
+from pagemill.sinks.reports import publish_report, write_rejects, write_report
+from pagemill.sinks.results import publishing
 from pagemill.sinks.sheet_export import Sheet, export_sheet
 from pagemill.sources.record_files import (
     check_files,
@@ -34,11 +35,12 @@ def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
     cells = documents.withColumn("anio", key_year()).select(
         "expediente", F.inline("cells"), "file_path", "anio"
     )
-    table, _ = run_together(
-        files.sparkSession,
-        lambda: write_report(cells, results_dir, "cells", folders_by="anio"),
-        lambda: write_rejects(unusable, results_dir),
-    )
+    with publishing(files.sparkSession, results_dir) as run_dir:
+        table, _ = run_together(
+            files.sparkSession,
+            lambda: write_report(cells, run_dir, "cells", folders_by="anio"),
+            lambda: write_rejects(unusable, run_dir),
+        )
     return table
 
 
@@ -51,11 +53,12 @@ def export_documents(files: DataFrame, results_dir: str) -> Sheet:
     cells = documents.select("expediente", F.inline("cells"))
     all_rows = documents.select("expediente", F.explode("ords").alias("ord"))
     rows = gather_cells(union_all([cells, all_rows]))
-    sheet, _ = run_together(
-        files.sparkSession,
-        lambda: export_sheet(rows, results_dir, names=documents.select(F.explode("names"))),
-        lambda: write_rejects(unusable, results_dir),
-    )
+    with publishing(files.sparkSession, results_dir) as run_dir:
+        sheet, _ = run_together(
+            files.sparkSession,
+            lambda: export_sheet(rows, run_dir, names=documents.select(F.explode("names"))),
+            lambda: write_rejects(unusable, run_dir),
+        )
     return sheet
 
 
@@ -95,7 +98,7 @@ def file_new_bills(pages: DataFrame, files: DataFrame, results_dir: str) -> Data
         F.col("fetched_at").alias("modified_at"),
         record_file_body().alias("body"),
     )
-    return write_report(new_files, results_dir, "record_files")
+    return publish_report(new_files, results_dir, "record_files")
 
 
 def record_files_import(spark: SparkSession, data_dir: str) -> DataFrame:

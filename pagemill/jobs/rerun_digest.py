@@ -19,7 +19,7 @@ from pagemill.operators.ranking import first_per
 from pagemill.operators.records import parse_records
 from pagemill.operators.reshape import content_cells
 from pagemill.operators.sequences import GroupOrder
-from pagemill.sinks.reports import write_report
+from pagemill.sinks.reports import publish_report
 from pagemill.sources.tables import read_pages, read_table
 from pagemill.workspace import materialize, scratch_folder
 
@@ -55,7 +55,7 @@ def digest_reruns(runs: DataFrame, pages: DataFrame, results_dir: str) -> DataFr
         "changed_cells",
         (F.isnotnull("lacking") & ~F.equal_null("is_complete", F.lit(True))).alias("in_doubt"),
     )
-    return write_report(report, results_dir, "rerun_digest")
+    return publish_report(report, results_dir, "rerun_digest")
 
 
 def rerun_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import or_empty
 from pagemill.jobs.full_harvest import harvest_all_into_store
-from pagemill.jobs.keyword_harvest import merge_planned_hits
+from pagemill.jobs.keyword_harvest import merge_hits, planned_pages
+from pagemill.operators.cards import sift_pages
 from pagemill.operators.reshape import union_all
 from pagemill.operators.search import search_bills
 from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.harvest_results import publish_harvest
 from pagemill.sources.tables import read_pages, read_tables
 from pagemill.workspace import scratch_folder
 
@@ -30,7 +32,10 @@ def harvest_and_search(
     `sheets` that it matches. `source` is `stored`, or the harvest that inserted it.
     """
     by_full = harvest_all_into_store(pages, store, f"{results_dir}/full")
-    _, by_keyword = merge_planned_hits(params, runs, pages, store, f"{results_dir}/keywords")
+    found = sift_pages(planned_pages(params, runs, pages))
+    by_keyword = publish_harvest(
+        found, f"{results_dir}/keywords", lambda _: merge_hits(found, store)
+    )
     # One aggregation over narrow rows does the work of six joins to the bills.
     facts = [
         by_full.select("expediente", F.lit("full").alias("source")),

@@ -9,9 +9,10 @@ from pagemill.operators.records import nest_child_rows
 from pagemill.operators.reshape import child_cells, stored_sheet_rows, union_all
 from pagemill.schemas import BILL_DOCUMENT
 from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
+from pagemill.sinks.results import publishing
 from pagemill.sinks.sheet_export import export_table
 from pagemill.sources.tables import read_child_tables, read_table
-from pagemill.workspace import own_folder, scratch_folder
+from pagemill.workspace import scratch_folder
 
 
 def write_documents(bills: DataFrame, children: list[DataFrame], results_dir: str) -> AppendTable:
@@ -20,16 +21,17 @@ def write_documents(bills: DataFrame, children: list[DataFrame], results_dir: st
     for table, rows in zip(CHILD_TABLES, children, strict=True):
         nested = nested.join(nest_child_rows(rows, table), "expediente", "left")
         nested = nested.withColumn(table.column, or_empty(table.column))
-    spark = bills.sparkSession
-    path = own_folder(spark, f"{results_dir}/documents")
-    documents = AppendTable(spark, path, BILL_DOCUMENT, "expediente", "json", "anio", JSON_OPTIONS)
-    documents.write(nested, mode="overwrite")
+    spark, layout = bills.sparkSession, (BILL_DOCUMENT, "expediente", "json", "anio", JSON_OPTIONS)
+    with publishing(spark, results_dir) as run_dir:
+        documents = AppendTable(spark, f"{run_dir}/documents", *layout)
+        documents.write(nested)
     return documents
 
 
 def export_store(bills: DataFrame, children: list[DataFrame], results_dir: str) -> DataFrame:
     """Write the whole store as one CSV sheet, and return it as read back."""
-    return export_table(stored_sheet_rows(bills, children, bills.select("expediente")), results_dir)
+    with publishing(bills.sparkSession, results_dir) as run_dir:
+        return export_table(stored_sheet_rows(bills, children, bills.select("expediente")), run_dir)
 
 
 def store_documents(spark: SparkSession, data_dir: str) -> DataFrame:

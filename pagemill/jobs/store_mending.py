@@ -18,6 +18,7 @@ from pagemill.operators.records import as_bills, explode_child_rows, nest_child_
 from pagemill.operators.reshape import child_rows_from_cells, records_from_cells, union_all
 from pagemill.sinks.bill_store import INSERT, REMOVE, REPLACE, BillStore, Change
 from pagemill.sinks.reports import write_rejects, write_report
+from pagemill.sinks.results import publishing
 from pagemill.sources.record_files import (
     check_files,
     filled_cells,
@@ -45,8 +46,9 @@ def consolidate_files(files: DataFrame, store: BillStore, results_dir: str) -> D
     unknown = materialize(documents.join(bills, "expediente", "left_anti"))
     new_bills = as_bills(records.join(unknown, "expediente", "left_semi"), as_of="modified_at")
     new_rows = [child_rows_from_cells(unknown, table) for table in CHILD_TABLES]
-    write_rejects(unusable, results_dir)
-    store.commit(gain_keywords(bills, records), *insert_bills(new_bills, new_rows, store))
+    with publishing(store.spark, results_dir) as run_dir:
+        write_rejects(unusable, run_dir)
+        store.commit(gain_keywords(bills, records), *insert_bills(new_bills, new_rows, store))
 
     inserted = unknown.select("expediente", "file_path")
     merged = store.read("bills").join(inserted, "expediente", "left")
@@ -101,11 +103,12 @@ def repair_children(
         *_LIST, (F.col("n_gaps") - F.zeroifnull("count")).alias("n_gaps")
     )
     set_aside = _stacked([store.set_aside(table.stored_as) for table in CHILD_TABLES])
-    run_together(
-        store.spark,
-        lambda: write_report(set_aside, results_dir, "orphans"),
-        lambda: write_report(open_gaps.where("n_gaps > 0"), results_dir, "open_gaps"),
-    )
+    with publishing(store.spark, results_dir) as run_dir:
+        run_together(
+            store.spark,
+            lambda: write_report(set_aside, run_dir, "orphans"),
+            lambda: write_report(open_gaps.where("n_gaps > 0"), run_dir, "open_gaps"),
+        )
     marks = restored.select(*_ROW, F.lit("restored").alias("status"))
     repaired = _stacked(store.read_children()).join(marks, _ROW, "left").fillna("kept", "status")
     return repaired.unionByName(orphans.withColumn("status", F.lit("orphan")))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.fetches import PAGE, SEARCH
 from pagemill.sinks.reports import write_batch
-from pagemill.workspace import own_folder
+from pagemill.sinks.results import current
+
+FAILURE_LOG = "failure_log"
 
 # A line break inside a keyword is logged as its Unicode picture, to keep one line per page.
 _BREAKS, _PICTURES = "\n\r", "␊␍"
@@ -19,32 +21,38 @@ def log_line() -> Column:
     return F.concat("keyword", F.lit(": "), "page_no")
 
 
-def write_failure_log(failed: DataFrame, results_dir: str) -> None:
+def one_line() -> Column:
+    """`log_line` as it is written to a file."""
+    return F.translate(log_line(), _BREAKS, _PICTURES)
+
+
+def write_failure_log(failed: DataFrame, run_dir: str) -> None:
     """Write the log of the pages of these failed fetches."""
-    _write_log(_lines(failed), results_dir, "\n")
+    _lines(failed).write.text(f"{run_dir}/{FAILURE_LOG}")
 
 
-def extend_failure_log(failed: DataFrame, results_dir: str, batch_id: int) -> None:
+def extend_failure_log(failed: DataFrame, stream_dir: str, batch_id: int) -> None:
     """Add a stream batch's newly failed pages; a repeated batch adds no line twice."""
-    write_batch(_lines(failed), f"{results_dir}/failure_log", batch_id, "text")
+    write_batch(_lines(failed), f"{stream_dir}/{FAILURE_LOG}", batch_id, "text")
 
 
-def write_log_by_run(failed: DataFrame, results_dir: str) -> None:
+def write_log_by_run(failed: DataFrame, run_dir: str) -> None:
     """Write a log that has each search's lines under a heading with their run.
 
     Headings keep the lines traceable without a small file for every run.
     """
-    lines = F.sort_array(F.collect_set(F.struct("page_no", _one_line().alias("line"))))["line"]
+    lines = F.sort_array(F.collect_set(F.struct("page_no", one_line().alias("line"))))["line"]
     paragraphs = failed.groupBy(*SEARCH, F.floor(F.col("page_no") / _PAGES_PER_PARAGRAPH)).agg(
         F.min("page_no").alias("page_no"),
         F.concat_ws("\n", F.concat(F.lit(_HEADING), "run_id"), lines).alias("text"),
     )
-    _write_log(paragraphs.sortWithinPartitions(PAGE).select("text"), results_dir, _PARAGRAPH_END)
+    texts = paragraphs.sortWithinPartitions(PAGE).select("text")
+    texts.write.text(f"{run_dir}/{FAILURE_LOG}", lineSep=_PARAGRAPH_END)
 
 
 def read_log_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
-    """What `write_log_by_run` wrote, as `run_id`, `keyword`, `page_no` and `log_line`."""
-    paragraphs = spark.read.text(f"{results_dir}/failure_log", lineSep=_PARAGRAPH_END)
+    """The current log of `write_log_by_run`, as `run_id`, `keyword`, `page_no` and `log_line`."""
+    paragraphs = spark.read.text(current(spark, results_dir, FAILURE_LOG), lineSep=_PARAGRAPH_END)
     run_id = F.regexp_extract("value", rf"\A{_HEADING}(.*)", 1).cast("bigint")
     lines = F.slice(F.split("value", "\n"), 2, _PAGES_PER_PARAGRAPH)
     entries = paragraphs.withColumn("run_id", run_id).withColumn("line", F.explode(lines))
@@ -57,15 +65,6 @@ def read_log_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
     )
 
 
-def _one_line() -> Column:
-    return F.translate(log_line(), _BREAKS, _PICTURES)
-
-
 def _lines(failed: DataFrame) -> DataFrame:
     pages = failed.select(PAGE).distinct().sortWithinPartitions(PAGE)
-    return pages.select(_one_line().alias("value"))
-
-
-def _write_log(texts: DataFrame, results_dir: str, separator: str) -> None:
-    path = own_folder(texts.sparkSession, f"{results_dir}/failure_log")
-    texts.write.mode("overwrite").text(path, lineSep=separator)
+    return pages.select(one_line().alias("value"))

@@ -1,39 +1,31 @@
-"""Tables in a job's results folder.
+"""Parquet tables in the folder of a job's run, and the batch folders of a stream."""
 
-A job replaces only tables that the same application wrote. What an earlier run left is never
-removed: a batch job takes a new folder, and a stream adds to its own.
-"""
+from pyspark.sql import DataFrame
 
-import re
+from pagemill.sinks.results import publishing
+from pagemill.workspace import appender, exists
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pagemill.workspace import appender, create_marker, exists, list_names, own_folder
-
-_RUN_FOLDER = re.compile("run-([0-9]+)")
-
-
-def new_run_folder(spark: SparkSession, results_dir: str) -> str:
-    """Make the next of the folders `run-000001`, `run-000002` and so on."""
-    earlier = filter(None, map(_RUN_FOLDER.fullmatch, list_names(spark, results_dir)))
-    folder = f"{results_dir}/run-{max((int(run[1]) for run in earlier), default=0) + 1:06d}"
-    create_marker(spark, f"{folder}/_STARTED")
-    return folder
+REJECTS = "rejects"
 
 
 def write_report(
-    rows: DataFrame, results_dir: str, name: str, folders_by: str | None = None
+    rows: DataFrame, run_dir: str, name: str, folders_by: str | None = None
 ) -> DataFrame:
-    """Write the rows as the Parquet table `name`, and return that table."""
-    path = own_folder(rows.sparkSession, f"{results_dir}/{name}")
+    """Write the rows as the new Parquet table `name`, and return that table."""
     balanced = rows.hint("rebalance", folders_by) if folders_by else rows
-    balanced.write.parquet(path, mode="overwrite", partitionBy=folders_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    balanced.write.parquet(f"{run_dir}/{name}", partitionBy=folders_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{run_dir}/{name}")
+
+
+def publish_report(rows: DataFrame, results_dir: str, name: str) -> DataFrame:
+    """`write_report` as a run of its own, in place of the table that the results had before."""
+    with publishing(rows.sparkSession, results_dir) as run_dir:
+        return write_report(rows, run_dir, name)
 
 
-def write_rejects(rows: DataFrame, results_dir: str) -> DataFrame:
+def write_rejects(rows: DataFrame, run_dir: str) -> DataFrame:
     """Set aside the input that a job could not use, so that it can be looked at and repaired."""
-    return write_report(rows, results_dir, "rejects")
+    return write_report(rows, run_dir, REJECTS)
 
 
 def write_batch(

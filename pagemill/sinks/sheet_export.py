@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill.operators.reshape import KEYWORD_CELL, long_cells, union_all
-from pagemill.workspace import own_folder
 
 # The width of a spreadsheet. It also bounds the list of column names, which has to be collected.
 MAX_COLUMNS = 16_384
@@ -28,7 +27,7 @@ _CSV = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows with a header. Null is an empty field and the empty text a quoted one."""
-    rows.write.mode("overwrite").options(**_CSV).csv(own_folder(rows.sparkSession, path))
+    rows.write.options(**_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,16 +54,16 @@ class Sheet:
         return long_cells(read_csv(self.spark, self.path, schema).withColumn("cells", cells))
 
 
-def export_table(rows: DataFrame, results_dir: str) -> DataFrame:
+def export_table(rows: DataFrame, run_dir: str) -> DataFrame:
     """Export rows that have fixed columns, sorted by key and `ord`; returns them as read back."""
-    path = f"{results_dir}/export"
+    path = f"{run_dir}/export"
     write_csv(rows.orderBy("expediente", "ord"), path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def export_sheet(
     rows: DataFrame,
-    results_dir: str,
+    run_dir: str,
     bill_order: Sequence[str] = (),
     names: DataFrame | None = None,
 ) -> Sheet:
@@ -76,7 +75,7 @@ def export_sheet(
     If a spreadsheet cannot hold that many columns, the export has one line per cell instead. A row
     without cells is then a line without a name, and each of `names` also has a line without a key.
     """
-    spark, path = rows.sparkSession, f"{results_dir}/export"
+    spark, path = rows.sparkSession, f"{run_dir}/export"
     room = MAX_COLUMNS - len(_KEY_HEADERS)
     named = rows.select(F.explode(F.map_keys("cells"))) if names is None else names
     found = [name for (name,) in named.distinct().take(room + 1)]
@@ -105,7 +104,7 @@ def _write_under_header(rows: DataFrame, header: list[str], path: str) -> None:
     heading = F.struct(*(F.lit(text).alias(name) for text, name in zip(header, names, strict=True)))
     lines = F.when(F.col("opens_file"), F.array(heading, line)).otherwise(F.array(line))
     writer = marked.select(F.inline(lines)).write.options(**_CSV, maxRecordsPerFile=0)
-    writer.csv(own_folder(rows.sparkSession, path), mode="overwrite", header=False)
+    writer.csv(path, header=False)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

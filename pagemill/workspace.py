@@ -16,8 +16,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-# The output folders that were made here, each with the id of the application that made it.
-_OWN_OUTPUTS: set[tuple[str, str]] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -114,15 +112,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [action.result() for action in started]
 
 
-def own_folder(spark: SparkSession, folder: str) -> str:
-    """Return the folder if it is safe to overwrite: it is new, or this application made it."""
-    claim = (spark.sparkContext.applicationId, folder)
-    if claim not in _OWN_OUTPUTS and exists(spark, folder):
-        raise FileExistsError(f"{folder} is left from before this run; name a new results folder")
-    _OWN_OUTPUTS.add(claim)
-    return folder
-
-
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds the rows to a folder in which an earlier write may have been killed."""
     # Under an attempt number of its own, the commit cannot pick up the finished tasks that a
