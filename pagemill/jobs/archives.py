@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.keys import file_name_of_key, key_year, year_of_file_name
 from pagemill.jobs.full_harvest import unsearched_records
-from pagemill.operators.cards import first_cards, keyed_cards
+from pagemill.operators.cards import add_card_html, sift_pages
 from pagemill.operators.fetches import empty_searches
 from pagemill.operators.reshape import record_file_body, union_all
 from pagemill.schemas import TABLES
@@ -54,9 +54,9 @@ def add_to_archives(pages: DataFrame, results_dir: str) -> DataFrame:
     except FileNotFoundError:
         archives = pack_files(no_rows(spark, TABLES["record_files"]), results_dir)
     before = archives.keys()
-    cards = first_cards(keyed_cards(empty_searches(pages))).where(F.isnotnull(key_year()))
-    named = cards.withColumn("file_name", file_name_of_key())
-    records = unsearched_records(archives.lacking(named))
+    found = sift_pages(empty_searches(pages))
+    named = found.bills.where(F.isnotnull(key_year())).withColumn("file_name", file_name_of_key())
+    records = unsearched_records(add_card_html(archives.lacking(named), found.pages))
     year = year_of_file_name("file_name").alias("anio")
     added = materialize(records.select("file_name", record_file_body().alias("body"), year))
     archives.write(added)

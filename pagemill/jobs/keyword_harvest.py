@@ -3,37 +3,34 @@
 Every form publishes `failure_log` and `rejects` in the results folder.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions.keys import key_year
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import is_blank
 from pagemill.operators.cards import CARD_ORDER, Findings, sift_pages
 from pagemill.operators.fetches import SEARCH, strip_keyword
-from pagemill.operators.merges import (
-    gain_keywords,
-    insert_records,
-    parse_unknown,
-    with_new_keywords,
-)
-from pagemill.operators.records import as_child_tables, parse_records
+from pagemill.operators.merges import gain_keywords, insert_records, with_new_keywords
+from pagemill.operators.records import as_child_tables
 from pagemill.operators.reshape import (
     content_cells,
-    is_placeholder,
     records_from_cells,
     sheet_rows,
     stored_sheet_rows,
     union_all,
 )
 from pagemill.sinks.bill_store import BillStore
-from pagemill.sinks.document_table import RecordStore, in_years_of, record_store
+from pagemill.sinks.document_table import RecordStore, record_store
 from pagemill.sinks.harvest_results import publish_harvest
 from pagemill.sinks.reports import write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet, export_table
 from pagemill.sources.record_files import filed_keys, filled_cells, sort_out_files
 from pagemill.sources.sheets import run_keywords
 from pagemill.sources.tables import read_pages, read_record_files, read_tables
-from pagemill.workspace import exists, materialize, run_together, scratch_folder
+from pagemill.workspace import materialize, run_together, scratch_folder
 
 
 def planned_pages(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -49,30 +46,37 @@ def harvest_keywords(
     The sheet has a column for every label and table header that any card shows, and lists the
     bills in the order of their discovery. A document that is already stored only gains keywords.
     """
-    spark = pages.sparkSession
+    store = record_store(pages.sparkSession, store_dir)
     found = sift_pages(planned_pages(params, runs, pages))
-    records = materialize(parse_records(found.bills))
 
     def store_and_export(run_dir: str) -> Sheet:
+        records = materialize(found.records(found.bills))
         sheet, _ = run_together(
-            spark,
+            store.spark,
             lambda: export_sheet(sheet_rows(records, *CARD_ORDER), run_dir, CARD_ORDER),
-            lambda: update_documents(records, record_store(spark, store_dir)),
+            lambda: store.write(document_changes(records, store, parse=lambda parsed: parsed)),
         )
         return sheet
 
     return publish_harvest(found, results_dir, store_and_export)
 
 
-def update_documents(records: DataFrame, store: RecordStore) -> None:
-    """Store the records of unknown and damaged bills, and give the others their new keywords."""
-    if exists(store.spark, store.path):
-        of_these_years = store.read().where(in_years_of(records))
-        stored = materialize(of_these_years.join(records, "expediente", "left_semi"))
-        damaged = stored.where(is_placeholder()).select("expediente", "revision")
-        retagged = with_new_keywords(stored.where(~is_placeholder()), records)
-        store.revise(materialize(union_all([retagged, records.join(damaged, "expediente")])))
-    store.add(records)
+def document_changes(
+    hits: DataFrame, store: RecordStore, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The documents to write for bills that were found with these `keywords`.
+
+    Only unknown and damaged bills are given to `parse`. The others are compared in the store's
+    index, and a document is read only if it gains a keyword.
+    """
+    if store.is_new():
+        return parse(hits)
+    entries = materialize(store.look_up(hits.withColumn("anio", key_year())))
+    sound = entries.where("NOT is_placeholder")
+    retagged = with_new_keywords(store.fetch(with_new_keywords(sound, hits)), hits)
+    states = entries.select("expediente", "revision", "is_placeholder")
+    unread = hits.join(states, "expediente", "left").where("is_placeholder IS NOT false")
+    return union_all([retagged, parse(unread)])
 
 
 def reharvest_documents(
@@ -88,12 +92,12 @@ def reharvest_documents(
     Stray and unreadable files are listed, with the reason, in `file_rejects`.
     """
     documents, unusable = sort_out_files(files, cells=filled_cells(F.col("document")))
-    store.write(materialize(records_from_cells(store.lacking(documents))))
+    store.write(records_from_cells(store.lacking(documents)))
     found = sift_pages(planned_pages(params, runs, pages))
 
     def update(run_dir: str) -> None:
         write_report(unusable, run_dir, "file_rejects")
-        update_documents(materialize(parse_records(found.bills)), store)
+        store.write(document_changes(found.bills, store, found.records))
 
     publish_harvest(found, results_dir, update)
 
@@ -104,7 +108,7 @@ def merge_hits(found: Findings, store: BillStore) -> DataFrame:
     A stored bill only gains its new keywords, and its cards are never parsed.
     """
     bills = store.read("bills")
-    fresh = parse_unknown(found.bills, bills)
+    fresh = materialize(found.records(found.bills.join(bills, "expediente", "left_anti")))
     store.commit(gain_keywords(bills, found.bills), *insert_records(fresh, store))
     return fresh
 

@@ -3,17 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card
 from pagemill.functions.text import or_empty
-from pagemill.operators.cards import CARD_ORDER, keyed_cards
-from pagemill.operators.fetches import (
-    PAGE,
-    SEARCH,
-    first_read,
-    is_read_page,
-    landed_outcomes,
-    search_totals,
-)
+from pagemill.operators.cards import CARD, CARD_ORDER, SIGHTING, add_card_html, fetches_and_cards
+from pagemill.operators.fetches import complete_searches
 from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import first_per
 from pagemill.operators.records import parse_records
@@ -33,9 +25,9 @@ def digest_reruns(runs: DataFrame, pages: DataFrame, results_dir: str) -> DataFr
     """
     in_series = GroupOrder(["sheet_id"], ["started_at", "run_id"])
     series = materialize(in_series.previous(runs, F.col("run_id"), "previous_run_id"))
-    firsts = first_per(keyed_cards(pages), ["run_id", "expediente"], CARD_ORDER)
-    version = F.unhex(F.sha2("card_html", 256)).alias("version")
-    cards = materialize(firsts.select("run_id", "expediente", version, card.MARKUP))
+    sightings = materialize(card_versions(pages))
+    keyed = sightings.select("run_id", *CARD_ORDER, "expediente", "version").dropna()
+    cards = materialize(first_per(keyed, ["run_id", "expediente"], CARD_ORDER))
 
     successors = series.selectExpr("previous_run_id AS run_id", "run_id AS next_run_id")
     now = cards.selectExpr("run_id", "expediente", "version AS now")
@@ -43,12 +35,13 @@ def digest_reruns(runs: DataFrame, pages: DataFrame, results_dir: str) -> DataFr
         "next_run_id AS run_id", "expediente", "version AS before"
     )
     pairs = now.join(before, ["run_id", "expediente"], "full").where("NOT now <=> before")
-    compared = _name_changes(materialize(lookup(pairs, series, "run_id")), cards)
+    compared = _name_changes(materialize(lookup(pairs, series, "run_id")), cards, pages)
 
     is_new, is_gone = F.isnull("before"), F.isnull("now")
     lacking = F.when(is_new, F.col("previous_run_id")).when(is_gone, F.col("run_id"))
     changes = compared.where(is_new | is_gone | (F.size("changed_cells") > 0))
-    complete = _complete_runs(pages).withColumnRenamed("run_id", "lacking")
+    searches = complete_searches(sightings).withColumnRenamed("run_id", "lacking")
+    complete = searches.groupBy("lacking").agg(F.bool_and("is_complete").alias("is_complete"))
     report = lookup(changes.withColumn("lacking", lacking), complete, "lacking", how="left").select(
         *("run_id", "expediente", "sheet_id", "previous_run_id"),
         F.when(is_new, "new").when(is_gone, "gone").otherwise("altered").alias("change"),
@@ -58,18 +51,25 @@ def digest_reruns(runs: DataFrame, pages: DataFrame, results_dir: str) -> DataFr
     return publish_report(report, results_dir, "rerun_digest")
 
 
+def card_versions(pages: DataFrame) -> DataFrame:
+    """`fetches_and_cards` with a digest, the `version`, in place of each card's HTML."""
+    version = F.unhex(F.sha2("card_html", 256)).alias("version")
+    return fetches_and_cards(pages).select(*SIGHTING, version)
+
+
 def rerun_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """`digest_reruns` on a data folder's runs and pages."""
     runs = read_table(spark, data_dir, "harvest_runs")
     return digest_reruns(runs, read_pages(spark, data_dir), scratch_folder(spark, "results"))
 
 
-def _name_changes(pairs: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add `changed_cells`. Only cards whose HTML differs are parsed, and each of those once."""
+def _name_changes(pairs: DataFrame, cards: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add `changed_cells`. Only cards whose HTML differs are fetched and parsed, each once."""
     both = pairs.dropna(subset=["now", "before"])
     differing = both.select(F.explode(F.array("now", "before")).alias("version")).distinct()
-    versions = cards.join(differing, "version", "left_semi").dropDuplicates(["version"])
-    records = parse_records(versions).withColumn("keywords", F.array().cast("array<string>"))
+    versions = first_per(cards, ["version"], CARD).join(differing, "version", "left_semi")
+    parsed = parse_records(add_card_html(materialize(versions), pages))
+    records = parsed.withColumn("keywords", F.array().cast("array<string>"))
     cells = materialize(records.select("version", content_cells().alias("cells")))
     for side in ("now", "before"):
         pairs = lookup(pairs, cells.toDF(side, f"cells_{side}"), side, how="left")
@@ -77,15 +77,3 @@ def _name_changes(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     lost = F.array_except("cells_before", "cells_now")
     names = F.array_union(added["column_name"], lost["column_name"])
     return pairs.withColumn("changed_cells", F.sort_array(or_empty(names)))
-
-
-def _complete_runs(pages: DataFrame) -> DataFrame:
-    """For each run with a fetch, whether all its searches have a good fetch of every page."""
-    reads = materialize(landed_outcomes(pages).groupBy(PAGE).agg(first_read()))
-    return (
-        lookup(reads, search_totals(reads), *SEARCH)
-        .groupBy(*SEARCH, "total")
-        .agg(F.count_if(is_read_page()).alias("n_read"))
-        .groupBy("run_id")
-        .agg(F.bool_and(F.col("n_read") == F.col("total")).alias("is_complete"))
-    )

@@ -10,13 +10,15 @@ from pagemill.functions import card, page
 from pagemill.functions.binding import once
 from pagemill.functions.tag_walk import as_written
 from pagemill.operators.fetches import FETCH_ORDER, PAGE, classify, is_in
-from pagemill.operators.joins import broadcast_if_few
+from pagemill.operators.joins import MAX_BROADCAST_ROWS
 from pagemill.operators.ranking import first_per, last_per
-from pagemill.sources.tables import use_all_cores
-from pagemill.workspace import materialize, measure
+from pagemill.operators.records import parse_records
+from pagemill.workspace import materialize
 
 CARD = ["fetch_id", "card_pos"]
 CARD_ORDER = [*FETCH_ORDER, "card_pos"]
+# The columns of `fetches_and_cards` that hold no HTML.
+SIGHTING = [*PAGE, *CARD_ORDER, "state", "stated_total", "expediente"]
 
 
 def cut_cards(pages: DataFrame) -> DataFrame:
@@ -74,41 +76,61 @@ def tag_cards(cards: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -
 
 
 def add_card_html(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Fetch the `card_html` of a few identified cards. Only their pages are cut again."""
-    wanted, seen = measure(cards, n=F.count("*"))
-    places = broadcast_if_few(wanted.select(CARD), seen["n"])
-    holding = pages.join(places, "fetch_id", "left_semi")
-    cut = cut_cards(holding).select(*CARD, card.MARKUP)
-    return cut.join(places, CARD, "left_semi").dropDuplicates(CARD).join(wanted, CARD)
+    """Add `card.MARKUP` to identified cards, which are read twice. No page is shuffled.
+
+    The cards are folded into a sieve with a row for each page and a bit for each card. It lets only
+    their pages be cut again, and only their HTML into the shuffle. Pages share rows by a hash, so
+    the sieve can always be broadcast; with many millions of cards it lets some others through too.
+    """
+    slot = F.pmod(F.xxhash64("fetch_id"), F.lit(MAX_BROADCAST_ROWS))
+    bit = F.expr("shiftleft(1L, pmod(hash(fetch_id), 64) + card_pos % 64)")
+    sieve = cards.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    holding = classify(pages.join(F.broadcast(sieve), slot == F.col("_slot")), cards=page.cards)
+    cut = holding.select("fetch_id", "_bits", F.posexplode("cards").alias("card_pos", card.MARKUP))
+    sifted = cut.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_bits")
+    return sifted.dropDuplicates(CARD).join(cards, CARD)
 
 
 class Findings(NamedTuple):
     """What a set of pages holds."""
 
+    pages: DataFrame
     bills: DataFrame
-    """One row per key, with its `keywords` and its first card."""
+    """One row per key, with its `keywords` and the identity of its first card."""
     keyless: DataFrame
     """The cards that show no key."""
     failed: DataFrame
     """The fetches that the server failed on."""
 
+    def records(self, bills: DataFrame) -> DataFrame:
+        """Some of the `bills`, each parsed from its first card."""
+        return parse_records(add_card_html(bills, self.pages))
 
-def sift_pages(pages: DataFrame) -> Findings:
-    """Read the pages once and keep only what a harvest needs from them."""
-    # A failed fetch travels as one card without HTML, so that it needs no scan of its own.
-    fetches = classify(pages, cards=page.cards).where(is_in(page.FAILED) | (F.size("cards") > 0))
-    unkeyed = F.when(F.isnull("expediente"), F.struct(*CARD))
-    rows = _explode(fetches, F.posexplode_outer).withColumn("unkeyed", unkeyed)
-    tagged = tag_cards(rows, ["expediente", "unkeyed"], keep=[*PAGE, "card_html", card.MARKUP])
-    found = materialize(tagged.drop("unkeyed", "n_cards"))
+
+def sift_pages(pages: DataFrame, per: Sequence[str] = ()) -> Findings:
+    """Find what a harvest has to decide on. With `per`, a bill has a row for each such group."""
+    found = materialize(survey_cards(pages, per))
     others = found.where(F.isnull("expediente"))
     return Findings(
-        bills=use_all_cores(found.where(F.isnotnull("expediente"))),
+        pages,
+        bills=found.where(F.isnotnull("expediente")).drop("card_html"),
         keyless=others.where(F.isnotnull("card_html")).select(*CARD, *PAGE, "card_html"),
         failed=others.where(F.isnull("card_html")).select(*PAGE, *FETCH_ORDER),
     )
 
 
+def survey_cards(pages: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The rows of all `Findings` from one scan. Only a keyless card brings its HTML along."""
+    # A failed fetch travels as one card without HTML, so that it needs no scan of its own.
+    fetches = classify(pages, cards=page.cards).where(is_in(page.FAILED) | (F.size("cards") > 0))
+    unkeyed = {"unkeyed": F.struct(*CARD), "card_html": F.col("card_html")}
+    rows = _explode(fetches, F.posexplode_outer).withColumns(
+        {name: F.when(F.isnull("expediente"), value) for name, value in unkeyed.items()}
+    )
+    keep = [name for name in (*PAGE, "card_html") if name not in per]
+    return tag_cards(rows, [*per, "expediente", "unkeyed"], keep).drop("unkeyed", "n_cards")
+
+
 def _explode(fetches: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
     cards = fetches.select("*", explode("cards").alias("card_pos", card.MARKUP))
     keyed = cards.drop("html", "cards").withColumn("expediente", once(card.key()))

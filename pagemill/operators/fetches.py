@@ -17,7 +17,7 @@ from pagemill.functions.binding import all_once, once
 from pagemill.functions.page import BROKEN, FAILED, GOOD
 from pagemill.functions.tag_walk import mark_ends
 from pagemill.functions.text import strip
-from pagemill.operators.joins import MAX_BROADCAST_ROWS
+from pagemill.operators.joins import MAX_BROADCAST_ROWS, lookup
 from pagemill.workspace import measure
 
 SEARCH = ["run_id", "keyword"]
@@ -122,3 +122,13 @@ def search_totals(page_reads: DataFrame) -> DataFrame:
 def is_read_page() -> Column:
     """Whether the page is one of those its search should have, and has a good fetch."""
     return F.isnotnull("first_read") & F.col("page_no").between(1, F.col("total"))
+
+
+def complete_searches(outcomes: DataFrame) -> DataFrame:
+    """For each search with a fetch, whether it has a good one of every page: `is_complete`."""
+    reads = outcomes.groupBy(PAGE).agg(first_read())
+    return (
+        lookup(reads, search_totals(reads), *SEARCH)
+        .groupBy(*SEARCH, "total")
+        .agg((F.count_if(is_read_page()) == F.col("total")).alias("is_complete"))
+    )

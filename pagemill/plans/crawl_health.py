@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.page import FAILED, GOOD
 from pagemill.functions.text import strip
 from pagemill.functions.times import seconds_between
-from pagemill.operators.cards import CARD_ORDER, fetches_and_cards
+from pagemill.operators.cards import SIGHTING, fetches_and_cards
 from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
@@ -53,8 +53,7 @@ def plan_searches(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataF
 
 def report_searches(pages: DataFrame) -> DataFrame:
     """Per search: its number of pages, how many were read or failed, and its cards and bills."""
-    narrow = [*PAGE, *CARD_ORDER, "state", "stated_total", "expediente"]
-    rows = materialize(fetches_and_cards(pages).select(narrow).distinct())
+    rows = materialize(fetches_and_cards(pages).select(SIGHTING).distinct())
     yields = rows.groupBy(SEARCH).agg(
         F.count("card_pos").alias("n_cards"), F.count_distinct("expediente").alias("n_keys")
     )

@@ -34,10 +34,14 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not show in the result."""
-        if not exists(self.spark, self.path):
+        return self.read_files([self.path] if exists(self.spark, self.path) else [])
+
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**self.options)
-        return reader.load(self.path, self.file_format)
+        reader = self.spark.read.schema(self.schema).options(**self.options, basePath=self.path)
+        return reader.load(paths, self.file_format)
 
     def keys(self) -> DataFrame:
         """The stored keys."""
@@ -51,9 +55,9 @@ class AppendTable:
         """Append those of the rows, one per key, that the table lacks."""
         self.write(self.lacking(rows))
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
+    def write(self, rows: DataFrame) -> None:
         """Write rows unchecked. Rebalancing merges small folders' files and splits large ones."""
         rows = rows.select(StructType.fromDDL(self.schema).names)
         balanced = rows.hint("rebalance", self.folders_by) if self.folders_by else rows
-        writer = appender(balanced).options(**self.options, partitionOverwriteMode="static")
-        writer.save(self.path, self.file_format, mode, self.folders_by)
+        writer = appender(balanced).options(**self.options)
+        writer.save(self.path, self.file_format, partitionBy=self.folders_by)

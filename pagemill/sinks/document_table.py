@@ -1,23 +1,29 @@
 """JSON documents in a folder per year: the record store and the yearly archives.
 
-Reading JSON means reading every byte, so the keys are also kept in a Parquet index by year. A write
-is noted as begun, stores its documents, extends the index and is noted as done. If it stops midway,
-readers go by the documents themselves, and the next write brings the index up to date.
+Reading JSON means reading every byte, so what jobs ask about a document is also kept in a Parquet
+index by year. A write is noted as begun, stores its documents, extends the index and is noted as
+done. If it stops midway, readers go by the documents themselves, and the next write brings the
+index up to date.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill import schemas
+from pagemill.operators.ranking import last_per
+from pagemill.operators.reshape import is_placeholder
 from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
-from pagemill.workspace import create_marker, exists, list_names
+from pagemill.workspace import create_marker, list_names, run_together
 
-# With more years than this among some rows, naming them would save little.
+# With more years or files than these among some rows, naming them would save little.
 _MAX_YEARS = 200
+_MAX_FILES = 20_000
 
 
 def in_years_of(rows: DataFrame) -> Column:
@@ -31,77 +37,112 @@ class DocumentTable(AppendTable):
 
     def keys(self) -> DataFrame:
         """Each key with its year."""
-        if self._index_is_whole():
-            return self._key_index.read()
-        return self._documents().select(self.key, "anio").distinct()
+        return self._entries().select(self.key, "anio")
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not list_names(self.spark, self.path)
+
+    def write(self, rows: DataFrame) -> None:
         """Write rows unchecked. Their keys are read a second time, so these should come cheap."""
         with self._writing():
-            super().write(rows, mode)
-            self._key_index.write(rows, mode)
+            run_together(self.spark, partial(super().write, rows), partial(self._index.write, rows))
+
+    def _entries(self) -> DataFrame:
+        """The index, or after a stopped write what it should hold."""
+        return self._index.read() if self._index_is_whole() else self._describe(self._documents())
 
     def _documents(self) -> DataFrame:
         return super().read()
 
-    def _catch_up(self) -> None:
-        self._key_index.add(self.keys())
+    def _describe(self, documents: DataFrame) -> DataFrame:
+        """The documents' rows of the index."""
+        return documents.select(self.key, "anio")
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
-        if exists(self.spark, self.path) and not self._index_is_whole():
-            self._catch_up()
+        if not self._index_is_whole():
+            self._index.write(self._entries().subtract(self._index.read()))
         number = max((int(note.partition(".")[0]) for note in self._notes()), default=0) + 1
-        note = f"{self.path}/_index/writes/{number:010d}"
+        note = f"{self.path}/_index/notes/{number:010d}"
         create_marker(self.spark, f"{note}.begun")
         yield
         create_marker(self.spark, f"{note}.done")
 
     def _index_is_whole(self) -> bool:
-        return any(note.endswith(".done") for note in self._notes()[-1:])
+        notes = self._notes()
+        return notes[-1].endswith(".done") if notes else self.is_new()
 
     def _notes(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_index/writes")
+        return list_names(self.spark, f"{self.path}/_index/notes")
 
     @property
-    def _key_index(self) -> AppendTable:
+    def _index_schema(self) -> str:
         fields = StructType.fromDDL(self.schema)
-        schema = StructType([fields[self.key], fields["anio"]]).toDDL()
-        path = f"{self.path}/_index/keys"
-        return AppendTable(self.spark, path, schema, self.key, folders_by="anio")
+        return StructType([fields[self.key], fields["anio"]]).toDDL()
+
+    @property
+    def _index(self) -> AppendTable:
+        path = f"{self.path}/_index/entries"
+        return AppendTable(self.spark, path, self._index_schema, self.key, folders_by="anio")
 
 
 class RecordStore(DocumentTable):
-    """One document per bill. A change appends the whole document again with a higher `revision`."""
+    """One document per bill. A change appends the whole document again with a higher `revision`.
+
+    The index has each document's keywords and the file that holds it. So a harvest finds out what
+    it changes without reading any JSON, and then opens only the files of those documents.
+    """
+
+    _index_schema = """
+        expediente string, revision int, keywords array<string>, is_placeholder boolean,
+        file string, anio int
+    """
 
     def read(self) -> DataFrame:
         """The latest revision of each document."""
-        revised = self._revision_index.read() if self._index_is_whole() else self._revised()
+        revised = self._entries().where("revision > 0")
         latest = revised.groupBy(self.key).agg(F.max("revision").alias("latest"))
         documents = self._documents().join(latest, self.key, "left")
         return documents.where("coalesce(revision = latest, true)").drop("latest")
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
-        super().write(rows.withColumn("revision", F.lit(0)), mode)
-
-    def revise(self, rows: DataFrame) -> None:
-        """Store changed documents, each of which still has the `revision` that it was read with."""
-        revised = rows.withColumn("revision", F.zeroifnull("revision") + 1)
+    def keys(self) -> DataFrame:
+        return self._entries().where("revision = 0").select(self.key, "anio")
+
+    def look_up(self, bills: DataFrame) -> DataFrame:
+        """The index entry of the latest revision of each of these bills that is stored."""
+        if self.is_new():
+            return self._entries()
+        of_these_years = self._entries().where(in_years_of(bills))
+        return last_per(of_these_years.join(bills, self.key, "left_semi"), [self.key], ["revision"])
+
+    def fetch(self, entries: DataFrame) -> DataFrame:
+        """The documents that some index entries stand for."""
+        files = [file for (file,) in entries.select("file").distinct().take(_MAX_FILES + 1)]
+        if len(files) > _MAX_FILES:
+            documents = self._documents().where(in_years_of(entries))
+        else:
+            documents = self.read_files([f"{self.path}/{file}" for file in files])
+        return documents.fillna(0, "revision").join(entries, [self.key, "revision"], "left_semi")
+
+    def write(self, rows: DataFrame) -> None:
+        """Store documents unchecked. A changed one still has the `revision` it was read with."""
+        earlier = F.col("revision") if "revision" in rows.columns else F.lit(None)
         with self._writing():
-            AppendTable.write(self, revised)
-            self._revision_index.write(revised)
-
-    def _catch_up(self) -> None:
-        super()._catch_up()
-        self._revision_index.write(self._revised().subtract(self._revision_index.read()))
-
-    def _revised(self) -> DataFrame:
-        return self._documents().where("revision > 0").select(self.key, "revision")
-
-    @property
-    def _revision_index(self) -> AppendTable:
-        schema = f"{self.key} string, revision int"
-        return AppendTable(self.spark, f"{self.path}/_index/revisions", schema, self.key)
+            old_files = set(self._documents().inputFiles())
+            AppendTable.write(self, rows.withColumn("revision", F.zeroifnull(earlier + 1)))
+            new_files = set(self._documents().inputFiles()) - old_files
+            self._index.write(self._describe(self.read_files(list(map(unquote, new_files)))))
+
+    def _describe(self, documents: DataFrame) -> DataFrame:
+        return documents.select(
+            self.key,
+            F.zeroifnull("revision").alias("revision"),
+            "keywords",
+            is_placeholder().alias("is_placeholder"),
+            F.substring_index(F.input_file_name(), "/", -2).alias("file"),
+            "anio",
+        )
 
 
 def record_store(spark: SparkSession, path: str) -> RecordStore:

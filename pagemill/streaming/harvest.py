@@ -47,7 +47,7 @@ class FullHarvest(PageStreamJob):
         unlogged = failed.join(self.failed_pages.current(before=batch_id), PAGE, "left_anti")
         run_together(
             self.spark,
-            lambda: store_unseen(found.bills, self.store, self.filed),
+            lambda: store_unseen(found, self.store, self.filed),
             lambda: self._publish("rejects", found.keyless, batch_id),
             lambda: self.failed_pages.write(failed, batch_id),
             lambda: extend_failure_log(unlogged, self.folder, batch_id),
