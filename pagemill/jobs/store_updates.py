@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import card, labels
 from pagemill.functions.binding import once
-from pagemill.functions.card import STEPS
+from pagemill.functions.card import CHILD_TABLES, STEPS
 from pagemill.functions.labels import label, label_entry, stored_keywords
 from pagemill.functions.text import clean_items, or_empty, strip_to_null
 from pagemill.operators.cards import CARD_ORDER, add_card_html, keyed_cards, latest_cards, tag_cards
 from pagemill.operators.fetches import keyword_searches
 from pagemill.operators.joins import lookup
-from pagemill.operators.merges import gain_keywords, insert_records, parse_unknown, unseen_keywords
-from pagemill.operators.records import explode_child_rows, parse_records
-from pagemill.operators.reshape import is_placeholder
+from pagemill.operators.merges import (
+    gain_keywords,
+    insert_bills,
+    insert_records,
+    parse_unknown,
+    unseen_keywords,
+)
+from pagemill.operators.records import as_bills, as_child_tables, explode_child_rows, parse_records
+from pagemill.operators.reshape import child_rows_from_cells, is_placeholder
 from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
 from pagemill.sinks.bill_store import INSERT, REPLACE, BillStore, Change
@@ -63,8 +69,13 @@ def import_records(records: DataFrame, store: BillStore) -> None:
     # A document from a record file has no fetch time. Any card is then newer than it.
     as_of = F.coalesce("fetched_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     unknown = tagged.where(~is_placeholder()).join(bills, "expediente", "left_anti")
-    inserts = insert_records(materialize(unknown.withColumn("fetched_at", as_of)), store)
-    store.commit(gain_keywords(bills, tagged), *inserts)
+    unknown = materialize(unknown.withColumn("fetched_at", as_of))
+    far_out = unknown.withColumnRenamed("other_cells", "cells")
+    children = [
+        listed.unionByName(child_rows_from_cells(far_out, table))
+        for table, listed in zip(CHILD_TABLES, as_child_tables(unknown), strict=True)
+    ]
+    store.commit(gain_keywords(bills, tagged), *insert_bills(as_bills(unknown), children, store))
 
 
 def retag_bills(params: DataFrame, store: BillStore) -> DataFrame:

@@ -34,6 +34,12 @@ def parse_records(cards: DataFrame) -> DataFrame:
 
 def summarise_records(records: DataFrame) -> DataFrame:
     """Each record's single values, with the number of its labels and child rows."""
+
+    def n_rows(table: ChildTable) -> Column:
+        far_out = F.filter("other_cells", lambda x: x["column_name"].startswith(table.cell_name()))
+        n_far_out = F.zeroifnull(F.array_size(F.array_distinct(far_out["ord"])))
+        return F.size(F.array_compact(table.column)) + n_far_out
+
     return records.select(
         "expediente",
         "anio",
@@ -43,9 +49,9 @@ def summarise_records(records: DataFrame) -> DataFrame:
         "link",
         "sumario",
         F.size("meta").alias("n_labels"),
-        F.size("firmantes").alias("n_signers"),
-        F.size("giros").alias("n_referrals"),
-        F.size("tramites").alias("n_steps"),
+        n_rows(card.SIGNERS).alias("n_signers"),
+        n_rows(card.REFERRALS).alias("n_referrals"),
+        n_rows(card.STEPS).alias("n_steps"),
     )
 
 
@@ -73,7 +79,8 @@ def explode_child_rows(
 ) -> DataFrame:
     """One row per item of a list of header-to-cell maps, with its `ord` and the table's fields."""
     exploded = bills.select("expediente", *keep, F.posexplode(rows).alias("ord", "_row"))
-    return exploded.select("expediente", "ord", *table.pick_fields(F.col("_row")), *keep)
+    present = exploded.where(F.isnotnull("_row"))
+    return present.select("expediente", "ord", *table.pick_fields(F.col("_row")), *keep)
 
 
 def nest_child_rows(rows: DataFrame, table: ChildTable) -> DataFrame:

@@ -24,6 +24,7 @@ TYPE_CELL = "Tipo de Proyecto"
 TITLE_CELL = "Título"
 FIXED_CELLS = {TYPE_CELL: "tipo", TITLE_CELL: "titulo", "Link": "link", "Sumario": "sumario"}
 
+_MAX_MISSING_ROWS = 10_000
 _CHILD_TITLE = f"({'|'.join(table.title for table in CHILD_TABLES)})"
 # Matches at the start of the name of every cell that does not come from a label.
 _NOT_A_LABEL = "|".join(
@@ -126,9 +127,13 @@ def records_from_cells(bills: DataFrame, *keep: str) -> DataFrame:
     """Records in the shape of `schemas.RECORD`, from each bill's list of filled `cells`.
 
     The list holds `struct<ord, column_name, cell>`, one item per cell. A null list gives a
-    placeholder.
+    placeholder. A child row stays at its `ord`, with a null for each row that is missing before it.
+    Cells so far out that this would bloat the record are kept among `other_cells` instead.
     """
 
+    def is_listed(item: Column) -> Column:
+        return item["ord"] < F.size("cells") + _MAX_MISSING_ROWS
+
     def named(pattern: str) -> Column:
         return F.filter(or_empty("cells"), lambda item: item["column_name"].rlike(pattern))
 
@@ -138,14 +143,17 @@ def records_from_cells(bills: DataFrame, *keep: str) -> DataFrame:
     def as_rows(cells: Column) -> Column:
         def row(position: Column) -> Column:
             items = F.filter(cells, lambda item: item["ord"] == position)
-            return F.map_from_entries(F.transform(items, _header_and_cell))
+            filled = F.map_from_entries(F.transform(items, _header_and_cell))
+            return F.when(F.array_contains(cells["ord"], position), filled)
 
-        return F.transform(F.sort_array(F.array_distinct(cells["ord"])), row)
+        last = F.array_max(F.filter(cells, is_listed)["ord"])
+        return or_empty(F.transform(F.sequence(F.lit(0), last), row))
 
     tables = F.transform(F.array(*(named(rf"\A{t.title}\.") for t in CHILD_TABLES)), as_rows)
     labels = single(rf"\A(?!{_NOT_A_LABEL})")
     unlisted = named(rf"\A(?!{KEYWORD_CELL}\z|{_CHILD_TITLE}\.)")
-    others = F.filter(unlisted, lambda item: item["ord"] > 0)
+    far_out = F.filter(named(rf"\A{_CHILD_TITLE}\."), lambda item: ~is_listed(item))
+    others = F.concat(F.filter(unlisted, lambda item: item["ord"] > 0), far_out)
     return bills.withColumn("tables", once(tables)).select(
         "expediente",
         *keep,
