@@ -26,7 +26,7 @@ def landing_path() -> Column:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per HTML file. The identity columns are null if its path does not carry them."""
-    files = read_whole_files(spark, folder, "*.html")
+    files = read_whole_files(spark, folder, ".html")
     keyword, run_id, page_no, fetch_id = (first_match("path", _IDENTITY, n) for n in (1, 2, 3, 4))
     return files.select(
         fetch_id.try_cast("bigint").alias("fetch_id"),

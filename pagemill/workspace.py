@@ -11,11 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# Hadoop's names for the kinds of storage that Arrow can open too, each with Arrow's.
+_ARROW_SCHEMES = {name: name for name in "file hdfs gs abfs abfss s3".split()} | {"s3a": "s3"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that is removed again when the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, f"{shared_folder(spark)}/{purpose}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path starts with the prefix, and remove it after the block."""
+    folder = _new_folder(spark, prefix)
+    try:
+        yield folder
+    finally:
+        _free(spark, folder)
 
 
 @contextmanager
@@ -141,6 +150,15 @@ def file_status(spark: SparkSession, address: str) -> tuple[str, int]:
     return status.getPath().toString(), status.getModificationTime()
 
 
+def task_address(spark: SparkSession, path: str) -> str:
+    """The URI by which Arrow opens a path in a task; a `NotImplementedError` if it cannot."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    if uri.getScheme() not in _ARROW_SCHEMES:
+        raise NotImplementedError(f"tasks cannot open {path}; use {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[uri.getScheme()]}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
 def disk_usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files and bytes lie at or below a path."""
     file_system, location = _locate(spark, path)
@@ -154,6 +172,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _table_folder(spark: SparkSession) -> str:
     scope = _SCOPE.get()
     return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
