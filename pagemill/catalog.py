@@ -2,12 +2,14 @@
 
 from pagemill.jobs import (
     archives,
+    current_results,
     fetch_followup,
     full_harvest,
     keyword_harvest,
     keyword_reach,
     page_loading,
     record_files,
+    record_folder,
     rerun_digest,
     shared_harvest,
     store_exports,
@@ -23,6 +25,7 @@ from pagemill.plans import (
     lineage,
     network,
     procedure,
+    search_audit,
     searches,
     signers,
     site_drift,
@@ -40,6 +43,7 @@ _ALL = (
     keyword_harvest.keyword_harvest_with_store,
     keyword_harvest.document_store_reharvest,
     shared_harvest.shared_store_harvest,
+    current_results.current_results_publish,
     rerun_digest.rerun_digest,
     store_mending.store_consolidation,
     store_mending.store_repair,
@@ -50,6 +54,7 @@ _ALL = (
     record_files.record_files_export,
     record_files.record_files_adoption,
     record_files.record_files_from_cards,
+    record_folder.record_folder_publish,
     store_exports.store_documents,
     store_exports.store_wide_export,
     store_exports.child_cells_long,
@@ -104,6 +109,7 @@ _ALL = (
     searches.search_facets,
     searches.ranked_title_search,
     searches.search_requests,
+    search_audit.site_search_audit,
     signers.signer_activity,
     signers.top_signers_by_keyword,
     signers.bloc_cooperation,

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 from pagemill.catalog import QUERIES
 from pagemill.jobs import (
     archives,
+    current_results,
     fetch_followup,
     full_harvest,
     keyword_harvest,
     keyword_reach,
     page_loading,
     record_files,
+    record_folder,
     rerun_digest,
     shared_harvest,
     store_exports,
@@ -45,6 +47,7 @@ _HELP = {
     "records": "folder of the JSON record store",
     "store": "folder for the updates of the bill store, which starts as that of the data folder",
     "source": "file or folder to read",
+    "folder": "folder of column-major record files, one <key>.json per bill",
     "name": "name of the query, stream or harvest",
     "every": "keep running and look for new pages at this interval, such as '1 minute'",
     "output": "new Parquet folder for the result; without it the first rows are shown",
@@ -135,6 +138,12 @@ def harvest_keywords(spark: SparkSession, data: str, records: str, results: str)
     keyword_harvest.harvest_keywords(*_harvest_inputs(spark, data), records, results)
 
 
+@command
+def harvest_runs(spark: SparkSession, data: str, records: str, results: str) -> None:
+    """Harvest the runs that are due, and keep each sheet's last export and log in sheet-<id>."""
+    current_results.harvest_runs(*_harvest_inputs(spark, data), records, results)
+
+
 @command
 def harvest_into_store(spark: SparkSession, data: str, store: str, results: str) -> None:
     """Merge the bills that the sheets' keywords found into the bill store, and export them."""
@@ -261,10 +270,21 @@ def adopt_files(spark: SparkSession, data: str, records: str) -> None:
 
 
 @command
-def file_new_bills(spark: SparkSession, data: str, results: str) -> None:
+def file_new_bills(spark: SparkSession, data: str, folder: str) -> None:
     """Write column-major record files for the bills that lack one."""
     files = read_optional_table(spark, data, "record_files")
-    record_files.file_new_bills(read_pages(spark, data), files, results)
+    record_files.file_new_bills(read_pages(spark, data), files, folder)
+
+
+@command
+def publish_record_folder(
+    spark: SparkSession, data: str, folder: str, results: str, store: str | None = None
+) -> None:
+    """Give a folder one record file per bill: its sound file, or else one from the bill store."""
+    files = read_optional_table(spark, data, "record_files")
+    bills = BillStore(spark, store or data, data)
+    tables = bills.read("bills"), bills.read_children()
+    record_folder.publish_record_folder(files, *tables, folder, results)
 
 
 @command

@@ -15,7 +15,7 @@ REFILES = "Reproduce"
 TREATED_WITH = "Tratado con"
 
 
-def label(name: str, meta: Column | str = "meta") -> Column:
+def label(name: Column | str, meta: Column | str = "meta") -> Column:
     """The stripped value of the last entry with this label; null if it is blank or absent."""
     entries = F.filter(meta, lambda entry: entry["etiqueta"] == name)
     return strip_to_null(F.try_element_at(entries, F.lit(-1))["valor"])

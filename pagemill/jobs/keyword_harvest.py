@@ -12,7 +12,7 @@ from pagemill.functions.keys import key_year
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import is_blank
 from pagemill.operators.cards import CARD_ORDER, Findings, sift_pages
-from pagemill.operators.fetches import SEARCH, strip_keyword
+from pagemill.operators.fetches import planned_pages
 from pagemill.operators.merges import gain_keywords, insert_records, with_new_keywords
 from pagemill.operators.records import as_child_tables
 from pagemill.operators.reshape import (
@@ -28,16 +28,10 @@ from pagemill.sinks.harvest_results import publish_harvest
 from pagemill.sinks.reports import write_report
 from pagemill.sinks.sheet_export import Sheet, export_sheet, export_table
 from pagemill.sources.record_files import filed_keys, filled_cells, sort_out_files
-from pagemill.sources.sheets import run_keywords
 from pagemill.sources.tables import read_pages, read_record_files, read_tables
 from pagemill.workspace import materialize, run_together, scratch_folder
 
 
-def planned_pages(params: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages whose keyword is on the sheet of their run; an unlogged run has none."""
-    return strip_keyword(pages).join(materialize(run_keywords(params, runs)), SEARCH, "left_semi")
-
-
 def harvest_keywords(
     params: DataFrame, runs: DataFrame, pages: DataFrame, store_dir: str, results_dir: str
 ) -> Sheet:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions import card
 from pagemill.functions.keys import file_name_of_key, key_year
-from pagemill.operators.cards import keyed_cards, tag_cards
-from pagemill.operators.records import parse_records, summarise_records
+from pagemill.operators.cards import sift_pages
+from pagemill.operators.records import summarise_records
 from pagemill.operators.reshape import gather_cells, record_file_body, records_from_cells, union_all
 from pagemill.sinks.document_table import RecordStore, record_store
-from pagemill.sinks.reports import publish_report, write_rejects, write_report
+from pagemill.sinks.named_files import write_files
+from pagemill.sinks.reports import write_rejects, write_report
 from pagemill.sinks.results import publishing
 from pagemill.sinks.sheet_export import Sheet, export_sheet
 from pagemill.sources.record_files import (
@@ -19,6 +19,7 @@ from pagemill.sources.record_files import (
     filled_cells,
     newest_files,
     row_ords,
+    scan_record_folder,
     sort_out_files,
     stated_cells,
 )
@@ -84,21 +85,17 @@ def adopt_files(files: DataFrame, store: RecordStore) -> None:
     store.write(records_from_cells(store.lacking(best)))
 
 
-def file_new_bills(pages: DataFrame, files: DataFrame, results_dir: str) -> DataFrame:
-    """Write a record file for each bill on the pages that has none, for tools that read this form.
+def file_new_bills(pages: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Write `<key>.json` into the folder for each bill on the pages that has no record file.
 
-    A file holds the bill's first card and the keywords that found it. The files are written, and
-    returned, as rows of the `record_files` table.
+    A file holds the bill's first card and the keywords that found it. One that the folder already
+    has is left as it is. Returns each file's `path` and `outcome`.
     """
-    found = tag_cards(keyed_cards(pages), ["expediente"], keep=[card.MARKUP])
-    unfiled = found.join(filed_keys(files), "expediente", "left_anti")
-    records = parse_records(unfiled.withColumn("keywords", F.array_remove("keywords", "")))
-    new_files = records.select(
-        file_name_of_key().alias("file_path"),
-        F.col("fetched_at").alias("modified_at"),
-        record_file_body().alias("body"),
-    )
-    return publish_report(new_files, results_dir, "record_files")
+    found = sift_pages(pages)
+    unfiled = found.bills.join(filed_keys(files), "expediente", "left_anti")
+    records = found.records(unfiled.withColumn("keywords", F.array_remove("keywords", "")))
+    new_files = records.select(file_name_of_key(), record_file_body())
+    return write_files(new_files.toDF("path", "content"), folder)
 
 
 def record_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +120,7 @@ def record_files_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_files_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write record files for the bills that lack one; their filled cells, as read back."""
     pages, files = read_pages(spark, data_dir), read_table(spark, data_dir, "record_files")
-    written = check_files(file_new_bills(pages, files, scratch_folder(spark, "record-filing")))
+    folder = scratch_folder(spark, "record-filing")
+    file_new_bills(pages, files, folder)
+    written = check_files(scan_record_folder(spark, folder))
     return written.select("expediente", F.inline(filled_cells(F.col("document"))))

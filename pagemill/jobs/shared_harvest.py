@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pagemill.functions.labels import stored_keywords
 from pagemill.functions.text import or_empty
 from pagemill.jobs.full_harvest import harvest_all_into_store
-from pagemill.jobs.keyword_harvest import merge_hits, planned_pages
+from pagemill.jobs.keyword_harvest import merge_hits
 from pagemill.operators.cards import sift_pages
+from pagemill.operators.fetches import planned_pages
 from pagemill.operators.reshape import union_all
 from pagemill.operators.search import search_bills
 from pagemill.sinks.bill_store import BillStore

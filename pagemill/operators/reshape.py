@@ -38,9 +38,30 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def aligned_cells() -> Column:
+    """The `cells` of each of a record's sheet rows."""
+    lists = F.arrays_zip(
+        F.array(_single_values()).alias("single"),
+        "keywords",
+        *(table.column for table in CHILD_TABLES),
+    )
+
+    def prefixed(row: Column, table: ChildTable) -> Column:
+        prefix = F.lit(table.cell_name())
+        return F.transform_keys(row[table.column], lambda header, _: F.concat(prefix, header))
+
+    def cells(row: Column) -> Column:
+        parts = [row["single"], *(prefixed(row, table) for table in CHILD_TABLES)]
+        keyword = F.create_map(F.lit(KEYWORD_CELL), row["keywords"])
+        return F.map_concat(keyword, *(F.coalesce(part, F.create_map()) for part in parts))
+
+    return F.transform(lists, cells)
+
+
 def sheet_rows(records: DataFrame, *keep: str) -> DataFrame:
     """A record's rows, from `ord` 0 to the end of its longest list. Nothing is shuffled."""
-    return records.select("expediente", *keep, F.posexplode(_aligned()).alias("ord", "cells"))
+    rows = F.posexplode(aligned_cells()).alias("ord", "cells")
+    return records.select("expediente", *keep, rows)
 
 
 def long_cells(rows: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def content_cells() -> Column:
     def is_content(item: Column) -> Column:
         return F.isnotnull(item["cell"]) & (item["column_name"] != KEYWORD_CELL)
 
-    cells = F.concat(F.flatten(F.transform(_aligned(), of_row)), or_empty("other_cells"))
+    cells = F.concat(F.flatten(F.transform(aligned_cells(), of_row)), or_empty("other_cells"))
     return F.filter(F.transform(cells, stripped), is_content)
 
 
@@ -181,7 +202,7 @@ def record_file_body() -> Column:
 
         return F.map_from_arrays(F.transform(names, _as_filed), F.transform(names, column))
 
-    return F.to_json(let(_aligned(), by_column))
+    return F.to_json(let(aligned_cells(), by_column))
 
 
 def _as_filed(cell_name: Column) -> Column:
@@ -198,26 +219,6 @@ def _header_and_cell(item: Column) -> Column:
     return F.struct(F.regexp_replace(item["column_name"], r"\A[^.]*\.", ""), item["cell"])
 
 
-def _aligned() -> Column:
-    """The `cells` of each of a record's sheet rows."""
-    lists = F.arrays_zip(
-        F.array(_single_values()).alias("single"),
-        "keywords",
-        *(table.column for table in CHILD_TABLES),
-    )
-
-    def prefixed(row: Column, table: ChildTable) -> Column:
-        prefix = F.lit(table.cell_name())
-        return F.transform_keys(row[table.column], lambda header, _: F.concat(prefix, header))
-
-    def cells(row: Column) -> Column:
-        parts = [row["single"], *(prefixed(row, table) for table in CHILD_TABLES)]
-        keyword = F.create_map(F.lit(KEYWORD_CELL), row["keywords"])
-        return F.map_concat(keyword, *(F.coalesce(part, F.create_map()) for part in parts))
-
-    return F.transform(lists, cells)
-
-
 def _single_values() -> Column:
     """The fixed cells, and every label whose name is not taken by another kind of cell."""
     labels = F.filter("meta", lambda entry: ~entry["etiqueta"].rlike(rf"\A(?:{_NOT_A_LABEL})"))

@@ -13,6 +13,7 @@ from pagemill.functions import labels
 from pagemill.functions.keys import key_number, key_origin, key_year
 from pagemill.functions.labels import filing_date, label
 from pagemill.functions.text import or_empty, parse_date, parse_integer, strip
+from pagemill.operators.joins import lookup
 from pagemill.operators.reshape import union_all
 from pagemill.operators.substrings import MAX_INLINE_PHRASES, PhraseFinder
 from pagemill.sources import sheets
@@ -37,10 +38,10 @@ _ANY_BILL = "*"
 
 
 def compile_sheets(params: DataFrame) -> DataFrame:
-    """One row per sheet that can match a bill; a sheet with an unreadable value cannot.
+    """One row per sheet.
 
-    Columns: `sheet_id`, `wanted` keywords, `required` terms, `filed_from`, `filed_to`, and the
-    `toggles` that are on.
+    Columns: `sheet_id`, `wanted` keywords, `required` terms, `filed_from`, `filed_to`, the
+    `toggles` that are on, and the `unreadable` fields, which no bill satisfies.
     """
     field, text = F.col("param"), strip("form_text")
     value = (
@@ -62,7 +63,7 @@ def compile_sheets(params: DataFrame) -> DataFrame:
     )
     form = F.col("form")
     required = F.transform(F.lit(list(_BY_SELECTIVITY)), lambda name: _term(name, form[name]))
-    compiled = forms.where(F.forall(F.map_values(form), F.isnotnull)).select(
+    compiled = forms.select(
         "sheet_id",
         sheets.split_keywords(form[sheets.KEYWORDS]).alias("wanted"),
         F.array_compact(required).alias("required"),
@@ -71,6 +72,7 @@ def compile_sheets(params: DataFrame) -> DataFrame:
         form[sheets.SIGNER].alias("signer"),
         form[sheets.COMMITTEE].alias("committee"),
         F.array_intersect(F.map_keys(form), F.lit(list(sheets.TOGGLES))).alias("toggles"),
+        F.map_keys(F.map_filter(form, lambda _, value: F.isnull(value))).alias("unreadable"),
     )
     return materialize(compiled)
 
@@ -83,13 +85,10 @@ def search_bills(
     All filled predicates must hold, and the title must contain one of the keywords if there are
     any. A sheet with nothing filled matches every bill; one with an unreadable value matches none.
     """
-    searches = compile_sheets(params)
-    described = _describe(bills, searches).join(
-        _child_terms(searches, signers, referrals, steps), "expediente", "left"
-    )
+    searches = compile_sheets(params).where(F.size("unreadable") == 0)
     anchored = searches.withColumn("anchor", F.explode(_anchors()))
     candidates = (
-        described.withColumn("terms", F.concat("own_terms", or_empty("child_terms")))
+        _with_terms(searches, bills, signers, referrals, steps)
         .withColumn("anchor", F.explode_outer(_anchoring_terms(anchored)))
         .join(anchored, "anchor")
         .withColumn("keywords", F.array_intersect("wanted", "in_title"))
@@ -106,6 +105,39 @@ def search_bills(
     return matches.select("sheet_id", "expediente", "keywords", "toggles", "tipo")
 
 
+def failed_fields(
+    params: DataFrame, asked: DataFrame, bills: DataFrame, *children: DataFrame
+) -> DataFrame:
+    """Why a search misses a bill: the sorted `failed_params` of each row that is `asked` about.
+
+    Such a row has a `sheet_id`, one `keyword` of that sheet, and the `expediente` of a stored bill.
+    """
+    searches, keys = compile_sheets(params), asked.select("expediente").distinct()
+    concerned = (lookup(rows, keys, "expediente", how="left_semi") for rows in (bills, *children))
+    described = lookup(asked, _with_terms(searches, *concerned), "expediente")
+    filed = F.col("filed_on")
+    holds = {
+        sheets.KEYWORDS: F.array_contains("in_title", F.col("keyword")),
+        sheets.FILED_FROM: F.isnull("filed_from") | (filed >= F.col("filed_from")),
+        sheets.FILED_TO: F.isnull("filed_to") | (filed <= F.col("filed_to")),
+    }
+    failed = F.concat(
+        "unreadable",
+        F.transform(F.array_except("required", "terms"), lambda x: F.substring_index(x, "=", 1)),
+        F.array(*(F.when(condition, None).otherwise(name) for name, condition in holds.items())),
+    )
+    return lookup(described, searches, "sheet_id").select(
+        *asked.columns, F.sort_array(F.array_compact(failed)).alias("failed_params")
+    )
+
+
+def _with_terms(searches: DataFrame, bills: DataFrame, *children: DataFrame) -> DataFrame:
+    """`_describe`, with all of each bill's `terms`."""
+    own = _describe(bills, searches)
+    described = own.join(_child_terms(searches, *children), "expediente", "left")
+    return described.withColumn("terms", F.concat("own_terms", or_empty("child_terms")))
+
+
 def _term(field: Column | str, value: Column) -> Column:
     return F.concat(F.lit(field), F.lit("="), value.cast("string"))
 

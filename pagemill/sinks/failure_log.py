@@ -26,6 +26,11 @@ def one_line() -> Column:
     return F.translate(log_line(), _BREAKS, _PICTURES)
 
 
+def as_logged(line: str) -> Column:
+    """The `log_line` that a line of a file stands for."""
+    return F.translate(line, _PICTURES, _BREAKS)
+
+
 def write_failure_log(failed: DataFrame, run_dir: str) -> None:
     """Write the log of the pages of these failed fetches."""
     _lines(failed).write.text(f"{run_dir}/{FAILURE_LOG}")
@@ -56,7 +61,7 @@ def read_log_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
     run_id = F.regexp_extract("value", rf"\A{_HEADING}(.*)", 1).cast("bigint")
     lines = F.slice(F.split("value", "\n"), 2, _PAGES_PER_PARAGRAPH)
     entries = paragraphs.withColumn("run_id", run_id).withColumn("line", F.explode(lines))
-    line = F.translate("line", _PICTURES, _BREAKS)
+    line = as_logged("line")
     return entries.select(
         "run_id",
         F.regexp_replace(line, r": -?[0-9]+\z", "").alias("keyword"),

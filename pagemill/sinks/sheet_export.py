@@ -13,7 +13,9 @@ from pagemill.operators.reshape import KEYWORD_CELL, long_cells, union_all
 # The width of a spreadsheet. It also bounds the list of column names, which has to be collected.
 MAX_COLUMNS = 16_384
 
-_KEY_HEADERS = ("Exp", "Ord")
+EXPORT = "export"
+KEY_HEADERS = ("Exp", "Ord")
+
 _LONG_CELLS = "expediente string, ord int, column_name string, cell string"
 _CSV = {
     "header": True,
@@ -47,7 +49,7 @@ class Sheet:
         """What the files hold, as `expediente`, `ord`, `column_name` and `cell`."""
         if not self.is_wide:
             return read_csv(self.spark, self.path, _LONG_CELLS)
-        names = _reader(self.spark).csv(self.path, header=False).first()[len(_KEY_HEADERS) :]
+        names = _reader(self.spark).csv(self.path, header=False).first()[len(KEY_HEADERS) :]
         values = [f"cell_{number}" for number in range(len(names))]
         schema = ", ".join(["expediente string", "ord int", *(f"{name} string" for name in values)])
         cells = F.map_from_arrays(F.lit(list(names)), F.array(*values)).cast("map<string,string>")
@@ -56,7 +58,7 @@ class Sheet:
 
 def export_table(rows: DataFrame, run_dir: str) -> DataFrame:
     """Export rows that have fixed columns, sorted by key and `ord`; returns them as read back."""
-    path = f"{run_dir}/export"
+    path = f"{run_dir}/{EXPORT}"
     write_csv(rows.orderBy("expediente", "ord"), path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
@@ -75,8 +77,8 @@ def export_sheet(
     If a spreadsheet cannot hold that many columns, the export has one line per cell instead. A row
     without cells is then a line without a name, and each of `names` also has a line without a key.
     """
-    spark, path = rows.sparkSession, f"{run_dir}/export"
-    room = MAX_COLUMNS - len(_KEY_HEADERS)
+    spark, path = rows.sparkSession, f"{run_dir}/{EXPORT}"
+    room = MAX_COLUMNS - len(KEY_HEADERS)
     named = rows.select(F.explode(F.map_keys("cells"))) if names is None else names
     found = [name for (name,) in named.distinct().take(room + 1)]
     ordered = rows.orderBy(*bill_order, "expediente", "ord")
@@ -88,7 +90,7 @@ def export_sheet(
         return Sheet(spark, path, is_wide=False)
     columns = sorted(found, key=lambda name: (name != KEYWORD_CELL, name))
     wide = ordered.select("expediente", "ord", *(F.col("cells")[name] for name in columns))
-    _write_under_header(wide, [*_KEY_HEADERS, *columns], path)
+    _write_under_header(wide, [*KEY_HEADERS, *columns], path)
     return Sheet(spark, path)
 
 
