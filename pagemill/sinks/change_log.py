@@ -1,39 +1,62 @@
-"""A keyed table that a stream keeps current by writing only the rows each batch changed."""
+"""A keyed table that a stream keeps current by writing only the rows each batch changed.
 
+The keys are split into *buckets* by ranges, not by a hash: a bucket then stays the same size as the
+table grows, and the keys of a batch lie in few of them. A batch opens only its own buckets.
+"""
+
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.functions.keys import key_number, key_year
 from pagemill.operators.joins import lookup
 from pagemill.operators.ranking import last_per
-from pagemill.sinks.reports import write_batch
 from pagemill.sources.tables import no_rows
-from pagemill.workspace import exists, list_names
+from pagemill.workspace import appender, create_marker, exists, list_names
+
+_PART = re.compile("part=([0-9]+)(-whole)?")
+
+
+def run_bucket(n_runs: int = 32) -> Column:
+    """A bucket for so many consecutive values of `run_id`."""
+    return F.expr(f"run_id div {n_runs}")
+
+
+def bill_bucket(n_numbers: int = 5000) -> Column:
+    """A bucket for so many bill numbers of one year. Keys that have neither are hashed."""
+    numbered = F.concat(key_year().cast("string"), F.lit("-"), F.floor(key_number() / n_numbers))
+    return F.coalesce(numbered, F.pmod(F.hash("expediente"), F.lit(16)).cast("string"))
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """One Parquet folder per batch; a key's row in the latest batch is its current one.
+    """A folder for each `bucket`, with a *part* from every batch that changed one of its rows.
 
-    A batch that Spark repeats after a restart completes its own folder, so nothing counts twice.
-    Batches are grouped in *spans*, each of which opens with a copy of the whole table. Readers need
-    only the last span however long the stream has run, and earlier spans may be removed.
+    A key's row from the latest batch is its current one, so a batch that Spark repeats after a
+    restart does no harm. A bucket that reaches `max_parts` gets a part with all its current rows.
+    Readers need nothing older than that, and older parts may be removed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    batches_per_span: int = 100
+    bucket: Column
+    max_parts: int = 32
 
     def write(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Record the rows that a batch changed, and return them as written."""
-        span, position = divmod(batch_id, self.batches_per_span)
-        if span and not position:
-            write_batch(self.current(before=batch_id), self._folder(span), batch_id - 1)
-        return write_batch(changed, self._folder(span), batch_id)
+        buckets = self._append(changed, batch_id, f"{batch_id}")
+        parts = (self._parts(bucket, batch_id + 1, batch_id) for bucket in buckets)
+        if crowded := [folder for own in parts if len(own) >= self.max_parts for folder in own]:
+            self._append(self._latest(self._read(crowded)), batch_id, f"{batch_id}-whole")
+        if not exists(self.spark, done := f"{self.path}/_done/{batch_id}"):
+            create_marker(self.spark, done)
+        written = [f"{self.path}/bucket={bucket}/part={batch_id}" for bucket in buckets]
+        return self._latest(self._read(written, changed.schema.toDDL()))
 
     def accumulate(
         self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]
@@ -46,22 +69,44 @@ class ChangeLog:
 
     def current(self, of: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Each key's latest row; if given, as of `before` a batch and only of the groups `of`."""
-        span = self._last_span() if before is None else (before - 1) // self.batches_per_span
-        if not exists(self.spark, self._folder(span)):
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self._folder(span))
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
+        if before is None:
+            before = 1 + max(map(int, list_names(self.spark, f"{self.path}/_done")), default=-1)
+        buckets = self._buckets(of) if before else []
+        rows = self._read([part for name in buckets for part in self._parts(name, before, before)])
         if of is not None:
             rows = lookup(rows, of.distinct(), *of.columns, how="left_semi")
-        return last_per(rows, self.keys, ["batch"]).drop("batch")
+        return self._latest(rows)
+
+    def _buckets(self, of: DataFrame | None) -> list[str]:
+        if of is not None:
+            # A batch has a bounded number of files, and with that of buckets.
+            return [bucket for (bucket,) in of.select(self.bucket).distinct().collect()]
+        names = (name for name in list_names(self.spark, self.path) if name.startswith("bucket="))
+        return [name.removeprefix("bucket=") for name in names]
 
-    def _folder(self, span: int) -> str:
-        return f"{self.path}/span={span}"
+    def _parts(self, bucket: str, before: int, whole_before: int) -> list[str]:
+        """The folders of the last whole part before one batch, and of all since before another."""
+        folder = f"{self.path}/bucket={bucket}"
+        names = filter(None, map(_PART.fullmatch, list_names(self.spark, folder)))
+        parts = {(int(name[1]), bool(name[2])): f"{folder}/{name[0]}" for name in names}
+        usable = [(n, whole) for n, whole in parts if n < (whole_before if whole else before)]
+        start = max((part for part in usable if part[1]), default=(0, False))
+        return [parts[part] for part in usable if part >= start]
+
+    def _read(self, folders: list[str], schema: str | None = None) -> DataFrame:
+        with_batch = f"{schema or self.schema}, batch bigint"
+        if not folders:
+            return no_rows(self.spark, with_batch)
+        return self.spark.read.schema(with_batch).parquet(*folders)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per(rows, self.keys, ["batch"]).drop("batch")
 
-    def _last_span(self) -> int:
-        """The last span whose opening copy is complete."""
-        names = (name for name in list_names(self.spark, self.path) if name.startswith("span="))
-        span = max((int(name.removeprefix("span=")) for name in names), default=0)
-        opening = f"{self._folder(span)}/batch={span * self.batches_per_span - 1}/_SUCCESS"
-        return span if span == 0 or exists(self.spark, opening) else span - 1
+    def _append(self, rows: DataFrame, batch_id: int, part: str) -> list[str]:
+        """Write the rows as a part of each of their buckets, and return these."""
+        folders, seen = {"bucket": self.bucket, "part": F.lit(part)}, Observation()
+        placed = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).withColumns(folders)
+        balanced = placed.hint("rebalance", "bucket")
+        observed = balanced.observe(seen, F.collect_set("bucket").alias("buckets"))
+        appender(observed).partitionBy(*folders).parquet(self.path)
+        return seen.get["buckets"]

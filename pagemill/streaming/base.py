@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.sinks.change_log import ChangeLog
@@ -58,5 +58,5 @@ class PageStreamJob(ABC):
     def _publish(self, name: str, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, f"{self.folder}/{name}", batch_id)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, tuple(keys))
+    def _table(self, name: str, schema: str, keys: Sequence[str], bucket: Column) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, tuple(keys), bucket)

@@ -1,5 +1,7 @@
 """Streams that act on the bills of arriving pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pagemill.operators.fetches import PAGE, empty_searches, keyword_searches
 from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
 from pagemill.sinks.bill_store import BillStore
+from pagemill.sinks.change_log import ChangeLog, bill_bucket, run_bucket
 from pagemill.sinks.document_table import record_store
 from pagemill.sinks.failure_log import extend_failure_log
 from pagemill.sources.record_files import filed_keys
@@ -36,7 +39,7 @@ class FullHarvest(PageStreamJob):
         self.store = record_store(spark, store_dir)
         # In year order, so that a batch skips the row groups of other years.
         self.filed = None if files is None else materialize(filed_keys(files).orderBy("anio"))
-        self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE)
+        self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE, run_bucket())
 
     def transform(self, pages: DataFrame) -> DataFrame:
         return empty_searches(pages)
@@ -44,7 +47,8 @@ class FullHarvest(PageStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         found = sift_pages(use_all_cores(batch))
         failed = found.failed.select(PAGE).distinct()
-        unlogged = failed.join(self.failed_pages.current(before=batch_id), PAGE, "left_anti")
+        logged = self.failed_pages.current(of=failed, before=batch_id)
+        unlogged = failed.join(logged, PAGE, "left_anti")
         run_together(
             self.spark,
             lambda: store_unseen(found, self.store, self.filed),
@@ -66,9 +70,9 @@ class KeywordUpsert(PageStreamJob):
     def __init__(self, spark: SparkSession, folder: str, bills: DataFrame):
         super().__init__(spark, folder)
         self.initial = bills.select("expediente", stored_keywords().alias("initial"))
-        self.changed = self._table(
-            "keywords", "expediente string, keywords array<string>", ["expediente"]
-        )
+        self.initial_of = _bucketed(self.initial)
+        schema = "expediente string, keywords array<string>"
+        self.changed = self._table("keywords", schema, ["expediente"], bill_bucket())
 
     def transform(self, pages: DataFrame) -> DataFrame:
         return keyword_searches(pages)
@@ -80,7 +84,7 @@ class KeywordUpsert(PageStreamJob):
         known = or_empty(F.coalesce("keywords", "initial"))
         gaining = (
             hits.join(earlier, "expediente", "left")
-            .join(self.initial.join(hits, "expediente", "left_semi"), "expediente", "left")
+            .join(self.initial_of(hits), "expediente", "left")
             .where(F.size(F.array_except("found", known)) > 0)
         )
         merged = F.array_union(known, F.sort_array("found")).alias("keywords")
@@ -121,27 +125,26 @@ class StateAlerts(PageStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, bills: DataFrame):
         super().__init__(spark, folder)
-        self.stored = bills.select(
-            "expediente", "stored_at", label(labels.STATE).alias("stored_estado")
+        self.stored_of = _bucketed(
+            bills.select("expediente", "stored_at", label(labels.STATE).alias("stored_estado"))
         )
         schema = """
             expediente string, estado string, stored_estado string, first_seen_at timestamp_ntz
         """
-        self.deviations = self._table("deviations", schema, self._KEY)
+        self.deviations = self._table("deviations", schema, self._KEY, bill_bucket())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cards = keyed_cards(use_all_cores(batch))
         shown = once(card.label(labels.STATE)).alias("estado")
+        states = materialize(cards.select("expediente", "fetched_at", shown).dropna())
         deviations = (
-            cards.select("expediente", "fetched_at", shown)
-            .dropna()
-            .transform(lookup, self.stored, "expediente")
+            lookup(states, self.stored_of(states), "expediente")
             .where(F.col("fetched_at") > F.col("stored_at"))
             .where(~F.equal_null("estado", "stored_estado"))
             .groupBy(*self._KEY, "stored_estado")
             .agg(F.min("fetched_at").alias("first_seen_at"))
         )
-        earlier = self.deviations.current(before=batch_id).select(
+        earlier = self.deviations.current(of=states.select(self._KEY), before=batch_id).select(
             *self._KEY, F.col("first_seen_at").alias("known_since")
         )
         is_new = F.isnull("known_since")
@@ -175,3 +178,11 @@ def stream_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     bills = read_table(spark, data_dir, "bills")
     job = StateAlerts(spark, scratch_folder(spark, "state-alerts"), bills)
     return job.catch_up(stream_landed_pages(spark, data_dir))
+
+
+def _bucketed(bills: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Copy one row per bill into buckets, once, and give a way to read those of a batch's bills."""
+    spark, schema = bills.sparkSession, bills.schema.toDDL()
+    table = ChangeLog(spark, scratch_folder(spark, "bills"), schema, ("expediente",), bill_bucket())
+    table.write(bills, batch_id=0)
+    return lambda rows: table.current(of=rows.select("expediente"))

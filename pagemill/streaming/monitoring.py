@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.page import BROKEN, FAILED, GOOD
-from pagemill.functions.times import seconds_between, time_slot
+from pagemill.functions.times import month_of, seconds_between, time_slot
 from pagemill.operators.fetches import (
     FETCH_ORDER,
     PAGE,
@@ -24,6 +24,7 @@ from pagemill.operators.fetches import (
 )
 from pagemill.operators.joins import lookup
 from pagemill.schemas import PAGE_KEY
+from pagemill.sinks.change_log import run_bucket
 from pagemill.sinks.failure_log import extend_failure_log, log_line
 from pagemill.sinks.fetch_ledger import FetchLedger
 from pagemill.sources.tables import stream_landed_pages
@@ -54,8 +55,11 @@ class FailureLog(FetchMonitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{PAGE_KEY}, n_failures bigint, first_failed_at timestamp_ntz, recovered boolean"
-        self.pages = self._table("pages", schema, PAGE)
+        schema = f"""
+            {PAGE_KEY}, n_failures bigint, first_failed_at timestamp_ntz, recovered boolean,
+            logged_by bigint
+        """
+        self.pages = self._table("pages", schema, PAGE, run_bucket())
 
     def take_in(self, fetches: DataFrame, batch_id: int) -> None:
         outcomes = fetches.select(
@@ -63,16 +67,17 @@ class FailureLog(FetchMonitor):
             _one_if(FAILED).alias("n_failures"),
             F.when(is_in(FAILED), F.col("fetched_at")).alias("first_failed_at"),
             is_in(GOOD).alias("recovered"),
+            F.when(is_in(FAILED), batch_id).cast("bigint").alias("logged_by"),
         )
-        self.pages.accumulate(
-            outcomes, batch_id, n_failures=F.sum, first_failed_at=F.min, recovered=F.bool_or
+        firsts = {"first_failed_at": F.min, "logged_by": F.min}
+        changed = self.pages.accumulate(
+            outcomes, batch_id, n_failures=F.sum, recovered=F.bool_or, **firsts
         )
-        failed = fetches.where(is_in(FAILED)).select(PAGE)
-        logged = self.pages.current(of=failed, before=batch_id).where("n_failures > 0")
-        extend_failure_log(failed.join(logged, PAGE, "left_anti"), self.folder, batch_id)
+        extend_failure_log(changed.where(F.col("logged_by") == batch_id), self.folder, batch_id)
 
     def result(self) -> DataFrame:
-        return self.pages.current().where("n_failures > 0").withColumn("log_line", log_line())
+        failed = self.pages.current().where("n_failures > 0").drop("logged_by")
+        return failed.withColumn("log_line", log_line())
 
 
 class FailureWindows(FetchMonitor):
@@ -81,7 +86,7 @@ class FailureWindows(FetchMonitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, n_fetches bigint, n_failed bigint, n_broken bigint"
-        self.windows = self._table("windows", schema, ["window_start"])
+        self.windows = self._table("windows", schema, ["window_start"], month_of("window_start"))
 
     def take_in(self, fetches: DataFrame, batch_id: int) -> None:
         counts = fetches.select(
@@ -103,12 +108,12 @@ class SearchProgress(PageStreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         read = "first_read struct<fetched_at:timestamp_ntz,fetch_id:bigint,stated_total:int>"
-        self.pages = self._table("pages", f"{PAGE_KEY}, {read}", PAGE)
+        self.pages = self._table("pages", f"{PAGE_KEY}, {read}", PAGE, run_bucket())
         schema = """
             run_id bigint, keyword string, total int, pages_read bigint, next_page int,
             completed_at timestamp_ntz
         """
-        self.searches = self._table("searches", schema, SEARCH)
+        self.searches = self._table("searches", schema, SEARCH, run_bucket())
 
     def transform(self, pages: DataFrame) -> DataFrame:
         return landed_outcomes(pages)
@@ -116,7 +121,7 @@ class SearchProgress(PageStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reads = materialize(batch.groupBy(PAGE).agg(first_read()))
         changed = self.pages.accumulate(reads, batch_id, first_read=F.min)
-        pages = self.pages.current(of=changed.select(SEARCH))
+        pages = self.pages.current(of=changed.select(SEARCH), before=batch_id + 1)
         self.searches.write(_progress(pages), batch_id)
 
     def result(self) -> DataFrame:
@@ -138,7 +143,7 @@ class FetchSessions(FetchMonitor):
             run_id bigint, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz,
             n_fetches bigint, n_failed bigint
         """
-        self.slots = self._table("slots", schema, ["run_id", "slot"])
+        self.slots = self._table("slots", schema, ["run_id", "slot"], run_bucket())
 
     def take_in(self, fetches: DataFrame, batch_id: int) -> None:
         counts = fetches.select(
@@ -182,7 +187,7 @@ class RetryMatch(FetchMonitor):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
         schema = f"fetch_id bigint, {PAGE_KEY}, retry_fetch_id bigint, wait_seconds double"
-        self.matches = self._table("matches", schema, ["fetch_id"])
+        self.matches = self._table("matches", schema, ["fetch_id"], run_bucket())
 
     def take_in(self, fetches: DataFrame, batch_id: int) -> None:
         own = time_slot("fetched_at", self.within_seconds)

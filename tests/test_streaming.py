@@ -1,14 +1,20 @@
 """Streams fed out of order, with repeated deliveries, a restart and a batch that runs twice."""
 
 import random
+from contextvars import ContextVar
+from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from pagemill.sinks.change_log import ChangeLog
 from pagemill.sources.tables import read_tables, stream_pages
 from pagemill.streaming import harvest, monitoring
 from tests.support import brute_force
+from tests.support.markup import ERROR_PAGE, card, fetch, page, span
 from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
 
@@ -105,13 +111,49 @@ def test_the_full_harvest_stores_each_bill_once(spark, fed, model):
     assert_same_rows(rejects.select("fetch_id", "card_pos").distinct(), keyless)
 
 
-def test_a_change_log_needs_only_its_last_span(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), "key bigint, value int", ("key",), batches_per_span=2)
-    for batch_id in [0, 1, 2, 2, 3, 4]:
-        log.write(
-            spark.range(batch_id, 5).selectExpr("id AS key", f"{batch_id} AS value"), batch_id
-        )
-    (tmp_path / "span=3" / "batch=5").mkdir(parents=True)
+def test_a_bucket_needs_only_the_parts_since_it_was_written_whole(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key bigint, value int", ("key",), F.expr("key div 3"), 3)
+    for batch_id in [0, 1, 2, 2, 3, 4, 5]:
+        changed = spark.range(batch_id, 5).selectExpr("id AS key", f"{batch_id} AS value")
+        assert_same_rows(log.write(changed, batch_id), changed)
+    # What a batch leaves when it stops while it writes a bucket whole.
+    (tmp_path / "bucket=1" / "part=6-whole").mkdir()
     assert_same_rows(log.current(), [(n, n) for n in range(5)])
-    assert all("span=2" in file for file in log.current().inputFiles())
+    folders = {"/".join(file.split("/")[-3:-1]) for file in log.current().inputFiles()}
+    assert folders == {"bucket=0/part=2-whole", "bucket=1/part=4-whole"}
     assert_same_rows(log.current(before=2), [(n, min(n, 1)) for n in range(5)])
+
+
+def test_the_rows_read_per_batch_do_not_grow_with_the_history(make_table, tmp_path, monkeypatch):
+    opened, read_parquet = ContextVar("opened", default=[]), DataFrameReader.parquet
+
+    def noting_files(reader, *paths):
+        table = read_parquet(reader, *paths)
+        opened.get().extend(table.inputFiles())
+        return table
+
+    def landed(number, attempt=0):
+        """A made-up run on a day of its own: a bill found by two searches, and a failed page."""
+        listing = page(card(f"{number * 100}-D-2024", labels=span("Estado", f"nuevo {attempt}")))
+        pages = [(listing, f"agua {attempt}", 1), (listing, " ", 1), (ERROR_PAGE, " ", 2 + attempt)]
+        first_id, seconds = 10 * number + 5 * attempt, 86_400 * number
+        return [fetch(n, *own, number, seconds) for n, own in enumerate(pages, first_id)]
+
+    def rows_read(case):
+        job, n_runs = case
+        stored = [(f"{n * 100}-D-2024", datetime(2023, 1, 1), *[None] * 6) for n in range(n_runs)]
+        bills = make_table("bills", stored)
+        inputs = [bills] if job in (harvest.KeywordUpsert, harvest.StateAlerts) else []
+        stream = job(bills.sparkSession, f"{tmp_path}/{job.__name__}{n_runs}", *inputs)
+        history = [row for number in range(n_runs) for row in landed(number)]
+        for batch_id, rows in enumerate([history, landed(0, attempt=1)]):
+            opened.set([])
+            stream.apply(stream.transform(make_table("result_pages", rows)), batch_id)
+        return sum(pq.read_metadata(file).num_rows for file in opened.get())
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting_files)
+    jobs = [monitoring.FailureLog, monitoring.SearchProgress, monitoring.FetchSessions]
+    jobs += [monitoring.FailureWindows, harvest.KeywordUpsert, harvest.StateAlerts]
+    read = precomputed(rows_read, list(product(jobs, (60, 180))))
+    assert [read((job, 180)) for job in jobs] == [read((job, 60)) for job in jobs]
+    assert all(read((job, 60)) > 30 for job in jobs)
