@@ -10,25 +10,27 @@ import pytest
 from pagemill.catalog import QUERIES
 from pagemill.schemas import TABLES
 from pagemill.session import build_session
+from pagemill.sinks.results import current
 from tests.support.model import Model
 from tests.support.odd_rows import ODD_ROWS
 from tests.support.parallel import precomputed
 
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Tests are too short for the optimising compiler to pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "4",
+    # Any join without a condition fails.
+    "spark.sql.crossJoin.enabled": "false",
+    # A zone whose clocks change during the made-up fetches: no result may depend on it.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "4g",
-        # Tests are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "4",
-        # Any join without a condition fails.
-        "spark.sql.crossJoin.enabled": "false",
-        # A zone whose clocks change during the made-up fetches: no result may depend on it.
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -71,3 +73,9 @@ def result_of(request, spark, data_dir):
 def make_table(spark):
     """Builds one of the declared tables from rows."""
     return lambda name, rows: spark.createDataFrame(rows, TABLES[name])
+
+
+@pytest.fixture
+def published(spark, tmp_path):
+    """The path of a current table in the test's folder, or in a results folder below that."""
+    return lambda name, below="": Path(current(spark, str(tmp_path / below), name))

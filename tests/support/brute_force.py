@@ -1,11 +1,12 @@
 """What each query should return, worked out by plain loops. Each function yields the rows."""
 
 import hashlib
+import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby, pairwise, product
 from urllib.parse import parse_qs, urlsplit
 
 from tests.support.model import (
@@ -437,6 +438,96 @@ def rerun_digest(data):
                     yield run, key, sheet, previous, "altered", sorted(names), False
 
 
+@expected
+def current_results_publish(data):
+    first_cards, keywords, results = {}, defaultdict(list), {}
+    for run in (run for run in data.runs if run.sheet_id is not None):
+        wanted = clean_list(data.keyword_items[run.run_id])
+        fetches = [f for f in data.fetches if f.run_id == run.run_id and f.keyword in wanted]
+        hits = group((card for f in fetches for card in f.cards if card.key), lambda card: card.key)
+        records = []
+        for key, cards in hits.items():
+            stored = first_cards.setdefault(key, cards[0])
+            keywords[key] = unique(keywords[key] + keywords_of(cards))
+            title = filled(stored.titulo) and stored.titulo
+            records.append((key, title, keywords[key], len(content(stored.cells([])))))
+        failed = sorted({(wanted.index(f.keyword), f.page_no) for f in fetches if f.failed})
+        results[run.sheet_id] = run.run_id, [f"{wanted[at]}: {n}" for at, n in failed], records
+    return ((sheet_id, *result) for sheet_id, result in results.items())
+
+
+@expected
+def record_folder_publish(data):
+    for file in data.documents.values():
+        columns = json.loads(file.body, object_pairs_hook=tuple)
+        cells = {(c, row): v for c, rows in columns for row, v in rows if v is not None}
+        yield from ((file.name, *place, str(value), "file") for place, value in cells.items())
+    children = {title: stored_rows(data, title) for title in HEADERS}
+    for key, bill in data.bills.items():
+        if key in data.documents or not re.fullmatch(r"\d+(-\w+-|/)\d+", key):
+            continue
+        single = {"Tipo de Proyecto": bill.tipo, "Título": bill.titulo}
+        single |= {"Link": bill.link_url, "Sumario": bill.sumario}
+        cells = {(name, 0): v for name, v in (bill.labels | single).items() if name is not None}
+        cells |= {(KEYWORD, n): keyword for n, keyword in enumerate(bill.tags or [" "])}
+        for title, headers in HEADERS.items():
+            for n, row in children[title][key].items():
+                cells |= {(str((title, header)), n): v for header, v in zip(headers, row)}
+        for (column, n), value in cells.items():
+            if value is not None:
+                yield f"{key.replace('/', '-')}.json", column, f"('{key}', {n})", value, "store"
+
+
+def failed_fields(form, keyword, bill, signers, referrals, steps):
+    """The fields of a sheet that a stored bill does not satisfy."""
+    number, origin, year = key_parts(bill.expediente)
+    agenda = [*map(to_integer, (bill.labels.get("Orden del Dia") or "").split("/")), None]
+    texts = {"strTipo": bill.tipo, "strLey": bill.labels.get("Ley")}
+    texts["strCamIni"] = bill.labels.get("Iniciado en")
+    numbers = {"strNumExp": number, "strNumExpAnio": year}
+    numbers |= {"strOrdenDelDiaNro": agenda[0], "strOrdenDelDiaAnio": agenda[1]}
+    for field, (text, day) in sorted(item for item in form.items() if item[0]):
+        text = text.strip()
+        holds = {name: value == text for name, value in texts.items()}
+        holds |= {name: n is not None and n == to_integer(text) for name, n in numbers.items()}
+        for step in product(("Diputados", "Senado"), ("Dictamen", "Aprobado")):
+            holds[f"str{step[1]}{step[0]}"] = any(row[:2] == step for row in steps)
+        holds |= {
+            "strPalabras": keyword.lower() in (bill.titulo or "").lower(),
+            "strNumExpOrig": origin == text.upper(),
+            "strFechaInicio": day and bill.filed_on and day <= bill.filed_on,
+            "strFechaFin": day and bill.filed_on and day >= bill.filed_on,
+            "strFirmante": any(text in (row[0] or "") for row in signers),
+            "strComision": any(text in (row[0] or "") for row in referrals),
+        }
+        if not holds.get(field, True):
+            yield field
+
+
+@expected
+def site_search_audit(data):
+    sheet_of = {run.run_id: run.sheet_id for run in data.runs}
+    children = [stored_rows(data, title) for title in HEADERS]
+    answered = (f for f in data.fetches if f.good)
+    planned = (f for f in answered if f.keyword in clean_list(data.keyword_items.get(f.run_id)))
+    for (sheet, keyword), own in group(planned, lambda f: (sheet_of[f.run_id], f.keyword)).items():
+        on_site = {card.key for fetch in own for card in fetch.cards if card.key}
+        is_complete = any(
+            len({f.page_no for f in run if 1 <= f.page_no <= total_of(run)}) == total_of(run)
+            for run in group(own, lambda fetch: fetch.run_id).values()
+        )
+        for key in on_site - data.bills.keys():
+            yield sheet, keyword, key, "unstored", [], False
+        for key, bill in data.bills.items():
+            if key in on_site or keyword.lower() in (bill.titulo or "").lower():
+                rows = (table[key].values() for table in children)
+                failed = list(failed_fields(data.forms[sheet], keyword, bill, *rows))
+                if key in on_site:
+                    yield sheet, keyword, key, "site_only" if failed else "both", failed, False
+                elif not failed:
+                    yield sheet, keyword, key, "local_only", [], not is_complete
+
+
 def shared_store_bills(data):
     """The bills after both harvests, without the sheets that they match."""
     stored = {title: stored_rows(data, title) for title in HEADERS}

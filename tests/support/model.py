@@ -269,19 +269,24 @@ class Model:
         return sorted(self.rows("harvest_runs"), key=lambda run: (run.started_at, run.run_id))
 
     @cached_property
-    def keyword_items(self):
-        """The unstripped items of each logged run's keyword cell."""
-        cells = {}
+    def forms(self):
+        """Each sheet's filled fields, as their text and the date that they stand for."""
+        forms = defaultdict(dict)
         for line in sorted(self.rows("search_params"), key=lambda line: line.row_no):
-            if line.param != "strPalabras":
-                continue
+            text = line.text_value
             if line.date_value:
-                cells[line.sheet_id] = f"{line.date_value:%d/%m/%y}"
+                text = f"{line.date_value:%d/%m/%y}"
             elif line.number_value is not None and not math.isnan(line.number_value):
-                cells[line.sheet_id] = f"{Decimal(repr(line.number_value)).normalize():f}"
-            elif filled(line.text_value):
-                cells[line.sheet_id] = line.text_value
-        return {run.run_id: cells.get(run.sheet_id, "").split(",") for run in self.runs}
+                text = f"{Decimal(repr(line.number_value + 0.0)).normalize():f}"
+            if filled(text):
+                forms[line.sheet_id][line.param] = text, line.date_value or to_date(text)
+        return forms
+
+    @cached_property
+    def keyword_items(self):
+        """The unstripped items of each logged run's keyword cell."""
+        cells = {run.run_id: self.forms[run.sheet_id].get("strPalabras", [""]) for run in self.runs}
+        return {run_id: cell[0].split(",") for run_id, cell in cells.items()}
 
     def is_planned(self, card):
         return card.keyword in clean_list(self.keyword_items.get(card.fetch.run_id))

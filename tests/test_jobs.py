@@ -10,16 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagemill.jobs import store_updates
-from pagemill.jobs.archives import add_to_archives, pack_files
+from pagemill.jobs.archives import add_to_archives, current_archives, pack_files
 from pagemill.jobs.fetch_followup import log_failures
 from pagemill.jobs.full_harvest import harvest_all
 from pagemill.jobs.keyword_harvest import harvest_keywords, harvest_keywords_into_store
 from pagemill.jobs.keyword_reach import read_reach, write_summaries
 from pagemill.jobs.page_loading import current_pages, ingest_pages, load_landing_folder, quarantine
 from pagemill.jobs.record_files import adopt_files, file_new_bills, import_cells
+from pagemill.operators.records import summarise_records
+from pagemill.operators.reshape import content_cells
 from pagemill.schemas import STORED_CHILDREN
 from pagemill.sinks.bill_store import INSERT, REMOVE, BillStore, Change
-from pagemill.sinks.document_table import record_store, yearly_archives
+from pagemill.sinks.document_table import record_store
 from pagemill.sinks.failure_log import read_log_by_run
 from pagemill.sources.landing import landing_path
 from pagemill.sources.record_files import scan_record_folder
@@ -78,10 +80,10 @@ def contents(store):
     return [sorted(store.read(name).collect(), key=repr) for name in ("bills", *STORED_CHILDREN)]
 
 
-def test_keyword_harvest_writes_all_its_outputs(spark, plan, pages, tmp_path):
+def test_keyword_harvest_writes_all_its_outputs(spark, plan, pages, tmp_path, published):
     for _ in range(2):
         harvest_keywords(*plan, pages(), str(tmp_path / "store"), str(tmp_path))
-    header, *rows = csv.reader(lines(tmp_path / "export", ".csv"))
+    header, *rows = csv.reader(lines(published("export"), ".csv"))
     assert header[:3] == ["Exp", "Ord", "Palabra Clave"] and "Firmantes.Cargo" in header
     assert [row[:3] for row in rows] == [
         ["2-D-2024", "0", "agua"],
@@ -91,12 +93,12 @@ def test_keyword_harvest_writes_all_its_outputs(spark, plan, pages, tmp_path):
     ]
     (document,) = map(json.loads, lines(tmp_path / "store" / "anio=2024", ".json"))
     assert document["firmantes"][0] == {"Firmante": "GIL", "Cargo": "autor"}
-    assert lines(tmp_path / "failure_log", ".txt") == ["agua: 2\n"]
-    (reject,) = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert lines(published("failure_log"), ".txt") == ["agua: 2\n"]
+    (reject,) = spark.read.parquet(str(published("rejects"))).collect()
     assert "sin número" in reject.card_html
 
 
-def test_full_harvest_never_touches_a_stored_record(make_table, pages, tmp_path):
+def test_full_harvest_never_touches_a_stored_record(make_table, pages, tmp_path, published):
     harvest_all(pages(" "), str(tmp_path / "store"), str(tmp_path))
     before = snapshot(tmp_path / "store")
     later = make_table("result_pages", [fetch(3, page(card("2-D-2024"), card("3/2024")), " ")])
@@ -104,7 +106,7 @@ def test_full_harvest_never_touches_a_stored_record(make_table, pages, tmp_path)
     assert before.items() <= snapshot(tmp_path / "store").items()
     expected = [("1-D-2020", "CAMBIADO"), ("2-D-2024", "NUEVO"), ("3/2024", "TITULO")]
     assert_same_rows(store.read().select("expediente", "titulo"), expected)
-    assert lines(tmp_path / "failure_log", ".txt") == [": 2\n"]
+    assert lines(published("failure_log"), ".txt") == [": 2\n"]
 
 
 def test_leftovers_of_a_killed_write_are_not_stored_twice(pages, tmp_path):
@@ -190,7 +192,7 @@ def test_a_later_harvest_adds_keywords_and_rebuilds_damaged_documents(
     adopt_files(make_table("record_files", [("1-D-2020.json", EARLIER, "{")]), store)
     harvest_keywords(*plan, pages("agua"), store.path, str(tmp_path))
     # Without its last note the store looks as if that write had been killed, and must recover.
-    max((tmp_path / "store/_index/writes").glob("*.done")).unlink()
+    max((tmp_path / "store/_index/notes").glob("*.done")).unlink()
     for part in snapshot(tmp_path / "store/_index"):
         part.unlink()
     for _ in range(2):
@@ -201,6 +203,19 @@ def test_a_later_harvest_adds_keywords_and_rebuilds_damaged_documents(
     )
 
 
+def test_a_child_row_keeps_its_ord_from_file_to_store(spark, make_table, store, tmp_path):
+    signers = {1: "GIL", 3: "LUNA", 2_000_000_000: "PAZ"}
+    column = {str(("5-D-2020", at)): name for at, name in signers.items()}
+    file = ("5-D-2020.json", EARLIER, json.dumps({"('Firmantes', 'Firmante')": column}))
+    documents = record_store(spark, str(tmp_path / "records"))
+    adopt_files(make_table("record_files", [file]), documents)
+    cells = documents.read().select(F.inline(content_cells())).select("ord", "cell")
+    assert_same_rows(cells, signers.items())
+    assert summarise_records(documents.read()).first().n_signers == 3
+    store_updates.import_records(documents.read(), store)
+    assert_same_rows(store.read("bill_signers").select("ord", "firmante"), signers.items())
+
+
 def test_an_empty_record_file_counts_as_filed(spark, pages, tmp_path):
     folder = tmp_path / "old files"
     folder.mkdir()
@@ -214,31 +229,34 @@ def test_an_empty_record_file_counts_as_filed(spark, pages, tmp_path):
 
 
 def test_record_files_name_child_columns_by_pairs(make_table, pages, tmp_path):
+    (tmp_path / "1-D-2020.json").write_text("kept")
     written = file_new_bills(pages(), make_table("record_files", []), str(tmp_path))
-    document = json.loads(written.where("file_path = '2-D-2024.json'").first().body)
+    assert_same_rows(written, [("1-D-2020.json", "conflict"), ("2-D-2024.json", "written")])
+    assert (tmp_path / "1-D-2020.json").read_text() == "kept"
+    document = json.loads((tmp_path / "2-D-2024.json").read_bytes())
     roles = {"('2-D-2024', 0)": "autor", "('2-D-2024', 1)": None}
     assert document["('Firmantes', 'Cargo')"] == roles
     assert "Título" in document and not any("." in name for name in document)
 
 
-def test_archive_update_touches_only_years_that_gain(spark, make_table, pages, tmp_path):
+def test_archive_update_touches_only_years_that_gain(spark, make_table, pages, tmp_path, published):
     files = make_table(
         "record_files", [("/a/1-D-2020.json", EARLIER, "{"), ("/a/x.txt", EARLIER, "")]
     )
     for _ in range(2):
         pack_files(files, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "rejects")).first().file_path == "/a/x.txt"
-    untouched = snapshot(tmp_path / "archives" / "anio=2020")
+    assert spark.read.parquet(str(published("rejects"))).first().file_path == "/a/x.txt"
+    untouched = snapshot(published("archives") / "anio=2020")
     first, again = (add_to_archives(pages(" "), str(tmp_path)).collect() for _ in range(2))
     assert_same_rows(first, [(2020, 1, 0, 1, False), (2024, 0, 1, 1, True)])
     assert_same_rows(again, [(2020, 1, 0, 1, False), (2024, 1, 0, 1, False)])
-    assert snapshot(tmp_path / "archives" / "anio=2020") == untouched
+    assert snapshot(published("archives") / "anio=2020") == untouched
 
-    members = yearly_archives(spark, str(tmp_path / "archives")).read().collect()
+    members = current_archives(spark, str(tmp_path)).read().collect()
     unpacked = make_table("record_files", [(row.file_name, EARLIER, row.body) for row in members])
     cells = import_cells(unpacked, str(tmp_path)).select("ord", "column_name", "cell").collect()
     assert {(0, "Título", "NUEVO"), (1, "Firmantes.Firmante", "LUNA")} <= set(cells)
-    rejects = spark.read.parquet(str(tmp_path / "rejects")).select("file_path", "problem")
+    rejects = spark.read.parquet(str(published("rejects"))).select("file_path", "problem")
     assert_same_rows(rejects, [("1-D-2020.json", "unreadable_body")])
 
 
@@ -258,10 +276,10 @@ def test_page_loads_add_only_what_is_new(spark, make_table, plan, pages, tmp_pat
     assert_same_rows(set_aside, [(2, "failed", ERROR_PAGE)])
 
 
-def test_the_failure_log_is_replaced(make_table, pages, tmp_path):
+def test_the_failure_log_is_replaced(make_table, pages, tmp_path, published):
     log_failures(pages(), str(tmp_path))
     log_failures(make_table("result_pages", [fetch(9, ERROR_PAGE, run_id=7)]), str(tmp_path))
-    assert lines(tmp_path, ".txt") == ["# run 7\n", "agua: 1\n", "\n"]
+    assert lines(published("failure_log"), ".txt") == ["# run 7\n", "agua: 1\n", "\n"]
 
 
 def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
@@ -269,7 +287,7 @@ def test_a_log_without_failures_reads_as_empty(spark, make_table, tmp_path):
     assert read_log_by_run(spark, str(tmp_path)).collect() == []
 
 
-def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path):
+def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path, published):
     keywords = ["", "a b/%2F*", "Agua", "agua", "ñ" * 50, "x" * 333]
     fetches = [
         fetch(n, CARDS + "\r\n", keyword, page_no=n + 1) for n, keyword in enumerate(keywords)
@@ -281,7 +299,7 @@ def test_a_landing_folder_gives_back_each_page(spark, make_table, tmp_path):
     loaded = load_landing_folder(spark, str(tmp_path / "in"), str(tmp_path))
     columns = ["fetch_id", "run_id", "keyword", "page_no", "html", "n_cards"]
     assert_same_rows(loaded.select(columns), [(*row[:4], row[-1], 3) for row in fetches])
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
+    assert spark.read.parquet(str(published("rejects"))).count() == 1
 
 
 def test_later_harvests_extend_the_keyword_summaries(spark, make_table, pages, tmp_path):

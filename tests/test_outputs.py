@@ -1,4 +1,4 @@
-"""No job removes what it finds in its results folder, and a stopped stream batch is completed."""
+"""Runs replace results without removing anything, and a stopped stream batch is completed."""
 
 from datetime import datetime
 
@@ -12,12 +12,13 @@ from pagemill.jobs.store_exports import export_store, write_documents
 from pagemill.schemas import PAGE_KEY, STORED_CHILDREN
 from pagemill.sinks.fetch_ledger import FetchLedger
 from pagemill.sinks.reports import write_batch
+from pagemill.sinks.results import publishing
 from tests.support.markup import fetch, page
 from tests.support.rows import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["archives", "failure_log", "rejects", "export", "documents"])
-def test_a_folder_from_before_the_run_is_refused_and_kept(make_table, tmp_path, name):
+def test_a_folder_from_before_the_run_is_kept_apart(make_table, tmp_path, published, name):
     pages, bills = make_table("result_pages", []), make_table("bills", [])
     children = [make_table(table, []) for table in STORED_CHILDREN]
     job, *inputs = {
@@ -29,12 +30,12 @@ def test_a_folder_from_before_the_run_is_refused_and_kept(make_table, tmp_path,
     }[name]
     (tmp_path / name).mkdir()
     (tmp_path / name / "earlier").write_text("kept")
-    with pytest.raises(FileExistsError, match=name):
-        job(*inputs, str(tmp_path))
+    job(*inputs, str(tmp_path))
+    assert published(name) == tmp_path / "run-000001" / name
     assert [file.read_text() for file in (tmp_path / name).iterdir()] == ["kept"]
 
 
-def test_each_run_of_a_command_gets_a_new_folder(make_table, tmp_path):
+def test_each_run_of_a_command_gets_a_new_folder(make_table, tmp_path, capsys):
     make_table("result_pages", [fetch(1, page())]).write.parquet(f"{tmp_path}/result_pages.parquet")
     results = tmp_path / "results"
     (results / "run-000007" / "failure_log").mkdir(parents=True)
@@ -42,6 +43,16 @@ def test_each_run_of_a_command_gets_a_new_folder(make_table, tmp_path):
     main(["log-failures", "--data", str(tmp_path), "--results", str(results)])
     logged = sorted(log.parent.name for log in results.glob("*/failure_log"))
     assert logged == ["run-000007", "run-000008"]
+    main(["show-results", "--results", str(results)])
+    assert capsys.readouterr().out == f"failure_log\t{results}/run-000008/failure_log\n"
+
+
+def test_a_run_is_seen_only_once_it_has_ended(spark, tmp_path, published):
+    with publishing(spark, str(tmp_path)) as run_dir:
+        (tmp_path / run_dir / "export").mkdir()
+        with pytest.raises(FileNotFoundError, match="export"):
+            published("export")
+    assert published("export") == tmp_path / run_dir / "export"
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "text"])

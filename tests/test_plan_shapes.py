@@ -1,20 +1,34 @@
 """Properties of the physical plans that decide what a query costs at scale."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagemill.catalog import QUERIES
+from pagemill.functions.card import MARKUP
 from pagemill.functions.page import cards as page_cards
 from pagemill.jobs.full_harvest import harvest_all, unseen_cards
+from pagemill.jobs.keyword_harvest import document_changes
+from pagemill.jobs.rerun_digest import card_versions
 from pagemill.jobs.store_updates import keyword_hits
 from pagemill.operators import fetches
-from pagemill.operators.cards import first_cards, keyed_cards
+from pagemill.operators.cards import (
+    CARD,
+    add_card_html,
+    first_cards,
+    keyed_cards,
+    sift_pages,
+    survey_cards,
+)
 from pagemill.operators.fetches import fetch_states, keyword_searches
 from pagemill.plans.cards import list_cards
+from pagemill.sinks.document_table import record_store
 from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_table
+from pagemill.workspace import materialize
 from tests.support.markup import ERROR_PAGE, card, fetch, page
 from tests.support.rows import assert_same_rows
 
@@ -93,6 +107,56 @@ def test_skipping_stored_keys_reads_no_document(spark, make_table, tmp_path):
     assert unseen.collect() == [("2/2024",)]
 
 
+def formatted_plan(rows):
+    with redirect_stdout(StringIO()) as shown:
+        rows.explain("formatted")
+    return shown.getvalue()
+
+
+def shuffled_columns(rows):
+    """The names of the columns that go into each shuffle."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_a_harvest_decides_without_the_html_of_keyed_cards(pages):
+    surveyed = survey_cards(pages)
+    assert not any({"html", MARKUP} & columns for columns in shuffled_columns(surveyed))
+    carried = surveyed.where("card_html IS NOT NULL").select(F.count("*"), F.count("expediente"))
+    assert carried.first()[0] > 0 == carried.first()[1]
+
+
+def test_only_the_html_of_wanted_cards_is_shuffled(pages):
+    wanted = materialize(keyed_cards(pages).select(CARD).distinct().limit(7))
+    fetched = add_card_html(wanted, pages)
+    assert not any("html" in columns for columns in shuffled_columns(fetched))
+    assert len(fetched.collect()) == 7
+    stages = formatted_plan(fetched)
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", stages))) <= 14
+
+
+def test_reruns_are_compared_by_digests(pages):
+    versions = card_versions(pages)
+    assert "Exchange" not in operators(versions)
+    assert not {"html", "card_html", MARKUP} & set(versions.columns)
+
+
+def test_only_a_document_that_gains_a_keyword_is_read(spark, make_table, tmp_path):
+    def changes(keyword, *keys):
+        landed = make_table("result_pages", [fetch(1, page(*map(card, keys)), keyword)])
+        found = sift_pages(landed)
+        return document_changes(found.bills, store, found.records)
+
+    store = record_store(spark, str(tmp_path / "a store"))
+    store.write(changes("agua", "1/2020", "1/2024"))
+    store.write(changes("agua", "2/2024"))
+    known = changes("agua", "1/2020", "1/2024", "2/2024")
+    assert "json" not in plan_text(known).lower() and known.collect() == []
+    gaining = changes("luz", "2/2024")
+    assert sum(file.endswith(".json") for file in gaining.inputFiles()) == 1
+    assert_same_rows(gaining.select("expediente", "keywords"), [("2/2024", ["agua", "luz"])])
+
+
 def test_unneeded_bodies_are_not_read(spark, data_dir):
     assert re.fullmatch(
         r"file_path#\d+", columns_read(filed_keys(read_table(spark, data_dir, "record_files")))
