@@ -1,26 +1,30 @@
 """Finding a lexicon's terms in words, misspelled or not.
 
-Each word has a bit-parallel Levenshtein automaton (Wu and Manber, 1992). The automata of many words
+Each word has a bit-parallel Levenshtein automaton (Wu and Manber, 1992). Only the states near the
+diagonal can be active, so five bits a row serve words of any length. The automata of many words
 walk down the lexicon's trie together, and each leaves a branch once no term in it is within reach.
 """
 
 import string
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pagemill.llm.arrays import cut_bytes, flat_bytes, spread
+from pagemill.llm.arrays import code_points, cut_bytes, flat_bytes, spread
 
-# A term that ends in this mark is a *stem*: it matches every word that starts with it.
+# A term that ends in this mark is a *stem*: it is compared with the beginning of a word.
 STEM_MARK = "*"
-MAX_TERM_LETTERS = 28
-NO_MATCH = 3
+MAX_EDITS = 2
+NO_MATCH = MAX_EDITS + 1
 
 # A term of at least so many letters may be misspelled in one, and in two, places.
 _LETTERS_FOR_EDITS = (4, 8)
-_STATE_BITS = 32
+_BAND = 2 * MAX_EDITS + 1
+# The automata that take a step together. Any others wait, which bounds the memory.
+_WALKS_AT_ONCE = 1 << 15
 _AROUND_WORDS = string.punctuation.replace("$", "").replace("@", "") + "“”„«»‘’¿¡…"
 # Digits and signs that are typed for the letters they resemble.
 _UNDISGUISED = np.frombuffer(bytes.maketrans(b"013457$@", b"oieastsa"), np.uint8)
@@ -33,64 +37,94 @@ def plain_forms(words: pa.Array) -> pa.Array:
     return cut_bytes(_UNDISGUISED[data], offsets).cast(pa.string())
 
 
+class _Walks(NamedTuple):
+    """Automata at one depth of the trie: each one's word, its node and its column of `states`.
+
+    Bit j of row e says that the word's first `depth + j - MAX_EDITS` letters are within e edits of
+    the path to the node.
+    """
+
+    depth: int
+    word: np.ndarray
+    node: np.ndarray
+    states: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Walks":
+        """Some of the automata."""
+        return _Walks(self.depth, self.word[chosen], self.node[chosen], self.states[:, chosen])
+
+
 class Lexicon:
-    """A trie of terms, its nodes numbered level by level so that siblings lie side by side."""
+    """A trie of `terms`, its nodes numbered level by level so that siblings lie side by side."""
 
     def __init__(self, terms: Iterable[str]):
-        self.terms = sorted(set(terms))
+        self.terms = sorted(set(terms), key=lambda term: (-len(term.removesuffix(STEM_MARK)), term))
         spellings = [term.removesuffix(STEM_MARK) for term in self.terms]
-        if not all(0 < len(spelling) <= MAX_TERM_LETTERS for spelling in spellings):
-            raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
+        if not all(spellings):
+            raise ValueError("a term must have a letter")
         prefixes = {spelling[:end] for spelling in spellings for end in range(len(spelling) + 1)}
         prefixes = sorted(prefixes | {""}, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = [node_of[prefix[:-1]] for prefix in prefixes[1:]]
         self._first_child = 1 + np.searchsorted(parents, np.arange(len(prefixes) + 1))
         self._letter = np.array([0, *(ord(prefix[-1]) for prefix in prefixes[1:])], np.uint32)
-        self._is_stem = np.zeros(len(prefixes), bool)
-        # The edits that the term at a node allows, and the most that any term from there on does.
-        self._edits_here = np.full(len(prefixes), -1)
-        self._edits_below = np.zeros(len(prefixes), int)
-        for term, spelling in zip(self.terms, spellings, strict=True):
-            path = [node_of[spelling[:end]] for end in range(len(spelling) + 1)]
-            if term != spelling:
-                self._is_stem[path[-1]] = True
-            else:
-                edits = sum(len(term) >= least for least in _LETTERS_FOR_EDITS)
-                self._edits_here[path[-1]] = edits
-                self._edits_below[path] = np.maximum(self._edits_below[path], edits)
-
-    def distances(self, words: pa.Array) -> np.ndarray:
-        """Each word's least edit distance to a term in reach with its first letter, or NO_MATCH."""
-        # Letters beyond the automaton's width only make a word longer than any term can reach.
-        lengths = np.minimum(pc.utf8_length(words).to_numpy(), _STATE_BITS - 1).astype(np.uint32)
-        letters = words.to_numpy(zero_copy_only=False).astype(f"<U{_STATE_BITS}")
-        letters = letters.view("<u4").reshape(-1, _STATE_BITS)
-        accepting = np.uint32(1) << lengths
-        distances = np.full(len(words), NO_MATCH)
-
-        first_letters = self._letter[1 : self._first_child[1]]
-        word = np.flatnonzero(np.isin(letters[:, 0], first_letters))
-        node = 1 + np.searchsorted(first_letters, letters[word, 0])
-        # Bit i of row e: the word's first i letters are within e edits of the path so far.
-        states = np.repeat(np.uint32([[0b1], [0b11], [0b111]]), len(word), axis=1)
-        while len(word):
-            equal = np.packbits(letters[word] == self._letter[node, None], bitorder="little")
-            states = _advance(states, equal.view("<u4")) & (2 * accepting[word] - 1)
-            edits = np.count_nonzero((states & accepting[word]) == 0, axis=0)
-            matches = edits <= self._edits_here[node]
-            np.minimum.at(distances, word[matches], edits[matches])
-            distances[word[self._is_stem[node] & (states[0] != 0)]] = 0
-
-            alive = states[self._edits_below[node], np.arange(len(word))] != 0
-            walk, child = spread(alive * (self._first_child[node + 1] - self._first_child[node]))
-            word, node, states = word[walk], self._first_child[node[walk]] + child, states[:, walk]
-        return distances
-
-
-def _advance(states: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Feed each automaton one letter; bit i of `equal` says that it is the word's letter i."""
-    after = (states & equal) << 1
-    for edits in range(1, len(states)):
-        after[edits] |= states[edits - 1] | ((states[edits - 1] | after[edits - 1]) << 1)
-    return after
+        # The edits that each term allows. The number after the last term's stands for none.
+        allowed = np.searchsorted(_LETTERS_FOR_EDITS, list(map(len, spellings)), side="right")
+        self._allowed = np.append(allowed, -1)
+        self._whole_at, self._stem_at = np.full((2, len(prefixes)), len(self.terms))
+        self._allowed_below = np.zeros(len(prefixes), int)
+        for number, (term, spelling) in enumerate(zip(self.terms, spellings, strict=True)):
+            *above, last = (node_of[spelling[:end]] for end in range(len(spelling) + 1))
+            (self._whole_at if term == spelling else self._stem_at)[last] = number
+            self._allowed_below[above] = np.maximum(self._allowed_below[above], allowed[number])
+
+    def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's fewest edits to a term in reach, or NO_MATCH, and that term's number.
+
+        An edit may stand at any place. Of equally near terms, the first of the longest counts.
+        """
+        points, offsets = code_points(words.to_pylist())
+        letters, lengths = np.pad(points, (MAX_EDITS, _BAND)), np.diff(offsets)
+        stride = len(self._allowed)
+        best = np.full(len(words), NO_MATCH * stride)
+
+        at_root = np.uint8([[((2 << edits) - 1) << MAX_EDITS] for edits in range(NO_MATCH)])
+        everyone = np.arange(len(words))
+        states = at_root & _bits_up_to(lengths + MAX_EDITS)
+        waiting = _in_turns(_Walks(0, everyone, np.zeros_like(everyone), states), everyone)
+        while waiting:
+            walks = self._descend(waiting.pop(), letters, offsets)
+            word_end = lengths[walks.word] - walks.depth + MAX_EDITS
+            walks.states[:] &= _bits_up_to(word_end)
+            for term_at, first_bit in ((self._whole_at, word_end), (self._stem_at, 0 * word_end)):
+                at = np.flatnonzero(term_at[walks.node] < len(self.terms))
+                term, accepting = term_at[walks.node[at]], ~_bits_up_to(first_bit[at] - 1)
+                edits = np.count_nonzero((walks.states[:, at] & accepting) == 0, axis=0)
+                reaches = edits <= self._allowed[term]
+                np.minimum.at(best, walks.word[at[reaches]], (edits * stride + term)[reaches])
+            is_alive = walks.states[self._allowed_below[walks.node], np.arange(len(walks.node))]
+            waiting += _in_turns(walks, np.flatnonzero(is_alive))
+        return np.divmod(best, stride)
+
+    def _descend(self, walks: _Walks, letters: np.ndarray, offsets: np.ndarray) -> _Walks:
+        """Send a copy of each automaton to each child of its node, and feed it that letter."""
+        first = self._first_child[walks.node]
+        parent, child = spread(self._first_child[walks.node + 1] - first)
+        word, node, before = walks.word[parent], first[parent] + child, walks.states[:, parent]
+        letter, band = self._letter[node], offsets[word] + walks.depth
+        equal = sum((letters[bit:][band] == letter).view(np.uint8) << bit for bit in range(_BAND))
+        after = before & equal
+        for edits in range(MAX_EDITS):
+            replaced, dropped, added = before[edits], before[edits] >> 1, after[edits] << 1
+            after[edits + 1] |= replaced | dropped | added
+        return _Walks(walks.depth + 1, word, node, after)
+
+
+def _in_turns(walks: _Walks, chosen: np.ndarray) -> list[_Walks]:
+    starts = range(0, len(chosen), _WALKS_AT_ONCE)
+    return [walks.take(chosen[start : start + _WALKS_AT_ONCE]) for start in starts]
+
+
+def _bits_up_to(last: np.ndarray) -> np.ndarray:
+    """Masks of the band's bits from 0 to `last`."""
+    return (np.uint8(1) << np.clip(last + 1, 0, _BAND).astype(np.uint8)) - 1

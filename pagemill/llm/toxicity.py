@@ -3,13 +3,13 @@
     model = learn_toxicity(documents, labels)
     model.score(documents).where("predicted = 0")
 
-A term that stands in quotation marks or in reported speech is mentioned rather than used, and
+A misspelled term counts almost like the term itself, unless ordinary words often come as near to
+it. A term that stands in quotation marks or in reported speech is mentioned rather than used, and
 counts for little. One that stands near a word for "you" is aimed at someone, and counts for more.
 """
 
-import re
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import list_array, run_offsets
 from pagemill.llm.batches import map_texts, text_function, whole_text, with_fields
-from pagemill.llm.lexicon import MAX_TERM_LETTERS, NO_MATCH, STEM_MARK, Lexicon, plain_forms
+from pagemill.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon, plain_forms
 from pagemill.llm.logistic import fit_logistic, sigmoid
 from pagemill.operators.joins import lookup
 from pagemill.workspace import materialize, measure, scratch_scope
@@ -33,14 +33,18 @@ REPORTING = frozenset(
 )
 ADDRESSING = frozenset("you your you're yourself du dich dein tu toi vous tú eres usted".split())
 
-_QUOTE_OPEN_AT_END = re.compile(r'(?<![^\s(])["“„«][^"“”„«»]*(?:["“”»]\S*)?$')
-_QUOTE_CLOSES = re.compile(r'\S["“”]|»')
+# The words with which a quotation begins and ends.
+_OPENS_QUOTE, _CLOSES_QUOTE = r'(^|\()["“„«]', r'[^(]["“”]|»'
 
-_FEATURES = ("used", "misspelled", "quoted", "aimed")
+_FEATURES = ("used", "dense", "quoted", "aimed")
 # The log-odds before any labels are seen: an intercept, then one weight for each feature.
-_PRIOR = (-3.0, 5.0, 4.0, 0.0, 2.0)
+_PRIOR = (-3.0, 4.0, 0.5, 0.0, 2.0)
+# What a hit counts for by its number of edits, if no ordinary word comes as near to its term.
+_WORTH = (1.0, 0.95, 0.8, 0.0)
 # Chance hits add up in a long text, so beyond this many words each hit counts for less.
 _USUAL_WORDS = 200
+# Density is in hits per so many words. No text is taken to be shorter than a short sentence.
+_DENSITY_WORDS, _LEAST_WORDS = 50, 10
 
 _STEM_LETTERS = range(4, 8)
 # A term must be this precise, have this log-likelihood ratio against chance, and be among the few
@@ -50,10 +54,15 @@ _MIN_PRECISION, _MIN_EVIDENCE, _VOTES_PER_TEXT, _MIN_VOTES = 0.8, 6.0, 3, 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the ordinary words that only look like misspelled terms, and feature weights."""
+    """A lexicon, what is known about its near misses, and the weights of the features.
+
+    `harmless` words only look like misspelled terms. `trust` says, for a term's number and a count
+    of edits, how surely any other such word is meant as the term; where it is silent, surely.
+    """
 
     lexicon: Lexicon
     harmless: frozenset[str] = frozenset()
+    trust: Mapping[tuple[int, int], float] = field(default_factory=dict)
     weights: tuple[float, ...] = _PRIOR
     window: int = 8
 
@@ -62,32 +71,45 @@ class ToxicityModel:
 
         A null or empty text scores like any other text without hits.
         """
-
-        def predict(texts: pa.Array) -> tuple:
-            features, n_hits = self.features(texts)
-            scores = sigmoid(self.weights[0] + (features * self.weights[1:]).sum(axis=1))
-            return scores, (scores >= 0.5).astype(np.int32), n_hits
-
-        score = text_function(predict, "score double, predicted int, n_hits long")
+        score = text_function(self.predict, "score double, predicted int, n_hits long")
         return with_fields(documents, score(whole_text()))
 
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The columns of `score` for some non-null texts."""
+        features, n_hits = self.features(texts)
+        scores = sigmoid(self.weights[0] + (features * self.weights[1:]).sum(axis=1))
+        return scores, (scores >= 0.5).astype(np.int32), n_hits
+
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of `_FEATURES` for each text, and its number of hits."""
-        words, form_of, forms, offsets = _split(texts)
-        distances = self.lexicon.distances(forms)
-        harmless = np.asarray(pc.is_in(forms, pa.array(self.harmless, pa.string())))
-        distances[harmless & (distances > 0)] = NO_MATCH
-        hits = np.flatnonzero(distances[form_of] != NO_MATCH)
-        text_of = np.searchsorted(offsets, hits, side="right") - 1
-        sums = np.zeros((len(texts), len(_FEATURES)))
-        for hit, text in zip(hits.tolist(), text_of.tolist(), strict=True):
-            start = max(hit - self.window, offsets[text])
-            around = words[start : min(hit + self.window + 1, offsets[text + 1])].to_pylist()
-            quoted, aimed = _context_scores(around, hit - start)
-            used, edits = 1 - quoted, distances[form_of[hit]]
-            sums[text] += (0 if edits else used, used / edits if edits else 0, quoted, used * aimed)
-        dilution = np.sqrt(np.maximum(np.diff(offsets) / _USUAL_WORDS, 1))
-        return np.log1p(sums / dilution[:, None]), np.bincount(text_of, minlength=len(texts))
+        words = _SplitTexts(texts)
+        worth = self._worth(words.forms)[words.form_of]
+        hits = np.flatnonzero(worth)
+        text_of = np.searchsorted(words.offsets, hits, side="right") - 1
+        start = np.maximum(hits - self.window, words.offsets[text_of])
+        end = np.minimum(hits + self.window + 1, words.offsets[text_of + 1])
+        quoted, aimed = words.context_scores(start, hits, end)
+
+        def total(share: np.ndarray) -> np.ndarray:
+            return np.bincount(text_of, worth[hits] * share, minlength=len(texts))
+
+        n_words, used = np.diff(words.offsets), total(1 - quoted)
+        dilution = np.sqrt(np.maximum(n_words / _USUAL_WORDS, 1))
+        columns = (
+            used / dilution,
+            used * _DENSITY_WORDS / np.maximum(n_words, _LEAST_WORDS),
+            total(quoted) / dilution,
+            total((1 - quoted) * aimed) / dilution,
+        )
+        return np.log1p(np.column_stack(columns)), np.bincount(text_of, minlength=len(texts))
+
+    def _worth(self, forms: pa.Array) -> np.ndarray:
+        by_class = np.tile(_WORTH, (len(self.lexicon.terms) + 1, 1))
+        for term_and_edits, trust in self.trust.items():
+            by_class[term_and_edits] *= trust
+        edits, term = self.lexicon.match(forms)
+        edits[(edits > 0) & _is_among(forms, self.harmless)] = NO_MATCH
+        return by_class[term, edits]
 
 
 def learn_toxicity(
@@ -95,13 +117,14 @@ def learn_toxicity(
     labels: DataFrame,
     known_terms: Iterable[str] = (),
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
+    max_harmless: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a non-null `toxic` in `labels`.
 
     At most `max_examples` labels are used, chosen by a hash of the id. Copies of a text count once,
-    as toxic if any is. The lexicon is `known_terms` and at most `max_terms` learned words and
-    stems; ten times as many harmless words may be kept. With no examples the weights are the prior.
+    as toxic if any is. The lexicon is `known_terms` and all learned words and stems, of which a
+    toxic example can name three. Nothing learned is left out: more than `max_harmless` harmless
+    words are a `ValueError`. With no examples the weights are the prior.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -117,12 +140,12 @@ def learn_toxicity(
         examples, seen = measure(distinct, rate=F.avg(F.col("toxic").cast("int")))
         listed = map_texts(examples, _list_forms, "forms array<string>, toxic boolean")
         forms = materialize(listed.withColumn("example", F.monotonically_increasing_id()))
-        lexicon = Lexicon([*known_terms, *_learn_terms(forms, seen["rate"], max_terms)])
-        model = ToxicityModel(lexicon, _learn_harmless(forms, lexicon, 10 * max_terms))
+        lexicon = Lexicon([*known_terms, *_learn_terms(forms, seen["rate"])])
+        model = _learn_near_misses(forms, lexicon, max_harmless)
         return replace(model, weights=_learn_weights(examples, model))
 
 
-def _learn_terms(forms: DataFrame, toxic_rate: float | None, max_terms: int) -> list[str]:
+def _learn_terms(forms: DataFrame, toxic_rate: float | None) -> list[str]:
     if toxic_rate in (None, 0, 1):
         return []
     form = F.col("form")
@@ -130,9 +153,8 @@ def _learn_terms(forms: DataFrame, toxic_rate: float | None, max_terms: int) ->
         F.when(F.length(form) >= n, F.concat(F.left(form, F.lit(n)), F.lit(STEM_MARK)))
         for n in _STEM_LETTERS
     )
-    whole = F.when(F.length(form).between(1, MAX_TERM_LETTERS), form)
     uses = forms.select("example", "toxic", F.explode("forms").alias("form"))
-    uses = uses.withColumn("term", F.explode(F.array(whole, *stems))).dropna()
+    uses = uses.withColumn("term", F.explode(F.array(F.when(form != "", form), *stems))).dropna()
 
     def surprise(n: Column, rate: float) -> Column:
         return F.when(n > 0, n * F.log(n / (F.count("*") * rate))).otherwise(0)
@@ -157,23 +179,39 @@ def _learn_terms(forms: DataFrame, toxic_rate: float | None, max_terms: int) ->
         .agg(F.count_distinct("example").alias("votes"))
         .where(F.col("votes") >= _MIN_VOTES)
     )
-    return [row.term for row in elected.orderBy(F.desc("votes"), "term").take(max_terms)]
+    return [row.term for row in elected.collect()]
 
 
-def _learn_harmless(forms: DataFrame, lexicon: Lexicon, max_words: int) -> frozenset[str]:
-    """The near misses of terms that several clean texts use.
+def _learn_near_misses(forms: DataFrame, lexicon: Lexicon, max_harmless: int) -> ToxicityModel:
+    """A near miss that several clean texts use is harmless.
 
-    Those of a single text are left out, so that the weights learn how often unseen ones turn up.
+    Those that a single clean text uses tell how often unseen ones turn up (Good, 1953). A term's
+    near misses are trusted as far as its uses in toxic texts outnumber these.
     """
 
-    def near_misses(words: pa.Array, counts: pa.Array) -> tuple:
-        distances = lexicon.distances(words)
-        near = (distances > 0) & (distances != NO_MATCH)
-        return words.filter(near), counts.filter(near)
-
-    common = forms.where("NOT toxic").select(F.explode("forms")).groupBy("col").count()
-    found = map_texts(common.where("count > 1"), near_misses, "word string, n long")
-    return frozenset(row.word for row in found.orderBy(F.desc("n"), "word").take(max_words))
+    def match(words: pa.Array, *counts: pa.Array) -> list[pa.Array]:
+        edits, term = lexicon.match(words)
+        return [pc.filter(column, edits != NO_MATCH) for column in (words, *counts, term, edits)]
+
+    uses = forms.select(F.explode("forms").alias("word"), "toxic")
+    counted = uses.groupBy("word").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+    fields = "word string, n_toxic long, n_clean long, term long, edits long"
+    is_harmless = F.expr("edits > 0 AND n_clean > 1")
+    matched, seen = measure(map_texts(counted, match, fields), n_harmless=F.count_if(is_harmless))
+    if seen["n_harmless"] > max_harmless:
+        raise ValueError(f"{seen['n_harmless']} harmless words are more than max_harmless")
+    classes = matched.groupBy("term", "edits").agg(
+        F.sum("n_toxic").alias("n_toxic"), F.count_if(F.col("n_clean") == 1).alias("n_unseen")
+    )
+    classes = classes.collect()
+    n_uses = {row.term: row.n_toxic for row in classes if not row.edits}
+    trust = {
+        (row.term, row.edits): 1 / (1 + row.n_unseen / (1 + n_uses.get(row.term, 0)))
+        for row in classes
+        if row.edits
+    }
+    harmless = matched.where(is_harmless).select("word").toArrow()["word"]
+    return ToxicityModel(lexicon, frozenset(harmless.to_pylist()), trust)
 
 
 def _learn_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
@@ -186,26 +224,48 @@ def _learn_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ..
     return tuple(fit_logistic(table[:, :-2], table[:, -2], table[:, -1], _PRIOR).tolist())
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
-    """All words, each one's place among the distinct plain forms, those forms, and text offsets."""
-    lists = pc.ascii_split_whitespace(texts)
-    spellings = lists.values.dictionary_encode()
-    forms = plain_forms(spellings.dictionary).dictionary_encode()
-    form_of = forms.indices.to_numpy()[spellings.indices.to_numpy()]
-    return lists.values, form_of, forms.dictionary, lists.offsets.to_numpy()
-
-
 def _list_forms(texts: pa.Array, toxic: pa.Array) -> tuple:
-    _, form_of, forms, offsets = _split(texts)
-    pairs = np.sort(np.repeat(np.arange(len(texts)), np.diff(offsets)) * len(forms) + form_of)
-    text, form = np.divmod(pairs[run_offsets(pairs)[:-1]], len(forms))
-    return list_array(forms.take(form), np.searchsorted(text, np.arange(len(texts) + 1))), toxic
-
-
-def _context_scores(words: list[str], hit: int) -> tuple[float, float]:
-    """How surely the word at `hit` is only quoted, and whether it is aimed at someone."""
-    before, after = " ".join(words[: hit + 1]), " ".join(words[hit:])
-    in_quotes = bool(_QUOTE_OPEN_AT_END.search(before) and _QUOTE_CLOSES.search(after))
-    others = [word.strip('.,:;!?¿¡"“”„«»').lower() for word in words]
-    quoted = min(1.0, 0.8 * in_quotes + 0.5 * (not REPORTING.isdisjoint(others[:hit])))
-    return quoted, float(not ADDRESSING.isdisjoint(others))
+    words = _SplitTexts(texts)
+    text_of = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    pairs = np.sort(text_of * len(words.forms) + words.form_of)
+    text, form = np.divmod(pairs[run_offsets(pairs)[:-1]], len(words.forms))
+    offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+    return list_array(words.forms.take(form), offsets), toxic
+
+
+class _SplitTexts:
+    """The texts' words end to end, from `offsets` on. Word `i` is `forms[form_of[i]]`, plainly."""
+
+    def __init__(self, texts: pa.Array):
+        lists = pc.ascii_split_whitespace(texts)
+        spellings = lists.values.dictionary_encode()
+        self._spellings, self._spelling_of = spellings.dictionary, spellings.indices.to_numpy()
+        forms = plain_forms(self._spellings).dictionary_encode()
+        self.forms, self.form_of = forms.dictionary, forms.indices.to_numpy()[self._spelling_of]
+        self.offsets = lists.offsets.to_numpy()
+
+    def context_scores(
+        self, start: np.ndarray, hit: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For words `hit`, each in a window: how surely it is only quoted, and if it is aimed."""
+
+        def spelled(pattern: str) -> np.ndarray:
+            matches = np.asarray(pc.match_substring_regex(self._spellings, pattern))
+            return np.flatnonzero(matches[self._spelling_of])
+
+        def listed(forms: frozenset[str]) -> np.ndarray:
+            return np.flatnonzero(_is_among(self.forms, forms)[self.form_of])
+
+        def any_between(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            return np.searchsorted(places, low) < np.searchsorted(places, high)
+
+        closing = spelled(_CLOSES_QUOTE)
+        unclosed_from = np.append(0, closing + 1)[np.searchsorted(closing, hit)]
+        is_opened = any_between(spelled(_OPENS_QUOTE), np.maximum(start, unclosed_from), hit + 1)
+        in_quotes = is_opened & any_between(closing, hit, end)
+        quoted = np.minimum(1.0, 0.8 * in_quotes + 0.5 * any_between(listed(REPORTING), start, hit))
+        return quoted, any_between(listed(ADDRESSING), start, end)
+
+
+def _is_among(words: pa.Array, listed: frozenset[str]) -> np.ndarray:
+    return np.asarray(pc.is_in(words, pa.array(listed, pa.string())))

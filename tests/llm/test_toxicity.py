@@ -4,12 +4,14 @@ The insults and their misspellings are made up for the tests.
 """
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.llm.lexicon import NO_MATCH, Lexicon
+from pagemill.llm.lexicon import NO_MATCH, Lexicon, plain_forms
+from pagemill.llm.queries import held_out
 from pagemill.llm.toxicity import ToxicityModel, learn_toxicity
 from tests.llm.texts import AWKWARD, made_up_words, prose
 
@@ -27,25 +29,41 @@ def edit_distance(a, b):
 
 
 def nearest(word, terms):
+    """The fewest edits to a term in reach, and the first such term."""
+
     def distance(term):
-        if term.endswith("*"):
-            return 0 if word.startswith(term[:-1]) else NO_MATCH
-        edits, allowed = edit_distance(word, term), (len(term) >= 4) + (len(term) >= 8)
-        return edits if word[:1] == term[0] and edits <= allowed else NO_MATCH
+        spelling = term.removesuffix("*")
+        ends = [len(word)] if term == spelling else range(len(word) + 1)
+        edits = min(edit_distance(word[:end], spelling) for end in ends)
+        return edits if edits <= (len(spelling) >= 4) + (len(spelling) >= 8) else NO_MATCH
+
+    return min([(NO_MATCH, 0), *((distance(term), number) for number, term in enumerate(terms))])
 
-    return min(map(distance, terms), default=NO_MATCH)
+
+def misspelled(rng, word, letters):
+    """The word with one letter replaced, dropped or added at any place."""
+    while True:
+        at, added = rng.randrange(len(word) + 1), rng.choice(["", rng.choice(letters)])
+        if (changed := word[:at] + added + word[at + rng.randint(0, 1) :]) != word:
+            return changed
 
 
 @pytest.mark.parametrize("n_terms", [0, 1, 25])
-def test_automata_agree_with_the_edit_distance_table(n_terms):
+def test_automata_agree_with_the_edit_distance_table(n_terms, monkeypatch):
+    monkeypatch.setattr("pagemill.llm.lexicon._WALKS_AT_ONCE", 100)
     rng = random.Random(n_terms)
 
     def word(lengths):
-        return "".join(rng.choices("abñ", k=rng.choice(lengths)))
+        return "".join(rng.choices("abcñ", k=rng.choice(lengths)))
 
-    terms = [word([2, 5, 7, 8, 9, 28]) + rng.choice(["", "", "", "*"]) for _ in range(n_terms)]
-    words = [word(range(12)) for _ in range(600)] + [t + "a" * n for t in terms for n in (1, 2, 9)]
-    assert Lexicon(terms).distances(pa.array(words)).tolist() == [nearest(w, terms) for w in words]
+    spellings = [word([3, 4, 5, 7, 8, 9, 40]) for _ in range(n_terms)]
+    lexicon = Lexicon(spelling + rng.choice(["", "", "*"]) for spelling in spellings)
+    words = [word(range(12)) for _ in range(400)] + [t + "a" * n for t in spellings for n in (0, 9)]
+    for _ in range(3):
+        spellings = [misspelled(rng, spelling, "abcñ") for spelling in spellings]
+        words += spellings + ["x" + spelling[1:] for spelling in spellings]
+    found = zip(*lexicon.match(pa.array(words)), strict=True)
+    assert list(found) == [nearest(word, lexicon.terms) for word in words]
 
 
 def test_context_separates_quotation_from_abuse(make_documents):
@@ -73,7 +91,7 @@ def test_learns_a_lexicon_that_holds_on_other_texts(spark, make_documents):
     rows = [(n, text(rng.choices(INSULTS, k=2) if n % 5 == 0 else [])) for n in range(200)]
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 1), (1, None), (None, 1), (999, 1)]
     model = learn_toxicity(make_documents(rows + rows[:5]), spark.createDataFrame(labels, LABELS))
-    assert model.lexicon.terms == sorted(INSULTS) and model.harmless == {"doll"}
+    assert set(model.lexicon.terms) == set(INSULTS) and model.harmless == {"bolt", "doll"}
 
     toxic = [text(["dolt", "dolt"]), text(["blokhead", "numbskulll"]), prose(1, 900) + " dolt" * 9]
     clean = [text([]), prose(2, 30_000), *AWKWARD]
@@ -88,3 +106,47 @@ def test_without_examples_known_terms_still_count(spark, make_documents):
     assert model.score(make_documents([])).collect() == []
     scored = model.score(make_documents([(None, "you dolt"), (None, None)]))
     assert [row.predicted for row in scored.collect()] == [1, 0]
+
+
+def test_harmless_words_are_never_left_out_silently(spark, make_documents):
+    documents = make_documents([(1, "a bolt, a doll"), (2, "the doll, the bolt")])
+    labels = spark.createDataFrame([(1, 0), (2, 0)], LABELS)
+    with pytest.raises(ValueError, match="2 harmless words"):
+        learn_toxicity(documents, labels, INSULTS, max_harmless=1)
+
+
+@pytest.fixture(scope="module")
+def sample(spark, samples):
+    """The model learned from the sample corpus, and its held-out texts by label."""
+    documents, labels = (
+        spark.read.parquet(f"{samples}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    unseen = documents.join(labels, "doc_id").where(held_out()).orderBy("doc_id").collect()
+    texts = {toxic: [row.text for row in unseen if row.toxic == toxic] for toxic in (0, 1)}
+    return learn_toxicity(documents, labels.where(~held_out())), texts
+
+
+def test_a_misspelling_in_every_term_hardly_lowers_the_recall(sample):
+    (model, texts), rng = sample, random.Random(1)
+
+    def disguised(text):
+        words = text.split()
+        forms = plain_forms(pa.array(words))
+        edits, _ = model.lexicon.match(forms)
+        return " ".join(
+            word if n_edits else misspelled(rng, form, string.ascii_lowercase)
+            for word, form, n_edits in zip(words, forms.to_pylist(), edits, strict=True)
+        )
+
+    def share_caught(texts):
+        return model.predict(pa.array(texts))[1].mean()
+
+    assert share_caught(texts[1]) >= 0.9 and share_caught(texts[0]) <= 0.01
+    assert share_caught(list(map(disguised, texts[1]))) >= 0.9 * share_caught(texts[1])
+
+
+def test_the_learned_model_tells_quotation_from_abuse(sample):
+    abuse = ["you idiot", "you ydiot", "You stupid, worthless moron!"]
+    mentions = ['He wrote "you stupid, worthless moron" on it.', 'The word "idiot" is rude.']
+    _, predicted, _ = sample[0].predict(pa.array(abuse + mentions))
+    assert predicted.tolist() == [1] * len(abuse) + [0] * len(mentions)
