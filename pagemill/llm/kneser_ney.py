@@ -3,18 +3,22 @@
 A *symbol* is a lower-cased letter or mark, folded to 16 bits, or a boundary for anything else. A
 *gram* packs up to four symbols into 64 bits, the oldest lowest. No symbol is zero, so grams of
 different lengths never coincide and can share one table.
+
+This is what runs inside the tasks; `character_models` estimates the models and hands them out.
 """
 
 import unicodedata
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from pagemill.llm.arrays import code_points, scramble
+from pagemill.llm.arrays import code_points, list_array, offsets_of, scramble
+
+ORDER, SYMBOL_BITS = 4, 16
+N_SYMBOLS = 2**SYMBOL_BITS - 1
 
-_ORDER, _SYMBOL_BITS = 4, 16
-_N_SYMBOLS = 2**_SYMBOL_BITS - 1
 _BOUNDARY = ord(" ")
 # No character has a code in this range, so those beyond 16 bits can share it.
 _SURROGATES = range(0xD800, 0xE000)
@@ -22,91 +26,89 @@ _SURROGATES = range(0xD800, 0xE000)
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each letter and word end of the texts, and how many each text has."""
-    points, offsets = code_points([f"{' ' * (_ORDER - 1)}{text} " for text in texts.to_pylist()])
+    points, offsets = code_points([f"{' ' * (ORDER - 1)}{text} " for text in texts.to_pylist()])
     symbol_of = np.zeros(points.max() + 1, "<u2")
     symbol_of[points] = 1
     present = np.flatnonzero(symbol_of)
     symbol_of[present] = [_symbol(chr(point)) for point in present]
     symbols = symbol_of[points]
     in_word = symbols != _BOUNDARY
-    predicted = in_word[_ORDER - 1 :] | in_word[_ORDER - 2 : -1]
+    predicted = in_word[ORDER - 1 :] | in_word[ORDER - 2 : -1]
     grams = np.ndarray(len(predicted), "<u8", symbols, strides=symbols.itemsize)
     return grams[predicted], np.add.reduceat(predicted, offsets[:-1], dtype=np.int64)
 
 
-@dataclass(frozen=True)
-class HashArray:
-    """A map from grams to numbers: sorted hashes, searched by bisection, beside their values."""
+class TextGrams:
+    """Texts as sequences of 4-grams, of which each `distinct` one has to be priced only once."""
+
+    def __init__(self, texts: pa.Array):
+        grams, self.lengths = text_grams(texts)
+        encoded = pa.array(grams).dictionary_encode()
+        self.distinct = encoded.dictionary.to_numpy()
+        self._gram_of = encoded.indices.to_numpy().astype(np.intp)
+        self._offsets = offsets_of(self.lengths)
 
-    hashes: np.ndarray
-    values: np.ndarray
+    def totals(self, prices: Iterable[np.ndarray]) -> pa.Array:
+        """For each text, a list of its sums under several prices of the distinct grams."""
+        filled, columns = np.flatnonzero(self.lengths), []
+        for price in prices:
+            columns.append(np.zeros(len(self.lengths)))
+            columns[-1][filled] = np.add.reduceat(price[self._gram_of], self._offsets[filled])
+        return row_lists(columns, len(self.lengths))
 
-    @classmethod
-    def build(cls, parts: list[tuple[np.ndarray, np.ndarray]]) -> "HashArray":
-        """From pairs of distinct grams and their values."""
-        grams, values = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(hashes := scramble(grams))
-        return cls(hashes[order], values[order].astype(np.float32))
+    def occurrences(self, is_wanted: np.ndarray) -> pa.Array:
+        """For each text, a list of its wanted grams as signed integers, with repeats."""
+        places = np.flatnonzero(is_wanted[self._gram_of])
+        grams = self.distinct.view(np.int64)[self._gram_of[places]]
+        return list_array(grams, np.searchsorted(places, self._offsets))
 
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        """Each gram's value."""
+
+def row_lists(columns: list[np.ndarray], n_rows: int) -> pa.Array:
+    """Each row of the columns as a list."""
+    return list_array(np.array(columns).T.ravel(), np.arange(n_rows + 1) * len(columns))
+
+
+class HashArray:
+    """A map from grams to rows of numbers, which lie beside the grams' sorted hashes."""
+
+    def __init__(self, grams: np.ndarray, rows: np.ndarray):
+        order = np.argsort(hashes := scramble(grams.view(np.uint64)))
+        self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self._rows = np.pad(rows[order], ((0, 1), (0, 0)))
+
+    def get(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's row; zeros if it has none."""
         hashes = scramble(grams)
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+        places = np.searchsorted(self._hashes, hashes)
+        return self._rows[np.where(self._hashes[places] == hashes, places, -1)]
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """P(symbol | context) = discounted[gram] + backoff[context] * P(symbol | shorter context)."""
-
-    discounted: HashArray
-    backoff: HashArray
-    n_symbols: int
-
-    @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """From the counts of one or more distinct 4-grams."""
-        discounted, backoff = [], []
-        for order in range(_ORDER, 0, -1):
-            n_once, n_twice = 1 + np.sum(counts == 1), 1 + np.sum(counts == 2)
-            discount = n_once / (n_once + 2 * n_twice)
-            contexts, context_of = np.unique(_context(grams, order), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            discounted.append((grams, (counts - discount) / totals[context_of]))
-            backoff.append((contexts, discount * np.bincount(context_of) / totals))
-            # A shorter gram counts by how many different symbols it follows, not by how often.
-            grams, counts = np.unique(grams >> _SYMBOL_BITS, return_counts=True)
-        return cls(HashArray.build(discounted), HashArray.build(backoff), len(discounted[-1][0]))
+    """One language's discount for each order from 1, and its entries or those that are needed.
+
+    A gram's entry holds its own count, and the sum and number of the counts that extend it.
+    """
+
+    entries: HashArray
+    discounts: Sequence[float]
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """What each 4-gram's last symbol costs, given the three before it."""
-        probability = np.full(len(grams), 1 / _N_SYMBOLS)
-        for order in range(1, _ORDER + 1):
-            ends, end_of = np.unique(grams >> _SYMBOL_BITS * (_ORDER - order), return_inverse=True)
-            probability *= self.backoff.get(_context(ends, order), default=1)[end_of]
-            probability += self.discounted.get(ends, default=0)[end_of]
+        probability = np.full(len(grams), 1 / N_SYMBOLS)
+        for order, discount in enumerate(self.discounts, 1):
+            ends, end_of = np.unique(grams >> SYMBOL_BITS * (ORDER - order), return_inverse=True)
+            contexts = ends & (2 ** (SYMBOL_BITS * (order - 1)) - 1)
+            count = self.entries.get(ends)[:, 0].astype(float)
+            _, total, n_types = self.entries.get(contexts).T.astype(float)
+            is_unseen = total == 0
+            probability *= ((discount * n_types + is_unseen) / (total + is_unseen))[end_of]
+            probability += (np.maximum(count - discount, 0) / (total + is_unseen))[end_of]
         return -np.log2(probability)
 
 
-def cross_entropies(texts: pa.Array, models: list[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol for each text (row) and model (column), and each text's number of symbols."""
-    grams, counts = text_grams(texts)
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, gram_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    filled = np.flatnonzero(counts)
-    starts = np.cumsum(counts)[filled] - counts[filled]
-    entropies = np.zeros((len(texts), len(models)))
-    for column, model in enumerate(models):
-        entropies[filled, column] = np.add.reduceat(model.bits(distinct)[gram_of], starts)
-    return entropies / np.maximum(counts, 1)[:, None], counts
-
-
-def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (2 ** (_SYMBOL_BITS * (order - 1)) - 1)
-
-
 def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] not in "LM":
         return _BOUNDARY
     point = ord(character.lower()[0])
-    return point if point <= _N_SYMBOLS else _SURROGATES[point % len(_SURROGATES)]
+    return point if point <= N_SYMBOLS else _SURROGATES[point % len(_SURROGATES)]

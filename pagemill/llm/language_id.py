@@ -3,87 +3,133 @@
     identifier = learn_languages(labelled_documents)
     identifier.identify(documents).where("NOT rejected")
 
-The best of several models may still be a poor one. To know when, a tenth of the labelled texts is
-scored by models that have not seen it, and each language gets a logistic curve that tells its own
-texts from those of other languages by their cross-entropy alone.
+The best of several models may still be a poor one, as it is for a language that was never learned.
+To know when, a tenth of the labelled texts is scored by models that have not seen it. A language
+then accepts only cross-entropies like those of its own texts of about the same length.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrays import list_array
-from pagemill.llm.batches import text_function, text_slices, whole_text, with_fields
-from pagemill.llm.kneser_ney import CharacterModel, cross_entropies, text_grams
-from pagemill.llm.logistic import fit_logistic, sigmoid
-from pagemill.operators.joins import lookup
+from pagemill.llm.batches import text_slices, unused_name, whole_text
+from pagemill.llm.character_models import CharacterModels
+from pagemill.llm.kneser_ney import text_grams
+from pagemill.llm.quantile_sketch import quantiles, sketch
 from pagemill.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_CALIBRATION_FOLDS, _BINS_PER_BIT = 10, 20
+_CALIBRATION_FOLDS = 10
+# Length band b holds the texts of 4 ** b symbols or more, up to the next band.
+_N_BANDS = 8
+# About three standard deviations of one symbol's cost in bits.
+_SYMBOL_SPREAD = 6.0
+# How fast the fit falls where the cross-entropy passes its limit.
+_STEEPNESS = 12
 # Counts that a task gathers before it adds them up and passes them on.
 _PENDING_COUNTS = 2_000_000
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """Per language, a model and the intercept and slope of its calibration curve."""
-
-    languages: list[str]
-    models: list[CharacterModel]
-    curves: np.ndarray
+class Calibration:
+    """A language accepts up to `slack` more than the `quantile` of its own texts' cross-entropies.
 
-    def identify(self, documents: DataFrame, min_fit: float = 0.01) -> DataFrame:
-        """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, from `text` alone.
+    A length band of fewer than `min_texts` takes the quantile over all lengths, and adds what
+    chance may do to a text so short. A language with no text at all is held to blind guessing.
+    """
 
-        A text's *fit* is its best language's curve at its cross-entropy; below `min_fit` the text
-        is rejected. The score is the fit times that language's share of the likelihood. Ties go to
-        the first language by name. A text without a letter is `und`, scores 0 and is rejected. If
-        no language was learned, all other texts are `und` as well, but are not rejected.
-        """
+    quantile: float = 0.95
+    slack: float = 0.2
+    min_texts: int = 20
+
+    def limits(
+        self, unseen: DataFrame, rehearsal: CharacterModels, n_symbols: dict[str, int]
+    ) -> list[list[float]]:
+        """For each language of `n_symbols` and each length band, the most bits per symbol."""
+        price = F.col("price")
+        number = F.array_position(F.lit(rehearsal.languages).cast("array<string>"), F.col("lang"))
+        scored = rehearsal.price(unseen, "price").select(
+            "lang",
+            F.explode(F.array(_band(price["length"]), F.lit(None))).alias("band"),
+            (F.get(price["bits"], number.cast("int") - 1) / _length(price)).alias("bits"),
+        )
+        keys = ["lang", "band"]
+        found = quantiles(sketch(scored, keys, "bits"), keys, bits=self.quantile).collect()
+        usual = {
+            (row.lang, row.band): row.bits * (1 + self.slack)
+            for row in found
+            if row.band is None or row.n >= self.min_texts
+        }
+
+        def limit(language: str, band: int) -> float:
+            overall = usual.get((language, None), math.log2(n_symbols[language]))
+            return usual.get((language, band), overall + _SYMBOL_SPREAD / math.sqrt(4**band))
+
+        return [[limit(language, band) for band in range(_N_BANDS)] for language in n_symbols]
 
-        def predict(texts: pa.Array) -> tuple:
-            has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
-            if not self.languages:
-                n = len(texts)
-                return [UNDETERMINED] * n, np.zeros(n), [None] * n, ~has_letter
-            entropies, lengths = cross_entropies(texts, self.models)
-            best, least = entropies.argmin(axis=1), entropies.min(axis=1)
-            share = 1 / np.exp2((least[:, None] - entropies) * lengths[:, None]).sum(axis=1)
-            fit = has_letter * sigmoid(self.curves[best, 0] + self.curves[best, 1] * least)
-            names = pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED)
-            rejected = ~has_letter | (fit < min_fit)
-            return names, fit * share, pa.array(least, mask=~has_letter), rejected
 
-        fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return with_fields(documents, text_function(predict, fields)(whole_text()))
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """The languages' models, and the cross-entropy that each accepts in each length band."""
 
+    models: CharacterModels
+    limits: list[list[float]]
 
-def learn_languages(documents: DataFrame, max_grams: int = 2_000_000) -> LanguageIdentifier:
-    """Learn from every whole `text` that has a letter and a non-null `lang`.
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, from `text` alone.
 
-    All 4-grams are counted. The models travel to every task, so together they keep the most common
-    `max_grams` at most, in equal shares.
+        A text over the limit of its best language is rejected. The score is that language's
+        share of the likelihood, times a fit that is 1/2 at the limit. Ties go to the first language
+        by name. A text without a letter is `und`, scores 0 and is rejected. If no language was
+        learned, all other texts are `und` as well, but are not rejected.
+        """
+        holder = unused_name(documents)
+        price, has_letter = F.col(holder), whole_text().rlike(_LETTER)
+        least = F.when(has_letter, F.array_min(price["bits"]))
+        best = F.array_position(price["bits"], least).cast("int") - 1
+        entropy = least / _length(price)
+        limits = F.get(F.lit(self.limits).cast("array<array<double>>"), best)
+        limit = F.get(limits, _band(price["length"]))
+        fit = 1 / (1 + F.pow(F.try_divide(entropy, limit), _STEEPNESS))
+        odds = F.transform(price["bits"], lambda bits: F.pow(2, F.array_min(price["bits"]) - bits))
+        share = F.try_divide(F.lit(1), F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+        language = F.get(F.lit(self.models.languages).cast("array<string>"), best)
+        verdict = {
+            "lang_pred": F.coalesce(language, F.lit(UNDETERMINED)),
+            "score": F.zeroifnull(fit * share),
+            "cross_entropy": entropy,
+            "rejected": F.coalesce(entropy > limit, ~has_letter),
+        }
+        return self.models.price(documents, holder).withColumns(verdict).drop(holder)
+
+
+def learn_languages(
+    documents: DataFrame, calibration: Calibration = Calibration(), max_entries: int = 2_000_000
+) -> LanguageIdentifier:
+    """Learn from all 4-grams of every whole `text` that has a letter and a non-null `lang`.
+
+    `max_entries` bounds what is sent to every task. It changes the plan, but no result.
     """
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = documents.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(
         whole_text().alias("text"), F.col("lang").cast("string"), calibrates.alias("calibrates")
     )
     counted = labelled.mapInArrow(_count_grams, "lang string, gram long, n long, n_outside long")
-    counts = counted.groupBy("lang", "gram").sum("n", "n_outside").toDF(*counted.columns)
+    summed = counted.groupBy("lang", "gram").sum("n", "n_outside")
+    counts = materialize(summed.toDF(*counted.columns))
+    models = CharacterModels(counts, max_entries)
     with scratch_scope(documents.sparkSession):
-        kept = _most_common(materialize(counts), max_grams).toArrow()
-    models, rehearsal = _estimate(kept, "n"), _estimate(kept, "n_outside")
-    seen = _entropy_histogram(labelled.where("calibrates"), rehearsal)
-    curves = [_calibrate(seen.filter(pc.field("model") == name), models[name]) for name in models]
-    return LanguageIdentifier(list(models), list(models.values()), np.array(curves))
+        outside = counts.withColumn("n", F.col("n_outside")).where("n > 0")
+        rehearsal = CharacterModels(outside, max_entries)
+        limits = calibration.limits(labelled.where("calibrates"), rehearsal, models.n_symbols)
+    return LanguageIdentifier(models, limits)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,49 +159,10 @@ def _count_slice(labelled: pa.Table) -> Iterator[pa.Table]:
         yield pa.table({"lang": langs, "gram": grams, "n": n, "n_outside": n_outside})
 
 
-def _most_common(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's most common grams, chosen from a histogram so that no language is sorted."""
-    share = max_grams // max(1, counts.select("lang").distinct().count())
-    # A hash breaks up the large classes of equally rare grams.
-    rank = F.floor(16 * F.log2("n")) * 256 + F.pmod(F.hash("gram"), F.lit(256))
-    ranked = counts.withColumn("rank", rank)
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("rank")))
-    histogram = ranked.groupBy("lang", "rank").count().withColumn("so_far", so_far)
-    fitting = histogram.where(F.col("so_far") <= share)
-    cutoffs = fitting.groupBy("lang").agg(F.min("rank").alias("least"))
-    return lookup(ranked, cutoffs, "lang").where("rank >= least").select(counts.columns)
-
-
-def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    counts, models = counts.filter(pc.field(column) > 0), {}
-    for language in sorted(pc.unique(counts["lang"]).to_pylist()):
-        own = counts.filter(pc.field("lang") == language)
-        grams = own["gram"].to_numpy().view(np.uint64)
-        models[language] = CharacterModel.estimate(grams, own[column].to_numpy())
-    return models
-
-
-def _entropy_histogram(labelled: DataFrame, models: dict[str, CharacterModel]) -> pa.Table:
-    """The `count` of texts by `model`, whether it is their `own`, and cross-entropy in `bits`."""
-
-    def score(texts: pa.Array) -> tuple:
-        entropies, _ = cross_entropies(texts, list(models.values()))
-        return (list_array(entropies.ravel(), np.arange(len(texts) + 1) * len(models)),)
-
-    entropies = text_function(score, "bits array<double>")("text")["bits"]
-    scored = labelled.select("lang", F.posexplode(entropies).alias("number", "bits"))
-    model = F.get(F.lit(list(models)).cast("array<string>"), "number")
-    bits = F.round(F.col("bits") * _BINS_PER_BIT) / _BINS_PER_BIT
-    bins = [model.alias("model"), (model == F.col("lang")).alias("own"), bits.alias("bits")]
-    histogram = scored.groupBy(bins).count().toArrow()
-    return histogram.sort_by([("own", "ascending"), ("bits", "ascending")])
-
-
-def _calibrate(histogram: pa.Table, model: CharacterModel) -> tuple[float, float]:
-    """The curve for equal odds of both classes. With no evidence, blind guessing gives 1/2."""
-    own, bits, count = (histogram[name].to_numpy() for name in ("own", "bits", "count"))
-    class_size = np.where(own, count[own].sum(), count[~own].sum())
-    blind = np.log2(model.n_symbols)
-    weights = count * count.sum() / (2 * class_size)
-    intercept, slope = fit_logistic(bits - blind, own, weights, prior=(0, -2))
-    return intercept - slope * blind, slope
+def _length(price: Column) -> Column:
+    return F.greatest(price["length"], F.lit(1))
+
+
+def _band(length: Column) -> Column:
+    n_digits = F.length(F.conv(length, 10, 4))
+    return F.least(n_digits, F.lit(_N_BANDS)) - 1

@@ -1,75 +1,134 @@
 """The character models against their definition, and the identifier on held-out texts."""
 
-import numpy as np
-import pyarrow as pa
+import math
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.llm.kneser_ney import CharacterModel, cross_entropies, text_grams
+from pagemill.llm.kneser_ney import N_SYMBOLS
 from pagemill.llm.language_id import learn_languages
+from pagemill.llm.queries import held_out
 from tests.llm.texts import AWKWARD, SYLLABLES, prose
+from tests.support.parallel import precomputed
+
+LABELLED = [(n, prose(n, 60, lang), lang) for n in range(60) for lang in SYLLABLES]
+LABELLED += LABELLED[:5]
+SAMPLE_LANGUAGES = ("de", "en", "es", "fr")
+# All of the sample's languages but one, and then a single one.
+LEARNED = [tuple(set(SAMPLE_LANGUAGES) - {left_out}) for left_out in SAMPLE_LANGUAGES] + [("en",)]
+
+
+def grams_of(text):
+    symbols = "   " + "".join(c.lower() if c.isalpha() else " " for c in text or "") + " "
+    grams = (symbols[at : at + 4] for at in range(len(symbols) - 3))
+    return [gram for gram in grams if not gram.endswith("  ")]
 
 
-def model_of(text):
-    return CharacterModel.estimate(*np.unique(text_grams(pa.array([text]))[0], return_counts=True))
+class PlainModel:
+    """Interpolated Kneser-Ney by its formula, over dictionaries of strings."""
 
+    def __init__(self, texts):
+        counts = Counter(gram for text in texts for gram in grams_of(text))
+        self.following, self.discount = defaultdict(dict), {}
+        for n_before in (3, 2, 1, 0):
+            n_once, n_twice = (1 + list(counts.values()).count(n) for n in (1, 2))
+            self.discount[n_before] = n_once / (n_once + 2 * n_twice)
+            for gram, count in counts.items():
+                self.following[gram[:-1]][gram[-1]] = count
+            counts = Counter(gram[1:] for gram in counts)
 
-def gram(text):
-    return np.frombuffer(text.encode("utf-16-le"), "<u8")
+    def probability(self, context, symbol):
+        shorter = self.probability(context[1:], symbol) if context else 1 / N_SYMBOLS
+        if not (counts := self.following.get(context)):
+            return shorter
+        discount = self.discount[len(context)]
+        kept = max(counts.get(symbol, 0) - discount, 0)
+        return (kept + discount * len(counts) * shorter) / sum(counts.values())
+
+    def bits(self, text):
+        return -sum(math.log2(self.probability(gram[:3], gram[3])) for gram in grams_of(text))
 
 
 @pytest.fixture(scope="module")
 def labelled(make_documents):
-    rows = [(n, prose(n, 60, lang), lang) for n in range(60) for lang in SYLLABLES]
-    unusable = [(1, "unlabelled", None), (2, None, "dd"), (3, "1", "dd")]
-    return make_documents(rows + rows[:5] + unusable)
+    return make_documents([*LABELLED, (1, "unlabelled", None), (2, None, "dd"), (3, "1", "dd")])
 
 
 @pytest.fixture(scope="module")
-def identifier(labelled):
-    return learn_languages(labelled)
+def learned_within(labelled):
+    """The identifier whose tasks hold the whole models, some prices, or nothing at all."""
+    return precomputed(lambda bound: learn_languages(labelled, max_entries=bound), [10**6, 600, 0])
 
 
-@pytest.mark.parametrize("context", ["kat", " sh", "zzk", "zzz"])
-def test_probabilities_add_up_to_one(context):
-    every_ending = gram(context + "\0") | (np.arange(1, 2**16, dtype=np.uint64) << 48)
-    assert np.exp2(-model_of(prose(1)).bits(every_ending)).sum() == pytest.approx(1, abs=1e-5)
+@pytest.fixture(scope="module")
+def identifier(learned_within):
+    return learned_within(10**6)
 
 
-def test_a_letter_that_follows_only_one_other_is_unlikely_elsewhere():
-    model = model_of("abcq " * 50 + "de fe ge he")
-    assert model.bits(gram("zzzq")) > model.bits(gram("zzze"))
+@pytest.mark.parametrize("context", ["kat", " sh", "zzk", "zzz"])
+def test_the_formula_gives_probabilities(context):
+    model, symbols = PlainModel([prose(1)]), map(chr, range(1, N_SYMBOLS + 1))
+    assert sum(model.probability(context, symbol) for symbol in symbols) == pytest.approx(1)
 
 
-def test_a_text_scores_the_same_beside_any_other():
-    models = [model_of(prose(1))]
-    alone, _ = cross_entropies(pa.array(["Kata NAMO"]), models)
-    among, _ = cross_entropies(pa.array(["shiku", "", "kata namo", "ri"]), models)
-    assert among[2] == alone[0]
+@pytest.mark.parametrize("max_entries", [10**6, 600, 0])
+def test_prices_follow_the_formula_at_any_bound(make_documents, learned_within, max_entries):
+    plain = [PlainModel(row[1] for row in LABELLED if row[2] == lang) for lang in SYLLABLES]
+    texts = [prose(999, 40, lang) for lang in SYLLABLES] + ["Kata NAMO", "xqj ka 文字", "", None] * 2
+    documents = make_documents((None, text) for text in texts)
+    priced = learned_within(max_entries).models.price(documents, "price").collect()
+    assert Counter(row.text for row in priced) == Counter(texts)
+    for row in priced:
+        assert row.price.length == len(grams_of(row.text))
+        assert row.price.bits == pytest.approx([model.bits(row.text) for model in plain], rel=1e-9)
+    assert learned_within(max_entries).limits == learned_within(10**6).limits
 
 
 def test_unseen_texts_get_their_language(make_documents, identifier):
     sizes = [3, 10, 100, 30_000]
     rows = [(None, prose(99 + n, n, lang).upper(), "", lang) for n in sizes for lang in SYLLABLES]
     found = identifier.identify(make_documents(rows).withColumn("score", F.lit("x"))).collect()
-    assert identifier.languages == sorted(SYLLABLES) and len(found) == len(rows)
+    assert identifier.models.languages == sorted(SYLLABLES) and len(found) == len(rows)
     for row in found:
-        assert row.lang_pred == row.source and row.score > 0.5 and not row.rejected
+        assert row.lang_pred == row.source and 0.5 < row.score <= 1 and not row.rejected
 
 
 def test_other_texts_are_rejected(make_documents, identifier):
-    letterless = [*AWKWARD[:3], "12 + 34 \u0301"]
-    foreign = ["xqj wvp jjxf qpd", "Γειά σου κόσμε", "𐌰𐌱"]
+    letterless = [*AWKWARD[:3], "12 + 34 ́"]
+    # A related language: the same letters, and half of the same syllables.
+    rng, related = random.Random(1), "ka ta na mo ri ko tu ni me ra".split()
+    foreign = [" ".join("".join(rng.choices(related, k=3)) for _ in range(60))]
+    foreign += ["xqj wvp jjxf qpd", "Γειά σου κόσμε", "𐌰𐌱"]
     found = identifier.identify(make_documents(enumerate(letterless + foreign))).collect()
-    assert all(row.rejected and 0 <= row.score < 0.01 for row in found)
+    assert all(row.rejected and 0 <= row.score < 0.5 for row in found)
     assert all((row.lang_pred == "und") == (row.text in letterless) for row in found)
 
 
-def test_pruned_models_keep_to_their_bound(make_documents, labelled):
-    small = learn_languages(labelled, max_grams=300)
-    assert all(100 < len(model.discounted.hashes) <= 4 * 100 for model in small.models)
-    found = small.identify(make_documents([(1, prose(999, 50, lang), lang) for lang in SYLLABLES]))
-    assert all(row.lang_pred == row.lang for row in found.collect())
+@pytest.fixture(scope="module")
+def share_rejected(spark, samples):
+    """Of unseen sample texts, by whether their language is among some learned ones."""
+    documents = spark.read.parquet(f"{samples}/sf0.01/documents.parquet")
+
+    def measure(languages):
+        is_known = F.col("lang").isin(*languages)
+        identifier = learn_languages(documents.where(is_known & ~held_out()))
+        judged = identifier.identify(documents.where(~is_known | held_out()))
+        return dict(judged.groupBy(is_known).agg(F.avg(F.col("rejected").cast("int"))).collect())
+
+    return precomputed(measure, LEARNED)
+
+
+@pytest.mark.parametrize("languages", LEARNED)
+def test_a_language_that_was_not_learned_is_rejected(share_rejected, languages):
+    assert share_rejected(languages)[False] >= 0.9 and share_rejected(languages)[True] <= 0.02
+
+
+def test_a_tie_goes_to_the_first_language(make_documents):
+    twins = make_documents((n, prose(n), lang) for n in range(20) for lang in ("zz", "yy"))
+    (row,) = learn_languages(twins).identify(make_documents([(1, prose(99))])).collect()
+    assert row.lang_pred == "yy" and row.score <= 0.5 and not row.rejected
 
 
 def test_with_nothing_learned_only_letterless_texts_are_rejected(make_documents):
