@@ -1,6 +1,8 @@
 """Joining rows to per-key facts when the rows are wide, or one key holds a large share of them."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many rows of two or three numbers make a hash table of a few hundred MB.
@@ -8,6 +10,8 @@ MAX_BROADCAST_ROWS = 5_000_000
 # The same bound for rows of any width, and what a row takes in a hash table besides its values.
 MAX_BROADCAST_BYTES = 256 << 20
 _ROW_OVERHEAD_BYTES = 64
+# Each running task of a hash join holds a table of its own.
+_ROWS_PER_HASH_TABLE = 1_000_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -32,3 +36,14 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int) -> DataFram
     """`broadcast_if_few` for wider rows, each with values of at most `row_bytes` in all."""
     fits = n_rows * (row_bytes + _ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
     return F.broadcast(rows) if fits else rows
+
+
+def in_hash_tables(narrow: DataFrame, n_rows: int, key: Column | str) -> DataFrame:
+    """Have narrow rows held in hash tables, so that the other side streams past them unsorted.
+
+    Such a table cannot spill, so the join gets as many partitions as the rows need.
+    """
+    n_tables = math.ceil(n_rows / _ROWS_PER_HASH_TABLE)
+    if n_tables > int(narrow.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        narrow = narrow.repartition(n_tables, key)
+    return narrow.hint("shuffle_hash")

@@ -43,6 +43,15 @@ class GroupOrder:
         """Add the non-null `value` of the row after; null on a group's last row."""
         return self._neighbour(rows, value, name, F.lead, F.min_by)
 
+    def latest(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the last non-null `value` up to and including each row, as an as-of join would."""
+        so_far = F.last(value, ignorenulls=True).over(_up_to_row(self._within))
+        local = materialize(self._slice(rows).withColumn(name, so_far))
+        place = F.when(value.isNotNull(), F.struct(*self.order))
+        edges = local.groupBy(self._parts).agg(F.max_by(value, place).alias("_edge"))
+        before = F.last("_edge", ignorenulls=True).over(_up_to_row(self._across, -1))
+        return self._carry(local, edges, before, name, F.coalesce(name, "_carried"))
+
     def spell_number(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Number the group's maximal runs of rows with an equal, non-null `value`, from 1."""
         opens = ~F.equal_null(value, F.lag(value).over(self._within))

@@ -1,6 +1,8 @@
 """The general operators against naive versions, on made-up rows with one dominant group."""
 
 import random
+import re
+from functools import partial
 from collections import defaultdict
 from itertools import combinations, pairwise
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import connected_components, core_numbers, find_roots
 from pagemill.operators.joins import lookup
+from pagemill.operators.joins import broadcast_if_few, in_hash_tables
 from pagemill.operators.overlap import shared_groups
 from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
@@ -39,11 +42,13 @@ def test_group_order_equals_a_plain_window(spark):
     rows = spark.createDataFrame(values, "key string, at int, value int")
     sliced = GroupOrder(["key"], ["at"], n_slices=40)
     whole, value = Window.partitionBy("key").orderBy("at"), F.col("value")
+    seldom = F.when(F.col("at") % 97 == 50, F.col("at"))
     opens = ~value.eqNullSafe(F.lag(value).over(whole))
     for actual, expected in [
         (sliced.running_total(rows, value, "x"), F.sum(value).over(whole)),
         (sliced.previous(rows, value, "x"), F.lag(value).over(whole)),
         (sliced.following(rows, value, "x"), F.lead(value).over(whole)),
+        (sliced.latest(rows, seldom, "x"), F.last(seldom, ignorenulls=True).over(whole)),
         (sliced.spell_number(rows, "value", "x"), F.count_if(opens).over(whole)),
     ]:
         assert_same_rows(actual, rows.withColumn("x", expected))
@@ -114,3 +119,18 @@ def test_phrases_are_found_either_way(spark, max_inline):
         for text in texts
     ]
     assert_same_rows(finder.add_found(rows, "text", "found"), expected * 2)
+
+
+@pytest.mark.parametrize(
+    ("hinted", "n_rows", "expected"),
+    [
+        (broadcast_if_few, 10, "BroadcastHashJoin"),
+        (broadcast_if_few, 10**9, "SortMergeJoin"),
+        (partial(in_hash_tables, key="key"), 10, r"ShuffledHashJoin(.*key#\d+L, 4\)){2}"),
+        (partial(in_hash_tables, key="key"), 10**9, r"ShuffledHashJoin(.*key#\d+L, 1000\)){2}"),
+    ],
+)
+def test_the_size_of_a_join_side_decides_how_it_is_held(spark, hinted, n_rows, expected):
+    wide, narrow = (spark.range(10**9).selectExpr(f"id * {n} AS key") for n in (2, 3))
+    plan = wide.join(hinted(narrow, n_rows), "key")._jdf.queryExecution().executedPlan()
+    assert re.search(expected, plan.toString(), re.DOTALL)
