@@ -8,6 +8,11 @@ arrays are intersected. Tiles over a whole corpus would grow with its square, so
 2. Each set drops its most common spare tokens (see `shingles`), and with them any boilerplate.
 3. Each remaining token elects a *leader* among its sets. A leader's neighbourhood is the sets of
    all the tokens that elected it, so every similar pair lies in some neighbourhood.
+4. Neighbourhoods overlap, but a set has only one *cell*: its highest leader and its size band. Two
+   cells meet in one *grid* of tiles, which seats the sets that have a neighbour in the other cell.
+
+So no pair is compared twice. The tiles are sent bitmaps, and only a set that these leave a partner
+has its array fetched.
 """
 
 import math
@@ -17,18 +22,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import map_texts, whole_text
-from pagemill.llm.shingles import LEVEL_BITS, Similarity, shared_postings
-from pagemill.operators.graphs import connected_components
+from pagemill.llm.shingles import BOTH_SIDES, LEFT, LEVEL_BITS, RIGHT, Similarity, shared_postings
+from pagemill.operators.graphs import connected_components, find_roots
 from pagemill.operators.joins import lookup
 from pagemill.workspace import distill, materialize, measure
 
 _SHINGLES_PER_BUCKET = 1_000_000
 # What a set weighs in a tile besides its shingles; this bounds the number of small sets.
 _SET_WEIGHT = 500
+# A set is known to be connected with all of its `group`, and has `met` one other set already.
+_SEAT = ("doc_id", "set_key", "n_shingles", "group", "met")
 
 
 class SimilarPairs(NamedTuple):
@@ -55,27 +62,26 @@ class JaccardJoin:
 
     def pairs(self, documents: DataFrame) -> SimilarPairs:
         """All links between different sets, and which documents have each set."""
-        members, neighbours, arrays = self._prepare(documents)
-        links = self._compare(neighbours, neighbours, arrays, spanning=False)
+        members, neighbours, signatures = self._prepare(documents)
+        links = self._compare(_cell_seats(neighbours), signatures, spanning=False)
         return SimilarPairs(
             members.select("doc_id", "n_shingles", "representative_id"),
-            links.where("src < dst").select("src", "dst").distinct().toDF("left_id", "right_id"),
+            links.selectExpr("least(src, dst) AS left_id", "greatest(src, dst) AS right_id"),
         )
 
     def groups(self, documents: DataFrame) -> DataFrame:
         """Per input row: `doc_id`, `n_shingles` and `component_id`, the least id that links reach.
 
-        Neighbours are compared with their leader first. Two that both link with it need not be
+        Each set is compared with its nearest leader first. Two that these links connect need not be
         compared, so a large group of near copies costs time in proportion to its size.
         """
         return distill(documents.sparkSession, lambda: self._groups(documents))
 
     def _groups(self, documents: DataFrame) -> DataFrame:
-        members, neighbours, arrays = self._prepare(documents)
-        leaders, led = neighbours.where("set_key = leader"), neighbours.where("set_key != leader")
-        stars = materialize(self._compare(leaders, led, arrays, spanning=True))
-        loose = led.join(stars.selectExpr("leader", "dst AS doc_id"), ["leader", "doc_id"], "anti")
-        links = stars.union(self._compare(materialize(loose), led, arrays, spanning=True))
+        members, neighbours, signatures = self._prepare(documents)
+        stars = materialize(self._compare(_star_seats(neighbours), signatures, spanning=True))
+        seats = _cell_seats(self._regroup(neighbours, stars))
+        links = stars.union(self._compare(seats, signatures, spanning=True))
         components = connected_components(links)
         least = components.groupBy("component").agg(F.min("node").alias("least_id"))
         represented = components.withColumnRenamed("node", "representative_id")
@@ -85,17 +91,20 @@ class JaccardJoin:
         )
 
     def _prepare(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Each document's representative, each leader's neighbours, and the neighbours' sets."""
+        """Each document's representative, each leader's neighbours, and their signatures."""
         texts = documents.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
         fields = "doc_id long, n_shingles long, digest binary, set_key long"
         described = map_texts(texts, self.similarity.describe, fields)
         sets, seen = measure(described, n_shingles=F.zeroifnull(F.sum("n_shingles")))
         members, firsts = _represent(sets)
         postings = self._postings(texts.dropna().select("text"), seen["n_shingles"])
-        neighbours = materialize(_neighbourhoods(postings).join(firsts, "set_key"))
+        unlinked = dict.fromkeys(("group", "met"), F.col("set_key"))
+        seated = firsts.withColumns(unlinked | _bands(self.similarity.percent))
+        neighbours = materialize(_neighbourhoods(postings).join(seated, "set_key"))
         needed = _one_row_each(texts, neighbours).select(texts.columns)
-        arrays = map_texts(needed, self.similarity.arrays, "doc_id long, shingles binary")
-        return members, neighbours, materialize(arrays)
+        fields = "doc_id long, set_key long, bitmap binary, shingles binary"
+        signatures = map_texts(needed, self.similarity.signatures, fields)
+        return members, neighbours, materialize(signatures)
 
     def _postings(self, texts: DataFrame, n_shingles: int) -> DataFrame:
         """Most tokens belong to one set only; they are weeded out before they ever become rows."""
@@ -106,47 +115,64 @@ class JaccardJoin:
         fields = "token long, set_key long, n_spare int"
         return materialize(buckets.applyInArrow(shared_postings, fields))
 
-    def _compare(
-        self, probes: DataFrame, targets: DataFrame, arrays: DataFrame, spanning: bool
-    ) -> DataFrame:
-        """Links `leader`, `src` and `dst` from probes to targets of the same neighbourhood."""
+    def _regroup(self, neighbours: DataFrame, stars: DataFrame) -> DataFrame:
+        """Group the sets that links with leaders connect. A large group gets cells of its own."""
+        trees = find_roots(stars.selectExpr("dst AS node", "src AS parent"))
+        roots = trees.selectExpr("node AS doc_id", "root")
+        sizes = roots.groupBy(F.col("root").alias("group")).count()
+        grouped = neighbours.join(roots, "doc_id", "left")
+        grouped = grouped.withColumn("group", F.coalesce("root", "doc_id"))
+        fills_tile = F.col("count") * (F.col("n_shingles") + _SET_WEIGHT) >= self.tile_shingles
+        home = F.when(fills_tile, F.col("group")).otherwise(F.col("home"))
+        sized = lookup(grouped, sizes, "group", how="left")
+        return materialize(sized.withColumns({"home": home, "met": F.col("nearest")}))
+
+    def _compare(self, seats: DataFrame, signatures: DataFrame, spanning: bool) -> DataFrame:
+        """The links `src` and `dst` between sets that face each other, from left to right."""
         similarity = self.similarity
 
-        def compare_tile(tile: pa.Table) -> pa.Table:
-            src, dst = np.array(list(similarity.links(tile, spanning)), np.int64).reshape(-1, 2).T
-            leader = pa.repeat(tile["leader"][0], len(src))
-            return pa.table({"leader": leader, "src": src, "dst": dst})
-
-        tiles = lookup(self._tiles(probes, targets), arrays, "doc_id")
-        by_tile = tiles.groupBy("leader", "band", "row", "column")
-        return by_tile.applyInArrow(compare_tile, "leader long, src long, dst long")
-
-    def _tiles(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Lay a grid over each neighbourhood and size band: probes by row, targets by column."""
-        size, is_probe = F.col("n_shingles"), F.col("is_probe")
-        share = self.similarity.percent / 100
-        reach = F.sequence(_band(F.floor(size * share)), _band(F.ceil(size / share)))
-        probing = probes.withColumns({"is_probe": F.lit(True), "band": F.explode(reach)})
-        probed = targets.withColumns({"is_probe": F.lit(False), "band": _band(size)})
-        banded = probing.unionByName(probed)
-
-        def n_blocks(side: Column) -> Column:
-            return F.ceil(F.sum(F.when(side, size + _SET_WEIGHT)) / self.tile_shingles)
-
-        def blocks(side: Column, count: str) -> Column:
-            own, every = F.pmod(F.xxhash64("doc_id"), count), F.sequence(F.lit(0), F.col(count) - 1)
-            return F.explode(F.when(side, F.array(own)).otherwise(every))
-
-        grids = banded.groupBy("leader", "band").agg(
-            n_blocks(is_probe).alias("n_rows"),
-            n_blocks(~is_probe).alias("n_columns"),
-            (F.min("doc_id") < F.max("doc_id")).alias("has_pair"),
+        def screen(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("side", "ascending"), ("set_key", "ascending")])
+            places, masks = similarity.screen(tile)
+            survivors = tile.select(["tile", "doc_id", "set_key", "group"]).take(places)
+            placed = survivors.append_column("place", pa.array(places))
+            return placed.append_column("partners", pa.array(masks, pa.binary()))
+
+        def intersect(survivors: pa.Table) -> pa.Table:
+            links = np.array(list(similarity.links(survivors, spanning)), np.int64).reshape(-1, 2)
+            return pa.table(list(links.T), ["src", "dst"])
+
+        def tiles_with(rows: DataFrame, part: str) -> GroupedData:
+            keys = ("doc_id", "set_key")
+            return lookup(rows, signatures.select(*keys, part), *keys).groupBy("tile")
+
+        fields = "tile string, doc_id long, set_key long, group long, place long, partners binary"
+        survivors = tiles_with(self._tiles(seats), "bitmap").applyInArrow(screen, fields)
+        fetched = tiles_with(materialize(survivors), "shingles")
+        return fetched.applyInArrow(intersect, "src long, dst long")
+
+    def _tiles(self, seats: DataFrame) -> DataFrame:
+        """Cut each `side` of each `grid` into blocks, and pair off the blocks in a `tile` each."""
+        side = F.col("side")
+
+        def n_blocks(seated: Column) -> Column:
+            weight = F.sum(F.when(seated, F.col("n_shingles") + _SET_WEIGHT))
+            return F.ceil(weight / self.tile_shingles)
+
+        grids = seats.groupBy("grid").agg(
+            n_blocks(side != RIGHT).alias("n_left"), n_blocks(side != LEFT).alias("n_right")
         )
+        n_own = F.when(side == LEFT, F.col("n_left")).otherwise(F.col("n_right"))
+        n_facing = F.col("n_left") + F.col("n_right") - n_own
+        own, facing = F.pmod(F.xxhash64("set_key"), n_own), F.col("facing")
+        # A cell that meets itself needs only the tiles on and above the diagonal.
+        in_tile = F.when(side == BOTH_SIDES, F.signum(own - facing).cast("int")).otherwise(side)
+        tile = F.when(in_tile == RIGHT, F.concat_ws(" ", "grid", facing, own))
+        tile = tile.otherwise(F.concat_ws(" ", "grid", own, facing))
         return (
-            lookup(banded, grids.dropna().where("has_pair"), "leader", "band")
-            .withColumn("row", blocks(is_probe, "n_rows"))
-            .withColumn("column", blocks(~is_probe, "n_columns"))
-            .select("leader", "band", "row", "column", "is_probe", "doc_id")
+            lookup(seats, grids.dropna(), "grid")
+            .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
+            .select(tile.alias("tile"), in_tile.alias("side"), *_SEAT)
         )
 
 
@@ -172,21 +198,64 @@ def _represent(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
-    """The distinct pairs of a `leader` and a `set_key`, which may be the leader's own."""
-    counted = lookup(postings, postings.groupBy("token").count(), "token")
-    by_set = counted.groupBy("set_key", F.col("token").bitwiseAND(LEVEL_BITS)).agg(
+    """The distinct pairs of a `leader` and a `set_key`, which may be the leader's own.
+
+    Of a set's leaders, `home` is the highest, and `nearest` the one that most of its tokens elect.
+    """
+    of_set = Window.partitionBy("set_key")
+    counted = lookup(postings, postings.groupBy("token").count(), "token").repartition("set_key")
+    by_level = counted.groupBy("set_key", F.col("token").bitwiseAND(LEVEL_BITS)).agg(
         F.sort_array(F.collect_set(F.struct("count", "token")))["token"].alias("rarest_first"),
         F.min("n_spare").alias("n_spare"),
     )
     n_kept = F.greatest(F.size("rarest_first") - F.col("n_spare"), F.lit(0))
-    token = F.explode(F.slice("rarest_first", F.lit(1), n_kept))
-    kept = materialize(by_set.select("set_key", n_kept.alias("n_kept"), token.alias("token")))
     # The set that has the least to itself is the likeliest to be similar to all the others.
-    leader = F.max(F.struct("n_kept", "set_key"))["set_key"].alias("leader")
-    leaders = kept.groupBy("token").agg(leader, F.count("*").alias("n_sets")).where("n_sets > 1")
-    return lookup(kept, leaders, "token").select("leader", "set_key").distinct()
+    ranked = by_level.withColumn("rank", F.struct(F.max(n_kept).over(of_set).alias("n"), "set_key"))
+    token = F.explode(F.slice("rarest_first", F.lit(1), n_kept))
+    kept = materialize(ranked.select("set_key", "rank", token.alias("token")))
+    leaders = kept.groupBy("token").agg(F.max("rank").alias("elected"), F.count("*").alias("n"))
+    votes = lookup(kept, leaders.where("n > 1"), "token").groupBy("set_key", "elected").count()
+    return votes.select(
+        F.col("elected.set_key").alias("leader"),
+        "set_key",
+        F.max("elected").over(of_set)["set_key"].alias("home"),
+        F.max(F.struct("count", "elected")).over(of_set)["elected"]["set_key"].alias("nearest"),
+    )
 
 
-def _band(size: Column) -> Column:
-    """Two bands for each doubling of the size."""
-    return F.floor(2 * F.log2(size + 1))
+def _star_seats(neighbours: DataFrame) -> DataFrame:
+    """A `grid` for each leader and band, where it faces the sets that have it as their nearest."""
+    leaders = neighbours.where("set_key = leader").withColumns(
+        {"side": F.lit(LEFT), "band": F.explode(F.sequence("lowest_band", "highest_band"))}
+    )
+    followers = neighbours.where("set_key != leader AND leader = nearest")
+    seats = leaders.unionByName(followers.withColumn("side", F.lit(RIGHT)))
+    return seats.select(F.concat_ws(" ", "leader", "band").alias("grid"), "side", *_SEAT)
+
+
+def _cell_seats(neighbours: DataFrame) -> DataFrame:
+    """Seat each set opposite every cell in reach where it has a neighbour of another group."""
+    placed = neighbours.withColumn("cell", F.xxhash64("home", "band"))
+    present = placed.groupBy("leader", "cell", "band").agg(F.min("group"), F.max("group"))
+    present = present.toDF("leader", "other", "other_band", "first_group", "last_group")
+    facing = (
+        lookup(placed, present, "leader")
+        .where("other_band BETWEEN lowest_band AND highest_band")
+        .where("group != first_group OR group != last_group")
+    )
+    cell, other = F.col("cell"), F.col("other")
+    grid = F.concat_ws(" ", F.least(cell, other), F.greatest(cell, other))
+    side = F.when(cell < other, LEFT).when(cell > other, RIGHT).otherwise(BOTH_SIDES)
+    seats = facing.select(cell, other, *_SEAT).distinct()
+    return materialize(seats.select(grid.alias("grid"), side.alias("side"), *_SEAT))
+
+
+def _bands(percent: int) -> dict[str, Column]:
+    """A set's size `band`, of two for each doubling, and the range of those of similar sets."""
+    size = F.col("n_shingles")
+    sizes = {
+        "band": size,
+        "lowest_band": F.floor(size * percent / 100),
+        "highest_band": F.ceil(size * 100 / percent),
+    }
+    return {name: F.floor(2 * F.log2(size + 1)) for name, size in sizes.items()}

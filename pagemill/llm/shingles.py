@@ -23,6 +23,9 @@ from pagemill.llm.words import Words
 LEVEL_BITS = 0x1F
 _LEAST_LEVEL = 6
 
+# Where a set sits in a tile. Left ones meet right ones, and those on both sides meet each other.
+LEFT, BOTH_SIDES, RIGHT = -1, 0, 1
+
 _POSTING = np.dtype([("token", "<i8"), ("set_key", "<i8"), ("n_spare", "<i4")])
 
 
@@ -60,9 +63,11 @@ class Similarity:
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         return doc_ids, list(map(len, sets)), digests, list(map(_key_of, sets))
 
-    def arrays(self, texts: pa.Array, doc_ids: pa.Array) -> tuple:
-        """Each set as bytes."""
-        return doc_ids, [shingles.tobytes() for shingles in self.sets(texts)]
+    def signatures(self, texts: pa.Array, doc_ids: pa.Array) -> tuple:
+        """Each set's key, and its bitmap and sorted array as bytes."""
+        sets = self.sets(texts)
+        arrays = [shingles.tobytes() for shingles in sets]
+        return doc_ids, list(map(_key_of, sets)), list(map(_bitmap, sets)), arrays
 
     def parcels(self, texts: pa.Array, n_buckets: int) -> tuple:
         """The texts' postings, packed into one parcel for each bucket of tokens."""
@@ -81,32 +86,42 @@ class Similarity:
         offsets = run_offsets(buckets)
         return buckets[offsets[:-1]], cut_bytes(np.rec.fromarrays(columns, _POSTING), offsets)
 
-    def links(self, tile: pa.Table, spanning: bool) -> Iterator[tuple[int, int]]:
-        """The similar pairs of one probe and one other row of a tile.
+    def screen(self, tile: pa.Table) -> tuple[np.ndarray, list[bytes]]:
+        """The places of a tile's sets that may be in a similar pair, and a mask of later partners.
 
-        Each shingle flips one bit of its set's bitmap, so two bitmaps differ in no more bits than
-        the sets do in shingles. Only pairs that this bound lets through are intersected. With
-        `spanning`, pairs that earlier links of the tile already connect are left out.
+        Each shingle flips one bit of its set's `bitmap`, so two bitmaps differ in no more bits than
+        the sets do in shingles. That bounds their overlap from above.
+        """
+        sizes, bitmaps = tile["n_shingles"].to_numpy(), _folded(tile["bitmap"].to_pylist())
+        survives = np.zeros((len(tile), len(tile)), bool)
+        for place, others in open_pairs(tile):
+            totals = sizes[others] + sizes[place]
+            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[place]).sum(1, dtype=np.int64)
+            at_most = np.minimum((totals - differing) // 2, np.minimum(sizes[others], sizes[place]))
+            survives[place, others] = self._suffices(at_most, totals)
+        places = np.flatnonzero(survives.any(axis=0) | survives.any(axis=1))
+        return places, [mask.tobytes() for mask in np.packbits(survives[places], axis=1)]
+
+    def links(self, survivors: pa.Table, spanning: bool) -> Iterator[tuple[int, int]]:
+        """Those pairs that `screen` left in a tile whose sorted arrays do overlap enough.
+
+        With `spanning`, pairs that their groups and earlier links already connect are left out.
         """
-        ids, is_probe = tile["doc_id"].to_numpy(), tile["is_probe"].to_numpy()
-        sets = [np.frombuffer(shingles, np.int64) for shingles in tile["shingles"].to_pylist()]
-        sizes = np.array(list(map(len, sets)))
-        n_bits = max(64, 4 << int(sizes.max()).bit_length())
-        bitmaps = np.stack([_bitmap(shingles, n_bits) for shingles in sets])
-        targets, group = np.flatnonzero(~is_probe), ids.copy()
-        for probe in np.flatnonzero(is_probe):
-            others = targets[group[targets] != group[probe]]
-            totals = sizes[others] + sizes[probe]
-            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(1, dtype=np.int64)
-            at_most = np.minimum((totals - differing) // 2, np.minimum(sizes[others], sizes[probe]))
-            others = others[self._suffices(at_most, totals)]
+        survivors = survivors.sort_by("place")
+        ids, places = survivors["doc_id"].to_numpy(), survivors["place"].to_numpy()
+        sets = [np.frombuffer(array, np.int64) for array in survivors["shingles"].to_pylist()]
+        group = survivors["group"].to_numpy().copy()
+        for row, mask in enumerate(survivors["partners"].to_pylist()):
+            others = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8))[places])
+            others = others[group[others] != group[row]]
             while len(others):
                 other, others = others[0], others[1:]
-                if self._suffices(_overlap(sets[probe], sets[other]), sizes[probe] + sizes[other]):
-                    yield ids[probe], ids[other]
+                total_size = len(sets[row]) + len(sets[other])
+                if self._suffices(_overlap(sets[row], sets[other]), total_size):
+                    yield ids[row], ids[other]
                     if spanning:
-                        group[group == group[other]] = group[probe]
-                        others = others[group[others] != group[probe]]
+                        group[group == group[other]] = group[row]
+                        others = others[group[others] != group[row]]
 
     def _suffices(self, overlap, total_size):
         return 100 * overlap >= self.percent * (total_size - overlap)
@@ -131,6 +146,19 @@ class Similarity:
             yield (sums | LEVEL_BITS) - (LEVEL_BITS - level), max(0, len(sums) - n_needed)
 
 
+def open_pairs(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place of a tile that is sorted by `side`, with the later ones that it has to meet.
+
+    Sets need not meet if they are in one `group`, or if one has `met` the other's `set_key`.
+    """
+    side, key, met, group = (tile[name].to_numpy() for name in ("side", "set_key", "met", "group"))
+    first_facing = np.searchsorted(side, BOTH_SIDES)
+    for place in range(np.searchsorted(side, RIGHT)):
+        rest = slice(max(place + 1, first_facing), None)
+        has_met = (met[rest] == key[place]) | (key[rest] == met[place])
+        yield place, rest.start + np.flatnonzero((group[rest] != group[place]) & ~has_met)
+
+
 def shared_postings(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack a bucket's postings, but for those whose token no other set has. Some may repeat."""
     one_per_token = np.empty(0, _POSTING)
@@ -162,9 +190,17 @@ def _key_of(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles) - 2**63
 
 
-def _bitmap(shingles: np.ndarray, n_bits: int) -> np.ndarray:
-    flips = np.bincount(shingles & (n_bits - 1), minlength=n_bits)
-    return np.packbits(flips & 1).view(np.uint64)
+def _bitmap(shingles: np.ndarray) -> bytes:
+    n_bits = max(64, 4 << len(shingles).bit_length())
+    flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
+    return np.packbits(flips & 1).tobytes()
+
+
+def _folded(bitmaps: list[bytes]) -> np.ndarray:
+    """The bitmaps as the rows of a matrix, each as if it had been made at the least width."""
+    width = min(map(len, bitmaps)) // 8
+    layers = (np.frombuffer(bitmap, np.uint64).reshape(-1, width) for bitmap in bitmaps)
+    return np.stack(list(map(np.bitwise_xor.reduce, layers)))
 
 
 def _overlap(left: np.ndarray, right: np.ndarray) -> int:

@@ -1,14 +1,17 @@
 """The Jaccard join against intersecting every pair of sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from pagemill.llm.jaccard import JaccardJoin
-from pagemill.llm.shingles import Similarity
-from tests.llm.texts import AWKWARD, edited, made_up_words, prose, words_of
+from pagemill.llm.shingles import Similarity, open_pairs
+from tests.llm.texts import AWKWARD, edited, form_letters, made_up_words, prose, words_of
 from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
 
@@ -31,6 +34,15 @@ def similar_pairs(sets, percent):
     ]
 
 
+def components(sets, percent):
+    least = {doc_id: doc_id for doc_id in sets}
+    for pair in similar_pairs(sets, percent):
+        low, high = sorted(least[doc_id] for doc_id in pair)
+        if low < high:
+            least = {doc_id: low if own == high else own for doc_id, own in least.items()}
+    return least
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Families of all sizes whose members drift apart, many of them behind the same notice."""
@@ -71,10 +83,7 @@ def test_no_link_is_lost(outcome, rows, join):
 @pytest.mark.parametrize("join", GROUPING)
 def test_groups_are_the_components_of_all_links(outcome, rows, join):
     sets = {doc_id: shingle_set(text, join.similarity.shingle_words) for doc_id, text in rows}
-    least = {doc_id: doc_id for doc_id in sets}
-    for pair in similar_pairs(sets, join.similarity.percent):
-        low, high = sorted(least[doc_id] for doc_id in pair)
-        least = {doc_id: low if own == high else own for doc_id, own in least.items()}
+    least = components(sets, join.similarity.percent)
     expected = [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id, _ in rows + rows[20:30]]
     assert_same_rows(outcome(join), [*expected, (None, 1, None)])
 
@@ -87,3 +96,47 @@ def test_the_threshold_itself_links(make_documents):
 
 def test_an_empty_table_has_no_groups(make_documents):
     assert JaccardJoin().groups(make_documents([])).collect() == []
+
+
+@pytest.fixture
+def work_of(spark, make_documents):
+    """Groups some texts, checks the groups, and tells which pairs met and what was fetched."""
+
+    def run(texts):
+        compared = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+        n_arrays, n_surviving = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+        class Watched(Similarity):
+            def screen(self, tile):
+                assert "shingles" not in tile.column_names
+                ids = tile["doc_id"].to_pylist()
+                pairs = ((ids[a], ids[b]) for a, others in open_pairs(tile) for b in others)
+                compared.add(tuple((min(pair), max(pair)) for pair in pairs))
+                return super().screen(tile)
+
+            def links(self, survivors, spanning):
+                masks = np.frombuffer(b"".join(survivors["partners"].to_pylist()), np.uint8)
+                n_arrays.add(len(survivors))
+                n_surviving.add(int(np.bitwise_count(masks).sum()))
+                return super().links(survivors, spanning)
+
+        join = JaccardJoin(Watched(3, 90), tile_shingles=50_000)
+        groups = join.groups(make_documents(enumerate(texts))).select("doc_id", "component_id")
+        sets = {doc_id: shingle_set(text, 3) for doc_id, text in enumerate(texts)}
+        assert_same_rows(groups, components(sets, 90).items())
+        return Counter(compared.value), n_arrays.value, n_surviving.value
+
+    return run
+
+
+def test_near_misses_meet_once_and_fetch_no_arrays(work_of):
+    compared, n_arrays, n_surviving = work_of(form_letters(500, n_slots=12, n_values=6))
+    assert set(compared.values()) == {1}
+    assert 0 < n_arrays <= 2 * n_surviving < len(compared) / 20
+
+
+def test_near_copies_cost_in_proportion_to_their_number(work_of):
+    rng = random.Random(1)
+    original = made_up_words(rng, 400)
+    compared, n_arrays, _ = work_of([" ".join(edited(rng, original, 2)) for _ in range(400)])
+    assert compared.total() < 2 * 400 and n_arrays < 2 * 400

@@ -47,3 +47,14 @@ def edited(rng, words, n_edits):
         at = rng.randrange(len(words) + 1)
         words[at : at + rng.randint(0, 1)] = made_up_words(rng, rng.randint(0, 1))
     return words
+
+
+def form_letters(n, n_slots, n_values):
+    """Texts of 300 words that differ only in some slots, each with one of a few values."""
+    rng = random.Random(1)
+    words, letters = [f"w{place}" for place in range(300)], []
+    for _ in range(n):
+        for slot in range(n_slots):
+            words[7 + 300 // n_slots * slot] = f"slot{slot}value{rng.randrange(n_values)}"
+        letters.append(" ".join(words))
+    return letters
