@@ -1,13 +1,11 @@
-"""Rebuilding conversations from messages that quote what they answer, as mail and forums do.
+"""Rebuilding conversations from messages that quote what they answer (see `quote_levels`).
 
-A line's *level* is its number of leading `>` marks; level 0 is what the message says itself. A
-*passage* is a sentence or paragraph, compared without regard to case and line wrapping, so a quote
-may be trimmed or re-wrapped. Every passage is hashed alone and together with the passage that it
-answers in turn. The second hash tells apart the many messages that say no more than "Yes."
+Every passage is hashed alone, and together with the passage that it answers in turn if the message
+shows one. The second hash tells apart the many messages that say no more than "Yes." An as-of join
+then takes each quoted hash to the latest earlier message that says it.
 """
 
-import re
-from collections import defaultdict
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -15,27 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import text_function, whole_text, with_fields
+from pagemill.llm.quote_levels import Message
 from pagemill.operators.graphs import find_roots
-from pagemill.operators.joins import lookup
 from pagemill.operators.sequences import GroupOrder
 from pagemill.workspace import distill, materialize
 
-_QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
-# The line that introduces a quote, in English, German, French and Spanish.
-_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b")
-_PASSAGE_END = re.compile(r"(?<=[.!?])\s|\n[ \t]*\n")
-# A passage that is found with its context weighs this much more than one found alone.
-_CONTEXT_WEIGHT = 2
-_PARSED = "text string, says array<long>, quotes array<struct<hash:long,level:int,weight:long>>"
+_QUOTE = "hash:long, in_context:boolean, passage:int, level:int, size:int, level_size:int"
+_PARSED = f"bare string, says array<long>, quotes array<struct<{_QUOTE}>>"
 
 
 def link_quotations(messages: DataFrame, min_percent: int = 50) -> DataFrame:
     """The messages without their quotes, arranged into conversations.
 
     A message has a `message_id`, a `channel` within which it can be quoted, a sortable `sent_at`, a
-    `role` and a `text`. A passage belongs to the first message of the channel that says it. A
-    message's parent is the earlier message that has most of its shallowest level of quotes, and
-    `min_percent` or more of it. If that message is missing, a deeper level links it to an ancestor.
+    `role` and a `text`. A quoted passage belongs to the latest earlier message of the channel that
+    says it in the same context, or failing that in any. A line is removed only if all its passages
+    belong to some message, so code prompts and quotes from elsewhere stay as they are.
+
+    A message's parent is the one that has most of its shallowest level of quotes, and `min_percent`
+    or more of it; on a tie the later one. If there is none, a deeper level links it to an ancestor.
 
     Each message gets `parent_id` and `quote_level` (null if it starts a conversation), the
     `conversation_id` of its root, its `depth`, and a `turn` from 0 that orders the conversation by
@@ -44,12 +40,13 @@ def link_quotations(messages: DataFrame, min_percent: int = 50) -> DataFrame:
     """
     content = F.min(F.struct("sent_at", "channel", "role", "text")).alias("content")
     distinct = messages.dropna(subset="message_id").groupBy("message_id").agg(content)
-    parse = text_function(_parse, _PARSED)
+    parse, unquote = text_function(_parse, _PARSED), text_function(_unquote, "text string")
 
     def arrange() -> DataFrame:
         rows = distinct.select("message_id", "content.*")
-        parsed = materialize(with_fields(rows, parse(whole_text())))
-        parents = materialize(_find_parents(parsed, min_percent))
+        parsed = materialize(with_fields(rows, parse(whole_text(), F.xxhash64("channel"))))
+        links = materialize(_link(_find_originals(parsed), min_percent))
+        parents = links.dropna(subset="parent_id").drop("unlinked")
         roots = find_roots(parents.selectExpr("message_id AS node", "parent_id AS parent"))
         placed = (
             parsed.select("message_id", "sent_at")
@@ -59,10 +56,16 @@ def link_quotations(messages: DataFrame, min_percent: int = 50) -> DataFrame:
         )
         order = GroupOrder(["root"], ["depth", "sent_at", "message_id"])
         numbered = order.position(materialize(placed), "position").drop("sent_at")
-        return parsed.join(numbered, "message_id").selectExpr(
+        unsettled = materialize(links.where("size(unlinked) > 0").select("message_id", "unlinked"))
+        partly_bare = parsed.join(unsettled, "message_id").select(
+            "message_id", unquote(whole_text(), "unlinked")["text"].alias("partly_bare")
+        )
+        joined = parsed.join(numbered, "message_id").join(partly_bare, "message_id", "left")
+        return joined.selectExpr(
             "root AS conversation_id",
             "position - 1 AS turn",
-            *("message_id", "parent_id", "quote_level", "depth", "channel", "role", "text"),
+            *("message_id", "parent_id", "quote_level", "depth", "channel", "role"),
+            "coalesce(partly_bare, bare) AS text",
         )
 
     return distill(messages.sparkSession, arrange)
@@ -74,66 +77,69 @@ def chat_turn(role: str = "role", text: str = "text") -> Column:
     return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", speaker, whole_text(text))
 
 
-def split_levels(text: str) -> dict[int, str]:
-    """What a message says at each level, without quote marks and lines that introduce quotes."""
-    levels, level_below = defaultdict(list), 0
-    for line in reversed(text.replace("\r\n", "\n").split("\n")):
-        marks = _QUOTE_MARKS.match(line)[0]
-        level, said = marks.count(">"), line[len(marks) :]
-        introduces = level < level_below and said.rstrip().endswith(":")
-        if not (introduces and _ATTRIBUTION.search(said)):
-            if level != level_below and said.strip() and levels[level][-1:] != [""]:
-                levels[level].append("")
-            levels[level].append(said)
-        level_below = level if said.strip() else max(level, level_below)
-    return {level: "\n".join(reversed(lines)).strip() for level, lines in levels.items()}
-
-
-def _parse(texts: pa.Array) -> tuple:
-    own_texts, says, quotes = [], [], []
-    for text in texts.to_pylist():
-        levels = split_levels(text)
-        passages = {level: _passages(said) for level, said in levels.items()}
-        hashes = [
-            (digest, level, weight)
-            for level, own in passages.items()
-            for digest, weight in _weighted_hashes(own, answered=passages.get(level + 1, []))
-        ]
-        own_texts.append(levels.get(0, ""))
-        says.append([digest for digest, level, _ in hashes if not level])
-        quotes.append([entry for entry in hashes if entry[1]])
-    return own_texts, says, quotes
-
-
-def _passages(text: str) -> list[bytes]:
-    normalised = (" ".join(part.split()) for part in _PASSAGE_END.split(text.casefold()))
-    return [passage.encode() for passage in dict.fromkeys(normalised) if passage]
-
-
-def _weighted_hashes(passages: list[bytes], answered: list[bytes]) -> list[tuple[int, int]]:
-    """Both hashes of each passage, weighted by its share of the level in parts per million."""
-    context, total = xxhash.xxh3_64_intdigest(b"".join(answered[:1])), sum(map(len, passages))
-    return [
-        (xxhash.xxh3_64_intdigest(passage, seed) - 2**63, factor * 10**6 * len(passage) // total)
-        for passage in passages
-        for seed, factor in ((0, 1), (context, _CONTEXT_WEIGHT))
-    ]
-
-
-def _find_parents(parsed: DataFrame, min_percent: int) -> DataFrame:
-    message = F.struct("sent_at", "message_id")
-    said = parsed.select("channel", message.alias("original"), F.explode("says").alias("hash"))
-    originals = said.groupBy("channel", "hash").agg(F.min("original").alias("original"))
-    quotes = parsed.select("channel", "sent_at", "message_id", F.inline("quotes"))
-    support = (
-        lookup(quotes, originals, "channel", "hash")
-        .where(F.col("original") < message)
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= min_percent * 10**4)
-    )
-    best = F.max(F.struct(-F.col("level"), "weight", "original", "level")).alias("best")
-    chosen = support.groupBy("message_id").agg(best)
-    return chosen.selectExpr(
-        "message_id", "best.original.message_id AS parent_id", "best.level AS quote_level"
+def _find_originals(parsed: DataFrame) -> DataFrame:
+    """Every quoted hash with its `original`, if any. A much-used hash is sorted in slices."""
+    message = F.struct("sent_at", "message_id").alias("message")
+    said = parsed.select(message, F.lit(True).alias("is_said"), F.explode("says").alias("hash"))
+    quoted = parsed.select(message, F.lit(False).alias("is_said"), F.inline("quotes"))
+    uses = quoted.unionByName(said, allowMissingColumns=True)
+    in_time = GroupOrder(["hash"], ["message", "is_said"])
+    joined = in_time.latest(uses, F.when(F.col("is_said"), F.col("message")), "original")
+    return joined.where("NOT is_said").withColumn("message_id", F.col("message.message_id"))
+
+
+def _link(quotes: DataFrame, min_percent: int) -> DataFrame:
+    """Each quoting message's `parent_id` and `quote_level`, and its `unlinked` passages."""
+    original = F.col("original")
+    surest = F.max(F.when(original.isNotNull(), F.struct("in_context", "original")))["original"]
+    suffices = original.isNotNull() & (100 * F.col("size") / F.col("level_size") >= min_percent)
+    best = F.max(F.when(suffices, F.struct(-F.col("level"), "size", "original", "level")))
+    return (
+        quotes.repartition("message_id")
+        .groupBy("message_id", "level", "level_size", "passage", "size")
+        .agg(surest.alias("original"))
+        .groupBy("message_id", "level", "level_size", "original")
+        .agg(
+            F.sum("size").alias("size"),
+            F.collect_list(F.when(original.isNull(), F.col("passage"))).alias("unlinked"),
+        )
+        .groupBy("message_id")
+        .agg(
+            best["original"]["message_id"].alias("parent_id"),
+            best["level"].alias("quote_level"),
+            F.flatten(F.collect_list("unlinked")).alias("unlinked"),
+        )
     )
+
+
+def _parse(texts: pa.Array, channels: pa.Array) -> list:
+    return list(zip(*map(_describe, texts.to_pylist(), channels.to_pylist()), strict=True))
+
+
+def _describe(text: str, channel: int) -> tuple[str, list[int], list[tuple]]:
+    """One message's row of `_PARSED`."""
+    message, contexts, sizes = Message(text), {}, Counter()
+    for level, words in message.passages:
+        if level not in sizes:
+            contexts[level - 1] = _hash(words, channel)
+        sizes[level] += len(words)
+    says, quotes = set(), []
+    for number, (level, words) in enumerate(message.passages):
+        for in_context, seed in ((False, channel), (True, contexts.get(level))):
+            if seed is None:
+                continue
+            digest = _hash(words, seed)
+            if level:
+                quotes.append((digest, in_context, number, level, len(words), sizes[level]))
+            else:
+                says.add(digest)
+    return message.without_quotes(), sorted(says), quotes
+
+
+def _unquote(texts: pa.Array, unlinked: pa.Array) -> tuple:
+    rows = zip(texts.to_pylist(), unlinked.to_pylist(), strict=True)
+    return ([Message(text).without_quotes(set(numbers)) for text, numbers in rows],)
+
+
+def _hash(words: str, seed: int) -> int:
+    return xxhash.xxh3_64_intdigest(words.encode(), seed % 2**64) - 2**63

@@ -2,14 +2,17 @@
 
 import random
 import textwrap
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pagemill.llm.quotation import chat_turn, link_quotations, split_levels
+from pagemill.llm.quotation import chat_turn, link_quotations
+from pagemill.llm.quote_levels import Message
 from tests.llm.texts import prose
 from tests.support.rows import assert_same_rows
 
 MESSAGES = "message_id long, channel string, sent_at long, role string, text string"
+CODE = "Try this:\n>>> print(1)\n1\n>>>\n>= 5 is needed\n"
 
 
 def quoted(text):
@@ -18,8 +21,53 @@ def quoted(text):
 
 def test_levels_of_an_interleaved_reply():
     text = "On Monday, Bo wrote:\r\n> Ann wrote:\n> > Lunch?\n>Yes.\nGood.\n> At one?\nI wrote:\nno"
-    assert split_levels(text) == {0: "Good.\n\nI wrote:\nno", 1: "Yes.\n\n At one?", 2: "Lunch?"}
-    assert split_levels("Hello.\n\nAnn wrote:\n>") == {0: "Hello.", 1: ""}
+    said = [(2, "lunch?"), (1, "yes."), (0, "good."), (1, "at one?"), (0, "i wrote: no")]
+    assert Message(text).passages == said
+    assert Message(text).without_quotes() == "Good.\nI wrote:\nno"
+    assert Message(text).without_quotes({3}) == "Good.\n> At one?\nI wrote:\nno"
+
+
+def test_a_line_stays_whole_if_any_of_it_is_unlinked():
+    message = Message("Ann wrote:\n\n> One. Two\n> halves. Three.\n>\n> Four.\n>\nFine.")
+    assert message.without_quotes({1}) == "Ann wrote:\n\n> One. Two\n> halves. Three.\nFine."
+    assert message.without_quotes() == "Fine."
+
+
+def link_by_search(messages):
+    """The parent, level and text of messages that are lists of levels with a sentence each."""
+
+    def answered(message, level):
+        return next((sentence for at, sentence in message if at == level + 1), None)
+
+    for number, message in enumerate(messages):
+        support, sizes, kept = Counter(), Counter(), []
+        for level, sentence in message:
+            sayers = [n for n in range(number) if level and (0, sentence) in messages[n]]
+            context = answered(message, level)
+            alike = [n for n in sayers if context and answered(messages[n], 0) == context]
+            sizes[level] += len(sentence)
+            if sayers:
+                support[level, max(alike or sayers)] += len(sentence)
+            else:
+                kept.append("> " * level + sentence)
+        enough = [(-at, n, by, at) for (at, by), n in support.items() if 2 * n >= sizes[at]]
+        yield number, *max(enough, default=(None,) * 4)[2:], "\n".join(kept)
+
+
+def test_much_repeated_sentences_link_as_a_plain_search_does(spark):
+    rng = random.Random(1)
+    sentences = ["Yes."] * 20 + [f"Point {n}{'!' * (1 + n % 3)}" for n in range(60)]
+    messages = [
+        [(rng.randrange(4), rng.choice(sentences)) for _ in range(rng.randrange(6))]
+        for _ in range(300)
+    ]
+    rows = [
+        (n, "a", n // 3, "user", "\n".join("> " * level + sentence for level, sentence in message))
+        for n, message in enumerate(messages)
+    ]
+    linked = link_quotations(spark.createDataFrame(rows, MESSAGES))
+    actual = linked.select("message_id", "parent_id", "quote_level", "text")
+    assert_same_rows(actual, link_by_search(messages))
 
 
 def test_random_reply_trees_are_rebuilt(spark):
@@ -58,6 +106,9 @@ def test_awkward_threads(spark):
         (10, "a", 4, "user", long),
         (11, "a", 4, "user", quoted(long)),
         (None, "a", 0, "user", "Is it blue?"),
+        (12, "a", 5, "user", CODE),
+        (13, "a", 5, "user", "> Yes.\nThe later yes."),
+        (14, "a", 6, None, "> An ancestor.\n> Is it round?\nA tie."),
     ]
     messages = spark.createDataFrame(rows, MESSAGES).withColumn("depth", F.lit("x"))
     linked = link_quotations(messages)
@@ -68,17 +119,20 @@ def test_awkward_threads(spark):
             (3, 1, 1, 1, 1, "Yes."),
             (2, None, None, 2, 0, "Is it blue?"),
             (4, 2, 1, 2, 1, "Yes."),
-            (6, 2, 2, 2, 2, "An ancestor."),
+            (6, 2, 2, 2, 2, "> This message was lost.\nAn ancestor."),
             (5, 4, 1, 2, 3, "The second yes."),
-            (7, None, None, 7, 0, "Another channel."),
-            (8, None, None, 8, 0, "Too early."),
+            (7, None, None, 7, 0, "> Is it blue?\nAnother channel."),
+            (8, None, None, 8, 0, "> Is it blue?\nToo early."),
             (9, None, None, 9, 0, ""),
             (10, None, None, 10, 0, long),
             (11, 10, 1, 10, 1, ""),
+            (12, None, None, 12, 0, CODE),
+            (13, 4, 1, 2, 4, "The later yes."),
+            (14, 6, 1, 2, 5, "A tie."),
         ],
     )
-    formatted = linked.where("message_id = 6").select(chat_turn())
-    assert_same_rows(formatted, [("<|im_start|>user\nAn ancestor.<|im_end|>\n",)])
+    formatted = linked.where("message_id = 14").select(chat_turn())
+    assert_same_rows(formatted, [("<|im_start|>user\nA tie.<|im_end|>\n",)])
 
 
 def test_an_empty_table_has_no_conversations(spark):
