@@ -2,8 +2,8 @@
 
 import random
 import re
-from functools import partial
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -11,8 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs import connected_components, core_numbers, find_roots
-from pagemill.operators.joins import lookup
-from pagemill.operators.joins import broadcast_if_few, in_hash_tables
+from pagemill.operators.joins import broadcast_if_few, in_hash_tables, lookup
 from pagemill.operators.overlap import shared_groups
 from pagemill.operators.sequences import GroupOrder
 from pagemill.operators.substrings import PhraseFinder
