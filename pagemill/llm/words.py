@@ -3,12 +3,16 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from pagemill.llm.arrays import flat_bytes, hash_pairs, offsets_of, spread
+from pagemill.llm.arrays import flat_bytes, hash_pairs
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Longer words are rare, and are hashed one by one.
+_CHAINED_BYTES = 128
+
 
 class Words:
     """The words of some non-null texts, end to end.
@@ -26,20 +30,19 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, taken eight bytes at a time."""
+        """A 64-bit hash of every word, chained over its length and eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
 
-        def hash_eight(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            n_left = ends - starts
-            bits_beyond = (np.maximum(8 - n_left, 0) << 3).view(np.uint64)
-            return hash_pairs(n_left, eight_from[starts] << bits_beyond)
-
-        hashes = hash_eight(self.starts, self.ends)
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        starts, ends = self.starts[long] + 8, self.ends[long]
-        n_steps = (ends - starts + 7) >> 3
-        word, step = spread(n_steps)
-        rest = hash_eight(starts[word] + 8 * step, ends[word])
-        hashes[long] += np.add.reduceat(rest, offsets_of(n_steps)[:-1])
+        def extend(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            bits_beyond = (np.maximum(8 - (ends - starts), 0) << 3).view(np.uint64)
+            return hash_pairs(hashes, eight_from[starts] << bits_beyond)
+
+        lengths = self.ends - self.starts
+        hashes, longer = extend(lengths, self.starts, self.ends), np.flatnonzero(lengths > 8)
+        for done in range(8, _CHAINED_BYTES, 8):
+            hashes[longer] = extend(hashes[longer], self.starts[longer] + done, self.ends[longer])
+            longer = longer[lengths[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
