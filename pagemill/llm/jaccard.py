@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import map_texts, whole_text
 from pagemill.llm.shingles import BOTH_SIDES, LEFT, LEVEL_BITS, RIGHT, Similarity, shared_postings
 from pagemill.operators.graphs import connected_components, find_roots
-from pagemill.operators.joins import lookup
+from pagemill.operators.joins import in_hash_tables, lookup
 from pagemill.workspace import distill, materialize, measure
 
 _SHINGLES_PER_BUCKET = 1_000_000
@@ -183,7 +183,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
 def _one_row_each(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The listed documents. With the ids in a hash table, the other texts are never sorted."""
-    ids = listed.select("doc_id").hint("shuffle_hash")
+    ids = in_hash_tables(listed.select("doc_id"), listed.count(), "doc_id")
     return documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 

@@ -17,8 +17,8 @@ from pagemill.functions.binding import let
 from pagemill.llm.batches import unused_name, whole_text
 from pagemill.llm.quantile_sketch import merge, quantiles, sketch
 from pagemill.llm.words import WORD
-from pagemill.operators.joins import lookup
-from pagemill.workspace import materialize
+from pagemill.operators.joins import in_hash_tables, lookup
+from pagemill.workspace import materialize, measure
 
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 10, 20, 5
 
@@ -90,7 +90,7 @@ class QualityRules:
     The spread is measured on the harmless side of the median, so that junk does not widen its own
     fence. A text shorter than its group's median has noisier ratios and gets more room. A group of
     under `min_group` documents goes by its language, and such a language by the whole corpus. A
-    null language or source is a value like any other.
+    null language or source is a value like any other. A value exactly on a fence is kept.
     """
 
     signals: tuple[Signal, ...] = SIGNALS
@@ -117,8 +117,9 @@ class QualityRules:
         identity = F.struct(F.xxhash64("doc_id"), F.xxhash64("text", "lang", "source"))
         narrow = documents.select("text", "lang", "source", identity.alias("identity"))
         judged = self.judge(measure_texts(narrow).drop("text"))
-        # With the narrow side in a hash table, the texts stream past it without being sorted.
-        rejected = judged.where("NOT kept").select("identity").distinct().hint("shuffle_hash")
+        failed = judged.where("NOT kept").select("identity").distinct()
+        stored, seen = measure(failed, n_rows=F.count("*"))
+        rejected = in_hash_tables(stored, seen["n_rows"], "identity")
         return documents.join(rejected, identity == rejected["identity"], "left_anti")
 
     def thresholds(self, measured: DataFrame) -> DataFrame:

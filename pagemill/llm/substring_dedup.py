@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pagemill.llm.arrays import list_array, run_offsets, slide, spread
 from pagemill.llm.batches import map_texts, text_function, unused_name, whole_text, with_fields
 from pagemill.llm.words import Words
-from pagemill.operators.joins import lookup
-from pagemill.workspace import distill, materialize
+from pagemill.operators.joins import in_hash_tables, lookup
+from pagemill.workspace import distill, materialize, measure
 
 # `lead` counts the context's words before the anchor; `starts` lists its places in the document.
 _SEED = "context string, lead int, anchor long, doc_id long, starts array<int>, is_first boolean"
@@ -67,9 +67,9 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     cut = unused_name(documents)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = repeats.groupBy("doc_id").agg(in_order).select(F.struct("*").alias(cut))
-    # With the narrow side in a hash table, the texts stream past it without being sorted.
-    is_own = F.col("doc_id") == F.col(f"{cut}.doc_id")
-    marked = documents.join(spans.hint("shuffle_hash"), is_own, "left")
+    owner = F.col(f"{cut}.doc_id")
+    held = in_hash_tables(spans, repeats.count(), owner)
+    marked = documents.join(held, F.col("doc_id") == owner, "left")
     remove = text_function(_remove_spans, "text string, n_words long, n_removed long")
     return with_fields(marked, remove(whole_text(), f"{cut}.spans", F.isnull("text"))).drop(cut)
 
@@ -82,8 +82,10 @@ def _seeds(texts: DataFrame, matcher: "_Matcher") -> DataFrame:
         .where("first_id < last_id")
     )
     wanted = lookup(anchors, shared, "anchor").groupBy("doc_id")
-    wanted = materialize(wanted.agg(F.collect_set(F.struct("anchor", "first_id")).alias("shared")))
-    seeded = texts.join(wanted.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
+    listed = wanted.agg(F.collect_set(F.struct("anchor", "first_id")).alias("shared"))
+    stored, seen = measure(listed, n_anchors=F.zeroifnull(F.sum(F.size("shared"))))
+    held = in_hash_tables(stored, seen["n_anchors"], "doc_id")
+    seeded = texts.join(held, "doc_id").dropDuplicates(["doc_id"])
     return map_texts(seeded.select("text", "doc_id", "shared"), matcher.seeds, _SEED)
 
 
