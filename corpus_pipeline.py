@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. An empty table passes through every stage.
+but the last return the columns that they were given. An empty table passes through every stage,
+and a text is judged whole, however long it is.
 """
 
 import argparse
@@ -13,42 +14,64 @@ from pyspark.sql import functions as F
 from pagemill.llm.jaccard import drop_near_duplicates
 from pagemill.llm.language_id import learn_languages
 from pagemill.llm.quality import QualityRules
-from pagemill.llm.queries import packing_layout, read_documents
+from pagemill.llm.queries import packing_layout, read_documents, training_sequences
 from pagemill.llm.substring_dedup import find_repeats, remove_repeats
 from pagemill.session import build_session
+from pagemill.sinks.results import publishing
 from pagemill.workspace import distill
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    Repeated rows all count for the thresholds, and stay or go together. A text on a fence stays.
+    """
     return QualityRules().keep(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or fit none of the languages that `lang` names."""
+    """Drop texts that have no letter or fit none of the languages that `lang` names.
+
+    Repeated rows stay or go together. A text stays if it is just at its limit, or fits two
+    languages equally well. One with a null `lang` teaches nothing, but is judged like any other.
+    """
     identified = learn_languages(docs).identify(_beside_row(docs, "text"))
     return identified.where("NOT rejected").select("row.*")
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document in each group of near duplicates. Rows with no id go."""
+    """Keep one row of the first document in each group of near duplicates. Rows with no id go.
+
+    Texts that are exactly as similar as the threshold are near duplicates. Null and empty texts are
+    similar to nothing, so one row of each stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents that lose every word."""
+    """Cut out passages that an earlier document has, and drop documents that lose every word.
+
+    Earlier means a smaller `doc_id`, so repeated rows cost each other nothing. Null and empty texts
+    stay. `n_chars`, if there is such a column, follows the cut.
+    """
     # The text would otherwise be shuffled twice, once beside its row and once inside it.
     textless = F.col("row").withField("text", F.lit(""))
     rows = _beside_row(docs, "doc_id", "text").withColumn("row", textless)
     cut = remove_repeats(rows, find_repeats(docs))
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    updated = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        updated = updated.withField("n_chars", n_chars)
     kept = cut.where("n_removed = 0 OR n_removed < n_words")
     return kept.select(updated.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a training sequence."""
+    """One row for each piece of a document, with its place in a training sequence.
+
+    Every row is packed, repeated ones too. A null or empty text is its end mark alone. Pieces of
+    equal length are placed in the order of their ids.
+    """
     return packing_layout(docs)
 
 
@@ -63,19 +86,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages, with a Parquet table after each."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = distill(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, data_dir: str, results_dir: str) -> str:
+    """Publish the kept `documents` and their packed `sequences`, and return the run's folder."""
+    with publishing(spark, results_dir) as run_dir:
+        kept = _apply(STAGES[:-1], spark, data_dir)
+        kept.write.parquet(f"{run_dir}/documents")
+        training_sequences(kept).write.parquet(f"{run_dir}/sequences")
+    return run_dir
 
 
 def main() -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="data folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    parser.add_argument("--output", required=True, help="folder that gets a numbered run folder")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    print(write_training_data(build_session(), options.data, options.output))
+
+
+def _apply(stages: list, spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_documents(spark, data_dir)
+    for _, stage in stages:
+        docs = distill(spark, partial(stage, spark, docs, data_dir))
+    return docs
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:

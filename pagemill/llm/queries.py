@@ -9,7 +9,7 @@ from pagemill.llm.jaccard import JaccardJoin
 from pagemill.llm.language_id import learn_languages
 from pagemill.llm.lexical_search import LexicalSearch
 from pagemill.llm.merge_dropout import PieceModel, encode
-from pagemill.llm.packing import cut_pieces, pack
+from pagemill.llm.packing import build_sequences, cut_pieces, pack
 from pagemill.llm.quality import QualityRules, measure_texts
 from pagemill.llm.secret_scan import ACCESS, ASSIGN, CREDENTIAL, HEX, KINDS, SecretScan
 from pagemill.llm.shingles import Similarity
@@ -22,7 +22,7 @@ from pagemill.llm.words import SPACE
 from pagemill.workspace import disk_usage, scratch_folder
 
 CONTEXT_TOKENS = 1024
-END_OF_DOCUMENT_ID = 2
+END_OF_DOCUMENT_ID, PADDING_ID = 2, 0
 
 # By default Spark cuts a file into splits of at least this size.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -66,10 +66,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(documents: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of each piece's ids."""
-    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    pieces = cut_pieces(documents, tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack(_pieces(documents).select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences of `packing_layout`, with their padded `input_ids`."""
+    return build_sequences(pack(_pieces(documents)), PADDING_ID)
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    return cut_pieces(documents, tokenizer, END_OF_DOCUMENT_ID)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

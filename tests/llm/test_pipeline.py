@@ -1,10 +1,15 @@
 """Each stage's decisions take effect, on a made-up corpus with planted faults."""
 
+import zlib
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
-from pagemill.workspace import materialize
+from corpus_pipeline import STAGES, cut_repeated_passages, run, write_training_data
+from pagemill.workspace import materialize, run_together
+from tests.llm.libraries import library_encoder
 from tests.llm.texts import prose, words_of
 from tests.support.parallel import precomputed
 from tests.support.rows import assert_same_rows
@@ -71,7 +76,26 @@ def test_an_empty_table_passes_through(output_of, name):
     assert output_of(name)[1] == []
 
 
-def test_the_whole_pipeline_packs_what_is_left(spark, documents, tmp_path):
+def test_passages_are_cut_from_a_table_of_ids_and_texts_alone(spark, make_documents):
+    documents = make_documents([(1, PASSAGE), (2, f"own {PASSAGE}")]).select("doc_id", "text")
+    kept = cut_repeated_passages(spark, documents, "")
+    assert_same_rows(kept.withColumn("text", F.trim("text")), [(1, PASSAGE), (2, "own")])
+
+
+def test_the_sequences_spell_what_is_left(spark, documents, tmp_path, published):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
-    packed = run(spark, str(tmp_path)).where("start = 0").select("doc_id")
-    assert_same_rows(packed, [(BORROWER,), *(row[:1] for row in CLEAN)])
+    pieces, _ = run_together(
+        spark,
+        lambda: run(spark, str(tmp_path)).orderBy("start").collect(),
+        lambda: write_training_data(spark, str(tmp_path), str(tmp_path)),
+    )
+    kept, sequences = (spark.read.parquet(str(published(n))) for n in ("documents", "sequences"))
+    assert_same_rows(kept.select("doc_id"), [(BORROWER,), *(row[:1] for row in CLEAN)])
+
+    input_ids = dict(sequences.select("sequence_id", "input_ids").collect())
+    rebuilt, encode = defaultdict(list), library_encoder("word_bpe_49k.json")
+    for piece in pieces:
+        ids = input_ids[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
+        rebuilt[piece.doc_id] += ids
+    assert rebuilt == {row.doc_id: [*encode(row.text), 2] for row in kept.collect()}
