@@ -1,6 +1,7 @@
 """Merge-dropout against SentencePiece itself, and round trips."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from pagemill.llm import merge_dropout
+from pagemill.llm.arrays import hash_pairs
 from pagemill.llm.merge_dropout import PieceModel, decode, encode
 from pagemill.llm.tokenizer import tokenizer_path
 from tests.llm.texts import AWKWARD, SYLLABLES, prose
@@ -60,6 +62,31 @@ def test_agendas_side_by_side_equal_one_at_a_time(model, monkeypatch):
     assert ids_of(model, TEXTS, 0.3) == side_by_side
 
 
+def merged_by_search(library, text, key, dropout):
+    """Merge-dropout on strings: try the best of all untried neighbours, until none is left."""
+    symbols, skipped = list(enumerate(f" {text}".replace(" ", "▁"))), set()
+    while candidates := [
+        (-library.get_score(library[a + b]), start, place, a + b)
+        for place, ((start, a), (_, b)) in enumerate(pairwise(symbols))
+        if library[a + b] != library.unk_id() and (start, a, b) not in skipped
+    ]:
+        _, start, place, piece = min(candidates)
+        draw = hash_pairs(np.array([library[piece]]), np.array([key + start]))[0] / 2**64
+        if draw < dropout:
+            skipped.add((start, symbols[place][1], symbols[place + 1][1]))
+        else:
+            symbols[place : place + 2] = [(start, piece)]
+    return [library[piece] for _, piece in symbols]
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropout_equals_a_plain_search_of_all_neighbours(model, library, dropout):
+    texts = [" ".join(prose(n, 15, lang).split()) for n in range(5) for lang in SYLLABLES]
+    texts += ["a" * 70, " " * 20, "international" * 8]
+    expected = [merged_by_search(library, text, n << 40, dropout) for n, text in enumerate(texts)]
+    assert ids_of(model, texts, dropout) == expected
+
+
 def test_documents_decode_to_their_texts(make_documents, model):
     rows = [*enumerate([*AWKWARD, prose(1, 30_000)]), (3, "one"), (None, "nameless")]
     encoded = encode(make_documents(rows).withColumn("lossless", F.lit("x")), model, dropout=0.2)

@@ -8,12 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.llm.quality import QualityRules, measure_texts
+from pagemill.llm.quality import SIGNALS, QualityRules, measure_texts
 from pagemill.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
 from pagemill.llm.queries import read_documents
 from tests.llm.texts import AWKWARD, prose, words_of
 from tests.support.rows import assert_same_rows
 
+MEASURED = "lang string, source string, n_words long, n_symbols long, base_failed boolean"
+
 
 def counts_of(text):
     words = words_of(text)
@@ -80,6 +82,29 @@ def test_thresholds_follow_each_source(make_documents):
     assert_same_rows(kept, [(row[0], "x") for row in news + wiki + rare])
 
 
+def test_verdicts_are_those_of_exact_quartiles_but_for_the_sketch_error(spark):
+    rng, rules = random.Random(3), QualityRules(signals=SIGNALS[:1], tolerance=3)
+    counts = {
+        source: sorted(int(usual * rng.lognormvariate(0, 0.6)) for _ in range(400))
+        for source, usual in (("news", 100), ("wiki", 700))
+    }
+    rows = [("aa", source, 1000, n, False) for source, own in counts.items() for n in own]
+    n_sure = Counter()
+    for row in rules.judge(spark.createDataFrame(rows, MEASURED)).collect():
+        low, median = counts[row.source][99], counts[row.source][199]
+        fence = median + rules.tolerance * (median - low)
+        if abs(row.n_symbols - fence) > 8 * RELATIVE_ERROR * median:
+            assert row.kept == (row.n_symbols < fence)
+            n_sure[row.kept] += 1
+    assert n_sure[False] > 50 and n_sure.total() > 0.95 * len(rows)
+
+
+def test_a_value_on_the_fence_is_kept(spark):
+    rows = [("aa", "news", *counts, False) for counts in [(100, 0)] * 40 + [(200, 20), (200, 21)]]
+    judged = QualityRules(signals=SIGNALS[:1]).judge(spark.createDataFrame(rows, MEASURED))
+    assert_same_rows(judged.where("NOT kept").select("n_symbols"), [(21,)])
+
+
 def test_an_empty_table_stays_empty(make_documents):
     assert QualityRules().keep(make_documents([])).collect() == []
 

@@ -1,6 +1,10 @@
 """The corpus queries on the sample tables: against plain SQL, or against held-out labels."""
 
+import zlib
+
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pagemill.llm import plain_sql, queries
@@ -56,6 +60,20 @@ def test_covers_every_document_and_reaches_its_figure(table_of, database, query)
     assert reached >= least and n_documents == len(database.table("documents").fetchall())
 
 
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.document_languages])
+def test_the_labels_of_held_out_documents_change_nothing(spark, table_of, samples, tmp_path, query):
+    def is_held_out(row):
+        return zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
+
+    for name, wrong in (("documents", {"lang": "xx", "source": "xx"}), ("labels", {"toxic": 1})):
+        table = pq.read_table(samples / "sf0.01" / f"{name}.parquet")
+        rows = [row | wrong if is_held_out(row) else row for row in table.to_pylist()]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / f"{name}.parquet")
+    expected = table_of(query).to_pylist()
+    assert all(row["held_out"] == is_held_out(row) for row in expected)
+    assert_same_rows(query(spark, str(tmp_path)), expected)
+
+
 def test_the_corpus_may_lie_where_only_spark_can_read_it(spark, make_documents, tmp_path):
     make_documents([(1, "one"), (2, None)]).write.parquet(f"{tmp_path}/real/documents.parquet")
     (tmp_path / "linked").symlink_to(tmp_path / "real")
