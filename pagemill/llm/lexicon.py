@@ -3,6 +3,7 @@
 Each word has a bit-parallel Levenshtein automaton (Wu and Manber, 1992). Only the states near the
 diagonal can be active, so five bits a row serve words of any length. The automata of many words
 walk down the lexicon's trie together, and each leaves a branch once no term in it is within reach.
+Near the root nearly every branch is, so words that begin alike take those steps as one.
 """
 
 import string
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pagemill.llm.arrays import code_points, cut_bytes, flat_bytes, spread
+from pagemill.llm.arrays import code_points, cut_bytes, flat_bytes, run_offsets, spread
 
 # A term that ends in this mark is a *stem*: it is compared with the beginning of a word.
 STEM_MARK = "*"
@@ -23,6 +24,8 @@ NO_MATCH = MAX_EDITS + 1
 # A term of at least so many letters may be misspelled in one, and in two, places.
 _LETTERS_FOR_EDITS = (4, 8)
 _BAND = 2 * MAX_EDITS + 1
+# No term that ends by this depth may be misspelled, so only a word's beginning matters until then.
+_SHARED_DEPTH = _LETTERS_FOR_EDITS[0] - 1
 # The automata that take a step together. Any others wait, which bounds the memory.
 _WALKS_AT_ONCE = 1 << 15
 _AROUND_WORDS = string.punctuation.replace("$", "").replace("@", "") + "“”„«»‘’¿¡…"
@@ -51,7 +54,7 @@ class _Walks(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> "_Walks":
         """Some of the automata."""
-        return _Walks(self.depth, self.word[chosen], self.node[chosen], self.states[:, chosen])
+        return _Walks(self.depth, *(values.take(chosen, axis=-1) for values in self[1:]))
 
 
 class Lexicon:
@@ -72,11 +75,11 @@ class Lexicon:
         allowed = np.searchsorted(_LETTERS_FOR_EDITS, list(map(len, spellings)), side="right")
         self._allowed = np.append(allowed, -1)
         self._whole_at, self._stem_at = np.full((2, len(prefixes)), len(self.terms))
-        self._allowed_below = np.zeros(len(prefixes), int)
+        self._allowed_from = np.zeros(len(prefixes), np.uint8)
         for number, (term, spelling) in enumerate(zip(self.terms, spellings, strict=True)):
-            *above, last = (node_of[spelling[:end]] for end in range(len(spelling) + 1))
-            (self._whole_at if term == spelling else self._stem_at)[last] = number
-            self._allowed_below[above] = np.maximum(self._allowed_below[above], allowed[number])
+            path = [node_of[spelling[:end]] for end in range(len(spelling) + 1)]
+            (self._whole_at if term == spelling else self._stem_at)[path[-1]] = number
+            self._allowed_from[path] = np.maximum(self._allowed_from[path], allowed[number])
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's fewest edits to a term in reach, or NO_MATCH, and that term's number.
@@ -85,44 +88,57 @@ class Lexicon:
         """
         points, offsets = code_points(words.to_pylist())
         letters, lengths = np.pad(points, (MAX_EDITS, _BAND)), np.diff(offsets)
-        stride = len(self._allowed)
-        best = np.full(len(words), NO_MATCH * stride)
+        beginnings = pc.utf8_slice_codeunits(words, 0, _SHARED_DEPTH + MAX_EDITS)
+        family_of = beginnings.dictionary_encode().indices.to_numpy()
+        members = np.argsort(family_of)
+        bounds = run_offsets(family_of[members])
+        envoys, n_members = members[bounds[:-1]], np.diff(bounds)
+        best_shared, best_own = np.full((2, len(words)), NO_MATCH * len(self._allowed))
 
         at_root = np.uint8([[((2 << edits) - 1) << MAX_EDITS] for edits in range(NO_MATCH)])
-        everyone = np.arange(len(words))
-        states = at_root & _bits_up_to(lengths + MAX_EDITS)
-        waiting = _in_turns(_Walks(0, everyone, np.zeros_like(everyone), states), everyone)
+        states = at_root & _bits_up_to(lengths[envoys] + MAX_EDITS)
+        waiting = _in_turns(_Walks(0, envoys, np.zeros_like(envoys), states))
         while waiting:
             walks = self._descend(waiting.pop(), letters, offsets)
-            word_end = lengths[walks.word] - walks.depth + MAX_EDITS
-            walks.states[:] &= _bits_up_to(word_end)
-            for term_at, first_bit in ((self._whole_at, word_end), (self._stem_at, 0 * word_end)):
-                at = np.flatnonzero(term_at[walks.node] < len(self.terms))
-                term, accepting = term_at[walks.node[at]], ~_bits_up_to(first_bit[at] - 1)
-                edits = np.count_nonzero((walks.states[:, at] & accepting) == 0, axis=0)
-                reaches = edits <= self._allowed[term]
-                np.minimum.at(best, walks.word[at[reaches]], (edits * stride + term)[reaches])
-            is_alive = walks.states[self._allowed_below[walks.node], np.arange(len(walks.node))]
-            waiting += _in_turns(walks, np.flatnonzero(is_alive))
-        return np.divmod(best, stride)
+            self._accept(walks, lengths, best_shared if walks.depth <= _SHARED_DEPTH else best_own)
+            if walks.depth == _SHARED_DEPTH:
+                family = family_of[walks.word]
+                walk, place = spread(n_members[family])
+                walks = walks.take(walk)._replace(word=members[bounds[family[walk]] + place])
+            waiting += _in_turns(walks)
+        return np.divmod(np.minimum(best_own, best_shared[envoys[family_of]]), len(self._allowed))
 
     def _descend(self, walks: _Walks, letters: np.ndarray, offsets: np.ndarray) -> _Walks:
-        """Send a copy of each automaton to each child of its node, and feed it that letter."""
-        first = self._first_child[walks.node]
+        """Feed a copy of each automaton the letter of each child, and keep those still in reach."""
+        first, band = self._first_child[walks.node], offsets[walks.word] + walks.depth
+        in_word = _bits_up_to(offsets[walks.word + 1] - band + MAX_EDITS - 1)
         parent, child = spread(self._first_child[walks.node + 1] - first)
-        word, node, before = walks.word[parent], first[parent] + child, walks.states[:, parent]
-        letter, band = self._letter[node], offsets[word] + walks.depth
+        node, before, band = first[parent] + child, walks.states.take(parent, axis=1), band[parent]
+        letter = self._letter[node]
         equal = sum((letters[bit:][band] == letter).view(np.uint8) << bit for bit in range(_BAND))
         after = before & equal
         for edits in range(MAX_EDITS):
             replaced, dropped, added = before[edits], before[edits] >> 1, after[edits] << 1
             after[edits + 1] |= replaced | dropped | added
-        return _Walks(walks.depth + 1, word, node, after)
-
-
-def _in_turns(walks: _Walks, chosen: np.ndarray) -> list[_Walks]:
-    starts = range(0, len(chosen), _WALKS_AT_ONCE)
-    return [walks.take(chosen[start : start + _WALKS_AT_ONCE]) for start in starts]
+        after &= in_word[parent]
+        alive = np.flatnonzero((after == 0).sum(axis=0, dtype=np.uint8) <= self._allowed_from[node])
+        return _Walks(walks.depth + 1, walks.word[parent], node, after).take(alive)
+
+    def _accept(self, walks: _Walks, lengths: np.ndarray, best: np.ndarray) -> None:
+        """Lower each word's `best` edits and term by the terms that end where its automata are."""
+        for term_at in (self._whole_at, self._stem_at):
+            arrived = walks.take(np.flatnonzero(term_at[walks.node] < len(self.terms)))
+            states, term = arrived.states, term_at[arrived.node]
+            if term_at is self._whole_at:
+                states &= ~_bits_up_to(lengths[arrived.word] - walks.depth + MAX_EDITS - 1)
+            edits = np.count_nonzero(states == 0, axis=0)
+            reaches = edits <= self._allowed[term]
+            np.minimum.at(best, arrived.word[reaches], (edits * len(self._allowed) + term)[reaches])
+
+
+def _in_turns(walks: _Walks) -> list[_Walks]:
+    places = np.arange(len(walks.word))
+    return [walks.take(places[at : at + _WALKS_AT_ONCE]) for at in places[::_WALKS_AT_ONCE]]
 
 
 def _bits_up_to(last: np.ndarray) -> np.ndarray:
