@@ -140,12 +140,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # As one text, since every call into the JVM is a round trip and a name would take three.
+    statuses = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def file_status(spark: SparkSession, address: str) -> tuple[str, int]:
     """The path of the file at a URI, and the millisecond of its last change."""
-    file_system, location = _locate(spark, spark._jvm.java.net.URI(address))
+    file_system, location = _locate(spark, _java(spark, "java.net.URI")(address))
     status = file_system.getFileStatus(location)
     return status.getPath().toString(), status.getModificationTime()
 
@@ -206,5 +210,9 @@ def _free(spark: SparkSession, scratch: str) -> None:
 
 
 def _locate(spark: SparkSession, path):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

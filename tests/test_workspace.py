@@ -8,7 +8,14 @@ from urllib.parse import urlsplit
 import pytest
 
 from pagemill.sinks import sheet_export
-from pagemill.workspace import Relay, distill, materialize, scratch_scope, shared_folder
+from pagemill.workspace import (
+    Relay,
+    distill,
+    list_names,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.rows import assert_same_rows
 
 
@@ -85,3 +92,15 @@ def test_too_many_columns_are_exported_as_long_cells(spark, tmp_path):
     expected = [("1/2020", n, str(n), "x") for n in range(sheet_export.MAX_COLUMNS)]
     assert not sheet.is_wide
     assert_same_rows(sheet.read_cells(), expected)
+
+
+def test_a_folder_is_listed_in_a_fixed_number_of_calls(spark, tmp_path, monkeypatch):
+    assert list_names(spark, str(tmp_path)) == list_names(spark, f"{tmp_path}/missing") == []
+    names = ["ñ 100%", "a, b", "two\nlines", "_note", "x=%2F", *map(str, range(500))]
+    for name in names:
+        (tmp_path / name).touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text: calls.append(text) or send(text))
+    assert list_names(spark, str(tmp_path)) == sorted(names)
+    assert sum(call.startswith("c\n") for call in calls) < 20
