@@ -1,15 +1,12 @@
 """JSON documents in a folder per year: the record store and the yearly archives.
 
-Reading JSON means reading every byte, so what jobs ask about a document is also kept in a Parquet
-index by year. A write is noted as begun, stores its documents, extends the index and is noted as
-done. If it stops midway, readers go by the documents themselves, and the next write brings the
-index up to date.
+Reading JSON means reading every byte, so what jobs ask about a document is also kept in a
+`WriteIndex`. Each write has a number, which the names of its files carry. If it stops midway,
+readers go by those files themselves, and the next write enters them into the index.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +16,14 @@ from pagemill import schemas
 from pagemill.operators.ranking import last_per
 from pagemill.operators.reshape import is_placeholder
 from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
-from pagemill.workspace import create_marker, list_names, run_together
+from pagemill.sinks.write_index import WriteIndex
+from pagemill.workspace import list_names, run_together
 
 # With more years or files than these among some rows, naming them would save little.
 _MAX_YEARS = 200
 _MAX_FILES = 20_000
+# How the names of a numbered write's files begin.
+_FILES_OF_WRITE = "part-w{:010d}"
 
 
 def in_years_of(rows: DataFrame) -> Column:
@@ -44,47 +44,59 @@ class DocumentTable(AppendTable):
         return not list_names(self.spark, self.path)
 
     def write(self, rows: DataFrame) -> None:
-        """Write rows unchecked. Their keys are read a second time, so these should come cheap."""
-        with self._writing():
-            run_together(self.spark, partial(super().write, rows), partial(self._index.write, rows))
+        """Write rows unchecked, and extend the index."""
+        index = self._index()
+        if unindexed := self._unindexed(index):
+            since, entries = unindexed
+            with index.extending(since) as segment:
+                segment.write(entries)
+        with index.extending() as segment:
+            self._store(rows, index.last, segment)
+        index.merge()
+
+    def _store(self, rows: DataFrame, number: int, segment: AppendTable) -> None:
+        """Write the documents and their entries. This reads the rows' keys a second time."""
+        documents = partial(self._write_documents, rows, number)
+        run_together(self.spark, documents, partial(segment.write, rows))
+
+    def _write_documents(self, rows: DataFrame, number: int) -> None:
+        named = {"mapreduce.output.basename": _FILES_OF_WRITE.format(number)}
+        AppendTable.write(replace(self, options=self.options | named), rows)
+
+    def _documents(self, *writes: int) -> DataFrame:
+        """All documents, or those that some writes stored."""
+        patterns = ",".join(f"{_FILES_OF_WRITE.format(number)}-*" for number in writes)
+        chosen = {"pathGlobFilter": f"{{{patterns}}}"} if writes else {}
+        return AppendTable.read(replace(self, options=self.options | chosen))
 
     def _entries(self) -> DataFrame:
-        """The index, or after a stopped write what it should hold."""
-        return self._index.read() if self._index_is_whole() else self._describe(self._documents())
-
-    def _documents(self) -> DataFrame:
-        return super().read()
+        """The index, and after a stopped write what it lacks."""
+        index = self._index()
+        unindexed = self._unindexed(index)
+        return index.read().unionByName(unindexed[1]) if unindexed else index.read()
+
+    def _unindexed(self, index: WriteIndex) -> tuple[int, DataFrame] | None:
+        """The first write that the index lacks, with the entries from there on.
+
+        That is write 0 if the index is lost too, or if the documents came without one.
+        """
+        if not index.unfinished and (index.segments or self.is_new()):
+            return None
+        if index.read().isEmpty():
+            return 0, self._describe(self._documents())
+        return index.unfinished[0], self._describe(self._documents(*index.unfinished))
 
     def _describe(self, documents: DataFrame) -> DataFrame:
         """The documents' rows of the index."""
         return documents.select(self.key, "anio")
 
-    @contextmanager
-    def _writing(self) -> Iterator[None]:
-        if not self._index_is_whole():
-            self._index.write(self._entries().subtract(self._index.read()))
-        number = max((int(note.partition(".")[0]) for note in self._notes()), default=0) + 1
-        note = f"{self.path}/_index/notes/{number:010d}"
-        create_marker(self.spark, f"{note}.begun")
-        yield
-        create_marker(self.spark, f"{note}.done")
-
-    def _index_is_whole(self) -> bool:
-        notes = self._notes()
-        return notes[-1].endswith(".done") if notes else self.is_new()
-
-    def _notes(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_index/notes")
-
     @property
     def _index_schema(self) -> str:
         fields = StructType.fromDDL(self.schema)
         return StructType([fields[self.key], fields["anio"]]).toDDL()
 
-    @property
-    def _index(self) -> AppendTable:
-        path = f"{self.path}/_index/entries"
-        return AppendTable(self.spark, path, self._index_schema, self.key, folders_by="anio")
+    def _index(self) -> WriteIndex:
+        return WriteIndex(self.spark, f"{self.path}/_index", self._index_schema, self.key)
 
 
 class RecordStore(DocumentTable):
@@ -128,11 +140,11 @@ class RecordStore(DocumentTable):
     def write(self, rows: DataFrame) -> None:
         """Store documents unchecked. A changed one still has the `revision` it was read with."""
         earlier = F.col("revision") if "revision" in rows.columns else F.lit(None)
-        with self._writing():
-            old_files = set(self._documents().inputFiles())
-            AppendTable.write(self, rows.withColumn("revision", F.zeroifnull(earlier + 1)))
-            new_files = set(self._documents().inputFiles()) - old_files
-            self._index.write(self._describe(self.read_files(list(map(unquote, new_files)))))
+        super().write(rows.withColumn("revision", F.zeroifnull(earlier + 1)))
+
+    def _store(self, rows: DataFrame, number: int, segment: AppendTable) -> None:
+        self._write_documents(rows, number)
+        segment.write(self._describe(self._documents(number)))
 
     def _describe(self, documents: DataFrame) -> DataFrame:
         return documents.select(
