@@ -9,12 +9,15 @@ Low-Budget Password Strength Estimation", USENIX Security 2016).
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 from math import inf, log2
+from operator import eq
 from typing import NamedTuple
 
-MIN_WORD, MAX_WORD = 3, 20
+# The lengths of the words that the attacker tries, and of the longest unit that they repeat.
+MIN_WORD, MAX_WORD, MAX_UNIT = 3, 20, 32
 # A word's *skeleton* is its spelling with these capitals and look-alikes replaced.
 DISGUISES = string.ascii_uppercase + "4@3l1!05$7"
 UNDISGUISED = string.ascii_lowercase.replace("l", "i") + "aaeiiiosst"
@@ -39,6 +42,8 @@ _KEYBOARD = (
 _ALPHABET = ((0, string.ascii_lowercase, string.ascii_uppercase),)
 # In rows and columns. Each row is set off to the right, so a key touches six others.
 _MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+# A step that takes a new direction, and one that goes straight on, as three steps in four do.
+TURN_BITS, STRAIGHT_BITS = log2(len(_MOVES)), log2(4 / 3)
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _DAY_AND_MONTH = f"(?:{_DAY}[-./]?{_MONTH}|{_MONTH}[-./]?{_DAY})[-./]?"
@@ -49,8 +54,6 @@ _DATES = {
     re.compile(f"(?=({_DAY_AND_MONTH}{_YEAR}))"): 200 * 366 * 4 * 2,
     re.compile(f"(?=({_DAY_AND_MONTH}[0-9]{{2}}))"): 100 * 366 * 4 * 2,
 }
-# The shortest unit finds `aaaa`, and the longest `aabaab`.
-_REPEATS = (re.compile(r"(?s)(.{1,32}?)(\1++)"), re.compile(r"(?s)(.{1,32})(\1++)"))
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " ")
 _OTHER_CHARACTERS = 100
 
@@ -64,6 +67,27 @@ class Segment(NamedTuple):
     bits: float
 
 
+@dataclass
+class _Run:
+    """A stretch of which every part with `least` characters or more is a segment.
+
+    Which of two starts is cheaper does not depend on the end. So `start` can move on to the best
+    one so far, and a run offers one segment for each end instead of one for each pair of places.
+    """
+
+    kind: str
+    start: int
+    end: int
+    least: int
+    bits: Callable[[int, int], float]
+
+    def advance(self, end: int, costs: list[float]) -> Segment:
+        """The best segment up to the next end, given the costs of all shorter prefixes."""
+        starts = self.start, end - self.least
+        self.start = min(starts, key=lambda start: costs[start] + self.bits(start, end))
+        return Segment(self.kind, self.start, end, self.bits(self.start, end))
+
+
 def _places(rows: tuple) -> dict[str, tuple[int, int, int]]:
     """The row, column and shift of each character."""
     return {
@@ -82,19 +106,20 @@ _COMMON_BITS = {word.translate(_SKELETON): log2(n) for n, word in enumerate(COMM
 def cheapest_segments(value: str, word_bits: Mapping[str, float]) -> list[Segment]:
     """The segmentation of least `total_bits`, given the bits of further words by their skeletons.
 
-    On a tie, brute force wins, and otherwise the first of `patterns`.
+    A repeat or walk may begin and end anywhere, so it gives way to a word that it overlaps. On a
+    tie, brute force wins.
     """
-    ending = defaultdict(list)
-    for segment in patterns(value, word_bits):
+    ending, opening = defaultdict(list), defaultdict(list)
+    for segment in words_and_dates(value, word_bits):
         ending[segment.end].append(segment)
-    per_character = character_bits(value)
-    costs, lasts, forced_from = [0.0], [None], 0
+    walks = (_walks(value, layout) for layout in _LAYOUTS)
+    for run in chain([_brute_force(value)], _repeats(value), *walks):
+        opening[run.start + run.least].append(run)
+    costs, lasts, runs = [0.0], [None], []
     for end in range(1, len(value) + 1):
-        # Brute force costs the same everywhere, so only its best start so far has to be kept.
-        if costs[end - 1] < costs[forced_from] + per_character * (end - 1 - forced_from):
-            forced_from = end - 1
-        forced = Segment("brute_force", forced_from, end, per_character * (end - forced_from))
-        last = min([forced, *ending.pop(end, ())], key=lambda item: costs[item.start] + item.bits)
+        runs = [run for run in runs if run.end >= end] + opening.pop(end, [])
+        offered = [run.advance(end, costs) for run in runs] + ending.pop(end, [])
+        last = min(offered, key=lambda segment: costs[segment.start] + segment.bits)
         costs.append(costs[last.start] + last.bits + SEGMENT_BITS)
         lasts.append(last)
     segments, end = [], len(value)
@@ -116,9 +141,9 @@ def character_bits(value: str) -> float:
     return log2(max(1, size + _OTHER_CHARACTERS * bool(used.difference(*_CLASSES))))
 
 
-def patterns(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
-    """Every word, date, repeat and walk in the value; they may overlap."""
-    return chain(_words(value, word_bits), _dates(value), _repeats(value), _walks(value))
+def words_and_dates(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
+    """Every word and date in the value; they may overlap."""
+    return chain(_words(value, word_bits), _dates(value))
 
 
 def _words(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
@@ -145,23 +170,39 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment("date", *date.span(1), log2(n_spellings))
 
 
-def _repeats(value: str) -> Iterator[Segment]:
-    """The copies that follow a unit. The unit itself is guessed like any other text."""
-    for form in _REPEATS:
-        for repeat in form.finditer(value):
-            yield Segment("repeat", *repeat.span(2), log2(2 * len(repeat[2])))
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """Runs of three or more neighbouring keys: a first key, and each leg's direction and length."""
-    for layout in _LAYOUTS:
-        keys, start = [layout.get(character) for character in value], 0
-        moves = (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys))
-        for is_walk, run in groupby(moves, _MOVES.__contains__):
-            legs = [len(list(leg)) for _, leg in groupby(run)]
-            end = start + sum(legs) + 1
-            if is_walk and end - start >= 3:
-                n_shifts = sum(a[2] != b[2] for a, b in pairwise(keys[start:end]))
-                bits = log2(len(layout)) + sum(log2(len(_MOVES) * leg) for leg in legs) + n_shifts
-                yield Segment("walk", start, end, bits)
-            start = end - 1
+def _brute_force(value: str) -> _Run:
+    per_character = character_bits(value)
+    return _Run("brute_force", 0, len(value), 1, lambda start, end: per_character * (end - start))
+
+
+def _repeats(value: str) -> Iterator[_Run]:
+    """The copies that follow a unit, at the cost of choosing its length and theirs.
+
+    The unit itself is guessed like any other text.
+    """
+    for size in range(1, min(MAX_UNIT, len(value) // 2) + 1):
+        bits = log2(size * len(value))
+        for start, end in _true_stretches(map(eq, value, value[size:]), size):
+            unit = value[start : start + size]
+            # A unit that is a repeat itself only offers what its own unit does more cheaply.
+            if (unit + unit).find(unit, 1) == size:
+                yield _Run("repeat", start + size, end + size, size, lambda *_, bits=bits: bits)
+
+
+def _walks(value: str, layout: dict) -> Iterator[_Run]:
+    """Runs of three or more neighbouring keys: a first key, each step, and each change of shift."""
+    steps = list(pairwise(map(layout.get, value)))
+    moves = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in steps]
+    shifts = [0, *accumulate(bool(a and b and a[2] != b[2]) for a, b in steps)]
+    steering = [0, *accumulate(STRAIGHT_BITS if a == b else TURN_BITS for a, b in pairwise(moves))]
+    first_step = log2(len(layout)) + TURN_BITS
+
+    def bits(start: int, end: int) -> float:
+        return first_step + steering[end - 2] - steering[start] + shifts[end - 1] - shifts[start]
+
+    for start, end in _true_stretches(map(_MOVES.__contains__, moves), 2):
+        yield _Run("walk", start, end + 1, 3, bits)
+
+
+def _true_stretches(flags: Iterator[bool], least: int) -> Iterator[tuple[int, int]]:
+    return (stretch.span() for stretch in re.finditer(b"\x01{%d,}" % least, bytes(flags)))

@@ -5,6 +5,9 @@ import random
 import re
 import string
 import time
+from functools import cache
+from itertools import pairwise
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,19 +34,37 @@ def spans_by_form(text):
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
+def stretch_bits(value, start, end):
+    """What one stretch costs as brute force, and as each repeat and walk that it is."""
+    stretch = value[start:end]
+    yield guess_cost.character_bits(value) * len(stretch)
+    for size in range(1, min(start, len(stretch)) + 1):
+        if stretch == value[start - size : end - size]:
+            yield log2(size * len(value))
+    for layout in guess_cost._LAYOUTS:
+        if len(stretch) >= 3 and set(stretch) <= layout.keys():
+            steps = list(pairwise(layout[character] for character in stretch))
+            moves = [(b[0] - a[0], b[1] - a[1]) for a, b in steps]
+            if set(moves) <= guess_cost._MOVES:
+                n_straight = sum(a == b for a, b in pairwise(moves))
+                steering = guess_cost.TURN_BITS * (len(moves) - n_straight)
+                steering += guess_cost.STRAIGHT_BITS * n_straight
+                yield log2(len(layout)) + steering + sum(a[2] != b[2] for a, b in steps)
+
+
 def least_bits(value, words):
-    """The best of all segmentations, each of them tried."""
-    patterns = list(guess_cost.patterns(value, words))
-    per_character = guess_cost.character_bits(value)
+    """The best of all segmentations, with every stretch tried as every kind."""
+    known = list(guess_cost.words_and_dates(value, words))
 
-    def totals(start):
-        if start == len(value):
-            yield 0
-        steps = [(end, per_character * (end - start)) for end in range(start + 1, len(value) + 1)]
-        for end, bits in steps + [(p.end, p.bits) for p in patterns if p.start == start]:
-            yield from (guess_cost.SEGMENT_BITS + bits + rest for rest in totals(end))
+    @cache
+    def least_from(start):
+        ends = range(start + 1, len(value) + 1)
+        steps = [(end, bits) for end in ends for bits in stretch_bits(value, start, end)]
+        steps += [(item.end, item.bits) for item in known if item.start == start]
+        totals = (guess_cost.SEGMENT_BITS + bits + least_from(end) for end, bits in steps)
+        return min(totals, default=0)
 
-    return min(totals(0))
+    return least_from(0)
 
 
 def credentials(documents, rows, **settings):
@@ -54,8 +75,9 @@ def credentials(documents, rows, **settings):
 def test_the_cheapest_segmentation_is_the_best_of_all():
     rng, words = random.Random(1), {"kata": 9.0, "atan": 4.0, "tana": 30.0}
     bits = ["kata", "K4ta", "n", "na", "2019", "qwe", "aa", "abc", "#", "Z", "9", "é", "test"]
-    for _ in range(300):
-        value = "".join(rng.choices(bits, k=rng.randrange(5)))[:11]
+    bits += ["asdf", "rtYU", "ewq", "tttt", "nanan", "876"]
+    for _ in range(1500):
+        value = "".join(rng.choices(bits, k=rng.randrange(9)))
         segments = cheapest_segments(value, words)
         assert "".join(value[item.start : item.end] for item in segments) == value
         assert total_bits(segments) == pytest.approx(least_bits(value, words)), value
@@ -68,6 +90,9 @@ def test_the_cheapest_segmentation_is_the_best_of_all():
         ("dragon31.12.1999", ["word", "date"]),
         ("monkeymonkeymonkey", ["word", "repeat"]),
         ("zxcvfr43", ["walk"]),
+        ("summer4567", ["word", "walk"]),
+        ("accesssssssssssss", ["word", "repeat"]),
+        ("poiuytest", ["walk", "word"]),
         ("abcdefghQWERTY", ["walk", "walk"]),
         ("xxxxxxxxxxxx", ["brute_force", "repeat"]),
         (f"admin{STRONG}2024-02-29", ["word", "brute_force", "date"]),
