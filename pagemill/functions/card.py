@@ -139,6 +139,7 @@ def table_html(table: ChildTable) -> Column:
     return markup.first_inner(MARKUP, tags.both(tags.tag("table"), classes))
 
 
+@cache
 def all_table_html() -> Column:
     """`table_html` of every child table, in the order of `CHILD_TABLES`."""
     return F.array(*map(table_html, CHILD_TABLES))
@@ -149,6 +150,12 @@ def read_grids(tables: str) -> Column:
     return F.array(*(html_tables.read_table(F.get(tables, at)) for at in range(len(CHILD_TABLES))))
 
 
+@cache
+def rows_of_grids(grids: str) -> Column:
+    """`by_header` for each grid in a column that holds `read_grids`."""
+    return F.transform(grids, by_header)
+
+
 def read_rows(html: str) -> Column:
     """The rows in a column of tables' inner HTML, each a map from header to cell text."""
     return let(html_tables.read_table(html), by_header)

@@ -6,7 +6,7 @@ number; it may have been fetched any number of times.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -72,23 +72,37 @@ def classify(pages: DataFrame, **parts: Callable[[str], Column]) -> DataFrame:
     and else `good`. A part is a list of inner HTML, such as `page.cards`. Patterns cut it from the
     page as it landed. Only a page that they refuse, or that may show the banner, goes to the walk.
     """
-    plain = {name: markup.unless_refused("html", part("html")) for name, part in parts.items()}
-    is_refused = F.col("_is_whole") & reduce(or_, map(F.isnull, parts), F.lit(False))
-    doubtful = F.when(is_refused | page.may_show_banner("html"), F.col("html"))
-    state = F.when(page.shows_banner("_marked"), FAILED).when(F.col("_is_whole"), GOOD)
+    as_landed, doubtful = _before_walk(**parts)
     fetches = (
         strip_keyword(pages)
-        .select("*", all_once(_is_whole=page.is_whole("html"), **plain))
-        .withColumn("_doubtful", once(doubtful))
+        .select("*", as_landed)
+        .withColumn("_doubtful", doubtful)
         .withColumn("_marked", mark_ends("_doubtful"))
-        .withColumn("state", once(state.otherwise(BROKEN)))
     )
-    for name, part in parts.items():
-        either = F.when(is_in(GOOD), F.coalesce(name, part("_marked")))
-        fetches = fetches.withColumn(name, once(either))
+    for name, value in _after_walk(**parts):
+        fetches = fetches.withColumn(name, value)
     return fetches.drop("_is_whole", "_doubtful", "_marked")
 
 
+@cache
+def _before_walk(**parts: Callable[[str], Column]) -> tuple[Column, Column]:
+    """What the patterns read from a page as it landed, and its HTML if it needs the walk."""
+    plain = {name: markup.unless_refused("html", part("html")) for name, part in parts.items()}
+    is_refused = F.col("_is_whole") & reduce(or_, map(F.isnull, parts), F.lit(False))
+    doubtful = F.when(is_refused | page.may_show_banner("html"), F.col("html"))
+    return all_once(_is_whole=page.is_whole("html"), **plain), once(doubtful)
+
+
+@cache
+def _after_walk(**parts: Callable[[str], Column]) -> tuple[tuple[str, Column], ...]:
+    """The `state` and then each part, from the marked page where the patterns gave none."""
+    state = F.when(page.shows_banner("_marked"), FAILED).when(F.col("_is_whole"), GOOD)
+    values = {"state": state.otherwise(BROKEN)}
+    for name, part in parts.items():
+        values[name] = F.when(is_in(GOOD), F.coalesce(name, part("_marked")))
+    return tuple((name, once(value)) for name, value in values.items())
+
+
 def landed_outcomes(pages: DataFrame) -> DataFrame:
     """Each landed row without its HTML: identity, `state` and, if good, `stated_total`."""
     fetches = classify(pages, paginator=page.paginator)

@@ -26,9 +26,9 @@ def parse_records(cards: DataFrame) -> DataFrame:
         "other_cells": F.array().cast(OTHER_CELLS),
         "anio": key_year(),
     }
-    rows = F.transform(card.read_grids("_tables"), card.by_header)
     shown = cards.withColumn("_tables", once(card.all_table_html()))
-    with_tables = shown.withColumn("_tables", once(rows))
+    grids = shown.withColumn("_tables", card.read_grids("_tables"))
+    with_tables = grids.withColumn("_tables", once(card.rows_of_grids("_tables")))
     return with_tables.withColumns(fields).drop("card_html", card.MARKUP, "_tables")
 
 

@@ -6,7 +6,7 @@ row* keeps its values in `cells`, a map by cell name; only the export turns them
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+@cache
 def aligned_cells() -> Column:
     """The `cells` of each of a record's sheet rows."""
     lists = F.arrays_zip(
@@ -123,6 +124,7 @@ def child_rows_from_cells(bills: DataFrame, table: ChildTable, *keep: str) -> Da
     return rows.select("expediente", "ord", *map(field, table.fields), *keep)
 
 
+@cache
 def content_cells() -> Column:
     """A record's stripped, non-blank cells but for keywords: `struct<ord, column_name, cell>`."""
 
@@ -139,6 +141,7 @@ def content_cells() -> Column:
     return F.filter(F.transform(cells, stripped), is_content)
 
 
+@cache
 def is_placeholder() -> Column:
     """Whether a record only stands for a key whose record files were all damaged."""
     return F.isnull("fetch_id") & F.isnull("other_cells") & (F.size("meta") == 0)
@@ -190,6 +193,7 @@ def records_from_cells(bills: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+@cache
 def record_file_body() -> Column:
     """A record as the column-major JSON text that record files hold."""
 
