@@ -7,7 +7,8 @@ time may write to a table.
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill.sources.tables import no_rows
@@ -31,6 +32,7 @@ class AppendTable:
     file_format: str = "parquet"
     folders_by: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    in_key_order: bool = False
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not show in the result."""
@@ -55,9 +57,17 @@ class AppendTable:
         """Append those of the rows, one per key, that the table lacks."""
         self.write(self.lacking(rows))
 
-    def write(self, rows: DataFrame) -> None:
-        """Write rows unchecked. Rebalancing merges small folders' files and splits large ones."""
+    def write(self, rows: DataFrame, seen: Observation | None = None) -> None:
+        """Write rows unchecked. Rebalancing merges small folders' files and splits large ones.
+
+        `seen` is told the `folders`: the non-null values of `folders_by` that were written.
+        """
         rows = rows.select(StructType.fromDDL(self.schema).names)
-        balanced = rows.hint("rebalance", self.folders_by) if self.folders_by else rows
-        writer = appender(balanced).options(**self.options)
+        if self.folders_by:
+            rows = rows.hint("rebalance", self.folders_by)
+        if self.in_key_order:
+            rows = rows.sortWithinPartitions(*filter(None, (self.folders_by, self.key)))
+        if seen:
+            rows = rows.observe(seen, F.collect_set(self.folders_by).alias("folders"))
+        writer = appender(rows).options(**self.options)
         writer.save(self.path, self.file_format, partitionBy=self.folders_by)

@@ -5,10 +5,12 @@ Reading JSON means reading every byte, so what jobs ask about a document is also
 readers go by those files themselves, and the next write enters them into the index.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,17 +21,32 @@ from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
 from pagemill.sinks.write_index import WriteIndex
 from pagemill.workspace import list_names, run_together
 
-# With more years or files than these among some rows, naming them would save little.
-_MAX_YEARS = 200
+# With more series of keys, spans or files than these among some rows, naming them would save little.
+_MAX_SERIES = 2000
+_MAX_SPANS = 32
 _MAX_FILES = 20_000
 # How the names of a numbered write's files begin.
 _FILES_OF_WRITE = "part-w{:010d}"
+# What stands for a null year in the name of its folder.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
-def in_years_of(rows: DataFrame) -> Column:
-    """A condition on `anio` that holds for all the rows, and skips the folders of other years."""
-    years = [year for (year,) in rows.select("anio").dropna().distinct().take(_MAX_YEARS + 1)]
-    return F.lit(True) if len(years) > _MAX_YEARS else F.col("anio").isin(years) | F.isnull("anio")
+def close_to(bills: DataFrame) -> Column:
+    """A condition on `anio` and `expediente` that holds for all these bills, and for few others.
+
+    A scan that is given it skips the folders of other years and, in files sorted by key, the pages
+    of other numbers. The keys of one year and length are a *series*, since they sort by number.
+    """
+    key, year = F.col("expediente"), F.col("anio")
+    series = bills.where(key.isNotNull()).groupBy(year, F.length(key))
+    spans = series.agg(F.min(key).alias("low"), F.max(key).alias("high")).take(_MAX_SERIES + 1)
+    if len(spans) > _MAX_SERIES:
+        return F.lit(True)
+    in_years = year.isin(sorted({span.anio for span in spans} - {None})) | year.isNull()
+    if len(spans) > _MAX_SPANS:
+        return in_years
+    in_spans = (key.between(span.low, span.high) for span in spans)
+    return in_years & reduce(or_, in_spans, F.lit(False))
 
 
 class DocumentTable(AppendTable):
@@ -59,15 +76,22 @@ class DocumentTable(AppendTable):
         documents = partial(self._write_documents, rows, number)
         run_together(self.spark, documents, partial(segment.write, rows))
 
-    def _write_documents(self, rows: DataFrame, number: int) -> None:
-        named = {"mapreduce.output.basename": _FILES_OF_WRITE.format(number)}
-        AppendTable.write(replace(self, options=self.options | named), rows)
+    def _write_documents(self, rows: DataFrame, number: int) -> list:
+        """Write the files of a numbered write, and return the years that got one."""
+        named, seen = {"mapreduce.output.basename": _FILES_OF_WRITE.format(number)}, Observation()
+        AppendTable.write(replace(self, options=self.options | named), rows, seen)
+        return seen.get["folders"]
 
-    def _documents(self, *writes: int) -> DataFrame:
-        """All documents, or those that some writes stored."""
+    def _documents(self, *writes: int, years: Sequence | None = None) -> DataFrame:
+        """All documents, or those that some writes stored. With `years`, no other is listed."""
         patterns = ",".join(f"{_FILES_OF_WRITE.format(number)}-*" for number in writes)
         chosen = {"pathGlobFilter": f"{{{patterns}}}"} if writes else {}
-        return AppendTable.read(replace(self, options=self.options | chosen))
+        table = replace(self, options=self.options | chosen)
+        if years is None:
+            return AppendTable.read(table)
+        wanted = {f"anio={year}" for year in (*years, _NO_YEAR)}
+        names = (name for name in list_names(self.spark, self.path) if name in wanted)
+        return table.read_files([f"{self.path}/{name}" for name in names])
 
     def _entries(self) -> DataFrame:
         """The index, and after a stopped write what it lacks."""
@@ -125,14 +149,14 @@ class RecordStore(DocumentTable):
         """The index entry of the latest revision of each of these bills that is stored."""
         if self.is_new():
             return self._entries()
-        of_these_years = self._entries().where(in_years_of(bills))
-        return last_per(of_these_years.join(bills, self.key, "left_semi"), [self.key], ["revision"])
+        nearby = self._entries().where(close_to(bills))
+        return last_per(nearby.join(bills, self.key, "left_semi"), [self.key], ["revision"])
 
     def fetch(self, entries: DataFrame) -> DataFrame:
         """The documents that some index entries stand for."""
         files = [file for (file,) in entries.select("file").distinct().take(_MAX_FILES + 1)]
         if len(files) > _MAX_FILES:
-            documents = self._documents().where(in_years_of(entries))
+            documents = self._documents().where(close_to(entries))
         else:
             documents = self.read_files([f"{self.path}/{file}" for file in files])
         return documents.fillna(0, "revision").join(entries, [self.key, "revision"], "left_semi")
@@ -143,8 +167,8 @@ class RecordStore(DocumentTable):
         super().write(rows.withColumn("revision", F.zeroifnull(earlier + 1)))
 
     def _store(self, rows: DataFrame, number: int, segment: AppendTable) -> None:
-        self._write_documents(rows, number)
-        segment.write(self._describe(self._documents(number)))
+        years = self._write_documents(rows, number)
+        segment.write(self._describe(self._documents(number, years=years)))
 
     def _describe(self, documents: DataFrame) -> DataFrame:
         return documents.select(

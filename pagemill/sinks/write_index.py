@@ -7,6 +7,7 @@
 A segment counts only once its note is there, so whatever a stopped job left in it is never read.
 Segments of like span are merged as they pile up. After `n` writes a reader therefore opens about
 `log(n)` of them, and no entry has been copied more often than that. Merged ones may be removed.
+Each file is sorted by key, so a reader that asks for a span of keys skips the file's other pages.
 """
 
 import re
@@ -77,7 +78,8 @@ class WriteIndex:
         return f"{self.path}/entries/writes={writes[0]}-{writes[-1]}"
 
     def _table(self, folder: str) -> AppendTable:
-        return AppendTable(self.spark, folder, self.schema, self.key, folders_by="anio")
+        layout = {"folders_by": "anio", "in_key_order": True}
+        return AppendTable(self.spark, folder, self.schema, self.key, **layout)
 
 
 def _tier(writes: range) -> int:

@@ -37,8 +37,9 @@ class FullHarvest(PageStreamJob):
     ):
         super().__init__(spark, folder)
         self.store = record_store(spark, store_dir)
-        # In year order, so that a batch skips the row groups of other years.
-        self.filed = None if files is None else materialize(filed_keys(files).orderBy("anio"))
+        # Sorted, so that a batch skips the pages of other years and numbers.
+        in_order = ["anio", "expediente"]
+        self.filed = None if files is None else materialize(filed_keys(files).orderBy(in_order))
         self.failed_pages = self._table("failed_pages", PAGE_KEY, PAGE, run_bucket())
 
     def transform(self, pages: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill import schemas
-from pagemill.sinks import write_index
+from pagemill.functions.keys import key_year
+from pagemill.jobs.full_harvest import unseen_cards
+from pagemill.sinks import document_table, write_index
 from pagemill.sinks.append_table import AppendTable
-from pagemill.sinks.document_table import record_store, yearly_archives
+from pagemill.sinks.document_table import close_to, record_store, yearly_archives
 from tests.support.rows import assert_same_rows
 
 
@@ -17,20 +19,28 @@ def members(spark, *numbers):
     return numbered.select(name, F.lit("{}").alias("body"), F.lit("2020").alias("anio"))
 
 
-def records(spark, *numbers):
+def unfilled_records(keys):
     unfilled = {f.name: F.lit(None).cast(f.dataType) for f in StructType.fromDDL(schemas.RECORD)}
-    key = F.replace("file_name", F.lit("-2020.json"), F.lit("/2020"))
-    return members(spark, *numbers).withColumns(unfilled | {"expediente": key, "anio": F.lit(2020)})
+    return keys.withColumns(unfilled | {"expediente": F.col("expediente"), "anio": key_year()})
+
+
+def keyed(spark, *keys):
+    listed = F.explode(F.lit(list(keys)).cast("array<string>")).alias("expediente")
+    return unfilled_records(spark.range(1, numPartitions=1).select(listed))
+
+
+def records(spark, *numbers):
+    return keyed(spark, *(f"{number}/2020" for number in numbers))
 
 
 def add_but_stop(table, rows, unwritten):
     """Add rows, but stop just before the files of one format would be committed."""
     write = AppendTable.write
 
-    def stopping(self, rows):
+    def stopping(self, *arguments):
         if self.file_format == unwritten:
             raise InterruptedError
-        write(self, rows)
+        write(self, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(AppendTable, "write", stopping)
@@ -96,3 +106,46 @@ def test_a_merge_that_stops_before_its_note_doubles_no_entry(spark, tmp_path, mo
     archives.add(members(spark, 2, 3))
     assert_same_rows(archives.keys(), [(f"{n}-2020.json", "2020") for n in (1, 2, 3)])
     assert archives.read().count() == 3
+
+
+def test_the_keys_read_for_a_batch_do_not_grow_with_its_year(spark, tmp_path):
+    batch, n_read = keyed(spark, "000007-D-2020", "000009-D-2020", "000009-S-2020"), []
+    for n_stored in (30_000, 90_000):
+        scattered = F.format_string("%06d-D-2020", F.col("id") * 7919 % n_stored)
+        store = record_store(spark, str(tmp_path / str(n_stored)))
+        store.write(unfilled_records(spark.range(n_stored).select(scattered.alias("expediente"))))
+        unseen = unseen_cards(batch.select("expediente"), store, filed=None)
+        assert unseen.collect() == [("000009-S-2020",)]
+        nearby = store.keys().where(close_to(batch))
+        assert len(nearby.collect()) == 3
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_read.append(scan.metrics().apply("numOutputRows").value())
+    assert n_read[0] == n_read[1] < 30_000
+
+
+@pytest.mark.parametrize("exceeded", [None, "_MAX_SPANS", "_MAX_SERIES"])
+def test_keys_of_every_shape_are_found_again(spark, tmp_path, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(document_table, exceeded, 1)
+    stored = ["9/2019", "10/2019", "0010-D-2019", "0500-Ñ-2020", "1/99999999999", "٣/٢٠٢٠"]
+    unknown = ["11/2019", "9/2020", "2/99999999999"]
+    store = record_store(spark, str(tmp_path))
+    store.write(keyed(spark, *stored, "0499-D-2020"))
+    found = store.look_up(keyed(spark, *stored, *unknown, None))
+    assert_same_rows(found.select("expediente"), [(key,) for key in stored])
+    assert store.look_up(keyed(spark)).collect() == []
+
+
+def test_a_write_lists_only_the_years_that_it_adds_to(spark, tmp_path, monkeypatch):
+    def noting(self, paths):
+        listed.extend(paths if self.file_format == "json" else [])
+        return read_files(self, paths)
+
+    store = record_store(spark, str(tmp_path))
+    store.add(keyed(spark, "1/2019", "1/2020"))
+    listed, read_files = [], AppendTable.read_files
+    monkeypatch.setattr(AppendTable, "read_files", noting)
+    store.add(keyed(spark, "1/2019", "2/2020"))
+    store.add(keyed(spark, "1/2019"))
+    assert listed == [f"{tmp_path}/anio=2020"]
+    assert_same_rows(store.keys(), [("1/2019", 2019), ("1/2020", 2020), ("2/2020", 2020)])
