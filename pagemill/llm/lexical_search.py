@@ -4,8 +4,9 @@ A score depends only on a document's *bag*, the frequencies of the items' terms
 factor for its length. Documents that agree in both form a *class*, as copies and many near copies
 do. Each class is scored once, and only the best classes are expanded into their members again.
 
-The items are taken in blocks of bounded size, which travel to the tasks. The texts stay where they
-lie: only bags are shuffled, at most `k` of a class from each task.
+The items are taken in blocks of bounded size, which travel to the tasks. Blocks have most of their
+terms in common, so many of them share one vocabulary, and with it one scan of the corpus and its
+classes. The texts stay where they lie: only bags are shuffled, at most `k` of a class per task.
 """
 
 import math
@@ -37,7 +38,8 @@ _MERGE_GROUPS = 64
 class LexicalSearch:
     """Finds each item's `k` best documents, with BM25's `k1` and `b` given in percent.
 
-    A block has about `block_items` items and about `block_bytes` of terms, at most.
+    A block has about `block_items` items and about `block_bytes` of terms, at most. The corpus is
+    read once for as many blocks as have `vocabulary_bytes` of distinct terms between them.
     """
 
     k: int = 50
@@ -45,6 +47,7 @@ class LexicalSearch:
     b_percent: int = 50
     block_items: int = 4096
     block_bytes: int = 16 << 20
+    vocabulary_bytes: int = 4 << 20
 
     def __post_init__(self):
         if self.k < 1 or self.k1_percent < 0 or not 0 <= self.b_percent <= 100:
@@ -60,25 +63,46 @@ class LexicalSearch:
         """
         spark = documents.sparkSession
         texts = _identified_texts(documents, "doc_id")
-        blocks = self._blocks(_identified_texts(items, "item_id"))
-        hits = (distill(spark, partial(self._search_block, block, texts)) for block in blocks)
+        scans = self._share_scans(self._blocks(_identified_texts(items, "item_id")))
+        hits = (distill(spark, partial(self._scan, texts, *scan)) for scan in scans)
         return reduce(DataFrame.union, hits)
 
-    def _blocks(self, items: DataFrame) -> Iterator["ItemBlock"]:
+    def _blocks(self, items: DataFrame) -> Iterator[DataFrame]:
+        """Each block's rows of `item_id` and `term`. There is at least one block."""
         terms = map_texts(items, _list_terms, "item_id long, term string").distinct()
         stored, seen = measure(terms, n_bytes=F.sum(F.octet_length("term") + 16))
         n_items = stored.select("item_id").distinct().count()
         fill = max(n_items / self.block_items, (seen["n_bytes"] or 1) / self.block_bytes)
         block_of_item = F.pmod(F.hash("item_id"), F.lit(math.ceil(fill)))
         for number in range(math.ceil(fill)):
-            yield ItemBlock(stored.where(block_of_item == number).toArrow())
-
-    def _search_block(self, block: "ItemBlock", texts: DataFrame) -> DataFrame:
-        bags, n_documents, n_terms = _bags(texts, block)
-        weights = _weights(bags, n_documents, len(block.vocabulary))
+            yield stored.where(block_of_item == number)
+
+    def _share_scans(self, blocks: Iterator[DataFrame]) -> Iterator[tuple[pa.Array, list]]:
+        """The vocabulary of each scan of the corpus, with the blocks that it serves."""
+        vocabulary, sharing = pa.array([], pa.large_string()), []
+        for block in blocks:
+            own = block.select("term").toArrow()["term"].cast(pa.large_string()).unique()
+            united = pa.concat_arrays([vocabulary, own]).unique()
+            if sharing and united.nbytes > self.vocabulary_bytes:
+                yield vocabulary, sharing
+                united, sharing = own, []
+            vocabulary = united
+            sharing.append(block)
+        yield vocabulary, sharing
+
+    def _scan(self, texts: DataFrame, vocabulary: pa.Array, blocks: list[DataFrame]) -> DataFrame:
+        bags, n_documents, n_terms = _bags(texts, vocabulary)
+        weights = _weights(bags, n_documents, len(vocabulary))
         relative = f"{self.b_percent} * CAST(n_terms AS decimal(19)) * {n_documents} div {n_terms}"
         factor = F.expr(f"100 - {self.b_percent} + {relative}")
         classes = self.classes(bags.withColumn("length_factor", factor))
+        indexes = (ItemBlock(block.toArrow(), vocabulary) for block in blocks)
+        if len(blocks) == 1:
+            return self._rank(classes, weights, next(indexes))
+        rank = partial(self._rank, materialize(classes), weights)
+        return reduce(DataFrame.union, (materialize(rank(block)) for block in indexes))
+
+    def _rank(self, classes: DataFrame, weights: np.ndarray, block: "ItemBlock") -> DataFrame:
         scored = classes.mapInArrow(
             partial(self._best_classes, block, weights),
             "item_id long, score long, members array<long>",
@@ -111,7 +135,7 @@ class LexicalSearch:
         step = max(1, _SCORES_AT_ONCE // max(1, len(block.item_ids)))
         tiles = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
         for tile in tiles:
-            row, term, frequency = _postings(tile["bag"])
+            row, term, frequency = block.postings(tile["bag"])
             damping = self.k1_percent * tile["length_factor"].to_numpy()[row]
             impact = _IMPACT_SCALE * 10_000 * frequency // (10_000 * frequency + damping)
             scores = block.add_up(len(tile), row, term, weights[term] * impact)
@@ -121,26 +145,22 @@ class LexicalSearch:
 
 
 class ItemBlock:
-    """Some items as an inverted index: their numbered terms, and which items have each."""
+    """Some items as an inverted index: which of them have each term of a vocabulary."""
 
-    def __init__(self, terms: pa.Table):
+    def __init__(self, terms: pa.Table, vocabulary: pa.Array):
         items = terms["item_id"].combine_chunks().dictionary_encode()
-        numbered = terms["term"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-        self.item_ids, self.vocabulary = items.dictionary, numbered.dictionary
-        term = numbered.indices.to_numpy()
+        self.item_ids = items.dictionary
+        term = pc.index_in(terms["term"].cast(vocabulary.type), vocabulary).to_numpy()
         by_term = np.argsort(term)
         self._holders = items.indices.to_numpy()[by_term]
-        self._offsets = np.searchsorted(term[by_term], np.arange(len(self.vocabulary) + 1))
-
-    def restrict(self, texts: pa.Array, doc_ids: pa.Array) -> tuple[pa.Array, ...]:
-        """Each text's id, number of terms, and bag: term numbers in order, each with its count."""
-        terms = split_terms(texts)
-        numbers = pc.index_in(terms.values, self.vocabulary)
-        rows = pc.list_parent_indices(terms).filter(numbers.is_valid()).to_numpy()
-        entries, counts = np.unique(rows << 32 | numbers.drop_null().to_numpy(), return_counts=True)
-        pairs = np.column_stack([entries & 0xFFFFFFFF, counts]).astype("<u4").ravel()
-        offsets = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
-        return doc_ids, terms.value_lengths(), cut_bytes(pairs, 2 * offsets)
+        self._offsets = np.searchsorted(term[by_term], np.arange(len(vocabulary) + 1))
+
+    def postings(self, bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, term number and count of every pair in the bags whose term some item has."""
+        pairs, sizes = _pairs(bags)
+        row, term = np.repeat(np.arange(len(bags)), sizes), pairs[:, 0]
+        is_held = self._offsets[term + 1] > self._offsets[term]
+        return row[is_held], term[is_held], pairs[is_held, 1].astype(np.int64)
 
     def add_up(
         self, n_rows: int, row: np.ndarray, term: np.ndarray, gain: np.ndarray
@@ -189,9 +209,20 @@ def _list_terms(texts: pa.Array, ids: pa.Array) -> tuple[pa.Array, pa.Array]:
     return ids.take(pc.list_parent_indices(terms)), terms.values
 
 
-def _bags(texts: DataFrame, block: ItemBlock) -> tuple[DataFrame, int, int]:
+def _restrict(vocabulary: pa.Array, texts: pa.Array, doc_ids: pa.Array) -> tuple[pa.Array, ...]:
+    """Each text's id, number of terms, and bag: term numbers in order, each with its count."""
+    terms = split_terms(texts)
+    numbers = pc.index_in(terms.values, vocabulary)
+    rows = pc.list_parent_indices(terms).filter(numbers.is_valid()).to_numpy()
+    entries, counts = np.unique(rows << 32 | numbers.drop_null().to_numpy(), return_counts=True)
+    pairs = np.column_stack([entries & 0xFFFFFFFF, counts]).astype("<u4").ravel()
+    offsets = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
+    return doc_ids, terms.value_lengths(), cut_bytes(pairs, 2 * offsets)
+
+
+def _bags(texts: DataFrame, vocabulary: pa.Array) -> tuple[DataFrame, int, int]:
     """One row per document that has a term, their number, and that of their terms (at least 1)."""
-    bags = map_texts(texts, block.restrict, "doc_id long, n_terms long, bag binary")
+    bags = map_texts(texts, partial(_restrict, vocabulary), "doc_id long, n_terms long, bag binary")
     bags = materialize(bags.where("n_terms > 0"))
     sizes = bags.groupBy("doc_id").agg(F.max("n_terms").alias("n_terms"), F.count("*").alias("n"))
     n_documents, n_terms, n_rows = sizes.agg(F.count("*"), F.sum("n_terms"), F.sum("n")).first()
@@ -222,9 +253,3 @@ def _pairs(bags: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bags' pairs of term number and count end to end, and how many each bag has."""
     data, offsets = flat_bytes(bags)
     return data.view("<u4").reshape(-1, 2), np.diff(offsets) // 8
-
-
-def _postings(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term number and count of every pair in the bags."""
-    pairs, sizes = _pairs(bags)
-    return np.repeat(np.arange(len(bags)), sizes), pairs[:, 0], pairs[:, 1].astype(np.int64)

@@ -67,6 +67,24 @@ def test_agrees_with_brute_force(spark, make_documents, corpus, search, monkeypa
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "n_scans"), [(1 << 20, 1), (1, 3)])
+def test_blocks_share_a_scan_while_their_terms_fit(
+    spark, make_documents, vocabulary_bytes, n_scans
+):
+    def counted(text):
+        n_read.add(1)
+        return text
+
+    n_read = spark.sparkContext.accumulator(0)
+    items = [(n, prose(n, 8)) for n in range(30)]
+    documents = [(n, prose(n % 40, 20)) for n in range(60)]
+    watched = make_documents(documents).withColumn("text", F.udf(counted)("text"))
+    search = LexicalSearch(k=5, block_items=10, vocabulary_bytes=vocabulary_bytes)
+    result = search.search(make_items(spark, items), watched)
+    assert_same_rows(result, by_brute_force(items, documents, 5))
+    assert n_read.value == n_scans * len(documents)
+
+
 def test_a_class_keeps_only_its_first_members_and_bags_are_verified(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0))
     rows = [(n, b"one", 100) for n in range(50, 0, -1)] + [(60, b"one", 99), (61, b"two", 100)]
