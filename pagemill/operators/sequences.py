@@ -2,13 +2,14 @@
 
 A plain window sends a whole group to one task. Here the sorted rows are cut into *slices* of about
 equal size, wherever that falls, so a large group spans many of them. The window runs inside each
-slice. Then one summary row per slice and group says what the neighbouring slices contribute.
+slice. Only the groups that a cut runs through are then summarised, and what they carry from slice to
+slice is broadcast. That is one row per slice at most, so the rows themselves stay where they are.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagemill.operators.joins import lookup
@@ -27,7 +28,7 @@ class GroupOrder:
         """Add the sum of the non-null `value` over the group up to and including each row."""
         so_far = F.sum(value).over(_up_to_row(self._within))
         local = materialize(self._slice(rows).withColumn(name, so_far))
-        totals = local.groupBy(self._parts).agg(F.sum(value).alias("_total"))
+        totals = self._at_cuts(local).agg(F.sum(value).alias("_total"))
         before = F.sum("_total").over(_up_to_row(self._across, -1))
         return self._carry(local, totals, before, name, F.col(name) + F.zeroifnull("_carried"))
 
@@ -48,7 +49,7 @@ class GroupOrder:
         so_far = F.last(value, ignorenulls=True).over(_up_to_row(self._within))
         local = materialize(self._slice(rows).withColumn(name, so_far))
         place = F.when(value.isNotNull(), F.struct(*self.order))
-        edges = local.groupBy(self._parts).agg(F.max_by(value, place).alias("_edge"))
+        edges = self._at_cuts(local).agg(F.max_by(value, place).alias("_edge"))
         before = F.last("_edge", ignorenulls=True).over(_up_to_row(self._across, -1))
         return self._carry(local, edges, before, name, F.coalesce(name, "_carried"))
 
@@ -57,7 +58,7 @@ class GroupOrder:
         opens = ~F.equal_null(value, F.lag(value).over(self._within))
         so_far = F.count_if(opens).over(_up_to_row(self._within))
         local = materialize(self._slice(rows).withColumn(name, so_far))
-        summary = local.groupBy(self._parts).agg(
+        summary = self._at_cuts(local).agg(
             F.min_by(value, name).alias("_first"),
             F.max_by(value, name).alias("_last"),
             F.max(name).alias("_spells"),
@@ -74,7 +75,7 @@ class GroupOrder:
     ) -> DataFrame:
         local = materialize(self._slice(rows).withColumn(name, shift(value).over(self._within)))
         edge = outermost(value, F.struct(*self.order)).alias("_edge")
-        edges, beyond = local.groupBy(self._parts).agg(edge), shift("_edge").over(self._across)
+        edges, beyond = self._at_cuts(local).agg(edge), shift("_edge").over(self._across)
         return self._carry(local, edges, beyond, name, F.coalesce(name, "_carried"))
 
     def _slice(self, rows: DataFrame) -> DataFrame:
@@ -82,12 +83,20 @@ class GroupOrder:
         ranges = rows.repartitionByRange(*count, *self.keys, *self.order)
         return ranges.withColumn("_slice", F.spark_partition_id())
 
+    def _at_cuts(self, local: DataFrame) -> GroupedData:
+        """The parts of the groups that open a slice. No other group can lie in two slices."""
+        if self.keys:
+            key = F.struct(*self.keys)
+            opening = local.groupBy("_slice").agg(F.min(key).alias("_opening")).select("_opening")
+            local = local.join(F.broadcast(opening), key == F.col("_opening"), "left_semi")
+        return local.groupBy(self._parts)
+
     def _carry(
         self, local: DataFrame, summary: DataFrame, carried: Column, name: str, whole: Column
     ) -> DataFrame:
         # Only the group that a cut runs through carries anything: one row per slice at most.
         crossing = summary.select(*self._parts, carried.alias("_carried")).dropna(subset="_carried")
-        joined = lookup(local, crossing, *self._parts, how="left")
+        joined = lookup(local, F.broadcast(crossing), *self._parts, how="left")
         return joined.withColumn(name, whole).drop("_slice", "_carried")
 
     @property

@@ -32,10 +32,11 @@ def test_lookup_splits_a_hot_key(spark):
     assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
 
 
-def test_group_order_equals_a_plain_window(spark):
+@pytest.mark.parametrize("others", ["b", "ABCDEFGHIJKLMNOPQRSTUVWXYZbcdefghij"])
+def test_group_order_equals_a_plain_window(spark, others):
     rng = random.Random(3)
     values = [
-        (rng.choice(["a", "a", "a", "b", None]), at, rng.choice([1, 1, 1, 2]))
+        (rng.choice(["a", "a", "a", rng.choice(others), None]), at, rng.choice([1, 1, 1, 2]))
         for at in rng.sample(range(900), 300)
     ]
     rows = spark.createDataFrame(values, "key string, at int, value int")

@@ -24,6 +24,7 @@ from pagemill.operators.cards import (
     survey_cards,
 )
 from pagemill.operators.fetches import fetch_states, keyword_searches
+from pagemill.operators.sequences import GroupOrder
 from pagemill.plans.cards import list_cards
 from pagemill.sinks.document_table import record_store
 from pagemill.sources.record_files import filed_keys
@@ -135,6 +136,16 @@ def test_only_the_html_of_wanted_cards_is_shuffled(pages):
     assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", stages))) <= 14
 
 
+def test_slices_are_stitched_without_shuffling_their_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(9000).selectExpr("IF(id % 3 = 0, -1, id div 3) AS key", "id")
+    numbered = GroupOrder(["key"], ["id"], n_slices=8).position(rows, "position")
+    assert max(row.position for row in numbered.collect()) == 3000
+    stages = formatted_plan(numbered)
+    assert max(map(float, re.findall(r"QueryStage.*rowCount=([^)]+)", stages))) < 100
+
+
 def test_reruns_are_compared_by_digests(pages):
     versions = card_versions(pages)
     assert "Exchange" not in operators(versions)
