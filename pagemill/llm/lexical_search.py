@@ -104,7 +104,7 @@ class LexicalSearch:
 
     def _rank(self, classes: DataFrame, weights: np.ndarray, block: "ItemBlock") -> DataFrame:
         scored = classes.mapInArrow(
-            partial(self._best_classes, block, weights),
+            partial(_best_classes, block, weights, self.k, self.k1_percent),
             "item_id long, score long, members array<long>",
         )
         # A class's first member is ahead of all that follow, so `k` classes hold the best `k`.
@@ -127,21 +127,26 @@ class LexicalSearch:
         classes = top_per(hashed, same, ["doc_id"], self.k).groupBy(same).agg(members)
         return classes.select("bag", "length_factor", "members")
 
-    def _best_classes(
-        self, block: "ItemBlock", weights: np.ndarray, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Score a task's classes tile by tile, and keep only each item's best."""
-        leaders = _Leaders(len(block.item_ids), self.k)
-        step = max(1, _SCORES_AT_ONCE // max(1, len(block.item_ids)))
-        tiles = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
-        for tile in tiles:
-            row, term, frequency = block.postings(tile["bag"])
-            damping = self.k1_percent * tile["length_factor"].to_numpy()[row]
-            impact = _IMPACT_SCALE * 10_000 * frequency // (10_000 * frequency + damping)
-            scores = block.add_up(len(tile), row, term, weights[term] * impact)
-            leaders.admit(scores, tile["members"])
-        if best := leaders.best:
-            yield from best.set_column(0, "item_id", block.item_ids.take(best["item"])).to_batches()
+
+def _best_classes(
+    block: "ItemBlock",
+    weights: np.ndarray,
+    k: int,
+    k1_percent: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Score a task's classes tile by tile, and keep only each item's best."""
+    leaders = _Leaders(len(block.item_ids), k)
+    step = max(1, _SCORES_AT_ONCE // max(1, len(block.item_ids)))
+    tiles = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+    for tile in tiles:
+        row, term, frequency = block.postings(tile["bag"])
+        damping = k1_percent * tile["length_factor"].to_numpy()[row]
+        impact = _IMPACT_SCALE * 10_000 * frequency // (10_000 * frequency + damping)
+        scores = block.add_up(len(tile), row, term, weights[term] * impact)
+        leaders.admit(scores, tile["members"])
+    if best := leaders.best:
+        yield from best.set_column(0, "item_id", block.item_ids.take(best["item"])).to_batches()
 
 
 class ItemBlock:
