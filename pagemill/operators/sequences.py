@@ -2,8 +2,8 @@
 
 A plain window sends a whole group to one task. Here the sorted rows are cut into *slices* of about
 equal size, wherever that falls, so a large group spans many of them. The window runs inside each
-slice. Only the groups that a cut runs through are then summarised, and what they carry from slice to
-slice is broadcast. That is one row per slice at most, so the rows themselves stay where they are.
+slice. Only the groups that a cut runs through are then summarised, and what they carry over it is
+broadcast. That is one row per slice at most, and the rows themselves stay where they are.
 """
 
 from collections.abc import Callable, Sequence

@@ -21,7 +21,7 @@ from pagemill.sinks.append_table import JSON_OPTIONS, AppendTable
 from pagemill.sinks.write_index import WriteIndex
 from pagemill.workspace import list_names, run_together
 
-# With more series of keys, spans or files than these among some rows, naming them would save little.
+# With more series, spans or files than these among some bills, naming them would save little.
 _MAX_SERIES = 2000
 _MAX_SPANS = 32
 _MAX_FILES = 20_000
