@@ -1,6 +1,6 @@
 """Who signs which bills, and for which bloc. Names compare exactly, as stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.binding import once
@@ -99,18 +99,20 @@ def cluster_names(signers: DataFrame) -> DataFrame:
     """The spellings of each signer's name, gathered under the one with the most bills.
 
     Spellings belong together if their letters, without accents and case, differ by at most one
-    edit, or if a chain of such spellings connects them. No two names are ever compared: all names
-    that share an edit pattern are linked to the smallest of them.
+    edit, or if a chain of such spellings connects them. No two names are ever compared: all folded
+    forms that share an edit pattern are linked to the smallest of them.
     """
     signed = signatures(signers)
     counted = signed.groupBy("firmante").agg(F.count("*").alias("n_bills"))
     names = materialize(counted.withColumn("folded", fold_name("firmante")))
-    patterns = names.where(F.col("folded") != "").select(
-        F.col("firmante").alias("src"), F.explode(edit_patterns("folded")).alias("pattern")
-    )
-    shared = patterns.groupBy("pattern").agg(F.min("src").alias("dst"), F.count("*").alias("n"))
-    links = lookup(patterns, shared.where(F.col("n") > 1), "pattern")
-    members = label_components(names, "firmante", links)
+    forms = names.where(F.col("folded") != "").select(F.col("folded").alias("src")).distinct()
+    patterns = forms.withColumn("pattern", F.explode(edit_patterns("src")))
+    # Spark takes the patterns to be as small as the names, so a join might broadcast them all.
+    # A window is safe: a pattern fits one form per letter of the alphabet, and one without any.
+    links = patterns.withColumn("dst", F.min("src").over(Window.partitionBy("pattern")))
+    # A name without letters stands for itself, which no folded form can equal.
+    form = F.coalesce(F.nullif("folded", F.lit("")), "firmante")
+    members = label_components(names.withColumn("folded", form), "folded", links)
     clusters = members.groupBy("component").agg(
         F.min_by("firmante", F.struct(-F.col("n_bills"), "firmante")).alias("main_name"),
         F.count("*").alias("n_spellings"),

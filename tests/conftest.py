@@ -1,12 +1,14 @@
 """One local session for all tests, and a data folder of sample tables with awkward rows added."""
 
 import os
+import threading
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pagemill import workspace
 from pagemill.catalog import QUERIES
 from pagemill.schemas import TABLES
 from pagemill.session import build_session
@@ -79,3 +81,17 @@ def make_table(spark):
 def published(spark, tmp_path):
     """The path of a current table in the test's folder, or in a results folder below that."""
     return lambda name, below="": Path(current(spark, str(tmp_path / below), name))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that gains the physical plan of each table that the test materializes."""
+    plans, write_table, own = [], workspace._write_table, threading.current_thread()
+
+    def note_and_write(rows, folder):
+        if threading.current_thread() is own:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(workspace, "_write_table", note_and_write)
+    return plans

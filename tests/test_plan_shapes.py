@@ -26,6 +26,7 @@ from pagemill.operators.cards import (
 from pagemill.operators.fetches import fetch_states, keyword_searches
 from pagemill.operators.sequences import GroupOrder
 from pagemill.plans.cards import list_cards
+from pagemill.plans.signers import cluster_names
 from pagemill.sinks.document_table import record_store
 from pagemill.sources.record_files import filed_keys
 from pagemill.sources.tables import read_table
@@ -179,3 +180,14 @@ def test_unneeded_bodies_are_not_read(spark, data_dir):
 def test_saved_searches_use_only_equi_joins(spark, data_dir):
     joins = {name for name in operators(QUERIES["bill_search"](spark, data_dir)) if "Join" in name}
     assert joins and joins <= {"BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin"}
+
+
+def test_the_edit_patterns_of_names_are_never_broadcast(make_table, written_plans):
+    # The names are made up for the test.
+    names = ["PÉREZ", "PÉREZ", "Perez", "PERES", "PERE", "GIL", "?", "", None]
+    rows = [(f"{number}/2020", 0, name, None, None) for number, name in enumerate(names)]
+    clusters = cluster_names(make_table("bill_signers", rows))
+    spellings = [(name, names.count(name), "PÉREZ", 4) for name in names[1:5]]
+    assert_same_rows(clusters, spellings + [(name, 1, name, 1) for name in names[5:8]])
+    with_patterns = [plan for plan in written_plans if "pattern#" in plan]
+    assert with_patterns and not any("Broadcast" in plan for plan in with_patterns)
