@@ -24,7 +24,7 @@ from pagemill.sources.record_files import (
     stated_cells,
 )
 from pagemill.sources.tables import read_pages, read_record_files, read_table
-from pagemill.workspace import run_together, scratch_folder
+from pagemill.workspace import materialize, run_together, scratch_folder
 
 
 def import_cells(files: DataFrame, results_dir: str) -> DataFrame:
@@ -94,8 +94,9 @@ def file_new_bills(pages: DataFrame, files: DataFrame, folder: str) -> DataFrame
     found = sift_pages(pages)
     unfiled = found.bills.join(filed_keys(files), "expediente", "left_anti")
     records = found.records(unfiled.withColumn("keywords", F.array_remove("keywords", "")))
-    new_files = records.select(file_name_of_key(), record_file_body())
-    return write_files(new_files.toDF("path", "content"), folder)
+    new_files = records.select(file_name_of_key(), record_file_body()).toDF("path", "content")
+    # A task that both parsed and wrote would keep two Python workers, each with its batches.
+    return write_files(materialize(new_files), folder)
 
 
 def record_files_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import csv
 import json
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pagemill.functions import html_tables
 from pagemill.jobs import store_updates
 from pagemill.jobs.archives import add_to_archives, current_archives, pack_files
 from pagemill.jobs.fetch_followup import log_failures
@@ -308,3 +311,25 @@ def test_later_harvests_extend_the_keyword_summaries(spark, make_table, pages, t
         write_summaries(harvest, str(tmp_path), name)
     expected = [("agua", month, 4, 3) for month in (START.date().replace(day=1), None)]
     assert_same_rows(read_reach(spark, str(tmp_path)), expected)
+
+
+def test_a_task_that_files_bills_has_one_python_worker(make_table, tmp_path, written_plans):
+    pages = make_table("result_pages", [fetch(1, page(card("1/2020")))])
+    filed = file_new_bills(pages, make_table("record_files", []), str(tmp_path / "out"))
+    assert_same_rows(filed, [("1-2020.json", "written")])
+    (writing,) = (plan for plan in written_plans if "MapInArrow" in plan)
+    assert "ArrowEvalPython" not in writing
+
+
+def test_a_full_batch_of_tables_is_not_held_as_python_objects():
+    tables = pa.array([f"<tr><td>{number}<td>{'x' * 500}" for number in range(5000)] + [None])
+    tracemalloc.start()
+    try:
+        grids = html_tables._read_tables(tables)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [{"header": None, "rows": [[str(number), "x" * 500]]} for number in range(5000)]
+    assert grids.to_pylist() == [*expected, None]
+    assert html_tables._read_tables(tables[5000:]).to_pylist() == [None]
+    assert peak < tables.nbytes
