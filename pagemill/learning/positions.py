@@ -1,18 +1,20 @@
 """A two-dimensional political map of the signers, by correspondence analysis.
 
 A bill lies at the mean of its signers and a signer at the mean of their bills. Repeating this from
-random starts leaves the few directions along which signers really divide. Each step is two joins
-over the signatures; only a small square matrix over those directions is ever collected.
+random starts leaves the few directions along which signers really divide. The bills are dealt into
+blocks, and each step shuffles a signer's position to the blocks that hold one of their bills. Only
+a small square matrix over the directions ever reaches the driver.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators.joins import broadcast_if_small, lookup
 from pagemill.operators.signatures import main_blocs, signatures
 from pagemill.sources.tables import read_table
-from pagemill.workspace import Relay, materialize
+from pagemill.workspace import Relay, materialize, measure
 
 # Following more directions than the map needs makes the two strongest come out in few steps.
 _DIRECTIONS = [f"direction_{number}" for number in range(16)]
@@ -20,40 +22,30 @@ _DIRECTIONS = [f"direction_{number}" for number in range(16)]
 # ever signed with each other would claim a whole axis.
 _SHRINKAGE = 5
 _STEPS_PER_PLAN = 3
+# About how many signatures a task works on at a time.
+_BLOCK_SIGNATURES = 250_000
 
 
 def place_signers(signed: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The `x` and `y` of each `firmante` who shares an `expediente` with somebody.
 
     The steps end when a few more change the strength of neither axis by the fraction `tolerance`.
-    If all positions fit into a task they are sent to the signatures, which saves each step one of
-    its two shuffles of those.
     """
-    shared = signed.groupBy("expediente").count().where(F.col("count") > 1)
-    links = materialize(lookup(signed, shared, "expediente").select("expediente", "firmante"))
+    blocks = _BillBlocks(signed)
     starts = (
         (F.xxhash64("firmante", F.lit(name)) / 2.0**63).alias(name) for name in _DIRECTIONS
     )
     relay, before = Relay(), np.inf
-    positions, seen = relay.measure(
-        _average(links, links.select("expediente", *starts)),
-        signers=F.count("*"),
-        name_bytes=F.zeroifnull(F.max(F.octet_length("firmante"))),
-    )
-
-    def place_signatures(current: DataFrame) -> DataFrame:
-        row_bytes = seen["name_bytes"] + 8 * len(current.columns)
-        return lookup(links, broadcast_if_small(current, seen["signers"], row_bytes), "firmante")
-
+    positions = blocks.step(blocks.signers.select("firmante", "blocks", *starts))
     while True:
         for _ in range(_STEPS_PER_PLAN):
-            positions = _average(links, place_signatures(positions))
+            positions = blocks.step(positions)
         positions, _ = relay.measure(positions)
         # The directions that keep most of their spread from signers to bills are the strongest.
         # The first of them is the one in which everybody agrees.
-        bills = _means(place_signatures(positions), "expediente", 0)
+        bills = blocks.place_bills(positions)
         strengths, axes = _strongest_first(_moments(positions), _moments(bills))
-        positions = positions.select("firmante", *map(_along, axes, _DIRECTIONS))
+        positions = positions.select("firmante", "blocks", *map(_along, axes, _DIRECTIONS))
         if np.allclose(before, strengths[1:3], rtol=tolerance):
             return positions.select("firmante", *_DIRECTIONS[1:3]).toDF("firmante", "x", "y")
         before = strengths[1:3]
@@ -69,8 +61,8 @@ def map_signers(signers: DataFrame) -> DataFrame:
     return (
         signed.groupBy("firmante")
         .agg(F.count("*").alias("n_bills"))
-        .join(place_signers(signed), "firmante", "left")
-        .join(main_blocs(signers), "firmante")
+        .join(place_signers(signed).hint("merge"), "firmante", "left")
+        .join(main_blocs(signers).hint("merge"), "firmante")
         .fillna(0.0)
         .select("firmante", "x", "y", "n_bills", "bloque")
     )
@@ -81,15 +73,54 @@ def signer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_signers(read_table(spark, data_dir, "bill_signers"))
 
 
-def _average(links: DataFrame, placed_signatures: DataFrame) -> DataFrame:
-    bills = _means(placed_signatures, "expediente", 0).drop("weight")
-    return _means(lookup(links, bills, "expediente"), "firmante", _SHRINKAGE)
-
-
-def _means(rows: DataFrame, key: str, shrinkage: int) -> DataFrame:
-    weight = f"(count(*) + {shrinkage})"
-    means = (F.expr(f"sum({name}) / {weight} AS {name}") for name in _DIRECTIONS)
-    return rows.groupBy(key).agg(F.expr(f"{weight} AS weight"), *means)
+class _BillBlocks:
+    """The bills that have several signers, in blocks, and the blocks that need each signer."""
+
+    def __init__(self, signed: DataFrame):
+        lists = signed.groupBy("expediente").agg(F.collect_list("firmante").alias("names"))
+        shared, seen = measure(lists.where(F.size("names") > 1), n=F.sum(F.size("names")))
+        cores = signed.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(cores, (seen["n"] or 0) // _BLOCK_SIGNATURES + 1)
+        # Bills of the same people stay together, so that a position goes to few blocks.
+        dealt = shared.repartitionByRange(n_blocks, F.array_min("names"), "expediente")
+        self.bills = materialize(dealt.select(F.spark_partition_id().alias("block"), "names"))
+        links = self.bills.select("block", F.explode("names").alias("firmante"))
+        weight = (F.count("*") + _SHRINKAGE).alias("weight")
+        self.signers = materialize(
+            links.groupBy("firmante").agg(weight, F.collect_set("block").alias("blocks"))
+        )
+
+    def step(self, positions: DataFrame) -> DataFrame:
+        """Each signer's `weight` and `blocks`, and their place at the mean of their bills."""
+        parts = self._in_blocks(positions, by_signer=True)
+        sums = parts.groupBy("firmante").agg(*(F.sum(name).alias(name) for name in _DIRECTIONS))
+        means = {name: F.col(name) / F.col("weight") for name in _DIRECTIONS}
+        return sums.join(self.signers.hint("merge"), "firmante").withColumns(means)
+
+    def place_bills(self, positions: DataFrame) -> DataFrame:
+        """Each bill's `weight`, and its place at the mean of its signers."""
+        return self._in_blocks(positions, by_signer=False)
+
+    def _in_blocks(self, positions: DataFrame, by_signer: bool) -> DataFrame:
+        """The places of the bills, or their sums by signer within each block."""
+
+        # Nested, so that it travels with the tasks.
+        def average(bills: pa.Table, placed: pa.Table) -> pa.Table:
+            sizes = pc.list_value_length(bills["names"]).to_numpy()
+            bill = np.repeat(np.arange(len(sizes)), sizes)
+            signer = pc.index_in(pc.list_flatten(bills["names"]), placed["firmante"]).to_numpy()
+            columns = {"firmante": placed["firmante"]} if by_signer else {"weight": sizes * 1.0}
+            for name in _DIRECTIONS:
+                means = np.bincount(bill, placed[name].to_numpy()[signer]) / sizes
+                columns[name] = np.bincount(signer, means[bill]) if by_signer else means
+            return pa.table(columns)
+
+        sent = positions.select(F.explode("blocks").alias("block"), "firmante", *_DIRECTIONS)
+        key = "firmante string" if by_signer else "weight double"
+        schema = ", ".join([key, *(f"{name} double" for name in _DIRECTIONS)])
+        # Fresh aliases keep these columns apart from the same ones in the plan of the positions.
+        held = self.bills.toDF("block", "names").groupBy("block")
+        return held.cogroup(sent.groupBy("block")).applyInArrow(average, schema)
 
 
 def _moments(points: DataFrame) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from pagemill.learning import positions
 from pagemill.learning.approval import predict_approval
 from pagemill.learning.communities import find_communities
 from pagemill.learning.recommendation import recommend_cosigners
@@ -93,3 +94,17 @@ def test_communities_are_the_same_without_a_broadcast(spark, monkeypatch):
     edges = spark.createDataFrame([(0, 1, 5), (1, 2, 1), (2, 3, 5)], ["src", "dst", "weight"])
     community = dict(find_communities(edges.coalesce(1))[0].collect())
     assert community[0] == community[1] != community[2] == community[3]
+
+
+def test_signers_get_their_exact_places_without_a_broadcast(spark, written_plans):
+    signs = np.random.default_rng(3).random((60, 12)) < 0.3
+    rows = [(str(bill), f"{signer:02}") for bill, signer in np.argwhere(signs)]
+    placed = positions.place_signers(spark.createDataFrame(rows, ["expediente", "firmante"]))
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+    shared = signs[signs.sum(axis=1) > 1] * 1.0
+    weights = shared.sum(axis=0) + positions._SHRINKAGE
+    scaled = shared / np.sqrt(np.outer(shared.sum(axis=1), weights))
+    exact = np.linalg.svd(scaled)[2][1:3] * np.sqrt(weights.sum() / weights)
+    found = np.array([(row.x, row.y) for row in sorted(placed.collect())]).T
+    assert found * np.sign((found * exact).sum(axis=1, keepdims=True)) == pytest.approx(exact, 1e-3)
