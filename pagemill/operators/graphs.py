@@ -10,11 +10,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.operators.joins import broadcast_if_few, lookup
-from pagemill.workspace import Relay, materialize
+from pagemill.operators.joins import in_hash_tables, lookup
+from pagemill.workspace import Relay, materialize, measure
 
 # How many cheap passes run as one plan between two materializations.
 _PASSES_PER_PLAN = 4
+# The most edges whose ends a pass may broadcast. Broadcasts go through the driver, pass after pass.
+_MAX_TRACED_EDGES = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -84,30 +86,33 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Each `node`'s `degree` and `core` in a simple graph whose edges are each listed once.
 
     A node's estimate starts at its degree and falls to the h-index of its neighbours' estimates
-    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). A pass shuffles only the
-    edges of the nodes beside those whose estimate has just fallen.
+    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). The passes work on numbers
+    in place of the nodes. Once few estimates still fall, a pass shuffles only the edges of the
+    nodes that lose support by it; nothing but those few numbers is ever broadcast.
     """
-    around = materialize(both_directions(edges.select("src", "dst")))
-    # The window sees one row per distinct estimate among a node's neighbours, not per neighbour.
-    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
-    supported = F.least("core", at_least).alias("supported")
-    cores = around.groupBy("src").count().selectExpr(
-        "src AS node", "count AS degree", "count AS core", "true AS fell"
-    )
-    relay = Relay()
+    edges = materialize(edges.select("src", "dst"))
+    degrees = both_directions(edges).groupBy("src").count().toDF("node", "degree")
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, graph = measure(numbered, n=F.count("*"))
+    for end in ("src", "dst"):
+        ids = nodes.selectExpr(f"node AS {end}", f"id AS {end}_id")
+        edges = lookup(edges, ids.hint("merge"), end)
+    around = materialize(both_directions(edges.selectExpr("src_id AS src", "dst_id AS dst")))
+
+    cores, unsettled, relay = nodes.selectExpr("id", "degree", "degree AS core"), around, Relay()
     while True:
-        cores, fallen = relay.measure(cores, edges=F.sum(F.when(F.col("fell"), F.col("degree"))))
-        if not fallen["edges"]:
-            return cores.drop("fell")
-        changed = broadcast_if_few(cores.where("fell").selectExpr("node AS dst"), fallen["edges"])
-        beside = around.join(changed, "dst").select("src").distinct()
-        own_edges = around.join(broadcast_if_few(beside, fallen["edges"]), "src")
-        votes = lookup(own_edges, cores.selectExpr("node AS dst", "core"), "dst")
-        counted = votes.groupBy("src", "core").count().select("src", supported)
-        lowered = counted.groupBy("src").max("supported").toDF("node", "supported")
-        cores = cores.join(lowered, "node", "left").selectExpr(
-            "node", "degree", "least(core, supported) AS core", "supported < core AS fell"
+        lowered = _supported(unsettled, cores, graph["n"])
+        cores = cores.join(lowered.hint("merge"), "id", "left").selectExpr(
+            "id", "degree", "least(core, supported) AS core", "core AS before"
         )
+        cores, fallen = relay.measure(cores, edges=F.expr("sum(IF(core < before, degree, 0))"))
+        if not fallen["edges"]:
+            settled = nodes.join(cores.select("id", "core").hint("merge"), "id")
+            return settled.select("node", "degree", "core")
+        unsettled = around
+        if fallen["edges"] <= _MAX_TRACED_EDGES:
+            weakened = _weakened(around, cores, graph["n"])
+            unsettled = around.join(F.broadcast(weakened), "src", "left_semi")
 
 
 def page_rank(
@@ -149,6 +154,24 @@ def page_rank(
         scores = scores.withColumn("score", score / (1 - seen["growth"]))
 
 
+def _supported(around: DataFrame, cores: DataFrame, n_nodes: int) -> DataFrame:
+    """The h-index of the neighbours' estimates, for each node that is the `src` of these edges."""
+    estimates = in_hash_tables(cores.selectExpr("id AS dst", "core"), n_nodes, "dst")
+    votes = around.join(estimates, "dst").groupBy("src", "core").count()
+    # The window sees one row per distinct estimate among a node's neighbours, not per neighbour.
+    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
+    counted = votes.select("src", F.least("core", at_least).alias("supported"))
+    return counted.groupBy("src").max("supported").toDF("id", "supported")
+
+
+def _weakened(around: DataFrame, cores: DataFrame, n_nodes: int) -> DataFrame:
+    """Each node, as `src`, with a neighbour whose estimate has just fallen below its own."""
+    fallen = cores.where("core < before").selectExpr("id AS dst", "core AS after", "before")
+    estimates = in_hash_tables(cores.selectExpr("id AS src", "core"), n_nodes, "src")
+    beside = around.join(F.broadcast(fallen), "dst").join(estimates, "src")
+    return beside.where("after < core AND core <= before").select("src").distinct()
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
     return ends.toDF("src", "dst").distinct()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pagemill.operators import graphs
 from pagemill.operators.graphs import connected_components, core_numbers, find_roots
 from pagemill.operators.joins import broadcast_if_few, in_hash_tables, lookup
 from pagemill.operators.overlap import shared_groups
@@ -107,6 +108,16 @@ def test_core_numbers_equal_peeling(spark):
     assert_same_rows(core_numbers(spark.createDataFrame(edges, "src int, dst int")), expected)
 
 
+def test_core_numbers_broadcast_only_the_few_nodes_that_change(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(graphs, "_MAX_TRACED_EDGES", 2, raising=False)
+    edges = [*combinations("abcd", 2), *pairwise("defgh")]
+    found = core_numbers(spark.createDataFrame(edges, "src string, dst string"))
+    tail = [(node, 2, 1) for node in "efg"] + [("h", 1, 1)]
+    assert_same_rows(found, [(node, 3, 3) for node in "abc"] + [("d", 4, 3), *tail])
+    broadcasts = [plan.count("BroadcastExchange") for plan in written_plans if "Window" in plan]
+    assert broadcasts == [0, 0, 2, 2]
+
+
 @pytest.mark.parametrize("max_inline", [0, 100], ids=["joined", "inline"])
 def test_phrases_are_found_either_way(spark, max_inline):
     phrases = ["a", "Agua", "agua", "aguas ", "100%", "a_b*", "ñ\nu", "😀x", "", None]
